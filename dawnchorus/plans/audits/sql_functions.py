@@ -1,0 +1,103 @@
+"""The payload and dictionary lookups as functions for SQL users.
+
+Their bodies are SQL, which Spark inlines and turns into joins; no row passes through Python.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dawnchorus.functions.protocols import POINT_COUNT_PROTOCOL
+from dawnchorus.functions.values import read_long
+from dawnchorus.operators.changes import FORM, OBSERVATION, each_once, of_kind
+from dawnchorus.operators.elevation import NATIONAL_RASTER, Raster
+from dawnchorus.operators.forms import PATHS, form_values, with_position
+from dawnchorus.operators.joins import lookup_join
+from dawnchorus.operators.observations import observation_values, with_details
+from dawnchorus.sources.schemas import POINT_TYPE, TABLES
+from dawnchorus.sources.scratch import stage
+from dawnchorus.sources.tables import Inputs, read_table
+
+_QUOTED_LENGTH = 50
+
+
+def _definitions(raster: Raster) -> dict[str, str]:
+    """Each function's signature and body."""
+
+    def quoted(path: str) -> str:
+        return f"left(to_json(variant_get(try_parse_json(payload), '$.{path}')), {_QUOTED_LENGTH})"
+
+    def folded(text: str) -> str:
+        return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+    fields = ", ".join(f"'{name}', string({name})" for name in TABLES["code_lists"])
+    column, row = raster.tile("place")
+    cells = f"""(SELECT min_by(cells, rid) FROM lookup_dem_tiles
+                 WHERE tile_col = try_cast({column} AS INT) AND tile_row = try_cast({row} AS INT))"""
+    protocol = """(SELECT max_by(protocol_name, struct(site, id)) FROM lookup_forms
+                   WHERE form_key = wanted_key)"""
+    return {
+        "form_key_json(payload STRING) RETURNS STRING": quoted(PATHS["form_key"]),
+        "form_protocol_json(payload STRING) RETURNS STRING": quoted(PATHS["protocol_name"]),
+        "code_field(field STRING, portal_code STRING) RETURNS STRING": f"""try_element_at(
+            (SELECT min_by(map({fields}), id) FROM lookup_code_lists WHERE code_vn = portal_code),
+            field)""",
+        "distance_label(portal_code STRING) RETURNS STRING": """
+            SELECT min_by(libelle, id) FROM lookup_code_lists WHERE code_vn = portal_code""",
+        "species_code(portal_species BIGINT) RETURNS STRING": """
+            SELECT min_by(code_euring, id) FROM lookup_species_codes
+            WHERE ref_tax AND vn_id_species = portal_species""",
+        f"altitude_at(place {POINT_TYPE}) RETURNS INT": raster.altitude(cells, "place"),
+        "survey_id(wanted_key STRING) RETURNS BIGINT": """
+            SELECT min(id) FROM lookup_stored_surveys WHERE source_id_universal = wanted_key""",
+        "form_has_protocol(wanted_key STRING, pattern STRING) RETURNS BOOLEAN": (
+            f"{folded(protocol)} LIKE {folded('pattern')}"
+        ),
+    }
+
+
+def register_sql_functions(
+    spark: SparkSession, input_dir: Inputs, raster: Raster = NATIONAL_RASTER
+) -> None:
+    """Make the eight lookups callable by name in this session, on the tables of ``input_dir``."""
+    for table in ("code_lists", "species_codes", "dem_tiles", "stored_surveys"):
+        read_table(spark, input_dir, table).createOrReplaceTempView(f"lookup_{table}")
+    forms = form_values(read_table(spark, input_dir, "forms_json"), "form_key", "protocol_name")
+    forms.createOrReplaceTempView("lookup_forms")
+    for signature, body in _definitions(raster).items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
+
+def _once_per_value(rows: DataFrame, argument: str, *calls: str) -> DataFrame:
+    """Call lookups in large tables once per distinct argument, so that a hot one costs no more."""
+    answers = rows.select(argument).distinct().selectExpr(argument, *calls)
+    return lookup_join(rows, answers, argument).drop(argument)
+
+
+def sql_lookup_functions(spark: SparkSession, input_dir: Inputs) -> DataFrame:
+    """Register the SQL lookups, and show what they say about every event of the change feed."""
+    register_sql_functions(spark, input_dir)
+    changes = read_table(spark, input_dir, "landing_changes")
+    forms = with_position(each_once(of_kind(changes, FORM)), "hp1").selectExpr(
+        "seq",
+        "form_key_json(item) AS key_json",
+        "form_protocol_json(item) AS protocol_json",
+        "code_field('libelle', hp1) AS habitat_label",
+        f"{NATIONAL_RASTER.cell_centre('geom')} AS cell",
+    )
+    sightings = observation_values(each_once(of_kind(changes, OBSERVATION)), "species_id", "elements")
+    observations = with_details(sightings).withColumn("species", read_long("species_id")).selectExpr(
+        "seq",
+        "species_code(species) AS codesp_euring",
+        "distance_label(get(distance_codes, 0)) AS first_distance",
+        "id_form_universal",
+    )
+    located = _once_per_value(stage(forms), "cell", "altitude_at(cell) AS altitude")
+    linked = _once_per_value(
+        stage(observations),
+        "id_form_universal",
+        "survey_id(id_form_universal) AS id_releve",
+        f"form_has_protocol(id_form_universal, '{POINT_COUNT_PROTOCOL}') AS is_eps",
+    )
+    return located.unionByName(linked, allowMissingColumns=True)

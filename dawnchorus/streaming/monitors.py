@@ -1,0 +1,199 @@
+"""Live views of the change stream. Their results do not depend on batching or arrival order."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from dawnchorus.functions.values import epoch_to_timestamp, is_epoch, seconds_between, timestamp_to_epoch
+from dawnchorus.operators.changes import (
+    DELETE,
+    FORM,
+    INSERT,
+    OBSERVATION,
+    UPDATE,
+    each_once,
+    is_delete,
+    of_kind,
+)
+from dawnchorus.operators.dictionaries import with_species_code
+from dawnchorus.operators.forms import form_values
+from dawnchorus.operators.joins import lookup_join
+from dawnchorus.operators.observations import on_forms, parse_observations
+from dawnchorus.operators.ordering import keep_first
+from dawnchorus.operators.payloads import is_valid
+from dawnchorus.operators.sizing import stage_if_large
+from dawnchorus.sources.releases import Release, current_manifest
+from dawnchorus.sources.schemas import conform
+from dawnchorus.sources.scratch import scratch_folder, scratch_scope
+from dawnchorus.sources.tables import Inputs, read_table
+from dawnchorus.streaming.feed import start, stream_changes
+
+LATE_AFTER_SECONDS = 86_400
+
+_VIEWS = {
+    "portal_activity": {
+        "site": "string",
+        "edit_day": "date",
+        **dict.fromkeys(["inserts", "updates", "deletes", "late_events", "max_lag_s"], "bigint"),
+    },
+    "species_totals": {
+        "site": "string",
+        "codesp_euring": "string",
+        "observations": "bigint",
+        "birds": "bigint",
+    },
+    "first_forms": {"form_key": "string", "form_seq": "bigint", "form_ts": "timestamp_ntz"},
+    "early_observations": {
+        "seq": "bigint",
+        "site": "string",
+        "id": "bigint",
+        "form_key": "string",
+        "landed_ts": "timestamp_ntz",
+        "form_seq": "bigint",
+        "wait_ms": "bigint",
+    },
+}
+
+
+def read_view(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """A monitor's table as of its last batch; empty before the first."""
+    if name in current_manifest(spark, output_dir).paths:
+        return read_table(spark, output_dir, name)
+    return conform(spark.range(0), _VIEWS[name])
+
+
+def start_portal_activity(
+    changes: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Publish ``portal_activity``: observation events per portal and day of edit, and their lag."""
+    edited = F.col("update_ts")
+    lag = F.when(is_epoch(edited), timestamp_to_epoch(F.col("landed_ts")) - edited)
+    ops = {"inserts": INSERT, "updates": UPDATE, "deletes": DELETE}
+    events = of_kind(changes, OBSERVATION).select(
+        "seq", "site", "op", epoch_to_timestamp(edited).cast("date").alias("edit_day"), lag.alias("lag")
+    )
+    activity = each_once(events).groupBy("site", "edit_day").agg(
+        *(F.count_if(F.col("op") == op).alias(name) for name, op in ops.items()),
+        F.count_if(F.col("lag") > LATE_AFTER_SECONDS).alias("late_events"),
+        F.max("lag").alias("max_lag_s"),
+    )
+
+    def publish(days: DataFrame, _number: int) -> None:
+        with Release(days.sparkSession, output_dir) as release:
+            release.write("portal_activity", days)
+
+    writer = activity.writeStream.outputMode("complete").foreachBatch(publish)
+    return start(writer, output_dir, "portal_activity", every)
+
+
+def start_species_totals(
+    changes: DataFrame, species_codes: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Publish ``species_totals``: the observations and birds that stand, per portal and species.
+
+    The state holds four numbers per observation, from its latest valid event. Totals are summed
+    from it after each batch, so whatever an update or delete withdraws is simply no longer there.
+    """
+    parsed = parse_observations(of_kind(changes, OBSERVATION)).where(is_delete() | is_valid())
+    birds = F.expr("zeroifnull(aggregate(counts, 0L, (total, count) -> total + zeroifnull(count)))")
+    latest = parsed.groupBy("site", "id").agg(
+        F.max_by(is_delete(), "seq").alias("deleted"),
+        F.max_by("vn_is_species", "seq").alias("vn_is_species"),
+        F.max_by(birds, "seq").alias("birds"),
+    )
+
+    def publish(observations: DataFrame, _number: int) -> None:
+        totals = (
+            with_species_code(observations.where("NOT deleted"), species_codes)
+            .groupBy("site", "codesp_euring")
+            .agg(F.count("*").alias("observations"), F.sum("birds").alias("birds"))
+        )
+        with Release(observations.sparkSession, output_dir) as release:
+            release.write("species_totals", totals)
+
+    writer = latest.writeStream.outputMode("complete").foreachBatch(publish)
+    return start(writer, output_dir, "species_totals", every)
+
+
+def start_early_observations(
+    changes: DataFrame, landed_forms: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Publish ``early_observations``: those that came before their form, and how long they waited.
+
+    The state is that table and ``first_forms``, the first event of each form key not yet landed.
+    Both are merged by minimum and union, so a repeated event or a replayed batch changes nothing.
+    """
+    landed_keys = stage_if_large(form_values(landed_forms, "form_key").select("form_key").distinct())
+    event = ["seq", "site", "id", "form_key", "landed_ts"]
+
+    def unlanded(events: DataFrame) -> DataFrame:
+        keyed = events.select(*event).where(F.isnotnull("form_key"))
+        return lookup_join(keyed, landed_keys, "form_key", "left_anti")
+
+    def publish(batch: DataFrame, _number: int) -> None:
+        spark, upserts = batch.sparkSession, batch.where(~is_delete())
+        with scratch_scope(spark), Release(spark, output_dir) as release:
+            forms = (
+                unlanded(form_values(of_kind(upserts, FORM), "form_key"))
+                .selectExpr("form_key", "seq AS form_seq", "landed_ts AS form_ts")
+                .unionByName(read_view(spark, output_dir, "first_forms"))
+            )
+            first_forms = release.write("first_forms", keep_first(forms, ["form_key"], ["form_seq"]))
+            waiting = read_view(spark, output_dir, "early_observations").select(*event)
+            candidates = unlanded(on_forms(of_kind(upserts, OBSERVATION))).unionByName(waiting)
+            wait = F.floor(seconds_between(F.col("landed_ts"), F.col("form_ts")) * 1000)
+            early = (
+                lookup_join(candidates, first_forms, "form_key")
+                .where("form_seq IS NULL OR form_seq > seq")
+                .select(*event, "form_seq", wait.cast("bigint").alias("wait_ms"))
+            )
+            release.write("early_observations", early.distinct())
+
+    return start(changes.writeStream.foreachBatch(publish), output_dir, "early_observations", every)
+
+
+def stream_portal_activity(
+    spark: SparkSession,
+    input_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    feed_dir: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Daily observation changes per portal, and how late they land."""
+    output_dir = output_dir or scratch_folder(spark)
+    changes = stream_changes(spark, input_dir, feed_dir)
+    start_portal_activity(changes, output_dir, every).awaitTermination()
+    return read_view(spark, output_dir, "portal_activity")
+
+
+def stream_species_totals(
+    spark: SparkSession,
+    input_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    feed_dir: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Totals per portal and species over the observations that the feed leaves standing."""
+    output_dir = output_dir or scratch_folder(spark)
+    changes = stream_changes(spark, input_dir, feed_dir)
+    species_codes = read_table(spark, input_dir, "species_codes")
+    start_species_totals(changes, species_codes, output_dir, every).awaitTermination()
+    return read_view(spark, output_dir, "species_totals")
+
+
+def stream_early_observations(
+    spark: SparkSession,
+    input_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    feed_dir: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Observation events that came before their form, which merges drop, and when it followed."""
+    output_dir = output_dir or scratch_folder(spark)
+    changes = stream_changes(spark, input_dir, feed_dir)
+    forms = read_table(spark, input_dir, "forms_json")
+    start_early_observations(changes, forms, output_dir, every).awaitTermination()
+    return read_view(spark, output_dir, "early_observations").drop("landed_ts")
