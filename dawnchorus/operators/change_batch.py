@@ -10,7 +10,6 @@ aggregates and so stay cheap for a key with a great many events:
   deleted or replaced them.
 """
 
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ from dawnchorus.operators.dictionaries import with_species_code
 from dawnchorus.operators.forms import FORM_COLUMNS
 from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.observations import OBSERVATION_COLUMNS
-from dawnchorus.operators.ordering import keep_last
+from dawnchorus.operators.ordering import with_new_ids
 from dawnchorus.operators.sizing import stage_if_large
 from dawnchorus.operators.surveys import (
     SURVEY_KEY,
@@ -51,104 +50,109 @@ def last_ids(surveys: DataFrame, rows: DataFrame) -> LastIds:
     return LastIds(*(value or 0 for value in ids.agg(F.max("id_releve"), F.max("id")).first()))
 
 
+def _turning_points(events: DataFrame, surveys: DataFrame, last_id: int) -> DataFrame:
+    """One row per ``form_key`` that the events touch.
+
+    ``deleted`` says whether its stored surveys go, and ``last_upsert`` is the form event whose
+    values stand. ``id_releve`` is the survey that takes its observations in the end, and ``born``
+    the event that created that survey, null for a stored one.
+    """
+    deletes = of_kind(events, FORM).where(is_delete())
+    last_deletes = deletes.groupBy("form_key").agg(F.max("seq").alias("last_delete"))
+    stands = (F.col("kind") == FORM) & F.expr("last_delete IS NULL OR seq > last_delete")
+    upsert = F.when(stands, F.col("seq"))
+    touched = by_survey_key(events.select("form_key").distinct())
+    keys = (
+        lookup_join(events, last_deletes, "form_key")
+        .groupBy("form_key")
+        .agg(
+            F.isnotnull(F.max("last_delete")).alias("deleted"),
+            F.min(upsert).alias("first_upsert"),
+            F.max(upsert).alias("last_upsert"),
+        )
+        .join(survey_ids(lookup_join(surveys, touched, SURVEY_KEY, "left_semi")), "form_key", "left")
+        .withColumn("stored_id", F.expr("if(deleted, NULL, id_releve)"))
+    )
+    return with_new_ids(keys, ["form_key"], last_id).selectExpr(
+        "form_key",
+        "deleted",
+        "last_upsert",
+        "coalesce(stored_id, nvl2(first_upsert, id, NULL)) AS id_releve",
+        "nvl2(stored_id, NULL, first_upsert) AS born",
+    )
+
+
 class ChangeBatch:
-    """Triaged events, each once and staged, ready to be merged into the curated tables."""
+    """Triaged and staged events, held against the stored surveys.
+
+    Surveys that the events create are numbered above ``last_survey_id``.
+    """
 
-    def __init__(self, events: DataFrame):
-        self.events = events
-        self._accepted = events.where(F.col("route") == ACCEPTED)
+    def __init__(self, events: DataFrame, surveys: DataFrame, last_survey_id: int):
+        self._events = events.where((F.col("route") == ACCEPTED) & F.isnotnull("form_key"))
+        self._surveys = surveys
+        self._keys = stage(_turning_points(self._events, surveys, last_survey_id))
+        self._deleted_keys = by_survey_key(self._keys.where("deleted").select("form_key"))
 
-    @cached_property
-    def observations(self) -> DataFrame:
-        """The accepted observation events."""
+    def _observations(self) -> DataFrame:
         columns = ["seq", "seq AS turn", "op", "site", "id", "form_key", "update_ts"]
-        return of_kind(self._accepted, OBSERVATION).selectExpr(*columns, *OBSERVATION_COLUMNS)
-
-    @cached_property
-    def _form_deletes(self) -> DataFrame:
-        deletes = of_kind(self._accepted, FORM).where(is_delete())
-        return stage_if_large(deletes.groupBy("form_key").agg(F.max("seq").alias("last_delete")))
-
-    @cached_property
-    def _standing_forms(self) -> DataFrame:
-        """The last version of each form that no delete followed, and the span of its upserts."""
-        upserts = of_kind(self._accepted, FORM).where(~is_delete())
-        alive = lookup_join(upserts, self._form_deletes, "form_key").where(
-            "last_delete IS NULL OR seq > last_delete"
-        )
-        latest = alive.groupBy("form_key").agg(
-            F.min("seq").alias("first_upsert"),
-            F.max("seq").alias("last_upsert"),
-            F.max_by(F.struct("site", *FORM_COLUMNS), "seq").alias("form"),
-        )
-        return stage(latest.select("form_key", "first_upsert", "last_upsert", "form.*"))
+        return of_kind(self._events, OBSERVATION).selectExpr(*columns, *OBSERVATION_COLUMNS)
 
-    def merge_forms(
-        self, surveys: DataFrame, last_id: int, lookups: SurveyLookups | None = None
-    ) -> DataFrame:
-        """The surveys after the form events. Without ``lookups`` only keys and ids are kept up."""
-        if lookups is None:
-            fresh = by_survey_key(self._standing_forms.select("form_key"))
-        else:
-            fresh = stage(survey_values(self._standing_forms, lookups))
-        spared = lookup_join(surveys, by_survey_key(self._form_deletes), SURVEY_KEY, "left_anti")
-        return upsert_surveys(spared, fresh, last_id)
+    def _last_upserts(self, *columns: str) -> DataFrame:
+        upserted = self._keys.where(F.isnotnull("last_upsert"))
+        return upserted.selectExpr(*columns)
+
+    def created_keys(self) -> DataFrame:
+        """The id and form key of each survey that the batch creates."""
+        created = self._keys.where(F.isnotnull("born"))
+        return created.selectExpr("id_releve AS id", f"form_key AS {SURVEY_KEY}")
+
+    def merge_forms(self, lookups: SurveyLookups) -> DataFrame:
+        """The surveys after the form events, with their ``outcome``."""
+        standing = self._last_upserts("last_upsert AS seq", "nvl2(born, id_releve, NULL) AS new_id")
+        forms = of_kind(self._events, FORM).selectExpr("seq", "site", "form_key", *FORM_COLUMNS)
+        fresh = survey_values(lookup_join(forms, standing, "seq", "inner"), lookups, "new_id")
+        spared = lookup_join(self._surveys, self._deleted_keys, SURVEY_KEY, "left_anti")
+        return upsert_surveys(spared, stage(fresh))
 
     def settle_types(self, merged_surveys: DataFrame) -> DataFrame:
         """Fill the open types of the surveys from ``merge_forms``. Each form upsert reopens it."""
-        resets = self._standing_forms.select("form_key", "last_upsert")
-        upserts = lookup_join(self.observations.where(~is_delete()), resets, "form_key")
+        resets = self._last_upserts("form_key", "last_upsert")
+        upserts = lookup_join(self._observations().where(~is_delete()), resets, "form_key")
         return fill_types(merged_surveys, upserts.where("last_upsert IS NULL OR seq > last_upsert"))
 
-    def cascade(self, rows: DataFrame, stored_surveys: DataFrame) -> DataFrame:
-        """The stored observation rows whose survey no form event deletes."""
-        deletes = by_survey_key(self._form_deletes)
-        deleted = lookup_join(stored_surveys, deletes, SURVEY_KEY, "left_semi")
-        return observation_rows.remove_surveys(rows, deleted)
-
-    def destinations(self, surveys: DataFrame, last_stored_id: int | None = None) -> DataFrame:
-        """Per observed ``form_key`` its survey, and ``since`` which event that has existed.
-
-        Surveys with an id above ``last_stored_id`` were created by this batch.
-        """
-        observed = by_survey_key(self.observations.select("form_key").distinct())
-        found = survey_ids(lookup_join(surveys, observed, SURVEY_KEY, "left_semi"))
-        if last_stored_id is None:
-            return found.withColumn("since", F.lit(None).cast("bigint"))
-        births = self._standing_forms.select("form_key", "first_upsert")
-        since = F.when(F.col("id_releve") > last_stored_id, F.col("first_upsert"))
-        return found.join(births, "form_key", "left").select(*found.columns, since.alias("since"))
+    def _arrivals(self, observations: DataFrame, species_codes: DataFrame) -> DataFrame:
+        """The upserts that came while the survey that stands at the end was there to take them."""
+        standing = self._keys.where(F.isnotnull("id_releve")).select("form_key", "id_releve", "born")
+        placed = lookup_join(observations.where(~is_delete()), standing, "form_key", "inner")
+        return with_species_code(placed.where("born IS NULL OR seq > born"), species_codes)
 
     def merge_observations(
         self,
         rows: DataFrame,
-        destinations: DataFrame,
         code_lists: DataFrame,
         species_codes: DataFrame,
         last_id: int,
         replace_by: str = BY_SPECIES,
     ) -> DataFrame:
-        """The observation table after the observation events.
+        """The observation table after all events, new rows numbered above ``last_id``.
 
         ``replace_by="species"`` lets an update clear its survey's rows of that species. With
         ``"source"`` every event clears just its own observation's rows, which is safe to repeat.
         """
-
-        def arrivals(events: DataFrame) -> DataFrame:
-            placed = lookup_join(events.where(~is_delete()), destinations, "form_key", "inner")
-            return with_species_code(placed.where("since IS NULL OR seq > since"), species_codes)
-
-        source = ["site", "id"]
+        deleted = lookup_join(self._surveys, self._deleted_keys, SURVEY_KEY, "left_semi")
+        rows = observation_rows.remove_surveys(rows, deleted)
+        events, source = self._observations(), ["site", "id"]
         if replace_by == BY_SOURCE:
-            withdrawn = stage_if_large(keep_last(self.observations, source, ["seq"]))
-            added = arrivals(withdrawn)
+            withdrawals, survives = events, "seq = withdrawn_at"
+            arrivals = self._arrivals(events, species_codes)
         elif replace_by == BY_SPECIES:
-            deletes = self.observations.where(is_delete())
-            withdrawn = stage_if_large(deletes.groupBy(*source).agg(F.max("seq").alias("deleted")))
-            placed = stage_if_large(arrivals(self.observations))
-            rows, left = observation_rows.replace_by_species(rows, placed)
-            added = lookup_join(left, withdrawn, source).where("deleted IS NULL OR seq > deleted")
+            withdrawals, survives = events.where(is_delete()), "withdrawn_at IS NULL OR seq > withdrawn_at"
+            arrivals = stage_if_large(self._arrivals(events, species_codes))
+            rows, arrivals = observation_rows.replace_by_species(rows, arrivals)
         else:
             raise ValueError(f"replace_by must be {BY_SPECIES!r} or {BY_SOURCE!r}: {replace_by!r}")
+        withdrawn = stage_if_large(withdrawals.groupBy(*source).agg(F.max("seq").alias("withdrawn_at")))
         kept = observation_rows.remove_sources(rows, withdrawn)
+        added = lookup_join(arrivals, withdrawn, source).where(survives)
         return observation_rows.append_observations(kept, added, code_lists, last_id)

@@ -34,7 +34,7 @@ def each_once(changes: DataFrame) -> DataFrame:
 
 
 def _triage_kind(changes: DataFrame, kind: str) -> DataFrame:
-    events = of_kind(changes, kind)
+    events = each_once(of_kind(changes, kind))
     if kind == FORM:
         parsed, relevant = parse_forms(events), fits("protocol_name", SURVEY_PROTOCOLS)
     else:
@@ -45,7 +45,7 @@ def _triage_kind(changes: DataFrame, kind: str) -> DataFrame:
 
 
 def triage(changes: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """The events of the given kinds, parsed, with their ``route``.
+    """The events of the given kinds, each once and parsed, with their ``route``.
 
     Forms outside the survey protocols and observations without a form are ignored. Of the rest,
     inserts and updates with ``faults`` are rejected; a delete never is.

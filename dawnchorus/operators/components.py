@@ -72,14 +72,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def label_clusters(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per ``node`` the ``cluster_id`` and ``cluster_size`` of its component.
+    """Give each ``node`` the ``cluster_id`` and ``cluster_size`` of its component.
 
-    A node stands for ``members`` things, of which ``first_id`` is the lowest id. The cluster's id
-    is the lowest of these, and its size the sum. A node without edges is its own cluster.
+    They replace its ``first_id`` and ``members``, the lowest id and the number of the things that
+    it stands for. A node without edges is a cluster by itself.
     """
-    named = nodes.selectExpr("node", "node AS component", "first_id", "members")
+    named = nodes.withColumn("component", F.col("node"))
     labelled = stage_if_large(_follow(named, "component", connected_components(edges)))
     clusters = labelled.groupBy("component").agg(
         F.min("first_id").alias("cluster_id"), F.sum("members").alias("cluster_size")
     )
-    return lookup_join(labelled, clusters, "component").select("node", "cluster_id", "cluster_size")
+    return lookup_join(labelled, clusters, "component").drop("component", "first_id", "members")

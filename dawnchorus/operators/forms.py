@@ -61,7 +61,7 @@ def with_position(forms: DataFrame, *names: str) -> DataFrame:
     return located.withColumn("geom", position)
 
 
-def parse_forms(rows: DataFrame, payload: str = "item") -> DataFrame:
+def parse_forms(rows: DataFrame) -> DataFrame:
     """Add ``form_key``, the ``FORM_COLUMNS`` and the ``faults`` that would bar a survey.
 
     A missing form key and any unreadable value are faults; other missing values are not. The
@@ -70,7 +70,7 @@ def parse_forms(rows: DataFrame, payload: str = "item") -> DataFrame:
     wanted = {name: path for name, path in PATHS.items() if name not in ("comment", "full_form")}
     square_code = F.when(fits("protocol_name", POINT_COUNT_PROTOCOL), F.col("site_code"))
     typed = (
-        extract_values(rows, wanted, payload)
+        extract_values(rows, wanted)
         .withColumn("square_code", square_code)
         .withColumns({column: read(text) for column, (text, _, read) in _TYPED.items()})
     )
@@ -78,7 +78,7 @@ def parse_forms(rows: DataFrame, payload: str = "item") -> DataFrame:
         F.when(F.isnotnull(text) & F.isnull(column), fault(field, text))
         for column, (text, field, _) in _TYPED.items()
     ]
-    has_transport = F.isnotnull("transport") | is_json_null(payload, PATHS["transport"])
+    has_transport = F.isnotnull("transport") | is_json_null("item", PATHS["transport"])
     return (
         typed.withColumn("has_transport", has_transport)
         .withColumn("faults", computed_once(F.array_compact(F.array(*faults))))

@@ -28,7 +28,8 @@ def with_status(squares: DataFrame) -> DataFrame:
 
 def bounds(polygon: Column) -> dict[str, Column]:
     """The bounding box of a polygon's outline."""
-    xs, ys = polygon[0]["x"], polygon[0]["y"]
+    outline = F.get(polygon, 0)
+    xs, ys = outline["x"], outline["y"]
     return {
         "x_min": F.array_min(xs),
         "y_min": F.array_min(ys),

@@ -3,7 +3,7 @@
 Only the first element of a payload's ``observers`` is ever read.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dawnchorus.functions.json_paths import has_key, is_json_null, json_value
@@ -23,7 +23,8 @@ PATHS = {
     "uid": f"{_OBSERVER}.@uid",
     "precision": f"{_OBSERVER}.precision",
     "protocol_name": f"{_OBSERVER}.protocol.protocol_name",
-    "elements": f"{_DETAILS}[*]",
+    "count_texts": f"{_DETAILS}[*].count",
+    "distance_codes": f"{_DETAILS}[*].distance",
 }
 
 # What `parse_observations` adds to a row, beside `faults`. The last three are parallel arrays
@@ -49,40 +50,35 @@ def on_forms(observations: DataFrame) -> DataFrame:
     return keyed.where(F.isnotnull("form_key"))
 
 
-def with_details(rows: DataFrame, payload: str = "item") -> DataFrame:
-    """Read the extracted ``elements``: add ``count_texts``, ``distance_codes`` and ``bad_details``.
+def has_bad_details() -> Column:
+    """Whether ``details`` is there but no array. Needs ``count_texts``, which settles most rows."""
+    return F.isnull("count_texts") & has_key("item", _DETAILS)
 
-    Details are bad if the key is there but holds anything other than an array.
-    """
-    # The quick parser unquotes elements that are no objects, so those are read again as JSON.
-    unquoted = F.exists("elements", lambda text: F.isnull(text) | ~text.startswith("{"))
-    as_json = F.transform(json_value(payload, _DETAILS, "array<variant>"), lambda v: F.to_json(v))
-    details = F.transform("elements", lambda text: F.from_json(text, "count string, distance string"))
-    columns = {
-        "count_texts": F.col("_details.count"),
-        "distance_codes": F.col("_details.distance"),
-        "bad_details": F.isnull("elements") & has_key(payload, _DETAILS),
-    }
-    return (
-        rows.withColumn("elements", F.when(unquoted, as_json).otherwise(F.col("elements")))
-        .withColumn("_details", details)
-        .withColumns(columns)
-        .drop("_details")
-    )
+
+def _with_elements(rows: DataFrame) -> DataFrame:
+    """Add each detail's JSON text. That takes a second parse, which Spark skips if it goes unused."""
+    parsed = F.from_json("item", "observers array<struct<details: array<string>>>")
+    quick = F.get(parsed["observers"], 0)["details"]
+    # The quick parser garbles elements that are no objects, and gives up on odd further observers.
+    is_sound = F.forall("_quick", lambda text: text.startswith("{"))
+    exact = F.transform(json_value("item", _DETAILS, "array<variant>"), lambda value: F.to_json(value))
+    elements = F.when(is_sound, F.col("_quick")).when(F.isnotnull("counts"), exact)
+    return rows.withColumn("_quick", quick).withColumn("elements", elements)
 
 
-def parse_observations(rows: DataFrame, payload: str = "item") -> DataFrame:
+def parse_observations(rows: DataFrame) -> DataFrame:
     """Add the ``OBSERVATION_COLUMNS`` and ``faults``.
 
     An unreadable species or count and details that are no array are faults; missing ones are not.
     """
-    wanted = {name: PATHS[name] for name in ("species_id", "id_universal", "precision", "elements")}
-    typed = with_details(extract_values(rows, wanted, payload), payload).withColumns(
+    wanted = ["species_id", "id_universal", "precision", "count_texts", "distance_codes"]
+    typed = extract_values(rows, {name: PATHS[name] for name in wanted}).withColumns(
         {"vn_is_species": read_long("species_id"), "counts": F.transform("count_texts", read_int)}
     )
+    bad_species = F.isnotnull("species_id") & F.isnull("vn_is_species")
     whole_faults = F.array(
-        F.when(F.isnotnull("species_id") & F.isnull("vn_is_species"), fault("species", "species_id")),
-        F.when(F.col("bad_details"), fault("details")),
+        F.when(bad_species, fault("species", "species_id")),
+        F.when(has_bad_details(), fault("details")),
     )
     count_faults = F.transform(
         F.coalesce("count_texts", F.array()),
@@ -91,9 +87,8 @@ def parse_observations(rows: DataFrame, payload: str = "item") -> DataFrame:
         ),
     )
     faults = computed_once(F.array_compact(F.concat(whole_faults, count_faults)))
-    return typed.withColumn("faults", faults).selectExpr(
-        *rows.columns, *OBSERVATION_COLUMNS, "faults"
-    )
+    checked = _with_elements(typed.withColumn("faults", faults))
+    return checked.selectExpr(*rows.columns, *OBSERVATION_COLUMNS, "faults")
 
 
 def form_observations(observations: DataFrame) -> DataFrame:

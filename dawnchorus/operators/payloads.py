@@ -42,19 +42,19 @@ def _accessor(root: str, path: str) -> str:
     return root
 
 
-def extract_values(rows: DataFrame, paths: Mapping[str, str], payload: str = "item") -> DataFrame:
-    """Add a text column for each named path of the payload.
+def extract_values(rows: DataFrame, paths: Mapping[str, str]) -> DataFrame:
+    """Add a text column for each named path of the payload ``item``.
 
-    Steps are joined by dots and ``key[0]`` takes an array's first element. A final ``key[*]``
-    gives all elements as an array, and a final ``key.*`` all members of an object as a map.
+    Steps are joined by dots. ``key[0]`` takes an array's first element, and ``key[*]`` all of
+    them, giving an array. A final ``key.*`` gives all members of an object as a map.
     A value is null if absent, JSON null, or under a parent of another kind.
 
     ``from_json`` is quick, but one value of an unexpected kind makes it lose sound neighbours.
     The few payloads that it flags are read again as variants, which is exact but slower.
     """
     schema = f"struct<{_fields(path.split('.') for path in paths.values())}, _misfit: string>"
-    quick = F.from_json(payload, schema, {"columnNameOfCorruptRecord": "_misfit"})
-    exact = json_value(payload, "", schema)
+    quick = F.from_json("item", schema, {"columnNameOfCorruptRecord": "_misfit"})
+    exact = json_value("item", "", schema)
     parsed = rows.withColumn("_quick", quick).withColumn(
         "_values", computed_once(F.nvl2("_quick._misfit", exact, "_quick"))
     )

@@ -19,8 +19,9 @@ from dawnchorus.sources.scratch import stage
 
 # Cells per block side. Cells meet their neighbours in blocks, which geometry keeps small.
 _BLOCK_CELLS = 8
-# Parts per side into which an undecided cell is cut.
+# An undecided cell is cut into this many parts per side, or into its points if it has few.
 _CUTS = 4
+FEW_POINTS = 32
 # Beyond this a coordinate is no position on Earth, and cell numbers would overflow.
 _LARGEST_COORDINATE = 1e15
 
@@ -45,10 +46,13 @@ class _Grid:
         return F.array(*(F.floor(F.col(axis) / side) for axis, side in sides))
 
     def summary(self) -> Column:
-        """Aggregate of a cell's points: their bounding box and one of them as a witness."""
-        low, high = (", ".join(f"{end}({axis}) AS {axis}" for axis in self.side) for end in ("min", "max"))
-        witness = ", ".join(f"min_by({axis}, id) AS {axis}" for axis in self.side)
-        return F.expr(f"struct(struct({low}) low, struct({high}) high, struct({witness}) witness)")
+        """Aggregate of a cell's points: their number, their bounding box and one as a witness."""
+        picks = {"low": "min({})", "high": "max({})", "witness": "min_by({}, id)"}
+        corners = (
+            f"struct({', '.join(f'{pick.format(axis)} AS {axis}' for axis in self.side)}) AS {name}"
+            for name, pick in picks.items()
+        )
+        return F.expr(f"struct(count(*) AS size, {', '.join(corners)})")
 
     def _within(self, gap: Callable[[str], str]) -> str:
         return " AND ".join(
@@ -63,7 +67,7 @@ class _Grid:
         )
         witnesses = self._within(lambda axis: f"a.witness.{axis} - b.witness.{axis}")
         return pairs.where(boxes).selectExpr(
-            "a_node", "a_cell", "b_node", "b_cell", f"{witnesses} AS linked"
+            "* EXCEPT (a, b)", "a.size AS a_size", "b.size AS b_size", f"{witnesses} AS linked"
         )
 
     def neighbours(self, cells: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -82,27 +86,30 @@ class _Grid:
         return a.join(b, blocks).where("a_node < b_node")
 
 
-def _links(points: DataFrame, candidates: DataFrame, grid: _Grid) -> DataFrame:
+def _links(points: DataFrame, cells: DataFrame, within: Sequence[str], grid: _Grid) -> DataFrame:
     """The pairs of nodes with a point of one near a point of the other."""
-    ends, links = ["a_node", "b_node"], None
+    ends, links, candidates = ["a_node", "b_node"], None, grid.neighbours(cells, within)
     for depth in count(1):
         compared = stage(grid.compare(candidates))
         found = compared.where("linked").select(*ends).distinct()
         links = found if links is None else links.union(found)
-        candidates = lookup_join(compared.where("NOT linked"), found, ends, "left_anti")
+        candidates = lookup_join(compared.where("NOT linked").drop("linked"), found, ends, "left_anti")
         if candidates.isEmpty():
             return links
-        undecided = candidates.selectExpr("stack(2, a_node, a_cell, b_node, b_cell) AS (node, cell)")
+        undecided = candidates.selectExpr(
+            *within, "stack(2, a_node, a_cell, a_size, b_node, b_cell, b_size) AS (node, cell, size)"
+        )
         placed = points.withColumn("cell", grid.cell(depth - 1))
+        part = F.when(F.col("size") <= FEW_POINTS, F.array("id")).otherwise(grid.cell(depth))
         parts = stage(
-            lookup_join(placed, undecided.distinct(), ["node", "cell"], "left_semi")
-            .groupBy("node", "cell", grid.cell(depth).alias("part"))
+            lookup_join(placed, undecided.distinct(), [*within, "cell"], "inner")
+            .groupBy("node", "cell", part.alias("part"))
             .agg(grid.summary().alias("summary"))
         )
         for end in "ab":
             node, cell = f"{end}_node", f"{end}_cell"
             cut = lookup_join(candidates, parts.toDF(node, cell, "part", end), [node, cell], "inner")
-            candidates = cut.drop(cell).withColumnRenamed("part", cell)
+            candidates = cut.drop(cell, f"{end}_size").withColumnRenamed("part", cell)
 
 
 def cluster_nearby(points: DataFrame, within: Sequence[str], reach: Reach) -> DataFrame:
@@ -115,12 +122,9 @@ def cluster_nearby(points: DataFrame, within: Sequence[str], reach: Reach) -> Da
     grid, home = _Grid(reach), [*within, "cell"]
     usable = " AND ".join(f"abs({axis}) < {_LARGEST_COORDINATE}" for axis in grid.side)
     placed = points.dropna(subset=list(within)).where(usable).withColumn("cell", grid.cell(0))
-    summaries = placed.groupBy(*home).agg(
-        F.min("id").alias("first_id"), F.count("*").alias("members"), grid.summary().alias("summary")
-    )
+    summaries = placed.groupBy(*home).agg(F.min("id").alias("first_id"), grid.summary().alias("summary"))
     # Staging fixes the node numbers before anything refers to them.
     cells = stage(summaries.withColumn("node", F.monotonically_increasing_id()))
-    nodes = cells.select(*home, "node")
-    links = _links(lookup_join(placed, nodes, home), grid.neighbours(cells, within), grid)
-    clusters = nodes.join(label_clusters(cells, links), "node")
+    nodes = cells.selectExpr(*home, "node", "first_id", "summary.size AS members")
+    clusters = label_clusters(nodes, _links(placed, cells, within, grid))
     return lookup_join(placed, clusters, home).select(*points.columns, "cluster_id", "cluster_size")

@@ -55,30 +55,32 @@ def decode_forms(forms: DataFrame, code_lists: DataFrame, *keep: str) -> DataFra
     return decoded.withColumns({column: read_int(column) for column in WEATHER_SLOTS})
 
 
-def survey_values(forms: DataFrame, lookups: SurveyLookups) -> DataFrame:
+def survey_values(forms: DataFrame, lookups: SurveyLookups, *keep: str) -> DataFrame:
     """Every survey column that a form determines, which is all but ``id`` and ``source_id``."""
     position = to_lambert93(F.col("longitude"), F.col("latitude"))
     placed = stage_if_large(forms).withColumn("geom", position)
     named = with_observer_name(placed, lookups.observers_json)
     complete = with_altitude(named, lookups.dem_tiles)
-    return decode_forms(complete, lookups.code_lists, "observateur", "altitude", "geom")
+    return decode_forms(complete, lookups.code_lists, "observateur", "altitude", "geom", *keep)
 
 
-def upsert_surveys(surveys: DataFrame, fresh: DataFrame, last_id: int) -> DataFrame:
-    """Overwrite or create surveys from ``fresh``, which has one row per form key.
+def with_new_survey_ids(forms: DataFrame, surveys: DataFrame, last_id: int) -> DataFrame:
+    """Add ``new_id``, above ``last_id``, to those of the distinct forms that have no survey yet."""
+    held = forms.drop("id").join(survey_ids(surveys), "form_key", "left")
+    numbered = with_new_ids(held, ["form_key"], last_id)
+    return numbered.withColumn("new_id", F.expr("nvl2(id_releve, NULL, id)")).drop("id", "id_releve")
 
-    Every survey holding a key takes all columns of ``fresh``, nulls included, and keeps the rest.
-    A key that none holds gets a survey with an id above ``last_id``. ``outcome`` says whether a
-    survey was kept, updated or created. ``fresh`` is read several times, so stage it first.
+
+def upsert_surveys(surveys: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Overwrite or create surveys from ``fresh``, staged survey values with one row per form key.
+
+    Rows with a ``new_id`` become surveys. The others overwrite every survey that holds their key,
+    nulls included. ``outcome`` says whether a survey was kept, updated or created.
     """
-    keys = fresh.select(SURVEY_KEY)
-    own_columns = surveys.drop(*(column for column in fresh.columns if column != SURVEY_KEY))
-    holders = own_columns.where(F.isnotnull(SURVEY_KEY))
-    held = lookup_join(holders.select(SURVEY_KEY), keys, SURVEY_KEY, "left_semi").distinct()
-
-    kept = lookup_join(surveys, keys, SURVEY_KEY, "left_anti")
-    updated = lookup_join(holders, fresh, SURVEY_KEY, "inner")
-    created = with_new_ids(fresh.join(held, SURVEY_KEY, "left_anti"), [SURVEY_KEY], last_id)
+    overwrites = stage_if_large(fresh.where(F.isnull("new_id")).drop("new_id"))
+    kept = lookup_join(surveys, overwrites.select(SURVEY_KEY), SURVEY_KEY, "left_anti")
+    updated = lookup_join(surveys.select("id", "source_id", SURVEY_KEY), overwrites, SURVEY_KEY, "inner")
+    created = fresh.where(F.isnotnull("new_id")).withColumnRenamed("new_id", "id")
     return (
         kept.withColumn("outcome", F.lit("kept"))
         .unionByName(updated.withColumn("outcome", F.lit("updated")))

@@ -13,9 +13,9 @@ from dawnchorus.functions.values import read_date
 from dawnchorus.operators.forms import form_values, winning_forms
 from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.observations import (
+    has_bad_details,
     observation_values,
     on_forms,
-    with_details,
     with_protocol_presence,
 )
 from dawnchorus.sources.scratch import stage
@@ -114,10 +114,10 @@ def detail_census(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """The rows, observations and forms to expect from observations that name the protocol."""
     landed = read_table(spark, input_dir, "observations_json")
     return (
-        with_details(observation_values(landed, "protocol_name", "id_universal", "elements"))
-        .where(fits("protocol_name", POINT_COUNT_PROTOCOL) & ~F.col("bad_details"))
+        observation_values(landed, "protocol_name", "id_universal", "count_texts")
+        .where(fits("protocol_name", POINT_COUNT_PROTOCOL) & ~has_bad_details())
         .agg(
-            F.zeroifnull(F.sum(F.greatest(F.size("elements"), F.lit(1)))).alias("detail_rows"),
+            F.zeroifnull(F.sum(F.greatest(F.size("count_texts"), F.lit(1)))).alias("detail_rows"),
             F.count_distinct("id_universal").alias("observations"),
             F.count_distinct("id_form_universal").alias("forms"),
         )

@@ -6,7 +6,6 @@ Their bodies are SQL, which Spark inlines and turns into joins; no row passes th
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dawnchorus.functions.protocols import POINT_COUNT_PROTOCOL
 from dawnchorus.functions.values import read_long
@@ -14,7 +13,7 @@ from dawnchorus.operators.changes import FORM, OBSERVATION, each_once, of_kind
 from dawnchorus.operators.elevation import NATIONAL_RASTER, Raster
 from dawnchorus.operators.forms import PATHS, form_values, with_position
 from dawnchorus.operators.joins import lookup_join
-from dawnchorus.operators.observations import observation_values, with_details
+from dawnchorus.operators.observations import observation_values
 from dawnchorus.sources.schemas import POINT_TYPE, TABLES
 from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs, read_table
@@ -86,8 +85,8 @@ def sql_lookup_functions(spark: SparkSession, input_dir: Inputs) -> DataFrame:
         "code_field('libelle', hp1) AS habitat_label",
         f"{NATIONAL_RASTER.cell_centre('geom')} AS cell",
     )
-    sightings = observation_values(each_once(of_kind(changes, OBSERVATION)), "species_id", "elements")
-    observations = with_details(sightings).withColumn("species", read_long("species_id")).selectExpr(
+    sightings = observation_values(each_once(of_kind(changes, OBSERVATION)), "species_id", "distance_codes")
+    observations = sightings.withColumn("species", read_long("species_id")).selectExpr(
         "seq",
         "species_code(species) AS codesp_euring",
         "distance_label(get(distance_codes, 0)) AS first_distance",

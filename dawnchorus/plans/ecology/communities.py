@@ -20,7 +20,6 @@ from dawnchorus.operators.detections import (
     species_in,
     species_lists,
 )
-from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.ordering import keep_first
 from dawnchorus.operators.proximity import cluster_nearby
 from dawnchorus.sources.scratch import stage

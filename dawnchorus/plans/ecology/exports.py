@@ -7,7 +7,7 @@ from dawnchorus.operators.dictionaries import preferred_species
 from dawnchorus.operators.joins import lookup_join
 from dawnchorus.sources.releases import Release
 from dawnchorus.sources.tables import Inputs, read_curated, read_table
-from dawnchorus.sources.text_files import read_csv, write_csv
+from dawnchorus.sources.text_files import write_csv
 
 _SURVEY_COLUMNS = [YEAR, "survey_date", SQUARE, "site_name", "point_num", "passage_mnhn", "observateur"]
 _LIST_NUMBERS = ["num_euring", "taxref_cd_nom"]
@@ -28,6 +28,5 @@ def export_survey_records(
         "id AS id_releve", SPECIES, "distance", "birds", *_SURVEY_COLUMNS, *_LIST_NUMBERS
     )
     with Release(spark, output_dir) as release:
-        folder = release.add("survey_records_csv", records)
-        write_csv(records, folder, folder_per=YEAR)
-    return read_csv(spark, folder, records.schema).select(*records.columns)
+        write_csv(records, release.add("survey_records", records, "csv"), folder_per=YEAR)
+    return read_table(spark, release.folder, "survey_records").select(*records.columns)

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnchorus.functions.protocols import SURVEY_PROTOCOLS
-from dawnchorus.operators.change_batch import ChangeBatch
-from dawnchorus.operators.changes import KINDS, REJECTED, each_once, triage
+from dawnchorus.operators.changes import KINDS, REJECTED, triage
 from dawnchorus.operators.forms import survey_forms
 from dawnchorus.operators.observations import form_observations
 from dawnchorus.operators.payloads import is_valid
@@ -48,11 +47,10 @@ def accept_observations(release: Release, observations: DataFrame) -> DataFrame:
     return staged.where("NOT rejected").drop("rejected")
 
 
-def accept_changes(release: Release, changes: DataFrame, kinds: Sequence[str] = KINDS) -> ChangeBatch:
-    """The events of the given kinds as a batch to merge."""
-    events = triage(each_once(changes.where(F.col("kind").isin(*kinds))), kinds)
+def accept_changes(release: Release, changes: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """The events of the given kinds, each once and parsed, with their ``route``."""
     rejected = F.col("route") == REJECTED
-    return ChangeBatch(_stage_and_quarantine(release, "rejected_changes", events, rejected))
+    return _stage_and_quarantine(release, "rejected_changes", triage(changes, kinds), rejected)
 
 
 def read_survey_lookups(spark: SparkSession, input_dir: Inputs) -> SurveyLookups:

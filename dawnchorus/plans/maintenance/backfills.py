@@ -11,7 +11,13 @@ from dawnchorus.operators.forms import winning_forms
 from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.ordering import greatest_id
 from dawnchorus.operators.sizing import stage_if_large
-from dawnchorus.operators.surveys import fill_types, survey_ids, survey_values, upsert_surveys
+from dawnchorus.operators.surveys import (
+    fill_types,
+    survey_ids,
+    survey_values,
+    upsert_surveys,
+    with_new_survey_ids,
+)
 from dawnchorus.plans.intake import accept_forms, accept_observations, read_survey_lookups
 from dawnchorus.plans.listings import list_observations, list_surveys
 from dawnchorus.sources.releases import Release
@@ -23,8 +29,9 @@ from dawnchorus.sources.tables import Inputs, read_curated, read_table, read_tab
 def _refresh_surveys(release: Release, input_dir: Inputs, protocols: str, last_id: int) -> DataFrame:
     landed, stored = read_tables(release.spark, input_dir, "forms_json", "stored_surveys")
     forms = winning_forms(accept_forms(release, landed, protocols))
-    fresh = survey_values(forms, read_survey_lookups(release.spark, input_dir))
-    return upsert_surveys(stored, stage(fresh), last_id).selectExpr(*SURVEYS, "outcome")
+    lookups = read_survey_lookups(release.spark, input_dir)
+    fresh = survey_values(with_new_survey_ids(forms, stored, last_id), lookups, "new_id")
+    return upsert_surveys(stored, stage(fresh)).selectExpr(*SURVEYS, "outcome")
 
 
 def _reprocess_observations(

@@ -11,17 +11,16 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dawnchorus.operators.change_batch import BY_SPECIES, LastIds, last_ids
+from dawnchorus.operators.change_batch import BY_SPECIES, ChangeBatch, LastIds, last_ids
 from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.ordering import greatest_id
 from dawnchorus.operators.surveys import SURVEY_KEY
-from dawnchorus.plans.intake import accept_changes
+from dawnchorus.plans.intake import accept_changes, read_survey_lookups
 from dawnchorus.plans.listings import tally_surveys, with_old_id
-from dawnchorus.plans.maintenance.merges import write_merged_observations, write_merged_surveys
 from dawnchorus.sources.releases import Release, current_manifest, manifests, read_versions
-from dawnchorus.sources.schemas import CHANGES, ddl
+from dawnchorus.sources.schemas import CHANGES, SURVEYS, ddl
 from dawnchorus.sources.scratch import scratch_folder, scratch_scope
-from dawnchorus.sources.tables import Inputs, prefer, read_curated, read_table
+from dawnchorus.sources.tables import Inputs, prefer, read_curated, read_table, read_tables
 
 
 def _unseen(spark: SparkSession, changes: DataFrame, output_dir: str) -> tuple[DataFrame, int | None]:
@@ -62,24 +61,27 @@ def apply_new_changes(
     with scratch_scope(spark):
         # Opened first, so that a release which another run publishes meanwhile makes this one fail.
         release = Release(spark, output_dir, strict)
-        events, newest = _unseen(spark, changes, output_dir)
+        unseen, newest = _unseen(spark, changes, output_dir)
         if newest is None:
             return
         tables, progress = prefer(output_dir, input_dir), release.progress
-        if surveys_only:
-            in_use = LastIds(greatest_id(read_table(spark, tables, "stored_surveys")))
-        else:
-            in_use = last_ids(*read_curated(spark, tables))
+        surveys = read_table(spark, tables, "stored_surveys")
+        rows = None if surveys_only else read_table(spark, tables, "stored_observations")
+        in_use = LastIds(greatest_id(surveys)) if rows is None else last_ids(surveys, rows)
         last = LastIds(*map(max, in_use, progress.get("last_ids", in_use)))
         progress.setdefault("starting_ids", last)
         progress.update(last_ids=last, last_seq=max(newest, progress.get("last_seq", newest)))
 
         with release:
-            batch = accept_changes(release, events)
-            release.start_writing("seen_events", batch.events.select("seq"))
-            surveys = write_merged_surveys(release, tables, batch, last.survey)
-            if not surveys_only:
-                write_merged_observations(release, tables, batch, surveys, last, replace_by)
+            events = accept_changes(release, unseen)
+            release.start_writing("seen_events", events.select("seq"))
+            batch = ChangeBatch(events, surveys, last.survey)
+            if rows is not None:
+                dictionaries = read_tables(spark, tables, "code_lists", "species_codes")
+                rows = batch.merge_observations(rows, *dictionaries, last.observation, replace_by)
+                release.start_writing("stored_observations", rows)
+            surveys = batch.settle_types(batch.merge_forms(read_survey_lookups(spark, tables)))
+            release.write("stored_surveys", surveys.selectExpr(*SURVEYS))
 
 
 def starting_ids(spark: SparkSession, output_dir: str) -> LastIds:

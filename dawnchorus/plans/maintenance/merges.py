@@ -4,16 +4,18 @@ Events act as if applied one by one in ``seq`` order. Repeated deliveries count
 events are quarantined and do nothing, and the input tables are left as they are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnchorus.functions.protocols import SURVEY_PROTOCOLS, fits
-from dawnchorus.operators.change_batch import BY_SOURCE, BY_SPECIES, ChangeBatch, LastIds, last_ids
+from dawnchorus.operators.change_batch import BY_SOURCE, BY_SPECIES, ChangeBatch, last_ids
 from dawnchorus.operators.changes import (
     ACCEPTED,
     FORM,
+    KINDS,
     OBSERVATION,
-    each_once,
     is_delete,
     of_kind,
     triage,
@@ -22,7 +24,6 @@ from dawnchorus.operators.forms import form_values
 from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.observation_rows import remove_surveys
 from dawnchorus.operators.ordering import greatest_id, walk_groups
-from dawnchorus.operators.sizing import spread
 from dawnchorus.operators.surveys import SURVEY_KEY, by_survey_key, fill_types
 from dawnchorus.plans.intake import accept_changes, read_survey_lookups
 from dawnchorus.plans.listings import list_observations, list_surveys, tally_surveys
@@ -39,8 +40,8 @@ def merge_form_changes(
     changes, stored = read_tables(spark, input_dir, "landing_changes", "stored_surveys")
     last_id = greatest_id(stored)
     with Release(spark, output_dir) as release:
-        batch = accept_changes(release, changes, [FORM])
-        merged = batch.merge_forms(stored, last_id, read_survey_lookups(spark, input_dir))
+        batch = ChangeBatch(accept_changes(release, changes, [FORM]), stored, last_id)
+        merged = batch.merge_forms(read_survey_lookups(spark, input_dir))
         surveys = release.write("stored_surveys", merged.selectExpr(*SURVEYS, "outcome"))
     return list_surveys(surveys, last_id, "outcome")
 
@@ -75,63 +76,13 @@ def infer_survey_type(
 ) -> DataFrame:
     """Type the untyped surveys as point counts or transects by their first observation event."""
     changes, stored = read_tables(spark, input_dir, "landing_changes", "stored_surveys")
-    events = triage(spread(changes.where(~is_delete()), "seq"), [OBSERVATION])
+    events = triage(changes.where(~is_delete()), [OBSERVATION])
     accepted = events.where(F.col("route") == ACCEPTED).withColumnRenamed("seq", "turn")
     typed = fill_types(stored, accepted).selectExpr(*SURVEYS, "decided_by AS decided_seq")
     with Release(spark, output_dir) as release:
         return release.write("stored_surveys", typed).select("id", "type_eps", "decided_seq")
 
 
-def merge_observation_changes(
-    spark: SparkSession,
-    input_dir: Inputs,
-    output_dir: str | None = None,
-    *,
-    replace_by: str = BY_SPECIES,
-) -> DataFrame:
-    """Merge the observation events into the observation table, against unchanged surveys."""
-    surveys, stored = read_curated(spark, input_dir)
-    changes, *dictionaries = read_tables(
-        spark, input_dir, "landing_changes", "code_lists", "species_codes"
-    )
-    last_id = greatest_id(stored)
-    with Release(spark, output_dir) as release:
-        batch = accept_changes(release, changes, [OBSERVATION])
-        destinations = batch.destinations(surveys)
-        merged = batch.merge_observations(stored, destinations, *dictionaries, last_id, replace_by)
-        rows = release.write("stored_observations", merged)
-    return list_observations(rows, surveys, last_id)
-
-
-def write_merged_surveys(
-    release: Release, input_dir: Inputs, batch: ChangeBatch, last_id: int
-) -> DataFrame:
-    """Write the survey table as a mixed batch leaves it."""
-    stored = read_table(release.spark, input_dir, "stored_surveys")
-    merged = batch.merge_forms(stored, last_id, read_survey_lookups(release.spark, input_dir))
-    return release.write("stored_surveys", batch.settle_types(merged).selectExpr(*SURVEYS))
-
-
-def write_merged_observations(
-    release: Release,
-    input_dir: Inputs,
-    batch: ChangeBatch,
-    merged_surveys: DataFrame,
-    last: LastIds,
-    replace_by: str,
-) -> DataFrame:
-    """Write the observation table as a mixed batch leaves it, given the surveys that it leaves."""
-    stored_surveys, stored_rows = read_curated(release.spark, input_dir)
-    merged = batch.merge_observations(
-        batch.cascade(stored_rows, stored_surveys),
-        batch.destinations(merged_surveys, last.survey),
-        *read_tables(release.spark, input_dir, "code_lists", "species_codes"),
-        last.observation,
-        replace_by,
-    )
-    return release.write("stored_observations", merged)
-
-
 def apply_changes_surveys(
     spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
@@ -142,31 +93,51 @@ def apply_changes_surveys(
     changes, stored = read_tables(spark, input_dir, "landing_changes", "stored_surveys")
     last_id = greatest_id(stored)
     with Release(spark, output_dir) as release:
-        batch = accept_changes(release, changes)
-        surveys = write_merged_surveys(release, input_dir, batch, last_id)
+        batch = ChangeBatch(accept_changes(release, changes), stored, last_id)
+        merged = batch.settle_types(batch.merge_forms(read_survey_lookups(spark, input_dir)))
+        surveys = release.write("stored_surveys", merged.selectExpr(*SURVEYS))
     return list_surveys(surveys, last_id)
 
 
-def apply_changes_observations(
+def _merge_into_observations(
+    release: Release, input_dir: Inputs, kinds: Sequence[str], replace_by: str
+) -> DataFrame:
+    surveys, stored = read_curated(release.spark, input_dir)
+    changes, *dictionaries = read_tables(
+        release.spark, input_dir, "landing_changes", "code_lists", "species_codes"
+    )
+    last = last_ids(surveys, stored)
+    batch = ChangeBatch(accept_changes(release, changes, kinds), surveys, last.survey)
+    keys = surveys.select("id", SURVEY_KEY)
+    if FORM in kinds:
+        release.start_writing("created_survey_keys", batch.created_keys())
+        keys = keys.union(batch.created_keys())
+    merged = batch.merge_observations(stored, *dictionaries, last.observation, replace_by)
+    return list_observations(release.write("stored_observations", merged), keys, last.observation)
+
+
+def merge_observation_changes(
     spark: SparkSession,
     input_dir: Inputs,
     output_dir: str | None = None,
     *,
     replace_by: str = BY_SPECIES,
+) -> DataFrame:
+    """Merge the observation events into the observation table, against unchanged surveys."""
+    with Release(spark, output_dir) as release:
+        return _merge_into_observations(release, input_dir, [OBSERVATION], replace_by)
+
+
+def apply_changes_observations(
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Apply form and observation events to the observation table, and list it.
 
-    An update replaces all rows of its survey and species. Forms are not decoded here; the table
-    ``survey_keys`` tells which form each survey id stands for.
+    An update replaces all rows of its survey and species. The survey table is not written here;
+    ``created_survey_keys`` tells which form each new survey id stands for.
     """
-    stored_surveys, stored_rows = read_curated(spark, input_dir)
-    last = last_ids(stored_surveys, stored_rows)
     with Release(spark, output_dir) as release:
-        batch = accept_changes(release, read_table(spark, input_dir, "landing_changes"))
-        keys = batch.merge_forms(stored_surveys.select("id", SURVEY_KEY), last.survey)
-        surveys = release.write("survey_keys", keys)
-        rows = write_merged_observations(release, input_dir, batch, surveys, last, replace_by)
-    return list_observations(rows, surveys, last.observation)
+        return _merge_into_observations(release, input_dir, KINDS, BY_SPECIES)
 
 
 def apply_changes_by_source(
@@ -176,15 +147,16 @@ def apply_changes_by_source(
 
     Unlike replacing by species, this neither erases siblings nor piles up copies.
     """
-    return apply_changes_observations(spark, input_dir, output_dir, replace_by=BY_SOURCE)
+    with Release(spark, output_dir) as release:
+        return _merge_into_observations(release, input_dir, KINDS, BY_SOURCE)
 
 
 def survey_version_history(
     spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Publish every version of each survey in the feed, with the span in which it was current."""
-    forms = of_kind(read_table(spark, input_dir, "landing_changes"), FORM)
-    accepted = triage(each_once(forms), [FORM]).where(F.col("route") == ACCEPTED)
+    changes = read_table(spark, input_dir, "landing_changes")
+    accepted = triage(changes, [FORM]).where(F.col("route") == ACCEPTED)
     events = accepted.where(F.isnotnull("form_key")).select(
         "form_key", "seq", "op", "landed_ts", "site", "survey_date", "point_num", "visit"
     )

@@ -1,8 +1,8 @@
 WITH payloads AS (
     SELECT site, id, item ->> '$.place.name' AS place_name, item ->> '$.date."@timestamp"' AS stamp,
-           if(stamp SIMILAR TO decimals AND try_cast(stamp AS DOUBLE) >= -62135596800
-                                        AND try_cast(stamp AS DOUBLE) < 253402300800,
-              make_timestamp((try_cast(stamp AS DECIMAL(30, 6)) * 1000000)::BIGINT), NULL) AS seen
+           if(stamp SIMILAR TO decimals, try_cast(stamp AS DECIMAL(30, 6)), NULL) AS seconds,
+           if(seconds >= -62135596800 AND seconds < 253402300800,
+              make_timestamp((seconds * 1000000)::BIGINT), NULL) AS seen
     FROM observations_json, shapes WHERE site = 'vn07'
 )
 SELECT source_name, source_id_data,

@@ -133,9 +133,8 @@ def square_community_clusters(
     surveys = stored.select("id", SQUARE).dropna()
     profiles = stage(_profiles(surveys, rows).sortWithinPartitions(SQUARE))
     if profiles.isEmpty():
-        grouped = profiles.withColumn("group", F.lit(0))
-    else:
-        kmeans = KMeans(predictionCol="group", k=communities, maxIter=_KMEANS_ITERATIONS, seed=seed)
-        vectors = profiles.withColumn("features", array_to_vector("profile"))
-        grouped = _fill_empty_groups(kmeans.fit(vectors).transform(vectors), communities)
+        return profiles.selectExpr(SQUARE, "surveys", "0 AS community", "0d AS centre_distance")
+    kmeans = KMeans(predictionCol="group", k=communities, maxIter=_KMEANS_ITERATIONS, seed=seed)
+    vectors = profiles.withColumn("features", array_to_vector("profile"))
+    grouped = _fill_empty_groups(kmeans.fit(vectors).transform(vectors), communities)
     return _describe_groups(grouped).select(SQUARE, "surveys", "community", "centre_distance")

@@ -1,6 +1,6 @@
 """Publish the tables of one run together, or not at all.
 
-A run writes plain Parquet to ``<output>/data/<run>/<table>`` and, last of all, a numbered
+A run writes plain files to a new folder in ``<output>/data`` and, last of all, a numbered
 manifest in ``<output>/releases``. Readers follow the newest manifest. So a rerun replaces the
 tables in one step, a run that stops midway changes nothing, and a job may read from the folder
 that it writes to. Earlier releases stay on disk until their owner removes them.
@@ -96,9 +96,9 @@ class Release:
         self._writes: list[Future[DataFrame]] = []
         self._quarantines: dict[str, Future[DataFrame]] = {}
 
-    def add(self, name: str, rows: DataFrame) -> str:
+    def add(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
         """Enter a table in the release and return the new folder that it must be written to."""
-        self._paths[name] = f"{self._run}/{name}"
+        self._paths[name] = f"{self._run}/{name}.{file_format}"
         self._schemas[name] = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
         return f"{self.folder}/{self._paths[name]}"
 

@@ -1,8 +1,8 @@
 """Find a job's input tables and read them under their declared schemas.
 
-A *source* is a folder of ``<table>.parquet`` files or directories, the output folder of another
-job, or a mapping of table names to DataFrames. Jobs take one source or a list of them; the first
-that holds a table provides it.
+A *source* is a folder of ``<table>.parquet`` or ``<table>.csv`` files or directories, the output
+folder of another job, or a mapping of table names to DataFrames. Jobs take one source or a list
+of them; the first that holds a table provides it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dawnchorus.sources import storage
 from dawnchorus.sources.releases import current_manifest
 from dawnchorus.sources.schemas import TABLES, conform, ddl
+from dawnchorus.sources.text_files import read_csv
 
 Source = str | Mapping[str, DataFrame]
 Inputs = Source | Sequence[Source]
@@ -34,9 +35,12 @@ def _find(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame | tuple[s
                 return conform(source[name], TABLES[name])
             continue
         manifest = current_manifest(spark, source)
-        path = f"{source}/{manifest.paths.get(name, name + '.parquet')}"
-        if name in manifest.paths or storage.exists(spark, path):
-            return path, ddl(TABLES[name]) if name in TABLES else manifest.schemas[name]
+        if name in manifest.paths:
+            schema = ddl(TABLES[name]) if name in TABLES else manifest.schemas[name]
+            return f"{source}/{manifest.paths[name]}", schema
+        for path in (f"{source}/{name}.parquet", f"{source}/{name}.csv"):
+            if storage.exists(spark, path):
+                return path, ddl(TABLES[name])
     raise FileNotFoundError(f"No table {name} in {inputs}")
 
 
@@ -54,6 +58,8 @@ def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     if isinstance(found, DataFrame):
         return found
     path, schema = found
+    if path.endswith(".csv"):
+        return read_csv(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -4,7 +4,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dawnchorus.sources.schemas import Schema, ddl
 
@@ -44,8 +43,8 @@ def write_csv(rows: DataFrame, path: str, folder_per: str) -> None:
     writer.options(**_CSV_OPTIONS, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read files made by ``write_csv``, with every text exactly as it was."""
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read files like those of ``write_csv``, texts exactly as they were. Headers must match."""
     # The reader also turns text that equals nullValue into null. By default that is empty text.
     reader = spark.read.options(**_CSV_OPTIONS, nullValue=uuid4().hex)
-    return reader.csv(path, schema=schema, multiLine=True, mode="FAILFAST")
+    return reader.csv(path, schema=schema, multiLine=True, enforceSchema=False, mode="FAILFAST")

@@ -38,7 +38,7 @@ def sample() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample() -> str:
-    """A sample with enough rows to judge an estimate by."""
+    """A sample with enough rows to test estimates on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
