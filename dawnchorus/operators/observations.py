@@ -91,6 +91,11 @@ def parse_observations(rows: DataFrame) -> DataFrame:
     return checked.selectExpr(*rows.columns, *OBSERVATION_COLUMNS, "faults")
 
 
+def total_count() -> Column:
+    """The birds of a parsed observation over all its details, 0 if none is counted."""
+    return F.expr("zeroifnull(aggregate(counts, 0L, (total, count) -> total + zeroifnull(count)))")
+
+
 def form_observations(observations: DataFrame) -> DataFrame:
     """The landed observations that belong to a form, parsed, valid or not."""
     return parse_observations(spread(on_forms(observations), "site", "id"))

@@ -1,4 +1,4 @@
-"""Find visits and people that were entered more than once."""
+"""Find visits, observations and people that were entered more than once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +7,11 @@ from dawnchorus.functions.protocols import PORTAL_SOURCES, ascii_lower, fits
 from dawnchorus.functions.values import read_long, read_second_of_day
 from dawnchorus.operators.components import label_clusters
 from dawnchorus.operators.joins import lookup_join
+from dawnchorus.operators.observations import observation_values
 from dawnchorus.operators.observers import accounts
 from dawnchorus.operators.proximity import cluster_nearby
 from dawnchorus.operators.sizing import stage_if_large
+from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs, read_curated, read_table
 
 
@@ -68,6 +70,22 @@ def duplicate_surveys(
     )
 
 
+def cross_portal_copies(spark: SparkSession, input_dir: Inputs) -> DataFrame:
+    """Landed observations that share their universal id, as hub portals' copies do.
+
+    Loads count every copy. Each row names the copy that was edited last, the one to keep.
+    """
+    landed = read_table(spark, input_dir, "observations_json")
+    identified = observation_values(landed, "id_universal").where(F.isnotnull("id_universal"))
+    rows = stage(identified.select("id_universal", "site", "id", "update_ts"))
+    groups = rows.groupBy("id_universal").agg(
+        F.count("*").alias("copies"), F.max(F.struct("update_ts", "site", "id")).alias("newest")
+    )
+    return lookup_join(rows, groups.where("copies > 1"), "id_universal", "inner").selectExpr(
+        "site", "id", "id_universal", "copies", "newest.site AS kept_site", "newest.id AS kept_id"
+    )
+
+
 def duplicate_survey_clusters(
     spark: SparkSession, input_dir: Inputs, *, metres: float = 50, seconds: float = 600
 ) -> DataFrame:

@@ -50,3 +50,11 @@ def latest_updates(spark: SparkSession, input_dir: Inputs, *, count: int = 10) -
     merged = read_table(spark, input_dir, "merged_observations")
     ties = [F.asc_nulls_last(name) for name in merged.columns if name != "derniere_maj"]
     return top_rows(merged, [F.desc_nulls_first("derniere_maj"), *ties], count)
+
+
+def preview_table(
+    spark: SparkSession, input_dir: Inputs, *, table: str = "observers_json", count: int = 100
+) -> DataFrame:
+    """A sample from all over any table. It is drawn by hash, so it is the same on every run."""
+    rows = read_table(spark, input_dir, table)
+    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(count)

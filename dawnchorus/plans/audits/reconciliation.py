@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from dawnchorus.functions.protocols import SURVEY_PROTOCOLS, fits
 from dawnchorus.operators.forms import form_values, valid_survey_forms, winning_forms
 from dawnchorus.operators.joins import lookup_join
-from dawnchorus.operators.observations import on_forms
+from dawnchorus.operators.observations import form_observations, on_forms, total_count
+from dawnchorus.operators.payloads import is_valid
 from dawnchorus.operators.surveys import SURVEY_KEY, decode_forms
 from dawnchorus.sources.schemas import HABITAT_SLOTS, WEATHER_SLOTS
 from dawnchorus.sources.tables import Inputs, read_curated, read_tables
@@ -101,3 +102,30 @@ def survey_drift(spark: SparkSession, input_dir: Inputs) -> DataFrame:
         .select("id", F.inline(F.arrays_zip("column_name", "stored_value", "landed_value")))
         .where("stored_value IS DISTINCT FROM landed_value")
     )
+
+
+def observation_drift(spark: SparkSession, input_dir: Inputs) -> DataFrame:
+    """Valid landed observations whose stored rows differ from them in number, birds or species.
+
+    This finds edits that never arrived, and the rows that replacing by species piles up.
+    """
+    landed, rows = read_tables(spark, input_dir, "observations_json", "stored_observations")
+    expected = form_observations(landed).where(is_valid()).select(
+        "site",
+        "id",
+        "vn_is_species",
+        F.greatest(F.array_size("counts"), F.lit(1)).cast("bigint").alias("landed_rows"),
+        total_count().alias("landed_birds"),
+    )
+    stored = rows.groupBy(F.col("source_bdd").alias("site"), F.col("source_id").alias("id")).agg(
+        F.count("*").alias("stored_rows"),
+        F.zeroifnull(F.sum("nombre")).alias("stored_birds"),
+        F.min("vn_is_species").alias("lowest"),
+        F.max("vn_is_species").alias("highest"),
+    )
+    other_species = "(lowest != vn_is_species OR highest != vn_is_species) IS TRUE AS other_species"
+    return (
+        expected.join(stored, ["site", "id"])
+        .selectExpr("* EXCEPT (vn_is_species, lowest, highest)", other_species)
+        .where("landed_rows != stored_rows OR landed_birds != stored_birds OR other_species")
+    )

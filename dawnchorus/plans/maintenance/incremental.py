@@ -61,6 +61,8 @@ def apply_new_changes(
     with scratch_scope(spark):
         # Opened first, so that a release which another run publishes meanwhile makes this one fail.
         release = Release(spark, output_dir, strict)
+        if release.progress.setdefault("surveys_only", surveys_only) != surveys_only:
+            raise ValueError(f"Earlier runs in {output_dir} had surveys_only={not surveys_only}")
         unseen, newest = _unseen(spark, changes, output_dir)
         if newest is None:
             return

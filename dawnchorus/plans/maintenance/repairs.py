@@ -12,7 +12,7 @@ from dawnchorus.sources.tables import Inputs, read_tables
 
 
 def repair_update_ts(
-    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None, *, zone: str = "UTC"
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Reset each observation row's update time to that of its landed source, if there is one."""
     stored, landed = read_tables(spark, input_dir, "stored_observations", "observations_json")
@@ -20,7 +20,7 @@ def repair_update_ts(
         "site AS source_bdd", "id AS source_id", "update_ts AS epoch", "true AS found"
     )
     matched, before = F.isnotnull("found"), F.col("update_ts")
-    after = F.when(matched, epoch_to_timestamp(F.col("epoch"), zone)).otherwise(before)
+    after = F.when(matched, epoch_to_timestamp(F.col("epoch"))).otherwise(before)
     repaired = (
         lookup_join(stored, sources, ["source_bdd", "source_id"])
         .withColumns({"update_ts": after, "matched": matched, "changed": ~after.eqNullSafe(before)})
@@ -41,7 +41,8 @@ def repair_date_place(
 ) -> DataFrame:
     """Reset date, year and place of one portal's merged observations from the landed payloads.
 
-    A row whose payload has an unreadable timestamp stays as it is and is quarantined.
+    Dates are wall time in ``zone``. A row whose payload has an unreadable timestamp stays as it
+    is and is quarantined.
     """
     merged, landed = read_tables(spark, input_dir, "merged_observations", "observations_json")
     key = ["source_name", "source_id_data"]

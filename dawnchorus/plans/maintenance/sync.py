@@ -8,6 +8,8 @@ from dawnchorus.operators.joins import lookup_join
 from dawnchorus.sources.releases import Release
 from dawnchorus.sources.tables import Inputs, read_table, read_tables
 
+_MOST_PUSHED_MARKERS = 100
+
 
 def _edited_after(epoch: Column) -> Column:
     """Compares the bare column, so that the scan can skip files with only older edits."""
@@ -52,6 +54,26 @@ def rewind_sync_markers(
     )
 
 
+def _overridden(markers: DataFrame, newer: DataFrame) -> DataFrame:
+    """The markers, replaced wherever ``newer`` has one for the portal."""
+    joined = markers.join(newer.toDF("name_source", "newer"), "name_source", "left")
+    return joined.selectExpr("name_source", "coalesce(newer, last_ts) AS last_ts")
+
+
+def _edited_since(landed: DataFrame, markers: DataFrame) -> DataFrame:
+    """The observations edited after their portal's marker, or at any time if that is null."""
+    limits = markers.select("name_source", timestamp_to_epoch(F.col("last_ts"))).toDF("site", "since")
+    listed = limits.limit(_MOST_PUSHED_MARKERS + 1).collect()
+    if len(listed) <= _MOST_PUSHED_MARKERS:
+        # Spelt out as a filter, the markers let the scan skip files that hold nothing new.
+        due = F.lit(False)
+        for site, since in listed:
+            due |= (F.col("site") == site) & (since is None or F.col("update_ts") > since)
+        landed = landed.where(due)
+    dated = landed.where(is_epoch(F.col("update_ts")))
+    return lookup_join(dated, limits, "site", "inner").where("since IS NULL OR update_ts > since")
+
+
 def incremental_extract(
     spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
@@ -61,24 +83,14 @@ def incremental_extract(
     in one release, so a run that stops in between loses and repeats nothing.
     """
     portals, landed = read_tables(spark, input_dir, "portals", "observations_json")
+    updated_at = epoch_to_timestamp(F.col("update_ts")).alias("updated_at")
     with Release(spark, output_dir) as release:
         markers = _markers(portals)
         if "portals" in release.previous.paths:
-            saved = _markers(read_table(spark, release.folder, "portals")).toDF("name_source", "saved")
-            markers = markers.join(saved, "name_source", "left").selectExpr(
-                "name_source", "coalesce(saved, last_ts) AS last_ts"
-            )
-        since = markers.select("name_source", timestamp_to_epoch(F.col("last_ts")))
-        edited = (
-            lookup_join(landed.where(is_epoch(F.col("update_ts"))), since.toDF("site", "since"), "site", "inner")
-            .where("since IS NULL OR update_ts > since")
-            .withColumn("updated_at", epoch_to_timestamp(F.col("update_ts")))
-            .select("site", "id", "item", "id_form_universal", "updated_at")
-        )
-        extracted = release.write("extracted_observations", edited)
-        reached = extracted.groupBy("site").agg(F.max("updated_at")).toDF("name_source", "reached")
-        advanced = markers.join(reached, "name_source", "left").selectExpr(
-            "name_source", "coalesce(reached, last_ts) AS last_ts"
-        )
-        advanced = release.write("portals", advanced)
+            markers = _overridden(markers, _markers(read_table(spark, release.folder, "portals")))
+        edited = _edited_since(landed, markers)
+        rows = edited.select("site", "id", "item", "id_form_universal", updated_at)
+        extracted = release.write("extracted_observations", rows)
+        reached = extracted.groupBy("site").agg(F.max("updated_at"))
+        advanced = release.write("portals", _overridden(markers, reached))
     return lookup_join(extracted, advanced.toDF("site", "next_marker"), "site")

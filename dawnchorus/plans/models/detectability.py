@@ -1,10 +1,13 @@
 """How far away each species is detected, from the distance bands of its records."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dawnchorus.operators.detections import SPECIES, counted_rows
-from dawnchorus.sources.tables import Inputs, read_table
+from dawnchorus.functions.protocols import TRANSECT
+from dawnchorus.operators.detections import SPECIES, YEAR, counted_rows, dated, detections
+from dawnchorus.sources.tables import Inputs, read_curated, read_table
 
 # Band labels with their inner and outer radius in metres; the last band has no end.
 BANDS = {
@@ -54,3 +57,23 @@ def detection_scale_fit(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     counts = [F.col(label) for label in BANDS]
     has_peak = F.greatest(counts[0], counts[-1]) < F.col("banded_rows")
     return banded.select(SPECIES, "banded_rows", F.when(has_peak, _half_normal_scale(counts)).alias("sigma_m"))
+
+
+def species_density(spark: SparkSession, input_dir: Inputs) -> DataFrame:
+    """Birds per square kilometre for each species and year in which it was counted in a band.
+
+    A point count covers an effective area of 2 pi s^2 for a species with detection scale s, which
+    makes loud and quiet species comparable. Surveys typed as transects are left out.
+    """
+    stored, rows = read_curated(spark, input_dir)
+    surveys = dated(stored).where(~F.col("type_eps").eqNullSafe(TRANSECT))
+    found = detections(surveys, rows.where(F.col("distance").isin(*BANDS)))
+    counted = found.groupBy(SPECIES, YEAR).agg(F.sum("birds").alias("birds"))
+    effort = surveys.groupBy(YEAR).agg(F.count("*").alias("surveys"))
+    covered_km2 = F.col("surveys") * (2 * math.pi) * F.pow(F.col("sigma_m") / 1000, 2)
+    return (
+        counted.join(effort, YEAR)
+        .join(detection_scale_fit(spark, input_dir), SPECIES)
+        .select(SPECIES, YEAR, "surveys", "birds", "sigma_m")
+        .withColumn("birds_per_km2", F.col("birds") / covered_km2)
+    )

@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,15 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@cache
+def _session_folder(spark: SparkSession, shared_folder: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder, "dawnchorus")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A fresh path that lasts until the enclosing ``scratch_scope``, or the application, ends."""
-    parent = _scope.get() or TemporaryFolder(spark, _shared_folder(spark), "dawnchorus")
-    return f"{parent.path}/{uuid4().hex[:12]}"
+    parent = _scope.get() or _session_folder(spark, _shared_folder(spark))
+    return f"{parent.path}/{uuid4().hex}"
 
 
 @contextmanager

@@ -18,7 +18,7 @@ from dawnchorus.operators.changes import (
 from dawnchorus.operators.dictionaries import with_species_code
 from dawnchorus.operators.forms import form_values
 from dawnchorus.operators.joins import lookup_join
-from dawnchorus.operators.observations import on_forms, parse_observations
+from dawnchorus.operators.observations import on_forms, parse_observations, total_count
 from dawnchorus.operators.ordering import keep_first
 from dawnchorus.operators.payloads import is_valid
 from dawnchorus.operators.sizing import stage_if_large
@@ -91,15 +91,14 @@ def start_species_totals(
 ) -> StreamingQuery:
     """Publish ``species_totals``: the observations and birds that stand, per portal and species.
 
-    The state holds four numbers per observation, from its latest valid event. Totals are summed
+    The state holds a few numbers per observation, from its latest valid event. Totals are summed
     from it after each batch, so whatever an update or delete withdraws is simply no longer there.
     """
     parsed = parse_observations(of_kind(changes, OBSERVATION)).where(is_delete() | is_valid())
-    birds = F.expr("zeroifnull(aggregate(counts, 0L, (total, count) -> total + zeroifnull(count)))")
     latest = parsed.groupBy("site", "id").agg(
         F.max_by(is_delete(), "seq").alias("deleted"),
         F.max_by("vn_is_species", "seq").alias("vn_is_species"),
-        F.max_by(birds, "seq").alias("birds"),
+        F.max_by(total_count(), "seq").alias("birds"),
     )
 
     def publish(observations: DataFrame, _number: int) -> None:

@@ -14,12 +14,14 @@ STATED = sorted({path.stem for path in Path(dawnchorus.__file__).parent.rglob("*
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_its_sql(spark, tables, name, tmp_path):
-    job, source = JOBS[name], tables
-    if name == "land_files":
-        source = str(tmp_path)
-        for table in ("forms_json", "observations_json"):
-            spark.read.parquet(f"{tables}/{table}.parquet").write.json(f"{source}/{table}")
-    expected = query(tables, sql_for(job))
+def test_job_agrees_with_its_sql(spark, tables, name):
+    expected = query(tables, sql_for(JOBS[name]))
     assert expected, "the tables should give this job something to find"
-    assert_same_rows(job(spark, source), expected)
+    assert_same_rows(JOBS[name](spark, tables), expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["check_constraints", "duplicate_surveys", "full_rebuild", "surveys_in_squares"]
+)
+def test_salted_joins_give_the_same_rows(spark, awkward, as_if_huge, name):
+    assert_same_rows(JOBS[name](spark, awkward), query(awkward, sql_for(JOBS[name])))

@@ -4,9 +4,9 @@ from collections import Counter
 from pathlib import Path
 
 from dawnchorus.crosscheck import with_shared_relations
-from dawnchorus.plans.audits import integrity, payloads, protocols
-from dawnchorus.plans.audits.sql_functions import register_sql_functions
+from dawnchorus.plans.audits import extracts, integrity, payloads, protocols
 from dawnchorus.plans.ecology.exports import export_survey_records
+from dawnchorus.plans.sql_functions import register_sql_functions
 from dawnchorus.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, form, observation, query, rows_of, write_tables
 
@@ -35,6 +35,16 @@ def test_forms_are_listed_by_descending_id(spark, awkward):
     assert ids == sorted(ids, reverse=True)
 
 
+def test_a_preview_holds_real_rows_whatever_the_layout(spark, awkward):
+    surveys = read_table(spark, awkward, "stored_surveys")
+    first, second = (
+        rows_of(extracts.preview_table(spark, source, table="stored_surveys", count=7))
+        for source in (awkward, {"stored_surveys": surveys.repartition(5)})
+    )
+    assert first == second and len(first) == 7
+    assert_same_rows(first, surveys.where(surveys.id.isin([row["id"] for row in first])))
+
+
 def test_a_payload_is_found_even_if_its_key_is_written_with_escapes(spark, tmp_path):
     forms = [form(1, "é_1"), form(2, "éx1"), form(3, "other", comment="é_1")]
     folder = write_tables(tmp_path, forms_json=forms, observations_json=[observation(5, None), observation(6, None)])

@@ -11,7 +11,7 @@ import pytest
 from dawnchorus.crosscheck import sql_for, with_shared_relations
 from dawnchorus.plans.ecology.abundance import annual_abundance
 from dawnchorus.plans.models import predictions, similarity, sketches, trends
-from dawnchorus.plans.models.detectability import BANDS, detection_scale_fit
+from dawnchorus.plans.models.detectability import BANDS, detection_scale_fit, species_density
 from dawnchorus.plans.models.occupancy import occupancy_dynamics_model
 from dawnchorus.sources.tables import read_curated
 from tests.support import assert_same_rows, query, rows_of, write_tables
@@ -158,6 +158,24 @@ def test_detection_scale_maximises_the_likelihood(spark, tmp_path):
             assert log_likelihood(scale, counts[species]) > log_likelihood(other, counts[species])
 
 
+def test_a_loud_and_a_quiet_species_come_out_at_their_common_density(spark, tmp_path):
+    draw, per_km2, reach, visits = np.random.default_rng(4), 200, 600, 1000
+    rows = []
+    for species, scale in (("loud", 120), ("quiet", 45)):
+        away = reach * np.sqrt(draw.random(int(visits * per_km2 * math.pi * (reach / 1000) ** 2)))
+        heard = away[draw.random(len(away)) < np.exp(-(away**2) / (2 * scale**2))]
+        for n, band in enumerate(np.searchsorted([25, 100, 200], heard)):
+            noted = {"codesp_euring": species, "nombre": 1, "distance": list(BANDS)[band]}
+            rows.append({"id_releve": n % visits, **noted})
+    surveys = [{"id": n, "survey_date": CUTOFF} for n in range(visits)]
+    surveys += [{"id": -1, "survey_date": CUTOFF, "type_eps": "Transect"}, {"id": -2}]
+    rows.append({"id_releve": 0, "codesp_euring": "quiet", "nombre": 9000, "distance": None})
+    folder = write_tables(tmp_path, stored_surveys=surveys, stored_observations=rows)
+    loud, quiet = sorted(species_density(spark, folder).collect())
+    assert loud.surveys == visits and loud.birds > 5 * quiet.birds
+    assert [loud.birds_per_km2, quiet.birds_per_km2] == pytest.approx([per_km2] * 2, rel=0.08)
+
+
 def test_occupancy_model_recovers_the_rates_of_a_simulation(spark, tmp_path):
     draw = np.random.default_rng(3)
     surveys, rows, occupied, truth = [], [], draw.random(3000) < 0.6, {}
