@@ -12,17 +12,17 @@ from dawnchorus.session import build_session
 
 def _add_options(command: ArgumentParser, job: Callable) -> None:
     """A job's options are its keyword parameters."""
-    command.add_argument(
-        "--input", required=True, nargs="+", metavar="FOLDER", help="where to look for tables, in order"
-    )
-    command.add_argument("--result", metavar="FOLDER", help="save the result here instead of showing it")
+    command.add_argument("--input", required=True, nargs="+", help="folders to take tables from")
+    command.add_argument("--result", help="a new folder to save the result in")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         flag = "--" + name.removesuffix("_dir").replace("_", "-")
         if parameter.annotation is bool:
             command.add_argument(flag, dest=name, action="store_true")
         else:
             kind = parameter.annotation if parameter.annotation in (int, float) else str
-            command.add_argument(flag, dest=name, type=kind, default=parameter.default, help="default: %(default)s")
+            command.add_argument(
+                flag, dest=name, type=kind, default=parameter.default, help="default: %(default)s"
+            )
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

@@ -21,7 +21,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            for name, function in functions:
                 if not name.startswith("_") and _is_job(function):
                     found[name] = function
     return dict(sorted(found.items()))

@@ -62,6 +62,7 @@ def _turning_points(events: DataFrame, surveys: DataFrame, last_id: int) -> Data
     stands = (F.col("kind") == FORM) & F.expr("last_delete IS NULL OR seq > last_delete")
     upsert = F.when(stands, F.col("seq"))
     touched = by_survey_key(events.select("form_key").distinct())
+    stored = survey_ids(lookup_join(surveys, touched, SURVEY_KEY, "left_semi"))
     keys = (
         lookup_join(events, last_deletes, "form_key")
         .groupBy("form_key")
@@ -70,7 +71,7 @@ def _turning_points(events: DataFrame, surveys: DataFrame, last_id: int) -> Data
             F.min(upsert).alias("first_upsert"),
             F.max(upsert).alias("last_upsert"),
         )
-        .join(survey_ids(lookup_join(surveys, touched, SURVEY_KEY, "left_semi")), "form_key", "left")
+        .join(stored, "form_key", "left")
         .withColumn("stored_id", F.expr("if(deleted, NULL, id_releve)"))
     )
     return with_new_ids(keys, ["form_key"], last_id).selectExpr(
@@ -123,7 +124,7 @@ class ChangeBatch:
 
     def _arrivals(self, observations: DataFrame, species_codes: DataFrame) -> DataFrame:
         """The upserts that came while the survey that stands at the end was there to take them."""
-        standing = self._keys.where(F.isnotnull("id_releve")).select("form_key", "id_releve", "born")
+        standing = self._keys.where(F.isnotnull("id_releve")).drop("deleted", "last_upsert")
         placed = lookup_join(observations.where(~is_delete()), standing, "form_key", "inner")
         return with_species_code(placed.where("born IS NULL OR seq > born"), species_codes)
 
@@ -144,15 +145,19 @@ class ChangeBatch:
         rows = observation_rows.remove_surveys(rows, deleted)
         events, source = self._observations(), ["site", "id"]
         if replace_by == BY_SOURCE:
-            withdrawals, survives = events, "seq = withdrawn_at"
+            withdrawals = events
+            survives = "seq = withdrawn_at"
             arrivals = self._arrivals(events, species_codes)
         elif replace_by == BY_SPECIES:
-            withdrawals, survives = events.where(is_delete()), "withdrawn_at IS NULL OR seq > withdrawn_at"
+            withdrawals = events.where(is_delete())
+            survives = "withdrawn_at IS NULL OR seq > withdrawn_at"
             arrivals = stage_if_large(self._arrivals(events, species_codes))
             rows, arrivals = observation_rows.replace_by_species(rows, arrivals)
         else:
             raise ValueError(f"replace_by must be {BY_SPECIES!r} or {BY_SOURCE!r}: {replace_by!r}")
-        withdrawn = stage_if_large(withdrawals.groupBy(*source).agg(F.max("seq").alias("withdrawn_at")))
+        withdrawn = stage_if_large(
+            withdrawals.groupBy(*source).agg(F.max("seq").alias("withdrawn_at"))
+        )
         kept = observation_rows.remove_sources(rows, withdrawn)
         added = lookup_join(arrivals, withdrawn, source).where(survives)
         return observation_rows.append_observations(kept, added, code_lists, last_id)

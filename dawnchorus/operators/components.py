@@ -49,7 +49,7 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` linked by edges (a, b) of longs, a ``component`` named after one of them."""
+    """Each ``node`` of edges between longs, with a ``component`` named after one of its nodes."""
     edges, remaining = stage_counted(edges.toDF("a", "b").where("a != b"))
     passes: list[DataFrame] = []
     while True:

@@ -14,7 +14,9 @@ from dawnchorus.sources.releases import InvalidRows
 
 
 def _report(offenders: DataFrame, column: str, rule: str) -> DataFrame:
-    return offenders.select("id", F.lit(column).alias("column_name"), F.lit(rule).alias("rule_name"))
+    return offenders.select(
+        "id", F.lit(column).alias("column_name"), F.lit(rule).alias("rule_name")
+    )
 
 
 def _repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -25,7 +27,9 @@ def _repeated_values(rows: DataFrame, column: str) -> DataFrame:
 def check_ids(rows: DataFrame) -> DataFrame:
     """Ids that are null or given twice, each reported once."""
     broken = rows.groupBy("id").count().where("id IS NULL OR count > 1")
-    return broken.selectExpr("id", "'id' AS column_name", "nvl2(id, 'unique', 'filled') AS rule_name")
+    return broken.selectExpr(
+        "id", "'id' AS column_name", "nvl2(id, 'unique', 'filled') AS rule_name"
+    )
 
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
@@ -48,7 +52,9 @@ def check_allowed(rows: DataFrame, column: str, allowed: Sequence[str]) -> DataF
 
 def check_lengths(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """Values with more characters than their column's limit, found in one scan."""
-    verdicts = (f"if(length({column}) > {limit}, '{column}', NULL)" for column, limit in limits.items())
+    verdicts = (
+        f"if(length({column}) > {limit}, '{column}', NULL)" for column, limit in limits.items()
+    )
     flagged = rows.selectExpr("id", f"explode(array({', '.join(verdicts)})) AS column_name")
     return flagged.where(F.isnotnull("column_name")).withColumn("rule_name", F.lit("length"))
 

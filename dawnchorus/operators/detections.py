@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dawnchorus.functions.values import constant
 from dawnchorus.operators.sizing import distinct_values
 
 SPECIES, SQUARE, YEAR = "codesp_euring", "carre_numnat", "survey_year"
@@ -57,6 +58,11 @@ def species_in(rows: DataFrame) -> list[str]:
     return distinct_values(rows, SPECIES, MOST_SPECIES)
 
 
+def for_each_species(rows: DataFrame, occurring: DataFrame) -> DataFrame:
+    """Each row once per species that occurs in another table, for results that include zeros."""
+    return rows.withColumn(SPECIES, F.explode(constant(species_in(occurring), "array<string>")))
+
+
 def dated(surveys: DataFrame, *required: str) -> DataFrame:
     """The surveys that have a date and the ``required`` columns, with their ``survey_year``."""
     return surveys.dropna(subset=["survey_date", *required]).withColumn(YEAR, F.year("survey_date"))

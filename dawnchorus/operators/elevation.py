@@ -55,7 +55,9 @@ class Raster:
 NATIONAL_RASTER = Raster()
 
 
-def with_altitude(rows: DataFrame, dem_tiles: DataFrame, raster: Raster = NATIONAL_RASTER) -> DataFrame:
+def with_altitude(
+    rows: DataFrame, dem_tiles: DataFrame, raster: Raster = NATIONAL_RASTER
+) -> DataFrame:
     """Add the ``altitude`` at ``geom``. Of a tile loaded twice, the lowest ``rid`` counts."""
     keys = ["tile_col", "tile_row"]
     tiles = dem_tiles.groupBy(*keys).agg(F.min_by("cells", "rid").alias("cells"))

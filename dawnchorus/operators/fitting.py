@@ -63,7 +63,8 @@ def _fit_in_tasks(rows: DataFrame, key: str, model: Model) -> DataFrame:
     def fit(table: pa.Table) -> pa.Table:
         arrays, parameters = _arrays(table.drop_columns(key)), model.start()
         for _ in range(model.iterations):
-            before, parameters = parameters, model.update(parameters, model.sums(arrays, parameters))
+            before = parameters
+            parameters = model.update(before, model.sums(arrays, before))
             if model.settled(before, parameters):
                 break
         return pa.table({key: table[key][:1], "parameters": [parameters]})
@@ -102,7 +103,9 @@ def _fit_over_cluster(rows: DataFrame, key: str, model: Model, names: list[str])
     for _ in range(model.iterations):
         for name, sums in _sum_over_cluster(rows, key, model, moving).items():
             fitted[name] = model.update(moving[name], sums)
-        moving = {name: fitted[name] for name in moving if not model.settled(moving[name], fitted[name])}
+        moving = {
+            name: fitted[name] for name in moving if not model.settled(moving[name], fitted[name])
+        }
         if not moving:
             break
     return spark.createDataFrame(pa.table({key: names, "parameters": list(fitted.values())}))

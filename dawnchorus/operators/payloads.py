@@ -62,7 +62,9 @@ def extract_values(rows: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     return parsed.selectExpr("* EXCEPT (_quick, _values)", *values)
 
 
-def fault(field: str, raw_value: Column | str | None = None, detail_pos: Column | int = 0) -> Column:
+def fault(
+    field: str, raw_value: Column | str | None = None, detail_pos: Column | int = 0
+) -> Column:
     """One reason to reject a row: the field, which detail it is in, and the text found there."""
     text = F.lit(None).cast("string") if raw_value is None else raw_value
     return F.struct(F.lit(field), F.lit(detail_pos), text).cast(FAULT_TYPE)

@@ -93,11 +93,13 @@ def _links(points: DataFrame, cells: DataFrame, within: Sequence[str], grid: _Gr
         compared = stage(grid.compare(candidates))
         found = compared.where("linked").select(*ends).distinct()
         links = found if links is None else links.union(found)
-        candidates = lookup_join(compared.where("NOT linked").drop("linked"), found, ends, "left_anti")
+        unlinked = compared.where("NOT linked").drop("linked")
+        candidates = lookup_join(unlinked, found, ends, "left_anti")
         if candidates.isEmpty():
             return links
         undecided = candidates.selectExpr(
-            *within, "stack(2, a_node, a_cell, a_size, b_node, b_cell, b_size) AS (node, cell, size)"
+            *within,
+            "stack(2, a_node, a_cell, a_size, b_node, b_cell, b_size) AS (node, cell, size)"
         )
         placed = points.withColumn("cell", grid.cell(depth - 1))
         part = F.when(F.col("size") <= FEW_POINTS, F.array("id")).otherwise(grid.cell(depth))
@@ -108,7 +110,8 @@ def _links(points: DataFrame, cells: DataFrame, within: Sequence[str], grid: _Gr
         )
         for end in "ab":
             node, cell = f"{end}_node", f"{end}_cell"
-            cut = lookup_join(candidates, parts.toDF(node, cell, "part", end), [node, cell], "inner")
+            own_parts = parts.toDF(node, cell, "part", end)
+            cut = lookup_join(candidates, own_parts, [node, cell], "inner")
             candidates = cut.drop(cell, f"{end}_size").withColumnRenamed("part", cell)
 
 
@@ -122,7 +125,9 @@ def cluster_nearby(points: DataFrame, within: Sequence[str], reach: Reach) -> Da
     grid, home = _Grid(reach), [*within, "cell"]
     usable = " AND ".join(f"abs({axis}) < {_LARGEST_COORDINATE}" for axis in grid.side)
     placed = points.dropna(subset=list(within)).where(usable).withColumn("cell", grid.cell(0))
-    summaries = placed.groupBy(*home).agg(F.min("id").alias("first_id"), grid.summary().alias("summary"))
+    summaries = placed.groupBy(*home).agg(
+        F.min("id").alias("first_id"), grid.summary().alias("summary")
+    )
     # Staging fixes the node numbers before anything refers to them.
     cells = stage(summaries.withColumn("node", F.monotonically_increasing_id()))
     nodes = cells.selectExpr(*home, "node", "first_id", "summary.size AS members")

@@ -68,7 +68,7 @@ def with_new_survey_ids(forms: DataFrame, surveys: DataFrame, last_id: int) -> D
     """Add ``new_id``, above ``last_id``, to those of the distinct forms that have no survey yet."""
     held = forms.drop("id").join(survey_ids(surveys), "form_key", "left")
     numbered = with_new_ids(held, ["form_key"], last_id)
-    return numbered.withColumn("new_id", F.expr("nvl2(id_releve, NULL, id)")).drop("id", "id_releve")
+    return numbered.selectExpr("* EXCEPT (id, id_releve)", "nvl2(id_releve, NULL, id) AS new_id")
 
 
 def upsert_surveys(surveys: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def upsert_surveys(surveys: DataFrame, fresh: DataFrame) -> DataFrame:
     """
     overwrites = stage_if_large(fresh.where(F.isnull("new_id")).drop("new_id"))
     kept = lookup_join(surveys, overwrites.select(SURVEY_KEY), SURVEY_KEY, "left_anti")
-    updated = lookup_join(surveys.select("id", "source_id", SURVEY_KEY), overwrites, SURVEY_KEY, "inner")
+    identities = surveys.select("id", "source_id", SURVEY_KEY)
+    updated = lookup_join(identities, overwrites, SURVEY_KEY, "inner")
     created = fresh.where(F.isnotnull("new_id")).withColumnRenamed("new_id", "id")
     return (
         kept.withColumn("outcome", F.lit("kept"))
@@ -101,7 +102,8 @@ def fill_types(surveys: DataFrame, observations: DataFrame) -> DataFrame:
         "type_eps": F.coalesce("type_eps", "_implied"),
         "decided_by": F.when(F.isnull("type_eps"), F.col("decided_by")),
     }
-    return lookup_join(surveys, by_survey_key(first), SURVEY_KEY).withColumns(columns).drop("_implied")
+    decided = lookup_join(surveys, by_survey_key(first), SURVEY_KEY)
+    return decided.withColumns(columns).drop("_implied")
 
 
 def survey_ids(surveys: DataFrame, *aggregates: Column) -> DataFrame:

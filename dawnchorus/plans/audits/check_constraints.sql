@@ -14,7 +14,8 @@ stored AS (
     UNION ALL SELECT 'stored_observations', id, to_json(o) FROM stored_observations o
 )
 SELECT table_name, id, column_name, 'length' AS rule_name
-FROM stored JOIN (SELECT table_name, unnest(columns) AS column_name, most FROM limits) USING (table_name)
+FROM stored JOIN (SELECT table_name, unnest(columns) AS column_name, most FROM limits)
+    USING (table_name)
 WHERE length(content ->> column_name) > most
 UNION ALL
 SELECT 'stored_surveys', id, 'source_id_universal', 'unique' FROM stored_surveys

@@ -50,7 +50,9 @@ def duplicate_surveys(
     surveys, rows = read_curated(spark, input_dir)
     visit = ["carre_numnat", "survey_date", "point_num"]
     located = surveys.where(fits("source_bdd", sources)).select("id", *visit).dropna()
-    groups = located.groupBy(*visit).agg(F.count("*").alias("group_size"), F.min("id").alias("first_id"))
+    groups = located.groupBy(*visit).agg(
+        F.count("*").alias("group_size"), F.min("id").alias("first_id")
+    )
     doubles = stage_if_large(lookup_join(located, groups.where("group_size > 1"), visit, "inner"))
     contents = stage_if_large(
         lookup_join(rows, doubles.selectExpr("id AS id_releve"), "id_releve", "left_semi")
@@ -59,13 +61,14 @@ def duplicate_surveys(
     )
     of_first = contents.selectExpr("id AS first_id", "codes AS first_codes")
     compared = lookup_join(lookup_join(doubles, of_first, "first_id"), contents, "id")
-    return compared.select(
+    shared = "array_intersect(codes, first_codes)"
+    return compared.selectExpr(
         "id",
         *visit,
         "group_size",
         "first_id",
-        F.expr("bigint(zeroifnull(array_size(codes))) AS species"),
-        F.expr("bigint(zeroifnull(array_size(array_intersect(codes, first_codes)))) AS shared_species"),
+        "bigint(zeroifnull(array_size(codes))) AS species",
+        f"bigint(zeroifnull(array_size({shared}))) AS shared_species",
         "birds",
     )
 
@@ -89,7 +92,7 @@ def cross_portal_copies(spark: SparkSession, input_dir: Inputs) -> DataFrame:
 def duplicate_survey_clusters(
     spark: SparkSession, input_dir: Inputs, *, metres: float = 50, seconds: float = 600
 ) -> DataFrame:
-    """Surveys that are probably one visit: chained by the same day, a close place and a close time."""
+    """Surveys that are probably one visit: chained by closeness in place and time on one day."""
     visits = read_table(spark, input_dir, "stored_surveys").select(
         "id", "survey_date", "geom.x", "geom.y", read_second_of_day("heure").alias("clock")
     )
@@ -100,7 +103,7 @@ def duplicate_survey_clusters(
 def observer_identities(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Join observer accounts into persons through chains of shared e-mail addresses.
 
-    Each account is linked only to the first of its address, so a shared one makes no crowd of pairs.
+    An account is linked only to the first with its address, however many share that.
     """
     address = F.nullif(ascii_lower(F.trim("email")), F.lit(""))
     known = stage_if_large(

@@ -1,5 +1,6 @@
 WITH paged AS (
-    SELECT form_key, id, (row_number() OVER (PARTITION BY form_key ORDER BY id) + 999) // 1000 AS page
+    SELECT form_key, id, (row_number() OVER (PARTITION BY form_key ORDER BY id) + 999) // 1000
+           AS page
     FROM observations
 )
 SELECT site, id, item ->> '$.comment' AS comment, protocol_name AS pr_name,

@@ -23,7 +23,12 @@ SURVEY_LENGTHS = {
     "source_id_universal": 250,
     "type_eps": 20,
 }
-OBSERVATION_LENGTHS = {"codesp_euring": 10, "distance": 50, "source_bdd": 50, "source_id_universal": 50}
+OBSERVATION_LENGTHS = {
+    "codesp_euring": 10,
+    "distance": 50,
+    "source_bdd": 50,
+    "source_id_universal": 50,
+}
 
 
 def check_constraints(spark: SparkSession, input_dir: Inputs) -> DataFrame:
@@ -42,7 +47,10 @@ def check_constraints(spark: SparkSession, input_dir: Inputs) -> DataFrame:
             constraints.check_parent(rows, "id_releve", surveys),
             constraints.check_lengths(rows, OBSERVATION_LENGTHS),
         ],
-        "grid_squares": [constraints.check_ids(squares), constraints.check_unique(squares, "numnat")],
+        "grid_squares": [
+            constraints.check_ids(squares),
+            constraints.check_unique(squares, "numnat"),
+        ],
     }
     return constraints.violations(checks)
 
@@ -57,7 +65,8 @@ def surveys_in_squares(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     usable = squares.where((F.col("status") == grid.SOUND) & F.isnotnull("numnat"))
     placed, declared = F.expr("geom.x IS NOT NULL AND geom.y IS NOT NULL"), F.col("carre_numnat")
     choice = F.min_by("numnat", F.struct(~declared.eqNullSafe(F.col("numnat")), "numnat"))
-    found = grid.covering_squares(surveys.where(placed), usable).groupBy("id").agg(choice.alias("found_numnat"))
+    covering = grid.covering_squares(surveys.where(placed), usable)
+    found = covering.groupBy("id").agg(choice.alias("found_numnat"))
     status = (
         F.when(~placed, "no_position")
         .when(F.isnull("found_numnat"), "off_grid")
@@ -65,12 +74,15 @@ def surveys_in_squares(spark: SparkSession, input_dir: Inputs) -> DataFrame:
         .when(declared == F.col("found_numnat"), "agrees")
         .otherwise("differs")
     )
-    return surveys.join(found, "id", "left").select("id", declared, "found_numnat", status.alias("status"))
+    return surveys.join(found, "id", "left").select(
+        "id", declared, "found_numnat", status.alias("status")
+    )
 
 
 def point_changes(spark: SparkSession, input_dir: Inputs, *, metres: float = 100) -> DataFrame:
     """Surveys whose point moved, or changed habitat class, since its survey just before."""
-    point, order, compared = ["carre_numnat", "point_num"], ["survey_date", "id"], ["geom", "p_milieu"]
+    point, order = ["carre_numnat", "point_num"], ["survey_date", "id"]
+    compared = ["geom", "p_milieu"]
     surveys = read_table(spark, input_dir, "stored_surveys").dropna(subset=[*point, *order])
     steps = walk_groups(surveys.select(*point, *order, *compared), point, order, compared).select(
         "id",

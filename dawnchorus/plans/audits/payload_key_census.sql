@@ -1,11 +1,13 @@
 WITH candidates AS (
     SELECT site, object_path, item -> path AS body
     FROM forms_json, (VALUES ('form', '$'), ('form.protocol', '$.protocol'),
-                             ('form.protocol.habitat', '$.protocol.habitat')) AS p(object_path, path)
+                             ('form.protocol.habitat', '$.protocol.habitat'))
+                                 AS p(object_path, path)
     UNION ALL
     SELECT site, object_path, item -> path
     FROM observations_json, (VALUES ('observation', '$'),
-                                    ('observation.observer', '$.observers[0]')) AS p(object_path, path)
+                                    ('observation.observer', '$.observers[0]'))
+                                        AS p(object_path, path)
 ),
 objects AS (
     SELECT *, count(*) OVER (PARTITION BY site, object_path) AS objects_seen

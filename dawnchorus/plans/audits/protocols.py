@@ -25,7 +25,8 @@ from dawnchorus.sources.tables import Inputs, read_table, read_tables
 def _sample_links(pairs: DataFrame, url_prefix: str, count: int) -> DataFrame:
     """Per ``sampled_prefix``, links to the first pairs with and without protocol data."""
     # Spark cuts each task's rows to `count` per group before the shuffle of such a ranking.
-    ranking = Window.partitionBy("id_prefix", "has_protocol").orderBy(F.asc_nulls_last("id_universal"))
+    group = Window.partitionBy("id_prefix", "has_protocol")
+    ranking = group.orderBy(F.asc_nulls_last("id_universal"))
     first = pairs.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= count)
     link = F.concat(F.lit(url_prefix), "id_universal")
     per_form = F.array_repeat(link, F.least("forms", F.lit(count)).cast("int")).alias("links")
@@ -53,7 +54,9 @@ def protocol_coverage(
     Every form of a registered portal counts with every observation of its key, and a form without
     any falls in the null group. Forms are counted per key first, so those pairs are never formed.
     """
-    forms, landed, portals = read_tables(spark, input_dir, "forms_json", "observations_json", "portals")
+    forms, landed, portals = read_tables(
+        spark, input_dir, "forms_json", "observations_json", "portals"
+    )
     registered = lookup_join(forms, portals.selectExpr("name_source AS site"), "site", "left_semi")
     keys = stage(
         form_values(registered, "form_key", "protocol_name", "date_start")
@@ -87,7 +90,8 @@ def protocol_coverage(
         )
     )
     samples = _sample_links(pairs, url_prefix, sample_size)
-    return coverage.join(samples, F.expr("id_prefix <=> sampled_prefix"), "left").drop("sampled_prefix")
+    same_prefix = F.expr("id_prefix <=> sampled_prefix")
+    return coverage.join(samples, same_prefix, "left").drop("sampled_prefix")
 
 
 def missing_protocol_audit(spark: SparkSession, input_dir: Inputs) -> DataFrame:
@@ -107,7 +111,9 @@ def missing_protocol_audit(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     audited = lookup_join(point_counts, offenders, "form_key", "inner")
     listed = with_protocol_presence(lookup_join(on_forms(landed), audited, "form_key", "inner"))
     lacking = "has_protocol IS FALSE AS lacks_protocol"
-    return listed.selectExpr("form_site", "form_id", "site", "id", "form_key", lacking, "offenders", "item")
+    return listed.selectExpr(
+        "form_site", "form_id", "site", "id", "form_key", lacking, "offenders", "item"
+    )
 
 
 def detail_census(spark: SparkSession, input_dir: Inputs) -> DataFrame:

@@ -32,14 +32,16 @@ def _count_both_sides(spark: SparkSession, input_dir: Inputs, *by: str) -> DataF
         merged.selectExpr("source_name", "source_id_data", "false")
     )
     return both.groupBy(*by).agg(
-        F.count_if("landed").alias("landed_count"), F.count_if(~F.col("landed")).alias("merged_count")
+        F.count_if("landed").alias("landed_count"),
+        F.count_if(~F.col("landed")).alias("merged_count"),
     )
 
 
 def reconcile_counts(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Landed against merged observations for each portal that has both."""
-    counts = _count_both_sides(spark, input_dir, "site").where("landed_count > 0 AND merged_count > 0")
-    return counts.selectExpr("*", "landed_count - merged_count AS diff")
+    counts = _count_both_sides(spark, input_dir, "site")
+    on_both_sides = counts.where("landed_count > 0 AND merged_count > 0")
+    return on_both_sides.selectExpr("*", "landed_count - merged_count AS diff")
 
 
 def reconcile_rows(spark: SparkSession, input_dir: Inputs) -> DataFrame:
@@ -65,7 +67,9 @@ def unloaded_observations(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     forms, landed = read_tables(spark, input_dir, "forms_json", "observations_json")
     surveys, rows = read_curated(spark, input_dir)
     in_forms = form_values(forms, "form_key", "protocol_name").select(
-        "form_key", F.lit(False).alias("stored"), fits("protocol_name", SURVEY_PROTOCOLS).alias("due")
+        "form_key",
+        F.lit(False).alias("stored"),
+        fits("protocol_name", SURVEY_PROTOCOLS).alias("due"),
     )
     keys = (
         in_forms.union(surveys.selectExpr(SURVEY_KEY, "true", "true"))
@@ -88,7 +92,9 @@ def unloaded_observations(spark: SparkSession, input_dir: Inputs) -> DataFrame:
 
 def survey_drift(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """One row per stored survey and column in which it no longer agrees with its landed form."""
-    stored, forms, code_lists = read_tables(spark, input_dir, "stored_surveys", "forms_json", "code_lists")
+    stored, forms, code_lists = read_tables(
+        spark, input_dir, "stored_surveys", "forms_json", "code_lists"
+    )
     as_text = f"array({', '.join(f'string({name})' for name in _DRIFT_COLUMNS)})"
     decoded = decode_forms(winning_forms(valid_survey_forms(forms)), code_lists)
     paired = lookup_join(
@@ -110,7 +116,8 @@ def observation_drift(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     This finds edits that never arrived, and the rows that replacing by species piles up.
     """
     landed, rows = read_tables(spark, input_dir, "observations_json", "stored_observations")
-    expected = form_observations(landed).where(is_valid()).select(
+    valid = form_observations(landed).where(is_valid())
+    expected = valid.select(
         "site",
         "id",
         "vn_is_species",

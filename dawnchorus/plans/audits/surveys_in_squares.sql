@@ -1,7 +1,8 @@
 WITH rings AS (
     SELECT s.id, numnat, ring_no,
            count(*) FILTER ((y1 > geom.y) != (y2 > geom.y)
-                            AND geom.x < x1 + (geom.y - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1 AS inside,
+                            AND geom.x < x1 + (geom.y - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1
+                                AS inside,
            bool_or((x2 - x1) * (geom.y - y1) = (y2 - y1) * (geom.x - x1)
                    AND geom.x BETWEEN least(x1, x2) AND greatest(x1, x2)
                    AND geom.y BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge

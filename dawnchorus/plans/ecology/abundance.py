@@ -31,7 +31,8 @@ def species_counts_by_square(spark: SparkSession, input_dir: Inputs) -> DataFram
         spark, input_dir, "forms_json", "observations_json", "code_lists", "species_codes"
     )
     year = F.year("survey_date").alias(YEAR)
-    surveys = winning_forms(valid_survey_forms(forms).select("form_key", "site", "id", SQUARE, year))
+    valid = valid_survey_forms(forms).select("form_key", "site", "id", SQUARE, year)
+    surveys = winning_forms(valid)
     observations = with_species_code(form_observations(landed).where(is_valid()), species_codes)
     return (
         detail_rows(observations, code_lists)
@@ -53,7 +54,8 @@ def annual_abundance(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     A point contributes its best count of the year, so repeat visits and doubles add nothing.
     """
     squares = square_abundance(*read_curated(spark, input_dir))
-    return squares.selectExpr(SQUARE, SPECIES, "found", f"explode(effort) AS ({YEAR}, points)").selectExpr(
+    surveyed = squares.select(SQUARE, SPECIES, "found", F.explode("effort").alias(YEAR, "points"))
+    return surveyed.selectExpr(
         SQUARE,
         YEAR,
         SPECIES,
@@ -88,7 +90,8 @@ def year_on_year_change(spark: SparkSession, input_dir: Inputs) -> DataFrame:
 def counts_by_weather(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Mean birds and species per survey for each grade of cloud, rain, wind and visibility."""
     surveys, rows = read_curated(spark, input_dir)
-    totals = species_totals(rows).groupBy("id").agg(F.sum("birds").alias("birds"), F.count("*").alias("species"))
+    by_survey = species_totals(rows).groupBy("id")
+    totals = by_survey.agg(F.sum("birds").alias("birds"), F.count("*").alias("species"))
     return (
         surveys.join(totals, "id", "left")
         .unpivot(["birds", "species"], list(WEATHER_SLOTS), "factor", "grade")

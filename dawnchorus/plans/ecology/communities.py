@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dawnchorus.functions.geometry import array_sum
-from dawnchorus.functions.values import constant
 from dawnchorus.operators.detections import (
     SPECIES,
     SQUARE,
     YEAR,
     dated,
     detections,
+    for_each_species,
     presence_matrix,
-    species_in,
     species_lists,
 )
 from dawnchorus.operators.ordering import keep_first
@@ -60,12 +59,11 @@ def species_habitat_frequency(spark: SparkSession, input_dir: Inputs) -> DataFra
     stored, rows = read_curated(spark, input_dir)
     surveys = stored.select("id", "p_milieu").dropna()
     present = stage(detections(surveys, rows).groupBy(SPECIES, "p_milieu").count())
-    every_species = F.explode(constant(species_in(present), "array<string>"))
     classes = surveys.groupBy("p_milieu").agg(F.count("*").alias("surveys"))
     species = Window.partitionBy(SPECIES)
     overall = F.sum("surveys_present").over(species) / F.sum("surveys").over(species)
     return (
-        classes.withColumn(SPECIES, every_species)
+        for_each_species(classes, present)
         .join(present, [SPECIES, "p_milieu"], "left")
         .select(SPECIES, "p_milieu", "surveys", F.zeroifnull("count").alias("surveys_present"))
         .withColumn("frequency", F.col("surveys_present") / F.col("surveys"))
@@ -98,7 +96,8 @@ def species_cooccurrence(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     )
     # No pair is more frequent than the diagonal entry of either of its species.
     singles = {
-        f"surveys_{end}": F.max("together").over(Window.partitionBy(f"species_{end}")) for end in "ab"
+        "surveys_a": F.max("together").over(Window.partitionBy("species_a")),
+        "surveys_b": F.max("together").over(Window.partitionBy("species_b")),
     }
     total = lists.agg(F.count("*")).scalar()
     lift = F.col("together") / F.col("surveys_a") * total / F.col("surveys_b")
@@ -108,12 +107,15 @@ def species_cooccurrence(spark: SparkSession, input_dir: Inputs) -> DataFrame:
 def species_range_patches(
     spark: SparkSession, input_dir: Inputs, *, metres: float = 2000
 ) -> DataFrame:
-    """Each species' occupied squares, split into patches of squares that touch, corners included."""
+    """Each species' occupied squares, split into patches that touch at sides or corners."""
     surveys, rows = read_curated(spark, input_dir)
-    squares = read_table(spark, input_dir, "grid_squares").select("numnat", "id", "x_coord", "y_coord")
-    centres = keep_first(squares, ["numnat"], ["id"]).drop("id").toDF("id", "x", "y")
+    grid = read_table(spark, input_dir, "grid_squares")
+    squares = keep_first(grid.select("numnat", "id", "x_coord", "y_coord"), ["numnat"], ["id"])
+    centres = squares.selectExpr("numnat AS id", "x_coord AS x", "y_coord AS y")
     occupied = detections(surveys, rows).selectExpr(SPECIES, f"{SQUARE} AS id").distinct()
-    patches = cluster_nearby(stage(occupied.join(centres, "id")), [SPECIES], {("x",): metres, ("y",): metres})
+    patches = cluster_nearby(
+        stage(occupied.join(centres, "id")), [SPECIES], {("x",): metres, ("y",): metres}
+    )
     return patches.selectExpr(
         SPECIES, f"id AS {SQUARE}", "cluster_id AS patch_id", "cluster_size AS patch_squares"
     )

@@ -11,7 +11,7 @@ from dawnchorus.sources.tables import Inputs, read_curated, read_tables
 
 
 def square_year_effort(spark: SparkSession, input_dir: Inputs) -> DataFrame:
-    """How completely each square was surveyed each year: points, visits, revisits, empty surveys."""
+    """How fully each square was surveyed each year: points, visits, revisits and empty surveys."""
     stored, rows = read_curated(spark, input_dir)
     surveys = dated(stored, SQUARE)
     noted = rows.selectExpr("id_releve AS id", "true AS noted").distinct()
@@ -35,7 +35,8 @@ def square_year_effort(spark: SparkSession, input_dir: Inputs) -> DataFrame:
         F.max("last_date").alias("last_date"),
     )
     visits = surveys.groupBy(SQUARE, YEAR).agg(F.count_distinct("passage_mnhn").alias("visits"))
-    previous_year = F.lag(YEAR).over(Window.partitionBy(SQUARE).orderBy(YEAR)).alias("previous_year")
+    history = Window.partitionBy(SQUARE).orderBy(YEAR)
+    previous_year = F.lag(YEAR).over(history).alias("previous_year")
     counts = ["surveys", "points", "visits", "revisited_points", "empty_surveys"]
     return by_square.join(visits, [SQUARE, YEAR]).select(
         SQUARE, YEAR, *counts, "first_date", "last_date", previous_year
@@ -45,7 +46,9 @@ def square_year_effort(spark: SparkSession, input_dir: Inputs) -> DataFrame:
 def observer_effort(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Each observer's fieldwork per year, and for how many years in a row they have taken part."""
     forms, observers = read_tables(spark, input_dir, "forms_json", "observers_json")
-    valid = valid_survey_forms(forms).select("form_key", "site", "id", "observer_id", "survey_date", SQUARE)
+    valid = valid_survey_forms(forms).select(
+        "form_key", "site", "id", "observer_id", "survey_date", SQUARE
+    )
     yearly = (
         dated(winning_forms(valid), "observer_id")
         .groupBy("observer_id", YEAR)

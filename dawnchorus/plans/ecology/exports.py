@@ -9,7 +9,15 @@ from dawnchorus.sources.releases import Release
 from dawnchorus.sources.tables import Inputs, read_curated, read_table
 from dawnchorus.sources.text_files import write_csv
 
-_SURVEY_COLUMNS = [YEAR, "survey_date", SQUARE, "site_name", "point_num", "passage_mnhn", "observateur"]
+_SURVEY_COLUMNS = [
+    YEAR,
+    "survey_date",
+    SQUARE,
+    "site_name",
+    "point_num",
+    "passage_mnhn",
+    "observateur",
+]
 _LIST_NUMBERS = ["num_euring", "taxref_cd_nom"]
 
 

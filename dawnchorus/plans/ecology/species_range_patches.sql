@@ -3,7 +3,8 @@ WITH RECURSIVE centres AS (
     QUALIFY row_number() OVER (PARTITION BY numnat ORDER BY id) = 1
 ),
 occupied AS (
-    SELECT DISTINCT codesp_euring, numnat, x, y FROM detections JOIN centres ON numnat = carre_numnat
+    SELECT DISTINCT codesp_euring, numnat, x, y FROM detections
+    JOIN centres ON numnat = carre_numnat
     WHERE x IS NOT NULL AND y IS NOT NULL
 ),
 links AS (

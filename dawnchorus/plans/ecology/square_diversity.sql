@@ -11,6 +11,7 @@ years AS (
     FROM shares GROUP BY carre_numnat, survey_year
 )
 SELECT * EXCLUDE (found_now, found_then),
-       if(found_then IS NULL, NULL, richness - len(list_intersect(found_now, found_then))) AS gained,
+       if(found_then IS NULL, NULL, richness - len(list_intersect(found_now, found_then)))
+           AS gained,
        len(found_then) - len(list_intersect(found_now, found_then)) AS lost
 FROM years

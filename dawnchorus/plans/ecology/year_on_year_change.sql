@@ -1,6 +1,7 @@
 WITH paired AS (
     SELECT *, count(*) OVER (PARTITION BY survey_year) AS paired_points
-    FROM (FROM point_years INTERSECT SELECT carre_numnat, point_num, survey_year + 1 FROM point_years)
+    FROM (FROM point_years INTERSECT SELECT carre_numnat, point_num, survey_year + 1
+        FROM point_years)
 )
 SELECT codesp_euring, p.survey_year, paired_points,
        sum(if(c.survey_year < p.survey_year, birds, 0))::BIGINT AS birds_before,

@@ -33,7 +33,9 @@ def _stage_and_quarantine(
     return staged.drop("item", "faults")
 
 
-def accept_forms(release: Release, forms: DataFrame, protocols: str = SURVEY_PROTOCOLS) -> DataFrame:
+def accept_forms(
+    release: Release, forms: DataFrame, protocols: str = SURVEY_PROTOCOLS
+) -> DataFrame:
     """The valid landed forms of the given protocols, parsed."""
     parsed = survey_forms(forms, protocols)
     staged = _stage_and_quarantine(release, "rejected_forms", parsed, ~is_valid())

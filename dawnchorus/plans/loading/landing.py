@@ -34,7 +34,8 @@ def _read_downloads(release: Release, folder: str, table: str) -> DataFrame:
     """The newest delivery of each row; lines that give no row are quarantined."""
     if not storage.exists(release.spark, folder):
         return conform(release.spark.range(0), TABLES[table])
-    reason = F.when(~F.col("parsed"), "unparsable").when(F.expr("site IS NULL OR id IS NULL"), "no_key")
+    keyless = F.isnull("site") | F.isnull("id")
+    reason = F.when(~F.col("parsed"), "unparsable").when(keyless, "no_key")
     lines = read_json_lines(release.spark, folder, TABLES[table]).withColumn("reason", reason)
     lines = stage(lines.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
     rejected = lines.where(F.isnotnull("reason")).select("file", "line", "reason")

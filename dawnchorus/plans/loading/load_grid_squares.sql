@@ -5,7 +5,8 @@ WITH rings AS (
     FROM square_edges GROUP BY ALL
 )
 SELECT id, numnat, status,
-       sum(if(ring_no = 1, enclosed, -enclosed)) AS measured_area, sum(around) AS measured_perimeter,
+       sum(if(ring_no = 1, enclosed, -enclosed)) AS measured_area,
+       sum(around) AS measured_perimeter,
        arg_min(west, ring_no) AS x_min, arg_min(south, ring_no) AS y_min,
        arg_min(east, ring_no) AS x_max, arg_min(north, ring_no) AS y_max
 FROM checked_squares LEFT JOIN rings USING (id)

@@ -26,7 +26,9 @@ from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs, read_curated, read_table, read_tables
 
 
-def _refresh_surveys(release: Release, input_dir: Inputs, protocols: str, last_id: int) -> DataFrame:
+def _refresh_surveys(
+    release: Release, input_dir: Inputs, protocols: str, last_id: int
+) -> DataFrame:
     landed, stored = read_tables(release.spark, input_dir, "forms_json", "stored_surveys")
     forms = winning_forms(accept_forms(release, landed, protocols))
     lookups = read_survey_lookups(release.spark, input_dir)

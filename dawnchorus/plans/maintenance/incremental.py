@@ -23,14 +23,18 @@ from dawnchorus.sources.scratch import scratch_folder, scratch_scope
 from dawnchorus.sources.tables import Inputs, prefer, read_curated, read_table, read_tables
 
 
-def _unseen(spark: SparkSession, changes: DataFrame, output_dir: str) -> tuple[DataFrame, int | None]:
+def _unseen(
+    spark: SparkSession, changes: DataFrame, output_dir: str
+) -> tuple[DataFrame, int | None]:
     """The events that no release has taken yet, and their highest ``seq``."""
     span = F.min("seq"), F.max("seq")
     oldest, newest = changes.agg(*span).first()
     if oldest is None:
         return changes, None
     releases = manifests(spark, output_dir)
-    overlapping = list(takewhile(lambda m: m.progress.get("last_seq", oldest - 1) >= oldest, releases))
+    overlapping = list(
+        takewhile(lambda m: m.progress.get("last_seq", oldest - 1) >= oldest, releases)
+    )
     if not overlapping:
         return changes, newest
 
@@ -113,4 +117,6 @@ def apply_changes_incremental(
     apply_new_changes(spark, changes, input_dir, output_dir, replace_by=replace_by, strict=strict)
     surveys, rows = read_curated(spark, prefer(output_dir, input_dir))
     marked = with_old_id(surveys, starting_ids(spark, output_dir).survey)
-    return tally_surveys(marked, rows, "old_id", SURVEY_KEY, "source_bdd", "survey_date", "type_eps")
+    return tally_surveys(
+        marked, rows, "old_id", SURVEY_KEY, "source_bdd", "survey_date", "type_eps"
+    )

@@ -36,7 +36,7 @@ from dawnchorus.sources.tables import Inputs, read_curated, read_table, read_tab
 def merge_form_changes(
     spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the form events into the survey table by form key, and list it with each ``outcome``."""
+    """Merge the form events into the survey table, and list it with each survey's ``outcome``."""
     changes, stored = read_tables(spark, input_dir, "landing_changes", "stored_surveys")
     last_id = greatest_id(stored)
     with Release(spark, output_dir) as release:

@@ -54,7 +54,9 @@ def repair_date_place(
     )
     repaired = F.coalesce("readable", F.lit(False))
     values = {"obs_date": F.col("seen"), "date_an": F.year("seen"), "place": F.col("place_name")}
-    columns = {name: F.when(repaired, value).otherwise(F.col(name)) for name, value in values.items()}
+    columns = {
+        name: F.when(repaired, value).otherwise(F.col(name)) for name, value in values.items()
+    }
     table = lookup_join(merged, payloads, key).withColumns({**columns, "repaired": repaired})
     unreadable = payloads.where("NOT readable").select(*key, "raw_value")
     with Release(spark, output_dir) as release:

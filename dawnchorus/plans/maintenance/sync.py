@@ -42,7 +42,7 @@ def rewind_sync_markers(
     limits = markers.distinct().withColumn("old_epoch", timestamp_to_epoch(F.col("old_ts")))
     edits = landed.where(_edited_after(timestamp_to_epoch(wall_time(to))))
     replays = (
-        lookup_join(edits.selectExpr("site AS name_source", "update_ts"), limits, "name_source", "inner")
+        lookup_join(edits.withColumnRenamed("site", "name_source"), limits, "name_source", "inner")
         .where("update_ts <= old_epoch")
         .groupBy(*markers.columns)
         .count()
@@ -62,7 +62,8 @@ def _overridden(markers: DataFrame, newer: DataFrame) -> DataFrame:
 
 def _edited_since(landed: DataFrame, markers: DataFrame) -> DataFrame:
     """The observations edited after their portal's marker, or at any time if that is null."""
-    limits = markers.select("name_source", timestamp_to_epoch(F.col("last_ts"))).toDF("site", "since")
+    epoch = timestamp_to_epoch(F.col("last_ts"))
+    limits = markers.select("name_source", epoch).toDF("site", "since")
     listed = limits.limit(_MOST_PUSHED_MARKERS + 1).collect()
     if len(listed) <= _MOST_PUSHED_MARKERS:
         # Spelt out as a filter, the markers let the scan skip files that hold nothing new.

@@ -37,11 +37,11 @@ def _half_normal_scale(counts: list[Column]) -> Column:
                 total += count * width / F.expm1(rate * width)
         return total
 
+    def climb(log_rate: Column, step: Column) -> Column:
+        return log_rate + step * F.signum(slope(F.exp(log_rate)))
+
     steps = F.transform(F.sequence(F.lit(0), F.lit(_HALVINGS)), lambda n: _FIRST_STEP / F.pow(2, n))
-    log_rate = F.aggregate(
-        steps, F.lit(_LOG_RATE_START), lambda guess, step: guess + step * F.signum(slope(F.exp(guess)))
-    )
-    return F.sqrt(0.5 / F.exp(log_rate))
+    return F.sqrt(0.5 / F.exp(F.aggregate(steps, F.lit(_LOG_RATE_START), climb)))
 
 
 def detection_scale_fit(spark: SparkSession, input_dir: Inputs) -> DataFrame:
@@ -50,13 +50,16 @@ def detection_scale_fit(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     It is null if all its rows are in the first band or all in the last, where no scale is best.
     """
     rows = counted_rows(read_table(spark, input_dir, "stored_observations"))
-    banded = rows.where(F.col("distance").isin(*BANDS)).groupBy(SPECIES).agg(
+    by_species = rows.where(F.col("distance").isin(*BANDS)).groupBy(SPECIES)
+    banded = by_species.agg(
         F.count("*").alias("banded_rows"),
         *(F.count_if(F.col("distance") == label).alias(label) for label in BANDS),
     )
     counts = [F.col(label) for label in BANDS]
     has_peak = F.greatest(counts[0], counts[-1]) < F.col("banded_rows")
-    return banded.select(SPECIES, "banded_rows", F.when(has_peak, _half_normal_scale(counts)).alias("sigma_m"))
+    return banded.select(
+        SPECIES, "banded_rows", F.when(has_peak, _half_normal_scale(counts)).alias("sigma_m")
+    )
 
 
 def species_density(spark: SparkSession, input_dir: Inputs) -> DataFrame:

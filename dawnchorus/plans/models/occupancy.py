@@ -14,7 +14,7 @@ from dawnchorus.operators.detections import (
     YEAR,
     dated,
     detections,
-    species_in,
+    for_each_species,
 )
 from dawnchorus.operators.fitting import Arrays, Model, fit_by_key
 from dawnchorus.operators.sizing import distinct_values
@@ -44,7 +44,7 @@ class DynamicOccupancy(Model):
         return np.array([0.5] + [0.2] * (2 * self.years - 1) + [0.5])
 
     def sums(self, rows: Arrays, parameters: np.ndarray) -> np.ndarray:
-        """Expected successes, then trials, of every rate, from one forward and one backward pass."""
+        """Expected successes, then trials, of every rate, by the forward-backward algorithm."""
         gain, loss = parameters[:-1].reshape(2, -1)
         visits, hits, weight = rows["visits"].T, rows["hits"].T, rows["points"]
         # Likelihoods of a year's record, up to a factor that does not depend on the state.
@@ -93,11 +93,8 @@ def _histories(surveys: DataFrame, rows: DataFrame, years: Column) -> DataFrame:
     hits = _days_per_year(detections(surveys, rows), [*POINT, SPECIES], years, "hits")
     points = F.count("*").alias("points")
     found = stage(hits.join(schedules, POINT).groupBy(SPECIES, "visits", "hits").agg(points))
-    every_species = F.explode(constant(species_in(found), "array<string>"))
     never_found = (
-        schedules.groupBy("visits")
-        .agg(points)
-        .withColumn(SPECIES, every_species)
+        for_each_species(schedules.groupBy("visits").agg(points), found)
         .unionByName(found.selectExpr(SPECIES, "visits", "-points AS points"))
         .groupBy(SPECIES, "visits")
         .agg(F.sum("points").alias("points"))

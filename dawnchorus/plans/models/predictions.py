@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dawnchorus.functions.geometry import array_sum
 from dawnchorus.functions.values import constant, read_second_of_day
-from dawnchorus.operators.detections import SPECIES, detections, species_in, species_lists
+from dawnchorus.operators.detections import SPECIES, detections, for_each_species, species_lists
 from dawnchorus.operators.fitting import Arrays, Model, fit_by_key
 from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.sizing import collect_bounded
@@ -51,7 +51,9 @@ class RidgeLogistic(Model):
         residual = rows["present"] - rows["surveys"] * chance
         variance = rows["surveys"] * chance * (1 - chance)
         gradient = sum(np.bincount(a, residual, size) for a in traits.T)
-        hessian = sum(np.bincount(a * size + b, variance, size**2) for a in traits.T for b in traits.T)
+        hessian = sum(
+            np.bincount(a * size + b, variance, size**2) for a in traits.T for b in traits.T
+        )
         return np.concatenate([gradient[:-1], hessian.reshape(size, size)[:-1, :-1].ravel()])
 
     def update(self, parameters: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -62,7 +64,7 @@ class RidgeLogistic(Model):
 
 
 def _traits() -> Column:
-    """A survey's setting as short texts such as "rain=2". A missing value is a level like any other."""
+    """A survey's setting as short texts such as "rain=2". Null is a level like any other."""
     levels = {
         "habitat": F.col("p_milieu"),
         "altitude/100": F.floor(F.col("altitude") / 100),
@@ -86,7 +88,27 @@ def _trait_numbers(settings: DataFrame) -> tuple[Column, int]:
     )
     known = [row.trait for row in commonest.collect()]
     names = constant(known, "array<string>")
-    return F.transform("traits", lambda trait: (F.array_position(names, trait) - 1).cast("int")), len(known)
+    numbers = F.transform("traits", lambda trait: (F.array_position(names, trait) - 1).cast("int"))
+    return numbers, len(known)
+
+
+def _fit_common_species(
+    training: DataFrame, rows: DataFrame, least_share: float, penalty: float
+) -> tuple[Column, dict[str, list[float]]]:
+    """The column that numbers ``traits``, and each common species' weights by those numbers."""
+    settings = stage(training.groupBy("traits").agg(F.count("*").alias("surveys")))
+    by_setting = detections(training, rows).groupBy("traits", SPECIES)
+    found = stage(by_setting.agg(F.count("*").alias("present")))
+    share = F.sum("present") / settings.agg(F.sum("surveys")).scalar()
+    common = found.groupBy(SPECIES).agg(share.alias("share")).where(F.col("share") >= least_share)
+    numbers, traits = _trait_numbers(settings)
+    examples = (
+        for_each_species(settings.withColumn("numbers", numbers), common)
+        .join(found, ["traits", SPECIES], "left")
+        .selectExpr(SPECIES, "numbers AS traits", "surveys", "zeroifnull(present) AS present")
+    )
+    fitted = fit_by_key(stage(examples), SPECIES, RidgeLogistic(traits, penalty))
+    return numbers, dict(collect_bounded(fitted, _MOST_MODELLED_SPECIES, "common species"))
 
 
 def species_presence_model(
@@ -104,29 +126,17 @@ def species_presence_model(
     """
     stored, rows = read_curated(spark, input_dir)
     surveys = stored.select("id", "survey_date", _traits().alias("traits"))
-    training = surveys.where(F.col("survey_date") < cutoff)
-    settings = stage(training.groupBy("traits").agg(F.count("*").alias("surveys")))
-    found = stage(detections(training, rows).groupBy("traits", SPECIES).agg(F.count("*").alias("present")))
-
-    share = F.sum("present") / settings.agg(F.sum("surveys")).scalar()
-    common = found.groupBy(SPECIES).agg(share.alias("share")).where(F.col("share") >= least_share)
-    numbers, traits = _trait_numbers(settings)
-    examples = (
-        settings.withColumn("numbers", numbers)
-        .withColumn(SPECIES, F.explode(constant(species_in(common), "array<string>")))
-        .join(found, ["traits", SPECIES], "left")
-        .selectExpr(SPECIES, "numbers AS traits", "surveys", "zeroifnull(present) AS present")
-    )
-    fitted = fit_by_key(stage(examples), SPECIES, RidgeLogistic(traits, penalty))
-    models = dict(collect_bounded(fitted, _MOST_MODELLED_SPECIES, "common species"))
+    trains = F.col("survey_date") < cutoff
+    numbers, weights = _fit_common_species(surveys.where(trains), rows, least_share, penalty)
 
+    models = F.explode(constant(weights, "map<string, array<double>>")).alias(SPECIES, "weights")
     log_odds = array_sum(F.transform("traits", lambda trait: F.zeroifnull(F.get("weights", trait))))
     bounded = F.greatest(F.least(log_odds, F.lit(_LARGEST_LOG_ODDS)), F.lit(-_LARGEST_LOG_ODDS))
     return (
-        surveys.where(F.col("survey_date") >= cutoff)
+        surveys.where(~trains)
         .withColumn("traits", numbers)
         .join(species_lists(rows), "id", "left")
-        .select("*", F.explode(constant(models, "map<string, array<double>>")).alias(SPECIES, "weights"))
+        .select("*", models)
         .select(
             "id",
             SPECIES,
@@ -152,7 +162,28 @@ def _evidence(training: DataFrame, classes: dict[str, int]) -> DataFrame:
     )
     smoothed = F.expr("zeroifnull(found[class])") + F.col("overall") * _SMOOTHING_SURVEYS
     chance = smoothed / (F.col("size") + _SMOOTHING_SURVEYS)
-    return by_species.select(SPECIES, "class", F.log1p(-chance).alias("missed"), F.log(chance).alias("found"))
+    return by_species.select(
+        SPECIES, "class", F.log1p(-chance).alias("missed"), F.log(chance).alias("found")
+    )
+
+
+def _classify(surveys: DataFrame, evidence: DataFrame, classes: dict[str, int]) -> DataFrame:
+    """The likeliest ``class`` and its ``chance`` for the surveys with a species in ``evidence``."""
+    # A survey starts from the score of having missed every species; each one found corrects that.
+    all_missed = dict(evidence.groupBy("class").sum("missed").collect())
+    starts = {name: math.log(size) + all_missed[name] for name, size in classes.items()}
+    start = F.element_at(constant(starts, "map<string, double>"), F.col("class"))
+    noted = surveys.select("id", F.explode("species").alias(SPECIES))
+    scored = (
+        lookup_join(noted, evidence, SPECIES, "inner")
+        .groupBy("id", "class")
+        .agg((start + F.sum(F.col("found") - F.col("missed"))).alias("score"))
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("score", "class")), asc=False).alias("ranked"))
+    )
+    best = F.get("ranked", 0)
+    odds = F.transform("ranked", lambda other: F.exp(other["score"] - best["score"]))
+    return scored.select("id", best["class"].alias("class"), (1 / array_sum(odds)).alias("chance"))
 
 
 def impute_habitat_class(
@@ -164,30 +195,19 @@ def impute_habitat_class(
     with a class of their own show how well it does.
     """
     stored, rows = read_curated(spark, input_dir)
-    trains = F.coalesce(F.isnotnull("p_milieu") & (F.col("survey_date") < cutoff), F.lit(False))
-    surveys = stage(stored.select("id", "p_milieu", trains.alias("trains")).join(species_lists(rows), "id"))
-    training, scored = surveys.where("trains"), surveys.where("NOT trains")
-    classes = dict(collect_bounded(training.groupBy("p_milieu").count(), _MOST_HABITAT_CLASSES, "classes"))
-    evidence = stage(_evidence(training, classes))
+    trains = (F.isnotnull("p_milieu") & (F.col("survey_date") < cutoff)).alias("trains")
+    surveys = stage(stored.select("id", "p_milieu", trains).join(species_lists(rows), "id"))
+    training, others = surveys.where("trains"), surveys.where("trains IS NOT TRUE")
+    sizes = training.groupBy("p_milieu").count()
+    classes = dict(collect_bounded(sizes, _MOST_HABITAT_CLASSES, "habitat classes"))
+    guesses = _classify(others, stage(_evidence(training, classes)), classes)
 
-    # A survey starts from the score of having missed every species; each one found corrects that.
-    all_missed = dict(evidence.groupBy("class").sum("missed").collect())
-    start = constant({name: math.log(size) + all_missed[name] for name, size in classes.items()}, "map<string, double>")
-    scores = (
-        lookup_join(scored.select("id", F.explode("species").alias(SPECIES)), evidence, SPECIES, "inner")
-        .groupBy("id", "class")
-        .agg(F.sum(F.col("found") - F.col("missed")).alias("gain"))
-        .select("id", "class", (F.col("gain") + F.element_at(start, F.col("class"))).alias("score"))
-        .groupBy("id")
-        .agg(F.max(F.struct("score", "class")).alias("best"), F.collect_list("score").alias("scores"))
-    )
-    confidence = 1 / array_sum(F.transform("scores", lambda score: F.exp(score - F.col("best.score"))))
     # With only species that training never saw, the commonest class is the best guess.
     commonest = max(sorted(classes), key=classes.get, default=None)
     its_share = classes[commonest] / sum(classes.values()) if classes else None
-    return scored.join(scores, "id", "left").select(
+    return others.join(guesses, "id", "left").select(
         "id",
         "p_milieu",
-        F.coalesce("best.class", F.lit(commonest)).alias("predicted_milieu"),
-        F.coalesce(confidence, F.lit(its_share)).alias("confidence"),
+        F.coalesce("class", F.lit(commonest)).alias("predicted_milieu"),
+        F.coalesce("chance", F.lit(its_share)).alias("confidence"),
     )

@@ -34,7 +34,9 @@ def _similar_blocks(squares: DataFrame, total: int, orderings: int, block_size:
         return squares.selectExpr("*", "0 AS ordering", "0 AS block")
     signature = F.transform(
         F.sequence(F.lit(1), F.lit(_SIGNATURE_LENGTH)),
-        lambda seed: F.array_min(F.transform("species", lambda code: F.hash("ordering", seed, code))),
+        lambda seed: F.array_min(
+            F.transform("species", lambda code: F.hash("ordering", seed, code))
+        ),
     )
     keyed = (
         squares.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
@@ -60,7 +62,9 @@ def similar_squares(
     """
     surveys, rows = read_curated(spark, input_dir)
     found = detections(surveys.where(F.isnotnull(SQUARE)), rows)
-    squares, total = stage_counted(found.groupBy(SQUARE).agg(F.collect_set(SPECIES).alias("species")))
+    squares, total = stage_counted(
+        found.groupBy(SQUARE).agg(F.collect_set(SPECIES).alias("species"))
+    )
 
     def best_in_block(block: pa.Table) -> pa.Table:
         block = block.sort_by(SQUARE)
@@ -70,7 +74,9 @@ def similar_squares(
         np.fill_diagonal(jaccard, 0)
         best = np.argsort(-jaccard, axis=1, kind="stable")[:, :matches]
         own, other = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-        return pa.table({SQUARE: numbers[own], "other_numnat": numbers[other], "jaccard": jaccard[own, other]})
+        return pa.table(
+            {SQUARE: numbers[own], "other_numnat": numbers[other], "jaccard": jaccard[own, other]}
+        )
 
     ranking = Window.partitionBy(SQUARE).orderBy(F.desc("jaccard"), "other_numnat")
     return (
@@ -107,9 +113,11 @@ def _describe_groups(grouped: DataFrame) -> DataFrame:
         F.min(SQUARE).alias("first_square"),
         vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("centre"),
     )
-    ranked = centres.withColumn("community", F.row_number().over(Window.orderBy("first_square")) - 1)
+    rank = F.row_number().over(Window.orderBy("first_square"))
+    ranked = centres.withColumn("community", rank - 1)
     gaps = F.zip_with("profile", "centre", lambda own, mean: F.pow(own - mean, 2))
-    return lookup_join(grouped, ranked, "group").withColumn("centre_distance", F.sqrt(array_sum(gaps)))
+    distance = F.sqrt(array_sum(gaps))
+    return lookup_join(grouped, ranked, "group").withColumn("centre_distance", distance)
 
 
 def _fill_empty_groups(grouped: DataFrame, groups: int) -> DataFrame:

@@ -33,7 +33,8 @@ def approx_portal_census(spark: SparkSession, input_dir: Inputs) -> DataFrame:
         *(F.hll_union_agg(name).alias(name) for name in counted),
     )
     estimates = (F.zeroifnull(F.hll_sketch_estimate(name)).alias(name) for name in counted)
-    return portals.unionByName(overall, allowMissingColumns=True).select("site", "landed_rows", *estimates)
+    both = portals.unionByName(overall, allowMissingColumns=True)
+    return both.select("site", "landed_rows", *estimates)
 
 
 def approx_heavy_keys(spark: SparkSession, input_dir: Inputs, *, share: float = 0.01) -> DataFrame:
@@ -44,13 +45,17 @@ def approx_heavy_keys(spark: SparkSession, input_dir: Inputs, *, share: float =
     keys = {"form": "id_form_universal", "species": "species_id", "observer": "uid"}
     most = int(2 / share) + 1
     tracked = max(_TRACKED_VALUES, 20 * most)
-    tops = ", ".join(f"'{kind}', approx_top_k({value}, {most}, {tracked})" for kind, value in keys.items())
-    landed = observation_values(read_table(spark, input_dir, "observations_json"), "species_id", "uid")
+    tops = ", ".join(
+        f"'{kind}', approx_top_k({value}, {most}, {tracked})" for kind, value in keys.items()
+    )
+    landed = read_table(spark, input_dir, "observations_json")
     return (
-        landed.selectExpr("count(*) AS total", f"map({tops}) AS tops")
+        observation_values(landed, "species_id", "uid")
+        .selectExpr("count(*) AS total", f"map({tops}) AS tops")
         .selectExpr("total", "explode(tops) AS (key_kind, top)")
         .selectExpr("total", "key_kind", "inline(top) AS (key_value, estimated_rows)")
-        .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= F.col("total") * (0.75 * share)))
+        .where(F.isnotnull("key_value"))
+        .where(F.col("estimated_rows") >= F.col("total") * (0.75 * share))
         .drop("total")
     )
 

@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dawnchorus.functions.values import constant
-from dawnchorus.operators.detections import MOST_YEARS, POINT, SPECIES, YEAR, dated, square_abundance
+from dawnchorus.operators.detections import (
+    MOST_YEARS,
+    POINT,
+    SPECIES,
+    YEAR,
+    dated,
+    square_abundance,
+)
 from dawnchorus.operators.fitting import Arrays, Model, fit_by_key
 from dawnchorus.operators.sizing import distinct_values
 from dawnchorus.plans.ecology.communities import species_habitat_frequency
@@ -44,11 +51,13 @@ class YearFactors(Model):
 
 
 def population_year_index(
-    spark: SparkSession, input_dir: Inputs, *, iterations: int = 30
+    spark: SparkSession, input_dir: Inputs, *, measure: str = "abundance", iterations: int = 30
 ) -> DataFrame:
     """A yearly population index per species that allows for squares left unsurveyed in some years.
 
-    The index is 1 in the species' first year with birds, its ``base_year``.
+    The index is 1 in the species' first year with birds, its ``base_year``. With
+    ``measure="points_present"`` points are counted instead of birds, which mistyped counts and
+    bulk imports cannot sway.
     """
     surveys, rows = read_curated(spark, input_dir)
     years = distinct_values(dated(surveys, *POINT), YEAR, MOST_YEARS)
@@ -58,7 +67,7 @@ def population_year_index(
         .selectExpr(
             SPECIES,
             "transform(years, year -> zeroifnull(effort[year])) AS points",
-            "transform(years, year -> zeroifnull(found[year].abundance)) AS birds",
+            f"transform(years, year -> zeroifnull(found[year].{measure})) AS birds",
         )
     )
     factors = fit_by_key(squares, SPECIES, YearFactors(len(years), iterations))
@@ -99,7 +108,7 @@ def _guilds(frequencies: DataFrame, specialist_affinity: float) -> DataFrame:
 
 
 def _growth_rates(indices: DataFrame) -> DataFrame:
-    """Each species' log growth into each year; null in its first. Years without birds are bridged."""
+    """Each species' log growth into each year but its first. Years without birds are bridged."""
     history = Window.partitionBy(SPECIES).orderBy(YEAR)
     since, level = F.lag(YEAR).over(history), F.log("year_index")
     steps = indices.where("year_index > 0").select(
@@ -153,6 +162,7 @@ def multi_species_indicator(
     spark: SparkSession,
     input_dir: Inputs,
     *,
+    measure: str = "abundance",
     specialist_affinity: float = 2.0,
     span: int = 2,
     replicates: int = 400,
@@ -162,4 +172,5 @@ def multi_species_indicator(
     The interval shows how much the smoothed value depends on which species make up the guild.
     """
     guilds = _guilds(species_habitat_frequency(spark, input_dir), specialist_affinity)
-    return combine_indices(population_year_index(spark, input_dir), guilds, span, replicates)
+    indices = population_year_index(spark, input_dir, measure=measure)
+    return combine_indices(indices, guilds, span, replicates)

@@ -56,7 +56,8 @@ form_readings AS (
               try_cast(lon AS DOUBLE), NULL) AS east,
            if(lat SIMILAR TO decimals AND abs(try_cast(lat AS DOUBLE)) < 90,
               try_cast(lat AS DOUBLE), NULL) AS north,
-           if(sequence_number SIMILAR TO whole, try_cast(sequence_number AS INT), NULL) AS point_num,
+           if(sequence_number SIMILAR TO whole, try_cast(sequence_number AS INT), NULL)
+               AS point_num,
            if(visit_number SIMILAR TO whole, try_cast(visit_number AS INT), NULL) AS visit,
            if(protocol_name LIKE 'STOC_EPS' AND site_code SIMILAR TO whole,
               try_cast(site_code AS BIGINT), NULL) AS carre_numnat
@@ -119,7 +120,8 @@ form_codes AS (
 ),
 form_surveys AS (
     SELECT f.seq, f.id AS form_id, form_key AS source_id_universal, survey_date, heure, observateur,
-           carre_numnat, point_num, if(protocol_name LIKE 'STOC_SITES', site_code, NULL) AS site_name,
+           carre_numnat, point_num, if(protocol_name LIKE 'STOC_SITES', site_code, NULL)
+               AS site_name,
            altitude,
            grades['stoc_cloud'] AS nuage, grades['stoc_rain'] AS pluie,
            grades['stoc_wind'] AS vent, grades['stoc_visibility'] AS visibilite,
@@ -127,7 +129,8 @@ form_surveys AS (
            codes['hp3B'] AS p_cat2, codes['hp4A'] AS p_ss_cat1, codes['hp4B'] AS p_ss_cat2,
            codes['hs1'] AS s_milieu, codes['hs2'] AS s_type, codes['hs3A'] AS s_cat1,
            codes['hs3B'] AS s_cat2, codes['hs4A'] AS s_ss_cat1, codes['hs4B'] AS s_ss_cat2,
-           protocol_name LIKE 'STOC_SITES' AS site, visit::TEXT AS passage_mnhn, f.site AS source_bdd,
+           protocol_name LIKE 'STOC_SITES' AS site, visit::TEXT AS passage_mnhn,
+           f.site AS source_bdd,
            if(json_exists(item, '$.protocol.stoc_transport'), 'Transect', NULL) AS type_eps, x, y
     FROM placed_forms f
     LEFT JOIN observer_names USING (observer_id)
@@ -144,11 +147,13 @@ observation_texts AS (
            if(update_ts BETWEEN -62135596800 AND 253402300799,
               make_timestamp(update_ts * 1000000), NULL) AS updated_at,
            item ->> '$.species."@id"' AS species_text,
-           if(species_text SIMILAR TO whole, try_cast(species_text AS BIGINT), NULL) AS vn_is_species,
+           if(species_text SIMILAR TO whole, try_cast(species_text AS BIGINT), NULL)
+               AS vn_is_species,
            item ->> '$.observers[0].id_universal' AS id_universal,
            if((item ->> '$.observers[0].precision') LIKE 'transect%', 'Transect', 'Point')
                AS implied_type,
-           if((item ->> '$.observers[0]') IS NULL, NULL, json_exists(item, '$.observers[0].protocol'))
+           if((item ->> '$.observers[0]') IS NULL, NULL,
+           json_exists(item, '$.observers[0].protocol'))
                AS has_protocol,
            coalesce(json_type(item, '$.observers[0].details') != 'ARRAY', false) AS bad_details,
            list_transform(
@@ -168,7 +173,8 @@ observation_texts AS (
 all_observations AS (
     SELECT o.*, code_euring AS codesp_euring,
            species_text IS NOT NULL AND vn_is_species IS NULL AS bad_species,
-           list_filter(details, lambda d: d.count_text IS NOT NULL AND d.nombre IS NULL) AS bad_counts,
+           list_filter(details, lambda d: d.count_text IS NOT NULL AND d.nombre IS NULL)
+               AS bad_counts,
            NOT bad_species AND NOT bad_details AND len(bad_counts) = 0 AS is_valid
     FROM observation_texts o LEFT JOIN species_entries ON vn_id_species = vn_is_species
 ),
@@ -198,7 +204,8 @@ point_years AS (
 point_counts AS (
     SELECT carre_numnat, point_num, survey_year, codesp_euring, max(birds) AS birds
     FROM (SELECT id, carre_numnat, point_num, survey_year, codesp_euring, sum(nombre) AS birds
-          FROM detections JOIN point_years USING (carre_numnat, point_num, survey_year) GROUP BY ALL)
+          FROM detections JOIN point_years USING (carre_numnat, point_num, survey_year)
+          GROUP BY ALL)
     GROUP BY ALL
 ),
 checked_squares AS (

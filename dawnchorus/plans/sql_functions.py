@@ -33,7 +33,8 @@ def _definitions(raster: Raster) -> dict[str, str]:
     fields = ", ".join(f"'{name}', string({name})" for name in TABLES["code_lists"])
     column, row = raster.tile("place")
     cells = f"""(SELECT min_by(cells, rid) FROM lookup_dem_tiles
-                 WHERE tile_col = try_cast({column} AS INT) AND tile_row = try_cast({row} AS INT))"""
+                 WHERE tile_col = try_cast({column} AS INT)
+                   AND tile_row = try_cast({row} AS INT))"""
     protocol = """(SELECT max_by(protocol_name, struct(site, id)) FROM lookup_forms
                    WHERE form_key = wanted_key)"""
     return {
@@ -85,7 +86,8 @@ def sql_lookup_functions(spark: SparkSession, input_dir: Inputs) -> DataFrame:
         "code_field('libelle', hp1) AS habitat_label",
         f"{NATIONAL_RASTER.cell_centre('geom')} AS cell",
     )
-    sightings = observation_values(each_once(of_kind(changes, OBSERVATION)), "species_id", "distance_codes")
+    events = each_once(of_kind(changes, OBSERVATION))
+    sightings = observation_values(events, "species_id", "distance_codes")
     observations = sightings.withColumn("species", read_long("species_id")).selectExpr(
         "seq",
         "species_code(species) AS codesp_euring",

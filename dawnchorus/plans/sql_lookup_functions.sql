@@ -1,7 +1,8 @@
 SELECT seq,
        left((item -> '$.id_form_universal')::TEXT, 50) AS key_json,
        left((item -> '$.protocol.protocol_name')::TEXT, 50) AS protocol_json,
-       (SELECT libelle FROM entries WHERE code_vn = (item ->> '$.protocol.habitat.hp1')) AS habitat_label,
+       (SELECT libelle FROM entries WHERE code_vn = (item ->> '$.protocol.habitat.hp1'))
+           AS habitat_label,
        altitude
 FROM placed_forms WHERE seq IS NOT NULL
 UNION ALL BY NAME

@@ -23,4 +23,5 @@ SETTINGS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts are left to the caller."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

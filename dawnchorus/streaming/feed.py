@@ -27,7 +27,9 @@ def stream_changes(
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
-def start(writer: DataStreamWriter, output_dir: str, name: str, every: str | None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, output_dir: str, name: str, every: str | None
+) -> StreamingQuery:
     """Start a query that runs at the interval ``every``, or without one until it has caught up."""
     paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return paced.option("checkpointLocation", f"{output_dir}/progress/{name}").start()

@@ -68,6 +68,7 @@ def stream_maintain_observations(
     """Stream the feed onto both curated tables, and list the observation table."""
     output_dir = output_dir or scratch_folder(spark)
     changes = stream_changes(spark, input_dir, feed_dir)
-    start_maintenance(changes, input_dir, output_dir, every, replace_by=replace_by).awaitTermination()
+    query = start_maintenance(changes, input_dir, output_dir, every, replace_by=replace_by)
+    query.awaitTermination()
     surveys, rows = read_curated(spark, prefer(output_dir, input_dir))
     return list_observations(rows, surveys, starting_ids(spark, output_dir).observation)

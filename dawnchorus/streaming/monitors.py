@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dawnchorus.functions.values import epoch_to_timestamp, is_epoch, seconds_between, timestamp_to_epoch
+from dawnchorus.functions.values import (
+    epoch_to_timestamp,
+    is_epoch,
+    seconds_between,
+    timestamp_to_epoch,
+)
 from dawnchorus.operators.changes import (
     DELETE,
     FORM,
@@ -69,10 +74,10 @@ def start_portal_activity(
     edited = F.col("update_ts")
     lag = F.when(is_epoch(edited), timestamp_to_epoch(F.col("landed_ts")) - edited)
     ops = {"inserts": INSERT, "updates": UPDATE, "deletes": DELETE}
-    events = of_kind(changes, OBSERVATION).select(
-        "seq", "site", "op", epoch_to_timestamp(edited).cast("date").alias("edit_day"), lag.alias("lag")
-    )
-    activity = each_once(events).groupBy("site", "edit_day").agg(
+    day = epoch_to_timestamp(edited).cast("date").alias("edit_day")
+    events = of_kind(changes, OBSERVATION).select("seq", "site", "op", day, lag.alias("lag"))
+    by_day = each_once(events).groupBy("site", "edit_day")
+    activity = by_day.agg(
         *(F.count_if(F.col("op") == op).alias(name) for name, op in ops.items()),
         F.count_if(F.col("lag") > LATE_AFTER_SECONDS).alias("late_events"),
         F.max("lag").alias("max_lag_s"),
@@ -122,7 +127,9 @@ def start_early_observations(
     The state is that table and ``first_forms``, the first event of each form key not yet landed.
     Both are merged by minimum and union, so a repeated event or a replayed batch changes nothing.
     """
-    landed_keys = stage_if_large(form_values(landed_forms, "form_key").select("form_key").distinct())
+    landed_keys = stage_if_large(
+        form_values(landed_forms, "form_key").select("form_key").distinct()
+    )
     event = ["seq", "site", "id", "form_key", "landed_ts"]
 
     def unlanded(events: DataFrame) -> DataFrame:
@@ -137,7 +144,9 @@ def start_early_observations(
                 .selectExpr("form_key", "seq AS form_seq", "landed_ts AS form_ts")
                 .unionByName(read_view(spark, output_dir, "first_forms"))
             )
-            first_forms = release.write("first_forms", keep_first(forms, ["form_key"], ["form_seq"]))
+            first_forms = release.write(
+                "first_forms", keep_first(forms, ["form_key"], ["form_seq"])
+            )
             waiting = read_view(spark, output_dir, "early_observations").select(*event)
             candidates = unlanded(on_forms(of_kind(upserts, OBSERVATION))).unionByName(waiting)
             wait = F.floor(seconds_between(F.col("landed_ts"), F.col("form_ts")) * 1000)

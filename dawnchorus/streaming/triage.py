@@ -38,4 +38,6 @@ def stream_triage_changes(
     """Sort the feed into accepted, ignored and rejected events, and list each event's route."""
     output_dir = output_dir or scratch_folder(spark)
     start_triage(stream_changes(spark, input_dir, feed_dir), output_dir, every).awaitTermination()
-    return read_triaged(spark, output_dir).select("seq", "kind", "op", "site", "id", "form_key", "route")
+    return read_triaged(spark, output_dir).select(
+        "seq", "kind", "op", "site", "id", "form_key", "route"
+    )

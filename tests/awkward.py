@@ -17,13 +17,57 @@ SITES = ["vn01", "vn07", "vn07", "Vn07", "hub é", "～", "\U0001f426", ""]
 KEYS = ["65_354745"] * 6 + [f"6{n % 3}_{n}" for n in range(40)] + ["", "65x354745", 'q"\\é' * 20]
 SPECIES = ["AAA", "BBB", "CCC", "DDD", "aaa", "", "ÉÉÉ", "～", "\U0001f426", "A" * 11]
 CODES = ["SKY", "WET", "A0_A", "A1_2", "NEAR", "FAR", "sky", " SKY", "", "12"]
-TEXTS = ["", " ", " padded ", 'a "b", c', "line\nbreak", "cr\r\nlf\r", "back\\slash\\", "\\N", "é" * 260]
+TEXTS = [
+    "",
+    " ",
+    " padded ",
+    'a "b", c',
+    "line\nbreak",
+    "cr\r\nlf\r",
+    "back\\slash\\",
+    "\\N",
+    "é" * 260,
+]
 BANDS = ["0 to 25 m", "25 to 100 m", "100 to 200 m", "beyond 200 m", "flying over", ""]
-ODD_INTEGERS = [" 3 ", "03", "+4", "-2", 7, "3.0", 2.5, "", "x", "1e2", "3\n", "٣", "2147483648", "9" * 19, True, [1]]
+ODD_INTEGERS = [
+    " 3 ",
+    "03",
+    "+4",
+    "-2",
+    7,
+    "3.0",
+    2.5,
+    "",
+    "x",
+    "1e2",
+    "3\n",
+    "٣",
+    "2147483648",
+    "9" * 19,
+    True,
+    [1],
+]
 ODD_NUMBERS = ["", "4,5", "1e1", " 3. ", ".5", "NaN", "1d", "181", "-180", "90", 3.25, "1e999"]
-ODD_DATES = ["2021", "2022-02-30", " 2024-02-29 ", "2021-1-2", "0000-01-01", "2021-01-01", "0001-01-01"]
+ODD_DATES = [
+    "2021",
+    "2022-02-30",
+    " 2024-02-29 ",
+    "2021-1-2",
+    "0000-01-01",
+    "2021-01-01",
+    "0001-01-01",
+]
 ODD_TIMES = ["7:05", " 07:05 ", "7:05:09", "24:00", "7:5", "", "07:05:60", "23:59:59"]
-ODD_EPOCHS = ["1549749332.25", 1549749332.125, "-1.5", "1e9", "soon", "", "1e13", "253402300799.999999"]
+ODD_EPOCHS = [
+    "1549749332.25",
+    1549749332.125,
+    "-1.5",
+    "1e9",
+    "soon",
+    "",
+    "1e13",
+    "253402300799.999999",
+]
 OTHER_KINDS = [None, ABSENT, [], "", "text", 5, [{"hp1": "SKY"}], {}]
 
 
@@ -48,8 +92,18 @@ class _Maker(random.Random):
         return datetime(2019, 9, 5) + timedelta(minutes=545 * self.randint(-3, 8))
 
     def form(self) -> dict:
-        slots = {slot: self.value(self.choice(CODES), [12, "NEW"], 0.4) for slot in HABITAT_SLOTS.values()}
-        others = ["STOC_SITES"] * 3 + ["STOC-EPS", "stoc_eps", "STOC_EPS ", "STOCK", "STOC", "OTHER"]
+        slots = {
+            slot: self.value(self.choice(CODES), [12, "NEW"], 0.4)
+            for slot in HABITAT_SLOTS.values()
+        }
+        others = ["STOC_SITES"] * 3 + [
+            "STOC-EPS",
+            "stoc_eps",
+            "STOC_EPS ",
+            "STOCK",
+            "STOC",
+            "OTHER",
+        ]
         protocol = {
             "protocol_name": self.value("STOC_EPS", others, 0.3),
             "site_code": self.value(str(self.randint(11158, 11162)), ODD_INTEGERS),
@@ -57,12 +111,17 @@ class _Maker(random.Random):
             "visit_number": self.value(str(self.randint(1, 2)), ODD_INTEGERS),
             "stoc_transport": self.mostly(ABSENT, ["", "FOOT"], 0.2),
             "habitat": self.value(slots, OTHER_KINDS),
-            **{slot: self.value(self.choice(CODES), ["NEW"], 0.2) for slot in WEATHER_SLOTS.values()},
+            **{
+                slot: self.value(self.choice(CODES), ["NEW"], 0.2)
+                for slot in WEATHER_SLOTS.values()
+            },
         }
         payload = {
             "id_form_universal": self.value(self.choice(KEYS[:-8] + KEYS[-3:]), [12]),
             "@uid": self.value(str(self.randint(1, 8)), ODD_INTEGERS),
-            "date_start": self.value(f"20{self.randint(18, 24)}-05-0{self.randint(1, 3)}", ODD_DATES, 0.15),
+            "date_start": self.value(
+                f"20{self.randint(18, 24)}-05-0{self.randint(1, 3)}", ODD_DATES, 0.15
+            ),
             "time_start": self.value("06:30:00", ODD_TIMES, 0.15),
             "lon": self.value(f"{self.uniform(2.97, 3.03):.5f}", ODD_NUMBERS),
             "lat": self.value(f"{self.uniform(46.48, 46.52):.5f}", ODD_NUMBERS),
@@ -76,20 +135,34 @@ class _Maker(random.Random):
     def observation(self) -> dict:
         def detail() -> object:
             count = self.value(str(self.randint(0, 9)), ODD_INTEGERS)
-            return self.mostly({"count": count, "distance": self.value(self.choice(CODES), ["NEW"])}, ["x", 4, [1]], 0.04)
+            return self.mostly(
+                {"count": count, "distance": self.value(self.choice(CODES), ["NEW"])},
+                ["x", 4, [1]],
+                0.04,
+            )
 
         observer = {
-            "id_universal": self.value(f"6{self.randint(0, 2)}_{self.randint(1, 300)}", ["plain", "", "_1"], 0.15),
+            "id_universal": self.value(
+                f"6{self.randint(0, 2)}_{self.randint(1, 300)}", ["plain", "", "_1"], 0.15
+            ),
             "@uid": self.value(str(self.randint(1, 8)), [""]),
             "precision": self.choice(["spot", "transect_precise", "Transect", None, ABSENT]),
-            "protocol": self.value({"protocol_name": self.choice(["STOC_EPS", "OTHER"])}, OTHER_KINDS, 0.3),
+            "protocol": self.value(
+                {"protocol_name": self.choice(["STOC_EPS", "OTHER"])}, OTHER_KINDS, 0.3
+            ),
             "details": self.value([detail() for _ in range(self.randint(0, 3))], OTHER_KINDS),
         }
         payload = {
-            "species": self.value({"@id": self.value(str(self.randint(1, 9)), ODD_INTEGERS)}, OTHER_KINDS),
+            "species": self.value(
+                {"@id": self.value(str(self.randint(1, 9)), ODD_INTEGERS)}, OTHER_KINDS
+            ),
             "date": {"@timestamp": self.value("1556176920", ODD_EPOCHS, 0.5)},
             "place": {"name": self.value(self.choice(TEXTS), [])},
-            "observers": self.value([observer, *self.choice([[], [], [5], [{"details": 1}]])], [[], [None], [5, observer], observer], 0.1),
+            "observers": self.value(
+                [observer, *self.choice([[], [], [5], [{"details": 1}]])],
+                [[], [None], [5, observer], observer],
+                0.1,
+            ),
         }
         epoch = int((self.moment() - datetime(1970, 1, 1)).total_seconds())
         return {
@@ -99,8 +172,12 @@ class _Maker(random.Random):
         }
 
     def landed(self, make, count: int) -> list[dict]:
-        keys = {(self.choice(SITES), self.randint(474500, 474500 + count // 4)) for _ in range(count)}
-        return [{**make(), "site": site, "id": id} for site, id in self.sample(sorted(keys), len(keys))]
+        keys = {
+            (self.choice(SITES), self.randint(474500, 474500 + count // 4)) for _ in range(count)
+        }
+        return [
+            {**make(), "site": site, "id": id} for site, id in self.sample(sorted(keys), len(keys))
+        ]
 
     def event(self, seq: int) -> dict:
         kind = self.choice(["form", "observation", "observation", "observation"])
@@ -118,11 +195,19 @@ class _Maker(random.Random):
         }
 
     def survey(self, id: int) -> dict:
-        position = {"x": 700_000.0 + 10 * self.randint(0, 15), "y": 6_600_000.0 + 10 * self.randint(0, 15)}
-        elsewhere = {"x": 700_000.0 + 250 * self.randint(-4, 24), "y": 6_600_000.0 + 250 * self.randint(-4, 24)}
+        position = {
+            "x": 700_000.0 + 10 * self.randint(0, 15),
+            "y": 6_600_000.0 + 10 * self.randint(0, 15),
+        }
+        elsewhere = {
+            "x": 700_000.0 + 250 * self.randint(-4, 24),
+            "y": 6_600_000.0 + 250 * self.randint(-4, 24),
+        }
         return {
             "id": id,
-            "survey_date": self.mostly(date(self.choice([2017, 2019, 2019, 2020, 2021]), 4, self.randint(20, 21)), []),
+            "survey_date": self.mostly(
+                date(self.choice([2017, 2019, 2019, 2020, 2021]), 4, self.randint(20, 21)), []
+            ),
             "heure": self.mostly(f"06:{self.randrange(0, 30, 5):02}:00", ODD_TIMES),
             "observateur": self.mostly("A. Listener", TEXTS, 0.6),
             "site_name": self.mostly(None, TEXTS, 0.6),
@@ -142,7 +227,9 @@ class _Maker(random.Random):
     def stored_row(self, id: int, surveys: list[int]) -> dict:
         return {
             "id": id,
-            "id_releve": self.mostly(self.choice([surveys[0], *self.sample(surveys, 3)]), [max(surveys) + 1]),
+            "id_releve": self.mostly(
+                self.choice([surveys[0], *self.sample(surveys, 3)]), [max(surveys) + 1]
+            ),
             "codesp_euring": self.mostly(self.choice(SPECIES), []),
             "nombre": self.mostly(self.randint(1, 3), [0, -1, 40, 41, 2**31 - 1]),
             "distance": self.mostly(self.choice(BANDS), TEXTS),
@@ -154,18 +241,34 @@ class _Maker(random.Random):
 
     def square(self, id: int) -> dict:
         def ring(west: float, south: float, side: float) -> list[dict]:
-            corners = [(0, 0), (1, 0), *self.choice([[(1, 1)], [(1, 0.5), (0.5, 1)]]), (0, 1), (0, 0)]
-            return [{"x": west + x * side, "y": south + y * side} for x, y in corners][:: self.choice([1, -1])]
+            corners = [
+                (0, 0),
+                (1, 0),
+                *self.choice([[(1, 1)], [(1, 0.5), (0.5, 1)]]),
+                (0, 1),
+                (0, 0),
+            ]
+            return [{"x": west + x * side, "y": south + y * side} for x, y in corners][
+                :: self.choice([1, -1])
+            ]
 
         west, south = 700_000.0 + 2000 * self.randint(0, 4), 6_600_000.0 + 2000 * self.randint(0, 3)
         outline = ring(west, south, self.choice([2000] * 5 + [250, 64_000]))
-        broken = [[], [outline[:-1]], [outline, None], [outline[:2] + outline[:1]], [[outline[0], None, *outline[2:]]]]
+        broken = [
+            [],
+            [outline[:-1]],
+            [outline, None],
+            [outline[:2] + outline[:1]],
+            [[outline[0], None, *outline[2:]]],
+        ]
         return {
             "id": id,
             "numnat": self.mostly(self.randint(11158, 11180), []),
             "x_coord": self.mostly(west + 1000, [west + 1000.5]),
             "y_coord": south + 1000,
-            "geom": self.mostly([outline, *self.choice([[], [ring(west + 250, south + 250, 1000)]])], broken, 0.25),
+            "geom": self.mostly(
+                [outline, *self.choice([[], [ring(west + 250, south + 250, 1000)]])], broken, 0.25
+            ),
         }
 
     def account(self) -> dict:
@@ -173,7 +276,11 @@ class _Maker(random.Random):
             "id_universal": self.value(str(self.randint(1, 40)), ODD_INTEGERS, 0.15),
             "name": self.value(self.choice(["Ab", "ab", "É", "～", "\U0001f426"]), [""], 0.3),
             "surname": self.value("Cd", [""], 0.3),
-            "email": self.value(f"{self.choice([' P', 'p', 'É', 'é'])}{self.randint(1, 15)}@example.org", ["", " "], 0.2),
+            "email": self.value(
+                f"{self.choice([' P', 'p', 'É', 'é'])}{self.randint(1, 15)}@example.org",
+                ["", " "],
+                0.2,
+            ),
             "postcode": self.value("01000", [1000]),
         }
         return {"item": self.item(payload)}
@@ -192,7 +299,9 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         observers_json=[make.account() for _ in range(80)],
         landing_changes=events + make.sample(events, 60),
         stored_surveys=[make.survey(id) for id in survey_ids],
-        stored_observations=[make.stored_row(id, survey_ids) for id in make.sample(range(5000), 900)],
+        stored_observations=[
+            make.stored_row(id, survey_ids) for id in make.sample(range(5000), 900)
+        ],
         merged_observations=[
             {
                 "source_name": make.mostly(make.choice(SITES[:5]), ["gone"]),
@@ -234,7 +343,12 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
             for id in make.sample(range(100), 30)
         ],
         portals=[
-            {"name_source": name, "last_ts": make.mostly(make.moment() + timedelta(seconds=make.choice([0, -0.5])), [], 0.3)}
+            {
+                "name_source": name,
+                "last_ts": make.mostly(
+                    make.moment() + timedelta(seconds=make.choice([0, -0.5])), [], 0.3
+                ),
+            }
             for name in [*SITES[:6], "vn01", "idle"]
         ],
     )

@@ -10,7 +10,7 @@ KEY = "source_id_universal"
 
 
 class Replay:
-    """The stored tables of a folder as lists. Payloads are decoded by DuckDB, not by the library."""
+    """The stored tables of a folder as lists. DuckDB decodes the payloads, not the library."""
 
     def __init__(self, folder: str):
         self._folder = folder
@@ -18,7 +18,13 @@ class Replay:
         self.surveys = self._query(f"{stored} FROM stored_surveys ORDER BY id")
         by_id = {survey["old_id"]: survey for survey in self.surveys}
         self.rows = [
-            {**row, "old_id": row["id"], "seq": None, "detail_pos": None, "survey": by_id.get(row["id_releve"])}
+            {
+                **row,
+                "old_id": row["id"],
+                "seq": None,
+                "detail_pos": None,
+                "survey": by_id.get(row["id_releve"]),
+            }
             for row in self._query("FROM stored_observations")
         ]
         self._details = defaultdict(list)
@@ -47,7 +53,9 @@ class Replay:
     def _apply_observation(self, event: dict, replace_by: str) -> None:
         source = event["site"], event["id"]
         if event["op"] == "D" or replace_by == "source":
-            self.rows = [row for row in self.rows if (row["source_bdd"], row["source_id"]) != source]
+            self.rows = [
+                row for row in self.rows if (row["source_bdd"], row["source_id"]) != source
+            ]
         holders = self._holding(event["form_key"])
         if event["op"] == "D" or not holders:
             return
@@ -56,16 +64,23 @@ class Replay:
                 survey["type_eps"] = event["implied_type"]
         target, code = holders[0], event["codesp_euring"]
         if event["op"] == "U" and replace_by == "species" and code is not None:
-            self.rows = [r for r in self.rows if r["survey"] is not target or r["codesp_euring"] != code]
-        self.rows += [{**row, "old_id": None, "survey": target} for row in self._details[event["seq"], *source]]
+            self.rows = [
+                r for r in self.rows if r["survey"] is not target or r["codesp_euring"] != code
+            ]
+        self.rows += [
+            {**row, "old_id": None, "survey": target}
+            for row in self._details[event["seq"], *source]
+        ]
 
     def apply_feed(self, kinds=("form", "observation"), replace_by: str = "species") -> "Replay":
         """Apply the events of the given kinds in order."""
         decoded = {row["seq"]: row for row in self._query("FROM form_surveys")}
         events = self._query(
             """SELECT seq, kind, op, e.site, e.id, coalesce(f.form_key, o.form_key) AS form_key,
-                      protocol_name LIKE 'STOC_%' AS is_survey, is_valid, implied_type, codesp_euring
-               FROM feed e LEFT JOIN all_forms f USING (seq) LEFT JOIN all_observations o USING (seq)"""
+                      protocol_name LIKE 'STOC_%' AS is_survey,
+                      is_valid, implied_type, codesp_euring
+               FROM feed e LEFT JOIN all_forms f USING (seq)
+               LEFT JOIN all_observations o USING (seq)"""
         )
         for event in sorted(events, key=lambda event: event["seq"]):
             if event["kind"] not in kinds or event["form_key"] is None:
@@ -104,13 +119,18 @@ class Replay:
 
     def survey_listing(self, with_outcome: bool = False) -> list[dict]:
         """The surveys as jobs list them, without their new ids."""
-        return [{k: v for k, v in s.items() if with_outcome or k != "outcome"} for s in self.surveys]
+        return [
+            {k: v for k, v in s.items() if with_outcome or k != "outcome"} for s in self.surveys
+        ]
 
     def row_listing(self, with_seq: bool = True) -> list[dict]:
         """The observation rows as jobs list them, without their new ids."""
         columns = ["old_id", "detail_pos", *OBSERVATION_VALUES] + ["seq"] * with_seq
         return [
-            {**{name: row[name] for name in columns}, "form_key": row["survey"] and row["survey"][KEY]}
+            {
+                **{name: row[name] for name in columns},
+                "form_key": row["survey"] and row["survey"][KEY],
+            }
             for row in self.rows
         ]
 
@@ -123,8 +143,13 @@ class Replay:
         for survey in self.surveys:
             rows = rows_of[id(survey)]
             counts = [row["nombre"] for row in rows if row["nombre"] is not None]
-            shown = {name: survey[name] for name in ("old_id", KEY, "source_bdd", "survey_date", "type_eps")}
+            shown = {
+                name: survey[name]
+                for name in ("old_id", KEY, "source_bdd", "survey_date", "type_eps")
+            }
             species = len({row["codesp_euring"] for row in rows} - {None})
             birds = sum(counts) if counts else None
-            report.append({**shown, "observation_rows": len(rows), "species": species, "birds": birds})
+            report.append(
+                {**shown, "observation_rows": len(rows), "species": species, "birds": birds}
+            )
         return report

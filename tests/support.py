@@ -47,7 +47,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def form(id: int, key: str | None, site: str = "vn01", protocol: dict | None = None, **item) -> dict:
+def form(
+    id: int, key: str | None, site: str = "vn01", protocol: dict | None = None, **item
+) -> dict:
     """A landed point-count form."""
     protocol = {"protocol_name": "STOC_EPS", **(protocol or {})}
     payload = {"id_form_universal": key, "protocol": protocol, **item}
@@ -58,7 +60,10 @@ def observation(
     id: int, key: str | None, species: object = 1, count: object = 1, site: str = "vn01", **observer
 ) -> dict:
     """A landed observation with one detail."""
-    payload = {"species": {"@id": species}, "observers": [{"details": [{"count": count}], **observer}]}
+    payload = {
+        "species": {"@id": species},
+        "observers": [{"details": [{"count": count}], **observer}],
+    }
     return {"id": id, "site": site, "item": json.dumps(payload), "id_form_universal": key}
 
 
@@ -90,12 +95,9 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
-def _comparable(row: dict, columns: list[str]) -> list:
-    """The row's values, with JSON details freed of their spacing and key order."""
-    return [
-        json.dumps(json.loads(row[name]), sort_keys=True) if name == "details" and row[name] else row[name]
-        for name in columns
-    ]
+def _comparable(name: str, value: object) -> object:
+    """JSON details without their spacing and key order; any other value as it is."""
+    return json.dumps(json.loads(value), sort_keys=True) if name == "details" and value else value
 
 
 def _sort_key(values: list) -> tuple:
@@ -103,6 +105,11 @@ def _sort_key(values: list) -> tuple:
     return repr([isinstance(value, float) or value for value in values]), floats
 
 
+def _sorted_values(rows: list[dict], columns: list[str]) -> list[list]:
+    values = [[_comparable(name, row[name]) for name in columns] for row in rows]
+    return sorted(values, key=_sort_key)
+
+
 def _close(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6) or (math.isnan(a) and math.isnan(b))
@@ -113,9 +120,7 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     """Both hold the same rows, as often, in the columns that ``expected`` has."""
     actual, expected = (rows_of(r) if isinstance(r, DataFrame) else r for r in (actual, expected))
     columns = list(expected[0]) if expected else []
-    ours, theirs = (
-        sorted((_comparable(row, columns) for row in rows), key=_sort_key) for rows in (actual, expected)
-    )
+    ours, theirs = _sorted_values(actual, columns), _sorted_values(expected, columns)
     for got, wanted in zip(ours, theirs):
         assert all(map(_close, got, wanted)), f"{columns}\n   got {got}\nwanted {wanted}"
     assert len(ours) == len(theirs)

@@ -17,9 +17,11 @@ EXPECTED = {
     maintenance.stream_maintain_surveys: lambda m: m.apply_feed().survey_listing(),
     maintenance.stream_maintain_observations: lambda m: m.apply_feed().row_listing(),
     backfills.backfill_surveys: lambda m: m.backfill_forms().survey_listing(with_outcome=True),
-    backfills.backfill_observations: lambda m: m.backfill_observations("species").row_listing(False),
+    backfills.backfill_observations: (
+        lambda m: m.backfill_observations("species").row_listing(with_seq=False)
+    ),
     backfills.backfill_repeatable: (
-        lambda m: m.backfill_forms().backfill_observations("source").row_listing(False)
+        lambda m: m.backfill_forms().backfill_observations("source").row_listing(with_seq=False)
     ),
 }
 
@@ -31,7 +33,8 @@ def assert_sound_ids(rows: list[dict]) -> None:
     assert len({row["id"] for row in rows}) == len(rows)
     stored = [row for row in rows if row["old_id"] is not None]
     assert all(row["id"] == row["old_id"] for row in stored)
-    assert min(row["id"] for row in rows if row["old_id"] is None) > max(row["id"] for row in stored)
+    lowest_new = min(row["id"] for row in rows if row["old_id"] is None)
+    assert lowest_new > max(row["id"] for row in stored)
     links = {(row["id_releve"], row["form_key"]) for row in rows if "id_releve" in row}
     assert len(links) == len(dict(links))
 
@@ -43,6 +46,8 @@ def test_job_agrees_with_replay(spark, tables, job):
     assert_sound_ids(rows)
 
 
-@pytest.mark.parametrize("job", [merges.apply_changes_observations, backfills.backfill_observations])
+@pytest.mark.parametrize(
+    "job", [merges.apply_changes_observations, backfills.backfill_observations]
+)
 def test_salted_joins_give_the_same_tables(spark, awkward, as_if_huge, job):
     assert_same_rows(job(spark, awkward), EXPECTED[job](Replay(awkward)))

@@ -10,7 +10,9 @@ from dawnchorus.jobs import all_jobs
 from tests.support import assert_same_rows, query
 
 JOBS = all_jobs()
-STATED = sorted({path.stem for path in Path(dawnchorus.__file__).parent.rglob("*.sql")} - {"shared_relations"})
+STATED = sorted(
+    {path.stem for path in Path(dawnchorus.__file__).parent.rglob("*.sql")} - {"shared_relations"}
+)
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -21,13 +21,19 @@ def test_sample_links_are_real_pairs_and_as_many_as_there_are_up_to_ten(spark, t
                  AND f.site IN (SELECT name_source FROM portals)"""
         ),
     )
-    sides = [(True, "has_protocol", "obs_with_protocol_data"), (False, "hasno_protocol", "obs_without_protocol_data")]
+    sides = [
+        (True, "has_protocol", "obs_with_protocol_data"),
+        (False, "hasno_protocol", "obs_without_protocol_data"),
+    ]
     for row in rows_of(protocols.protocol_coverage(spark, tables)):
         for flag, count, sample in sides:
             links = row[sample] or []
             assert row[sample] != [] and len(links) == min(10, row[count])
-            assert Counter(links) <= Counter(pair["link"] for pair in pairs if pair["has_protocol"] is flag)
-            assert {link and link.split("=")[1].split("_")[0] for link in links} <= {row["id_prefix"]}
+            assert Counter(links) <= Counter(
+                pair["link"] for pair in pairs if pair["has_protocol"] is flag
+            )
+            prefixes = {link and link.split("=")[1].split("_")[0] for link in links}
+            assert prefixes <= {row["id_prefix"]}
 
 
 def test_forms_are_listed_by_descending_id(spark, awkward):
@@ -47,13 +53,17 @@ def test_a_preview_holds_real_rows_whatever_the_layout(spark, awkward):
 
 def test_a_payload_is_found_even_if_its_key_is_written_with_escapes(spark, tmp_path):
     forms = [form(1, "é_1"), form(2, "éx1"), form(3, "other", comment="é_1")]
-    folder = write_tables(tmp_path, forms_json=forms, observations_json=[observation(5, None), observation(6, None)])
+    folder = write_tables(
+        tmp_path, forms_json=forms, observations_json=[observation(5, None), observation(6, None)]
+    )
     found = payloads.find_payloads(spark, folder, portal="vn01", observation_id=6, form_key="é_1")
     assert_same_rows(found, [{"kind": "form", "id": 1}, {"kind": "observation", "id": 6}])
 
 
 def test_missing_and_repeated_ids_are_reported(spark, tmp_path):
-    folder = write_tables(tmp_path, stored_surveys=[{"id": 1}, {"id": 1}], grid_squares=[{"id": None}])
+    folder = write_tables(
+        tmp_path, stored_surveys=[{"id": 1}, {"id": 1}], grid_squares=[{"id": None}]
+    )
     assert sorted(integrity.check_constraints(spark, folder).collect()) == [
         ("grid_squares", None, "id", "filled"),
         ("stored_surveys", 1, "id", "unique"),
@@ -67,7 +77,9 @@ def test_the_lookups_can_be_called_from_sql(spark, tmp_path):
         stored_surveys=[{"id": 9, "source_id_universal": "k1"}],
         code_lists=[{"id": 4, "code_vn": "E1_1", "principal": "E", "libelle": "near"}],
         species_codes=[{"id": 1, "vn_id_species": 5, "code_euring": "AAA", "ref_tax": True}],
-        dem_tiles=[{"rid": 1, "tile_col": -1, "tile_row": 0, "cells": [n + 0.5 for n in range(1024)]}],
+        dem_tiles=[
+            {"rid": 1, "tile_col": -1, "tile_row": 0, "cells": [n + 0.5 for n in range(1024)]}
+        ],
     )
     register_sql_functions(spark, folder)
     expected = {
@@ -91,6 +103,8 @@ def test_an_export_has_a_folder_per_year_and_a_rerun_replaces_it(spark, awkward,
     export_survey_records(spark, sample, str(tmp_path))
     records = rows_of(export_survey_records(spark, awkward, str(tmp_path)))
     files = list(Path(table_path(spark, str(tmp_path), "survey_records")).glob("*/*.csv"))
-    assert {file.parent.name for file in files} == {f"survey_year={row['survey_year']}" for row in records}
+    assert {file.parent.name for file in files} == {
+        f"survey_year={row['survey_year']}" for row in records
+    }
     assert all(file.read_text("utf-8").startswith("id_releve,codesp_euring,") for file in files)
     assert_same_rows(read_table(spark, str(tmp_path), "survey_records"), records)

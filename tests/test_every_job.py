@@ -11,7 +11,12 @@ from dawnchorus.sources.tables import read_table
 from tests.support import write_tables
 
 JOBS = all_jobs()
-ONE_ROW_SUMMARIES = {"approx_portal_census", "detail_census", "survey_id_range", "sync_low_watermark"}
+ONE_ROW_SUMMARIES = {
+    "approx_portal_census",
+    "detail_census",
+    "survey_id_range",
+    "sync_low_watermark",
+}
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -34,7 +39,9 @@ def test_job_takes_empty_tables_and_plans_no_cross_join_or_row_udf(spark, empty,
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
     result = JOBS[name](spark, empty)
     assert len(result.collect()) == (name in ONE_ROW_SUMMARIES)
-    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join([*plans, plan_of(result)]))
+    assert not re.findall(
+        "CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join([*plans, plan_of(result)])
+    )
 
 
 @pytest.mark.parametrize(
@@ -59,9 +66,17 @@ def test_payloads_are_not_read_where_they_are_not_needed(spark, sample, capsys,
     assert "item:string" not in capsys.readouterr().out
 
 
-def test_the_command_line_passes_typed_options_and_saves_the_result(spark, sample, tmp_path, capsys):
-    main(["oldest_updates", "--input", sample, "--count", "3", "--result", str(tmp_path / "top")], spark)
+def test_the_command_line_passes_typed_options_and_saves_the_result(
+    spark, sample, tmp_path, capsys
+):
+    main(
+        ["oldest_updates", "--input", sample, "--count", "3", "--result", str(tmp_path / "top")],
+        spark,
+    )
     assert spark.read.parquet(str(tmp_path / "top")).count() == 3
-    main(["rewind_sync_markers", "--input", sample, "--output", str(tmp_path), "--to", "2020-02-03"], spark)
+    main(
+        ["rewind_sync_markers", "--input", sample, "--output", str(tmp_path), "--to", "2020-02-03"],
+        spark,
+    )
     assert "2020-02-03 00:00:00" in capsys.readouterr().out
     assert read_table(spark, str(tmp_path), "portals").select("last_ts").distinct().count() == 1

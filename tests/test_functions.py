@@ -14,15 +14,32 @@ READINGS = {
         "03": 3, " 3 ": 3, "+4": 4, "-2147483648": -(2**31), "2147483648": None, "3.0": None,
         "": None, "3\n": None, "\t3": None, "٣": None, "1e2": None, None: None,
     },
-    values.read_long: {"9223372036854775807": 2**63 - 1, "9223372036854775808": None, "0" * 30 + "7": 7},
-    values.read_number: {"1e2": 100.0, ".5": 0.5, " -3. ": -3.0, "4,5": None, "NaN": None, "1d": None},
+    values.read_long: {
+        "9223372036854775807": 2**63 - 1,
+        "9223372036854775808": None,
+        "0" * 30 + "7": 7,
+    },
+    values.read_number: {
+        "1e2": 100.0,
+        ".5": 0.5,
+        " -3. ": -3.0,
+        "4,5": None,
+        "NaN": None,
+        "1d": None,
+    },
     values.read_longitude: {"-180": -180.0, "180.0001": None, "1e999": None},
     values.read_latitude: {"89.9": 89.9, "90": None, "-90": None},
     values.read_date: {
         " 2024-02-29 ": date(2024, 2, 29), "2023-02-29": None, "2021": None, "2021-1-2": None,
         "0000-01-01": None, "2021-01-02T03": None,
     },
-    values.read_time: {"7:05": "07:05:00", " 23:59:59 ": "23:59:59", "24:00": None, "7:5": None, "": None},
+    values.read_time: {
+        "7:05": "07:05:00",
+        " 23:59:59 ": "23:59:59",
+        "24:00": None,
+        "7:5": None,
+        "": None,
+    },
     values.read_second_of_day: {"0:00": 0, "1:01:01": 3661, "noon": None},
     values.read_epoch: {
         "1549749332.000001": datetime(2019, 2, 9, 21, 55, 32, 1),
@@ -53,8 +70,15 @@ def test_epochs_can_be_shown_in_another_zone(spark):
 
 
 def test_only_ascii_case_is_ignored(spark):
-    expected = {"stoc_eps": True, "STOC-EPS": True, "STOCİEPS": True, "STOC_EPS ": False, "ſtoc_eps": False}
-    assert apply(spark, lambda text: protocols.fits_ignoring_case(text, "STOC_EPS"), expected) == expected
+    expected = {
+        "stoc_eps": True,
+        "STOC-EPS": True,
+        "STOCİEPS": True,
+        "STOC_EPS ": False,
+        "ſtoc_eps": False,
+    }
+    found = apply(spark, lambda text: protocols.fits_ignoring_case(text, "STOC_EPS"), expected)
+    assert found == expected
 
 
 def test_projection_keeps_its_origin_and_true_scale_on_the_standard_parallels(spark):
@@ -76,7 +100,15 @@ def test_polygon_with_a_hole(spark):
     measures = spark.range(1).select(geometry.area(polygon), geometry.perimeter(polygon)).first()
     assert tuple(measures) == pytest.approx((100 - 8 - 4, 32 + 32**0.5 + 8))
 
-    expected = {(1, 2): True, (3, 3): False, (2, 3): True, (8, 8): True, (9, 9): False, (0, 0): True, (-1, 0): False}
+    expected = {
+        (1, 2): True,
+        (3, 3): False,
+        (2, 3): True,
+        (8, 8): True,
+        (9, 9): False,
+        (0, 0): True,
+        (-1, 0): False,
+    }
     points = spark.createDataFrame(list(expected), "x int, y int")
     covered = points.select("x", "y", geometry.covers(polygon, F.struct("x", "y"))).collect()
     assert {(x, y): inside for x, y, inside in covered} == expected

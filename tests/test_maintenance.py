@@ -60,18 +60,24 @@ def test_the_order_of_events_decides_what_stands(spark, tmp_path):
                 "t": observation(a, key, 1, count, precision="transect"),
             }
             events.append((op, subjects[subject]))
-    species = [{"id": n, "vn_id_species": n, "code_euring": f"S{n}", "ref_tax": True} for n in (1, 2)]
+    species = [
+        {"id": n, "vn_id_species": n, "code_euring": f"S{n}", "ref_tax": True} for n in (1, 2)
+    ]
     folder = write_tables(tmp_path / "in", landing_changes=feed(*events), species_codes=species)
     apply_changes_incremental(spark, folder, str(tmp_path / "out"))
     surveys, rows = map(rows_of, read_curated(spark, str(tmp_path / "out")))
     standing = {
-        s["source_id_universal"]: (s["type_eps"], sorted(r["nombre"] for r in rows if r["id_releve"] == s["id"]))
+        s["source_id_universal"]: (
+            s["type_eps"], sorted(r["nombre"] for r in rows if r["id_releve"] == s["id"])
+        )
         for s in surveys
     }
     assert {key: standing.get(key) for key in HISTORIES} == HISTORIES
 
 
-def test_runs_may_overlap_repeat_and_crash_without_changing_the_result(spark, awkward, tmp_path, monkeypatch):
+def test_runs_may_overlap_repeat_and_crash_without_changing_the_result(
+    spark, awkward, tmp_path, monkeypatch
+):
     events = query(awkward, "FROM landing_changes ORDER BY seq")
     output = str(tmp_path / "out")
 
@@ -107,12 +113,20 @@ def test_runs_may_overlap_repeat_and_crash_without_changing_the_result(spark, aw
 
 def test_a_late_event_is_applied_and_a_deleted_id_is_not_given_out_again(spark, tmp_path):
     folder, output = write_tables(tmp_path / "in"), str(tmp_path / "out")
-    late, *others = feed(("I", form(1, "late")), ("I", form(2, "k")), ("D", form(2, "k")), ("I", form(2, "k")))
+    late, *others = feed(
+        ("I", form(1, "late")), ("I", form(2, "k")), ("D", form(2, "k")), ("I", form(2, "k"))
+    )
     ids = []
     for number, offered in enumerate([others[:1], others[:2], [late, *others]]):
         write_table(tmp_path / "feed" / f"{number}.parquet", "landing_changes", offered)
         apply_changes_incremental(spark, folder, output, feed_dir=str(tmp_path / "feed"))
-        ids.append(dict(read_table(spark, output, "stored_surveys").select("source_id_universal", "id").collect()))
+        ids.append(
+            dict(
+                read_table(spark, output, "stored_surveys").select(
+                    "source_id_universal", "id"
+                ).collect()
+            )
+        )
     assert [sorted(keys) for keys in ids] == [["k"], [], ["k", "late"]]
     assert min(ids[2].values()) > ids[0]["k"]
 
@@ -123,8 +137,12 @@ def test_an_unknown_replacement_rule_is_refused(spark, awkward):
 
 
 def test_a_cascade_writes_all_but_the_removed_surveys_and_their_rows(spark, awkward, tmp_path):
-    removed = {row.id for row in merges.cascade_form_deletes(spark, awkward, str(tmp_path)).collect()}
-    for before, after, key in zip(read_curated(spark, awkward), read_curated(spark, str(tmp_path)), ["id", "id_releve"]):
+    removed = {
+        row.id for row in merges.cascade_form_deletes(spark, awkward, str(tmp_path)).collect()
+    }
+    for before, after, key in zip(
+        read_curated(spark, awkward), read_curated(spark, str(tmp_path)), ["id", "id_releve"]
+    ):
         assert_same_rows(after, [row for row in rows_of(before) if row[key] not in removed])
 
 
@@ -133,7 +151,9 @@ def test_the_repeatable_backfill_types_surveys_and_can_be_repeated(spark, awkwar
     first = backfills.backfill_repeatable(spark, awkward, output).drop("id", "old_id", "detail_pos")
     surveys = read_table(spark, output, "stored_surveys")
     expected = Replay(awkward).backfill_forms().backfill_observations("source").surveys
-    assert_same_rows(surveys, [{name: s[name] for name in ("source_id_universal", "type_eps")} for s in expected])
+    assert_same_rows(
+        surveys, [{name: s[name] for name in ("source_id_universal", "type_eps")} for s in expected]
+    )
     assert_same_rows(backfills.backfill_repeatable(spark, [output, awkward], output), first)
     assert_same_rows(read_table(spark, output, "stored_surveys"), surveys)
 

@@ -36,7 +36,9 @@ def test_distinct_counts_are_within_five_percent(spark, rich_tables):
                   count(DISTINCT item ->> '$.observers[0]."@uid"') AS observers
            FROM observations GROUP BY ROLLUP (site)""",
     )
-    estimates = {row["site"]: row for row in rows_of(sketches.approx_portal_census(spark, rich_tables))}
+    estimates = {
+        row["site"]: row for row in rows_of(sketches.approx_portal_census(spark, rich_tables))
+    }
     assert len(estimates) == len(exact)
     for truth in exact:
         estimate = estimates[truth.pop("site")]
@@ -51,7 +53,10 @@ def test_heavy_keys_are_all_found_and_light_ones_left_out(spark, rich_tables):
                   item ->> '$.observers[0]."@uid"' AS observer FROM observations""",
     )
     exact = Counter(pair for row in landed for pair in row.items() if pair[1] is not None)
-    found = {(kind, value): n for kind, value, n in sketches.approx_heavy_keys(spark, rich_tables).collect()}
+    found = {
+        (kind, value): n
+        for kind, value, n in sketches.approx_heavy_keys(spark, rich_tables).collect()
+    }
     assert {key for key, n in exact.items() if n >= 0.01 * len(landed)} <= set(found)
     for key, estimate in found.items():
         assert abs(estimate - exact[key]) <= 0.005 * len(landed) <= exact[key]
@@ -70,14 +75,17 @@ def test_altitude_quantiles_are_within_one_percent_of_their_rank(spark, rich_tab
         n = len(values)
         assert row["surveys"] == n
         for name, q in (("p05", 0.05), ("p50", 0.5), ("p95", 0.95)):
-            assert row[name] in [v for rank, v in enumerate(values, 1) if abs(rank - q * n) <= 0.01 * n + 1]
+            assert row[name] in [
+                v for rank, v in enumerate(values, 1) if abs(rank - q * n) <= 0.01 * n + 1
+            ]
     assert not altitudes
 
 
 def fit_year_indices(folder: str, iterations: int) -> list[dict]:
     """The square by year model, fitted row by row."""
     expected = []
-    for species, rows in pd.DataFrame(query(folder, sql_for(annual_abundance))).groupby("codesp_euring"):
+    abundance = pd.DataFrame(query(folder, sql_for(annual_abundance)))
+    for species, rows in abundance.groupby("codesp_euring"):
         square = pd.factorize(rows.carre_numnat)[0]
         year, years = pd.factorize(rows.survey_year, sort=True)
         birds, b = np.bincount(year, rows.abundance), np.ones(len(years))
@@ -104,7 +112,9 @@ def test_year_index_equals_a_plain_fit(spark, tables):
 
 
 def test_year_index_is_the_same_when_fitted_over_the_cluster(spark, sample, as_if_huge):
-    assert_same_rows(trends.population_year_index(spark, sample, iterations=4), fit_year_indices(sample, 4))
+    assert_same_rows(
+        trends.population_year_index(spark, sample, iterations=4), fit_year_indices(sample, 4)
+    )
 
 
 def test_indicator_is_the_geometric_mean_and_ignores_late_entrants_level(spark):
@@ -113,9 +123,13 @@ def test_indicator_is_the_geometric_mean_and_ignores_late_entrants_level(spark):
     series = [(name, 2010 + n, rate**n) for name, rate in growth.items() for n in range(8)]
     series[3] = ("fast", 2013, 0.0)
     series += [("late", 2014 + n, 50 * mean_growth**n) for n in range(4)]
-    indices = spark.createDataFrame(series, "codesp_euring string, survey_year int, year_index double")
+    indices = spark.createDataFrame(
+        series, "codesp_euring string, survey_year int, year_index double"
+    )
     guilds = indices.selectExpr("codesp_euring", "'wood' AS guild").distinct()
-    rows = sorted(rows_of(trends.combine_indices(indices, guilds, 2, 200)), key=lambda r: r["survey_year"])
+    rows = sorted(
+        rows_of(trends.combine_indices(indices, guilds, 2, 200)), key=lambda r: r["survey_year"]
+    )
     expected = [mean_growth**n for n in range(8)]
     assert [row["indicator"] for row in rows] == pytest.approx(expected)
     assert [row["smoothed"] for row in rows] == pytest.approx(expected)
@@ -134,7 +148,12 @@ def test_every_species_counts_in_one_guild_and_in_the_whole(spark, tables):
 
 
 def test_detection_scale_maximises_the_likelihood(spark, tmp_path):
-    counts = {"mixed": [10, 30, 8, 1], "near": [500, 1, 0, 0], "far": [0, 0, 1, 400], "middle": [0, 3, 0, 0]}
+    counts = {
+        "mixed": [10, 30, 8, 1],
+        "near": [500, 1, 0, 0],
+        "far": [0, 0, 1, 400],
+        "middle": [0, 3, 0, 0],
+    }
     flat = {"first": [4, 0, 0, 0], "last": [0, 0, 0, 2]}
     rows = [
         {"codesp_euring": species, "nombre": 7, "distance": label}
@@ -186,12 +205,17 @@ def test_occupancy_model_recovers_the_rates_of_a_simulation(spark, tmp_path):
                 place = {"carre_numnat": point // 10, "point_num": point % 10}
                 surveys.append({"id": len(surveys), "survey_date": date(year, 5, day), **place})
                 if is_occupied and draw.random() < 0.45:
-                    rows.append({"id_releve": surveys[-1]["id"], "codesp_euring": "AAA", "nombre": 1})
+                    rows.append(
+                        {"id_releve": surveys[-1]["id"], "codesp_euring": "AAA", "nombre": 1}
+                    )
         occupied = draw.random(3000) < np.where(occupied, 1 - 0.3, 0.15)
     folder = write_tables(tmp_path, stored_surveys=surveys, stored_observations=rows)
-    fitted = sorted(rows_of(occupancy_dynamics_model(spark, folder)), key=lambda row: row["survey_year"])
+    fitted = sorted(
+        rows_of(occupancy_dynamics_model(spark, folder)), key=lambda row: row["survey_year"]
+    )
 
-    assert {row["survey_year"]: row["occupancy"] for row in fitted} == pytest.approx(truth, abs=0.03)
+    estimates = {row["survey_year"]: row["occupancy"] for row in fitted}
+    assert estimates == pytest.approx(truth, abs=0.03)
     assert all(row["naive_occupancy"] < row["occupancy"] - 0.04 for row in fitted)
     assert fitted[0]["detection"] == pytest.approx(0.45, abs=0.02)
     assert fitted[0]["colonisation"] is None and fitted[0]["extinction"] is None
@@ -226,7 +250,11 @@ def test_presence_model_beats_the_training_frequencies(spark, sample):
     scored = rows_of(predictions.species_presence_model(spark, sample))
     assert_same_rows(
         scored,
-        [{**s, "codesp_euring": code, "present": (s["id"], code) in found} for s in later for code in share],
+        [
+            {**s, "codesp_euring": code, "present": (s["id"], code) in found}
+            for s in later
+            for code in share
+        ],
     )
 
     def log_loss(chances: list[float]) -> float:
@@ -249,10 +277,14 @@ def test_presence_model_does_not_see_the_birds_it_predicts(spark, awkward):
 
 def test_habitat_suggestions_beat_the_commonest_class(spark, sample):
     surveys = shared(sample, "SELECT DISTINCT id, p_milieu, survey_date FROM detections")
-    training = [s for s in surveys if s["p_milieu"] is not None and (s["survey_date"] or CUTOFF) < CUTOFF]
+    training = [
+        s for s in surveys if s["p_milieu"] is not None and (s["survey_date"] or CUTOFF) < CUTOFF
+    ]
     classes = Counter(survey["p_milieu"] for survey in training)
     scored = rows_of(predictions.impute_habitat_class(spark, sample))
-    assert_same_rows(scored, [{"id": s["id"], "p_milieu": s["p_milieu"]} for s in surveys if s not in training])
+    assert_same_rows(
+        scored, [{"id": s["id"], "p_milieu": s["p_milieu"]} for s in surveys if s not in training]
+    )
     assert all(row["predicted_milieu"] in classes and 0 <= row["confidence"] <= 1 for row in scored)
     right = sum(row["predicted_milieu"] == row["p_milieu"] for row in scored)
     assert right > sum(row["p_milieu"] == classes.most_common(1)[0][0] for row in scored)
@@ -260,7 +292,9 @@ def test_habitat_suggestions_beat_the_commonest_class(spark, sample):
 
 def test_habitat_suggestions_need_training_and_cope_with_unseen_species(spark, tmp_path):
     early = {"survey_date": date(2015, 5, 1)}
-    surveys = [{"id": n, "p_milieu": name, **early} for n, name in enumerate(["A", "A", "B", None, None])]
+    surveys = [
+        {"id": n, "p_milieu": name, **early} for n, name in enumerate(["A", "A", "B", None, None])
+    ]
     codes = ["AAA", "AAA", "BBB", "BBB", "NEW"]
     rows = [{"id_releve": n, "codesp_euring": code, "nombre": 1} for n, code in enumerate(codes)]
     folder = write_tables(tmp_path, stored_surveys=surveys, stored_observations=rows)
@@ -276,11 +310,16 @@ def test_similar_squares_come_close_to_the_true_best(spark, rich_tables, block_s
     for row in shared(rich_tables, "SELECT DISTINCT carre_numnat, codesp_euring FROM detections"):
         species[row["carre_numnat"]].add(row["codesp_euring"])
     del species[None]
-    exact = {a: {b: len(x & y) / len(x | y) for b, y in species.items() if b != a} for a, x in species.items()}
+    exact = {
+        a: {b: len(x & y) / len(x | y) for b, y in species.items() if b != a}
+        for a, x in species.items()
+    }
     best = sum(sum(sorted(others.values())[-5:]) for others in exact.values())
 
     matches = defaultdict(list)
-    for square, rank, other, jaccard in sorted(similarity.similar_squares(spark, rich_tables, block_size=block_size).collect()):
+    for square, rank, other, jaccard in sorted(
+        similarity.similar_squares(spark, rich_tables, block_size=block_size).collect()
+    ):
         assert jaccard == exact[square][other] > 0
         matches[square].append((-jaccard, other))
         assert rank == len(matches[square]) <= 5
@@ -298,7 +337,9 @@ def test_communities_are_a_good_k_means_grouping(spark, rich_tables):
            LEFT JOIN detections USING (carre_numnat)
            WHERE carre_numnat IS NOT NULL GROUP BY carre_numnat, species, surveys""",
     )
-    profiles = pd.DataFrame(shares).pivot(index="carre_numnat", columns="species", values="share").fillna(0)
+    profiles = pd.DataFrame(shares).pivot(
+        index="carre_numnat", columns="species", values="share"
+    ).fillna(0)
     result = pd.DataFrame(rows_of(similarity.square_community_clusters(spark, rich_tables)))
     result = result.set_index("carre_numnat").sort_index()
     assert result.surveys.to_dict() == {row["carre_numnat"]: row["surveys"] for row in shares}

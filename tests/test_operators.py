@@ -38,12 +38,12 @@ def test_salted_join_gives_no_task_the_whole_hot_key(spark, skewed, as_if_huge):
     assert max(row["count"] for row in per_task) < 6000 / 6
 
 
-def test_a_lookup_is_broadcast_only_within_the_threshold(spark, skewed):
+def test_a_lookup_is_broadcast_only_within_the_threshold(spark, skewed, capsys):
     lookup = spark.range(20_000).toDF("key")
     for threshold, expected in (("10MB", True), ("1KB", False)):
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-            plan = lookup_join(skewed, lookup, "key")._jdf.queryExecution().executedPlan().toString()
-        assert ("BroadcastExchange" in plan) == expected
+            lookup_join(skewed, lookup, "key").explain()
+        assert ("BroadcastExchange" in capsys.readouterr().out) == expected
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -59,7 +59,12 @@ def test_walking_groups_in_slices_equals_plain_windows(spark, skewed, keys):
     )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         walked = walk_groups(rows, keys, ["id"], counted=even)
-    assert_same_rows(walked.selectExpr("*", "previous.id before", "following.id after").drop("previous", "following"), expected)
+    assert_same_rows(
+        walked.selectExpr("*", "previous.id before", "following.id after").drop(
+            "previous", "following"
+        ),
+        expected,
+    )
 
 
 def test_new_ids_are_unique_and_do_not_depend_on_the_layout(spark):
@@ -89,7 +94,10 @@ def plain_clusters(ids, links, name: str) -> list[dict]:
         if cluster[a] is not cluster[b]:
             merged = cluster[a] | cluster[b]
             cluster.update(dict.fromkeys(merged, merged))
-    return [{name: id, "cluster_id": min(found), "cluster_size": len(found)} for id, found in cluster.items()]
+    return [
+        {name: id, "cluster_id": min(found), "cluster_size": len(found)}
+        for id, found in cluster.items()
+    ]
 
 
 def test_components_of_chains_stars_and_loners_over_many_tasks(spark, as_if_huge):
@@ -104,7 +112,10 @@ def test_components_of_chains_stars_and_loners_over_many_tasks(spark, as_if_huge
 def test_nearby_clusters_equal_those_from_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(proximity, "FEW_POINTS", 3)
     draw = random.Random(5)
-    scattered = [(0, draw.uniform(-400, 400), draw.uniform(-400, 400), draw.randrange(4000)) for _ in range(500)]
+    scattered = [
+        (0, draw.uniform(-400, 400), draw.uniform(-400, 400), draw.randrange(4000))
+        for _ in range(500)
+    ]
     # Two crowded diagonal lines: on day 1 just out of each other's reach, on day 2 just within it.
     lines = [
         (day, along + side * gap / math.sqrt(2), along - side * gap / math.sqrt(2), 0)
@@ -119,9 +130,13 @@ def test_nearby_clusters_equal_those_from_all_pairs(spark, monkeypatch):
         for (i, a), (j, b) in combinations(points.items(), 2)
         if a[0] == b[0] and abs(a[3] - b[3]) <= 600 and math.dist(a[1:3], b[1:3]) <= 50
     ]
-    unusable = [(-1, None, 0.0, 0.0, 0), (-2, 3, math.nan, 0.0, 0), (-3, 3, 0.0, math.inf, 0), (-4, 3, 0.0, 0.0, None)]
-    frame = spark.createDataFrame(
-        [(id, *point) for id, point in points.items()] + unusable, "id bigint, day int, x double, y double, t int"
-    )
+    unusable = [
+        (-1, None, 0.0, 0.0, 0),
+        (-2, 3, math.nan, 0.0, 0),
+        (-3, 3, 0.0, math.inf, 0),
+        (-4, 3, 0.0, 0.0, None),
+    ]
+    rows = [(id, *point) for id, point in points.items()] + unusable
+    frame = spark.createDataFrame(rows, "id bigint, day int, x double, y double, t int")
     clustered = proximity.cluster_nearby(frame, ["day"], {("x", "y"): 50, ("t",): 600})
     assert_same_rows(clustered, plain_clusters(points, links, "id"))

@@ -31,7 +31,9 @@ def test_a_failed_write_publishes_none_of_the_tables(spark, tmp_path):
     with Release(spark, folder) as release:
         release.write("first", spark.range(1))
     with pytest.raises(Exception, match="broken"), Release(spark, folder) as release:
-        release.start_writing("second", spark.range(1).selectExpr("int(raise_error('broken')) AS id"))
+        release.start_writing(
+            "second", spark.range(1).selectExpr("int(raise_error('broken')) AS id")
+        )
         release.write("first", spark.range(2))
     assert read_table(spark, folder, "first").count() == 1
     with pytest.raises(FileNotFoundError):
@@ -67,12 +69,21 @@ def test_a_scope_frees_only_what_was_staged_in_it(spark):
 
 def test_the_first_source_that_holds_a_table_provides_it(spark, sample):
     own = {"portals": spark.createDataFrame([("mine",)], "name_source string")}
-    assert_same_rows(read_table(spark, [own, sample], "portals"), [{"name_source": "mine", "last_ts": None}])
-    assert_same_rows(read_table(spark, [own, sample], "code_lists"), read_table(spark, sample, "code_lists"))
+    assert_same_rows(
+        read_table(spark, [own, sample], "portals"), [{"name_source": "mine", "last_ts": None}]
+    )
+    assert_same_rows(
+        read_table(spark, [own, sample], "code_lists"), read_table(spark, sample, "code_lists")
+    )
 
 
 def test_a_dictionary_can_be_kept_as_csv(spark, tmp_path):
     header = "id,code_euring,num_euring,taxref_cd_nom,vn_id_species,ref_tax"
-    (tmp_path / "species_codes.csv").write_text(f'{header}\n1,"É,""A""",,3,4,true\n2,"",,,,\n', "utf-8")
-    expected = [{"id": 1, "code_euring": 'É,"A"', "ref_tax": True}, {"id": 2, "code_euring": "", "ref_tax": None}]
+    (tmp_path / "species_codes.csv").write_text(
+        f'{header}\n1,"É,""A""",,3,4,true\n2,"",,,,\n', "utf-8"
+    )
+    expected = [
+        {"id": 1, "code_euring": 'É,"A"', "ref_tax": True},
+        {"id": 2, "code_euring": "", "ref_tax": None},
+    ]
     assert_same_rows(read_table(spark, str(tmp_path), "species_codes"), expected)

@@ -29,7 +29,9 @@ def test_monitors_do_not_depend_on_batches_order_or_repeats(spark, awkward, tmp_
     assert_same_rows(result, query(awkward, sql_for(job)))
 
 
-def test_rejected_events_keep_their_payload_and_reasons_in_their_own_folder(spark, awkward, tmp_path):
+def test_rejected_events_keep_their_payload_and_reasons_in_their_own_folder(
+    spark, awkward, tmp_path
+):
     triage.stream_triage_changes(spark, awkward, str(tmp_path))
     folders = {path.name for path in (tmp_path / "triaged").glob("route=*")}
     assert folders == {"route=accepted", "route=ignored", "route=rejected"}
