@@ -96,6 +96,16 @@ def perimeter(polygon: Column) -> Column:
     return array_sum(F.flatten(F.transform(polygon, lambda ring: _per_edge(ring, distance))))
 
 
+def bounds(points: Column) -> dict[str, Column]:
+    """The bounding box of an array of points, as four named columns."""
+    return {
+        "x_min": F.array_min(points["x"]),
+        "y_min": F.array_min(points["y"]),
+        "x_max": F.array_max(points["x"]),
+        "y_max": F.array_max(points["y"]),
+    }
+
+
 def covers(polygon: Column, position: Column) -> Column:
     """Whether a point lies on any ring, or inside the outline and in none of the holes."""
     x, y = position["x"], position["y"]

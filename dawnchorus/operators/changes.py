@@ -30,7 +30,7 @@ def of_kind(changes: DataFrame, kind: str) -> DataFrame:
 
 def each_once(changes: DataFrame) -> DataFrame:
     """Events without their repeated deliveries. Works on streams too."""
-    return spread(changes, "seq").dropDuplicates(["seq"])
+    return spread(changes).dropDuplicates(["seq"])
 
 
 def _triage_kind(changes: DataFrame, kind: str) -> DataFrame:

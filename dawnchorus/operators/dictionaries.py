@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dawnchorus.functions.values import constant
 from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.ordering import keep_first
-from dawnchorus.operators.sizing import stage_if_large
+from dawnchorus.operators.sizing import collect_if_few, stage_if_large
 
 # Spark searches a map from the front, so beyond this size joins are quicker.
 _MOST_INLINE_ENTRIES = 500
@@ -32,13 +32,12 @@ def translate(
     For several columns a short dictionary goes into the plan as one map, instead of a join each.
     """
     entries = stage_if_large(code_entries(code_lists, field))
-    if len(columns) > 1:
-        listed = dict(entries.limit(_MOST_INLINE_ENTRIES + 1).collect())
-        if len(listed) <= _MOST_INLINE_ENTRIES:
-            meanings = constant(listed, "map<string, string>")
-            found = F.transform(F.array(*columns), lambda code: F.try_element_at(meanings, code))
-            each = {column: F.expr(f"_found[{index}]") for index, column in enumerate(columns)}
-            return rows.withColumn("_found", found).withColumns(each).drop("_found")
+    listed = collect_if_few(entries, _MOST_INLINE_ENTRIES) if len(columns) > 1 else None
+    if listed is not None:
+        meanings = constant(dict(listed), "map<string, string>")
+        found = F.transform(F.array(*columns), lambda code: F.try_element_at(meanings, code))
+        each = {column: F.expr(f"_found[{index}]") for index, column in enumerate(columns)}
+        return rows.withColumn("_found", found).withColumns(each).drop("_found")
     for column in columns:
         joined = lookup_join(rows, entries.toDF(column, "_translated"), column)
         rows = joined.drop(column).withColumnRenamed("_translated", column)

@@ -50,7 +50,7 @@ FORM_COLUMNS = ["protocol_name", "site_code", *_TYPED, "has_transport", *SLOTS]
 
 def form_values(forms: DataFrame, *names: str) -> DataFrame:
     """Landed forms with the named ``PATHS`` added as untouched text."""
-    return extract_values(spread(forms, "site", "id"), {name: PATHS[name] for name in names})
+    return extract_values(spread(forms), {name: PATHS[name] for name in names})
 
 
 def with_position(forms: DataFrame, *names: str) -> DataFrame:
@@ -88,7 +88,7 @@ def parse_forms(rows: DataFrame) -> DataFrame:
 
 def survey_forms(forms: DataFrame, protocols: str = SURVEY_PROTOCOLS) -> DataFrame:
     """The landed forms whose protocol fits a pattern, parsed, valid or not."""
-    return parse_forms(spread(forms, "site", "id")).where(fits("protocol_name", protocols))
+    return parse_forms(spread(forms)).where(fits("protocol_name", protocols))
 
 
 def valid_survey_forms(forms: DataFrame) -> DataFrame:

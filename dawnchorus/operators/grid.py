@@ -26,18 +26,6 @@ def with_status(squares: DataFrame) -> DataFrame:
     return lookup_join(squares, owners, "numnat").select(*squares.columns, status.alias("status"))
 
 
-def bounds(polygon: Column) -> dict[str, Column]:
-    """The bounding box of a polygon's outline."""
-    outline = F.get(polygon, 0)
-    xs, ys = outline["x"], outline["y"]
-    return {
-        "x_min": F.array_min(xs),
-        "y_min": F.array_min(ys),
-        "x_max": F.array_max(xs),
-        "y_max": F.array_max(ys),
-    }
-
-
 def covering_squares(points: DataFrame, squares: DataFrame) -> DataFrame:
     """One row per point (``geom``) and ``numnat`` of a sound square that covers it.
 
@@ -49,7 +37,8 @@ def covering_squares(points: DataFrame, squares: DataFrame) -> DataFrame:
     def bucket(coordinate: str) -> Column:
         return F.floor(F.col(coordinate) / F.pow(2, "level"))
 
-    boxed = squares.selectExpr("numnat", "geom AS polygon").withColumns(bounds(F.col("polygon")))
+    box = geometry.bounds(F.flatten("polygon"))
+    boxed = squares.selectExpr("numnat", "geom AS polygon").withColumns(box)
     extent = F.expr("greatest(x_max - x_min, y_max - y_min, 1)")
     filed = stage(
         boxed.where(extent < float("inf"))

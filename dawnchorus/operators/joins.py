@@ -11,6 +11,7 @@ HOT_KEY_ROWS = 20_000
 # A key that is not among the 1,000 largest holds under 0.1% of the rows and joins unsalted.
 _MOST_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_SALTS_PER_TASK = 4
 
 
 def lookup_join(
@@ -36,9 +37,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -
     if not hot:
         return rows.join(lookup, keys, how)
     is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot)
-    salts = shuffle_partitions(rows.sparkSession)
-    # The input partition as salt parts even identical rows, and a retried task repeats it.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    # Nothing random goes into the salt, so a retried task sends each row the same way again.
+    # The input partition parts even rows that are copies of each other.
+    identity = [name for name in ("seq", "id") if name in rows.columns]
+    drawn = F.pmod(F.xxhash64(F.spark_partition_id(), *identity), F.lit(salts)).cast("int")
+    salt = F.when(is_hot, drawn).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted, copied = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -41,7 +41,7 @@ OBSERVATION_COLUMNS = [
 
 def observation_values(observations: DataFrame, *names: str) -> DataFrame:
     """Landed observations with the named ``PATHS`` added as untouched text."""
-    return extract_values(spread(observations, "site", "id"), {name: PATHS[name] for name in names})
+    return extract_values(spread(observations), {name: PATHS[name] for name in names})
 
 
 def on_forms(observations: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def total_count() -> Column:
 
 def form_observations(observations: DataFrame) -> DataFrame:
     """The landed observations that belong to a form, parsed, valid or not."""
-    return parse_observations(spread(on_forms(observations), "site", "id"))
+    return parse_observations(spread(on_forms(observations)))
 
 
 def with_protocol_presence(observations: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def with_protocol_presence(observations: DataFrame) -> DataFrame:
     present = F.isnotnull("protocol") | is_json_null("item", paths["protocol"])
     has_observer = F.isnotnull("id_universal") | F.isnotnull(json_value("item", _OBSERVER))
     return (
-        extract_values(spread(observations, "site", "id"), paths)
+        extract_values(spread(observations), paths)
         .withColumn("has_protocol", F.when(present, True).when(has_observer, False))
         .drop("protocol")
     )

@@ -7,7 +7,8 @@ cells and asked again, until none is left (after Gan and Tao 2015, DBSCAN revisi
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -42,77 +43,80 @@ class _Grid:
         }
 
     def cell(self, depth: int) -> Column:
+        """A point's cell after ``depth`` cuts, as one index per axis."""
         sides = ((axis, side / _CUTS**depth) for axis, side in self.side.items())
         return F.array(*(F.floor(F.col(axis) / side) for axis, side in sides))
 
     def summary(self) -> Column:
         """Aggregate of a cell's points: their number, their bounding box and one as a witness."""
-        picks = {"low": "min({})", "high": "max({})", "witness": "min_by({}, id)"}
-        corners = (
-            f"struct({', '.join(f'{pick.format(axis)} AS {axis}' for axis in self.side)}) AS {name}"
-            for name, pick in picks.items()
-        )
-        return F.expr(f"struct(count(*) AS size, {', '.join(corners)})")
-
-    def _within(self, gap: Callable[[str], str]) -> str:
-        return " AND ".join(
-            f"{' + '.join(f'pow({gap(axis)}, 2)' for axis in axes)} <= {radius * radius}"
-            for axes, radius in self.reach.items()
-        )
+        fields = ["count(*) AS size"]
+        for axis in self.side:
+            fields += [f"min({axis}) AS low_{axis}", f"max({axis}) AS high_{axis}"]
+            fields += [f"min_by({axis}, id) AS witness_{axis}"]
+        return F.expr(f"struct({', '.join(fields)}) AS summary")
+
+    def _in_reach(self, gap: str) -> Column:
+        """Whether the gaps along the axes, given as SQL about ``{axis}``, keep to every radius."""
+        tests = []
+        for axes, radius in self.reach.items():
+            squares = [f"pow({gap.format(axis=axis)}, 2)" for axis in axes]
+            tests.append(f"{' + '.join(squares)} <= {radius * radius}")
+        return F.expr(" AND ".join(tests))
 
     def compare(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of cells that may be linked, and whether they are known to be ``linked``."""
-        boxes = self._within(
-            lambda axis: f"greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0)"
-        )
-        witnesses = self._within(lambda axis: f"a.witness.{axis} - b.witness.{axis}")
-        return pairs.where(boxes).selectExpr(
-            "* EXCEPT (a, b)", "a.size AS a_size", "b.size AS b_size", f"{witnesses} AS linked"
-        )
+        """The pairs of summaries (a, b) that may be linked, and which are surely ``linked``."""
+        boxes = "greatest(a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis}, 0)"
+        verdict = {
+            "a_size": F.col("a.size"),
+            "b_size": F.col("b.size"),
+            "linked": self._in_reach("a.witness_{axis} - b.witness_{axis}"),
+        }
+        return pairs.where(self._in_reach(boxes)).withColumns(verdict).drop("a", "b")
 
     def neighbours(self, cells: DataFrame, within: Sequence[str]) -> DataFrame:
         """Pairs of cells that share a block, each cell also visiting the blocks in its reach."""
-        a, b = (
-            cells.selectExpr(*within, f"node {end}_node", f"cell {end}_cell", f"summary {end}")
-            for end in "ab"
-        )
+        a = cells.selectExpr(*within, "node AS a_node", "cell AS a_cell", "summary AS a")
+        b = cells.selectExpr(*within, "node AS b_node", "cell AS b_cell", "summary AS b")
         for axis, side in self.side.items():
             block, radius = side * _BLOCK_CELLS, self.radius[axis]
-            first = f"floor((b.low.{axis} - {radius}) / {block}d)"
-            last = f"floor((b.high.{axis} + {radius}) / {block}d)"
-            a = a.selectExpr("*", f"floor(a.low.{axis} / {block}d) AS block_{axis}")
+            first = f"floor((b.low_{axis} - {radius}) / {block}d)"
+            last = f"floor((b.high_{axis} + {radius}) / {block}d)"
+            a = a.selectExpr("*", f"floor(a.low_{axis} / {block}d) AS block_{axis}")
             b = b.selectExpr("*", f"explode(sequence({first}, {last})) AS block_{axis}")
         blocks = [*within, *(f"block_{axis}" for axis in self.side)]
         return a.join(b, blocks).where("a_node < b_node")
 
+    def cut(
+        self, pairs: DataFrame, points: DataFrame, within: Sequence[str], depth: int
+    ) -> DataFrame:
+        """For compared pairs of cells of the given depth, the pairs of their parts."""
+        undecided = pairs.selectExpr(
+            *within,
+            "stack(2, a_node, a_cell, a_size, b_node, b_cell, b_size) AS (node, cell, size)",
+        ).distinct()
+        # An earlier cut may have made a point a cell by itself, so it answers to both names.
+        by_itself = F.array_append(self.cell(0), F.col("id"))
+        placed = points.withColumn("cell", F.explode(F.array(self.cell(depth), by_itself)))
+        part = F.when(F.col("size") <= FEW_POINTS, by_itself).otherwise(self.cell(depth + 1))
+        members = lookup_join(placed, undecided, [*within, "cell"], "inner")
+        parts = stage(members.groupBy("node", "cell", part.alias("part")).agg(self.summary()))
+        for end in "ab":
+            node, cell = f"{end}_node", f"{end}_cell"
+            pairs = lookup_join(pairs, parts.toDF(node, cell, "part", end), [node, cell], "inner")
+            pairs = pairs.drop(cell, f"{end}_size").withColumnRenamed("part", cell)
+        return pairs
+
 
 def _links(points: DataFrame, cells: DataFrame, within: Sequence[str], grid: _Grid) -> DataFrame:
     """The pairs of nodes with a point of one near a point of the other."""
-    ends, links, candidates = ["a_node", "b_node"], None, grid.neighbours(cells, within)
-    for depth in count(1):
+    ends, links, candidates = ["a_node", "b_node"], [], grid.neighbours(cells, within)
+    for depth in count():
         compared = stage(grid.compare(candidates))
-        found = compared.where("linked").select(*ends).distinct()
-        links = found if links is None else links.union(found)
-        unlinked = compared.where("NOT linked").drop("linked")
-        candidates = lookup_join(unlinked, found, ends, "left_anti")
-        if candidates.isEmpty():
-            return links
-        undecided = candidates.selectExpr(
-            *within,
-            "stack(2, a_node, a_cell, a_size, b_node, b_cell, b_size) AS (node, cell, size)"
-        )
-        placed = points.withColumn("cell", grid.cell(depth - 1))
-        part = F.when(F.col("size") <= FEW_POINTS, F.array("id")).otherwise(grid.cell(depth))
-        parts = stage(
-            lookup_join(placed, undecided.distinct(), [*within, "cell"], "inner")
-            .groupBy("node", "cell", part.alias("part"))
-            .agg(grid.summary().alias("summary"))
-        )
-        for end in "ab":
-            node, cell = f"{end}_node", f"{end}_cell"
-            own_parts = parts.toDF(node, cell, "part", end)
-            cut = lookup_join(candidates, own_parts, [node, cell], "inner")
-            candidates = cut.drop(cell, f"{end}_size").withColumnRenamed("part", cell)
+        links.append(compared.where("linked").select(*ends).distinct())
+        undecided = lookup_join(compared.where("NOT linked"), links[-1], ends, "left_anti")
+        if undecided.isEmpty():
+            return reduce(DataFrame.union, links)
+        candidates = grid.cut(undecided, points, within, depth)
 
 
 def cluster_nearby(points: DataFrame, within: Sequence[str], reach: Reach) -> DataFrame:
@@ -125,9 +129,7 @@ def cluster_nearby(points: DataFrame, within: Sequence[str], reach: Reach) -> Da
     grid, home = _Grid(reach), [*within, "cell"]
     usable = " AND ".join(f"abs({axis}) < {_LARGEST_COORDINATE}" for axis in grid.side)
     placed = points.dropna(subset=list(within)).where(usable).withColumn("cell", grid.cell(0))
-    summaries = placed.groupBy(*home).agg(
-        F.min("id").alias("first_id"), grid.summary().alias("summary")
-    )
+    summaries = placed.groupBy(*home).agg(F.min("id").alias("first_id"), grid.summary())
     # Staging fixes the node numbers before anything refers to them.
     cells = stage(summaries.withColumn("node", F.monotonically_increasing_id()))
     nodes = cells.selectExpr(*home, "node", "first_id", "summary.size AS members")

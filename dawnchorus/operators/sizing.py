@@ -26,20 +26,27 @@ def stage_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_plain_scan(rows) or fits_broadcast(rows) else stage(rows)
 
 
-def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Share payloads out among the cores if their files are too small for the scan to do so."""
     if rows.isStreaming:
         return rows
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     splits = size // _SMALLEST_SPLIT_BYTES + 1
-    return rows.repartition(tasks, *unique_key) if tasks > 2 * splits else rows
+    even_key = "seq" if "seq" in rows.columns else "id"
+    return rows.repartition(tasks, even_key) if tasks > 2 * splits else rows
+
+
+def collect_if_few(rows: DataFrame, limit: int) -> list[Row] | None:
+    """The rows if there are at most ``limit``, else None. Never fetches more than one beyond."""
+    fetched = rows.limit(limit + 1).collect()
+    return fetched if len(fetched) <= limit else None
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a list that is short by nature, such as years or species; fail if it is not."""
-    fetched = rows.limit(limit + 1).collect()
-    if len(fetched) > limit:
+    fetched = collect_if_few(rows, limit)
+    if fetched is None:
         raise ValueError(f"Expected at most {limit} {what}")
     return fetched
 

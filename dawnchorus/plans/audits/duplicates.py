@@ -10,10 +10,12 @@ from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.observations import observation_values
 from dawnchorus.operators.observers import accounts
 from dawnchorus.operators.proximity import cluster_nearby
-from dawnchorus.operators.sizing import stage_if_large
+from dawnchorus.operators.sizing import collect_if_few, stage_if_large
 from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs, read_curated, read_table
 
+_MOST_PUSHED_IDS = 1_000
+
 
 def duplicate_form_drilldown(
     spark: SparkSession,
@@ -36,6 +38,10 @@ def duplicate_form_drilldown(
         .where(F.col("survey_date").between(first_day, last_day) & fits("source_bdd", sources))
         .selectExpr("id AS id_releve", *shown, "source_bdd")
     )
+    ids = collect_if_few(visits.select("id_releve"), _MOST_PUSHED_IDS)
+    if ids is not None:
+        # Spelt out as a filter, the ids let the scan skip nearly all of the observation table.
+        rows = rows.where(F.col("id_releve").isin([row.id_releve for row in ids]))
     crosswalk = read_table(spark, input_dir, "species_codes")
     preferred = crosswalk.where("ref_tax").selectExpr("code_euring AS codesp_euring")
     noted = lookup_join(rows.select("id_releve", "codesp_euring"), visits, "id_releve", "inner")

@@ -1,6 +1,6 @@
 """Which species live where, and with which others."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,9 @@ from dawnchorus.operators.proximity import cluster_nearby
 from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs, read_curated, read_table
 
+# A batch with more species is halved, so that its matrices stay small.
+_MATRIX_SPECIES = 2_000
+
 
 def square_diversity(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Richness and Shannon diversity per square and year, and turnover since its year before."""
@@ -71,9 +74,13 @@ def species_habitat_frequency(spark: SparkSession, input_dir: Inputs) -> DataFra
     )
 
 
-def _count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_together(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each batch of species lists, the non-zero upper triangle of its Gram matrix."""
     for batch in batches:
+        distinct = pc.count_distinct(pc.list_flatten(batch["species"])).as_py()
+        if distinct > _MATRIX_SPECIES and len(batch) > 1:
+            yield from _count_together([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+            continue
         codes, present = presence_matrix(batch["species"])
         together = np.triu(present.T @ present)
         a, b = np.nonzero(together)

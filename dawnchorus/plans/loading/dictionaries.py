@@ -66,7 +66,7 @@ def load_grid_squares(
     measures = {
         "measured_area": geometry.area(polygon),
         "measured_perimeter": geometry.perimeter(polygon),
-        **grid.bounds(polygon),
+        **geometry.bounds(F.get(polygon, 0)),
     }
     sound = F.col("status") == grid.SOUND
     squares = stage_if_large(grid.with_status(read_table(spark, input_dir, "grid_squares")))

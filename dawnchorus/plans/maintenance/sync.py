@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dawnchorus.functions.values import epoch_to_timestamp, is_epoch, timestamp_to_epoch, wall_time
 from dawnchorus.operators.joins import lookup_join
+from dawnchorus.operators.sizing import collect_if_few
 from dawnchorus.sources.releases import Release
 from dawnchorus.sources.tables import Inputs, read_table, read_tables
 
@@ -64,8 +65,8 @@ def _edited_since(landed: DataFrame, markers: DataFrame) -> DataFrame:
     """The observations edited after their portal's marker, or at any time if that is null."""
     epoch = timestamp_to_epoch(F.col("last_ts"))
     limits = markers.select("name_source", epoch).toDF("site", "since")
-    listed = limits.limit(_MOST_PUSHED_MARKERS + 1).collect()
-    if len(listed) <= _MOST_PUSHED_MARKERS:
+    listed = collect_if_few(limits, _MOST_PUSHED_MARKERS)
+    if listed is not None:
         # Spelt out as a filter, the markers let the scan skip files that hold nothing new.
         due = F.lit(False)
         for site, since in listed:

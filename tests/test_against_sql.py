@@ -7,6 +7,7 @@ import pytest
 import dawnchorus
 from dawnchorus.crosscheck import sql_for
 from dawnchorus.jobs import all_jobs
+from dawnchorus.plans.ecology import communities
 from tests.support import assert_same_rows, query
 
 JOBS = all_jobs()
@@ -27,3 +28,9 @@ def test_job_agrees_with_its_sql(spark, tables, name):
 )
 def test_salted_joins_give_the_same_rows(spark, awkward, as_if_huge, name):
     assert_same_rows(JOBS[name](spark, awkward), query(awkward, sql_for(JOBS[name])))
+
+
+def test_halving_the_batches_gives_the_same_cooccurrence(spark, awkward, monkeypatch):
+    monkeypatch.setattr(communities, "_MATRIX_SPECIES", 4)
+    job = communities.species_cooccurrence
+    assert_same_rows(job(spark, awkward), query(awkward, sql_for(job)))

@@ -1,5 +1,6 @@
 """What the cross-check statements cannot say about the reports."""
 
+import math
 from collections import Counter
 from pathlib import Path
 
@@ -70,6 +71,21 @@ def test_missing_and_repeated_ids_are_reported(spark, tmp_path):
     ]
 
 
+def test_a_point_on_a_stray_ring_is_covered_and_endless_values_stop_nothing(spark, tmp_path):
+    def triangle(west: float, east: float) -> list[dict]:
+        return [{"x": x, "y": y} for x, y in [(west, 0), (east, 0), (east, 9), (west, 0)]]
+
+    squares = [
+        {"id": 1, "numnat": 1, "geom": [triangle(0, 9), triangle(500, 509)]},
+        {"id": 2, "numnat": 2, "geom": [triangle(900, math.inf)]},
+    ]
+    places = {0: "undeclared", 505: "undeclared", 250: "off_grid", math.nan: "off_grid"}
+    surveys = [{"id": n, "geom": {"x": x, "y": 0}} for n, x in enumerate(places)]
+    folder = write_tables(tmp_path, grid_squares=squares, stored_surveys=surveys)
+    found = sorted(integrity.surveys_in_squares(spark, folder).collect())
+    assert [row.status for row in found] == list(places.values())
+
+
 def test_the_lookups_can_be_called_from_sql(spark, tmp_path):
     folder = write_tables(
         tmp_path,

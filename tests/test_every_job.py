@@ -50,6 +50,7 @@ def test_job_takes_empty_tables_and_plans_no_cross_join_or_row_udf(spark, empty,
         ("changed_since", "GreaterThan(update_ts"),
         ("count_outliers", "GreaterThan(nombre,20)"),
         ("duplicate_form_drilldown", "EqualTo(carre_numnat,11158)"),
+        ("duplicate_form_drilldown", "In(id_releve"),
         ("find_payloads", "EqualTo(id,474534)"),
         ("rewind_sync_markers", "GreaterThan(update_ts,1567674300)"),
         ("survey_id_range", "StringStartsWith(source_bdd,vn)"),

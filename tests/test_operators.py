@@ -123,8 +123,14 @@ def test_nearby_clusters_equal_those_from_all_pairs(spark, monkeypatch):
         for side in (0, 1)
         for along in (draw.uniform(0, 40) for _ in range(100))
     ]
+    # Lone points, each ringed by a crowd of which only the last is within its reach.
+    rings = []
+    for day in range(4, 8):
+        for radius in [0] + [50.2] * 300 + [49.9]:
+            angle = draw.uniform(0.5, 1)
+            rings.append((day, radius * math.cos(angle), radius * math.sin(angle), 0))
     at_the_limit = [(3, 0.0, 0.0, 0)] * 50 + [(3, 30.0, 40.0, 600), (3, 30.0, 40.0, 1201)]
-    points = dict(enumerate(scattered + lines + at_the_limit))
+    points = dict(enumerate(scattered + lines + rings + at_the_limit))
     links = [
         (i, j)
         for (i, a), (j, b) in combinations(points.items(), 2)

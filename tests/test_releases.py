@@ -1,6 +1,7 @@
 """Publishing, quarantining, scratch space and the reading of inputs."""
 
 import os
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,6 +10,7 @@ import pytest
 from dawnchorus.sources.releases import InvalidRows, Release, current_manifest, read_versions
 from dawnchorus.sources.scratch import scratch_scope, stage
 from dawnchorus.sources.tables import read_table
+from dawnchorus.sources.text_files import read_csv, write_csv
 from tests.support import assert_same_rows
 
 
@@ -87,3 +89,12 @@ def test_a_dictionary_can_be_kept_as_csv(spark, tmp_path):
         {"id": 2, "code_euring": "", "ref_tax": None},
     ]
     assert_same_rows(read_table(spark, str(tmp_path), "species_codes"), expected)
+
+
+def test_every_short_run_of_special_characters_survives_csv(spark, tmp_path):
+    special = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "é"]
+    texts = [None, *("".join(run) for size in range(4) for run in product(special, repeat=size))]
+    schema = "id int, middle string, last string, year int"
+    rows = spark.createDataFrame([(n, text, text, n % 2) for n, text in enumerate(texts)], schema)
+    write_csv(rows, str(tmp_path / "csv"), folder_per="year")
+    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), schema), rows)
