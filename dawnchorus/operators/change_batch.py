@@ -10,17 +10,18 @@ aggregates and so stay cheap for a key with a great many events:
   deleted or replaced them.
 """
 
+from collections.abc import Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dawnchorus.operators import observation_rows
-from dawnchorus.operators.changes import ACCEPTED, FORM, OBSERVATION, is_delete, of_kind
+from dawnchorus.operators.changes import FORM, OBSERVATION, is_delete, of_kind
 from dawnchorus.operators.dictionaries import with_species_code
 from dawnchorus.operators.forms import FORM_COLUMNS
 from dawnchorus.operators.joins import lookup_join
-from dawnchorus.operators.observations import OBSERVATION_COLUMNS
 from dawnchorus.operators.ordering import with_new_ids
 from dawnchorus.operators.sizing import stage_if_large
 from dawnchorus.operators.surveys import (
@@ -84,20 +85,22 @@ def _turning_points(events: DataFrame, surveys: DataFrame, last_id: int) -> Data
 
 
 class ChangeBatch:
-    """Triaged and staged events, held against the stored surveys.
+    """Accepted and staged events by kind, held against the stored surveys.
 
     Surveys that the events create are numbered above ``last_survey_id``.
     """
 
-    def __init__(self, events: DataFrame, surveys: DataFrame, last_survey_id: int):
-        self._events = events.where((F.col("route") == ACCEPTED) & F.isnotnull("form_key"))
+    def __init__(self, events: Mapping[str, DataFrame], surveys: DataFrame, last_survey_id: int):
+        outlines = [part.select("seq", "kind", "op", "form_key") for part in events.values()]
+        keyed = reduce(DataFrame.union, outlines).where(F.isnotnull("form_key"))
+        self._events = events
         self._surveys = surveys
-        self._keys = stage(_turning_points(self._events, surveys, last_survey_id))
+        self._keys = stage(_turning_points(keyed, surveys, last_survey_id))
         self._deleted_keys = by_survey_key(self._keys.where("deleted").select("form_key"))
 
     def _observations(self) -> DataFrame:
-        columns = ["seq", "seq AS turn", "op", "site", "id", "form_key", "update_ts"]
-        return of_kind(self._events, OBSERVATION).selectExpr(*columns, *OBSERVATION_COLUMNS)
+        events = self._events[OBSERVATION].drop("kind", "route", "landed_ts", "id_form_universal")
+        return events.withColumn("turn", F.col("seq"))
 
     def _last_upserts(self, *columns: str) -> DataFrame:
         upserted = self._keys.where(F.isnotnull("last_upsert"))
@@ -111,7 +114,7 @@ class ChangeBatch:
     def merge_forms(self, lookups: SurveyLookups) -> DataFrame:
         """The surveys after the form events, with their ``outcome``."""
         standing = self._last_upserts("last_upsert AS seq", "nvl2(born, id_releve, NULL) AS new_id")
-        forms = of_kind(self._events, FORM).selectExpr("seq", "site", "form_key", *FORM_COLUMNS)
+        forms = self._events[FORM].selectExpr("seq", "site", "form_key", *FORM_COLUMNS)
         fresh = survey_values(lookup_join(forms, standing, "seq", "inner"), lookups, "new_id")
         spared = lookup_join(self._surveys, self._deleted_keys, SURVEY_KEY, "left_anti")
         return upsert_surveys(spared, stage(fresh))

@@ -1,8 +1,5 @@
 """Parse the change feed and decide what becomes of each event."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +30,12 @@ def each_once(changes: DataFrame) -> DataFrame:
     return spread(changes).dropDuplicates(["seq"])
 
 
-def _triage_kind(changes: DataFrame, kind: str) -> DataFrame:
+def triage(changes: DataFrame, kind: str) -> DataFrame:
+    """The events of one kind, each once and parsed, with their ``route``.
+
+    Forms outside the survey protocols and observations without a form are ignored. Of the rest,
+    inserts and updates with ``faults`` are rejected; a delete never is.
+    """
     events = each_once(of_kind(changes, kind))
     if kind == FORM:
         parsed, relevant = parse_forms(events), fits("protocol_name", SURVEY_PROTOCOLS)
@@ -42,13 +44,3 @@ def _triage_kind(changes: DataFrame, kind: str) -> DataFrame:
         parsed, relevant = parse_observations(keyed), F.isnotnull("form_key")
     verdict = F.when(is_delete() | is_valid(), ACCEPTED).otherwise(REJECTED)
     return parsed.withColumn("route", F.when(relevant, verdict).otherwise(IGNORED))
-
-
-def triage(changes: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """The events of the given kinds, each once and parsed, with their ``route``.
-
-    Forms outside the survey protocols and observations without a form are ignored. Of the rest,
-    inserts and updates with ``faults`` are rejected; a delete never is.
-    """
-    parts = [_triage_kind(changes, kind) for kind in kinds]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -47,9 +47,10 @@ class Raster:
         column, row = (f"pmod({index}, {self.tile_cells})" for index in self.cell(point))
         return f"CAST({row} * {self.tile_cells} + {column} AS INT)"
 
-    def altitude(self, cells: str, point: str) -> str:
-        """Whole metres at a point of a tile, halves to even; null without a finite reading."""
-        return f"try_cast(rint(get({cells}, {self.offset(point)})) AS INT)"
+
+def altitude_sql(cells: str, offset: str) -> str:
+    """One cell of a tile in whole metres, halves to even; null without a finite reading."""
+    return f"try_cast(rint(get({cells}, {offset})) AS INT)"
 
 
 NATIONAL_RASTER = Raster()
@@ -58,9 +59,17 @@ NATIONAL_RASTER = Raster()
 def with_altitude(
     rows: DataFrame, dem_tiles: DataFrame, raster: Raster = NATIONAL_RASTER
 ) -> DataFrame:
-    """Add the ``altitude`` at ``geom``. Of a tile loaded twice, the lowest ``rid`` counts."""
-    keys = ["tile_col", "tile_row"]
-    tiles = dem_tiles.groupBy(*keys).agg(F.min_by("cells", "rid").alias("cells"))
-    placed = rows.withColumns(dict(zip(keys, map(F.expr, raster.tile("geom")))))
-    altitude = F.expr(raster.altitude("cells", "geom"))
-    return lookup_join(placed, tiles, keys).withColumn("altitude", altitude).drop("cells", *keys)
+    """Add the ``altitude`` at ``geom``. Of a tile loaded twice, the lowest ``rid`` counts.
+
+    Tiles are bulky, so the distinct cells in demand go to them and only the readings come back.
+    """
+    tile = ["tile_col", "tile_row"]
+    cell = [*tile, "cell_offset"]
+    addresses = [*raster.tile("geom"), raster.offset("geom")]
+    placed = rows.withColumns(dict(zip(cell, map(F.expr, addresses))))
+    readings = (
+        lookup_join(dem_tiles, placed.select(*cell).distinct(), tile, "inner")
+        .groupBy(*cell)
+        .agg(F.min_by(F.expr(altitude_sql("cells", "cell_offset")), "rid").alias("altitude"))
+    )
+    return lookup_join(placed, readings, cell).drop(*cell)

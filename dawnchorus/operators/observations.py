@@ -27,16 +27,10 @@ PATHS = {
     "distance_codes": f"{_DETAILS}[*].distance",
 }
 
-# What `parse_observations` adds to a row, beside `faults`. The last three are parallel arrays
-# with one entry per detail: its JSON text, its count and its distance code.
-OBSERVATION_COLUMNS = [
-    "vn_is_species",
-    "id_universal",
-    "precision",
-    "elements",
-    "counts",
-    "distance_codes",
-]
+# Parallel arrays with one entry per detail: its JSON text, its count and its distance code.
+DETAIL_ARRAYS = ["elements", "counts", "distance_codes"]
+# What `parse_observations` adds to a row, beside `faults`.
+OBSERVATION_COLUMNS = ["vn_is_species", "id_universal", "precision", *DETAIL_ARRAYS]
 
 
 def observation_values(observations: DataFrame, *names: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """The first step of every load and merge: parse once, quarantine the invalid, pass on the rest."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnchorus.functions.protocols import SURVEY_PROTOCOLS
-from dawnchorus.operators.changes import KINDS, REJECTED, triage
+from dawnchorus.operators.changes import IGNORED, KINDS, REJECTED, triage
 from dawnchorus.operators.forms import survey_forms
-from dawnchorus.operators.observations import form_observations
+from dawnchorus.operators.observations import DETAIL_ARRAYS, form_observations
 from dawnchorus.operators.payloads import is_valid
 from dawnchorus.operators.surveys import SurveyLookups
 from dawnchorus.sources.releases import Release
@@ -24,35 +25,48 @@ QUARANTINE_COLUMNS = {
 }
 
 
-def _stage_and_quarantine(
-    release: Release, table: str, parsed: DataFrame, rejected: Column
-) -> DataFrame:
-    columns = {"rejected": rejected, "item": F.when(rejected, F.col("item"))}
+def _sift(parsed: DataFrame, is_rejected: Column, table: str) -> tuple[DataFrame, DataFrame]:
+    """Stage parsed rows and split them in two. Only the rejected ones keep their payload."""
+    columns = {"rejected": is_rejected, "item": F.when(is_rejected, F.col("item"))}
     staged = stage(parsed.withColumns(columns))
-    release.quarantine(table, staged.where("rejected").select(*QUARANTINE_COLUMNS[table]))
-    return staged.drop("item", "faults")
+    passed = staged.where("NOT rejected").drop("rejected", "item", "faults")
+    return passed, staged.where("rejected").select(*QUARANTINE_COLUMNS[table])
 
 
 def accept_forms(
     release: Release, forms: DataFrame, protocols: str = SURVEY_PROTOCOLS
 ) -> DataFrame:
     """The valid landed forms of the given protocols, parsed."""
-    parsed = survey_forms(forms, protocols)
-    staged = _stage_and_quarantine(release, "rejected_forms", parsed, ~is_valid())
-    return staged.where("NOT rejected").drop("rejected")
+    valid, rejected = _sift(survey_forms(forms, protocols), ~is_valid(), "rejected_forms")
+    release.quarantine("rejected_forms", rejected)
+    return valid
 
 
 def accept_observations(release: Release, observations: DataFrame) -> DataFrame:
     """The valid landed observations that belong to a form, parsed."""
-    parsed = form_observations(observations)
-    staged = _stage_and_quarantine(release, "rejected_observations", parsed, ~is_valid())
-    return staged.where("NOT rejected").drop("rejected")
+    valid, rejected = _sift(form_observations(observations), ~is_valid(), "rejected_observations")
+    release.quarantine("rejected_observations", rejected)
+    return valid
+
+
+def accept_changes(
+    release: Release, changes: DataFrame, kinds: Sequence[str] = KINDS, with_details: bool = True
+) -> dict[str, DataFrame]:
+    """The accepted events of each kind, each once and parsed.
+
+    A job that writes no observation rows saves time by going without their details.
+    """
 
+    def sift_kind(kind: str) -> tuple[DataFrame, DataFrame]:
+        events = triage(changes, kind).where(F.col("route") != IGNORED)
+        if not with_details:
+            events = events.drop(*DETAIL_ARRAYS)
+        return _sift(events, F.col("route") == REJECTED, "rejected_changes")
 
-def accept_changes(release: Release, changes: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """The events of the given kinds, each once and parsed, with their ``route``."""
-    rejected = F.col("route") == REJECTED
-    return _stage_and_quarantine(release, "rejected_changes", triage(changes, kinds), rejected)
+    started = [release.start(sift_kind, kind) for kind in kinds]
+    accepted, rejected = zip(*(step.result() for step in started))
+    release.quarantine("rejected_changes", reduce(DataFrame.union, rejected))
+    return dict(zip(kinds, accepted))
 
 
 def read_survey_lookups(spark: SparkSession, input_dir: Inputs) -> SurveyLookups:

@@ -86,13 +86,19 @@ def load_observations(
     """
     forms, landed = read_tables(spark, input_dir, "forms_json", "observations_json")
     with Release(spark, output_dir, strict) as release:
-        observations = intake.accept_observations(release, landed)
+        observations = release.start(intake.accept_observations, release, landed)
         keys = by_survey_key(valid_survey_forms(forms).select("form_key").distinct())
         surveys = stage(_numbered(keys))
-        rows = _write_observations(release, input_dir, observations, surveys)
+        rows = _write_observations(release, input_dir, observations.result(), surveys)
     return list_observations(rows, surveys).drop("old_id", "seq")
 
 
+def _require_sound_keys(surveys: DataFrame, rows: DataFrame) -> None:
+    of_surveys = [constraints.check_ids(surveys), constraints.check_unique(surveys, SURVEY_KEY)]
+    of_rows = [constraints.check_ids(rows), constraints.check_parent(rows, "id_releve", surveys)]
+    constraints.require({"stored_surveys": of_surveys, "stored_observations": of_rows})
+
+
 def full_rebuild(
     spark: SparkSession, input_dir: Inputs, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -103,22 +109,14 @@ def full_rebuild(
     """
     with Release(spark, output_dir, strict) as release:
         landed = read_table(spark, input_dir, "observations_json")
-        observations = intake.accept_observations(release, landed)
-        typed = fill_types(_build_surveys(release, input_dir), in_landing_order(observations))
-        surveys = release.write("stored_surveys", conform(_numbered(typed), SURVEYS))
-        rows = _write_observations(release, input_dir, observations, surveys)
-        constraints.require(
-            {
-                "stored_surveys": [
-                    constraints.check_ids(surveys),
-                    constraints.check_unique(surveys, SURVEY_KEY),
-                ],
-                "stored_observations": [
-                    constraints.check_ids(rows),
-                    constraints.check_parent(rows, "id_releve", surveys),
-                ],
-            }
-        )
+        accepting = release.start(intake.accept_observations, release, landed)
+        untyped = stage(_numbered(_build_surveys(release, input_dir)))
+        observations = accepting.result()
+        typed = conform(fill_types(untyped, in_landing_order(observations)), SURVEYS)
+        writing = release.start_writing("stored_surveys", typed)
+        rows = _write_observations(release, input_dir, observations, untyped)
+        surveys = writing.result()
+        _require_sound_keys(surveys, rows)
     shown = [SURVEY_KEY, "source_bdd", "survey_date", "carre_numnat", "altitude", "type_eps"]
     return tally_surveys(surveys, rows, *shown)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dawnchorus.functions.protocols import POINT_COUNT_PROTOCOL, PORTAL_SOURCES, fits
 from dawnchorus.operators import observation_rows
-from dawnchorus.operators.change_batch import BY_SOURCE, BY_SPECIES, last_ids
+from dawnchorus.operators.change_batch import last_ids
 from dawnchorus.operators.dictionaries import with_species_code
 from dawnchorus.operators.forms import winning_forms
 from dawnchorus.operators.joins import lookup_join
@@ -36,36 +36,21 @@ def _refresh_surveys(
     return upsert_surveys(stored, stage(fresh)).selectExpr(*SURVEYS, "outcome")
 
 
-def _reprocess_observations(
-    release: Release,
-    input_dir: Inputs,
-    surveys: DataFrame,
-    sources: str,
-    last_id: int,
-    replace_by: str,
-) -> DataFrame:
-    """Write both tables with the observations of matching surveys applied as updates."""
-    landed, rows, code_lists, species_codes = read_tables(
-        release.spark,
-        input_dir,
-        "observations_json",
-        "stored_observations",
-        "code_lists",
-        "species_codes",
-    )
+def _accept_observations(release: Release, input_dir: Inputs) -> DataFrame:
+    landed, crosswalk = read_tables(release.spark, input_dir, "observations_json", "species_codes")
+    return with_species_code(accept_observations(release, landed), crosswalk)
+
+
+def _as_updates(observations: DataFrame, surveys: DataFrame, sources: str) -> DataFrame:
+    """The observations whose form key is held by a survey of a matching source, in turn."""
     wanted = F.bool_or(fits("source_bdd", sources)).alias("wanted")
     destinations = survey_ids(surveys, wanted).where("wanted").drop("wanted")
-    placed = lookup_join(accept_observations(release, landed), destinations, "form_key", "inner")
-    coded = stage_if_large(with_species_code(placed, species_codes))
-    arrivals = observation_rows.in_landing_order(coded)
+    placed = stage_if_large(lookup_join(observations, destinations, "form_key", "inner"))
+    return observation_rows.in_landing_order(placed)
+
 
-    release.start_writing("stored_surveys", fill_types(surveys, arrivals).selectExpr(*SURVEYS))
-    if replace_by == BY_SOURCE:
-        rows = observation_rows.remove_sources(rows, arrivals)
-    else:
-        rows, arrivals = observation_rows.replace_by_species(rows, arrivals)
-    merged = observation_rows.append_observations(rows, arrivals, code_lists, last_id)
-    return release.write("stored_observations", merged)
+def _write_typed_surveys(release: Release, surveys: DataFrame, updates: DataFrame) -> None:
+    release.start_writing("stored_surveys", fill_types(surveys, updates).selectExpr(*SURVEYS))
 
 
 def backfill_surveys(
@@ -97,9 +82,13 @@ def backfill_observations(
     avoids that.
     """
     surveys, stored = read_curated(spark, input_dir)
-    last_id = greatest_id(stored)
+    code_lists, last_id = read_table(spark, input_dir, "code_lists"), greatest_id(stored)
     with Release(spark, output_dir) as release:
-        rows = _reprocess_observations(release, input_dir, surveys, sources, last_id, BY_SPECIES)
+        updates = _as_updates(_accept_observations(release, input_dir), surveys, sources)
+        _write_typed_surveys(release, surveys, updates)
+        kept, added = observation_rows.replace_by_species(stored, updates)
+        merged = observation_rows.append_observations(kept, added, code_lists, last_id)
+        rows = release.write("stored_observations", merged)
     return list_observations(rows, surveys, last_id).drop("seq")
 
 
@@ -116,10 +105,14 @@ def backfill_repeatable(
 
     Each observation replaces only its own rows, so running this again changes nothing but ids.
     """
-    last = last_ids(*read_curated(spark, input_dir))
+    stored_surveys, stored = read_curated(spark, input_dir)
+    code_lists, last = read_table(spark, input_dir, "code_lists"), last_ids(stored_surveys, stored)
     with Release(spark, output_dir, strict) as release:
+        observations = release.start(_accept_observations, release, input_dir)
         surveys = stage(_refresh_surveys(release, input_dir, protocols, last.survey))
-        rows = _reprocess_observations(
-            release, input_dir, surveys, sources, last.observation, BY_SOURCE
-        )
+        updates = _as_updates(observations.result(), surveys, sources)
+        _write_typed_surveys(release, surveys, updates)
+        kept = observation_rows.remove_sources(stored, updates)
+        merged = observation_rows.append_observations(kept, updates, code_lists, last.observation)
+        rows = release.write("stored_observations", merged)
     return list_observations(rows, surveys, last.observation).drop("seq")

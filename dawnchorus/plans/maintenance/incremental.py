@@ -79,8 +79,8 @@ def apply_new_changes(
         progress.update(last_ids=last, last_seq=max(newest, progress.get("last_seq", newest)))
 
         with release:
-            events = accept_changes(release, unseen)
-            release.start_writing("seen_events", events.select("seq"))
+            release.start_writing("seen_events", unseen.select("seq").distinct())
+            events = accept_changes(release, unseen, with_details=not surveys_only)
             batch = ChangeBatch(events, surveys, last.survey)
             if rows is not None:
                 dictionaries = read_tables(spark, tables, "code_lists", "species_codes")

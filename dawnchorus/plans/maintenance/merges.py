@@ -76,7 +76,7 @@ def infer_survey_type(
 ) -> DataFrame:
     """Type the untyped surveys as point counts or transects by their first observation event."""
     changes, stored = read_tables(spark, input_dir, "landing_changes", "stored_surveys")
-    events = triage(changes.where(~is_delete()), [OBSERVATION])
+    events = triage(changes.where(~is_delete()), OBSERVATION)
     accepted = events.where(F.col("route") == ACCEPTED).withColumnRenamed("seq", "turn")
     typed = fill_types(stored, accepted).selectExpr(*SURVEYS, "decided_by AS decided_seq")
     with Release(spark, output_dir) as release:
@@ -93,7 +93,7 @@ def apply_changes_surveys(
     changes, stored = read_tables(spark, input_dir, "landing_changes", "stored_surveys")
     last_id = greatest_id(stored)
     with Release(spark, output_dir) as release:
-        batch = ChangeBatch(accept_changes(release, changes), stored, last_id)
+        batch = ChangeBatch(accept_changes(release, changes, with_details=False), stored, last_id)
         merged = batch.settle_types(batch.merge_forms(read_survey_lookups(spark, input_dir)))
         surveys = release.write("stored_surveys", merged.selectExpr(*SURVEYS))
     return list_surveys(surveys, last_id)
@@ -156,7 +156,7 @@ def survey_version_history(
 ) -> DataFrame:
     """Publish every version of each survey in the feed, with the span in which it was current."""
     changes = read_table(spark, input_dir, "landing_changes")
-    accepted = triage(changes, [FORM]).where(F.col("route") == ACCEPTED)
+    accepted = triage(changes, FORM).where(F.col("route") == ACCEPTED)
     events = accepted.where(F.isnotnull("form_key")).select(
         "form_key", "seq", "op", "landed_ts", "site", "survey_date", "point_num", "visit"
     )

@@ -18,35 +18,47 @@ from dawnchorus.operators.ordering import walk_groups
 from dawnchorus.sources.scratch import stage, stage_counted
 from dawnchorus.sources.tables import Inputs, read_curated
 
-# Min-hashes per sort key: enough to tell apart far more blocks than any table has.
-_SIGNATURE_LENGTH = 12
+# Hashes per sort key: enough to tell apart far more blocks than any table has.
+_SIGNATURE_LENGTH = 24
 _KMEANS_ITERATIONS = 30
 
 
 def _similar_blocks(squares: DataFrame, total: int, orderings: int, block_size: int) -> DataFrame:
     """Each square once per ``ordering``, with the ``block`` of alike squares that it falls in.
 
-    Sorting by min-hashes brings sets that share many species together (Broder 1997). Blocks are
-    cut by position, so even thousands of identical squares make blocks of the usual size.
+    Sorting sets by their smallest hashes brings those that overlap together (Broder 1997). Blocks
+    are cut by position, so even thousands of identical squares make blocks of the usual size.
     """
     blocks = math.ceil(total / block_size)
     if blocks <= 1:
         return squares.selectExpr("*", "0 AS ordering", "0 AS block")
-    signature = F.transform(
-        F.sequence(F.lit(1), F.lit(_SIGNATURE_LENGTH)),
-        lambda seed: F.array_min(
-            F.transform("species", lambda code: F.hash("ordering", seed, code))
-        ),
-    )
-    keyed = (
-        squares.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
-        .select("ordering", signature.alias("signature"), SQUARE)
-    )
+    hashes = F.transform("species", lambda code: F.hash("ordering", code))
+    signature = F.slice(F.sort_array(hashes), 1, _SIGNATURE_LENGTH).alias("signature")
+    repeated = squares.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
+    keyed = repeated.select("ordering", signature, SQUARE)
     placed = walk_groups(stage(keyed), ["ordering"], ["signature", SQUARE])
     block = F.floor((F.col("position") - 1) * (blocks / total)).alias("block")
     return placed.select(SQUARE, "ordering", block).join(squares, SQUARE)
 
 
+def _best_in_block(block: pa.Table, matches: int) -> pa.Table:
+    """Each square's best matches within one block, ties going to the lower number."""
+    block = block.sort_by(SQUARE)
+    numbers = block[SQUARE].to_numpy()
+    _, present = presence_matrix(block["species"])
+    shared = (present @ present.T).astype(float)
+    jaccard = shared / (np.add.outer(shared.diagonal(), shared.diagonal()) - shared)
+    np.fill_diagonal(jaccard, 0)
+    own, found = np.arange(len(block)), []
+    for _ in range(matches):
+        best = jaccard.argmax(axis=1)
+        found.append(
+            {SQUARE: numbers, "other_numnat": numbers[best], "jaccard": jaccard[own, best]}
+        )
+        jaccard[own, best] = 0
+    return pa.concat_tables(map(pa.table, found))
+
+
 def similar_squares(
     spark: SparkSession,
     input_dir: Inputs,
@@ -65,24 +77,12 @@ def similar_squares(
     squares, total = stage_counted(
         found.groupBy(SQUARE).agg(F.collect_set(SPECIES).alias("species"))
     )
-
-    def best_in_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by(SQUARE)
-        numbers, (_, present) = block[SQUARE].to_numpy(), presence_matrix(block["species"])
-        shared = (present @ present.T).astype(float)
-        jaccard = shared / (np.add.outer(shared.diagonal(), shared.diagonal()) - shared)
-        np.fill_diagonal(jaccard, 0)
-        best = np.argsort(-jaccard, axis=1, kind="stable")[:, :matches]
-        own, other = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-        return pa.table(
-            {SQUARE: numbers[own], "other_numnat": numbers[other], "jaccard": jaccard[own, other]}
-        )
-
+    schema = f"{SQUARE} bigint, other_numnat bigint, jaccard double"
     ranking = Window.partitionBy(SQUARE).orderBy(F.desc("jaccard"), "other_numnat")
     return (
         _similar_blocks(squares, total, orderings, block_size)
         .groupBy("ordering", "block")
-        .applyInArrow(best_in_block, f"{SQUARE} bigint, other_numnat bigint, jaccard double")
+        .applyInArrow(lambda block: _best_in_block(block, matches), schema)
         .where("jaccard > 0")
         .select(SQUARE, F.dense_rank().over(ranking).alias("match_rank"), "other_numnat", "jaccard")
         .where(F.col("match_rank") <= matches)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dawnchorus.functions.protocols import POINT_COUNT_PROTOCOL
 from dawnchorus.functions.values import read_long
 from dawnchorus.operators.changes import FORM, OBSERVATION, each_once, of_kind
-from dawnchorus.operators.elevation import NATIONAL_RASTER, Raster
+from dawnchorus.operators.elevation import NATIONAL_RASTER, Raster, altitude_sql
 from dawnchorus.operators.forms import PATHS, form_values, with_position
 from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.observations import observation_values
@@ -32,6 +32,7 @@ def _definitions(raster: Raster) -> dict[str, str]:
 
     fields = ", ".join(f"'{name}', string({name})" for name in TABLES["code_lists"])
     column, row = raster.tile("place")
+    offset = raster.offset("place")
     cells = f"""(SELECT min_by(cells, rid) FROM lookup_dem_tiles
                  WHERE tile_col = try_cast({column} AS INT)
                    AND tile_row = try_cast({row} AS INT))"""
@@ -48,7 +49,7 @@ def _definitions(raster: Raster) -> dict[str, str]:
         "species_code(portal_species BIGINT) RETURNS STRING": """
             SELECT min_by(code_euring, id) FROM lookup_species_codes
             WHERE ref_tax AND vn_id_species = portal_species""",
-        f"altitude_at(place {POINT_TYPE}) RETURNS INT": raster.altitude(cells, "place"),
+        f"altitude_at(place {POINT_TYPE}) RETURNS INT": altitude_sql(cells, offset),
         "survey_id(wanted_key STRING) RETURNS BIGINT": """
             SELECT min(id) FROM lookup_stored_surveys WHERE source_id_universal = wanted_key""",
         "form_has_protocol(wanted_key STRING, pattern STRING) RETURNS BOOLEAN": (

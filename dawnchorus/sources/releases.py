@@ -8,8 +8,9 @@ that it writes to. Earlier releases stay on disk until their owner removes them.
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import asdict, dataclass, field
 from typing import Self
 from uuid import uuid4
@@ -93,7 +94,7 @@ class Release:
         self._paths = dict(self.previous.paths)
         self._schemas = dict(self.previous.schemas)
         self._pool = ThreadPoolExecutor()
-        self._writes: list[Future[DataFrame]] = []
+        self._steps: list[Future] = []
         self._quarantines: dict[str, Future[DataFrame]] = {}
 
     def add(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
@@ -106,11 +107,16 @@ class Release:
         """Write a table and return it as read back."""
         return write_parquet(rows, self.add(name, rows))
 
+    def start[T](self, step: Callable[..., T], *arguments) -> Future[T]:
+        """Run a step beside the rest of the job. The release waits for it and fails with it."""
+        run = inheritable_thread_target(self.spark)(copy_context().run)
+        started = self._pool.submit(run, step, *arguments)
+        self._steps.append(started)
+        return started
+
     def start_writing(self, name: str, rows: DataFrame) -> Future[DataFrame]:
-        """Write a table while the job goes on. The release waits for it."""
-        write = inheritable_thread_target(self.spark)(write_parquet)
-        self._writes.append(self._pool.submit(write, rows, self.add(name, rows)))
-        return self._writes[-1]
+        """Write a table while the job goes on."""
+        return self.start(write_parquet, rows, self.add(name, rows))
 
     def quarantine(self, name: str, rejected: DataFrame) -> None:
         """Keep rejected input in a table of its own."""
@@ -123,8 +129,8 @@ class Release:
         self._pool.shutdown()
         if error_type is not None:
             return
-        for write in self._writes:
-            write.result()
+        for step in self._steps:
+            step.result()
         for name, rejected in self._quarantines.items():
             if self._strict and not rejected.result().isEmpty():
                 raise InvalidRows(f"Invalid input, see {self.folder}/{self._paths[name]}")
