@@ -1,6 +1,7 @@
 """Run a job from the command line: ``python -m dawnchorus JOB --input FOLDER``."""
 
 import inspect
+import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 
@@ -46,4 +47,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 if __name__ == "__main__":
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("dawnchorus").setLevel(logging.INFO)
     main()

@@ -33,7 +33,7 @@ def lookup_join(
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A shuffled join that splits the hot keys of ``rows`` and copies only their lookup rows."""
-    hot = _hot_key_hashes(rows, keys)
+    hot = [] if rows.isStreaming else _hot_key_hashes(rows, keys)
     if not hot:
         return rows.join(lookup, keys, how)
     is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot)

@@ -7,6 +7,7 @@ that it writes to. Earlier releases stay on disk until their owner removes them.
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dawnchorus.sources import storage
 from dawnchorus.sources.scratch import scratch_folder, write_parquet
 
+_log = logging.getLogger(__name__)
+
 
 class InvalidRows(ValueError):
     """The input holds rows that the job must not accept. Nothing was published."""
@@ -137,3 +140,5 @@ class Release:
         manifest = Manifest(self._number, self._paths, self._schemas, self.progress)
         path = _manifest_path(self.folder, self._number)
         storage.create_text(self.spark, path, json.dumps(asdict(manifest), indent=2))
+        written = [name for name, place in self._paths.items() if place.startswith(self._run)]
+        _log.info("Published %s with %s", path, ", ".join(written) or "no new tables")

@@ -1,8 +1,9 @@
 """Structured Streaming jobs on the change feed.
 
 Each has a ``start_...`` function that takes any stream of events and returns the running query,
-and a job function that catches up with the feed files, stops and returns the result. Progress is
-saved in the output folder, so a later start with the same folder resumes.
+and a job function that catches up with the feed files, stops and returns the result. With
+``every``, such as "10 minutes", it keeps running instead. Progress is saved in the output folder,
+so a later start with the same folder resumes.
 
 None uses a watermark: an edit can land years after the visit, and no event may be dropped.
 """

@@ -1,12 +1,13 @@
-"""Read the change feed as a stream, and start queries on it."""
+"""Read the change feed as a stream, start queries on it, and read what they publish."""
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dawnchorus.sources.schemas import CHANGES, ddl
-from dawnchorus.sources.tables import Inputs, table_path
+from dawnchorus.sources.releases import current_manifest
+from dawnchorus.sources.schemas import CHANGES, Schema, conform, ddl
+from dawnchorus.sources.tables import Inputs, read_table, table_path
 
 
 def stream_changes(
@@ -33,3 +34,10 @@ def start(
     """Start a query that runs at the interval ``every``, or without one until it has caught up."""
     paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return paced.option("checkpointLocation", f"{output_dir}/progress/{name}").start()
+
+
+def read_published(spark: SparkSession, output_dir: str, name: str, schema: Schema) -> DataFrame:
+    """A table that a stream publishes after each batch; empty before the first."""
+    if name in current_manifest(spark, output_dir).paths:
+        return read_table(spark, output_dir, name)
+    return conform(spark.range(0), schema)

@@ -1,21 +1,24 @@
 """Streams give the same result however the feed is cut, repeated and interrupted."""
 
 import random
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 
 from dawnchorus.crosscheck import sql_for
+from dawnchorus.sources import storage
 from dawnchorus.sources.releases import current_manifest
-from dawnchorus.streaming import maintenance, monitors, triage
+from dawnchorus.streaming import activity, early, maintenance, totals, triage
 from dawnchorus.streaming.feed import stream_changes
 from tests.replay import Replay
 from tests.support import assert_same_rows, query, write_table
 
 MONITORS = [
     triage.stream_triage_changes,
-    monitors.stream_portal_activity,
-    monitors.stream_species_totals,
-    monitors.stream_early_observations,
+    activity.stream_portal_activity,
+    totals.stream_species_totals,
+    early.stream_early_observations,
 ]
 
 
@@ -29,6 +32,31 @@ def test_monitors_do_not_depend_on_batches_order_or_repeats(spark, awkward, tmp_
     assert_same_rows(result, query(awkward, sql_for(job)))
 
 
+@contextmanager
+def crash_after_publishing(monkeypatch) -> Iterator[None]:
+    """Stop a stream at the worst moment: its batch is published, but its progress not saved."""
+    publish = storage.create_text
+
+    def publish_then_crash(*arguments):
+        publish(*arguments)
+        raise OSError("stopped after publishing")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped after publishing"):
+        patch.setattr(storage, "create_text", publish_then_crash)
+        yield
+
+
+@pytest.mark.parametrize("job", MONITORS[1:])
+def test_a_replayed_batch_counts_once(spark, awkward, tmp_path, monkeypatch, job):
+    events = query(awkward, "FROM landing_changes ORDER BY seq")
+    feed, output = tmp_path / "feed", str(tmp_path / "out")
+    write_table(feed / "0.parquet", "landing_changes", events[:400])
+    with crash_after_publishing(monkeypatch):
+        job(spark, awkward, output, feed_dir=str(feed))
+    write_table(feed / "1.parquet", "landing_changes", events[400:])
+    assert_same_rows(job(spark, awkward, output, feed_dir=str(feed)), query(awkward, sql_for(job)))
+
+
 def test_rejected_events_keep_their_payload_and_reasons_in_their_own_folder(
     spark, awkward, tmp_path
 ):
@@ -45,15 +73,8 @@ def test_maintenance_resumes_after_a_crash_between_publishing_and_saving_progres
 ):
     events = query(awkward, "FROM landing_changes ORDER BY seq")
     feed, output = tmp_path / "feed [1]", str(tmp_path / "out")
-    apply_new_changes = maintenance.apply_new_changes
-
-    def apply_then_crash(*arguments, **options):
-        apply_new_changes(*arguments, **options)
-        raise OSError("stopped after publishing")
-
     write_table(feed / "0.parquet", "landing_changes", events[:500])
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped after publishing"):
-        patch.setattr(maintenance, "apply_new_changes", apply_then_crash)
+    with crash_after_publishing(monkeypatch):
         maintenance.stream_maintain_observations(spark, awkward, output, feed_dir=str(feed))
     write_table(feed / "1.parquet", "landing_changes", events[480:])
     rows = maintenance.stream_maintain_observations(spark, awkward, output, feed_dir=str(feed))
@@ -67,11 +88,11 @@ def test_a_running_stream_publishes_after_each_batch(spark, awkward, tmp_path):
         write_table(tmp_path / "feed" / f"{number}.parquet", "landing_changes", events[number::2])
     output = str(tmp_path / "out")
     changes = stream_changes(spark, awkward, str(tmp_path / "feed"), files_per_batch=1)
-    running = monitors.start_portal_activity(changes, output, every="1 second")
+    running = activity.start_portal_activity(changes, output, every="1 second")
     try:
         running.processAllAvailable()
     finally:
         running.stop()
     assert current_manifest(spark, output).number == 2
-    expected = query(awkward, sql_for(monitors.stream_portal_activity))
-    assert_same_rows(monitors.read_view(spark, output, "portal_activity"), expected)
+    expected = query(awkward, sql_for(activity.stream_portal_activity))
+    assert_same_rows(activity.read_portal_activity(spark, output), expected)
