@@ -97,15 +97,12 @@ class ChangeBatch:
         self._surveys = surveys
         self._keys = stage(_turning_points(keyed, surveys, last_survey_id))
         self._deleted_keys = by_survey_key(self._keys.where("deleted").select("form_key"))
+        self._upserted_keys = self._keys.where(F.isnotnull("last_upsert"))
 
     def _observations(self) -> DataFrame:
         events = self._events[OBSERVATION].drop("kind", "route", "landed_ts", "id_form_universal")
         return events.withColumn("turn", F.col("seq"))
 
-    def _last_upserts(self, *columns: str) -> DataFrame:
-        upserted = self._keys.where(F.isnotnull("last_upsert"))
-        return upserted.selectExpr(*columns)
-
     def created_keys(self) -> DataFrame:
         """The id and form key of each survey that the batch creates."""
         created = self._keys.where(F.isnotnull("born"))
@@ -113,7 +110,8 @@ class ChangeBatch:
 
     def merge_forms(self, lookups: SurveyLookups) -> DataFrame:
         """The surveys after the form events, with their ``outcome``."""
-        standing = self._last_upserts("last_upsert AS seq", "nvl2(born, id_releve, NULL) AS new_id")
+        new_id = "nvl2(born, id_releve, NULL) AS new_id"
+        standing = self._upserted_keys.selectExpr("last_upsert AS seq", new_id)
         forms = self._events[FORM].selectExpr("seq", "site", "form_key", *FORM_COLUMNS)
         fresh = survey_values(lookup_join(forms, standing, "seq", "inner"), lookups, "new_id")
         spared = lookup_join(self._surveys, self._deleted_keys, SURVEY_KEY, "left_anti")
@@ -121,7 +119,7 @@ class ChangeBatch:
 
     def settle_types(self, merged_surveys: DataFrame) -> DataFrame:
         """Fill the open types of the surveys from ``merge_forms``. Each form upsert reopens it."""
-        resets = self._last_upserts("form_key", "last_upsert")
+        resets = self._upserted_keys.select("form_key", "last_upsert")
         upserts = lookup_join(self._observations().where(~is_delete()), resets, "form_key")
         return fill_types(merged_surveys, upserts.where("last_upsert IS NULL OR seq > last_upsert"))
 

@@ -22,7 +22,9 @@ def in_landing_order(observations: DataFrame) -> DataFrame:
 
 def remove_surveys(rows: DataFrame, surveys: DataFrame) -> DataFrame:
     """The rows that belong to none of the given surveys."""
-    return lookup_join(rows, surveys.selectExpr("id AS id_releve"), "id_releve", "left_anti")
+    # The shuffle gathers the few ids that many scan tasks found, so their true size shows.
+    ids = surveys.selectExpr("id AS id_releve").distinct()
+    return lookup_join(rows, ids, "id_releve", "left_anti")
 
 
 def remove_sources(rows: DataFrame, observations: DataFrame) -> DataFrame:

@@ -52,6 +52,8 @@ def land_files(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     object per row. A row replaces the landed one with its (site, id), so a file that arrives
     again, or a job that starts again, adds nothing.
     """
+    if not storage.exists(spark, input_dir):
+        raise FileNotFoundError(f"No download folder {input_dir}")
     with Release(spark, output_dir) as release:
         writes = {}
         for kind, table in LANDING_TABLES.items():

@@ -60,7 +60,7 @@ def cascade_form_deletes(
     )
     shown = ["id", SURVEY_KEY, "source_bdd", "delete_seq"]
     removed = lookup_join(surveys, by_survey_key(deleted_keys), SURVEY_KEY, "inner")
-    removed = stage(removed.select(*shown))
+    removed = stage(removed.select(*shown).hint("rebalance"))
     with Release(spark, output_dir) as release:
         remaining = lookup_join(surveys, removed.select("id"), "id", "left_anti")
         release.start_writing("stored_surveys", remaining)

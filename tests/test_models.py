@@ -12,7 +12,7 @@ from dawnchorus.crosscheck import sql_for, with_shared_relations
 from dawnchorus.plans.ecology.abundance import annual_abundance
 from dawnchorus.plans.models import predictions, similarity, sketches, trends
 from dawnchorus.plans.models.detectability import BANDS, detection_scale_fit, species_density
-from dawnchorus.plans.models.occupancy import occupancy_dynamics_model
+from dawnchorus.plans.models.occupancy import DynamicOccupancy, occupancy_dynamics_model
 from dawnchorus.sources.tables import read_curated
 from tests.support import assert_same_rows, query, rows_of, write_tables
 
@@ -117,6 +117,33 @@ def test_year_index_is_the_same_when_fitted_over_the_cluster(spark, sample, as_i
     )
 
 
+@pytest.mark.parametrize("model", [DynamicOccupancy(3), predictions.RidgeLogistic(5, penalty=1)])
+def test_the_sums_of_a_model_add_up_over_any_split_of_its_rows(model):
+    draw = np.random.default_rng(6)
+    visits, surveys = draw.integers(0, 4, (50, 3)), draw.integers(1, 9, 50)
+    rows = {
+        "visits": visits,
+        "hits": draw.binomial(visits, 0.3),
+        "points": surveys,
+        "traits": draw.integers(-1, 5, (50, 3)),
+        "surveys": surveys,
+        "present": draw.binomial(surveys, 0.4),
+    }
+    parameters = model.update(model.start(), model.sums(rows, model.start()))
+    head = model.sums({name: values[:20] for name, values in rows.items()}, parameters)
+    tail = model.sums({name: values[20:] for name, values in rows.items()}, parameters)
+    assert head + tail == pytest.approx(model.sums(rows, parameters))
+
+
+def test_an_index_of_occupied_points_is_not_swayed_by_a_mistyped_count(spark, tmp_path):
+    place = {"carre_numnat": 1, "point_num": 1}
+    surveys = [{"id": n, "survey_date": date(2020 + n, 5, 1), **place} for n in (0, 1)]
+    rows = [{"id_releve": n, "codesp_euring": "AAA", "nombre": 1 + 110 * n} for n in (0, 1)]
+    folder = write_tables(tmp_path, stored_surveys=surveys, stored_observations=rows)
+    indices = trends.population_year_index(spark, folder, measure="points_present")
+    assert_same_rows(indices, [{"year_index": 1.0}] * 2)
+
+
 def test_indicator_is_the_geometric_mean_and_ignores_late_entrants_level(spark):
     growth = {"fast": 1.2, "slow": 1.05, "falling": 0.9}
     mean_growth = math.prod(growth.values()) ** (1 / 3)
@@ -353,6 +380,15 @@ def test_communities_are_a_good_k_means_grouping(spark, rich_tables):
     assert (own**2).sum() <= 0.9 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_groups_that_k_means_leaves_empty_get_the_worst_fitting_profiles(spark):
+    squares = [(n, [share], 0) for n, share in enumerate([0.0, 0.0, 0.1, 0.5, 1.0, 1.0])]
+    grouped = spark.createDataFrame(
+        squares, "carre_numnat bigint, profile array<double>, group int"
+    )
+    filled = sorted(similarity._fill_empty_groups(grouped, 3).collect())
+    assert [row.group for row in filled] == [0, 0, 0, 2, 1, 1]
+
+
 def test_few_distinct_profiles_get_one_community_each(spark, tmp_path):
     surveys = [{"id": n, "carre_numnat": n} for n in range(9)]
     rows = [{"id_releve": n, "codesp_euring": f"S{n % 3}", "nombre": 1} for n in range(9) if n % 3]
