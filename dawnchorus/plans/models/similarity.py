@@ -134,15 +134,21 @@ def _fill_empty_groups(grouped: DataFrame, groups: int) -> DataFrame:
 
 
 def square_community_clusters(
-    spark: SparkSession, input_dir: Inputs, *, communities: int = 6, seed: int = 1
+    spark: SparkSession, input_dir: Inputs, *, communities: int = 6, starts: int = 3
 ) -> DataFrame:
-    """Group the squares into types of bird community, by k-means on how often species are found."""
+    """Group the squares into types of bird community, by how often each species is found.
+
+    K-means can settle on a few odd squares, so the best of several ``starts`` is kept.
+    """
     stored, rows = read_curated(spark, input_dir)
     surveys = stored.select("id", SQUARE).dropna()
     profiles = stage(_profiles(surveys, rows).sortWithinPartitions(SQUARE))
     if profiles.isEmpty():
         return profiles.selectExpr(SQUARE, "surveys", "0 AS community", "0d AS centre_distance")
-    kmeans = KMeans(predictionCol="group", k=communities, maxIter=_KMEANS_ITERATIONS, seed=seed)
+    # The block solver fails when there are fewer distinct profiles than groups.
+    kmeans = KMeans(predictionCol="group", k=communities, maxIter=_KMEANS_ITERATIONS, solver="row")
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    grouped = _fill_empty_groups(kmeans.fit(vectors).transform(vectors), communities)
+    models = kmeans.fit(vectors, [{kmeans.seed: seed} for seed in range(starts)])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    grouped = _fill_empty_groups(best.transform(vectors), communities)
     return _describe_groups(grouped).select(SQUARE, "surveys", "community", "centre_distance")

@@ -389,9 +389,12 @@ def test_groups_that_k_means_leaves_empty_get_the_worst_fitting_profiles(spark):
     assert [row.group for row in filled] == [0, 0, 0, 2, 1, 1]
 
 
-def test_few_distinct_profiles_get_one_community_each(spark, tmp_path):
+@pytest.mark.parametrize("everywhere", [0, 150])
+def test_few_distinct_profiles_get_one_community_each(spark, tmp_path, everywhere):
     surveys = [{"id": n, "carre_numnat": n} for n in range(9)]
-    rows = [{"id_releve": n, "codesp_euring": f"S{n % 3}", "nombre": 1} for n in range(9) if n % 3]
+    found = [(n, f"own {n % 3}") for n in range(9) if n % 3]
+    found += [(n, f"common {code}") for n in range(9) for code in range(everywhere)]
+    rows = [{"id_releve": n, "codesp_euring": code, "nombre": 1} for n, code in found]
     folder = write_tables(tmp_path, stored_surveys=surveys, stored_observations=rows)
     expected = [{"carre_numnat": n, "community": n % 3, "centre_distance": 0.0} for n in range(9)]
     assert_same_rows(similarity.square_community_clusters(spark, folder), expected)
