@@ -36,6 +36,8 @@ from dawnchorus.operators.surveys import (
 from dawnchorus.sources.scratch import stage
 
 BY_SPECIES, BY_SOURCE = "species", "source"
+# Numbering never gets this far, and continuing from such a placeholder would overflow.
+_UNREACHABLE_ID = 1 << 62
 
 
 class LastIds(NamedTuple):
@@ -47,7 +49,8 @@ class LastIds(NamedTuple):
 
 def last_ids(surveys: DataFrame, rows: DataFrame) -> LastIds:
     """The greatest ids in use. A dangling ``id_releve`` counts, lest a new survey adopt its row."""
-    ids = rows.select("id_releve", "id").union(surveys.select("id", F.lit(None)))
+    pointed_at = F.when(F.col("id_releve") < _UNREACHABLE_ID, F.col("id_releve"))
+    ids = rows.select(pointed_at.alias("id_releve"), "id").union(surveys.select("id", F.lit(None)))
     return LastIds(*(value or 0 for value in ids.agg(F.max("id_releve"), F.max("id")).first()))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dawnchorus.functions.protocols import SURVEY_PROTOCOLS
 from dawnchorus.operators.changes import IGNORED, KINDS, REJECTED, triage
 from dawnchorus.operators.forms import survey_forms
-from dawnchorus.operators.observations import DETAIL_ARRAYS, form_observations
+from dawnchorus.operators.observations import form_observations
 from dawnchorus.operators.payloads import is_valid
 from dawnchorus.operators.surveys import SurveyLookups
 from dawnchorus.sources.releases import Release
@@ -50,17 +50,16 @@ def accept_observations(release: Release, observations: DataFrame) -> DataFrame:
 
 
 def accept_changes(
-    release: Release, changes: DataFrame, kinds: Sequence[str] = KINDS, with_details: bool = True
+    release: Release, changes: DataFrame, kinds: Sequence[str] = KINDS, unused: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
     """The accepted events of each kind, each once and parsed.
 
-    A job that writes no observation rows saves time by going without their details.
+    A job that writes only one of the tables saves time by naming the columns that it leaves
+    ``unused``.
     """
 
     def sift_kind(kind: str) -> tuple[DataFrame, DataFrame]:
-        events = triage(changes, kind).where(F.col("route") != IGNORED)
-        if not with_details:
-            events = events.drop(*DETAIL_ARRAYS)
+        events = triage(changes, kind).where(F.col("route") != IGNORED).drop(*unused)
         return _sift(events, F.col("route") == REJECTED, "rejected_changes")
 
     started = [release.start(sift_kind, kind) for kind in kinds]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dawnchorus.operators.change_batch import BY_SPECIES, ChangeBatch, LastIds, last_ids
 from dawnchorus.operators.joins import lookup_join
+from dawnchorus.operators.observations import DETAIL_ARRAYS
 from dawnchorus.operators.ordering import greatest_id
 from dawnchorus.operators.surveys import SURVEY_KEY
 from dawnchorus.plans.intake import accept_changes, read_survey_lookups
@@ -47,6 +48,44 @@ def _unseen(
     return lookup_join(recent, seen, "seq", "left_anti"), last
 
 
+def _advance(progress: dict, in_use: LastIds, newest_seq: int) -> LastIds:
+    """Note a run in its release's progress, and return the ids above which it numbers new rows.
+
+    These never fall, so an id is not given out again after the row that had it is deleted.
+    """
+    last = LastIds(*map(max, in_use, progress.get("last_ids", in_use)))
+    progress.setdefault("starting_ids", last)
+    progress.update(last_ids=last, last_seq=max(newest_seq, progress.get("last_seq", newest_seq)))
+    return last
+
+
+def _write_surveys(release: Release, tables: Inputs, batch: ChangeBatch) -> None:
+    surveys = batch.settle_types(batch.merge_forms(read_survey_lookups(release.spark, tables)))
+    release.write("stored_surveys", surveys.selectExpr(*SURVEYS))
+
+
+def _update_surveys(release: Release, tables: Inputs, changes: DataFrame, newest_seq: int) -> None:
+    surveys = read_table(release.spark, tables, "stored_surveys")
+    in_use = release.start(greatest_id, surveys)
+    events = accept_changes(release, changes, unused=DETAIL_ARRAYS)
+    last = _advance(release.progress, LastIds(in_use.result()), newest_seq)
+    _write_surveys(release, tables, ChangeBatch(events, surveys, last.survey))
+
+
+def _update_both(
+    release: Release, tables: Inputs, changes: DataFrame, newest_seq: int, replace_by: str
+) -> None:
+    surveys, rows = read_curated(release.spark, tables)
+    dictionaries = read_tables(release.spark, tables, "code_lists", "species_codes")
+    in_use = release.start(last_ids, surveys, rows)
+    events = accept_changes(release, changes)
+    last = _advance(release.progress, in_use.result(), newest_seq)
+    batch = ChangeBatch(events, surveys, last.survey)
+    release.start(_write_surveys, release, tables, batch)
+    merged = batch.merge_observations(rows, *dictionaries, last.observation, replace_by)
+    release.write("stored_observations", merged)
+
+
 def apply_new_changes(
     spark: SparkSession,
     changes: DataFrame,
@@ -59,35 +98,23 @@ def apply_new_changes(
 ) -> None:
     """Apply the unseen ones among ``changes`` to the tables in ``output_dir``.
 
-    The first run starts from the stored tables in ``input_dir``. Ids are never given out twice,
-    even after the row that had the greatest is deleted.
+    The first run starts from the stored tables in ``input_dir``. Without unseen events nothing
+    is published.
     """
-    with scratch_scope(spark):
-        # Opened first, so that a release which another run publishes meanwhile makes this one fail.
-        release = Release(spark, output_dir, strict)
-        if release.progress.setdefault("surveys_only", surveys_only) != surveys_only:
-            raise ValueError(f"Earlier runs in {output_dir} had surveys_only={not surveys_only}")
-        unseen, newest = _unseen(spark, changes, output_dir)
-        if newest is None:
-            return
-        tables, progress = prefer(output_dir, input_dir), release.progress
-        surveys = read_table(spark, tables, "stored_surveys")
-        rows = None if surveys_only else read_table(spark, tables, "stored_observations")
-        in_use = LastIds(greatest_id(surveys)) if rows is None else last_ids(surveys, rows)
-        last = LastIds(*map(max, in_use, progress.get("last_ids", in_use)))
-        progress.setdefault("starting_ids", last)
-        progress.update(last_ids=last, last_seq=max(newest, progress.get("last_seq", newest)))
-
-        with release:
-            release.start_writing("seen_events", unseen.select("seq").distinct())
-            events = accept_changes(release, unseen, with_details=not surveys_only)
-            batch = ChangeBatch(events, surveys, last.survey)
-            if rows is not None:
-                dictionaries = read_tables(spark, tables, "code_lists", "species_codes")
-                rows = batch.merge_observations(rows, *dictionaries, last.observation, replace_by)
-                release.start_writing("stored_observations", rows)
-            surveys = batch.settle_types(batch.merge_forms(read_survey_lookups(spark, tables)))
-            release.write("stored_surveys", surveys.selectExpr(*SURVEYS))
+    # Opened first, so that a release which another run publishes meanwhile makes this one fail.
+    release = Release(spark, output_dir, strict)
+    if release.progress.setdefault("surveys_only", surveys_only) != surveys_only:
+        raise ValueError(f"Earlier runs in {output_dir} had surveys_only={not surveys_only}")
+    unseen, newest_seq = _unseen(spark, changes, output_dir)
+    if newest_seq is None:
+        return
+    tables = prefer(output_dir, input_dir)
+    with scratch_scope(spark), release:
+        release.start_writing("seen_events", unseen.select("seq").distinct())
+        if surveys_only:
+            _update_surveys(release, tables, unseen, newest_seq)
+        else:
+            _update_both(release, tables, unseen, newest_seq, replace_by)
 
 
 def starting_ids(spark: SparkSession, output_dir: str) -> LastIds:

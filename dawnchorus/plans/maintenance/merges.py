@@ -20,9 +20,10 @@ from dawnchorus.operators.changes import (
     of_kind,
     triage,
 )
-from dawnchorus.operators.forms import form_values
+from dawnchorus.operators.forms import FORM_COLUMNS, form_values
 from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.observation_rows import remove_surveys
+from dawnchorus.operators.observations import DETAIL_ARRAYS
 from dawnchorus.operators.ordering import greatest_id, walk_groups
 from dawnchorus.operators.surveys import SURVEY_KEY, by_survey_key, fill_types
 from dawnchorus.plans.intake import accept_changes, read_survey_lookups
@@ -93,7 +94,7 @@ def apply_changes_surveys(
     changes, stored = read_tables(spark, input_dir, "landing_changes", "stored_surveys")
     last_id = greatest_id(stored)
     with Release(spark, output_dir) as release:
-        batch = ChangeBatch(accept_changes(release, changes, with_details=False), stored, last_id)
+        batch = ChangeBatch(accept_changes(release, changes, unused=DETAIL_ARRAYS), stored, last_id)
         merged = batch.settle_types(batch.merge_forms(read_survey_lookups(spark, input_dir)))
         surveys = release.write("stored_surveys", merged.selectExpr(*SURVEYS))
     return list_surveys(surveys, last_id)
@@ -107,7 +108,8 @@ def _merge_into_observations(
         release.spark, input_dir, "landing_changes", "code_lists", "species_codes"
     )
     last = last_ids(surveys, stored)
-    batch = ChangeBatch(accept_changes(release, changes, kinds), surveys, last.survey)
+    events = accept_changes(release, changes, kinds, unused=FORM_COLUMNS)
+    batch = ChangeBatch(events, surveys, last.survey)
     keys = surveys.select("id", SURVEY_KEY)
     if FORM in kinds:
         release.start_writing("created_survey_keys", batch.created_keys())

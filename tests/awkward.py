@@ -228,7 +228,7 @@ class _Maker(random.Random):
         return {
             "id": id,
             "id_releve": self.mostly(
-                self.choice([surveys[0], *self.sample(surveys, 3)]), [max(surveys) + 1]
+                self.choice([surveys[0], *self.sample(surveys, 3)]), [max(surveys) + 1, 2**63 - 1]
             ),
             "codesp_euring": self.mostly(self.choice(SPECIES), []),
             "nombre": self.mostly(self.randint(1, 3), [0, -1, 40, 41, 2**31 - 1]),

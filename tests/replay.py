@@ -1,6 +1,7 @@
 """A slow and literal model of the curated tables that applies one event at a time."""
 
 from collections import defaultdict
+from collections.abc import Iterable
 
 from dawnchorus.crosscheck import with_shared_relations
 from dawnchorus.sources.schemas import OBSERVATION_VALUES
@@ -17,16 +18,9 @@ class Replay:
         stored = "SELECT id AS old_id, * EXCLUDE (id, geom), geom.x, geom.y, 'kept' AS outcome"
         self.surveys = self._query(f"{stored} FROM stored_surveys ORDER BY id")
         by_id = {survey["old_id"]: survey for survey in self.surveys}
-        self.rows = [
-            {
-                **row,
-                "old_id": row["id"],
-                "seq": None,
-                "detail_pos": None,
-                "survey": by_id.get(row["id_releve"]),
-            }
-            for row in self._query("FROM stored_observations")
-        ]
+        self._rows_of_source, self._rows_of_survey = defaultdict(list), defaultdict(list)
+        for row in self._query("SELECT *, id AS old_id, NULL AS seq FROM stored_observations"):
+            self._add_row({**row, "detail_pos": None}, by_id.get(row["id_releve"]))
         self._details = defaultdict(list)
         for row in self._query("FROM detail_rows"):
             self._details[row["seq"], row["source_bdd"], row["source_id"]].append(row)
@@ -34,6 +28,21 @@ class Replay:
     def _query(self, sql: str) -> list[dict]:
         return query(self._folder, with_shared_relations(sql))
 
+    @property
+    def rows(self) -> list[dict]:
+        """The observation rows that stand."""
+        return [row for rows in self._rows_of_source.values() for row in rows if not row["gone"]]
+
+    def _add_row(self, values: dict, survey: dict | None) -> None:
+        row = {**values, "survey": survey, "gone": False}
+        self._rows_of_source[row["source_bdd"], row["source_id"]].append(row)
+        self._rows_of_survey[id(survey)].append(row)
+
+    @staticmethod
+    def _remove(rows: Iterable[dict]) -> None:
+        for row in rows:
+            row["gone"] = True
+
     def _holding(self, key: str | None) -> list[dict]:
         return [survey for survey in self.surveys if key is not None and survey[KEY] == key]
 
@@ -48,14 +57,12 @@ class Replay:
     def _delete_form(self, key: str | None) -> None:
         for gone in self._holding(key):
             self.surveys = [survey for survey in self.surveys if survey is not gone]
-            self.rows = [row for row in self.rows if row["survey"] is not gone]
+            self._remove(self._rows_of_survey[id(gone)])
 
     def _apply_observation(self, event: dict, replace_by: str) -> None:
         source = event["site"], event["id"]
         if event["op"] == "D" or replace_by == "source":
-            self.rows = [
-                row for row in self.rows if (row["source_bdd"], row["source_id"]) != source
-            ]
+            self._remove(self._rows_of_source[source])
         holders = self._holding(event["form_key"])
         if event["op"] == "D" or not holders:
             return
@@ -64,13 +71,9 @@ class Replay:
                 survey["type_eps"] = event["implied_type"]
         target, code = holders[0], event["codesp_euring"]
         if event["op"] == "U" and replace_by == "species" and code is not None:
-            self.rows = [
-                r for r in self.rows if r["survey"] is not target or r["codesp_euring"] != code
-            ]
-        self.rows += [
-            {**row, "old_id": None, "survey": target}
-            for row in self._details[event["seq"], *source]
-        ]
+            self._remove(r for r in self._rows_of_survey[id(target)] if r["codesp_euring"] == code)
+        for row in self._details[event["seq"], *source]:
+            self._add_row({**row, "old_id": None}, target)
 
     def apply_feed(self, kinds=("form", "observation"), replace_by: str = "species") -> "Replay":
         """Apply the events of the given kinds in order."""
@@ -136,12 +139,9 @@ class Replay:
 
     def tallies(self) -> list[dict]:
         """Each survey's rows, species and birds."""
-        rows_of = defaultdict(list)
-        for row in self.rows:
-            rows_of[id(row["survey"])].append(row)
         report = []
         for survey in self.surveys:
-            rows = rows_of[id(survey)]
+            rows = [row for row in self._rows_of_survey[id(survey)] if not row["gone"]]
             counts = [row["nombre"] for row in rows if row["nombre"] is not None]
             shown = {
                 name: survey[name]

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from dawnchorus.plans.maintenance import backfills, merges, repairs, sync
-from dawnchorus.plans.maintenance.incremental import apply_changes_incremental
+from dawnchorus.plans.maintenance.incremental import apply_changes_incremental, apply_new_changes
 from dawnchorus.sources import storage
 from dawnchorus.sources.releases import current_manifest, read_versions
 from dawnchorus.sources.tables import read_curated, read_table
@@ -131,6 +131,14 @@ def test_a_late_event_is_applied_and_a_deleted_id_is_not_given_out_again(spark,
     assert min(ids[2].values()) > ids[0]["k"]
 
 
+def test_a_folder_kept_with_both_tables_refuses_a_run_for_surveys_alone(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", landing_changes=feed(("I", form(1, "k"))))
+    changes, output = read_table(spark, folder, "landing_changes"), str(tmp_path / "out")
+    apply_new_changes(spark, changes, folder, output)
+    with pytest.raises(ValueError, match="surveys_only"):
+        apply_new_changes(spark, changes, folder, output, surveys_only=True)
+
+
 def test_an_unknown_replacement_rule_is_refused(spark, awkward):
     with pytest.raises(ValueError, match="replace_by"):
         merges.merge_observation_changes(spark, awkward, replace_by="portal")
