@@ -4,9 +4,9 @@ Dictionaries repeat keys. The row with the lowest id answers, so a lookup never
 unknown code gives null, so it never drops any.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dawnchorus.functions.values import constant
@@ -14,8 +14,9 @@ from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.ordering import keep_first
 from dawnchorus.operators.sizing import collect_if_few, stage_if_large
 
-# Spark searches a map from the front, so beyond this size joins are quicker.
-_MOST_INLINE_ENTRIES = 500
+_MOST_INLINE_ENTRIES = 2_000
+# Spark searches a map from the front, so an inlined dictionary is split into this many.
+_INLINE_MAPS = 64
 
 
 def code_entries(code_lists: DataFrame, *fields: str) -> DataFrame:
@@ -24,20 +25,35 @@ def code_entries(code_lists: DataFrame, *fields: str) -> DataFrame:
     return coded.groupBy("code_vn").agg(*(F.min_by(field, "id").alias(field) for field in fields))
 
 
+def _inlined(entries: DataFrame) -> Callable[[Column], Column] | None:
+    """A short dictionary as a function from code to meaning, or None if it is too long."""
+
+    def shelf(code: Column | str) -> Column:
+        return F.pmod(F.hash(code), F.lit(_INLINE_MAPS))
+
+    listed = collect_if_few(entries.select(shelf("code_vn"), "*"), _MOST_INLINE_ENTRIES)
+    if listed is None:
+        return None
+    shelves = [{} for _ in range(_INLINE_MAPS)]
+    for number, code, meaning in listed:
+        shelves[number][code] = meaning
+    maps = constant(shelves, "array<map<string, string>>")
+    return lambda code: F.try_element_at(F.get(maps, shelf(code)), code)
+
+
 def translate(
     rows: DataFrame, code_lists: DataFrame, columns: Sequence[str], field: str
 ) -> DataFrame:
     """Replace the portal code in each of ``columns`` by one text field of its dictionary entry.
 
-    For several columns a short dictionary goes into the plan as one map, instead of a join each.
+    For several columns a short dictionary goes into the plan itself, instead of a join each.
     """
     entries = stage_if_large(code_entries(code_lists, field))
-    listed = collect_if_few(entries, _MOST_INLINE_ENTRIES) if len(columns) > 1 else None
-    if listed is not None:
-        meanings = constant(dict(listed), "map<string, string>")
-        found = F.transform(F.array(*columns), lambda code: F.try_element_at(meanings, code))
+    meaning = _inlined(entries) if len(columns) > 1 else None
+    if meaning is not None:
+        found = rows.withColumn("_found", F.transform(F.array(*columns), meaning))
         each = {column: F.expr(f"_found[{index}]") for index, column in enumerate(columns)}
-        return rows.withColumn("_found", found).withColumns(each).drop("_found")
+        return found.withColumns(each).drop("_found")
     for column in columns:
         joined = lookup_join(rows, entries.toDF(column, "_translated"), column)
         rows = joined.drop(column).withColumnRenamed("_translated", column)

@@ -42,21 +42,25 @@ def quarantine_observations(
     return _publish_faults(output_dir, "rejected_observations", parsed)
 
 
-def _numbered(surveys: DataFrame) -> DataFrame:
+def _numbered(forms: DataFrame) -> DataFrame:
     """Ids follow from the set of form keys, so separate loads of the two tables agree on them."""
-    return with_new_ids(surveys, [SURVEY_KEY], after=0)
+    return stage(with_new_ids(forms, ["form_key"], after=0))
 
 
-def _build_surveys(release: Release, input_dir: Inputs) -> DataFrame:
-    forms = intake.accept_forms(release, read_table(release.spark, input_dir, "forms_json"))
-    return survey_values(winning_forms(forms), intake.read_survey_lookups(release.spark, input_dir))
+def _numbered_forms(release: Release, input_dir: Inputs) -> DataFrame:
+    landed = read_table(release.spark, input_dir, "forms_json")
+    return _numbered(winning_forms(intake.accept_forms(release, landed)))
+
+
+def _surveys_of(forms: DataFrame, input_dir: Inputs) -> DataFrame:
+    return survey_values(forms, intake.read_survey_lookups(forms.sparkSession, input_dir), "id")
 
 
 def _write_observations(
-    release: Release, input_dir: Inputs, observations: DataFrame, surveys: DataFrame
+    release: Release, input_dir: Inputs, observations: DataFrame, forms: DataFrame
 ) -> DataFrame:
     code_lists, species_codes = read_tables(release.spark, input_dir, "code_lists", "species_codes")
-    ids = surveys.selectExpr(f"{SURVEY_KEY} AS form_key", "id AS id_releve")
+    ids = forms.selectExpr("form_key", "id AS id_releve")
     placed = with_species_code(lookup_join(observations, ids, "form_key", "inner"), species_codes)
     # Each writing task numbers its own rows, which spares the largest table a shuffle. A retried
     # task replaces its whole file, so the ids stay unique.
@@ -72,7 +76,7 @@ def load_surveys(
     Invalid forms are quarantined, or stop the load if it is ``strict``.
     """
     with Release(spark, output_dir, strict) as release:
-        surveys = _numbered(_build_surveys(release, input_dir))
+        surveys = _surveys_of(_numbered_forms(release, input_dir), input_dir)
         written = release.write("stored_surveys", conform(surveys, SURVEYS))
     return list_surveys(written).drop("old_id", "source_id")
 
@@ -87,10 +91,9 @@ def load_observations(
     forms, landed = read_tables(spark, input_dir, "forms_json", "observations_json")
     with Release(spark, output_dir, strict) as release:
         observations = release.start(intake.accept_observations, release, landed)
-        keys = by_survey_key(valid_survey_forms(forms).select("form_key").distinct())
-        surveys = stage(_numbered(keys))
-        rows = _write_observations(release, input_dir, observations.result(), surveys)
-    return list_observations(rows, surveys).drop("old_id", "seq")
+        keys = _numbered(valid_survey_forms(forms).select("form_key").distinct())
+        rows = _write_observations(release, input_dir, observations.result(), keys)
+    return list_observations(rows, by_survey_key(keys)).drop("old_id", "seq")
 
 
 def _require_sound_keys(surveys: DataFrame, rows: DataFrame) -> None:
@@ -110,12 +113,10 @@ def full_rebuild(
     with Release(spark, output_dir, strict) as release:
         landed = read_table(spark, input_dir, "observations_json")
         accepting = release.start(intake.accept_observations, release, landed)
-        untyped = stage(_numbered(_build_surveys(release, input_dir)))
-        observations = accepting.result()
-        typed = conform(fill_types(untyped, in_landing_order(observations)), SURVEYS)
-        writing = release.start_writing("stored_surveys", typed)
-        rows = _write_observations(release, input_dir, observations, untyped)
-        surveys = writing.result()
+        forms, observations = _numbered_forms(release, input_dir), accepting.result()
+        writing = release.start(_write_observations, release, input_dir, observations, forms)
+        typed = fill_types(_surveys_of(forms, input_dir), in_landing_order(observations))
+        surveys, rows = release.write("stored_surveys", conform(typed, SURVEYS)), writing.result()
         _require_sound_keys(surveys, rows)
     shown = [SURVEY_KEY, "source_bdd", "survey_date", "carre_numnat", "altitude", "type_eps"]
     return tally_surveys(surveys, rows, *shown)

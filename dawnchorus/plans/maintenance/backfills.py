@@ -32,7 +32,7 @@ def _refresh_surveys(
     landed, stored = read_tables(release.spark, input_dir, "forms_json", "stored_surveys")
     forms = winning_forms(accept_forms(release, landed, protocols))
     lookups = read_survey_lookups(release.spark, input_dir)
-    fresh = survey_values(with_new_survey_ids(forms, stored, last_id), lookups, "new_id")
+    fresh = survey_values(stage(with_new_survey_ids(forms, stored, last_id)), lookups, "new_id")
     return upsert_surveys(stored, stage(fresh)).selectExpr(*SURVEYS, "outcome")
 
 

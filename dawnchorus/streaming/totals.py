@@ -26,7 +26,7 @@ _TOTALS = {"site": "string", "codesp_euring": "string", "observations": "bigint"
 _AMOUNTS = ["observations", "birds"]
 _REMEMBERED = {"id": "bigint", "seq": "bigint", **_TOTALS}
 # Portals number their rows in sequence, so neighbouring ids share one entry of bounded size.
-_ID_BITS_PER_STATE = 9
+_ID_BITS_PER_STATE = 10
 
 
 def _latest(events: pd.DataFrame) -> pd.DataFrame:
