@@ -1,10 +1,12 @@
 """A join for large tables in which one key, such as a bulk import, may hold much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dawnchorus.functions.values import constant
 from dawnchorus.operators.sizing import fits_broadcast, shuffle_partitions, stage_if_large
 
 HOT_KEY_ROWS = 20_000
@@ -33,24 +35,32 @@ def lookup_join(
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A shuffled join that splits the hot keys of ``rows`` and copies only their lookup rows."""
-    hot = [] if rows.isStreaming else _hot_key_hashes(rows, keys)
+    hot = {} if rows.isStreaming else _salts_of_hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, keys, how)
-    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot)
-    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    by_hash = F.map_from_arrays(
+        constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>")
+    )
+    salts = F.when(key_hash.isin(list(hot)), F.element_at(by_hash, key_hash)).otherwise(1)
     # Nothing random goes into the salt, so a retried task sends each row the same way again.
     # The input partition parts even rows that are copies of each other.
     identity = [name for name in ("seq", "id") if name in rows.columns]
-    drawn = F.pmod(F.xxhash64(F.spark_partition_id(), *identity), F.lit(salts)).cast("int")
-    salt = F.when(is_hot, drawn).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *identity), salts).cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     salted, copied = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
-    """Hashes of the keys that a sample shows to be hot. They steer the shuffle, not the result."""
+def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+    """Into how many parts to split each hot key, by its hash.
+
+    A sample finds the keys; it steers the shuffle, not the result. They share a fixed number of
+    salts by their size, which bounds the copies of lookup rows.
+    """
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
     hot = sample.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * fraction)
-    return [row.key for row in hot.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()]
+    sizes = dict(hot.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect())
+    salts, total = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), sum(sizes.values())
+    return {key: math.ceil(salts * size / total) for key, size in sizes.items()}

@@ -51,15 +51,15 @@ def has_bad_details() -> Column:
 
 def _with_elements(rows: DataFrame) -> DataFrame:
     """Add each detail's JSON text. That takes a second parse, which Spark skips if unused."""
-    parsed = F.from_json("item", "observers array<struct<details: array<string>>>")
-    quick = F.get(parsed["observers"], 0)["details"]
-    # The quick parser garbles elements that are no objects, and gives up on odd further observers.
-    is_sound = F.forall("_quick", lambda text: text.startswith("{"))
-    exact = F.transform(
-        json_value("item", _DETAILS, "array<variant>"), lambda value: F.to_json(value)
-    )
-    elements = F.when(is_sound, F.col("_quick")).when(F.isnotnull("counts"), exact)
-    return rows.withColumn("_quick", quick).withColumn("elements", elements)
+    schema = "observers array<struct<details: array<string>>>, misfit string"
+    parsed = F.from_json("item", schema, {"columnNameOfCorruptRecord": "misfit"})
+    quick = F.get("_texts.observers", 0)["details"]
+    # The quick parser garbles elements that are no objects; variants keep them exactly.
+    is_sound = F.isnull("_texts.misfit") & F.forall(quick, lambda text: text.startswith("{"))
+    variants = json_value("item", _DETAILS, "array<variant>")
+    exact = F.transform(variants, lambda value: F.to_json(value))
+    elements = F.when(is_sound, quick).when(F.isnotnull("counts"), exact)
+    return rows.withColumn("_texts", parsed).withColumn("elements", elements)
 
 
 def parse_observations(rows: DataFrame) -> DataFrame:

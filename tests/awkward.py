@@ -14,7 +14,11 @@ from tests.support import write_tables
 ABSENT = object()
 
 SITES = ["vn01", "vn07", "vn07", "Vn07", "hub é", "～", "\U0001f426", ""]
-KEYS = ["65_354745"] * 6 + [f"6{n % 3}_{n}" for n in range(40)] + ["", "65x354745", 'q"\\é' * 20]
+HOT_KEY = "65_354745"
+KEYS = [HOT_KEY] * 6 + [f"6{n % 3}_{n}" for n in range(40)] + ["", "65x354745", 'q"\\é' * 20]
+# Some keys have no landed form; a few of those get one in the change feed.
+LANDED_KEYS, LATE_KEYS = KEYS[:-8] + KEYS[-3:], KEYS[-8:-5]
+STORED_KEYS = KEYS[4:30]
 SPECIES = ["AAA", "BBB", "CCC", "DDD", "aaa", "", "ÉÉÉ", "～", "\U0001f426", "A" * 11]
 CODES = ["SKY", "WET", "A0_A", "A1_2", "NEAR", "FAR", "sky", " SKY", "", "12"]
 TEXTS = [
@@ -73,12 +77,16 @@ OTHER_KINDS = [None, ABSENT, [], "", "text", 5, [{"hp1": "SKY"}], {}]
 
 class _Maker(random.Random):
     def mostly(self, usual: object, odd: list, share: float = 0.1) -> object:
+        """The usual value, or for a share of the draws an odd one or null."""
         return self.choice([*odd, None]) if self.random() < share else usual
 
     def value(self, usual: object, odd: list, share: float = 0.06) -> object:
+        """Like ``mostly``, for a payload key that can also be absent."""
         return self.mostly(usual, [*odd, ABSENT], share)
 
     def item(self, payload: dict) -> str | None:
+        """A payload as JSON, in some portal's key order, spacing and escaping."""
+
         def pruned(node: object) -> object:
             if isinstance(node, dict):
                 members = self.sample(list(node.items()), len(node))
@@ -117,7 +125,7 @@ class _Maker(random.Random):
             },
         }
         payload = {
-            "id_form_universal": self.value(self.choice(KEYS[:-8] + KEYS[-3:]), [12]),
+            "id_form_universal": self.value(self.choice(LANDED_KEYS), [12]),
             "@uid": self.value(str(self.randint(1, 8)), ODD_INTEGERS),
             "date_start": self.value(
                 f"20{self.randint(18, 24)}-05-0{self.randint(1, 3)}", ODD_DATES, 0.15
@@ -183,7 +191,7 @@ class _Maker(random.Random):
         kind = self.choice(["form", "observation", "observation", "observation"])
         row = self.form() if kind == "form" else self.observation()
         if kind == "form" and row["item"] and self.random() < 0.3:
-            row["item"] = row["item"].replace('"65_354745"', json.dumps(self.choice(KEYS[-8:-5])))
+            row["item"] = row["item"].replace(HOT_KEY, self.choice(LATE_KEYS))
         return {
             **row,
             "seq": seq,
@@ -219,7 +227,7 @@ class _Maker(random.Random):
             "passage_mnhn": self.mostly(self.choice("12"), ["01", "", "2 (done again)"]),
             "source_bdd": self.mostly(self.choice(SITES[:4]), SITES),
             "source_id": self.mostly(None, [4], 0.3),
-            "source_id_universal": self.mostly(None, KEYS[4:30], 0.25),
+            "source_id_universal": self.mostly(None, STORED_KEYS, 0.25),
             "type_eps": self.mostly(None, ["Point", "Transect", "point", ""], 0.4),
             "geom": self.mostly(self.choice([position, elsewhere]), [{"x": None, "y": 1.0}]),
         }

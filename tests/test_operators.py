@@ -19,8 +19,9 @@ from tests.support import assert_same_rows, settings
 
 @pytest.fixture
 def skewed(spark):
-    """Rows of which a third share one key and a tenth have none."""
-    key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 10 != 1 THEN id % 900 END AS key"
+    """Rows of which a third share one key, some a second, and some have none."""
+    cases = "WHEN id % 3 = 0 THEN 7 WHEN id % 20 = 2 THEN 60 WHEN id % 10 != 1 THEN id % 900"
+    key = f"CASE {cases} END AS key"
     return spark.range(0, 6000, numPartitions=8).selectExpr("id", key)
 
 
