@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dawnchorus.functions.values import constant
@@ -43,13 +43,19 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -
         constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>")
     )
     salts = F.when(key_hash.isin(list(hot)), F.element_at(by_hash, key_hash)).otherwise(1)
-    # Nothing random goes into the salt, so a retried task sends each row the same way again.
-    # The input partition parts even rows that are copies of each other.
-    identity = [name for name in ("seq", "id") if name in rows.columns]
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *identity), salts).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted, copied = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _with_salt(rows, salts).join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _with_salt(rows: DataFrame, salts: Column) -> DataFrame:
+    """Add ``_salt``, evenly spread below ``salts`` and the same again if a task is retried."""
+    numbers = [name for name in ("seq", "id") if name in rows.columns]
+    if numbers:
+        turn = F.xxhash64(F.spark_partition_id(), *numbers)
+    else:
+        # Rows without a number may be copies, which no hash can part. They count off in order.
+        rows, turn = rows.sortWithinPartitions(*rows.columns), F.monotonically_increasing_id()
+    return rows.withColumn("_salt", F.pmod(turn, salts).cast("int"))
 
 
 def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:

@@ -32,13 +32,26 @@ def test_salted_join_equals_a_plain_join(spark, skewed, as_if_huge, how, first_k
     assert_same_rows(lookup_join(skewed, lookup, "key", how), skewed.join(lookup, "key", how))
 
 
-def test_salted_join_gives_no_task_the_whole_hot_key(spark, skewed, as_if_huge):
+@pytest.mark.parametrize("shape", ["numbered", "unnumbered", "copies"])
+def test_salted_join_gives_no_task_the_whole_hot_key(spark, skewed, as_if_huge, shape):
+    rows = {
+        "numbered": skewed.repartition(1),
+        "unnumbered": skewed.repartition(1).withColumnRenamed("id", "value"),
+        "copies": skewed.drop("id"),
+    }
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = lookup_join(skewed, spark.range(900).toDF("key"), "key", "inner")
+        joined = lookup_join(rows[shape], spark.range(900).toDF("key"), "key", "inner")
         per_task = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in per_task) < 6000 / 6
 
 
+def test_rows_are_sorted_before_they_count_off_so_that_a_retry_repeats_it(
+    spark, skewed, as_if_huge, capsys
+):
+    lookup_join(skewed.toDF("value", "key"), spark.range(900).toDF("key"), "key").explain()
+    assert "Sort [value#" in capsys.readouterr().out
+
+
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, skewed, capsys):
     lookup = spark.range(20_000).toDF("key")
     for threshold, expected in (("10MB", True), ("1KB", False)):
