@@ -55,7 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         tasks = max(1, math.ceil(remaining / EDGES_PER_TASK))
         draws = [F.xxhash64(F.lit(len(passes)), end).alias(f"{end}_draw") for end in "ab"]
-        dealt = edges.repartition(tasks, "a", "b").select("a", "b", *draws)
+        dealt = edges.repartition(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+        dealt = dealt.select("a", "b", *draws)
         offers = dealt.mapInArrow(_local_leaders, "node bigint, leader bigint, draw bigint")
         leaders = stage(offers.groupBy("node").agg(F.min_by("leader", "draw").alias("component")))
         passes.append(leaders)

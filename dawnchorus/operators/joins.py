@@ -17,23 +17,30 @@ _SALTS_PER_TASK = 4
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to the smaller table ``lookup``.
 
     The result equals ``rows.join(lookup, on, how)`` for left, inner, semi and anti joins.
     ``lookup`` is broadcast only if its files are within the session's broadcast threshold; one
     that is derived from larger files is staged first to learn its size. Beyond the threshold
-    both sides are shuffled, and the rows of hot keys are dealt out over all tasks.
+    both sides are shuffled, and the rows of hot keys are dealt out over all tasks, by the hash of
+    ``spread_by`` if given.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = stage_if_large(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, spread_by)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str | None = None
+) -> DataFrame:
     """A shuffled join that splits the hot keys of ``rows`` and copies only their lookup rows."""
     hot = {} if rows.isStreaming else _salts_of_hot_keys(rows, keys)
     if not hot:
@@ -44,12 +51,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -
     )
     salts = F.when(key_hash.isin(list(hot)), F.element_at(by_hash, key_hash)).otherwise(1)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _with_salt(rows, salts).join(copied, [*keys, "_salt"], how).drop("_salt")
+    return _with_salt(rows, salts, spread_by).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _with_salt(rows: DataFrame, salts: Column) -> DataFrame:
+def _with_salt(rows: DataFrame, salts: Column, spread_by: str | None) -> DataFrame:
     """Add ``_salt``, evenly spread below ``salts`` and the same again if a task is retried."""
-    numbers = [name for name in ("seq", "id") if name in rows.columns]
+    numbers = [name for name in (spread_by, "seq", "id") if name in rows.columns]
     if numbers:
         turn = F.xxhash64(F.spark_partition_id(), *numbers)
     else:

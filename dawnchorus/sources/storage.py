@@ -42,6 +42,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run in the meantime")
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to a folder the suffix of what they hold."""
+    system, location = _locate(spark, folder)
+    for status in system.listStatus(location):
+        path = status.getPath().toString()
+        if path.endswith(old):
+            system.rename(status.getPath(), _locate(spark, path.removesuffix(old) + new)[1])
+
+
 class TemporaryFolder:
     """A new, uniquely named folder. It goes when the application ends, or earlier by ``remove``."""
 
