@@ -1,7 +1,8 @@
 """Heuristic labellers of text quality, and how far to trust each, learnt without any labels.
 
 The model is that of Dawid and Skene (1979): given a document's true class, labellers vote
-independently, each with its own confusion table. Expectation-maximisation fits the tables.
+independently, each with its own confusion table. Expectation-maximisation fits the tables. An
+abstention is evidence of nothing, or short texts, on which all abstain, would form a class.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,7 @@ import numpy as np
 JUNK, GOOD, ABSTAIN = range(3)
 # Documents imagined before any is seen, by class and vote. They say that labellers beat chance,
 # which tells the classes apart and keeps a corpus without junk from being split in two anyway.
-_PRIOR_VOTES = np.array([[4.0, 5.0, 1.0], [0.01, 9.0, 1.0]])
+_PRIOR_VOTES = np.array([[4.0, 6.0], [0.01, 10.0]])
 _TOLERANCE = 1e-10
 
 
@@ -48,7 +49,7 @@ LABELLERS = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of each class, and the chance of each vote by labeller and class."""
+    """The share of each class, and the chance of either vote by labeller and class."""
 
     shares: np.ndarray
     confusion: np.ndarray
@@ -56,12 +57,18 @@ class LabelModel:
     @property
     def accuracies(self) -> np.ndarray:
         """How often each labeller is right when it votes."""
-        joint = self.confusion[:, :, :ABSTAIN] * self.shares[:, None]
+        joint = self.confusion * self.shares[:, None]
         return np.trace(joint, axis1=1, axis2=2) / joint.sum(axis=(1, 2))
 
+    @property
+    def prior_log_odds(self) -> float:
+        """The log-odds that a document is good, before anything is known of it."""
+        return float(np.log(self.shares[GOOD] / self.shares[JUNK]))
+
     def joint(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, its chance together with either class."""
-        return self.confusion[np.arange(votes.shape[1]), :, votes].prod(axis=1) * self.shares
+        chances = np.insert(self.confusion, ABSTAIN, 1.0, axis=2)
+        return chances[np.arange(votes.shape[1]), :, votes].prod(axis=1) * self.shares
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the chance that the document is good."""
@@ -71,7 +78,7 @@ class LabelModel:
 
 def fit_label_model(votes: np.ndarray, documents: np.ndarray) -> LabelModel:
     """Fit to distinct rows of votes and the number of documents that got each, until it settles."""
-    cast = np.eye(3)[votes]
+    cast = np.equal.outer(votes, [JUNK, GOOD])
     members, last = np.zeros((len(votes), 2)), -np.inf
     while True:
         tallies = _PRIOR_VOTES + np.einsum("pc,plv->lcv", members, cast)

@@ -19,7 +19,7 @@ from dawnchorus.llm.label_model import LABELLERS, Labeller, LabelModel, cast_vot
 from dawnchorus.llm.text_signals import FEATURE_BITS, Signals
 from dawnchorus.llm.words import bounds_of, chunks
 
-# Features are shares of the words plus this many, so a few words cannot condemn a text.
+# Features are shares of the words plus this many, so a very short text stays near the prior.
 _DAMPING_WORDS = 5
 _RIDGE = 0.02
 _OPTIMISER_STEPS = 60
@@ -35,7 +35,7 @@ def _valid_text(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The fitted label model, and the weights of the hashed features followed by the bias."""
+    """The fitted label model, whose prior is the scorer's bias, and the features' weights."""
 
     label_model: LabelModel
     weights: np.ndarray
@@ -45,7 +45,8 @@ class QualityModel:
             signals = Signals(chunk["text"])
             (rows, features), counts = signals.features(), signals.word_counts
             sums = np.bincount(rows, self.weights[features].sum(axis=0), minlength=len(chunk))
-            yield _sigmoid(sums / (counts + _DAMPING_WORDS) + self.weights[-1]) * (counts > 0)
+            margins = sums / (counts + _DAMPING_WORDS) + self.label_model.prior_log_odds
+            yield _sigmoid(margins) * (counts > 0)
 
     def score(self, text: Column) -> Column:
         """The chance that a text is good, from all its words; 0 if it is null or has none."""
@@ -116,7 +117,7 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
     return point
 
 
-def _fit_scorer(examples: pa.Table) -> np.ndarray:
+def _fit_scorer(examples: pa.Table, bias: float) -> np.ndarray:
     """Ridge logistic regression on soft labels."""
     labels, rows = examples["label"].to_numpy(), pc.list_parent_indices(examples["features"])
     rows, features = rows.to_numpy(), pc.list_flatten(examples["features"]).to_numpy()
@@ -124,14 +125,14 @@ def _fit_scorer(examples: pa.Table) -> np.ndarray:
     shares = pc.list_flatten(examples["shares"]).to_numpy()
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = np.bincount(rows, weights[features] * shares, len(labels)) + weights[-1]
+        margins = np.bincount(rows, weights[features] * shares, len(labels)) + bias
         errors = _sigmoid(margins) - labels
-        slope = np.append(np.bincount(features, errors[rows] * shares), errors.sum())
+        slope = np.bincount(features, errors[rows] * shares)
         misfit = (np.logaddexp(0, margins) - labels * margins).sum()
         return misfit + _RIDGE / 2 * weights @ weights, slope + _RIDGE * weights
 
-    weights = np.zeros((1 << FEATURE_BITS) + 1, np.float32)
-    weights[np.append(used, -1)] = _minimise(loss, len(used) + 1)
+    weights = np.zeros(1 << FEATURE_BITS, np.float32)
+    weights[used] = _minimise(loss, len(used))
     return weights
 
 
@@ -145,7 +146,7 @@ def fit_quality_model(
 
     The sample is whole documents with about ``sample_words`` words in all, drawn by a seeded hash
     of id and text. A repeated row votes each time but is sampled once. Null and blank texts take
-    no part, ids may be null, and a model of an empty table scores every text with words 0.5.
+    no part, ids may be null, and a model of an empty table keeps every text that has words.
     """
     docs = as_files(docs.select("doc_id", "text"))
     votes, documents, words = _count_votes(docs, labellers)
@@ -154,7 +155,8 @@ def fit_quality_model(
     sample = docs.where(draw < sample_words / max(int(words.sum()), 1)).distinct()
     examples = _examples(sample, labellers, label_model)
     examples = examples.withColumn("order", F.xxhash64(*examples.columns)).toArrow()
-    return QualityModel(label_model, _fit_scorer(examples.sort_by("order")))
+    weights = _fit_scorer(examples.sort_by("order"), label_model.prior_log_odds)
+    return QualityModel(label_model, weights)
 
 
 def score_quality(
