@@ -8,14 +8,14 @@ odd rows as the operator that it calls describes.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dawnchorus.llm.corpus import read_corpus, settle
+from dawnchorus.llm.corpus import read_corpus, settle_result
 from dawnchorus.llm.exact_dedup import drop_copies
 from dawnchorus.llm.jaccard_join import drop_near_copies
 from dawnchorus.llm.mixing import mix_sources
-from dawnchorus.llm.packing import pack_pieces
+from dawnchorus.llm.packing import pack_documents
 from dawnchorus.llm.quality import drop_low_quality
 from dawnchorus.llm.queries import END_ID, MIX, SEQUENCE_LENGTH, TOKENIZER
-from dawnchorus.llm.tokens import token_pieces, tokenizer_file
+from dawnchorus.llm.tokens import tokenizer_file
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row and place its pieces in as few sequences as possible."""
-    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_LENGTH)
-    return pack_pieces(pieces, SEQUENCE_LENGTH)
+    return pack_documents(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_LENGTH)
 
 
 STAGES = [
@@ -57,5 +56,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result for the next to read."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = settle_result(spark, stage, spark, docs, sf_dir)
     return docs

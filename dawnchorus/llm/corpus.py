@@ -4,10 +4,12 @@ Operators read ``doc_id`` and ``text`` and ignore other columns. A row is recogn
 together with ``text_key``, a hash of its text, so null and repeated ids never mix up two texts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dawnchorus.sources.scratch import stage
+from dawnchorus.sources.scratch import scratch_folder, scratch_scope, write_parquet
 from dawnchorus.sources.storage import is_plain_scan
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -46,17 +48,24 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return keyed.dropDuplicates([key]).join(wanted.distinct(), key).drop(key)
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to the shared folder and free the shuffle files that it took to make them."""
     conf = rows.sparkSession.conf
     before = conf.get(_FREE_SHUFFLES)
     conf.set(_FREE_SHUFFLES, "true")
     try:
-        return stage(rows)
+        return write_parquet(rows, path or scratch_folder(rows.sparkSession))
     finally:
         conf.set(_FREE_SHUFFLES, before)
 
 
+def settle_result(spark: SparkSession, job: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Run a job, ``settle`` its result, and free the tables that it wrote on the way."""
+    path = scratch_folder(spark)
+    with scratch_scope(spark):
+        return settle(job(*arguments), path)
+
+
 def as_files(rows: DataFrame) -> DataFrame:
     """Rows that are cheap to read again, and that a retried task gets in the same order."""
     return rows if is_plain_scan(rows) else settle(rows)

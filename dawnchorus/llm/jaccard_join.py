@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dawnchorus.llm.corpus import as_files, keep_rows, settle
+from dawnchorus.llm.corpus import as_files, keep_rows, settle, settle_result
 from dawnchorus.llm.shingle_sets import shingle_sets
 from dawnchorus.operators.components import connected_components, label_clusters
 from dawnchorus.operators.joins import lookup_join
@@ -182,22 +182,8 @@ def _links_in_blocks(members: DataFrame, sets: DataFrame, threshold: Fraction) -
     return settle(cells.applyInArrow(lambda cell: _compare_cell(threshold, cell), schema))
 
 
-def similar_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, fragments: int = 8
-) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size``, ``text_key``.
-
-    A document's set is its distinct runs of ``shingle_words`` words, with A to Z lower-cased, over
-    its whole text however long; a shorter text is one shingle. Two documents link if intersection
-    over union is ``threshold`` or more, and ``component_id`` is the smallest id that links lead
-    to. Null and blank texts link to nothing. Rows with null or repeated ids take part by their own
-    texts; a component without any id has a null ``component_id``. Other columns are ignored, and
-    an empty table gives an empty table.
-    """
-    if not 0 < threshold <= 1 or min(shingle_words, fragments) < 1:
-        raise ValueError("The threshold must lie in (0, 1], and the counts must be positive")
-    least = Fraction(threshold).limit_denominator(1_000_000)
-    sets = shingle_sets(docs, shingle_words, least, fragments)
+def _groups(docs: DataFrame, shingle_words: int, threshold: Fraction, fragments: int) -> DataFrame:
+    sets = shingle_sets(docs, shingle_words, threshold, fragments)
     linkable = sets.where("digest IS NOT NULL")
     distinct = linkable.groupBy("digest").agg(
         F.min("node").alias("node"),
@@ -206,9 +192,9 @@ def similar_groups(
         *(F.first(column).alias(column) for column in ("size", "rank", "shared", "prefix")),
     )
     distinct = settle(distinct)
-    circles = _circles(distinct, least)
-    links = _links_to_pivots(circles, sets, least)
-    links = links.union(_links_in_blocks(_open_blocks(circles, links), sets, least))
+    circles = _circles(distinct, threshold)
+    links = _links_to_pivots(circles, sets, threshold)
+    links = links.union(_links_in_blocks(_open_blocks(circles, links), sets, threshold))
 
     clusters = label_clusters(distinct.select("digest", "node", "first_id", "members"), links)
     own = ["doc_id", "text_key", "size", "digest"]
@@ -223,6 +209,24 @@ def similar_groups(
     )
 
 
+def similar_groups(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, fragments: int = 8
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size``, ``text_key``.
+
+    A document's set is its distinct runs of ``shingle_words`` words, with A to Z lower-cased, over
+    its whole text however long; a shorter text is one shingle. Two documents link if intersection
+    over union is ``threshold`` or more, and ``component_id`` is the smallest id that links lead
+    to. Null and blank texts link to nothing. Rows with null or repeated ids take part by their own
+    texts; a component without any id has a null ``component_id``. Other columns are ignored, and
+    an empty table gives an empty table.
+    """
+    if not 0 < threshold <= 1 or min(shingle_words, fragments) < 1:
+        raise ValueError("The threshold must lie in (0, 1], and the counts must be positive")
+    least = Fraction(threshold).limit_denominator(1_000_000)
+    return settle_result(docs.sparkSession, _groups, docs, shingle_words, least, fragments)
+
+
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each of the ``similar_groups``, with all its columns.
 

@@ -4,14 +4,18 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dawnchorus.llm.bin_completion import fewest_bins
-from dawnchorus.llm.corpus import settle, spare_name
+from dawnchorus.llm.corpus import as_files
+from dawnchorus.llm.tokens import token_pieces
 from dawnchorus.llm.words import bounds_of
 
+# A rough figure, used only to choose the number of batches.
+_BYTES_PER_TOKEN = 4
+
 
 def _place(lengths: np.ndarray, capacity: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin and the offset in it for each length."""
@@ -24,37 +28,41 @@ def _place(lengths: np.ndarray, capacity: int, steps: int) -> tuple[np.ndarray,
     return numbers[slot_of], offsets[slot_of]
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int, batch_pieces: int = 8_000, steps_per_piece: int = 40
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int,
+    content: Column | str = "ids",
+    batch_pieces: int = 8_000,
+    steps_per_piece: int = 40,
 ) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with a ``doc_id``, ``piece`` and ``length``.
+    """The ``token_pieces`` of all rows, each with its ``sequence_id`` and its ``offset`` there.
 
     The pieces are dealt into batches of about ``batch_pieces``, each a fair sample of the lengths,
-    and every batch is packed by bin completion (see ``fewest_bins``). Every row is placed once,
-    also repeated rows and those without an id, and offsets run from 0 without gaps. Pieces of
-    equal length take their places in the order of their ids. Columns with the two names are
-    replaced and all others kept. An empty table gives an empty table.
+    and every batch is packed by bin completion (see ``fewest_bins``). Offsets run from 0 without
+    gaps, and pieces of equal length take their places in the order of their ids. A piece carries
+    its ``ids``, or instead the ``content`` derived from them, through the one shuffle.
+
+    Every row is placed once and whole, also repeated rows, rows without an id, and null and empty
+    texts, which are one id long. Other columns are ignored, and an empty table gives an empty one.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    # Rows may be copies, which no hash can part. Their numbers are fixed by being written.
-    batch = spare_name(pieces, "batch")
-    pieces = settle(pieces.withColumn(batch, F.monotonically_increasing_id()))
-    fits = F.col("length").between(1, capacity)
-    count, fitting = pieces.agg(F.count("*"), F.count_if(fits)).first()
-    if fitting < count:
-        raise ValueError(f"Pieces must be 1 to {capacity} long")
-    batches = max(1, math.ceil(count / batch_pieces))
+    docs = as_files(docs.select("doc_id", "text"))
+    rows, size = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    batches = max(1, math.ceil((rows + size / _BYTES_PER_TOKEN / capacity) / batch_pieces))
+    pieces = token_pieces(docs, tokenizer_path, end_id, capacity)
+    pieces = pieces.select("doc_id", "piece", "start", "length", content)
 
-    def pack(rows: pa.Table) -> pa.Table:
-        number = rows[batch][0].as_py()
-        rows = rows.drop_columns(batch).sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-        bins, offsets = _place(rows["length"].to_numpy(), capacity, steps_per_piece * len(rows))
-        rows = rows.append_column("sequence_id", pa.array(bins * batches + number))
-        return rows.append_column("offset", pa.array(offsets))
+    def pack(key: tuple, batch: pa.Table) -> pa.Table:
+        batch = batch.sort_by([("doc_id", "ascending"), ("piece", "ascending")]).drop("batch")
+        bins, offsets = _place(batch["length"].to_numpy(), capacity, steps_per_piece * len(batch))
+        batch = batch.append_column("sequence_id", pa.array(bins * batches + key[0].as_py()))
+        return batch.append_column("offset", pa.array(offsets))
 
-    dealt = pieces.withColumn(batch, F.pmod(F.xxhash64(batch), F.lit(batches)))
-    return dealt.groupBy(batch).applyInArrow(pack, schema)
+    # Rows may be copies, which no hash can part, so they are dealt by their place in the files.
+    number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(batches))
+    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
+    return pieces.withColumn("batch", number).groupBy("batch").applyInArrow(pack, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

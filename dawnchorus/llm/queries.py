@@ -15,10 +15,10 @@ from dawnchorus.llm.exact_dedup import find_copies
 from dawnchorus.llm.jaccard_join import similar_groups
 from dawnchorus.llm.licenses import scan_licenses
 from dawnchorus.llm.mixing import plan_mix, weights_in_turn
-from dawnchorus.llm.packing import pack_pieces
+from dawnchorus.llm.packing import pack_documents
 from dawnchorus.llm.quality import score_quality
 from dawnchorus.llm.substring_dedup import remove_repeats
-from dawnchorus.llm.tokens import token_pieces, tokenizer_file
+from dawnchorus.llm.tokens import tokenizer_file
 from dawnchorus.llm.top_k import quantise, top_k
 
 MIX = {"weigh": weights_in_turn([3, 1, 2]), "epochs": 1.5, "max_epochs": 2}
@@ -36,9 +36,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
-    docs = read_corpus(spark, folder)
-    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_LENGTH)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    docs, checksum = read_corpus(spark, folder), F.crc32("ids").alias("ids_crc32")
+    return pack_documents(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_LENGTH, checksum)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

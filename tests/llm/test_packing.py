@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from dawnchorus.llm import queries, tokens
 from dawnchorus.llm.bin_completion import best_fit, fewest_bins, least_bins
-from dawnchorus.llm.packing import assemble_sequences, pack_pieces
+from dawnchorus.llm.packing import assemble_sequences, pack_documents
 from tests.llm.support import ODD_TEXTS, corpus, query
 from tests.support import assert_same_rows, rows_of
 
@@ -108,17 +108,14 @@ def test_odd_rows_come_back_from_their_sequences(spark, many_chunks):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (7, "a " * 63), (8, "a " * 64)]
     rows += [(9, "again and again")] * 300 + [(10 + n, "b " * n) for n in range(90)]
     path = tokens.tokenizer_file(queries.TOKENIZER)
-    pieces = tokens.token_pieces(corpus(spark, rows), path, end_id=1, limit=64)
-    packed = pack_pieces(pieces.selectExpr("*", "5 AS batch", "-1 AS offset"), 64, batch_pieces=99)
+    packed = pack_documents(corpus(spark, rows), path, end_id=1, capacity=64, batch_pieces=99)
     placed = rows_of(packed)
-    assert_same_rows(placed, [{**p, "batch": 5} for row in rows for p in pieces_of(*row, 64)])
+    assert_same_rows(placed, [piece for row in rows for piece in pieces_of(*row, 64)])
     expected = [
         {"sequence_id": number, "ids": b"".join(piece["ids"] for piece in own)}
         for number, own in sequences_of(placed, 64).items()
     ]
     assert_same_rows(assemble_sequences(packed), expected)
-    with pytest.raises(ValueError, match="1 to 63"):
-        pack_pieces(pieces, 63)
 
 
 def test_the_report_holds_every_piece_in_the_fewest_sequences(spark, sample):
