@@ -1,13 +1,18 @@
-"""Let every chunk of a corpus learn what the whole corpus holds of its n-grams, in two shuffles.
+"""Let every chunk of a corpus learn what the whole corpus holds of its n-grams.
 
 A corpus has about as many n-grams as words, and a Spark row for each would weigh many times the
 text. So they travel as compressed blocks: from each chunk to the buckets that own their hashes,
 and, where there is something to tell, back to the chunk. A chunk reduces its n-grams before it
 asks, so one that a third of all documents share costs its bucket one entry per chunk.
+
+A chunk that was dealt to millions of buckets at once would be back at a row per n-gram. So a large
+corpus is dealt as in a radix sort, with one shuffle per digit of the bucket number.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,57 +28,118 @@ from dawnchorus.operators.sizing import shuffle_partitions
 
 # The n-grams of this much text meet in one bucket, which bounds the memory of its task.
 BUCKET_BYTES = 6 << 20
+# The most blocks that one chunk or bucket is cut into. Two digits then reach 100 TB.
+MOST_BLOCKS = 4_096
 _SMALLEST_BUCKET_BYTES = 64 << 10
 _BUCKETS_PER_TASK = 4
+_SCRAMBLER = 0x2545F4914F6CDD1D
 
 Columns = Sequence[np.ndarray]
-_MESSAGE = "bucket bigint, chunk bigint, is_note boolean, block array<binary>"
+_MESSAGE = "address bigint, note_of bigint, block array<binary>"
+_CONSTANT = b"="
 
 
-def _pack(columns: Columns, compressor: zstandard.ZstdCompressor) -> list[bytes]:
+def _pack(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Integers as differences, byte plane by byte plane, so that small steps cost a byte."""
-    steps = (np.diff(column, prepend=0).astype("<i8", copy=False) for column in columns)
-    return [compressor.compress(s.view(np.uint8).reshape(-1, 8).T.tobytes()) for s in steps]
+    if len(column) and column[0] == column[-1] and (column == column[0]).all():
+        return _CONSTANT + np.array([len(column), column[0]], "<i8").tobytes()
+    steps = column.astype("<i8")
+    steps[1:] -= column[:-1]
+    return compressor.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def _unpack(messages: pa.Table) -> list[Columns]:
     decompressor = zstandard.ZstdDecompressor()
 
     def column(frame: bytes) -> np.ndarray:
+        if frame.startswith(_CONSTANT):
+            count, value = np.frombuffer(frame, "<i8", offset=len(_CONSTANT))
+            return np.broadcast_to(value, count)
         planes = np.frombuffer(decompressor.decompress(frame), np.uint8).reshape(8, -1)
         return planes.T.flatten().view("<i8").cumsum()
 
     return [[column(frame) for frame in block.as_py()] for block in messages["block"]]
 
 
-def _deal(keys: np.ndarray, columns: Columns) -> tuple[np.ndarray, list[list[bytes]]]:
-    """The distinct keys, and for each a block with its entries in their given order."""
-    distinct = pa.array(keys).dictionary_encode()
-    codes = distinct.indices.to_numpy().astype(np.min_scalar_type(len(distinct.dictionary)))
-    order = np.argsort(codes, kind="stable")
-    columns, compressor = [column[order] for column in columns], zstandard.ZstdCompressor(1)
-    return distinct.dictionary.to_numpy(), [
-        _pack([column[start:stop] for column in columns], compressor)
-        for start, stop in pairwise(run_bounds(codes[order]))
-    ]
-
-
-def _messages(bucket, chunk, is_note: bool, blocks: list[list[bytes]]) -> pa.Table:
+def _messages(addresses, blocks: list[Columns], note_of: int | None = None) -> pa.Table:
+    compressor = zstandard.ZstdCompressor(1)
+    packed = [[_pack(column, compressor) for column in block] for block in blocks]
     return pa.table(
         {
-            "bucket": np.full(len(blocks), bucket, np.int64),
-            "chunk": np.full(len(blocks), chunk, np.int64),
-            "is_note": np.full(len(blocks), is_note),
-            "block": pa.array(blocks, pa.list_(pa.binary())),
+            "address": pa.array(addresses, pa.int64()),
+            "note_of": pa.array([note_of] * len(blocks), pa.int64()),
+            "block": pa.array(packed, pa.list_(pa.binary())),
         }
     )
 
 
-def _bucket_count(texts: DataFrame) -> int:
+def _deal(addresses: np.ndarray, columns: Columns) -> pa.Table:
+    """One message per distinct address, with its entries in their given order."""
+    distinct = pa.array(addresses).dictionary_encode()
+    codes = distinct.indices.to_numpy().astype(np.min_scalar_type(len(distinct.dictionary)))
+    order = np.argsort(codes, kind="stable")
+    columns, spans = [column[order] for column in columns], pairwise(run_bounds(codes[order]))
+    blocks = [[column[start:stop] for column in columns] for start, stop in spans]
+    return _messages(distinct.dictionary, blocks)
+
+
+def joined(blocks: list[Columns], width: int) -> Columns:
+    """The ``width`` columns of any number of blocks, end to end."""
+    nothing = [np.empty(0, np.int64)] * width
+    return [np.concatenate(parts) for parts in zip(nothing, *blocks)]
+
+
+@dataclass(frozen=True)
+class _Buckets:
+    """Buckets numbered with ``digits`` digits in base ``radix``.
+
+    A hop takes an entry to the bucket that has its destination's digits from ``place`` up, and
+    below that those of the bucket it is in. The hop at place 1 arrives.
+    """
+
+    radix: int
+    digits: int
+
+    @property
+    def places(self) -> list[int]:
+        return [self.radix**digit for digit in reversed(range(self.digits))]
+
+    def owning(self, numbers: np.ndarray) -> np.ndarray:
+        return (numbers * _SCRAMBLER >> 24) % self.radix**self.digits
+
+    def onwards(self, place: int, here: int, buckets: np.ndarray, *columns) -> pa.Table:
+        addresses = buckets - buckets % place + here % place
+        return _deal(addresses, [buckets, *columns])
+
+    def back(self, place: int, here: int, askers: np.ndarray, *columns) -> pa.Table:
+        if place == 1:
+            return _deal(askers, columns)
+        homes = self.owning(askers)
+        return _deal(homes - homes % place + here % place, [askers, *columns])
+
+
+def _buckets_for(texts: DataFrame) -> _Buckets:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     for_all_tasks = _BUCKETS_PER_TASK * shuffle_partitions(texts.sparkSession)
-    wanted = min(for_all_tasks, size // _SMALLEST_BUCKET_BYTES + 2)
-    return max(wanted, math.ceil(size / BUCKET_BYTES))
+    wanted = max(min(for_all_tasks, size // _SMALLEST_BUCKET_BYTES + 2), size / BUCKET_BYTES)
+    digits = math.ceil(math.log(wanted, MOST_BLOCKS))
+    return _Buckets(math.ceil(wanted ** (1 / digits)), digits)
+
+
+def _hop(messages: DataFrame, step: Callable[..., pa.Table]) -> DataFrame:
+    """Bring together the messages of each address, and let ``step`` send their entries on."""
+
+    def relay(arrived: pa.Table) -> pa.Table:
+        is_note = pc.is_valid(arrived["note_of"])
+        notes, blocks = arrived.filter(is_note), _unpack(arrived.filter(pc.invert(is_note)))
+        if not blocks:
+            return notes
+        columns = joined(blocks, len(blocks[0]))
+        blocks.clear()
+        sent = step(arrived["address"][0].as_py(), *columns)
+        return pa.concat_tables([notes, sent.cast(notes.schema)])
+
+    return messages.groupBy("address").applyInArrow(relay, _MESSAGE)
 
 
 def consult(
@@ -91,37 +157,29 @@ def consult(
     ``conclude(number, notes, blocks of replies)`` gives the chunk's rows of the result; the
     number is unique and below 2^44.
     """
-    buckets = _bucket_count(texts)
+    buckets = _buckets_for(texts)
+    first, *later = buckets.places
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, chunk in enumerate(chunks(batches), TaskContext.get().partitionId() << 20):
-            routes, questions, notes = ask(chunk)
-            targets, blocks = _deal((routes >> 24) % buckets, questions)
-            yield from _messages(targets, number, False, blocks).to_batches()
-            carrier = np.random.default_rng(number).integers(buckets)
-            kept = [_pack(notes, zstandard.ZstdCompressor(1))]
-            yield from _messages(carrier, number, True, kept).to_batches()
-
-    def reply(messages: pa.Table) -> pa.Table:
-        notes = messages.filter(messages["is_note"])
-        asked = messages.filter(pc.invert(messages["is_note"]))
-        if not len(asked):
-            return notes
-        blocks = _unpack(asked)
-        askers = np.repeat(asked["chunk"].to_numpy(), [len(block[0]) for block in blocks])
-        answered, replies = answer(*map(np.concatenate, zip(*blocks)))
-        targets, blocks = _deal(askers[answered], [column[answered] for column in replies])
-        return pa.concat_tables([notes, _messages(0, targets, False, blocks).cast(notes.schema)])
-
-    def gather(messages: pa.Table) -> pa.Table:
-        notes, *replies = _unpack(messages.sort_by([("is_note", "descending")]))
-        return conclude(messages["chunk"][0].as_py(), notes, replies)
-
-    replies = texts.mapInArrow(send, _MESSAGE).groupBy("bucket").applyInArrow(reply, _MESSAGE)
-    return replies.groupBy("chunk").applyInArrow(gather, schema)
-
-
-def joined(blocks: list[Columns], width: int) -> Columns:
-    """The ``width`` columns of any number of blocks, end to end."""
-    nothing = [np.empty(0, np.int64)] * width
-    return [np.concatenate(parts) for parts in zip(nothing, *blocks)]
+            hashes, questions, notes = ask(chunk)
+            (home,), askers = buckets.owning(np.array([number])), np.full(len(hashes), number)
+            asked = buckets.onwards(first, home, buckets.owning(hashes), askers, *questions)
+            yield from asked.to_batches()
+            yield from _messages([home], [notes], note_of=number).to_batches()
+
+    def reply(here: int, _: np.ndarray, askers: np.ndarray, *questions: np.ndarray) -> pa.Table:
+        answered, replies = answer(*questions)
+        return buckets.back(first, here, *(column[answered] for column in (askers, *replies)))
+
+    def gather(key: tuple, messages: pa.Table) -> pa.Table:
+        notes, *replies = _unpack(messages.sort_by("note_of"))
+        return conclude(key[0].as_py(), notes, replies)
+
+    there = [partial(buckets.onwards, place) for place in later]
+    home_again = [partial(buckets.back, place) for place in later]
+    messages = texts.mapInArrow(send, _MESSAGE)
+    for step in [*there, reply, *home_again]:
+        messages = _hop(messages, step)
+    delivered = messages.withColumn("address", F.coalesce("note_of", "address"))
+    return delivered.groupBy("address").applyInArrow(gather, schema)

@@ -7,6 +7,7 @@ from dawnchorus.llm import exchange, words
 
 @pytest.fixture
 def many_chunks(monkeypatch) -> None:
-    """Cut the corpus into many chunks, and its n-grams into many buckets."""
+    """Cut the corpus into many chunks, and its n-grams into buckets that take several hops."""
     monkeypatch.setattr(words, "CHUNK_BYTES", 3_000)
     monkeypatch.setattr(exchange, "BUCKET_BYTES", 10_000)
+    monkeypatch.setattr(exchange, "MOST_BLOCKS", 4)
