@@ -116,12 +116,15 @@ def _open_blocks(circles: DataFrame, links: DataFrame) -> DataFrame:
     loads = settle(members.groupBy("circle", "component").agg(load))
     is_crowd = F.col("load") > _BLOCK_GRAMS
     pools = loads.groupBy("circle").agg(
-        F.sum(F.when(~is_crowd, F.col("load"))).alias("pool_load"), F.count("*").alias("components")
+        F.sum(F.when(~is_crowd, F.col("load"))).alias("pool_load"),
+        F.max(F.struct("load", "component"))["component"].alias("largest"),
+        F.count("*").alias("components"),
     )
     members = lookup_join(members, pools.where("components > 1"), "circle", "inner")
     members = lookup_join(members, loads.where(is_crowd), ["circle", "component"])
     parts = F.ceil(F.coalesce("load", "pool_load") / _BLOCK_GRAMS)
     block = F.struct(
+        (is_crowd & (F.col("component") == F.col("largest"))).eqNullSafe(True).alias("is_main"),
         F.when(is_crowd, F.col("component")).alias("crowd"),
         F.pmod(F.xxhash64("node"), parts).alias("part"),
     ).alias("block")
@@ -129,10 +132,14 @@ def _open_blocks(circles: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _cells(members: DataFrame) -> DataFrame:
-    """For each ``block`` the pairs of blocks, ``left`` and ``right``, that it is compared in."""
+    """For each ``block`` the pairs of blocks, ``left`` and ``right``, that it is compared in.
+
+    The blocks of a circle's main crowd, which may be very many, only ever stand on the right.
+    """
     blocks = members.groupBy("circle", "block").agg(F.min("size"), F.max("reach"))
-    left, right = (blocks.toDF("circle", s, f"{s}_size", f"{s}_reach") for s in ("left", "right"))
-    cells = left.join(right, "circle").where(
+    right = settle(blocks.toDF("circle", "right", "right_size", "right_reach"))
+    left = right.where("NOT right.is_main").toDF("circle", "left", "left_size", "left_reach")
+    cells = lookup_join(right, left, "circle", "inner").where(
         "left <= right AND (left.crowd IS NULL OR left.crowd != right.crowd) "
         "AND left_size <= right_reach AND right_size <= left_reach"
     )
