@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from dawnchorus.functions.json_paths import json_value
 
 FAULT_TYPE = "struct<field: string, detail_pos: int, raw_value: string>"
+# From the end of the last match on: whole strings, integers and punctuation, then any other number.
+_UP_TO_A_FRACTION = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)(-?\d[-+.\deE]*+)'
+)
 
 
 def computed_once(value: Column) -> Column:
@@ -51,10 +55,12 @@ def extract_values(rows: DataFrame, paths: Mapping[str, str]) -> DataFrame:
 
     ``from_json`` is quick, but one value of an unexpected kind makes it lose sound neighbours.
     The few payloads that it flags are read again as variants, which is exact but slower.
+    Both would print a bare 2.50 or 1e2 in their own way, so such numbers are put in quotes first.
     """
     schema = f"struct<{_fields(path.split('.') for path in paths.values())}, _misfit: string>"
-    quick = F.from_json("item", schema, {"columnNameOfCorruptRecord": "_misfit"})
-    exact = json_value("item", "", schema)
+    item = F.regexp_replace("item", _UP_TO_A_FRACTION, '$1"$2"')
+    quick = F.from_json(item, schema, {"columnNameOfCorruptRecord": "_misfit"})
+    exact = json_value(item, "", schema)
     parsed = rows.withColumn("_quick", quick).withColumn(
         "_values", computed_once(F.nvl2("_quick._misfit", exact, "_quick"))
     )
