@@ -21,7 +21,7 @@ from dawnchorus.operators import observation_rows
 from dawnchorus.operators.changes import FORM, OBSERVATION, is_delete, of_kind
 from dawnchorus.operators.dictionaries import with_species_code
 from dawnchorus.operators.forms import FORM_COLUMNS
-from dawnchorus.operators.joins import lookup_join
+from dawnchorus.operators.joins import lookup_join, unique_join
 from dawnchorus.operators.ordering import with_new_ids
 from dawnchorus.operators.sizing import stage_if_large
 from dawnchorus.operators.surveys import (
@@ -78,11 +78,12 @@ def _turning_points(events: DataFrame, surveys: DataFrame, last_id: int) -> Data
         .join(stored, "form_key", "left")
         .withColumn("stored_id", F.expr("if(deleted, NULL, id_releve)"))
     )
-    return with_new_ids(keys, ["form_key"], last_id).selectExpr(
+    is_created = "stored_id IS NULL AND first_upsert IS NOT NULL"
+    return with_new_ids(keys, ["form_key"], last_id, is_created).selectExpr(
         "form_key",
         "deleted",
         "last_upsert",
-        "coalesce(stored_id, nvl2(first_upsert, id, NULL)) AS id_releve",
+        "coalesce(stored_id, id) AS id_releve",
         "nvl2(stored_id, NULL, first_upsert) AS born",
     )
 
@@ -111,13 +112,18 @@ class ChangeBatch:
         created = self._keys.where(F.isnotnull("born"))
         return created.selectExpr("id_releve AS id", f"form_key AS {SURVEY_KEY}")
 
-    def merge_forms(self, lookups: SurveyLookups) -> DataFrame:
-        """The surveys after the form events, with their ``outcome``."""
+    def concerned(self, surveys: DataFrame) -> DataFrame:
+        """The surveys that hold a form key which some event names."""
+        keys = by_survey_key(self._keys.select("form_key"))
+        return lookup_join(surveys, keys, SURVEY_KEY, "left_semi")
+
+    def merge_forms(self, surveys: DataFrame, lookups: SurveyLookups) -> DataFrame:
+        """The stored or the ``concerned`` surveys after the form events, with their ``outcome``."""
         new_id = "nvl2(born, id_releve, NULL) AS new_id"
         standing = self._upserted_keys.selectExpr("last_upsert AS seq", new_id)
         forms = self._events[FORM].selectExpr("seq", "site", "form_key", *FORM_COLUMNS)
-        fresh = survey_values(lookup_join(forms, standing, "seq", "inner"), lookups, "new_id")
-        spared = lookup_join(self._surveys, self._deleted_keys, SURVEY_KEY, "left_anti")
+        fresh = survey_values(unique_join(forms, standing, "seq", "inner"), lookups, "new_id")
+        spared = lookup_join(surveys, self._deleted_keys, SURVEY_KEY, "left_anti")
         return upsert_surveys(spared, stage(fresh))
 
     def settle_types(self, merged_surveys: DataFrame) -> DataFrame:
@@ -132,21 +138,16 @@ class ChangeBatch:
         placed = lookup_join(observations.where(~is_delete()), standing, "form_key", "inner")
         return with_species_code(placed.where("born IS NULL OR seq > born"), species_codes)
 
-    def merge_observations(
-        self,
-        rows: DataFrame,
-        code_lists: DataFrame,
-        species_codes: DataFrame,
-        last_id: int,
-        replace_by: str = BY_SPECIES,
-    ) -> DataFrame:
-        """The observation table after all events, new rows numbered above ``last_id``.
+    def observation_changes(
+        self, species_codes: DataFrame, replace_by: str = BY_SPECIES
+    ) -> tuple[list[DataFrame], DataFrame]:
+        """The removals from the observation table, and the arrivals whose rows stand in the end.
 
         ``replace_by="species"`` lets an update clear its survey's rows of that species. With
         ``"source"`` every event clears just its own observation's rows, which is safe to repeat.
         """
         deleted = lookup_join(self._surveys, self._deleted_keys, SURVEY_KEY, "left_semi")
-        rows = observation_rows.remove_surveys(rows, deleted)
+        removals = [observation_rows.of_surveys(deleted)]
         events, source = self._observations(), ["site", "id"]
         if replace_by == BY_SOURCE:
             withdrawals = events
@@ -156,12 +157,12 @@ class ChangeBatch:
             withdrawals = events.where(is_delete())
             survives = "withdrawn_at IS NULL OR seq > withdrawn_at"
             arrivals = stage_if_large(self._arrivals(events, species_codes))
-            rows, arrivals = observation_rows.replace_by_species(rows, arrivals)
+            cleared, arrivals = observation_rows.replace_by_species(arrivals)
+            removals.append(cleared)
         else:
             raise ValueError(f"replace_by must be {BY_SPECIES!r} or {BY_SOURCE!r}: {replace_by!r}")
         withdrawn = stage_if_large(
             withdrawals.groupBy(*source).agg(F.max("seq").alias("withdrawn_at"))
         )
-        kept = observation_rows.remove_sources(rows, withdrawn)
-        added = lookup_join(arrivals, withdrawn, source).where(survives)
-        return observation_rows.append_observations(kept, added, code_lists, last_id)
+        added = lookup_join(arrivals, withdrawn, source, origin=events).where(survives)
+        return [*removals, observation_rows.of_sources(withdrawn)], added

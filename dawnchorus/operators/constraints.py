@@ -6,14 +6,16 @@ Each check returns the offending rows as ``id``, ``column_name`` and ``rule_name
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dawnchorus.operators.joins import lookup_join
+from dawnchorus.operators.surveys import SURVEY_KEY
 from dawnchorus.sources.releases import InvalidRows
 
 
-def _report(offenders: DataFrame, column: str, rule: str) -> DataFrame:
+def report(offenders: DataFrame, column: str, rule: str) -> DataFrame:
+    """Rows as the result of a check."""
     return offenders.select(
         "id", F.lit(column).alias("column_name"), F.lit(rule).alias("rule_name")
     )
@@ -35,19 +37,24 @@ def check_ids(rows: DataFrame) -> DataFrame:
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
     """Rows that share their value with another."""
     sharing = lookup_join(rows, _repeated_values(rows, column), column, "left_semi")
-    return _report(sharing, column, "unique")
+    return report(sharing, column, "unique")
 
 
 def check_parent(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Rows whose value is the id of no parent."""
     used = rows.select(column).dropna().distinct()
     dangling = used.join(parents.selectExpr(f"id AS {column}"), column, "left_anti")
-    return _report(lookup_join(rows, dangling, column, "left_semi"), column, "reference")
+    return report(lookup_join(rows, dangling, column, "left_semi"), column, "reference")
 
 
 def check_allowed(rows: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:
     """Rows with a value outside the allowed ones."""
-    return _report(rows.where(~F.col(column).isin(*allowed)), column, "allowed")
+    return report(rows.where(~F.col(column).isin(*allowed)), column, "allowed")
+
+
+def too_long(limits: Mapping[str, int]) -> Column:
+    """Whether any value of a row has more characters than its column's limit."""
+    return F.expr(" OR ".join(f"length({column}) > {limit}" for column, limit in limits.items()))
 
 
 def check_lengths(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
@@ -75,3 +82,10 @@ def require(checks: Mapping[str, Sequence[DataFrame]]) -> None:
     broken = violations(checks).groupBy(rule).agg(F.min("id").alias("id")).collect()
     if broken:
         raise InvalidRows("; ".join(sorted(f"{row.rule} fails for id {row.id}" for row in broken)))
+
+
+def require_sound_keys(surveys: DataFrame, rows: DataFrame) -> None:
+    """Raise ``InvalidRows`` unless ids and form keys are unique and every row has its survey."""
+    of_surveys = [check_ids(surveys), check_unique(surveys, SURVEY_KEY)]
+    of_rows = [check_ids(rows), check_parent(rows, "id_releve", surveys)]
+    require({"stored_surveys": of_surveys, "stored_observations": of_rows})

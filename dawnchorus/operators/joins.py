@@ -22,6 +22,7 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "left",
     spread_by: str | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to the smaller table ``lookup``.
 
@@ -29,20 +30,59 @@ def lookup_join(
     ``lookup`` is broadcast only if its files are within the session's broadcast threshold; one
     that is derived from larger files is staged first to learn its size. Beyond the threshold
     both sides are shuffled, and the rows of hot keys are dealt out over all tasks, by the hash of
-    ``spread_by`` if given.
+    ``spread_by`` if given. Hot keys are sought in ``origin``, if that is cheaper to read than the
+    rows that were derived from it.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = stage_if_large(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how, spread_by)
+    return salted_join(rows, lookup, keys, how, spread_by, origin)
+
+
+def unique_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
+    """Like ``lookup_join`` for rows that hold each key about once, so that none can be hot."""
+    lookup = stage_if_large(lookup)
+    return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, on, how)
+
+
+def matching_none(rows: DataFrame, key_tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows that are in none of the tables, each compared on all of its own columns."""
+    left = rows
+    for keys in key_tables:
+        left = lookup_join(left, keys, keys.columns, "left_anti", origin=rows)
+    return left
+
+
+def matching_any(rows: DataFrame, key_tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows that ``matching_none`` leaves out. No table may hold a key twice."""
+    marked, marks = rows, [f"_in_{number}" for number in range(len(key_tables))]
+    for mark, keys in zip(marks, key_tables):
+        marked = lookup_join(marked, keys.withColumn(mark, F.lit(True)), keys.columns, origin=rows)
+    return marked.where(F.coalesce(*marks)).select(*rows.columns)
+
+
+def every_combination(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each row with each label, such as a species, for tables that must state zeros too.
+
+    The rows are dealt out and the labels copied to each share, so neither side need be small.
+    """
+    shares = shuffle_partitions(rows.sparkSession)
+    dealt = rows.withColumn("_share", F.pmod(F.hash(*rows.columns), F.lit(shares)))
+    copied = labels.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    return dealt.join(copied, "_share").drop("_share")
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    spread_by: str | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffled join that splits the hot keys of ``rows`` and copies only their lookup rows."""
-    hot = {} if rows.isStreaming else _salts_of_hot_keys(rows, keys)
+    hot = {} if rows.isStreaming else _salts_of_hot_keys(rows if origin is None else origin, keys)
     if not hot:
         return rows.join(lookup, keys, how)
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))

@@ -1,14 +1,17 @@
 """Change the observation table.
 
 ``rows`` is that table. ``arrivals`` are parsed observations with their survey (``id_releve``)
-and species code; where order matters they also have an ``op`` and a ``turn`` to sort by.
+and species code; where order matters they also have an ``op`` and a ``turn`` to sort by. A
+*removal* lists values of some of the table's columns, and stands for all rows that have them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dawnchorus.operators.changes import UPDATE
-from dawnchorus.operators.joins import lookup_join
+from dawnchorus.operators.joins import lookup_join, matching_none
 from dawnchorus.operators.observations import detail_rows
 from dawnchorus.operators.ordering import with_new_ids
 from dawnchorus.operators.sizing import stage_if_large
@@ -20,21 +23,19 @@ def in_landing_order(observations: DataFrame) -> DataFrame:
     return observations.withColumns({"op": F.lit(UPDATE), "turn": F.struct("site", "id")})
 
 
-def remove_surveys(rows: DataFrame, surveys: DataFrame) -> DataFrame:
-    """The rows that belong to none of the given surveys."""
+def of_surveys(surveys: DataFrame) -> DataFrame:
+    """The removal of all rows that belong to the given surveys."""
     # The shuffle gathers the few ids that many scan tasks found, so their true size shows.
-    ids = surveys.selectExpr("id AS id_releve").distinct()
-    return lookup_join(rows, ids, "id_releve", "left_anti")
+    return surveys.selectExpr("id AS id_releve").distinct()
 
 
-def remove_sources(rows: DataFrame, observations: DataFrame) -> DataFrame:
-    """The rows that came from none of the given observations."""
-    sources = observations.selectExpr("site AS source_bdd", "id AS source_id")
-    return lookup_join(rows, sources, sources.columns, "left_anti")
+def of_sources(observations: DataFrame) -> DataFrame:
+    """The removal of all rows that came from the given distinct observations."""
+    return observations.selectExpr("site AS source_bdd", "id AS source_id")
 
 
-def replace_by_species(rows: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows and the arrivals that are left when each update clears its survey and species.
+def replace_by_species(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The removal, and the arrivals that are left, when each update clears its survey and species.
 
     Only the last update of a survey and species matters: all that came before it goes, other
     observations included. An update without a species code clears nothing.
@@ -43,13 +44,17 @@ def replace_by_species(rows: DataFrame, arrivals: DataFrame) -> tuple[DataFrame,
     updates = arrivals.where((F.col("op") == UPDATE) & F.isnotnull("codesp_euring"))
     cleared = stage_if_large(updates.groupBy(*key).agg(F.max("turn").alias("cleared_at")))
     left = lookup_join(arrivals, cleared, key).where("cleared_at IS NULL OR turn >= cleared_at")
-    return lookup_join(rows, cleared, key, "left_anti"), left.drop("cleared_at")
+    return cleared.select(*key), left.drop("cleared_at")
 
 
-def append_observations(
-    rows: DataFrame, arrivals: DataFrame, code_lists: DataFrame, last_id: int
+def numbered_details(
+    arrivals: DataFrame, code_lists: DataFrame, last_id: int, zone: str
 ) -> DataFrame:
-    """The table with one more row per detail of the arrivals, numbered above ``last_id``."""
-    details = conform(detail_rows(arrivals, code_lists), OBSERVATIONS)
-    origin = ["seq", "source_bdd", "source_id", "detail_pos"]
-    return conform(rows, OBSERVATIONS).unionByName(with_new_ids(details, origin, last_id))
+    """A row of the table per detail of the arrivals, numbered above ``last_id``."""
+    details = conform(detail_rows(arrivals, code_lists, zone), OBSERVATIONS)
+    return with_new_ids(details, ["seq", "source_bdd", "source_id", "detail_pos"], last_id)
+
+
+def changed_table(rows: DataFrame, removals: Sequence[DataFrame], added: DataFrame) -> DataFrame:
+    """The table less the removals, and with the added rows."""
+    return conform(matching_none(rows, removals), OBSERVATIONS).unionByName(added)

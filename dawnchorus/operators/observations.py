@@ -113,17 +113,18 @@ def with_protocol_presence(observations: DataFrame) -> DataFrame:
     )
 
 
-def detail_rows(observations: DataFrame, code_lists: DataFrame) -> DataFrame:
+def detail_rows(observations: DataFrame, code_lists: DataFrame, zone: str = "UTC") -> DataFrame:
     """One row per detail of parsed observations, under the observation table's column names.
 
-    An observation without details still gives one row, with no count. Other columns are kept.
+    An observation without details still gives one row, with no count. Other columns are kept,
+    and ``update_ts`` becomes wall time in ``zone``.
     """
-    exploded = observations.select("*", F.posexplode_outer("elements").alias("_pos", "details"))
+    exploded = observations.select("*", F.posexplode_outer("counts").alias("_pos", "nombre"))
     columns = {
         "detail_pos": F.coalesce("_pos", F.lit(0)),
-        "nombre": F.get("counts", "_pos"),
+        "details": F.get("elements", "_pos"),
         "distance": F.get("distance_codes", "_pos"),
-        "update_ts": epoch_to_timestamp(F.col("update_ts")),
+        "update_ts": epoch_to_timestamp(F.col("update_ts"), zone),
     }
     sources = {"site": "source_bdd", "id": "source_id", "id_universal": "source_id_universal"}
     rows = exploded.withColumns(columns).drop("_pos", "elements", "counts", "distance_codes")

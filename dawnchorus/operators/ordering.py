@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dawnchorus.sources.scratch import stage
+from dawnchorus.sources.scratch import stage, stage_counted
 
 _ID_LANES = 1 << 16
 
@@ -77,15 +77,24 @@ def walk_groups(
     )
 
 
-def with_new_ids(rows: DataFrame, unique_key: Sequence[str], after: int) -> DataFrame:
-    """Add a unique ``id`` above ``after`` that depends on nothing but the set of keys.
+def number_values(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """The distinct values of a column with their ``number`` from 0 in order, and how many."""
+    walked = walk_groups(rows.select(column).distinct(), [], [column])
+    return stage_counted(walked.selectExpr(column, "int(position - 1) AS number"))
+
+
+def with_new_ids(
+    rows: DataFrame, unique_key: Sequence[str], after: int, wanted: str = "true"
+) -> DataFrame:
+    """Give the ``wanted`` rows a unique ``id`` above ``after`` that depends only on their keys.
 
     Rows are hashed into lanes and each lane counts in steps of the number of lanes. That leaves
     small gaps, but needs no global sort and gives the same ids when a task is retried.
     """
     lane = F.pmod(F.xxhash64(*unique_key), F.lit(_ID_LANES))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*unique_key)).cast("bigint") - 1
-    return rows.withColumn("id", turn * _ID_LANES + lane + (after + 1))
+    in_lane = Window.partitionBy(lane).orderBy(F.expr(wanted).desc(), *unique_key)
+    turn = F.row_number().over(in_lane).cast("bigint") - 1
+    return rows.withColumn("id", F.when(F.expr(wanted), turn * _ID_LANES + lane + (after + 1)))
 
 
 def greatest_id(rows: DataFrame) -> int:

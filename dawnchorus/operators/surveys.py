@@ -65,10 +65,10 @@ def survey_values(forms: DataFrame, lookups: SurveyLookups, *keep: str) -> DataF
 
 
 def with_new_survey_ids(forms: DataFrame, surveys: DataFrame, last_id: int) -> DataFrame:
-    """Add ``new_id``, above ``last_id``, to those of the distinct forms that have no survey yet."""
+    """Give distinct forms their survey's ``id_releve``, or else a ``new_id`` above ``last_id``."""
     held = forms.drop("id").join(survey_ids(surveys), "form_key", "left")
-    numbered = with_new_ids(held, ["form_key"], last_id)
-    return numbered.selectExpr("* EXCEPT (id, id_releve)", "nvl2(id_releve, NULL, id) AS new_id")
+    numbered = with_new_ids(held, ["form_key"], last_id, "id_releve IS NULL")
+    return numbered.withColumnRenamed("id", "new_id")
 
 
 def upsert_surveys(surveys: DataFrame, fresh: DataFrame) -> DataFrame:

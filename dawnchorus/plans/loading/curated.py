@@ -11,11 +11,19 @@ from dawnchorus.operators.observation_rows import in_landing_order
 from dawnchorus.operators.observations import detail_rows, form_observations
 from dawnchorus.operators.ordering import greatest_id, keep_first, walk_groups, with_new_ids
 from dawnchorus.operators.payloads import is_valid
-from dawnchorus.operators.surveys import SURVEY_KEY, by_survey_key, fill_types, survey_values
+from dawnchorus.operators.surveys import (
+    SURVEY_KEY,
+    by_survey_key,
+    fill_types,
+    survey_values,
+    with_new_survey_ids,
+)
 from dawnchorus.plans import intake
 from dawnchorus.plans.listings import list_observations, list_surveys, tally_surveys
+from dawnchorus.plans.maintenance.incremental import forget_events
+from dawnchorus.plans.references import PROMISED, fit_surveys_to_rows, ids_in_use, published_keys
 from dawnchorus.sources.releases import Release
-from dawnchorus.sources.schemas import OBSERVATIONS, SURVEYS, conform
+from dawnchorus.sources.schemas import ROW_ORDER, TABLES, conform
 from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs, read_table, read_tables
 
@@ -42,30 +50,44 @@ def quarantine_observations(
     return _publish_faults(output_dir, "rejected_observations", parsed)
 
 
-def _numbered(forms: DataFrame) -> DataFrame:
-    """Ids follow from the set of form keys, so separate loads of the two tables agree on them."""
-    return stage(with_new_ids(forms, ["form_key"], after=0))
+def _numbered(release: Release, forms: DataFrame) -> DataFrame:
+    """Give distinct forms their survey ``id``: the one that the folder knows, or else a new one.
+
+    New ids follow from the set of new form keys, so separate loads of the two tables agree on them.
+    """
+    if not {"stored_surveys", PROMISED} & release.previous.paths.keys():
+        return stage(with_new_ids(forms, ["form_key"], after=0))
+    known = DataFrame.union(*published_keys(release))
+    last = ids_in_use(release, [{"stored_surveys": known}, release.folder])
+    numbered = with_new_survey_ids(forms, known, last.survey)
+    ids = "id_releve", "new_id"
+    return stage(numbered.withColumn("id", F.coalesce(*ids)).drop(*ids))
 
 
 def _numbered_forms(release: Release, input_dir: Inputs) -> DataFrame:
     landed = read_table(release.spark, input_dir, "forms_json")
-    return _numbered(winning_forms(intake.accept_forms(release, landed)))
+    return _numbered(release, winning_forms(intake.accept_forms(release, landed)))
 
 
 def _surveys_of(forms: DataFrame, input_dir: Inputs) -> DataFrame:
     return survey_values(forms, intake.read_survey_lookups(forms.sparkSession, input_dir), "id")
 
 
+def _write_in_order(release: Release, name: str, rows: DataFrame) -> DataFrame:
+    return release.write(name, conform(rows, TABLES[name]).sortWithinPartitions(*ROW_ORDER[name]))
+
+
 def _write_observations(
-    release: Release, input_dir: Inputs, observations: DataFrame, forms: DataFrame
+    release: Release, input_dir: Inputs, observations: DataFrame, forms: DataFrame, zone: str
 ) -> DataFrame:
     code_lists, species_codes = read_tables(release.spark, input_dir, "code_lists", "species_codes")
     ids = forms.selectExpr("form_key", "id AS id_releve")
     placed = with_species_code(lookup_join(observations, ids, "form_key", "inner"), species_codes)
     # Each writing task numbers its own rows, which spares the largest table a shuffle. A retried
     # task replaces its whole file, so the ids stay unique.
-    rows = detail_rows(placed, code_lists).withColumn("id", F.monotonically_increasing_id() + 1)
-    return release.write("stored_observations", conform(rows, OBSERVATIONS))
+    rows = detail_rows(placed, code_lists, zone)
+    rows = rows.withColumn("id", F.monotonically_increasing_id() + 1)
+    return _write_in_order(release, "stored_observations", rows)
 
 
 def load_surveys(
@@ -73,51 +95,63 @@ def load_surveys(
 ) -> DataFrame:
     """Publish the survey table: one typed and decoded row per form key of the valid forms.
 
-    Invalid forms are quarantined, or stop the load if it is ``strict``.
+    Invalid forms are quarantined, or stop the load if it is ``strict``. On a reload a form key
+    keeps its id, and the published rows of surveys that are gone go too.
     """
     with Release(spark, output_dir, strict) as release:
         surveys = _surveys_of(_numbered_forms(release, input_dir), input_dir)
-        written = release.write("stored_surveys", conform(surveys, SURVEYS))
+        written = _write_in_order(release, "stored_surveys", surveys)
+        fit_surveys_to_rows(release, written)
     return list_surveys(written).drop("old_id", "source_id")
 
 
 def load_observations(
-    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    input_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    zone: str = "UTC",
+    strict: bool = False,
 ) -> DataFrame:
     """Publish the observation table: one row per counted detail, tied to its survey.
 
-    Invalid observations are quarantined, or stop the load if it is ``strict``.
+    Invalid observations are quarantined, or stop the load if it is ``strict``. Update times are
+    wall time in ``zone``.
     """
     forms, landed = read_tables(spark, input_dir, "forms_json", "observations_json")
     with Release(spark, output_dir, strict) as release:
         observations = release.start(intake.accept_observations, release, landed)
-        keys = _numbered(valid_survey_forms(forms).select("form_key").distinct())
-        rows = _write_observations(release, input_dir, observations.result(), keys)
+        keys = _numbered(release, valid_survey_forms(forms).select("form_key").distinct())
+        published, _ = published_keys(release)
+        release.start_writing(PROMISED, by_survey_key(keys).join(published, "id", "left_anti"))
+        rows = _write_observations(release, input_dir, observations.result(), keys, zone)
     return list_observations(rows, by_survey_key(keys)).drop("old_id", "seq")
 
 
-def _require_sound_keys(surveys: DataFrame, rows: DataFrame) -> None:
-    of_surveys = [constraints.check_ids(surveys), constraints.check_unique(surveys, SURVEY_KEY)]
-    of_rows = [constraints.check_ids(rows), constraints.check_parent(rows, "id_releve", surveys)]
-    constraints.require({"stored_surveys": of_surveys, "stored_observations": of_rows})
-
-
 def full_rebuild(
-    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    input_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    zone: str = "UTC",
+    strict: bool = False,
 ) -> DataFrame:
     """Rebuild both curated tables from the landing tables, and report per survey.
 
     A survey whose form leaves the type open takes it from its first observation. The tables are
-    published together, and only if their keys are unique and every row has its survey.
+    published together, and only if their keys are unique and every row has its survey. They hold
+    no event of the change feed, so the next scheduled run applies all that it is offered.
     """
     with Release(spark, output_dir, strict) as release:
         landed = read_table(spark, input_dir, "observations_json")
         accepting = release.start(intake.accept_observations, release, landed)
         forms, observations = _numbered_forms(release, input_dir), accepting.result()
-        writing = release.start(_write_observations, release, input_dir, observations, forms)
+        writing = release.start(_write_observations, release, input_dir, observations, forms, zone)
         typed = fill_types(_surveys_of(forms, input_dir), in_landing_order(observations))
-        surveys, rows = release.write("stored_surveys", conform(typed, SURVEYS)), writing.result()
-        _require_sound_keys(surveys, rows)
+        surveys, rows = _write_in_order(release, "stored_surveys", typed), writing.result()
+        constraints.require_sound_keys(surveys, rows)
+        release.drop(PROMISED)
+        forget_events(release)
     shown = [SURVEY_KEY, "source_bdd", "survey_date", "carre_numnat", "altitude", "type_eps"]
     return tally_surveys(surveys, rows, *shown)
 

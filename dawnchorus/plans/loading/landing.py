@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnchorus.operators.changes import FORM, OBSERVATION, is_delete, of_kind
-from dawnchorus.operators.joins import lookup_join
+from dawnchorus.operators.joins import unique_join
 from dawnchorus.operators.ordering import keep_last
 from dawnchorus.operators.sizing import stage_if_large
 from dawnchorus.sources import storage
@@ -31,7 +31,7 @@ def _list_landed(tables: dict[str, DataFrame], **extra: str) -> DataFrame:
 
 
 def _read_downloads(release: Release, folder: str, table: str) -> DataFrame:
-    """The newest delivery of each row; lines that give no row are quarantined."""
+    """The last edit, or else delivery, of each row; lines that give no row are quarantined."""
     if not storage.exists(release.spark, folder):
         return conform(release.spark.range(0), TABLES[table])
     keyless = F.isnull("site") | F.isnull("id")
@@ -41,16 +41,29 @@ def _read_downloads(release: Release, folder: str, table: str) -> DataFrame:
     rejected = lines.where(F.isnotnull("reason")).select("file", "line", "reason")
     release.quarantine(f"rejected_{table}_lines", rejected)
     sound = lines.where(F.isnull("reason")).select(*TABLES[table], "delivered")
-    newest = [name for name in ("delivered", "update_ts", "item") if name in sound.columns]
+    newest = [name for name in ("update_ts", "delivered", "item") if name in sound.columns]
     return keep_last(sound, _ROW_KEY, newest).select(*TABLES[table])
 
 
+def _replace_landed(landed: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The landed rows with the delivered ones, except where the landed edit is the later."""
+    delivered = stage(delivered)
+    if "update_ts" in landed.columns:
+        edits = landed.selectExpr(*_ROW_KEY, "update_ts AS landed_edit")
+        edits = unique_join(edits, delivered.select(*_ROW_KEY), _ROW_KEY, "left_semi")
+        compared = unique_join(delivered, edits, _ROW_KEY, "left")
+        current = compared.where("landed_edit IS NULL OR update_ts >= landed_edit")
+        delivered = stage(current.select(*landed.columns))
+    kept = unique_join(landed, delivered.select(*_ROW_KEY), _ROW_KEY, "left_anti")
+    return delivered.unionByName(kept)
+
+
 def land_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add downloaded JSON-lines files to the landing tables, and list both tables.
 
     Files lie anywhere under ``forms_json`` and ``observations_json`` in ``input_dir``, with one
     object per row. A row replaces the landed one with its (site, id), so a file that arrives
-    again, or a job that starts again, adds nothing.
+    again, or a job that starts again, adds nothing. An observation never replaces a later edit.
     """
     if not storage.exists(spark, input_dir):
         raise FileNotFoundError(f"No download folder {input_dir}")
@@ -59,9 +72,7 @@ def land_files(spark: SparkSession, input_dir: str, output_dir: str | None = Non
         for kind, table in LANDING_TABLES.items():
             rows = _read_downloads(release, f"{input_dir}/{table}", table)
             if table in release.previous.paths:
-                rows, landed = stage(rows), read_table(spark, release.folder, table)
-                kept = lookup_join(landed, rows.select(*_ROW_KEY), _ROW_KEY, "left_anti")
-                rows = rows.unionByName(kept)
+                rows = _replace_landed(read_table(spark, release.folder, table), rows)
             writes[kind] = release.start_writing(table, rows)
     return _list_landed({kind: write.result() for kind, write in writes.items()})
 
@@ -80,7 +91,7 @@ def merge_landing_changes(
             events = of_kind(changes, kind).selectExpr(*TABLES[table], "op", "seq AS last_seq")
             deciding = stage_if_large(keep_last(events, _ROW_KEY, ["last_seq"]))
             landed = read_table(spark, input_dir, table)
-            kept = lookup_join(landed, deciding.select(*_ROW_KEY), _ROW_KEY, "left_anti")
+            kept = unique_join(landed, deciding.select(*_ROW_KEY), _ROW_KEY, "left_anti")
             changed = deciding.where(~is_delete()).select(*TABLES[table], "last_seq")
             merged = changed.unionByName(kept, allowMissingColumns=True)
             writes[kind] = release.start_writing(table, merged)

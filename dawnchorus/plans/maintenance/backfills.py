@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from dawnchorus.functions.protocols import POINT_COUNT_PROTOCOL, PORTAL_SOURCES, fits
 from dawnchorus.operators import observation_rows
-from dawnchorus.operators.change_batch import last_ids
 from dawnchorus.operators.dictionaries import with_species_code
 from dawnchorus.operators.forms import winning_forms
 from dawnchorus.operators.joins import lookup_join
-from dawnchorus.operators.ordering import greatest_id
 from dawnchorus.operators.sizing import stage_if_large
 from dawnchorus.operators.surveys import (
     fill_types,
@@ -20,6 +18,7 @@ from dawnchorus.operators.surveys import (
 )
 from dawnchorus.plans.intake import accept_forms, accept_observations, read_survey_lookups
 from dawnchorus.plans.listings import list_observations, list_surveys
+from dawnchorus.plans.references import fit_surveys_to_rows, ids_in_use
 from dawnchorus.sources.releases import Release
 from dawnchorus.sources.schemas import SURVEYS
 from dawnchorus.sources.scratch import stage
@@ -59,12 +58,14 @@ def backfill_surveys(
     output_dir: str | None = None,
     *,
     protocols: str = POINT_COUNT_PROTOCOL,
+    strict: bool = False,
 ) -> DataFrame:
     """Refresh or add the survey of every landed point-count form, and list the survey table."""
-    last_id = greatest_id(read_table(spark, input_dir, "stored_surveys"))
-    with Release(spark, output_dir) as release:
+    with Release(spark, output_dir, strict) as release:
+        last_id = ids_in_use(release, input_dir).survey
         refreshed = _refresh_surveys(release, input_dir, protocols, last_id)
         surveys = release.write("stored_surveys", refreshed)
+        fit_surveys_to_rows(release, surveys)
     return list_surveys(surveys, last_id, "outcome")
 
 
@@ -74,6 +75,8 @@ def backfill_observations(
     output_dir: str | None = None,
     *,
     sources: str = PORTAL_SOURCES,
+    zone: str = "UTC",
+    strict: bool = False,
 ) -> DataFrame:
     """Reprocess the landed observations of portal surveys, and list the observation table.
 
@@ -82,12 +85,15 @@ def backfill_observations(
     avoids that.
     """
     surveys, stored = read_curated(spark, input_dir)
-    code_lists, last_id = read_table(spark, input_dir, "code_lists"), greatest_id(stored)
-    with Release(spark, output_dir) as release:
+    code_lists = read_table(spark, input_dir, "code_lists")
+    with Release(spark, output_dir, strict) as release:
+        last = release.start(ids_in_use, release, input_dir)
         updates = _as_updates(_accept_observations(release, input_dir), surveys, sources)
         _write_typed_surveys(release, surveys, updates)
-        kept, added = observation_rows.replace_by_species(stored, updates)
-        merged = observation_rows.append_observations(kept, added, code_lists, last_id)
+        cleared, arrivals = observation_rows.replace_by_species(updates)
+        last_id = last.result().observation
+        added = observation_rows.numbered_details(arrivals, code_lists, last_id, zone)
+        merged = observation_rows.changed_table(stored, [cleared], added)
         rows = release.write("stored_observations", merged)
     return list_observations(rows, surveys, last_id).drop("seq")
 
@@ -99,20 +105,22 @@ def backfill_repeatable(
     *,
     protocols: str = POINT_COUNT_PROTOCOL,
     sources: str = PORTAL_SOURCES,
+    zone: str = "UTC",
     strict: bool = False,
 ) -> DataFrame:
     """Backfill forms, then observations, publish both tables, and list the observation table.
 
     Each observation replaces only its own rows, so running this again changes nothing but ids.
     """
-    stored_surveys, stored = read_curated(spark, input_dir)
-    code_lists, last = read_table(spark, input_dir, "code_lists"), last_ids(stored_surveys, stored)
+    stored, code_lists = read_tables(spark, input_dir, "stored_observations", "code_lists")
     with Release(spark, output_dir, strict) as release:
         observations = release.start(_accept_observations, release, input_dir)
+        last = ids_in_use(release, input_dir)
         surveys = stage(_refresh_surveys(release, input_dir, protocols, last.survey))
         updates = _as_updates(observations.result(), surveys, sources)
         _write_typed_surveys(release, surveys, updates)
-        kept = observation_rows.remove_sources(stored, updates)
-        merged = observation_rows.append_observations(kept, updates, code_lists, last.observation)
+        added = observation_rows.numbered_details(updates, code_lists, last.observation, zone)
+        replaced = observation_rows.of_sources(updates)
+        merged = observation_rows.changed_table(stored, [replaced], added)
         rows = release.write("stored_observations", merged)
     return list_observations(rows, surveys, last.observation).drop("seq")

@@ -1,89 +1,109 @@
 """Bring the curated tables up to date from new events only, resuming where the last run stopped.
 
-Each run publishes, in one release, the tables, the ``seq`` of the events that it took
-(``seen_events``), those it rejected, and its progress. An event offered again is recognised and
-skipped. One that comes late, below the highest ``seq`` applied, is applied when it comes.
+Each run publishes, in one release, the tables, the ``seq`` of the events taken so far
+(``seen_events``), those it rejected, and its progress. Of the tables it rewrites only the files
+that hold a changed row. An event offered again is recognised and skipped. One that comes late,
+below the highest ``seq`` applied, is applied when it comes, unless a newer event of the same form
+key or observation already was; then it goes to ``superseded_changes``.
 """
 
 import sys
-from itertools import takewhile
+from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dawnchorus.operators.change_batch import BY_SPECIES, ChangeBatch, LastIds, last_ids
-from dawnchorus.operators.joins import lookup_join
+from dawnchorus.operators.change_batch import BY_SPECIES, ChangeBatch, LastIds
+from dawnchorus.operators.changes import FORM
+from dawnchorus.operators.joins import lookup_join, unique_join
 from dawnchorus.operators.observations import DETAIL_ARRAYS
 from dawnchorus.operators.ordering import greatest_id
 from dawnchorus.operators.surveys import SURVEY_KEY
-from dawnchorus.plans.intake import accept_changes, read_survey_lookups
+from dawnchorus.plans.intake import accept_changes
 from dawnchorus.plans.listings import tally_surveys, with_old_id
-from dawnchorus.sources.releases import Release, current_manifest, manifests, read_versions
-from dawnchorus.sources.schemas import CHANGES, SURVEYS, ddl
-from dawnchorus.sources.scratch import scratch_folder, scratch_scope
-from dawnchorus.sources.tables import Inputs, prefer, read_curated, read_table, read_tables
-
-
-def _unseen(
-    spark: SparkSession, changes: DataFrame, output_dir: str
-) -> tuple[DataFrame, int | None]:
-    """The events that no release has taken yet, and their highest ``seq``."""
-    span = F.min("seq"), F.max("seq")
+from dawnchorus.plans.maintenance.differences import (
+    Rules,
+    change_observations,
+    change_surveys,
+    require_sound_changes,
+)
+from dawnchorus.plans.references import ids_in_use
+from dawnchorus.sources.releases import Release, current_manifest
+from dawnchorus.sources.schemas import CHANGES, ddl
+from dawnchorus.sources.scratch import scratch_folder, scratch_scope, stage
+from dawnchorus.sources.tables import Inputs, prefer, read_curated, read_table
+
+
+def forget_events(release: Release) -> None:
+    """Let all events be applied again, as they must be once the tables are built anew."""
+    release.drop("seen_events", "applied_subjects")
+    for name in ("last_seq", "starting_ids", "surveys_only"):
+        release.progress.pop(name, None)
+
+
+def _unseen(release: Release, changes: DataFrame) -> tuple[DataFrame, int | None, int | None]:
+    """The events that no release has taken yet, with their lowest and highest ``seq``."""
+    span, applied = (F.min("seq"), F.max("seq")), release.progress.get("last_seq")
     oldest, newest = changes.agg(*span).first()
-    if oldest is None:
-        return changes, None
-    releases = manifests(spark, output_dir)
-    overlapping = list(
-        takewhile(lambda m: m.progress.get("last_seq", oldest - 1) >= oldest, releases)
-    )
-    if not overlapping:
-        return changes, newest
-
-    seen = read_versions(spark, output_dir, "seen_events", overlapping)
-    pending = changes.select("seq").distinct().join(seen, "seq", "left_anti")
-    first, last = pending.agg(*span).first()
-    recent = changes.where(F.col("seq") >= first)
-    if first is None or first > overlapping[0].progress["last_seq"]:
-        return recent, last
-    return lookup_join(recent, seen, "seq", "left_anti"), last
-
-
-def _advance(progress: dict, in_use: LastIds, newest_seq: int) -> LastIds:
-    """Note a run in its release's progress, and return the ids above which it numbers new rows.
-
-    These never fall, so an id is not given out again after the row that had it is deleted.
-    """
-    last = LastIds(*map(max, in_use, progress.get("last_ids", in_use)))
-    progress.setdefault("starting_ids", last)
-    progress.update(last_ids=last, last_seq=max(newest_seq, progress.get("last_seq", newest_seq)))
-    return last
-
-
-def _write_surveys(release: Release, tables: Inputs, batch: ChangeBatch) -> None:
-    surveys = batch.settle_types(batch.merge_forms(read_survey_lookups(release.spark, tables)))
-    release.write("stored_surveys", surveys.selectExpr(*SURVEYS))
-
-
-def _update_surveys(release: Release, tables: Inputs, changes: DataFrame, newest_seq: int) -> None:
-    surveys = read_table(release.spark, tables, "stored_surveys")
-    in_use = release.start(greatest_id, surveys)
-    events = accept_changes(release, changes, unused=DETAIL_ARRAYS)
-    last = _advance(release.progress, LastIds(in_use.result()), newest_seq)
-    _write_surveys(release, tables, ChangeBatch(events, surveys, last.survey))
-
-
-def _update_both(
-    release: Release, tables: Inputs, changes: DataFrame, newest_seq: int, replace_by: str
-) -> None:
-    surveys, rows = read_curated(release.spark, tables)
-    dictionaries = read_tables(release.spark, tables, "code_lists", "species_codes")
-    in_use = release.start(last_ids, surveys, rows)
-    events = accept_changes(release, changes)
-    last = _advance(release.progress, in_use.result(), newest_seq)
-    batch = ChangeBatch(events, surveys, last.survey)
-    release.start(_write_surveys, release, tables, batch)
-    merged = batch.merge_observations(rows, *dictionaries, last.observation, replace_by)
-    release.write("stored_observations", merged)
+    if oldest is None or applied is None or oldest > applied:
+        return changes, oldest, newest
+
+    seen = read_table(release.spark, release.folder, "seen_events").where(F.col("seq") >= oldest)
+    oldest, newest = changes.select("seq").join(seen, "seq", "left_anti").agg(*span).first()
+    recent = changes.where(F.col("seq") >= oldest)
+    if oldest is not None and oldest <= applied:
+        recent = unique_join(recent, seen.where(F.col("seq") >= oldest), "seq", "left_anti")
+    return recent, oldest, newest
+
+
+def _subject() -> Column:
+    """What an event is about: a form key, or one portal's observation."""
+    observation = F.concat_ws(" ", "id", "site")
+    return F.concat("kind", F.when(F.col("kind") == FORM, F.col("form_key")).otherwise(observation))
+
+
+def _outline(events: Mapping[str, DataFrame]) -> DataFrame:
+    outlines = (part.select("seq", _subject().alias("subject")) for part in events.values())
+    return reduce(DataFrame.union, outlines)
+
+
+def _set_aside_superseded(
+    release: Release, events: Mapping[str, DataFrame], offered: DataFrame, oldest: int
+) -> dict[str, DataFrame]:
+    """The events for whose subject no newer one has been applied."""
+    applied = read_table(release.spark, release.folder, "applied_subjects")
+    newer = applied.where(F.col("seq") > oldest)
+    newer = newer.groupBy("subject").agg(F.max("seq").alias("newest"))
+    late = lookup_join(_outline(events), newer, "subject", "inner").where("seq < newest")
+    late = stage(late.select("seq"))
+    superseded = unique_join(offered, late, "seq", "left_semi").dropDuplicates(["seq"])
+    release.start_writing("superseded_changes", superseded)
+    return {kind: unique_join(part, late, "seq", "left_anti") for kind, part in events.items()}
+
+
+def _last_ids(release: Release, tables: Inputs) -> LastIds:
+    """The ids given out so far. They are looked up only if another job wrote the last release."""
+    if release.progress.get("last_ids_as_of") == release.previous.number:
+        return LastIds(*release.progress["last_ids"])
+    return ids_in_use(release, tables)
+
+
+def _apply(release: Release, tables: Inputs, events: Mapping[str, DataFrame], rules: Rules) -> None:
+    """Change the tables and note the ids in use, which never fall, whatever is deleted."""
+    last = _last_ids(release, tables)
+    batch = ChangeBatch(events, read_table(release.spark, tables, "stored_surveys"), last.survey)
+    # The first run copies the stored tables, in the order that lets later ones touch few files.
+    reuse = "last_seq" in release.previous.progress
+    surveys = release.start(change_surveys, release, tables, batch, reuse)
+    newest_row = 0
+    if not release.progress["surveys_only"]:
+        _, added = change_observations(release, tables, batch, last, rules, reuse)
+        release.start(require_sound_changes, surveys.result(), added)
+        newest_row = greatest_id(added)
+    release.progress.setdefault("starting_ids", last)
+    release.progress["last_ids"] = list(map(max, last, (greatest_id(surveys.result()), newest_row)))
+    release.progress["last_ids_as_of"] = release.previous.number + 1
 
 
 def apply_new_changes(
@@ -94,6 +114,7 @@ def apply_new_changes(
     *,
     surveys_only: bool = False,
     replace_by: str = BY_SPECIES,
+    zone: str = "UTC",
     strict: bool = False,
 ) -> None:
     """Apply the unseen ones among ``changes`` to the tables in ``output_dir``.
@@ -105,16 +126,19 @@ def apply_new_changes(
     release = Release(spark, output_dir, strict)
     if release.progress.setdefault("surveys_only", surveys_only) != surveys_only:
         raise ValueError(f"Earlier runs in {output_dir} had surveys_only={not surveys_only}")
-    unseen, newest_seq = _unseen(spark, changes, output_dir)
-    if newest_seq is None:
+    unseen, oldest, newest = _unseen(release, changes)
+    if newest is None:
         return
-    tables = prefer(output_dir, input_dir)
+    applied = release.progress.get("last_seq", oldest)
     with scratch_scope(spark), release:
-        release.start_writing("seen_events", unseen.select("seq").distinct())
-        if surveys_only:
-            _update_surveys(release, tables, unseen, newest_seq)
-        else:
-            _update_both(release, tables, unseen, newest_seq, replace_by)
+        release.start(release.append, "seen_events", unseen.select("seq").distinct())
+        events = accept_changes(release, unseen, unused=DETAIL_ARRAYS if surveys_only else ())
+        if oldest < applied:
+            events = _set_aside_superseded(release, events, unseen, oldest)
+        subjects = _outline(events).groupBy("subject").agg(F.max("seq").alias("seq"))
+        release.start(release.append, "applied_subjects", subjects)
+        _apply(release, prefer(output_dir, input_dir), events, Rules(replace_by, zone))
+        release.progress["last_seq"] = max(newest, applied)
 
 
 def starting_ids(spark: SparkSession, output_dir: str) -> LastIds:
@@ -130,6 +154,7 @@ def apply_changes_incremental(
     *,
     feed_dir: str | None = None,
     replace_by: str = BY_SPECIES,
+    zone: str = "UTC",
     strict: bool = False,
 ) -> DataFrame:
     """The scheduled run: apply new events to both curated tables, and report per survey.
@@ -141,7 +166,9 @@ def apply_changes_incremental(
         changes = read_table(spark, input_dir, "landing_changes")
     else:
         changes = spark.read.schema(ddl(CHANGES)).parquet(feed_dir, recursiveFileLookup=True)
-    apply_new_changes(spark, changes, input_dir, output_dir, replace_by=replace_by, strict=strict)
+    apply_new_changes(
+        spark, changes, input_dir, output_dir, replace_by=replace_by, zone=zone, strict=strict
+    )
     surveys, rows = read_curated(spark, prefer(output_dir, input_dir))
     marked = with_old_id(surveys, starting_ids(spark, output_dir).survey)
     return tally_surveys(

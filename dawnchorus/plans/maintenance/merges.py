@@ -1,7 +1,8 @@
 """Merge the change feed into the stored tables.
 
 Events act as if applied one by one in ``seq`` order. Repeated deliveries count once, invalid
-events are quarantined and do nothing, and the input tables are left as they are.
+events are quarantined and do nothing, or stop a run that is ``strict``, and the input tables are
+left as they are. New ``update_ts`` values are wall time in ``zone``.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnchorus.functions.protocols import SURVEY_PROTOCOLS, fits
-from dawnchorus.operators.change_batch import BY_SOURCE, BY_SPECIES, ChangeBatch, last_ids
+from dawnchorus.operators.change_batch import BY_SOURCE, BY_SPECIES, ChangeBatch
 from dawnchorus.operators.changes import (
     ACCEPTED,
     FORM,
@@ -21,13 +22,19 @@ from dawnchorus.operators.changes import (
     triage,
 )
 from dawnchorus.operators.forms import FORM_COLUMNS, form_values
-from dawnchorus.operators.joins import lookup_join
-from dawnchorus.operators.observation_rows import remove_surveys
+from dawnchorus.operators.joins import lookup_join, matching_none, unique_join
+from dawnchorus.operators.observation_rows import changed_table, numbered_details, of_surveys
 from dawnchorus.operators.observations import DETAIL_ARRAYS
-from dawnchorus.operators.ordering import greatest_id, walk_groups
+from dawnchorus.operators.ordering import walk_groups
 from dawnchorus.operators.surveys import SURVEY_KEY, by_survey_key, fill_types
 from dawnchorus.plans.intake import accept_changes, read_survey_lookups
 from dawnchorus.plans.listings import list_observations, list_surveys, tally_surveys
+from dawnchorus.plans.references import (
+    PROMISED,
+    fit_rows_to_surveys,
+    fit_surveys_to_rows,
+    ids_in_use,
+)
 from dawnchorus.sources.releases import Release
 from dawnchorus.sources.schemas import OBSERVATIONS, SURVEYS
 from dawnchorus.sources.scratch import stage
@@ -35,16 +42,17 @@ from dawnchorus.sources.tables import Inputs, read_curated, read_table, read_tab
 
 
 def merge_form_changes(
-    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Merge the form events into the survey table, and list it with each survey's ``outcome``."""
     changes, stored = read_tables(spark, input_dir, "landing_changes", "stored_surveys")
-    last_id = greatest_id(stored)
-    with Release(spark, output_dir) as release:
-        batch = ChangeBatch(accept_changes(release, changes, [FORM]), stored, last_id)
-        merged = batch.merge_forms(read_survey_lookups(spark, input_dir))
+    with Release(spark, output_dir, strict) as release:
+        last = release.start(ids_in_use, release, input_dir)
+        batch = ChangeBatch(accept_changes(release, changes, [FORM]), stored, last.result().survey)
+        merged = batch.merge_forms(stored, read_survey_lookups(spark, input_dir))
         surveys = release.write("stored_surveys", merged.selectExpr(*SURVEYS, "outcome"))
-    return list_surveys(surveys, last_id, "outcome")
+        fit_surveys_to_rows(release, surveys)
+    return list_surveys(surveys, last.result().survey, "outcome")
 
 
 def cascade_form_deletes(
@@ -63,9 +71,10 @@ def cascade_form_deletes(
     removed = lookup_join(surveys, by_survey_key(deleted_keys), SURVEY_KEY, "inner")
     removed = stage(removed.select(*shown).hint("rebalance"))
     with Release(spark, output_dir) as release:
-        remaining = lookup_join(surveys, removed.select("id"), "id", "left_anti")
+        remaining = unique_join(surveys, removed.select("id"), "id", "left_anti")
         release.start_writing("stored_surveys", remaining)
-        release.write("stored_observations", remove_surveys(rows, removed).select(*OBSERVATIONS))
+        spared = matching_none(rows, [of_surveys(removed)])
+        release.write("stored_observations", spared.select(*OBSERVATIONS))
     lost = lookup_join(rows, removed.selectExpr("id AS id_releve"), "id_releve", "left_semi")
     return tally_surveys(removed, lost, *shown).selectExpr(
         *shown, "observation_rows AS removed_rows", "birds AS removed_birds"
@@ -81,41 +90,47 @@ def infer_survey_type(
     accepted = events.where(F.col("route") == ACCEPTED).withColumnRenamed("seq", "turn")
     typed = fill_types(stored, accepted).selectExpr(*SURVEYS, "decided_by AS decided_seq")
     with Release(spark, output_dir) as release:
-        return release.write("stored_surveys", typed).select("id", "type_eps", "decided_seq")
+        surveys = release.write("stored_surveys", typed)
+        fit_surveys_to_rows(release, surveys)
+    return surveys.select("id", "type_eps", "decided_seq")
 
 
 def apply_changes_surveys(
-    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Apply form and observation events to the survey table, and list it.
 
     Forms create, overwrite and delete surveys; observations settle their type.
     """
     changes, stored = read_tables(spark, input_dir, "landing_changes", "stored_surveys")
-    last_id = greatest_id(stored)
-    with Release(spark, output_dir) as release:
-        batch = ChangeBatch(accept_changes(release, changes, unused=DETAIL_ARRAYS), stored, last_id)
-        merged = batch.settle_types(batch.merge_forms(read_survey_lookups(spark, input_dir)))
-        surveys = release.write("stored_surveys", merged.selectExpr(*SURVEYS))
-    return list_surveys(surveys, last_id)
+    with Release(spark, output_dir, strict) as release:
+        last = release.start(ids_in_use, release, input_dir)
+        events = accept_changes(release, changes, unused=DETAIL_ARRAYS)
+        batch = ChangeBatch(events, stored, last.result().survey)
+        merged = batch.merge_forms(stored, read_survey_lookups(spark, input_dir))
+        surveys = release.write("stored_surveys", batch.settle_types(merged).selectExpr(*SURVEYS))
+        fit_surveys_to_rows(release, surveys)
+    return list_surveys(surveys, last.result().survey)
 
 
 def _merge_into_observations(
-    release: Release, input_dir: Inputs, kinds: Sequence[str], replace_by: str
+    release: Release, input_dir: Inputs, kinds: Sequence[str], replace_by: str, zone: str
 ) -> DataFrame:
     surveys, stored = read_curated(release.spark, input_dir)
-    changes, *dictionaries = read_tables(
+    changes, code_lists, species_codes = read_tables(
         release.spark, input_dir, "landing_changes", "code_lists", "species_codes"
     )
-    last = last_ids(surveys, stored)
-    events = accept_changes(release, changes, kinds, unused=FORM_COLUMNS)
+    in_use = release.start(ids_in_use, release, input_dir)
+    events, last = accept_changes(release, changes, kinds, unused=FORM_COLUMNS), in_use.result()
     batch = ChangeBatch(events, surveys, last.survey)
-    keys = surveys.select("id", SURVEY_KEY)
     if FORM in kinds:
-        release.start_writing("created_survey_keys", batch.created_keys())
-        keys = keys.union(batch.created_keys())
-    merged = batch.merge_observations(stored, *dictionaries, last.observation, replace_by)
-    return list_observations(release.write("stored_observations", merged), keys, last.observation)
+        release.start_writing(PROMISED, batch.created_keys())
+    removals, arrivals = batch.observation_changes(species_codes, replace_by)
+    added = numbered_details(arrivals, code_lists, last.observation, zone)
+    rows = release.write("stored_observations", changed_table(stored, removals, added))
+    fit_rows_to_surveys(release, rows, surveys, batch.created_keys())
+    keys = surveys.select("id", SURVEY_KEY).union(batch.created_keys())
+    return list_observations(rows, keys, last.observation)
 
 
 def merge_observation_changes(
@@ -124,33 +139,45 @@ def merge_observation_changes(
     output_dir: str | None = None,
     *,
     replace_by: str = BY_SPECIES,
+    zone: str = "UTC",
+    strict: bool = False,
 ) -> DataFrame:
     """Merge the observation events into the observation table, against unchanged surveys."""
-    with Release(spark, output_dir) as release:
-        return _merge_into_observations(release, input_dir, [OBSERVATION], replace_by)
+    with Release(spark, output_dir, strict) as release:
+        return _merge_into_observations(release, input_dir, [OBSERVATION], replace_by, zone)
 
 
 def apply_changes_observations(
-    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    zone: str = "UTC",
+    strict: bool = False,
 ) -> DataFrame:
     """Apply form and observation events to the observation table, and list it.
 
     An update replaces all rows of its survey and species. The survey table is not written here;
     ``created_survey_keys`` tells which form each new survey id stands for.
     """
-    with Release(spark, output_dir) as release:
-        return _merge_into_observations(release, input_dir, KINDS, BY_SPECIES)
+    with Release(spark, output_dir, strict) as release:
+        return _merge_into_observations(release, input_dir, KINDS, BY_SPECIES, zone)
 
 
 def apply_changes_by_source(
-    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    zone: str = "UTC",
+    strict: bool = False,
 ) -> DataFrame:
     """Apply the feed so that each observation replaces only its own rows, and list the table.
 
     Unlike replacing by species, this neither erases siblings nor piles up copies.
     """
-    with Release(spark, output_dir) as release:
-        return _merge_into_observations(release, input_dir, KINDS, BY_SOURCE)
+    with Release(spark, output_dir, strict) as release:
+        return _merge_into_observations(release, input_dir, KINDS, BY_SOURCE, zone)
 
 
 def survey_version_history(

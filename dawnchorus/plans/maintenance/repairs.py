@@ -12,15 +12,18 @@ from dawnchorus.sources.tables import Inputs, read_tables
 
 
 def repair_update_ts(
-    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None, *, zone: str = "UTC"
 ) -> DataFrame:
-    """Reset each observation row's update time to that of its landed source, if there is one."""
+    """Reset each observation row's update time to that of its landed source, if there is one.
+
+    Times are wall time in ``zone``.
+    """
     stored, landed = read_tables(spark, input_dir, "stored_observations", "observations_json")
     sources = landed.selectExpr(
         "site AS source_bdd", "id AS source_id", "update_ts AS epoch", "true AS found"
     )
     matched, before = F.isnotnull("found"), F.col("update_ts")
-    after = F.when(matched, epoch_to_timestamp(F.col("epoch"))).otherwise(before)
+    after = F.when(matched, epoch_to_timestamp(F.col("epoch"), zone)).otherwise(before)
     repaired = (
         lookup_join(stored, sources, ["source_bdd", "source_id"])
         .withColumns({"update_ts": after, "matched": matched, "changed": ~after.eqNullSafe(before)})
@@ -57,9 +60,11 @@ def repair_date_place(
     columns = {
         name: F.when(repaired, value).otherwise(F.col(name)) for name, value in values.items()
     }
-    table = lookup_join(merged, payloads, key).withColumns({**columns, "repaired": repaired})
+    of_portal = merged.where(F.col("source_name") == portal)
+    others = merged.where(~F.col("source_name").eqNullSafe(portal)).selectExpr("*", "false")
+    table = lookup_join(of_portal, payloads, key).withColumns({**columns, "repaired": repaired})
+    table = table.select(*merged.columns, "repaired").union(others)
     unreadable = payloads.where("NOT readable").select(*key, "raw_value")
     with Release(spark, output_dir) as release:
-        of_portal = merged.where(F.col("source_name") == portal)
         release.quarantine("rejected_timestamps", lookup_join(of_portal, unreadable, key, "inner"))
-        return release.write("merged_observations", table.select(*merged.columns, "repaired"))
+        return release.write("merged_observations", table)

@@ -3,13 +3,13 @@
 A run writes plain files to a new folder in ``<output>/data`` and, last of all, a numbered
 manifest in ``<output>/releases``. Readers follow the newest manifest. So a rerun replaces the
 tables in one step, a run that stops midway changes nothing, and a job may read from the folder
-that it writes to. Earlier releases stay on disk until their owner removes them.
+that it writes to. A table may also keep files of earlier runs, which the manifest then names.
 """
 
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import asdict, dataclass, field
@@ -23,6 +23,8 @@ from dawnchorus.sources import storage
 from dawnchorus.sources.scratch import scratch_folder, write_parquet
 
 _log = logging.getLogger(__name__)
+# A table that runs append to is gathered into one folder when it has this many.
+_MOST_PARTS = 200
 
 
 class InvalidRows(ValueError):
@@ -37,6 +39,12 @@ class Manifest:
     paths: dict[str, str] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
     progress: dict = field(default_factory=dict)
+    kept: dict[str, list[str]] = field(default_factory=dict)
+
+    def locations(self, folder: str, name: str) -> list[str]:
+        """The folder last written for a table, then what it keeps from before."""
+        places = [self.paths[name], *self.kept.get(name, [])]
+        return [place if ":/" in place else f"{folder}/{place}" for place in places]
 
 
 def _manifest_path(folder: str, number: int) -> str:
@@ -62,16 +70,13 @@ def current_manifest(spark: SparkSession, folder: str) -> Manifest:
     return next(manifests(spark, folder), Manifest())
 
 
-def read_versions(
-    spark: SparkSession, folder: str, name: str, releases: Iterable[Manifest] | None = None
-) -> DataFrame:
-    """A table's rows over the given releases, by default all of them.
+def read_versions(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table's rows over all releases.
 
     This is how to read tables to which each run adds only its own rows, such as the events that
     a stream rejected.
     """
-    chosen = manifests(spark, folder) if releases is None else releases
-    holding = [manifest for manifest in chosen if name in manifest.paths]
+    holding = [manifest for manifest in manifests(spark, folder) if name in manifest.paths]
     if not holding:
         raise FileNotFoundError(f"No table {name} was published in {folder}")
     paths = sorted({f"{folder}/{manifest.paths[name]}" for manifest in holding})
@@ -96,7 +101,8 @@ class Release:
         self._run = f"data/{self._number:08d}-{uuid4().hex[:12]}"
         self._paths = dict(self.previous.paths)
         self._schemas = dict(self.previous.schemas)
-        self._pool = ThreadPoolExecutor()
+        self._kept = dict(self.previous.kept)
+        self._pool = ThreadPoolExecutor(max_workers=16)
         self._steps: list[Future] = []
         self._quarantines: dict[str, Future[DataFrame]] = {}
 
@@ -104,11 +110,31 @@ class Release:
         """Enter a table in the release and return the new folder that it must be written to."""
         self._paths[name] = f"{self._run}/{name}.{file_format}"
         self._schemas[name] = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
+        self._kept.pop(name, None)
         return f"{self.folder}/{self._paths[name]}"
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table and return it as read back."""
-        return write_parquet(rows, self.add(name, rows))
+    def write(self, name: str, rows: DataFrame, kept_files: Sequence[str] = ()) -> DataFrame:
+        """Write rows and return them as read back. With the ``kept_files`` they are the table."""
+        path = self.add(name, rows)
+        if kept_files:
+            home = storage.full_name(self.spark, self.folder)
+            self._kept[name] = [file.removeprefix(f"{home}/") for file in kept_files]
+        return write_parquet(rows, path)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table without writing those again that it already has."""
+        before = self.previous
+        parts = [before.paths[name], *before.kept.get(name, [])] if name in before.paths else []
+        if len(parts) >= _MOST_PARTS:
+            reader = self.spark.read.schema(before.schemas[name])
+            rows, parts = rows.unionByName(reader.parquet(*before.locations(self.folder, name))), []
+        self.write(name, rows, parts)
+
+    def drop(self, *names: str) -> None:
+        """Leave tables out of this release and later ones. Their files stay."""
+        for name in names:
+            for entries in (self._paths, self._schemas, self._kept):
+                entries.pop(name, None)
 
     def start[T](self, step: Callable[..., T], *arguments) -> Future[T]:
         """Run a step beside the rest of the job. The release waits for it and fails with it."""
@@ -129,6 +155,9 @@ class Release:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
+        # A step may start further ones, which join the list while it is gone through.
+        for step in self._steps:
+            step.exception()
         self._pool.shutdown()
         if error_type is not None:
             return
@@ -137,7 +166,7 @@ class Release:
         for name, rejected in self._quarantines.items():
             if self._strict and not rejected.result().isEmpty():
                 raise InvalidRows(f"Invalid input, see {self.folder}/{self._paths[name]}")
-        manifest = Manifest(self._number, self._paths, self._schemas, self.progress)
+        manifest = Manifest(self._number, self._paths, self._schemas, self.progress, self._kept)
         path = _manifest_path(self.folder, self._number)
         storage.create_text(self.spark, path, json.dumps(asdict(manifest), indent=2))
         written = [name for name, place in self._paths.items() if place.startswith(self._run)]

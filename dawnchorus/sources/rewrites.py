@@ -1,0 +1,42 @@
+"""Change some rows of a large table by rewriting only the files that hold them."""
+
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dawnchorus.sources.releases import Release
+from dawnchorus.sources.schemas import ROW_ORDER, TABLES, conform
+from dawnchorus.sources.tables import Inputs, parquet_files, read_table
+
+
+class StoredTable:
+    """One of the curated tables, as a run finds it in its inputs.
+
+    ``rows`` has the table's columns and the ``file`` of each row. Without ``reuse``, or if the
+    table is not given as plain Parquet files, all of it counts as touched.
+    """
+
+    def __init__(self, release: Release, inputs: Inputs, name: str, reuse: bool = True):
+        self._release, self._name = release, name
+        self._table = read_table(release.spark, inputs, name)
+        self._files = parquet_files(release.spark, inputs, name) if reuse else None
+        file = F.lit(None).cast("string") if self._files is None else F.input_file_name()
+        self.rows = self._table.withColumn("file", file)
+
+    def split(self, touched: DataFrame) -> tuple[DataFrame, list[str]]:
+        """All rows of the files that ``touched`` names, and the table's other files."""
+        if self._files is None:
+            return self._table, []
+        named = {unquote(row.file) for row in touched.select("file").distinct().collect()}
+        if not named <= set(self._files):
+            raise FileNotFoundError(f"The files of {self._name} changed during the run")
+        reader = self._release.spark.read.schema(self._table.schema)
+        rows = reader.parquet(*sorted(named)) if named else self._table.limit(0)
+        return rows, [file for file in self._files if file not in named]
+
+    def publish(self, rewritten: DataFrame, untouched: list[str]) -> DataFrame:
+        """Write rows in even, sorted ranges, and enter them in the release with the other files."""
+        order = ROW_ORDER[self._name]
+        ranged = conform(rewritten, TABLES[self._name]).repartitionByRange(*order)
+        return self._release.write(self._name, ranged.sortWithinPartitions(*order), untouched)

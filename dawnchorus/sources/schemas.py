@@ -131,6 +131,20 @@ TABLES: dict[str, Schema] = {
         "ref_tax": "boolean",
     },
     "portals": {"name_source": "string", "last_ts": "timestamp_ntz"},
+    "visit_windows": {
+        "id": "bigint",
+        "protocol_name": "string",
+        "visit_number": "int",
+        "first_day": "string",
+        "last_day": "string",
+        "min_gap_days": "int",
+    },
+}
+
+# The order of rows in the files of the curated tables, by which filters skip most row groups.
+ROW_ORDER = {
+    "stored_surveys": ["carre_numnat", "survey_date", "point_num", "id"],
+    "stored_observations": ["id_releve", "id"],
 }
 
 

@@ -19,6 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_name(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, as Spark names input files once their escapes are undone."""
+    system, location = _locate(spark, path)
+    address = system.makeQualified(location).toUri()
+    return f"{address.getScheme()}://{address.getAuthority() or ''}{address.getPath()}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -6,12 +6,13 @@ of them; the first that holds a table provides it.
 """
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dawnchorus.sources import storage
 from dawnchorus.sources.releases import current_manifest
-from dawnchorus.sources.schemas import TABLES, conform, ddl
+from dawnchorus.sources.schemas import TABLES, Schema, conform, ddl
 from dawnchorus.sources.text_files import read_csv
 
 Source = str | Mapping[str, DataFrame]
@@ -27,8 +28,13 @@ def prefer(source: Source, inputs: Inputs) -> Inputs:
     return [source, *_sources(inputs)]
 
 
-def _find(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame | tuple[str, str]:
-    """The table if it was given as a DataFrame, else its path and schema."""
+def with_fallback(inputs: Inputs, source: Source) -> Inputs:
+    """Inputs in which ``source`` provides the tables that the others lack."""
+    return [*_sources(inputs), source]
+
+
+def _find(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame | tuple[list[str], str]:
+    """The table if it was given as a DataFrame, else its paths and schema."""
     for source in _sources(inputs):
         if isinstance(source, Mapping):
             if name in source:
@@ -37,19 +43,28 @@ def _find(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame | tuple[s
         manifest = current_manifest(spark, source)
         if name in manifest.paths:
             schema = ddl(TABLES[name]) if name in TABLES else manifest.schemas[name]
-            return f"{source}/{manifest.paths[name]}", schema
+            return manifest.locations(source, name), schema
         for path in (f"{source}/{name}.parquet", f"{source}/{name}.csv"):
             if storage.exists(spark, path):
-                return path, ddl(TABLES[name])
+                return [path], ddl(TABLES[name])
     raise FileNotFoundError(f"No table {name} in {inputs}")
 
 
 def table_path(spark: SparkSession, inputs: Inputs, name: str) -> str:
     """Where the files of a table are."""
     found = _find(spark, inputs, name)
-    if isinstance(found, DataFrame):
-        raise TypeError(f"{name} must be given as files here, not as a DataFrame")
-    return found[0]
+    if isinstance(found, DataFrame) or len(found[0]) > 1:
+        raise TypeError(f"{name} must be given as one file or folder here")
+    return found[0][0]
+
+
+def parquet_files(spark: SparkSession, inputs: Inputs, name: str) -> list[str] | None:
+    """The files of a table, or None unless they are Parquet files that each hold whole rows."""
+    found = _find(spark, inputs, name)
+    if isinstance(found, DataFrame) or found[0][0].endswith(".csv"):
+        return None
+    files = sorted(map(unquote, spark.read.schema(found[1]).parquet(*found[0]).inputFiles()))
+    return None if any("=" in file.split("/")[-2] for file in files) else files
 
 
 def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
@@ -57,10 +72,17 @@ def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     found = _find(spark, inputs, name)
     if isinstance(found, DataFrame):
         return found
-    path, schema = found
-    if path.endswith(".csv"):
-        return read_csv(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+    paths, schema = found
+    if paths[0].endswith(".csv"):
+        return read_csv(spark, paths[0], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def read_published(spark: SparkSession, output_dir: str, name: str, schema: Schema) -> DataFrame:
+    """A table of an output folder; empty until a run publishes it."""
+    if name in current_manifest(spark, output_dir).paths:
+        return read_table(spark, output_dir, name)
+    return conform(spark.range(0), schema)
 
 
 def read_tables(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFrame]:

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dawnchorus.functions.values import epoch_to_timestamp, is_epoch, timestamp_to_epoch
 from dawnchorus.operators.changes import DELETE, INSERT, OBSERVATION, UPDATE, each_once, of_kind
+from dawnchorus.operators.ordering import keep_last
 from dawnchorus.sources.releases import Release
 from dawnchorus.sources.scratch import scratch_folder
-from dawnchorus.sources.tables import Inputs
-from dawnchorus.streaming.feed import read_published, start, stream_changes
+from dawnchorus.sources.tables import Inputs, read_published
+from dawnchorus.streaming.feed import start, stream_changes
 
 LATE_AFTER_SECONDS = 86_400
 
@@ -24,7 +25,7 @@ _ACTIVITY = {
 def start_portal_activity(
     changes: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Publish ``portal_activity``, one row per portal and day of edit, after each batch."""
+    """After each batch, add the portals and days that it changed to ``portal_activity``."""
     edited = F.col("update_ts")
     lag = F.when(is_epoch(edited), timestamp_to_epoch(F.col("landed_ts")) - edited)
     day = epoch_to_timestamp(edited).cast("date").alias("edit_day")
@@ -36,17 +37,18 @@ def start_portal_activity(
         F.max("lag").alias("max_lag_s"),
     )
 
-    def publish(days: DataFrame, _batch: int) -> None:
+    def publish(days: DataFrame, batch: int) -> None:
         with Release(days.sparkSession, output_dir) as release:
-            release.write("portal_activity", days)
+            release.append("portal_activity", days.selectExpr("*", f"{batch}L AS batch"))
 
-    writer = activity.writeStream.outputMode("complete").foreachBatch(publish)
-    return start(writer, output_dir, "portal_activity", every)
+    writer = activity.writeStream.outputMode("update").foreachBatch(publish)
+    return start(changes.sparkSession, writer, output_dir, "portal_activity", every)
 
 
 def read_portal_activity(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The activity as of the last batch."""
-    return read_published(spark, output_dir, "portal_activity", _ACTIVITY)
+    """The activity as of the last batch: the newest row of each portal and day of edit."""
+    rows = read_published(spark, output_dir, "portal_activity", {**_ACTIVITY, "batch": "bigint"})
+    return keep_last(rows, ["site", "edit_day"], ["batch"]).drop("batch")
 
 
 def stream_portal_activity(
@@ -55,10 +57,11 @@ def stream_portal_activity(
     output_dir: str | None = None,
     *,
     feed_dir: str | None = None,
+    files_per_batch: int = 0,
     every: str | None = None,
 ) -> DataFrame:
     """Observation events per portal and day of edit: how many of each op, and how many late."""
     output_dir = output_dir or scratch_folder(spark)
-    changes = stream_changes(spark, input_dir, feed_dir)
+    changes = stream_changes(spark, input_dir, feed_dir, files_per_batch)
     start_portal_activity(changes, output_dir, every).awaitTermination()
     return read_portal_activity(spark, output_dir)

@@ -1,8 +1,8 @@
 """Catch observations that arrive before their form, which merges drop.
 
-The state is two narrow tables: the early observations, and the first event of each form key that
-had not landed. They are merged by union and by minimum, so neither arrival order nor a repeated
-event or a replayed batch changes them.
+The state is two narrow tables, to which each batch adds only its own rows: the observations that
+were early as far as it knew, and the first events of form keys that had not landed. Reading takes
+their union and minimum, so neither arrival order nor a repeated event or a replayed batch matters.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from dawnchorus.functions.values import seconds_between
 from dawnchorus.operators.changes import FORM, OBSERVATION, is_delete, of_kind
 from dawnchorus.operators.forms import form_values
-from dawnchorus.operators.joins import lookup_join
+from dawnchorus.operators.joins import lookup_join, unique_join
 from dawnchorus.operators.observations import on_forms
 from dawnchorus.operators.ordering import keep_first
 from dawnchorus.sources.releases import Release
 from dawnchorus.sources.scratch import scratch_folder, scratch_scope, stage
-from dawnchorus.sources.tables import Inputs, read_table
-from dawnchorus.streaming.feed import read_published, start, stream_changes
+from dawnchorus.sources.tables import Inputs, read_published, read_table
+from dawnchorus.streaming.feed import start, stream_changes
 
 _EVENT = {
     "seq": "bigint",
@@ -28,7 +28,6 @@ _EVENT = {
     "landed_ts": "timestamp_ntz",
 }
 _FIRST_FORMS = {"form_key": "string", "form_seq": "bigint", "form_ts": "timestamp_ntz"}
-_EARLY = {**_EVENT, "form_seq": "bigint", "wait_ms": "bigint"}
 
 
 def _of_unlanded_keys(changes: DataFrame, landed_keys: DataFrame) -> DataFrame:
@@ -52,30 +51,35 @@ def _early(observations: DataFrame, first_forms: DataFrame) -> DataFrame:
     )
 
 
+def _first_forms(form_events: DataFrame) -> DataFrame:
+    return keep_first(form_events, ["form_key"], ["form_seq"])
+
+
 def read_early_observations(spark: SparkSession, output_dir: str) -> DataFrame:
     """The early observations as of the last batch."""
-    return read_published(spark, output_dir, "early_observations", _EARLY)
+    forms = read_published(spark, output_dir, "first_forms", _FIRST_FORMS)
+    return _early(read_published(spark, output_dir, "early_events", _EVENT), _first_forms(forms))
 
 
 def start_early_observations(
     changes: DataFrame, landed_forms: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Publish ``early_observations`` and ``first_forms`` together after each batch."""
+    """Add to ``early_events`` and ``first_forms`` together after each batch."""
     landed_keys = stage(form_values(landed_forms, "form_key").select("form_key"))
 
     def publish(arrived: DataFrame, _batch: int) -> None:
         spark = arrived.sparkSession
         with scratch_scope(spark), Release(spark, output_dir) as release:
             events = _of_unlanded_keys(arrived, landed_keys)
-            forms = read_published(spark, output_dir, "first_forms", _FIRST_FORMS).union(
-                of_kind(events, FORM).select("form_key", "seq", "landed_ts")
-            )
-            first = release.write("first_forms", keep_first(forms, ["form_key"], ["form_seq"]))
-            earlier = read_early_observations(spark, output_dir).select(*_EVENT)
-            candidates = earlier.union(of_kind(events, OBSERVATION).select(*_EVENT))
-            release.write("early_observations", _early(candidates, first))
+            forms = of_kind(events, FORM).select("form_key", "seq", "landed_ts").toDF(*_FIRST_FORMS)
+            release.start(release.append, "first_forms", _first_forms(forms))
+            known = read_published(spark, output_dir, "first_forms", _FIRST_FORMS)
+            known = unique_join(known, events.select("form_key").distinct(), "form_key", "semi")
+            early = _early(of_kind(events, OBSERVATION), _first_forms(forms.union(known)))
+            release.append("early_events", early.select(*_EVENT))
 
-    return start(changes.writeStream.foreachBatch(publish), output_dir, "early_observations", every)
+    writer = changes.writeStream.foreachBatch(publish)
+    return start(changes.sparkSession, writer, output_dir, "early_observations", every)
 
 
 def stream_early_observations(
@@ -84,11 +88,12 @@ def stream_early_observations(
     output_dir: str | None = None,
     *,
     feed_dir: str | None = None,
+    files_per_batch: int = 0,
     every: str | None = None,
 ) -> DataFrame:
     """Observation events that came before their form, and how long they waited if it followed."""
     output_dir = output_dir or scratch_folder(spark)
-    changes = stream_changes(spark, input_dir, feed_dir)
+    changes = stream_changes(spark, input_dir, feed_dir, files_per_batch)
     forms = read_table(spark, input_dir, "forms_json")
     start_early_observations(changes, forms, output_dir, every).awaitTermination()
     return read_early_observations(spark, output_dir).drop("landed_ts")

@@ -1,43 +1,49 @@
-"""Read the change feed as a stream, start queries on it, and read what they publish."""
+"""Read the change feed as a stream, and start queries on it."""
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dawnchorus.sources.releases import current_manifest
-from dawnchorus.sources.schemas import CHANGES, Schema, conform, ddl
-from dawnchorus.sources.tables import Inputs, read_table, table_path
+from dawnchorus.session import STATE_ON_DISK
+from dawnchorus.sources.schemas import CHANGES, ddl
+from dawnchorus.sources.tables import Inputs, table_path
 
 
 def stream_changes(
     spark: SparkSession,
     inputs: Inputs,
     feed_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = 0,
 ) -> DataFrame:
-    """Events from the Parquet files under ``feed_dir``, by default from ``landing_changes``."""
+    """Events from the Parquet files under ``feed_dir``, by default from ``landing_changes``.
+
+    ``files_per_batch`` cuts a backlog into batches; 0 takes all of it at once.
+    """
     path = feed_dir or table_path(spark, inputs, "landing_changes")
     # A stream takes a single file only if it is named by a pattern, so the name is put in braces.
     folder, slash, name = re.sub(r"([\\{}\[\]*?,])", r"\\\1", path.rstrip("/")).rpartition("/")
     reader = spark.readStream.schema(ddl(CHANGES)).option("recursiveFileLookup", True)
     # By default a file that is a week older than the newest would be skipped.
     reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch is not None:
+    if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 def start(
-    writer: DataStreamWriter, output_dir: str, name: str, every: str | None
+    spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, every: str | None
 ) -> StreamingQuery:
-    """Start a query that runs at the interval ``every``, or without one until it has caught up."""
-    paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return paced.option("checkpointLocation", f"{output_dir}/progress/{name}").start()
+    """Start a query that runs at the interval ``every``, or without one until it has caught up.
 
-
-def read_published(spark: SparkSession, output_dir: str, name: str, schema: Schema) -> DataFrame:
-    """A table that a stream publishes after each batch; empty before the first."""
-    if name in current_manifest(spark, output_dir).paths:
-        return read_table(spark, output_dir, name)
-    return conform(spark.range(0), schema)
+    Its state is kept on disk unless the session says otherwise. The session is left as it was.
+    """
+    paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    unset = [setting for setting in STATE_ON_DISK if spark.conf.get(setting, None) is None]
+    try:
+        for setting in unset:
+            spark.conf.set(setting, STATE_ON_DISK[setting])
+        return paced.option("checkpointLocation", f"{output_dir}/progress/{name}").start()
+    finally:
+        for setting in unset:
+            spark.conf.unset(setting)

@@ -1,8 +1,8 @@
 """Keep the curated tables current from the change stream.
 
 The tables themselves are the state. Each batch is one incremental run, which skips events that
-it has seen, so a batch that is replayed after a crash changes nothing. Every batch writes the
-tables anew; choose an interval that suits their size.
+it has seen, so a batch that is replayed after a crash changes nothing. A batch rewrites only the
+files that hold a row which it changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +17,18 @@ from dawnchorus.streaming.feed import start, stream_changes
 
 
 def start_maintenance(
-    changes: DataFrame,
-    input_dir: Inputs,
-    output_dir: str,
-    every: str | None = None,
-    *,
-    surveys_only: bool = False,
-    replace_by: str = BY_SPECIES,
+    changes: DataFrame, input_dir: Inputs, output_dir: str, every: str | None = None, **options
 ) -> StreamingQuery:
-    """Publish the curated tables after each batch, starting from those in ``input_dir``."""
+    """Publish the curated tables after each batch, starting from those in ``input_dir``.
+
+    The options are those of ``apply_new_changes``.
+    """
 
     def apply_batch(batch: DataFrame, _number: int) -> None:
-        apply_new_changes(
-            batch.sparkSession,
-            batch,
-            input_dir,
-            output_dir,
-            surveys_only=surveys_only,
-            replace_by=replace_by,
-        )
+        apply_new_changes(batch.sparkSession, batch, input_dir, output_dir, **options)
 
-    return start(changes.writeStream.foreachBatch(apply_batch), output_dir, "maintenance", every)
+    writer = changes.writeStream.foreachBatch(apply_batch)
+    return start(changes.sparkSession, writer, output_dir, "maintenance", every)
 
 
 def stream_maintain_surveys(
@@ -46,12 +37,15 @@ def stream_maintain_surveys(
     output_dir: str | None = None,
     *,
     feed_dir: str | None = None,
+    files_per_batch: int = 0,
     every: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Stream the feed onto the survey table alone, and list that table."""
     output_dir = output_dir or scratch_folder(spark)
-    changes = stream_changes(spark, input_dir, feed_dir)
-    start_maintenance(changes, input_dir, output_dir, every, surveys_only=True).awaitTermination()
+    changes = stream_changes(spark, input_dir, feed_dir, files_per_batch)
+    options = {"surveys_only": True, "strict": strict}
+    start_maintenance(changes, input_dir, output_dir, every, **options).awaitTermination()
     surveys = read_table(spark, prefer(output_dir, input_dir), "stored_surveys")
     return list_surveys(surveys, starting_ids(spark, output_dir).survey)
 
@@ -62,13 +56,16 @@ def stream_maintain_observations(
     output_dir: str | None = None,
     *,
     feed_dir: str | None = None,
+    files_per_batch: int = 0,
     every: str | None = None,
     replace_by: str = BY_SPECIES,
+    zone: str = "UTC",
+    strict: bool = False,
 ) -> DataFrame:
     """Stream the feed onto both curated tables, and list the observation table."""
     output_dir = output_dir or scratch_folder(spark)
-    changes = stream_changes(spark, input_dir, feed_dir)
-    query = start_maintenance(changes, input_dir, output_dir, every, replace_by=replace_by)
-    query.awaitTermination()
+    changes = stream_changes(spark, input_dir, feed_dir, files_per_batch)
+    options = {"replace_by": replace_by, "zone": zone, "strict": strict}
+    start_maintenance(changes, input_dir, output_dir, every, **options).awaitTermination()
     surveys, rows = read_curated(spark, prefer(output_dir, input_dir))
     return list_observations(rows, surveys, starting_ids(spark, output_dir).observation)

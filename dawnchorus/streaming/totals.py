@@ -19,8 +19,8 @@ from dawnchorus.operators.payloads import is_valid
 from dawnchorus.sources.releases import Release
 from dawnchorus.sources.schemas import ddl
 from dawnchorus.sources.scratch import scratch_folder
-from dawnchorus.sources.tables import Inputs, read_table
-from dawnchorus.streaming.feed import read_published, start, stream_changes
+from dawnchorus.sources.tables import Inputs, read_published, read_table
+from dawnchorus.streaming.feed import start, stream_changes
 
 _TOTALS = {"site": "string", "codesp_euring": "string", "observations": "bigint", "birds": "bigint"}
 _AMOUNTS = ["observations", "birds"]
@@ -90,7 +90,7 @@ def start_species_totals(
             release.progress["species_totals_batch"] = batch
 
     writer = _differences(changes, species_codes).writeStream.foreachBatch(publish)
-    return start(writer, output_dir, "species_totals", every)
+    return start(changes.sparkSession, writer, output_dir, "species_totals", every)
 
 
 def stream_species_totals(
@@ -99,11 +99,12 @@ def stream_species_totals(
     output_dir: str | None = None,
     *,
     feed_dir: str | None = None,
+    files_per_batch: int = 0,
     every: str | None = None,
 ) -> DataFrame:
     """Totals per portal and species over the observations that the feed leaves standing."""
     output_dir = output_dir or scratch_folder(spark)
-    changes = stream_changes(spark, input_dir, feed_dir)
+    changes = stream_changes(spark, input_dir, feed_dir, files_per_batch)
     species_codes = read_table(spark, input_dir, "species_codes")
     start_species_totals(changes, species_codes, output_dir, every).awaitTermination()
     return read_species_totals(spark, output_dir)

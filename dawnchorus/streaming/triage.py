@@ -20,7 +20,8 @@ def start_triage(changes: DataFrame, output_dir: str, every: str | None = None)
     forms, observations = (triage(changes, kind).select(*_TRIAGED) for kind in KINDS)
     routed = forms.union(observations).withColumn("faults", reasons)
     writer = routed.writeStream.format("parquet").partitionBy("route")
-    return start(writer.option("path", f"{output_dir}/triaged"), output_dir, "triage", every)
+    writer = writer.option("path", f"{output_dir}/triaged")
+    return start(changes.sparkSession, writer, output_dir, "triage", every)
 
 
 def read_triaged(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -34,11 +35,13 @@ def stream_triage_changes(
     output_dir: str | None = None,
     *,
     feed_dir: str | None = None,
+    files_per_batch: int = 0,
     every: str | None = None,
 ) -> DataFrame:
     """Sort the feed into accepted, ignored and rejected events, and list each event's route."""
     output_dir = output_dir or scratch_folder(spark)
-    start_triage(stream_changes(spark, input_dir, feed_dir), output_dir, every).awaitTermination()
+    changes = stream_changes(spark, input_dir, feed_dir, files_per_batch)
+    start_triage(changes, output_dir, every).awaitTermination()
     return read_triaged(spark, output_dir).select(
         "seq", "kind", "op", "site", "id", "form_key", "route"
     )
