@@ -10,14 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dawnchorus.functions.values import constant
-from dawnchorus.operators.sizing import distinct_values
+from dawnchorus.operators.joins import every_combination
 
 SPECIES, SQUARE, YEAR = "codesp_euring", "carre_numnat", "survey_year"
 POINT = [SQUARE, "point_num"]
 
-# Several times the number of bird species in the world.
-MOST_SPECIES = 50_000
+# Dates lie in the years 1 to 9999.
 MOST_YEARS = 10_000
 
 
@@ -53,14 +51,9 @@ def presence_matrix(lists: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.nda
     return codes, present
 
 
-def species_in(rows: DataFrame) -> list[str]:
-    """The species codes that occur in a table, sorted."""
-    return distinct_values(rows, SPECIES, MOST_SPECIES)
-
-
 def for_each_species(rows: DataFrame, occurring: DataFrame) -> DataFrame:
     """Each row once per species that occurs in another table, for results that include zeros."""
-    return rows.withColumn(SPECIES, F.explode(constant(species_in(occurring), "array<string>")))
+    return every_combination(rows, occurring.select(SPECIES).distinct())
 
 
 def dated(surveys: DataFrame, *required: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A model learns from sums over rows, so it does not matter how the rows are divided. A key with
 few rows is fitted inside one task, which saves a Spark job per iteration. The rows of larger
-keys stay spread over the cluster, and each iteration is a scan that adds up their sums.
+keys stay spread over the cluster, and each iteration joins them to a table of parameters.
 """
 
 from abc import ABC, abstractmethod
@@ -14,11 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dawnchorus.operators.sizing import collect_bounded, shuffle_partitions
+from dawnchorus.operators.joins import lookup_join, unique_join
+from dawnchorus.operators.sizing import shuffle_partitions
 from dawnchorus.sources.scratch import stage
 
 ROWS_PER_TASK = 200_000
-_MOST_LARGE_KEYS = 50_000
 
 Arrays = Mapping[str, np.ndarray]
 
@@ -73,50 +73,60 @@ def _fit_in_tasks(rows: DataFrame, key: str, model: Model) -> DataFrame:
     return dealt.groupBy(key).applyInArrow(fit, f"{key} string, parameters array<double>")
 
 
-def _sum_over_cluster(rows: DataFrame, key: str, model: Model, current: Arrays) -> Arrays:
-    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
+def _as_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """The rows as Arrow ``block``s of one key each, so that a join copies parameters per block."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch[key].unique().to_pylist():
-                own = pa.table(batch.filter(pc.equal(batch[key], name))).drop_columns(key)
-                sums[name] = sums.get(name, 0.0) + model.sums(_arrays(own), current[name])
+                own, sink = batch.filter(pc.equal(batch[key], name)), pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, own.schema) as writer:
+                    writer.write(own)
+                yield pa.record_batch({key: [name], "block": [sink.getvalue().to_pybytes()]})
+
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession)).sortWithinPartitions(key)
+    return stage(dealt.mapInArrow(pack, f"{key} string, block binary"))
+
+
+def _fit_over_cluster(rows: DataFrame, key: str, model: Model) -> DataFrame:
+    def parameters_in(value: pa.ListScalar) -> np.ndarray:
+        return value.values.to_numpy() if value.is_valid else model.start()
+
+    def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for name, block, given in zip(batch[key], batch["block"], batch["parameters"]):
+                own = _arrays(pa.ipc.open_stream(block.as_py()).read_all().drop_columns(key))
+                before = sums.get(name.as_py(), 0.0)
+                sums[name.as_py()] = before + model.sums(own, parameters_in(given))
         if sums:
             yield pa.record_batch({key: list(sums), "sums": list(sums.values())})
 
-    totals = (
-        rows.where(F.col(key).isin(list(current)))
-        .mapInArrow(sum_task, f"{key} string, sums array<double>")
-        .select(key, F.posexplode("sums"))
-        .groupBy(key, "pos")
-        .agg(F.sum("col").alias("total"))
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"])
-    )
-    return {name: np.array(sums) for name, sums in totals.collect()}
-
-
-def _fit_over_cluster(rows: DataFrame, key: str, model: Model, names: list[str]) -> DataFrame:
-    spark = rows.sparkSession
-    rows = stage(rows.repartition(shuffle_partitions(spark)).sortWithinPartitions(key))
-    fitted = {name: model.start() for name in names}
-    moving = dict(fitted)
+    def advance(state: pa.Table, partial: pa.Table) -> pa.Table:
+        if not len(partial):
+            return state
+        before = parameters_in(state["parameters"][0])
+        after = model.update(before, _arrays(partial)["sums"].sum(axis=0))
+        settled = [model.settled(before, after)]
+        return pa.table({key: state[key], "parameters": [after], "settled": settled})
+
+    blocks, unset = _as_blocks(rows, key), "CAST(NULL AS array<double>) AS parameters"
+    state = stage(blocks.select(key).distinct().selectExpr(key, unset, "false AS settled"))
     for _ in range(model.iterations):
-        for name, sums in _sum_over_cluster(rows, key, model, moving).items():
-            fitted[name] = model.update(moving[name], sums)
-        moving = {
-            name: fitted[name] for name in moving if not model.settled(moving[name], fitted[name])
-        }
-        if not moving:
+        moving = state.where("NOT settled")
+        if moving.isEmpty():
             break
-    return spark.createDataFrame(pa.table({key: names, "parameters": list(fitted.values())}))
+        joined = unique_join(blocks, moving, key, "inner")
+        partial = joined.mapInArrow(sum_blocks, f"{key} string, sums array<double>")
+        grouped = state.groupBy(key).cogroup(partial.groupBy(key))
+        state = stage(grouped.applyInArrow(advance, state.schema))
+    return state.drop("settled")
 
 
 def fit_by_key(rows: DataFrame, key: str, model: Model) -> DataFrame:
     """The fitted ``parameters`` for each value of the text column ``key``. Stage ``rows`` first."""
-    sizes = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_TASK)
-    large = [row[key] for row in collect_bounded(sizes, _MOST_LARGE_KEYS, f"values of {key}")]
-    if not large:
+    large = stage(rows.groupBy(key).count().where(F.col("count") > ROWS_PER_TASK).select(key))
+    if large.isEmpty():
         return _fit_in_tasks(rows, key, model)
-    is_large = F.col(key).isin(large)
-    spread_out = _fit_over_cluster(rows.where(is_large), key, model, large)
-    return _fit_in_tasks(rows.where(~is_large), key, model).unionByName(spread_out)
+    of_large, others = (lookup_join(rows, large, key, how) for how in ("left_semi", "left_anti"))
+    return _fit_in_tasks(others, key, model).unionByName(_fit_over_cluster(of_large, key, model))

@@ -23,12 +23,19 @@ _BLOCK_CELLS = 8
 # An undecided cell is cut into this many parts per side, or into its points if it has few.
 _CUTS = 4
 FEW_POINTS = 32
-# Beyond this a coordinate is no position on Earth, and cell numbers would overflow.
-_LARGEST_COORDINATE = 1e15
 
 Reach = Mapping[tuple[str, ...], float]
 
 
+def _index(coordinate: Column, side: float) -> Column:
+    """The number of the interval that holds a coordinate, however large that is.
+
+    Where doubles lie further apart than ``side``, each is an interval by itself and hashed.
+    """
+    is_dense = F.abs(coordinate) < side * 2.0**53
+    return F.when(is_dense, F.floor(coordinate / side)).otherwise(F.xxhash64(coordinate))
+
+
 class _Grid:
     """Cells and distance tests for one definition of "near"."""
 
@@ -45,7 +52,7 @@ class _Grid:
     def cell(self, depth: int) -> Column:
         """A point's cell after ``depth`` cuts, as one index per axis."""
         sides = ((axis, side / _CUTS**depth) for axis, side in self.side.items())
-        return F.array(*(F.floor(F.col(axis) / side) for axis, side in sides))
+        return F.array(*(_index(F.col(axis), side) for axis, side in sides))
 
     def summary(self) -> Column:
         """Aggregate of a cell's points: their number, their bounding box and one as a witness."""
@@ -79,10 +86,10 @@ class _Grid:
         b = cells.selectExpr(*within, "node AS b_node", "cell AS b_cell", "summary AS b")
         for axis, side in self.side.items():
             block, radius = side * _BLOCK_CELLS, self.radius[axis]
-            first = f"floor((b.low_{axis} - {radius}) / {block}d)"
-            last = f"floor((b.high_{axis} + {radius}) / {block}d)"
-            a = a.selectExpr("*", f"floor(a.low_{axis} / {block}d) AS block_{axis}")
-            b = b.selectExpr("*", f"explode(sequence({first}, {last})) AS block_{axis}")
+            low, high = F.col(f"b.low_{axis}"), F.col(f"b.high_{axis}")
+            reached = F.array(*(_index(end, block) for end in (low - radius, low, high + radius)))
+            a = a.withColumn(f"block_{axis}", _index(F.col(f"a.low_{axis}"), block))
+            b = b.withColumn(f"block_{axis}", F.explode(F.array_distinct(reached)))
         blocks = [*within, *(f"block_{axis}" for axis in self.side)]
         return a.join(b, blocks).where("a_node < b_node")
 
@@ -124,14 +131,18 @@ def cluster_nearby(points: DataFrame, within: Sequence[str], reach: Reach) -> Da
 
     Two points are linked if they agree in the ``within`` columns and, for every entry of
     ``reach``, their Euclidean distance over those columns is at most that radius. A cluster is
-    all points joined by chains of links. Points without a usable position are left out.
+    all points joined by chains of links. Points with a null are left out, and one with an infinite
+    or undefined coordinate is a cluster by itself.
     """
     grid, home = _Grid(reach), [*within, "cell"]
-    usable = " AND ".join(f"abs({axis}) < {_LARGEST_COORDINATE}" for axis in grid.side)
-    placed = points.dropna(subset=list(within)).where(usable).withColumn("cell", grid.cell(0))
+    points = points.where(" AND ".join(f"{name} IS NOT NULL" for name in [*within, *grid.side]))
+    finite = F.expr(" AND ".join(f"abs({axis}) < double('inf')" for axis in grid.side))
+    placed = points.where(finite).withColumn("cell", grid.cell(0))
     summaries = placed.groupBy(*home).agg(F.min("id").alias("first_id"), grid.summary())
     # Staging fixes the node numbers before anything refers to them.
     cells = stage(summaries.withColumn("node", F.monotonically_increasing_id()))
     nodes = cells.selectExpr(*home, "node", "first_id", "summary.size AS members")
     clusters = label_clusters(nodes, _links(placed, cells, within, grid))
-    return lookup_join(placed, clusters, home).select(*points.columns, "cluster_id", "cluster_size")
+    grouped = lookup_join(placed, clusters, home)
+    alone = points.where(~finite).selectExpr("*", "id", "1")
+    return grouped.select(*points.columns, "cluster_id", "cluster_size").union(alone)

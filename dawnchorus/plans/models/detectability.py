@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnchorus.functions.protocols import TRANSECT
-from dawnchorus.operators.detections import SPECIES, YEAR, counted_rows, dated, detections
+from dawnchorus.operators.detections import POINT, SPECIES, YEAR, counted_rows, dated
+from dawnchorus.operators.ordering import keep_last
+from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs, read_curated, read_table
 
 # Band labels with their inner and outer radius in metres; the last band has no end.
@@ -44,39 +46,49 @@ def _half_normal_scale(counts: list[Column]) -> Column:
     return F.sqrt(0.5 / F.exp(F.aggregate(steps, F.lit(_LOG_RATE_START), climb)))
 
 
+def _banded(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per key and species, the ``birds`` in distance bands and the number of rows in each band."""
+    grouped = counted_rows(rows).where(F.col("distance").isin(*BANDS)).groupBy(*keys, SPECIES)
+    in_bands = (F.count_if(F.col("distance") == label).alias(label) for label in BANDS)
+    return grouped.agg(F.sum("nombre").alias("birds"), *in_bands)
+
+
+def _scales(banded: DataFrame) -> DataFrame:
+    totals = banded.groupBy(SPECIES).agg(*(F.sum(label).alias(label) for label in BANDS))
+    counts = [F.col(label) for label in BANDS]
+    has_peak = F.greatest(counts[0], counts[-1]) < sum(counts)
+    scale = F.when(has_peak, _half_normal_scale(counts))
+    return totals.select(SPECIES, sum(counts).alias("banded_rows"), scale.alias("sigma_m"))
+
+
 def detection_scale_fit(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Each species' half-normal detection scale in metres, ``sigma_m``.
 
     It is null if all its rows are in the first band or all in the last, where no scale is best.
     """
-    rows = counted_rows(read_table(spark, input_dir, "stored_observations"))
-    by_species = rows.where(F.col("distance").isin(*BANDS)).groupBy(SPECIES)
-    banded = by_species.agg(
-        F.count("*").alias("banded_rows"),
-        *(F.count_if(F.col("distance") == label).alias(label) for label in BANDS),
-    )
-    counts = [F.col(label) for label in BANDS]
-    has_peak = F.greatest(counts[0], counts[-1]) < F.col("banded_rows")
-    return banded.select(
-        SPECIES, "banded_rows", F.when(has_peak, _half_normal_scale(counts)).alias("sigma_m")
-    )
+    return _scales(_banded(read_table(spark, input_dir, "stored_observations")))
 
 
 def species_density(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Birds per square kilometre for each species and year in which it was counted in a band.
 
     A point count covers an effective area of 2 pi s^2 for a species with detection scale s, which
-    makes loud and quiet species comparable. Surveys typed as transects are left out.
+    makes loud and quiet species comparable. Only visits to a point of a square count, also for the
+    scale, so transects and bulk imports do not. A visit stored twice counts once, for each species
+    by the survey with most birds.
     """
     stored, rows = read_curated(spark, input_dir)
-    surveys = dated(stored).where(~F.col("type_eps").eqNullSafe(TRANSECT))
-    found = detections(surveys, rows.where(F.col("distance").isin(*BANDS)))
+    visit = [*POINT, "survey_date", YEAR]
+    surveys = dated(stored, *POINT).where(~F.col("type_eps").eqNullSafe(TRANSECT))
+    surveys = surveys.selectExpr("id AS id_releve", *visit)
+    found = _banded(rows, "id_releve").join(surveys, "id_releve")
+    found = stage(keep_last(found, [*visit, SPECIES], ["birds", "id_releve"]))
     counted = found.groupBy(SPECIES, YEAR).agg(F.sum("birds").alias("birds"))
-    effort = surveys.groupBy(YEAR).agg(F.count("*").alias("surveys"))
+    effort = surveys.groupBy(YEAR).agg(F.count_distinct(*visit).alias("surveys"))
     covered_km2 = F.col("surveys") * (2 * math.pi) * F.pow(F.col("sigma_m") / 1000, 2)
     return (
         counted.join(effort, YEAR)
-        .join(detection_scale_fit(spark, input_dir), SPECIES)
+        .join(_scales(found), SPECIES)
         .select(SPECIES, YEAR, "surveys", "birds", "sigma_m")
         .withColumn("birds_per_km2", F.col("birds") / covered_km2)
     )

@@ -1,6 +1,7 @@
 """Occupancy of listening points, allowing for birds that were there but missed."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,58 +22,105 @@ from dawnchorus.operators.sizing import distinct_values
 from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs, read_curated
 
-# Imagined successes and failures behind every rate; they keep rare species' rates off 0 and 1.
-_PRIOR = 0.5
+# Standard deviations of the normal priors on the log-odds: of a species' mean rates, and of one
+# year's departure from them. The latter pools the years as far as their own data are thin.
+_MEAN_SPREAD, _YEAR_SPREAD = 4.0, 0.5
+# With a larger standard error of the log-odds of detection, missed birds and absent ones cannot be
+# told apart.
+_LARGEST_DETECTION_ERROR = 0.5
+
+
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(log_odds, -25, 25)))
 
 
 @dataclass
 class DynamicOccupancy(Model):
-    """The multi-season model of MacKenzie et al. (2003), fitted by expectation maximisation.
+    """The multi-season model of MacKenzie et al. (2003), at the mode of its posterior.
 
     A point is occupied or not in each year, and a visit to an occupied point finds the species
     with one fixed probability. Rows are histories: ``visits`` and ``hits`` per year, and how many
-    ``points`` share them. The parameters are, per year, the chance that an empty point is
-    colonised (in the first year all count as empty before), then per year the chance that an
-    occupied point is lost, then the detection probability.
+    ``points`` share them. The rates are, per year, the chance that an empty point is colonised (in
+    the first year all count as empty before), then per year the chance that an occupied point is
+    lost, then the detection probability.
+
+    It climbs by quasi-Newton steps, halved until they gain, and stops when a full step would raise
+    the log-posterior by less than ``tolerance``. The parameters begin with the rates' log-odds and
+    end with that remaining gain and the standard error of detection.
     """
 
     years: int
-    iterations: int = 100
-    tolerance: float = 1e-3
+    iterations: int = 1_000
+    tolerance: float = 1e-9
+
+    @cached_property
+    def _prior(self) -> np.ndarray:
+        """The precision matrix of the log-odds."""
+        kinds = np.repeat(range(5), [1, self.years - 1, 1, self.years - 1, 1])
+        shared = _MEAN_SPREAD**2 * np.equal.outer(kinds, kinds)
+        return np.linalg.inv(shared + _YEAR_SPREAD**2 * np.eye(len(kinds)))
 
     def start(self) -> np.ndarray:
-        return np.array([0.5] + [0.2] * (2 * self.years - 1) + [0.5])
+        size = len(self._prior)
+        return np.append(np.zeros((3 + size) * size), [-np.inf, np.inf, np.inf])
 
     def sums(self, rows: Arrays, parameters: np.ndarray) -> np.ndarray:
-        """Expected successes, then trials, of every rate, by the forward-backward algorithm."""
-        gain, loss = parameters[:-1].reshape(2, -1)
+        """The log-likelihood, its gradient and the points' products of gradients, in one vector.
+
+        The forward-backward algorithm gives each rate's expected successes and trials.
+        """
+        rates = _chance(parameters[: len(self._prior)])
+        (gain, loss), detection = rates[:-1].reshape(2, -1), rates[-1]
         visits, hits, weight = rows["visits"].T, rows["hits"].T, rows["points"]
-        # Likelihoods of a year's record, up to a factor that does not depend on the state.
-        if_empty = (hits == 0).astype(float)
-        if_occupied = np.where(hits == 0, (1 - parameters[-1]) ** visits, 1.0)
+        # A year with a hit leaves no doubt about the state, so its chance is counted apart.
+        record = hits * np.log(detection) + (visits - hits) * np.log1p(-detection)
+        if_empty, if_occupied = hits == 0, np.exp(np.where(hits == 0, record, 0))
+        likelihood = np.where(hits > 0, record, 0).sum(axis=0)
 
         before, occupied = [], np.zeros(len(weight))
         for year in range(self.years):
             expected = occupied * (1 - loss[year]) + (1 - occupied) * gain[year]
             before.append((occupied, expected))
-            evidence = expected * if_occupied[year]
-            occupied = evidence / (evidence + (1 - expected) * if_empty[year])
+            evidence = expected * if_occupied[year] + (1 - expected) * if_empty[year]
+            occupied = expected * if_occupied[year] / evidence
+            likelihood += np.log(evidence)
 
-        successes, trials = np.zeros((2, len(parameters)))
+        scores = np.zeros((len(rates), len(weight)))
         for year in reversed(range(self.years)):
             filtered, expected = before[year]
             gained = occupied * (1 - filtered) * gain[year] / expected
             lost = (1 - occupied) * filtered * loss[year] / (1 - expected)
-            successes[-1] += weight @ hits[year]
-            trials[-1] += weight @ (occupied * visits[year])
+            scores[-1] += hits[year] - detection * occupied * visits[year]
             occupied = occupied - gained + lost
-            successes[[year, self.years + year]] = weight @ gained, weight @ lost
-            trials[[year, self.years + year]] = weight @ (1 - occupied), weight @ occupied
-        return np.concatenate([successes, trials])
+            scores[year] = gained - gain[year] * (1 - occupied)
+            scores[self.years + year] = lost - loss[year] * occupied
+        products = (scores * weight) @ scores.T
+        return np.concatenate([[weight @ likelihood], scores @ weight, products.ravel()])
 
     def update(self, parameters: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        successes, trials = sums.reshape(2, -1)
-        return (successes + _PRIOR) / (trials + 2 * _PRIOR)
+        size = len(self._prior)
+        state, best_value = parameters[:-3].reshape(-1, size), parameters[-3]
+        (tried, best, best_slope), curvature = state[:3], state[3:]
+        value = sums[0] - tried @ self._prior @ tried / 2
+        if value < best_value - 1e-12 * abs(value):
+            return np.append((tried + best) / 2, parameters[size:])
+
+        slope = sums[1 : size + 1] - self._prior @ tried
+        information = sums[size + 1 :].reshape(size, size) + self._prior
+        moved, turned = tried - best, best_slope - slope
+        if moved @ turned > 0:
+            expected = curvature @ moved
+            curvature = curvature - np.outer(expected, expected) / (moved @ expected)
+            curvature += np.outer(turned, turned) / (moved @ turned)
+        else:
+            curvature = information
+        step = np.linalg.solve(curvature, slope)
+        standing = [value, slope @ step / 2, np.sqrt(np.linalg.inv(information)[-1, -1])]
+        following = tried + step / max(1.0, np.abs(step).max())
+        return np.concatenate([following, tried, slope, curvature.ravel(), standing])
+
+    def settled(self, before: np.ndarray, after: np.ndarray) -> bool:
+        return bool(after[-2] <= self.tolerance)
 
 
 def _days_per_year(rows: DataFrame, keys: list[str], years: Column, name: str) -> DataFrame:
@@ -104,20 +152,24 @@ def _histories(surveys: DataFrame, rows: DataFrame, years: Column) -> DataFrame:
     return found.unionByName(never_found)
 
 
-def occupancy_dynamics_model(spark: SparkSession, input_dir: Inputs) -> DataFrame:
+def occupancy_dynamics_model(
+    spark: SparkSession, input_dir: Inputs, *, tolerance: float = DynamicOccupancy.tolerance
+) -> DataFrame:
     """Per species and year, the share of points occupied and the rates of change behind it.
 
     ``colonisation`` and ``extinction`` lead from the surveyed year before to this one, and
     ``detection`` is the chance to find a present species on one visit. A visit is a day on which
     a point was surveyed, so surveys stored twice count once. ``naive_occupancy`` is the share of
-    the year's ``points`` at which the species was found.
+    the year's ``points`` at which the species was found. The four estimates are null unless the
+    fit ``converged`` and ``detection_error``, the standard error of the log-odds of detection,
+    shows that enough birds were found again to tell a missed species from an absent one.
     """
     stored, rows = read_curated(spark, input_dir)
     surveys = dated(stored, *POINT)
     year_list = distinct_values(surveys, YEAR, MOST_YEARS)
     years = constant(year_list, "array<int>")
     histories = stage(_histories(surveys, rows, years))
-    fitted = fit_by_key(histories, SPECIES, DynamicOccupancy(len(year_list)))
+    fitted = fit_by_key(histories, SPECIES, DynamicOccupancy(len(year_list), tolerance=tolerance))
     observed = (
         histories.select(SPECIES, "hits", "points", F.posexplode("visits"))
         .where("col > 0")
@@ -125,25 +177,26 @@ def occupancy_dynamics_model(spark: SparkSession, input_dir: Inputs) -> DataFram
         .agg(F.sum("points").alias("points"), F.expr("sum(if(hits[pos] > 0, points, 0)) AS found"))
     )
 
-    def gain(year: Column) -> Column:
-        return F.get("parameters", year)
-
-    def loss(year: Column) -> Column:
-        return F.get("parameters", year + len(year_list))
+    def rate(number: Column | int) -> Column:
+        return 1 / (1 + F.exp(-F.get("parameters", number)))
 
-    position = F.col("pos")
+    position, span = F.col("pos"), len(year_list)
     occupancy = F.aggregate(
         F.sequence(F.lit(0), position),
         F.lit(0.0),
-        lambda share, year: share * (1 - loss(year)) + (1 - share) * gain(year),
+        lambda share, year: share * (1 - rate(span + year)) + (1 - share) * rate(year),
     )
+    converged, error = F.element_at("parameters", -2) <= tolerance, F.element_at("parameters", -1)
+    is_sound = converged & (error <= _LARGEST_DETECTION_ERROR)
     return observed.join(fitted, SPECIES).select(
         SPECIES,
         F.get(years, position).alias(YEAR),
         "points",
         (F.col("found") / F.col("points")).alias("naive_occupancy"),
-        occupancy.alias("occupancy"),
-        F.when(position > 0, gain(position)).alias("colonisation"),
-        F.when(position > 0, loss(position)).alias("extinction"),
-        F.element_at("parameters", -1).alias("detection"),
+        F.when(is_sound, occupancy).alias("occupancy"),
+        F.when(is_sound & (position > 0), rate(position)).alias("colonisation"),
+        F.when(is_sound & (position > 0), rate(span + position)).alias("extinction"),
+        F.when(is_sound, rate(2 * span)).alias("detection"),
+        error.alias("detection_error"),
+        converged.alias("converged"),
     )

@@ -1,26 +1,20 @@
 """Learn from earlier surveys: species from the setting, and the habitat from the species."""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dawnchorus.functions.geometry import array_sum
-from dawnchorus.functions.values import constant, read_second_of_day
+from dawnchorus.functions.values import read_second_of_day
 from dawnchorus.operators.detections import SPECIES, detections, for_each_species, species_lists
 from dawnchorus.operators.fitting import Arrays, Model, fit_by_key
-from dawnchorus.operators.joins import lookup_join
-from dawnchorus.operators.sizing import collect_bounded
+from dawnchorus.operators.joins import every_combination, lookup_join
+from dawnchorus.operators.ordering import number_values
 from dawnchorus.sources.schemas import WEATHER_SLOTS
 from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs, read_curated
 
-# Traits beyond the commonest get no weight of their own; their surveys still count.
-_MOST_TRAITS = 400
-_MOST_MODELLED_SPECIES = 2_000
-_MOST_HABITAT_CLASSES = 1_000
 # Keeps probabilities strictly between 0 and 1.
 _LARGEST_LOG_ODDS = 20.0
 # Imagined surveys of every habitat class in which each species is as frequent as overall.
@@ -29,38 +23,41 @@ _SMOOTHING_SURVEYS = 10.0
 
 @dataclass
 class RidgeLogistic(Model):
-    """Logistic regression with a normal prior on all weights but the first, by Newton's method.
+    """Logistic regression with a normal prior on all weights but the first, the intercept's.
 
     Rows are settings: the numbers of their ``traits``, their ``surveys`` and in how many of those
-    the species was ``present``. Trait 0 is the intercept, and -1 a trait without a weight.
+    the species was ``present``. It climbs by accelerated gradient steps that restart when they
+    overshoot (O'Donoghue and Candès 2015), so time and memory are linear in the number of traits.
+    The parameters are the weights, then those without momentum, then the steps since a restart.
     """
 
     traits: int
     penalty: float
-    iterations: int = 25
-    tolerance: float = 1e-4
+    iterations: int = 100_000
+    tolerance: float = 1e-5
 
     def start(self) -> np.ndarray:
-        return np.zeros(self.traits)
+        return np.zeros(2 * self.traits + 1)
 
     def sums(self, rows: Arrays, parameters: np.ndarray) -> np.ndarray:
-        """The gradient of the log-likelihood, then the rows of its negative Hessian."""
-        size = self.traits + 1
-        traits = rows["traits"] % size
-        chance = 1 / (1 + np.exp(-np.append(parameters, 0)[traits].sum(axis=1)))
-        residual = rows["present"] - rows["surveys"] * chance
-        variance = rows["surveys"] * chance * (1 - chance)
-        gradient = sum(np.bincount(a, residual, size) for a in traits.T)
-        hessian = sum(
-            np.bincount(a * size + b, variance, size**2) for a in traits.T for b in traits.T
-        )
-        return np.concatenate([gradient[:-1], hessian.reshape(size, size)[:-1, :-1].ravel()])
+        """The gradient of the log-likelihood, then a bound on its curvature along each weight."""
+        traits, width = rows["traits"].ravel(), rows["traits"].shape[1]
+        chance = 1 / (1 + np.exp(-parameters[rows["traits"]].sum(axis=1)))
+        terms = rows["present"] - rows["surveys"] * chance, rows["surveys"] * width / 4
+        return np.concatenate([np.bincount(traits, t.repeat(width), self.traits) for t in terms])
 
     def update(self, parameters: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        gradient, hessian = sums[: self.traits], sums[self.traits :].reshape(self.traits, -1)
-        prior = np.array([0.01] + [self.penalty] * (self.traits - 1))
-        step = np.linalg.solve(hessian + np.diag(prior), gradient - prior * parameters)
-        return parameters + step / max(1.0, np.abs(step).max())
+        weights, before = parameters[:-1].reshape(2, -1)
+        gradient, curvature = sums.reshape(2, -1)
+        prior = np.append(0.01, np.full(self.traits - 1, self.penalty))
+        slope = gradient - prior * weights
+        climbed = weights + slope / (curvature + prior)
+        steps = parameters[-1] + 1 if slope @ (climbed - before) > 0 else 0
+        ahead = climbed + steps / (steps + 3) * (climbed - before)
+        return np.concatenate([ahead, climbed, [steps]])
+
+    def settled(self, before: np.ndarray, after: np.ndarray) -> bool:
+        return super().settled(before[: self.traits], after[self.traits : -1])
 
 
 def _traits() -> Column:
@@ -77,38 +74,28 @@ def _traits() -> Column:
     return F.array(F.lit(""), *texts)
 
 
-def _trait_numbers(settings: DataFrame) -> tuple[Column, int]:
-    """The column that numbers a row's ``traits``, and how many numbers there are."""
-    commonest = (
-        settings.select(F.explode("traits").alias("trait"), "surveys")
-        .groupBy("trait")
-        .agg(F.sum("surveys").alias("surveys"))
-        .orderBy(F.desc("surveys"), "trait")
-        .limit(_MOST_TRAITS)
-    )
-    known = [row.trait for row in commonest.collect()]
-    names = constant(known, "array<string>")
-    numbers = F.transform("traits", lambda trait: (F.array_position(names, trait) - 1).cast("int"))
-    return numbers, len(known)
-
-
 def _fit_common_species(
     training: DataFrame, rows: DataFrame, least_share: float, penalty: float
-) -> tuple[Column, dict[str, list[float]]]:
-    """The column that numbers ``traits``, and each common species' weights by those numbers."""
+) -> DataFrame:
+    """The ``weight`` of every ``trait`` seen in training, for each common species."""
     settings = stage(training.groupBy("traits").agg(F.count("*").alias("surveys")))
     by_setting = detections(training, rows).groupBy("traits", SPECIES)
     found = stage(by_setting.agg(F.count("*").alias("present")))
     share = F.sum("present") / settings.agg(F.sum("surveys")).scalar()
     common = found.groupBy(SPECIES).agg(share.alias("share")).where(F.col("share") >= least_share)
-    numbers, traits = _trait_numbers(settings)
+
+    listed = settings.withColumn("trait", F.explode("traits"))
+    numbers, traits = number_values(listed, "trait")
+    numbered = lookup_join(listed, numbers, "trait").groupBy("traits", "surveys")
+    numbered = numbered.agg(F.sort_array(F.collect_list("number")).alias("numbers"))
     examples = (
-        for_each_species(settings.withColumn("numbers", numbers), common)
+        for_each_species(numbered, common)
         .join(found, ["traits", SPECIES], "left")
         .selectExpr(SPECIES, "numbers AS traits", "surveys", "zeroifnull(present) AS present")
     )
     fitted = fit_by_key(stage(examples), SPECIES, RidgeLogistic(traits, penalty))
-    return numbers, dict(collect_bounded(fitted, _MOST_MODELLED_SPECIES, "common species"))
+    weights = F.posexplode(F.slice("parameters", 1, traits)).alias("number", "weight")
+    return stage(fitted.select(SPECIES, weights).join(numbers, "number").drop("number"))
 
 
 def species_presence_model(
@@ -127,63 +114,49 @@ def species_presence_model(
     stored, rows = read_curated(spark, input_dir)
     surveys = stored.select("id", "survey_date", _traits().alias("traits"))
     trains = F.col("survey_date") < cutoff
-    numbers, weights = _fit_common_species(surveys.where(trains), rows, least_share, penalty)
+    weights = _fit_common_species(surveys.where(trains), rows, least_share, penalty)
 
-    models = F.explode(constant(weights, "map<string, array<double>>")).alias(SPECIES, "weights")
-    log_odds = array_sum(F.transform("traits", lambda trait: F.zeroifnull(F.get("weights", trait))))
-    bounded = F.greatest(F.least(log_odds, F.lit(_LARGEST_LOG_ODDS)), F.lit(-_LARGEST_LOG_ODDS))
-    return (
-        surveys.where(~trains)
-        .withColumn("traits", numbers)
-        .join(species_lists(rows), "id", "left")
-        .select("*", models)
-        .select(
-            "id",
-            SPECIES,
-            F.expr(f"array_contains(species, {SPECIES}) IS TRUE AS present"),
-            (1 / (1 + F.exp(-bounded))).alias("probability"),
-        )
-    )
+    later = surveys.where(~trains).select("id", "traits")
+    listed = later.select("traits").distinct().withColumn("trait", F.explode("traits"))
+    limit = F.lit(_LARGEST_LOG_ODDS)
+    chance = 1 / (1 + F.exp(-F.greatest(F.least(F.sum("weight"), limit), -limit)))
+    by_setting = lookup_join(listed, weights, "trait", "inner").groupBy("traits", SPECIES)
+    chances = stage(by_setting.agg(chance.alias("probability")))
+    scored = lookup_join(later.join(species_lists(rows), "id", "left"), chances, "traits", "inner")
+    present = f"array_contains(species, {SPECIES}) IS TRUE AS present"
+    return scored.selectExpr("id", SPECIES, present, "probability")
 
 
-def _evidence(training: DataFrame, classes: dict[str, int]) -> DataFrame:
+def _evidence(training: DataFrame, classes: DataFrame) -> DataFrame:
     """Per species and habitat class, the log-likelihoods of missing it and of finding it there."""
-    total, sizes = sum(classes.values()), constant(classes, "map<string, bigint>")
-    by_species = (
-        training.select("p_milieu", F.explode("species").alias(SPECIES))
-        .groupBy(SPECIES, "p_milieu")
-        .count()
-        .groupBy(SPECIES)
-        .agg(
-            (F.sum("count") / (total + 1)).alias("overall"),
-            F.map_from_entries(F.collect_list(F.struct("p_milieu", "count"))).alias("found"),
-        )
-        .select("*", F.explode(sizes).alias("class", "size"))
-    )
-    smoothed = F.expr("zeroifnull(found[class])") + F.col("overall") * _SMOOTHING_SURVEYS
+    noted = training.select(F.col("p_milieu").alias("class"), F.explode("species").alias(SPECIES))
+    found = stage(noted.groupBy(SPECIES, "class").count())
+    overall = F.sum("count") / (classes.agg(F.sum("size")).scalar() + 1)
+    smoothed = F.zeroifnull("count") + F.col("overall") * _SMOOTHING_SURVEYS
     chance = smoothed / (F.col("size") + _SMOOTHING_SURVEYS)
-    return by_species.select(
-        SPECIES, "class", F.log1p(-chance).alias("missed"), F.log(chance).alias("found")
+    return (
+        every_combination(found.groupBy(SPECIES).agg(overall.alias("overall")), classes)
+        .join(found, [SPECIES, "class"], "left")
+        .select(SPECIES, "class", F.log1p(-chance).alias("missed"), F.log(chance).alias("found"))
     )
 
 
-def _classify(surveys: DataFrame, evidence: DataFrame, classes: dict[str, int]) -> DataFrame:
+def _classify(surveys: DataFrame, evidence: DataFrame, classes: DataFrame) -> DataFrame:
     """The likeliest ``class`` and its ``chance`` for the surveys with a species in ``evidence``."""
     # A survey starts from the score of having missed every species; each one found corrects that.
-    all_missed = dict(evidence.groupBy("class").sum("missed").collect())
-    starts = {name: math.log(size) + all_missed[name] for name, size in classes.items()}
-    start = F.element_at(constant(starts, "map<string, double>"), F.col("class"))
+    all_missed = evidence.groupBy("class").agg(F.sum("missed").alias("missed"))
+    starts = all_missed.join(classes, "class").selectExpr("class", "ln(size) + missed AS start")
     noted = surveys.select("id", F.explode("species").alias(SPECIES))
-    scored = (
-        lookup_join(noted, evidence, SPECIES, "inner")
+    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("id")))
+    best = F.max(F.struct("score", "class"))["class"]
+    return (
+        lookup_join(noted, stage(evidence.join(starts, "class")), SPECIES, "inner")
         .groupBy("id", "class")
-        .agg((start + F.sum(F.col("found") - F.col("missed"))).alias("score"))
+        .agg(F.expr("max(start) + sum(found - missed) AS score"))
+        .withColumn("odds", odds)
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("score", "class")), asc=False).alias("ranked"))
+        .agg(best.alias("class"), (1 / F.sum("odds")).alias("chance"))
     )
-    best = F.get("ranked", 0)
-    odds = F.transform("ranked", lambda other: F.exp(other["score"] - best["score"]))
-    return scored.select("id", best["class"].alias("class"), (1 / array_sum(odds)).alias("chance"))
 
 
 def impute_habitat_class(
@@ -198,16 +171,15 @@ def impute_habitat_class(
     trains = (F.isnotnull("p_milieu") & (F.col("survey_date") < cutoff)).alias("trains")
     surveys = stage(stored.select("id", "p_milieu", trains).join(species_lists(rows), "id"))
     training, others = surveys.where("trains"), surveys.where("trains IS NOT TRUE")
-    sizes = training.groupBy("p_milieu").count()
-    classes = dict(collect_bounded(sizes, _MOST_HABITAT_CLASSES, "habitat classes"))
+    classes = stage(training.groupBy("p_milieu").count().toDF("class", "size"))
     guesses = _classify(others, stage(_evidence(training, classes)), classes)
 
     # With only species that training never saw, the commonest class is the best guess.
-    commonest = max(sorted(classes), key=classes.get, default=None)
-    its_share = classes[commonest] / sum(classes.values()) if classes else None
+    commonest = classes.selectExpr("min_by(class, struct(-size, class))").scalar()
+    its_share = classes.selectExpr("max(size) / sum(size)").scalar()
     return others.join(guesses, "id", "left").select(
         "id",
         "p_milieu",
-        F.coalesce("class", F.lit(commonest)).alias("predicted_milieu"),
-        F.coalesce("chance", F.lit(its_share)).alias("confidence"),
+        F.coalesce("class", commonest).alias("predicted_milieu"),
+        F.coalesce("chance", its_share).alias("confidence"),
     )

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from dawnchorus.functions.geometry import array_sum
 from dawnchorus.functions.values import constant
-from dawnchorus.operators.detections import SPECIES, SQUARE, detections, presence_matrix, species_in
+from dawnchorus.operators.detections import SPECIES, SQUARE, detections, presence_matrix
 from dawnchorus.operators.joins import lookup_join
-from dawnchorus.operators.ordering import walk_groups
+from dawnchorus.operators.ordering import number_values, walk_groups
 from dawnchorus.sources.scratch import stage, stage_counted
 from dawnchorus.sources.tables import Inputs, read_curated
 
-# Hashes per sort key: enough to tell apart far more blocks than any table has.
-_SIGNATURE_LENGTH = 24
-_KMEANS_ITERATIONS = 30
+# K-means always ends by itself, when its centres stop moving.
+_NO_LIMIT = 2**31 - 1
 
 
 def _similar_blocks(squares: DataFrame, total: int, orderings: int, block_size: int) -> DataFrame:
@@ -30,14 +29,12 @@ def _similar_blocks(squares: DataFrame, total: int, orderings: int, block_size:
     are cut by position, so even thousands of identical squares make blocks of the usual size.
     """
     blocks = math.ceil(total / block_size)
-    if blocks <= 1:
-        return squares.selectExpr("*", "0 AS ordering", "0 AS block")
     hashes = F.transform("species", lambda code: F.hash("ordering", code))
-    signature = F.slice(F.sort_array(hashes), 1, _SIGNATURE_LENGTH).alias("signature")
+    signature = F.sort_array(hashes).alias("signature")
     repeated = squares.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
     keyed = repeated.select("ordering", signature, SQUARE)
     placed = walk_groups(stage(keyed), ["ordering"], ["signature", SQUARE])
-    block = F.floor((F.col("position") - 1) * (blocks / total)).alias("block")
+    block = F.expr(f"(position - 1) * {blocks} DIV {max(total, 1)} AS block")
     return placed.select(SQUARE, "ordering", block).join(squares, SQUARE)
 
 
@@ -64,8 +61,8 @@ def similar_squares(
     input_dir: Inputs,
     *,
     matches: int = 5,
-    orderings: int = 8,
-    block_size: int = 1024,
+    orderings: int = 16,
+    block_size: int = 256,
 ) -> DataFrame:
     """For each square the others whose species overlap most with its own, by Jaccard index.
 
@@ -93,11 +90,13 @@ def similar_squares(
 def _profiles(surveys: DataFrame, rows: DataFrame) -> DataFrame:
     """Per square its ``surveys`` and ``profile``: the share of them that found each species."""
     found = stage(detections(surveys, rows).groupBy(SQUARE, SPECIES).count())
+    numbers, species = number_values(found, SPECIES)
+    found = lookup_join(found, numbers, SPECIES)
+    counts = F.map_from_entries(F.collect_list(F.struct("number", "count"))).alias("counts")
     # Vectors cannot be empty, so a table without birds gets one dimension of zeros.
-    species = constant(species_in(found) or [""], "array<string>")
-    counts = F.map_from_entries(F.collect_list(F.struct(SPECIES, "count"))).alias("counts")
+    dimensions = F.sequence(F.lit(0), F.lit(max(species, 1) - 1))
     profile = F.transform(
-        species, lambda code: F.zeroifnull(F.try_element_at("counts", code)) / F.col("surveys")
+        dimensions, lambda n: F.zeroifnull(F.try_element_at("counts", n)) / F.col("surveys")
     )
     return (
         surveys.groupBy(SQUARE)
@@ -146,7 +145,7 @@ def square_community_clusters(
     if profiles.isEmpty():
         return profiles.selectExpr(SQUARE, "surveys", "0 AS community", "0d AS centre_distance")
     # The block solver fails when there are fewer distinct profiles than groups.
-    kmeans = KMeans(predictionCol="group", k=communities, maxIter=_KMEANS_ITERATIONS, solver="row")
+    kmeans = KMeans(predictionCol="group", k=communities, maxIter=_NO_LIMIT, solver="row")
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     models = kmeans.fit(vectors, [{kmeans.seed: seed} for seed in range(starts)])
     best = min(models, key=lambda model: model.summary.trainingCost)

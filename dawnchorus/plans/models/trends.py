@@ -16,6 +16,7 @@ from dawnchorus.operators.detections import (
     square_abundance,
 )
 from dawnchorus.operators.fitting import Arrays, Model, fit_by_key
+from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.sizing import distinct_values
 from dawnchorus.plans.ecology.communities import species_habitat_frequency
 from dawnchorus.sources.scratch import stage
@@ -50,6 +51,17 @@ class YearFactors(Model):
         return _ratio(*sums.reshape(2, -1))
 
 
+def _yearly_arrays(squares: DataFrame, years: list[int], measure: str, *more: str) -> DataFrame:
+    """Rows of ``square_abundance``, staged, with ``points`` and ``birds`` for each of the years."""
+    arrays = squares.withColumn("years", constant(years, "array<int>")).selectExpr(
+        SPECIES,
+        "transform(years, year -> zeroifnull(effort[year])) AS points",
+        f"transform(years, year -> zeroifnull(found[year].{measure})) AS birds",
+        *more,
+    )
+    return stage(arrays)
+
+
 def population_year_index(
     spark: SparkSession, input_dir: Inputs, *, measure: str = "abundance", iterations: int = 30
 ) -> DataFrame:
@@ -61,15 +73,7 @@ def population_year_index(
     """
     surveys, rows = read_curated(spark, input_dir)
     years = distinct_values(dated(surveys, *POINT), YEAR, MOST_YEARS)
-    squares = stage(
-        square_abundance(surveys, rows)
-        .withColumn("years", constant(years, "array<int>"))
-        .selectExpr(
-            SPECIES,
-            "transform(years, year -> zeroifnull(effort[year])) AS points",
-            f"transform(years, year -> zeroifnull(found[year].{measure})) AS birds",
-        )
-    )
+    squares = _yearly_arrays(square_abundance(surveys, rows), years, measure)
     factors = fit_by_key(squares, SPECIES, YearFactors(len(years), iterations))
     yearly = (
         squares.select(SPECIES, "birds", F.posexplode("points"))
@@ -92,6 +96,84 @@ def population_year_index(
     )
 
 
+@dataclass
+class LogLinearTrend(Model):
+    """Birds = points x square factor x exp(slope x year), at the Poisson likelihood's maximum.
+
+    Rows are as for ``YearFactors``. Given its total, a square's birds are multinomial over the
+    years, which leaves one concave equation. Newton's method solves it within a shrinking bracket.
+    The parameters are the slope, the two ends of the bracket and the slope's standard error.
+    """
+
+    years: list[int]
+    iterations: int = 1_000
+    tolerance: float = 1e-12
+
+    def start(self) -> np.ndarray:
+        return np.array([0.0, -np.inf, np.inf, np.inf])
+
+    def sums(self, rows: Arrays, parameters: np.ndarray) -> np.ndarray:
+        """The log-likelihood's derivative and curvature, and the scatter of the derivative."""
+        years = np.array(self.years, float) - self.years[0]
+        logs = np.where(rows["points"] > 0, parameters[0] * years, -np.inf)
+        shares = rows["points"] * np.exp(logs - logs.max(axis=1, keepdims=True))
+        shares /= shares.sum(axis=1, keepdims=True)
+        offsets = years - (shares @ years)[:, None]
+        scores = (rows["birds"] * offsets).sum(axis=1)
+        curvature = rows["birds"].sum(axis=1) @ (shares * offsets**2).sum(axis=1)
+        return np.array([scores.sum(), curvature, scores @ scores])
+
+    def update(self, parameters: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        (slope, low, high, _), (score, curvature, scatter) = parameters, sums
+        low, high = (slope, high) if score > 0 else (low, slope)
+        newton = slope + np.clip(score / curvature, -1, 1)
+        slope = newton if low < newton < high or newton == slope else (low + high) / 2
+        return np.array([slope, low, high, np.sqrt(max(scatter, curvature)) / curvature])
+
+    def settled(self, before: np.ndarray, after: np.ndarray) -> bool:
+        return super().settled(before[:1], after[:1])
+
+
+def species_trend_status(spark: SparkSession, input_dir: Inputs) -> DataFrame:
+    """Each species' yearly factor of change over all years, its 95% interval, and a verdict.
+
+    Only squares surveyed in two years or more count. The interval widens if squares disagree more
+    than chance explains. A species is ``stable`` if all of the interval lies within 5% of no
+    change, and ``unknown`` if all its birds fall in their squares' first years, or all in the last.
+    """
+    surveys, rows = read_curated(spark, input_dir)
+    years = distinct_values(dated(surveys, *POINT), YEAR, MOST_YEARS)
+    revisited = square_abundance(surveys, rows).where("size(effort) > 1")
+    ends = [
+        "array_max(map_keys(found)) > array_min(map_keys(effort)) AS after_first",
+        "array_min(map_keys(found)) < array_max(map_keys(effort)) AS before_last",
+    ]
+    squares = _yearly_arrays(revisited, years, "abundance", *ends)
+    totals = squares.groupBy(SPECIES).agg(
+        F.count("*").alias("squares"),
+        F.expr("sum(aggregate(birds, 0L, (total, more) -> total + more)) AS birds"),
+        F.expr("bool_or(after_first) AND bool_or(before_last) AS has_peak"),
+    )
+    with_peak = lookup_join(squares, totals.where("has_peak").select(SPECIES), SPECIES, "left_semi")
+    fitted = fit_by_key(stage(with_peak), SPECIES, LogLinearTrend(years))
+    factors = totals.join(fitted, SPECIES, "left").selectExpr(
+        SPECIES,
+        "squares",
+        "birds",
+        "exp(parameters[0]) AS yearly_factor",
+        "exp(parameters[0] - 1.96d * parameters[3]) AS factor_low",
+        "exp(parameters[0] + 1.96d * parameters[3]) AS factor_high",
+    )
+    low, high = F.col("factor_low"), F.col("factor_high")
+    status = (
+        F.when(low.isNull(), "unknown")
+        .when(low > 1, "increase")
+        .when(high < 1, "decline")
+        .when((low > 0.95) & (high < 1.05), "stable")
+    )
+    return factors.withColumn("status", status.otherwise("uncertain"))
+
+
 def _guilds(frequencies: DataFrame, specialist_affinity: float) -> DataFrame:
     """Each species under its own guild and under that of all species.
 
