@@ -4,4 +4,4 @@ SELECT site, id, id_universal, count(id_universal) OVER (PARTITION BY id_univers
 FROM observations JOIN observations_json USING (site, id)
 WINDOW newest_first AS (
     PARTITION BY id_universal ORDER BY update_ts DESC NULLS LAST, site DESC, id DESC)
-QUALIFY copies > 1
+QUALIFY copies > 1 AND count(DISTINCT site) OVER (PARTITION BY id_universal) > 1

@@ -15,6 +15,7 @@ from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs, read_curated, read_table
 
 _MOST_PUSHED_IDS = 1_000
+_VISIT = ["carre_numnat", "survey_date", "point_num"]
 
 
 def duplicate_form_drilldown(
@@ -49,17 +50,21 @@ def duplicate_form_drilldown(
     return listed.select("id_releve", *shown, "codesp_euring", "source_bdd")
 
 
+def doubled_visits(surveys: DataFrame, sources: str) -> DataFrame:
+    """Surveys that share square, date and point, with their ``group_size`` and its ``first_id``."""
+    located = surveys.where(fits("source_bdd", sources)).select("id", *_VISIT).dropna()
+    groups = located.groupBy(*_VISIT).agg(
+        F.count("*").alias("group_size"), F.min("id").alias("first_id")
+    )
+    return lookup_join(located, groups.where("group_size > 1"), _VISIT, "inner")
+
+
 def duplicate_surveys(
     spark: SparkSession, input_dir: Inputs, *, sources: str = PORTAL_SOURCES
 ) -> DataFrame:
     """Portal surveys that share square, date and point, and what each shares with the first."""
     surveys, rows = read_curated(spark, input_dir)
-    visit = ["carre_numnat", "survey_date", "point_num"]
-    located = surveys.where(fits("source_bdd", sources)).select("id", *visit).dropna()
-    groups = located.groupBy(*visit).agg(
-        F.count("*").alias("group_size"), F.min("id").alias("first_id")
-    )
-    doubles = stage_if_large(lookup_join(located, groups.where("group_size > 1"), visit, "inner"))
+    doubles = stage_if_large(doubled_visits(surveys, sources))
     contents = stage_if_large(
         lookup_join(rows, doubles.selectExpr("id AS id_releve"), "id_releve", "left_semi")
         .groupBy(F.col("id_releve").alias("id"))
@@ -70,7 +75,7 @@ def duplicate_surveys(
     shared = "array_intersect(codes, first_codes)"
     return compared.selectExpr(
         "id",
-        *visit,
+        *_VISIT,
         "group_size",
         "first_id",
         "bigint(zeroifnull(array_size(codes))) AS species",
@@ -80,7 +85,7 @@ def duplicate_surveys(
 
 
 def cross_portal_copies(spark: SparkSession, input_dir: Inputs) -> DataFrame:
-    """Landed observations that share their universal id, as hub portals' copies do.
+    """Observations that several portals landed under one universal id, as hub portals do.
 
     Loads count every copy. Each row names the copy that was edited last, the one to keep.
     """
@@ -88,9 +93,11 @@ def cross_portal_copies(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     identified = observation_values(landed, "id_universal").where(F.isnotnull("id_universal"))
     rows = stage(identified.select("id_universal", "site", "id", "update_ts"))
     groups = rows.groupBy("id_universal").agg(
-        F.count("*").alias("copies"), F.max(F.struct("update_ts", "site", "id")).alias("newest")
+        F.count("*").alias("copies"),
+        F.max(F.struct("update_ts", "site", "id")).alias("newest"),
+        (F.min("site") != F.max("site")).alias("on_several"),
     )
-    return lookup_join(rows, groups.where("copies > 1"), "id_universal", "inner").selectExpr(
+    return lookup_join(rows, groups.where("on_several"), "id_universal", "inner").selectExpr(
         "site", "id", "id_universal", "copies", "newest.site AS kept_site", "newest.id AS kept_id"
     )
 

@@ -13,6 +13,7 @@ from dawnchorus.operators.surveys import SURVEY_KEY
 from dawnchorus.sources.schemas import HABITAT_SLOTS
 from dawnchorus.sources.tables import Inputs, read_curated, read_table
 
+SURVEY_TYPES = [POINT, TRANSECT]
 # The most characters that each text column may hold.
 SURVEY_LENGTHS = {
     "observateur": 100,
@@ -39,7 +40,7 @@ def check_constraints(spark: SparkSession, input_dir: Inputs) -> DataFrame:
         "stored_surveys": [
             constraints.check_ids(surveys),
             constraints.check_unique(surveys, SURVEY_KEY),
-            constraints.check_allowed(surveys, "type_eps", [POINT, TRANSECT]),
+            constraints.check_allowed(surveys, "type_eps", SURVEY_TYPES),
             constraints.check_lengths(surveys, SURVEY_LENGTHS),
         ],
         "stored_observations": [

@@ -127,10 +127,11 @@ def observation_drift(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     stored = rows.groupBy(F.col("source_bdd").alias("site"), F.col("source_id").alias("id")).agg(
         F.count("*").alias("stored_rows"),
         F.zeroifnull(F.sum("nombre")).alias("stored_birds"),
-        F.min("vn_is_species").alias("lowest"),
-        F.max("vn_is_species").alias("highest"),
+        # Inside a struct, null is a value like any other.
+        F.min(F.struct("vn_is_species")).alias("lowest"),
+        F.max(F.struct("vn_is_species")).alias("highest"),
     )
-    other_species = "(lowest != vn_is_species OR highest != vn_is_species) IS TRUE AS other_species"
+    other_species = "lowest != highest OR lowest != struct(vn_is_species) AS other_species"
     return (
         expected.join(stored, ["site", "id"])
         .selectExpr("* EXCEPT (vn_is_species, lowest, highest)", other_species)
