@@ -359,4 +359,15 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
             }
             for name in [*SITES[:6], "vn01", "idle"]
         ],
+        visit_windows=[
+            {
+                "id": id,
+                "protocol_name": make.mostly(make.choice(["STOC_EPS", "STOC_SITES"]), ["STOC-EPS"]),
+                "visit_number": make.mostly(make.randint(1, 2), [3]),
+                "first_day": make.mostly(make.choice(["04-01", "04-22"]), [""]),
+                "last_day": make.mostly(make.choice(["04-21", "06-15"]), ["4-1"]),
+                "min_gap_days": make.mostly(make.randint(0, 30), [-1]),
+            }
+            for id in make.sample(range(50), 12)
+        ],
     )

@@ -47,6 +47,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def table(columns: str, *rows: tuple) -> list[dict]:
+    """Rows given as tuples under column names that spaces separate."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def form(
     id: int, key: str | None, site: str = "vn01", protocol: dict | None = None, **item
 ) -> dict:

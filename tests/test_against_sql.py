@@ -4,15 +4,16 @@ from pathlib import Path
 
 import pytest
 
-import dawnchorus
+from dawnchorus import plans, streaming
 from dawnchorus.crosscheck import sql_for
 from dawnchorus.jobs import all_jobs
 from dawnchorus.plans.ecology import communities
 from tests.support import assert_same_rows, query
 
 JOBS = all_jobs()
+FOLDERS = [Path(package.__file__).parent for package in (plans, streaming)]
 STATED = sorted(
-    {path.stem for path in Path(dawnchorus.__file__).parent.rglob("*.sql")} - {"shared_relations"}
+    {path.stem for folder in FOLDERS for path in folder.rglob("*.sql")} - {"shared_relations"}
 )
 
 

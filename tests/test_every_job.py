@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from dawnchorus.__main__ import main
 from dawnchorus.jobs import all_jobs
+from dawnchorus.operators import joins
 from dawnchorus.sources.tables import read_table
 from tests.support import write_tables
 
@@ -28,8 +29,9 @@ def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_takes_empty_tables_and_plans_no_cross_join_or_row_udf(spark, empty, name, monkeypatch):
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every table that is written during the test."""
     plans, write = [], DataFrameWriter.parquet
 
     def record_and_write(writer: DataFrameWriter, path: str) -> None:
@@ -37,11 +39,17 @@ def test_job_takes_empty_tables_and_plans_no_cross_join_or_row_udf(spark, empty,
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_takes_empty_tables_and_plans_no_cross_join_or_row_udf(
+    spark, empty, name, written_plans
+):
     result = JOBS[name](spark, empty)
     assert len(result.collect()) == (name in ONE_ROW_SUMMARIES)
-    assert not re.findall(
-        "CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join([*plans, plan_of(result)])
-    )
+    plans = "".join([*written_plans, plan_of(result)])
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
 
 
 @pytest.mark.parametrize(
@@ -67,6 +75,24 @@ def test_payloads_are_not_read_where_they_are_not_needed(spark, sample, capsys,
     assert "item:string" not in capsys.readouterr().out
 
 
+def test_counting_by_square_parses_each_payload_once(spark, sample):
+    plan = plan_of(JOBS["species_counts_by_square"](spark, sample))
+    assert plan.count("from_json(StructField(species") == 1
+    assert "from_json(StructField(observers" not in plan
+
+
+def test_repairing_one_portal_shuffles_no_other(spark, sample, as_if_huge, written_plans):
+    JOBS["repair_date_place"](spark, sample)
+    (plan,) = (plan for plan in written_plans if plan.startswith("Union"))
+    of_others = plan.split("\n+- ")[1]
+    assert "EqualTo(source_name,vn07)" in plan and "Join" not in of_others
+
+
+def test_no_hot_keys_are_sought_among_unique_ones(spark, sample, as_if_huge, monkeypatch):
+    monkeypatch.delattr(joins, "_salts_of_hot_keys")
+    assert not JOBS["merge_landing_changes"](spark, sample).isEmpty()
+
+
 def test_the_command_line_passes_typed_options_and_saves_the_result(
     spark, sample, tmp_path, capsys
 ):

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,11 @@ from dawnchorus.sources.tables import read_curated
 from tests.support import assert_same_rows, query, rows_of, write_tables
 
 CUTOFF = date(2020, 1, 1)
+MODELS = [
+    DynamicOccupancy(3),
+    predictions.RidgeLogistic(5, penalty=1),
+    trends.LogLinearTrend([2001, 2002, 2005]),
+]
 
 
 def shared(folder: str, sql: str) -> list[dict]:
@@ -117,15 +123,16 @@ def test_year_index_is_the_same_when_fitted_over_the_cluster(spark, sample, as_i
     )
 
 
-@pytest.mark.parametrize("model", [DynamicOccupancy(3), predictions.RidgeLogistic(5, penalty=1)])
+@pytest.mark.parametrize("model", MODELS)
 def test_the_sums_of_a_model_add_up_over_any_split_of_its_rows(model):
     draw = np.random.default_rng(6)
     visits, surveys = draw.integers(0, 4, (50, 3)), draw.integers(1, 9, 50)
     rows = {
         "visits": visits,
         "hits": draw.binomial(visits, 0.3),
-        "points": surveys,
-        "traits": draw.integers(-1, 5, (50, 3)),
+        "points": visits + 1 if isinstance(model, trends.LogLinearTrend) else surveys,
+        "birds": visits,
+        "traits": draw.integers(0, 5, (50, 3)),
         "surveys": surveys,
         "present": draw.binomial(surveys, 0.4),
     }
@@ -213,14 +220,22 @@ def test_a_loud_and_a_quiet_species_come_out_at_their_common_density(spark, tmp_
         for n, band in enumerate(np.searchsorted([25, 100, 200], heard)):
             noted = {"codesp_euring": species, "nombre": 1, "distance": list(BANDS)[band]}
             rows.append({"id_releve": n % visits, **noted})
-    surveys = [{"id": n, "survey_date": CUTOFF} for n in range(visits)]
-    surveys += [{"id": -1, "survey_date": CUTOFF, "type_eps": "Transect"}, {"id": -2}]
+    visit = {"survey_date": CUTOFF, "carre_numnat": 1}
+    surveys = [{"id": n, "point_num": n, **visit} for n in range(visits)]
+    surveys += [{"id": -1, "point_num": -1, "type_eps": "Transect", **visit}, {"id": -2}]
     rows.append({"id_releve": 0, "codesp_euring": "quiet", "nombre": 9000, "distance": None})
     folder = write_tables(tmp_path, stored_surveys=surveys, stored_observations=rows)
     loud, quiet = sorted(species_density(spark, folder).collect())
     assert loud.surveys == visits and loud.birds > 5 * quiet.birds
     assert [loud.birds_per_km2, quiet.birds_per_km2] == pytest.approx([per_km2] * 2, rel=0.08)
 
+    surveys += [{"id": -3, "survey_date": CUTOFF}, {**surveys[5], "id": -4}]
+    bulk_import = [{**row, "id_releve": -3, "distance": "0 to 25 m"} for row in rows]
+    entered_again = [{**row, "id_releve": -4} for row in rows if row["id_releve"] == 5]
+    rows += bulk_import + entered_again
+    folder = write_tables(tmp_path / "more", stored_surveys=surveys, stored_observations=rows)
+    assert sorted(species_density(spark, folder).collect()) == [loud, quiet]
+
 
 def test_occupancy_model_recovers_the_rates_of_a_simulation(spark, tmp_path):
     draw = np.random.default_rng(3)
@@ -261,7 +276,95 @@ def test_occupancy_reports_what_was_seen_and_sound_rates(spark, tables):
            GROUP BY ALL""",
     )
     assert_same_rows(fitted, seen)
-    assert all(0 < row["occupancy"] < 1 and 0 < row["detection"] < 1 for row in fitted)
+    for row in fitted:
+        assert row["converged"] and (row["occupancy"] is None) == (row["detection_error"] > 0.5)
+        assert row["occupancy"] is None or (0 < row["occupancy"] < 1 and 0 < row["detection"] < 1)
+
+
+def test_a_rare_species_is_recovered_and_one_that_is_never_found_again_is_flagged(spark, tmp_path):
+    draw, surveys, rows = np.random.default_rng(5), [], []
+    for year, point, day in product((2015, 2016, 2017), range(2000), (1, 2, 3)):
+        place = {"carre_numnat": point // 10, "point_num": point % 10}
+        surveys.append({"id": len(surveys), "survey_date": date(year, 5, day), **place})
+        found = {"rare": point % 50 == 0 and draw.random() < 0.4, "stray": len(surveys) % 997 == 0}
+        noted = {"id_releve": surveys[-1]["id"], "nombre": 1}
+        rows += [{"codesp_euring": code, **noted} for code in found if found[code]]
+    folder = write_tables(tmp_path, stored_surveys=surveys, stored_observations=rows)
+    estimates = [row.occupancy for row in sorted(occupancy_dynamics_model(spark, folder).collect())]
+    assert estimates[:3] == pytest.approx([0.02] * 3, abs=0.004) and estimates[3:] == [None] * 3
+
+
+def test_a_tighter_tolerance_does_not_move_the_occupancy_estimates(spark, larger_sample):
+    usual, tight = (
+        occupancy_dynamics_model(spark, larger_sample, **options)
+        .toPandas()
+        .set_index(["codesp_euring", "survey_year"])
+        .sort_index()[["occupancy", "colonisation", "extinction", "detection"]]
+        for options in ({}, {"tolerance": 1e-11})
+    )
+    assert usual.occupancy.count() > 100
+    pd.testing.assert_frame_equal(usual, tight, atol=0.001)
+
+
+def test_every_one_of_many_habitat_classes_is_learnt(spark, tmp_path):
+    surveys, rows = [], []
+    for number, year in product(range(1001), [2015] * 8 + [2021]):
+        setting = {"p_milieu": str(number), "survey_date": date(year, 5, 1)}
+        surveys.append({"id": len(surveys), **setting})
+        codes = [f"digit {n} is {digit}" for n, digit in enumerate(f"{number:04d}")]
+        for code in codes + ["even"] * (number % 2 == 0):
+            rows.append({"id_releve": surveys[-1]["id"], "codesp_euring": code, "nombre": 1})
+    folder = write_tables(tmp_path, stored_surveys=surveys, stored_observations=rows)
+    scored = predictions.species_presence_model(spark, folder, least_share=0.4, penalty=1)
+    scored = scored.where("codesp_euring = 'even'").collect()
+    assert len(scored) == 1001 and all(abs(row.present - row.probability) < 0.25 for row in scored)
+    guesses = predictions.impute_habitat_class(spark, folder).collect()
+    assert len(guesses) == 1001 and all(row.predicted_milieu == row.p_milieu for row in guesses)
+
+
+def test_trends_solve_their_likelihood_equation(spark, tables):
+    abundance = pd.DataFrame(query(tables, sql_for(annual_abundance)))
+    abundance = abundance[abundance.groupby("carre_numnat").survey_year.transform("nunique") > 1]
+    fitted = {row[0]: row for row in trends.species_trend_status(spark, tables).collect()}
+    assert fitted.keys() == set(abundance.codesp_euring)
+    for species, rows in abundance.groupby("codesp_euring"):
+        trend, square, year = fitted[species], rows.carre_numnat, rows.survey_year - CUTOFF.year
+        assert (trend.squares, trend.birds) == (square.nunique(), rows.abundance.sum())
+        ends = (year == year.groupby(square).transform(end) for end in ("min", "max"))
+        if any(rows.abundance[at_end].sum() == trend.birds for at_end in ends):
+            assert trend[3:] == (None, None, None, "unknown")
+            continue
+        log_share = np.log(rows.points) + math.log(trend.yearly_factor) * year
+        share = np.exp(log_share - log_share.groupby(square).transform("max"))
+        share /= share.groupby(square).transform("sum")
+        offset = year - (share * year).groupby(square).transform("sum")
+        scores = (rows.abundance * offset).groupby(square).sum()
+        curvature = (share * rows.abundance.groupby(square).transform("sum") * offset**2).sum()
+        margin = math.exp(1.96 * math.sqrt(max((scores**2).sum(), curvature)) / curvature)
+        assert scores.sum() / curvature == pytest.approx(0, abs=1e-8)
+        assert trend[4:6] == pytest.approx((trend[3] / margin, trend[3] * margin))
+
+
+def test_each_kind_of_trend_gets_its_status(spark, tmp_path):
+    counts = {
+        "increase": (100, 200),
+        "decline": (200, 100),
+        "stable": (9_000, 9_000),
+        "uncertain": (3, 3),
+        "unknown": (0, 5),
+    }
+    place = {"carre_numnat": 1, "point_num": 1}
+    surveys = [{"id": n, "survey_date": date(2020 + n, 5, 1), **place} for n in (0, 1)]
+    rows = [
+        {"id_releve": n, "codesp_euring": name, "nombre": counts[name][n]}
+        for name, n in product(counts, (0, 1))
+    ]
+    folder = write_tables(tmp_path, stored_surveys=surveys, stored_observations=rows)
+    expected = [
+        {"codesp_euring": name, "status": name, "yearly_factor": now / then if then else None}
+        for name, (then, now) in counts.items()
+    ]
+    assert_same_rows(trends.species_trend_status(spark, folder), expected)
 
 
 def test_presence_model_beats_the_training_frequencies(spark, sample):

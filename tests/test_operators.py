@@ -159,4 +159,4 @@ def test_nearby_clusters_equal_those_from_all_pairs(spark, monkeypatch):
     rows = [(id, *point) for id, point in points.items()] + unusable
     frame = spark.createDataFrame(rows, "id bigint, day int, x double, y double, t int")
     clustered = proximity.cluster_nearby(frame, ["day"], {("x", "y"): 50, ("t",): 600})
-    assert_same_rows(clustered, plain_clusters(points, links, "id"))
+    assert_same_rows(clustered, plain_clusters([*points, -2, -3], links, "id"))
