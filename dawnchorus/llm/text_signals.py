@@ -96,13 +96,14 @@ class Signals:
     def features(self) -> tuple[np.ndarray, np.ndarray]:
         """For each word its text, and a column of feature numbers.
 
-        The features are the word, its shape, its shape after the shape before, and how it repeats.
+        They are the word, and its shape: alone, with the shape before, and with how it repeats.
         """
         shapes = sum(trait * (1 << bit) for bit, trait in enumerate(self._traits.values()))
         shapes = shapes[self._words.codes]
         before = np.where(np.diff(self._rows, prepend=-1) > 0, -1, np.roll(shapes, 1))
         repeats = self._repeats["repeated_words"] + 2 * self._repeats["repeated_triples"]
-        kinds = [self._hashes.view(np.int64), shapes, before << 16 | shapes, repeats]
+        words = self._hashes.view(np.int64)
+        kinds = [words, shapes, before << 16 | shapes, shapes << 2 | repeats]
         mixed = ((values * len(kinds) + kind + 1) * _MIXER for kind, values in enumerate(kinds))
         numbers = [hashes.view(np.uint64) >> 64 - FEATURE_BITS for hashes in mixed]
         return self._rows, np.array(numbers, np.int32)
