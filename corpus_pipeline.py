@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns what the next one works on: documents with
-the columns they came with, and at last the pieces of the sequences with their token ids. Null and
-blank texts go in the first stage, and repeated rows in the second; taken alone, each stage treats
-odd rows as the operator that it calls describes.
+the columns they came with, and at last the pieces of the sequences with their token ids. Every
+stage reads texts of any length whole, takes nulls in any column and further columns of any name,
+and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +19,43 @@ from dawnchorus.llm.tokens import tokenizer_file
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on weak labels of these documents, rejects."""
+    """Drop what a classifier, trained on weak labels of these documents, rejects.
+
+    Null and blank texts go too. Equal texts share their fate, so repeated rows all stay or all go.
+    """
     return drop_low_quality(docs)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for ASCII case, keep the one with the largest id."""
+    """Of texts that are equal but for ASCII case, keep the one with the largest id.
+
+    Null equals empty, a repeated row stays once, and a null id loses to any other.
+    """
     return drop_copies(docs, keep="largest")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    That is the one with the smallest id, and a repeated row stays once. Null and blank texts
+    resemble nothing, so they stay.
+    """
     return drop_near_copies(docs, shingle_words=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source gets its weight; repeats keep their id."""
+    """Repeat or leave out documents so that each source gets its weight; repeats keep their id.
+
+    Null is a source of its own and a null text has no words. Repeated rows each count.
+    """
     return mix_sources(docs, **MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row and place its pieces in as few sequences as possible."""
+    """Tokenise every row and place its pieces in as few sequences as possible.
+
+    A null or empty text is the end token alone. Repeated rows are packed as often as they come.
+    """
     return pack_documents(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_LENGTH)
 
 

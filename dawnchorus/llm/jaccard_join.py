@@ -78,7 +78,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
         .agg(F.sum(partial_overlap).alias("overlap"))
     )
     links = overlaps.where(_reaches(threshold, F.col("overlap"), F.col("both_sizes")))
-    return settle(links.select("pivot", "node"))
+    return settle(links.selectExpr("pivot", "node", "overlap / (both_sizes - overlap) AS jaccard"))
 
 
 def _links_to_pivots(circles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -105,7 +105,7 @@ def _open_blocks(circles: DataFrame, links: DataFrame) -> DataFrame:
     Circles with linked pivots become one. A large component gets blocks of its own, which need no
     comparison among themselves; the others share the blocks whose ``crowd`` is null.
     """
-    components = connected_components(links)
+    components = connected_components(links.drop("jaccard"))
     for end, label in (("pivot", "circle"), ("node", "component")):
         circles = lookup_join(circles, components.toDF(end, label), end)
         circles = circles.withColumn(label, F.coalesce(label, end))
@@ -168,16 +168,17 @@ def _compare_cell(threshold: Fraction, cell: pa.Table) -> pa.Table:
     nodes, sizes = cell["node"].to_numpy(), cell["size"].to_numpy()
     left, right = cell["is_left"].to_numpy(), cell["is_right"].to_numpy()
     overlaps = _overlaps(cell["grams"].combine_chunks(), left, right)
-    linked = _reaches(threshold, overlaps, sizes[left][:, None] + sizes[right])
     components, links = cell["component"].to_numpy().copy(), []
-    for row, partners in zip(np.flatnonzero(left), linked):
-        partners = np.flatnonzero(right)[partners]
-        partners = partners[components[partners] != components[row]]
-        if len(partners):
-            reached, firsts = np.unique(components[partners], return_index=True)
-            links += [(nodes[row], node) for node in nodes[partners[firsts]]]
-            components[np.isin(components, reached)] = components[row]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["pivot", "node"])
+    for row, shared in zip(np.flatnonzero(left), overlaps):
+        is_news = components[right] != components[row]
+        linked = is_news & _reaches(threshold, shared, sizes[row] + sizes[right])
+        for other, overlap in zip(np.flatnonzero(right)[linked], shared[linked]):
+            if components[other] != components[row]:
+                components[components == components[other]] = components[row]
+                jaccard = overlap / (sizes[row] + sizes[other] - overlap)
+                links.append({"pivot": nodes[row], "node": nodes[other], "jaccard": jaccard})
+    schema = pa.schema({"pivot": pa.int64(), "node": pa.int64(), "jaccard": pa.float64()})
+    return pa.Table.from_pylist(links, schema)
 
 
 def _links_in_blocks(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -185,14 +186,19 @@ def _links_in_blocks(members: DataFrame, sets: DataFrame, threshold: Fraction) -
     seats = lookup_join(members, settle(_cells(members)), ["circle", "block"], "inner")
     seats = seats.withColumns({f"is_{s}": F.col("block") == F.col(s) for s in ("left", "right")})
     cells = seats.join(grams, "node").groupBy("circle", "left", "right")
-    schema = "pivot bigint, node bigint"
+    schema = "pivot bigint, node bigint, jaccard double"
     return settle(cells.applyInArrow(lambda cell: _compare_cell(threshold, cell), schema))
 
 
-def _groups(docs: DataFrame, shingle_words: int, threshold: Fraction, fragments: int) -> DataFrame:
+def _join(
+    docs: DataFrame, shingle_words: int, least: float, fragments: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The set of each row, the distinct ones that could link, and the links between those."""
+    if not 0 < least <= 1 or min(shingle_words, fragments) < 1:
+        raise ValueError("The threshold must lie in (0, 1], and the counts must be positive")
+    threshold = Fraction(least).limit_denominator(1_000_000)
     sets = shingle_sets(docs, shingle_words, threshold, fragments)
-    linkable = sets.where("digest IS NOT NULL")
-    distinct = linkable.groupBy("digest").agg(
+    distinct = sets.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("node").alias("node"),
         F.min("doc_id").alias("first_id"),
         F.count("*").alias("members"),
@@ -202,12 +208,25 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: Fraction, fragments:
     circles = _circles(distinct, threshold)
     links = _links_to_pivots(circles, sets, threshold)
     links = links.union(_links_in_blocks(_open_blocks(circles, links), sets, threshold))
+    return sets, distinct.select("digest", "node", "first_id", "members"), links
+
+
+def _links(docs: DataFrame, *settings) -> DataFrame:
+    sets, distinct, links = _join(docs, *settings)
+    for end, name in (("node", "doc_id"), ("pivot", "other_id")):
+        links = lookup_join(links, distinct.select("node", "first_id").toDF(end, name), end)
+    copies = lookup_join(sets.select("doc_id", "digest"), distinct, "digest", "inner")
+    copies = copies.where("doc_id != first_id").selectExpr("doc_id", "first_id", "1d")
+    return links.select("doc_id", "other_id", "jaccard").union(copies)
 
-    clusters = label_clusters(distinct.select("digest", "node", "first_id", "members"), links)
-    own = ["doc_id", "text_key", "size", "digest"]
-    grouped = lookup_join(linkable.select(*own), clusters.drop("node"), "digest")
-    alone = sets.where("digest IS NULL").select(*own, F.col("doc_id").alias("cluster_id"))
-    return grouped.unionByName(alone.withColumn("cluster_size", F.lit(1))).selectExpr(
+
+def _groups(docs: DataFrame, *settings) -> DataFrame:
+    sets, distinct, links = _join(docs, *settings)
+    clusters = label_clusters(distinct, links.drop("jaccard")).drop("node")
+    rows = sets.select("doc_id", "text_key", "size", "digest")
+    grouped = lookup_join(rows.where("digest IS NOT NULL"), clusters, "digest")
+    alone = rows.where("digest IS NULL").selectExpr("*", "doc_id cluster_id", "1 cluster_size")
+    return grouped.unionByName(alone).selectExpr(
         "doc_id",
         "size AS n_shingles",
         "cluster_id AS component_id",
@@ -228,10 +247,18 @@ def similar_groups(
     texts; a component without any id has a null ``component_id``. Other columns are ignored, and
     an empty table gives an empty table.
     """
-    if not 0 < threshold <= 1 or min(shingle_words, fragments) < 1:
-        raise ValueError("The threshold must lie in (0, 1], and the counts must be positive")
-    least = Fraction(threshold).limit_denominator(1_000_000)
-    return settle_result(docs.sparkSession, _groups, docs, shingle_words, least, fragments)
+    return settle_result(docs.sparkSession, _groups, docs, shingle_words, threshold, fragments)
+
+
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, fragments: int = 8
+) -> DataFrame:
+    """``doc_id``, ``other_id`` and exact ``jaccard`` of links that connect the ``similar_groups``.
+
+    They show why two documents are in one group. Equal sets are linked to the smallest id among
+    them, which stands for them in all other links.
+    """
+    return settle_result(docs.sparkSession, _links, docs, shingle_words, threshold, fragments)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:

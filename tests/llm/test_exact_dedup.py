@@ -1,6 +1,7 @@
 """Exact copies by content sort."""
 
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 
@@ -21,9 +22,10 @@ def test_groups_equal_those_of_a_dictionary(spark, keep, pick):
     groups, expected = defaultdict(list), []
     for doc_id, text in HOT + ALIKE + ODD:
         groups[folded(text)].append(doc_id)
-    for ids in groups.values():
+    for text, ids in groups.items():
         keep_id = pick((n for n in ids if n is not None), default=None)
-        shared = {"keep_id": keep_id, "group_size": len(ids)}
+        digest = sha256(text.encode()).hexdigest()
+        shared = {"keep_id": keep_id, "group_size": len(ids), "text_sha256": digest}
         expected += [
             {"doc_id": n, "kept": place == ids.index(keep_id), **shared}
             for place, n in enumerate(ids)

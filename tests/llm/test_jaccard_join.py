@@ -83,6 +83,13 @@ def test_the_report_equals_a_comparison_of_all_pairs(spark, sample):
     assert_same_rows(queries.near_copies(spark, sample), brute_force(rows, 4, "0.85"))
 
 
+def test_pairs_give_the_similarity_of_each_step_of_a_chain(spark):
+    rows = [(n, " ".join(map(str, range(2 * n, 2 * n + 23)))) for n in range(4)]
+    pairs = jaccard_join.similar_pairs(corpus(spark, [*rows, (9, rows[1][1])])).collect()
+    expected = {(n, n + 1, 17 / 21) for n in range(3)} | {(1, 9, 1.0)}
+    assert {(min(a, b), max(a, b), jaccard) for a, b, jaccard in pairs} == expected
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     texts = [" ".join(map(str, range(count))) for count in (24, 20, 16)]
     docs = corpus(spark, [(7, texts[0]), (3, texts[1]), (3, texts[1]), (1, texts[2]), (9, None)])

@@ -6,8 +6,9 @@ import pytest
 
 import corpus_pipeline
 from dawnchorus.llm.corpus import read_corpus
-from tests.llm.support import CLASHING, ODD_TEXTS, query
+from tests.llm.support import CLASHING, ODD_TEXTS, corpus, query
 from tests.llm.test_packing import pieces_of, sequences_of
+from tests.llm.test_quality import PROSE
 from tests.support import assert_same_rows, rows_of
 
 
@@ -54,6 +55,24 @@ def test_each_stages_decisions_take_effect(spark, sample, tmp_path, inputs):
     assert len(sequences_of(placed, 4096)) < 1.01 * sum(p["length"] for p in placed) / 4096
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality", {3: 2, None: 1}),
+        ("exact_dedup", {1: 1, 2: 1, 3: 1}),
+        ("jaccard_join", {0: 1, 1: 1, 2: 1, 3: 1}),
+        ("mixing", {2: 1, 3: 4, None: 2}),
+        ("packing", {0: 1, 1: 1, 2: 8, 3: 2, None: 1}),
+    ],
+)
+def test_a_stage_takes_odd_rows_by_itself(spark, sample, name, expected):
+    rows = [(0, None, "bare"), (1, "", "bare"), (2, ODD_TEXTS[-1], "long")]
+    rows += [(doc_id, PROSE, None) for doc_id in (3, 3, None)]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, corpus(spark, rows, ", source string"), sample)
+    assert Counter(row.doc_id for row in result.collect()) == expected
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, sample, tmp_path):
     read_corpus(spark, sample).limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
