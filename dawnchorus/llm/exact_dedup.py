@@ -50,7 +50,7 @@ def _sample_splitters(texts: DataFrame, normalise: Normaliser) -> list[str]:
     """Keys that cut the rows into even ranges. They steer the shuffle, not the result."""
     ranges = _RANGES_PER_TASK * shuffle_partitions(texts.sparkSession)
     wanted = min(ranges * _SAMPLES_PER_RANGE, _MOST_SAMPLES)
-    sample = texts.sample(min(1.0, wanted / max(texts.count(), 1)), seed=0)
+    sample = texts.sample(fraction=min(1.0, wanted / max(texts.count(), 1)), seed=0)
     sampled = _with_range_keys(sample, normalise).select("range_key").collect()
     keys = sorted(row.range_key for row in sampled)
     step = max(1, len(keys) // ranges)
