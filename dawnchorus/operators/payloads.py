@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from dawnchorus.functions.json_paths import json_value
 
 FAULT_TYPE = "struct<field: string, detail_pos: int, raw_value: string>"
+_BARE_FRACTION = r":\s*+-?\d++[.eE]"
 # From the end of the last match on: whole strings, integers and punctuation, then any other number.
-_UP_TO_A_FRACTION = (
-    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)(-?\d[-+.\deE]*+)'
-)
+_UP_TO_A_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)(-?\d[-+.\deE]*+)'
 
 
 def computed_once(value: Column) -> Column:
@@ -31,16 +30,13 @@ def _fields(paths: Iterable[list[str]]) -> str:
     fields = []
     for step, rests in branches.items():
         key, is_array, _ = step.partition("[")
-        if rests == [["*"]]:
-            kind = "map<string, string>"
-        else:
-            kind = f"struct<{_fields(rests)}>" if any(rests) else "string"
+        kind = f"struct<{_fields(rests)}>" if any(rests) else "string"
         fields.append(f"`{key}`: array<{kind}>" if is_array else f"`{key}`: {kind}")
     return ", ".join(fields)
 
 
 def _accessor(root: str, path: str) -> str:
-    for step in path.removesuffix(".*").split("."):
+    for step in path.split("."):
         key, _, index = step.partition("[")
         root = f"get({root}.`{key}`, 0)" if index == "0]" else f"{root}.`{key}`"
     return root
@@ -50,19 +46,19 @@ def extract_values(rows: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     """Add a text column for each named path of the payload ``item``.
 
     Steps are joined by dots. ``key[0]`` takes an array's first element, and ``key[*]`` all of
-    them, giving an array. A final ``key.*`` gives all members of an object as a map.
-    A value is null if absent, JSON null, or under a parent of another kind.
+    them, giving an array. A value is null if absent, JSON null, or under a parent of another kind.
 
-    ``from_json`` is quick, but one value of an unexpected kind makes it lose sound neighbours.
-    The few payloads that it flags are read again as variants, which is exact but slower.
-    Both would print a bare 2.50 or 1e2 in their own way, so such numbers are put in quotes first.
+    ``from_json`` is quick, but one value of an unexpected kind makes it lose sound neighbours, and
+    it prints a bare 2.50 or 1e2 in its own way. Payloads in which either may have happened are read
+    again as variants, with such numbers put in quotes, which is exact but slower.
     """
     schema = f"struct<{_fields(path.split('.') for path in paths.values())}, _misfit: string>"
-    item = F.regexp_replace("item", _UP_TO_A_FRACTION, '$1"$2"')
-    quick = F.from_json(item, schema, {"columnNameOfCorruptRecord": "_misfit"})
-    exact = json_value(item, "", schema)
+    quick = F.from_json("item", schema, {"columnNameOfCorruptRecord": "_misfit"})
+    exact = json_value(F.regexp_replace("item", _UP_TO_A_FRACTION, '$1"$2"'), "", schema)
+    may_be_double = F.expr("string(_quick) LIKE ANY ('%.%', '%Infinity%')")
+    in_doubt = F.isnotnull("_quick._misfit") | (may_be_double & F.col("item").rlike(_BARE_FRACTION))
     parsed = rows.withColumn("_quick", quick).withColumn(
-        "_values", computed_once(F.nvl2("_quick._misfit", exact, "_quick"))
+        "_values", computed_once(F.when(in_doubt, exact).otherwise(F.col("_quick")))
     )
     values = [f"{_accessor('_values', path)} AS {name}" for name, path in paths.items()]
     return parsed.selectExpr("* EXCEPT (_quick, _values)", *values)
