@@ -115,7 +115,7 @@ class ChangeBatch:
     def concerned(self, surveys: DataFrame) -> DataFrame:
         """The surveys that hold a form key which some event names."""
         keys = by_survey_key(self._keys.select("form_key"))
-        return lookup_join(surveys, keys, SURVEY_KEY, "left_semi")
+        return lookup_join(surveys, keys, SURVEY_KEY, "left_semi", origin=self._surveys)
 
     def merge_forms(self, surveys: DataFrame, lookups: SurveyLookups) -> DataFrame:
         """The stored or the ``concerned`` surveys after the form events, with their ``outcome``."""
@@ -123,20 +123,23 @@ class ChangeBatch:
         standing = self._upserted_keys.selectExpr("last_upsert AS seq", new_id)
         forms = self._events[FORM].selectExpr("seq", "site", "form_key", *FORM_COLUMNS)
         fresh = survey_values(unique_join(forms, standing, "seq", "inner"), lookups, "new_id")
-        spared = lookup_join(surveys, self._deleted_keys, SURVEY_KEY, "left_anti")
-        return upsert_surveys(spared, stage(fresh))
+        spared = lookup_join(surveys, self._deleted_keys, SURVEY_KEY, "anti", origin=self._surveys)
+        return upsert_surveys(spared, stage(fresh), origin=self._surveys)
 
     def settle_types(self, merged_surveys: DataFrame) -> DataFrame:
         """Fill the open types of the surveys from ``merge_forms``. Each form upsert reopens it."""
         resets = self._upserted_keys.select("form_key", "last_upsert")
         upserts = lookup_join(self._observations().where(~is_delete()), resets, "form_key")
-        return fill_types(merged_surveys, upserts.where("last_upsert IS NULL OR seq > last_upsert"))
+        deciding = upserts.where("last_upsert IS NULL OR seq > last_upsert")
+        return fill_types(merged_surveys, deciding, origin=self._surveys)
 
     def _arrivals(self, observations: DataFrame, species_codes: DataFrame) -> DataFrame:
         """The upserts that came while the survey that stands at the end was there to take them."""
         standing = self._keys.where(F.isnotnull("id_releve")).drop("deleted", "last_upsert")
-        placed = lookup_join(observations.where(~is_delete()), standing, "form_key", "inner")
-        return with_species_code(placed.where("born IS NULL OR seq > born"), species_codes)
+        upserts = observations.where(~is_delete())
+        coded = with_species_code(upserts, species_codes)
+        placed = lookup_join(coded, standing, "form_key", "inner", origin=upserts)
+        return placed.where("born IS NULL OR seq > born")
 
     def observation_changes(
         self, species_codes: DataFrame, replace_by: str = BY_SPECIES

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,15 +107,29 @@ def _with_salt(rows: DataFrame, salts: Column, spread_by: str | None) -> DataFra
     return rows.withColumn("_salt", F.pmod(turn, salts).cast("int"))
 
 
+@dataclass(frozen=True)
+class _Plan:
+    """A query that equals any other with the same plan."""
+
+    digest: int
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _fetch_once(plan: _Plan) -> dict:
+    return dict(plan.rows.collect())
+
+
 def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     """Into how many parts to split each hot key, by its hash.
 
-    A sample finds the keys; it steers the shuffle, not the result. They share a fixed number of
-    salts by their size, which bounds the copies of lookup rows.
+    A sample finds the keys, once per table and key; it steers the shuffle, not the result. They
+    share a fixed number of salts by their size, which bounds the copies of lookup rows.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=fraction, seed=0)
     hot = sample.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * fraction)
-    sizes = dict(hot.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect())
+    largest = hot.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
+    sizes = _fetch_once(_Plan(largest.semanticHash(), largest))
     salts, total = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), sum(sizes.values())
     return {key: math.ceil(salts * size / total) for key, size in sizes.items()}

@@ -23,7 +23,9 @@ def accounts(observers: DataFrame) -> DataFrame:
     return extract_values(observers, _PATHS).select(*_PATHS)
 
 
-def with_observer_name(rows: DataFrame, observers: DataFrame) -> DataFrame:
+def with_observer_name(
+    rows: DataFrame, observers: DataFrame, origin: DataFrame | None = None
+) -> DataFrame:
     """Add ``observateur``, the full name of ``observer_id``; the smallest if spellings differ."""
     names = (
         accounts(observers)
@@ -31,4 +33,4 @@ def with_observer_name(rows: DataFrame, observers: DataFrame) -> DataFrame:
         .groupBy(read_long("id_universal").alias("observer_id"))
         .agg(F.min(F.concat_ws(" ", "nom", "prenom")).alias("observateur"))
     )
-    return lookup_join(rows, names, "observer_id")
+    return lookup_join(rows, names, "observer_id", origin=origin)

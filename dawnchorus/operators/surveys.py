@@ -1,4 +1,7 @@
-"""Turn parsed forms into surveys, and change the survey table by form key."""
+"""Turn parsed forms into surveys, and change the survey table by form key.
+
+An ``origin`` is the plain table that rows were derived from, where joins look for hot keys.
+"""
 
 from typing import NamedTuple
 
@@ -59,8 +62,8 @@ def survey_values(forms: DataFrame, lookups: SurveyLookups, *keep: str) -> DataF
     """Every survey column that a form determines, which is all but ``id`` and ``source_id``."""
     position = to_lambert93(F.col("longitude"), F.col("latitude"))
     placed = stage_if_large(forms).withColumn("geom", position)
-    named = with_observer_name(placed, lookups.observers_json)
-    complete = with_altitude(named, lookups.dem_tiles)
+    raised = with_altitude(placed, lookups.dem_tiles)
+    complete = with_observer_name(raised, lookups.observers_json, origin=placed)
     return decode_forms(complete, lookups.code_lists, "observateur", "altitude", "geom", *keep)
 
 
@@ -71,16 +74,19 @@ def with_new_survey_ids(forms: DataFrame, surveys: DataFrame, last_id: int) -> D
     return numbered.withColumnRenamed("id", "new_id")
 
 
-def upsert_surveys(surveys: DataFrame, fresh: DataFrame) -> DataFrame:
+def upsert_surveys(
+    surveys: DataFrame, fresh: DataFrame, origin: DataFrame | None = None
+) -> DataFrame:
     """Overwrite or create surveys from ``fresh``, staged survey values with one row per form key.
 
     Rows with a ``new_id`` become surveys. The others overwrite every survey that holds their key,
     nulls included. ``outcome`` says whether a survey was kept, updated or created.
     """
     overwrites = stage_if_large(fresh.where(F.isnull("new_id")).drop("new_id"))
-    kept = lookup_join(surveys, overwrites.select(SURVEY_KEY), SURVEY_KEY, "left_anti")
+    keys = overwrites.select(SURVEY_KEY)
+    kept = lookup_join(surveys, keys, SURVEY_KEY, "left_anti", origin=origin)
     identities = surveys.select("id", "source_id", SURVEY_KEY)
-    updated = lookup_join(identities, overwrites, SURVEY_KEY, "inner")
+    updated = lookup_join(identities, overwrites, SURVEY_KEY, "inner", origin=origin)
     created = fresh.where(F.isnotnull("new_id")).withColumnRenamed("new_id", "id")
     return (
         kept.withColumn("outcome", F.lit("kept"))
@@ -89,7 +95,9 @@ def upsert_surveys(surveys: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def fill_types(surveys: DataFrame, observations: DataFrame) -> DataFrame:
+def fill_types(
+    surveys: DataFrame, observations: DataFrame, origin: DataFrame | None = None
+) -> DataFrame:
     """Give untyped surveys the type that their first observation, by ``turn``, implies.
 
     ``decided_by`` is that observation's turn, and null where nothing was decided.
@@ -102,7 +110,7 @@ def fill_types(surveys: DataFrame, observations: DataFrame) -> DataFrame:
         "type_eps": F.coalesce("type_eps", "_implied"),
         "decided_by": F.when(F.isnull("type_eps"), F.col("decided_by")),
     }
-    decided = lookup_join(surveys, by_survey_key(first), SURVEY_KEY)
+    decided = lookup_join(surveys, by_survey_key(first), SURVEY_KEY, origin=origin)
     return decided.withColumns(columns).drop("_implied")
 
 

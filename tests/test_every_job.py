@@ -93,6 +93,16 @@ def test_no_hot_keys_are_sought_among_unique_ones(spark, sample, as_if_huge, mon
     assert not JOBS["merge_landing_changes"](spark, sample).isEmpty()
 
 
+def test_hot_keys_are_sought_once_per_table_and_never_through_a_join(
+    spark, sample, as_if_huge, monkeypatch
+):
+    sought = {}
+    monkeypatch.setattr(joins, "_fetch_once", lambda plan: sought.setdefault(plan, {}))
+    JOBS["apply_changes_surveys"](spark, sample)
+    plans = [plan_of(plan.rows) for plan in sought]
+    assert sum("stored_surveys" in plan for plan in plans) == 1 and "Join" not in "".join(plans)
+
+
 def test_the_command_line_passes_typed_options_and_saves_the_result(
     spark, sample, tmp_path, capsys
 ):
