@@ -1,4 +1,4 @@
-"""Clear the curated tables of broken, piled-up, doubled and outdated rows.
+"""Clear the curated tables of broken, piled-up, doubled and outdated rows, and of small files.
 
 Each job publishes what remains, sets aside what it takes out, and changes nothing a second time.
 """
@@ -17,7 +17,8 @@ from dawnchorus.operators.surveys import SURVEY_KEY
 from dawnchorus.plans.audits.duplicates import doubled_visits
 from dawnchorus.plans.audits.integrity import OBSERVATION_LENGTHS, SURVEY_LENGTHS, SURVEY_TYPES
 from dawnchorus.sources.releases import Release
-from dawnchorus.sources.schemas import OBSERVATION_VALUES, OBSERVATIONS, SURVEYS
+from dawnchorus.sources.rewrites import StoredTable
+from dawnchorus.sources.schemas import OBSERVATION_VALUES, OBSERVATIONS, ROW_ORDER, SURVEYS
 from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs, read_curated, read_tables
 
@@ -149,6 +150,24 @@ def retire_duplicate_surveys(
     return written.select("id", "id_releve", "old_releve", *OBSERVATION_VALUES)
 
 
+def compact_curated_tables(
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+) -> DataFrame:
+    """Write both curated tables anew in even, sorted files, and count their rows per source.
+
+    Each incremental run adds small files and keeps older ones, also those of its input. After this
+    job the tables are quick to scan again and depend on no earlier file.
+    """
+    with Release(spark, output_dir) as release:
+        tables = {name: StoredTable(release, input_dir, name, reuse=False) for name in ROW_ORDER}
+        writes = {name: release.start(each.publish, each.rows, []) for name, each in tables.items()}
+    surveys, rows = (
+        write.result().groupBy(F.lit(name).alias("table_name"), "source_bdd").count()
+        for name, write in writes.items()
+    )
+    return surveys.union(rows).withColumnRenamed("count", "stored_rows")
+
+
 def recode_species(
     spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:

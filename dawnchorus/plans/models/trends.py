@@ -135,7 +135,7 @@ class LogLinearTrend(Model):
 
 
 def species_trend_status(spark: SparkSession, input_dir: Inputs) -> DataFrame:
-    """Each species' yearly factor of change over all years, its 95% interval, and a verdict.
+    """Each species' yearly factor of change over all years, its 95% interval, and its status.
 
     Only squares surveyed in two years or more count. The interval widens if squares disagree more
     than chance explains. A species is ``stable`` if all of the interval lies within 5% of no

@@ -128,6 +128,40 @@ def test_an_old_edit_delivered_again_does_not_replace_a_newer_one(spark, tmp_pat
     assert_same_rows(JOBS["land_files"](spark, f"{tmp_path}/all"), [new])
 
 
+def test_protocol_coverage_counts_pairs_by_portal_prefix(run):
+    days = {"k": "2021-01-02", "empty": "2022-03-04", "old": "2021-01-01"}
+    covered = run(
+        "protocol_coverage",
+        forms_json=[form(n, key, date_start=day) for n, (key, day) in enumerate(days.items())],
+        observations_json=[
+            observation(1, "k", id_universal="7_1", protocol=None),
+            observation(2, "k", site="vn09", id_universal="7_2"),
+            observation(3, "old", id_universal="7_3"),
+        ],
+        portals=[{"name_source": "vn01"}] * 2,
+    )
+    links = [[f"https://portal.example/obs?uid=7_{n}"] for n in (1, 2)]
+    expected = table(
+        " ".join(covered.columns),
+        ("7", 1, 2, date(2021, 1, 2), date(2021, 1, 2), 1, 1, *links),
+        (None, 1, 0, date(2022, 3, 4), date(2022, 3, 4), 0, 0, None, None),
+    )
+    assert_same_rows(covered, expected)
+
+
+def test_abundance_takes_each_points_best_count_and_states_zeros(run):
+    visits = [(1, 2020), (1, 2020), (2, 2020), (3, 2020), (1, 2021)]
+    surveys = [(n, 9, point, date(year, 5, 1)) for n, (point, year) in enumerate(visits)]
+    counts = [(0, "A", 2), (0, "A", 3), (1, "A", 4), (2, "A", 1), (3, "A", 0), (4, None, 7)]
+    abundance = run(
+        "annual_abundance",
+        stored_surveys=table("id carre_numnat point_num survey_date", *surveys),
+        stored_observations=table("id_releve codesp_euring nombre", *counts),
+    )
+    columns = "survey_year abundance points points_present"
+    assert_same_rows(abundance, table(columns, (2020, 6, 3, 2), (2021, 0, 1, 0)))
+
+
 def test_drift_sees_a_species_change_to_or_from_null(run):
     landed = [observation(n, "k", species) for n, species in enumerate([5, None, None, 5, 5])]
     stored = [(0, None), (1, 7), (2, None), (3, 5), (4, 5), (4, None)]

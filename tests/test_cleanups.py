@@ -6,7 +6,7 @@ import pytest
 
 from dawnchorus.plans.maintenance import cleanups
 from dawnchorus.sources.releases import InvalidRows
-from dawnchorus.sources.tables import read_table
+from dawnchorus.sources.tables import read_curated, read_table
 from tests.support import assert_same_rows, observation, table, write_tables
 
 
@@ -93,3 +93,10 @@ def test_recoding_never_blanks_a_code(spark, tmp_path):
     folder = write_tables(tmp_path, stored_observations=rows, species_codes=crosswalk)
     expected = table("vn_is_species old_code codesp_euring outcome", *cases)
     assert_same_rows(cleanups.recode_species(spark, folder), expected)
+
+
+def test_compacting_changes_no_row_and_leaves_no_tie_to_older_files(spark, awkward, tmp_path):
+    cleanups.compact_curated_tables(spark, awkward, str(tmp_path))
+    for before, after in zip(read_curated(spark, awkward), read_curated(spark, str(tmp_path))):
+        assert_same_rows(after, before)
+        assert all(tmp_path.name in file for file in after.inputFiles())

@@ -11,8 +11,9 @@ from dawnchorus.sources import storage
 from dawnchorus.sources.releases import current_manifest
 from dawnchorus.streaming import activity, early, maintenance, totals, triage
 from dawnchorus.streaming.feed import stream_changes
+from tests import support
 from tests.replay import Replay
-from tests.support import assert_same_rows, query, write_table
+from tests.support import assert_same_rows, observation, query, write_table
 
 MONITORS = [
     triage.stream_triage_changes,
@@ -96,3 +97,13 @@ def test_a_running_stream_publishes_after_each_batch(spark, awkward, tmp_path):
     assert current_manifest(spark, output).number == 2
     expected = query(awkward, sql_for(activity.stream_portal_activity))
     assert_same_rows(activity.read_portal_activity(spark, output), expected)
+
+
+def test_a_backlog_is_cut_into_batches_that_write_only_their_own_groups(spark, awkward, tmp_path):
+    for event in support.feed(*[("I", observation(1, "k", site=site)) for site in "ab"]):
+        write_table(tmp_path / "feed" / f"{event['seq']}.parquet", "landing_changes", [event])
+    output, options = f"{tmp_path}/out", {"feed_dir": f"{tmp_path}/feed", "files_per_batch": 1}
+    assert activity.stream_portal_activity(spark, awkward, output, **options).count() == 2
+    parts = current_manifest(spark, output).locations(output, "portal_activity")
+    assert [spark.read.parquet(part).count() for part in parts] == [1, 1]
+    assert "RocksDB" in (tmp_path / "out/progress/portal_activity/offsets/0").read_text()
