@@ -25,10 +25,13 @@ from dawnchorus.llm.corpus import as_files, keep_rows, settle, settle_result
 from dawnchorus.llm.shingle_sets import shingle_sets
 from dawnchorus.operators.components import connected_components, label_clusters
 from dawnchorus.operators.joins import lookup_join
+from dawnchorus.operators.sizing import shuffle_partitions
 
-# A block holds about this many sets, or fewer if together they would exceed this many n-grams.
+# A full block holds about this many sets, or fewer if together they would exceed this many n-grams.
+# Where full blocks would leave tasks idle they shrink, down to the given share.
 BLOCK_SETS = 1_000
 _BLOCK_GRAMS = 500_000
+_SMALLEST_BLOCK_SHARE = 1 / 16
 _FRAGMENT_WIDTH = 2_048
 _PIVOT_PASSES = 4
 
@@ -114,7 +117,9 @@ def _open_blocks(circles: DataFrame, links: DataFrame) -> DataFrame:
 
     load = F.sum(F.greatest("size", F.lit(_BLOCK_GRAMS // BLOCK_SETS))).alias("load")
     loads = settle(members.groupBy("circle", "component").agg(load))
-    is_crowd = F.col("load") > _BLOCK_GRAMS
+    per_task = (loads.agg(F.sum("load")).first()[0] or 0) / shuffle_partitions(loads.sparkSession)
+    block_load = min(max(per_task, _SMALLEST_BLOCK_SHARE * _BLOCK_GRAMS), _BLOCK_GRAMS)
+    is_crowd = F.col("load") > block_load
     pools = loads.groupBy("circle").agg(
         F.sum(F.when(~is_crowd, F.col("load"))).alias("pool_load"),
         F.max(F.struct("load", "component"))["component"].alias("largest"),
@@ -122,7 +127,7 @@ def _open_blocks(circles: DataFrame, links: DataFrame) -> DataFrame:
     )
     members = lookup_join(members, pools.where("components > 1"), "circle", "inner")
     members = lookup_join(members, loads.where(is_crowd), ["circle", "component"])
-    parts = F.ceil(F.coalesce("load", "pool_load") / _BLOCK_GRAMS)
+    parts = F.ceil(F.coalesce("load", "pool_load") / block_load)
     block = F.struct(
         (is_crowd & (F.col("component") == F.col("largest"))).eqNullSafe(True).alias("is_main"),
         F.when(is_crowd, F.col("component")).alias("crowd"),
