@@ -42,9 +42,9 @@ def spare_name(rows: DataFrame, name: str) -> str:
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each ``doc_id`` and ``text_key`` that ``kept`` lists."""
     key = spare_name(docs, "row_key")
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    keyed = docs.withColumn(key, F.struct(doc_id, F.xxhash64("text").alias("text_key")))
-    wanted = kept.select(F.struct(doc_id, "text_key").alias(key))
+    doc_id = F.col("doc_id").cast("bigint")
+    keyed = docs.withColumn(key, F.concat_ws(" ", F.xxhash64("text"), doc_id))
+    wanted = kept.select(F.concat_ws(" ", "text_key", doc_id).alias(key))
     return keyed.dropDuplicates([key]).join(wanted.distinct(), key).drop(key)
 
 
