@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,14 +18,15 @@ from dawnchorus.llm.words import bounds_of
 _BYTES_PER_TOKEN = 4
 
 
-def _place(lengths: np.ndarray, capacity: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bin and the offset in it for each length."""
-    bins = fewest_bins(lengths.tolist(), capacity, steps)
+def _place(pieces: pa.Table, capacity: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bin and the offset in it for each piece."""
+    bins = fewest_bins(pieces["length"].to_pylist(), capacity, steps)
     slots, counts = np.concatenate(bins), np.array([len(filled) for filled in bins])
     numbers, before = np.repeat(np.arange(len(bins)), counts), bounds_of(slots)
     offsets = before[:-1] - before[bounds_of(counts)[numbers]]
-    slot_of = np.empty(len(lengths), np.int64)
-    slot_of[np.argsort(lengths, kind="stable")] = np.argsort(slots, kind="stable")
+    order = [(name, "ascending") for name in ("length", "doc_id", "piece")]
+    slot_of = np.empty(len(pieces), np.int64)
+    slot_of[pc.sort_indices(pieces, order).to_numpy()] = np.argsort(slots, kind="stable")
     return numbers[slot_of], offsets[slot_of]
 
 
@@ -54,10 +56,9 @@ def pack_documents(
     pieces = pieces.select("doc_id", "piece", "start", "length", content)
 
     def pack(key: tuple, batch: pa.Table) -> pa.Table:
-        batch = batch.sort_by([("doc_id", "ascending"), ("piece", "ascending")]).drop("batch")
-        bins, offsets = _place(batch["length"].to_numpy(), capacity, steps_per_piece * len(batch))
+        bins, offsets = _place(batch, capacity, steps_per_piece * len(batch))
         batch = batch.append_column("sequence_id", pa.array(bins * batches + key[0].as_py()))
-        return batch.append_column("offset", pa.array(offsets))
+        return batch.append_column("offset", pa.array(offsets)).drop_columns("batch")
 
     # Rows may be copies, which no hash can part, so they are dealt by their place in the files.
     number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(batches))

@@ -32,6 +32,8 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held, room = [], CHUNK_BYTES
     if held:
         yield pa.concat_batches(held)
+    # The worker outlives its task, and would otherwise hold on to the memory.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
