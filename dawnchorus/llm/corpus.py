@@ -9,11 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dawnchorus.llm.words import CHUNK_BYTES
 from dawnchorus.sources.scratch import scratch_folder, scratch_scope, write_parquet
 from dawnchorus.sources.storage import is_plain_scan
 
 WORD = r"[^\x20\x09-\x0D]+"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -48,6 +50,16 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return keyed.dropDuplicates([key]).join(wanted.distinct(), key).drop(key)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python about a chunk at a time, unless the session says otherwise.
+
+    A batch is held several times over, outside the heap and in the worker. The setting stays, since
+    results are computed later.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+
+
 def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to the shared folder and free the shuffle files that it took to make them."""
     conf = rows.sparkSession.conf

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dawnchorus.llm.corpus import use_small_batches
 from dawnchorus.llm.words import chunks, run_bounds
 from dawnchorus.operators.sizing import shuffle_partitions
 
@@ -157,6 +158,7 @@ def consult(
     ``conclude(number, notes, blocks of replies)`` gives the chunk's rows of the result; the
     number is unique and below 2^44.
     """
+    use_small_batches(texts.sparkSession)
     buckets = _buckets_for(texts)
     first, *later = buckets.places
 

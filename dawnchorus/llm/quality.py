@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dawnchorus.llm.corpus import as_files
+from dawnchorus.llm.corpus import as_files, use_small_batches
 from dawnchorus.llm.label_model import LABELLERS, Labeller, LabelModel, cast_votes, fit_label_model
 from dawnchorus.llm.text_signals import FEATURE_BITS, Signals
 from dawnchorus.llm.words import bounds_of, chunks
@@ -148,6 +148,7 @@ def fit_quality_model(
     of id and text. A repeated row votes each time but is sampled once. Null and blank texts take
     no part, ids may be null, and a model of an empty table keeps every text that has words.
     """
+    use_small_batches(docs.sparkSession)
     docs = as_files(docs.select("doc_id", "text"))
     votes, documents, words = _count_votes(docs, labellers)
     label_model = fit_label_model(votes, documents)

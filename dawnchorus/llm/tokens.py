@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from dawnchorus.llm.corpus import use_small_batches
 from dawnchorus.llm.words import bounds_of, chunks, places_in, split_words
 
 # Each worker remembers the ids of this many words; further ones are encoded whenever they occur.
@@ -99,6 +100,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, limit: int)
     rest. ``ids`` holds them as little-endian unsigned 32-bit numbers. Rows with null or repeated
     ids are documents like any other. The tokenizer file need only exist where the job starts.
     """
+    use_small_batches(docs.sparkSession)
     definition = Path(tokenizer_path).read_text("utf-8")
     # A worker keeps a broadcast value between tasks, and with it the words it has encoded.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
