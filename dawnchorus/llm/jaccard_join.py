@@ -10,15 +10,18 @@ about one comparison per member:
 2. Each set is compared with its best pivot, by a join on the fragments.
 3. Circles that still hold unconnected sets are cut into blocks, and the blocks compared in full,
    fragment by fragment. So no link is lost, and the pairs of a crowd are never listed.
+
+On request a fourth step counts every document's links, again without listing them.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dawnchorus.llm.corpus import as_files, keep_rows, settle, settle_result
@@ -34,6 +37,7 @@ _BLOCK_GRAMS = 500_000
 _SMALLEST_BLOCK_SHARE = 1 / 16
 _FRAGMENT_WIDTH = 2_048
 _PIVOT_PASSES = 4
+_ROUNDING_MARGIN = 1e-9
 
 
 def _reaches(threshold: Fraction, overlap, both_sizes):
@@ -102,6 +106,11 @@ def _links_to_pivots(circles: DataFrame, sets: DataFrame, threshold: Fraction) -
     return reduce(DataFrame.union, found)
 
 
+def _load() -> Column:
+    """The n-grams of a group of sets, small sets counting as their share of a full block."""
+    return F.sum(F.greatest("size", F.lit(_BLOCK_GRAMS // BLOCK_SETS))).alias("load")
+
+
 def _open_blocks(circles: DataFrame, links: DataFrame) -> DataFrame:
     """The members of circles that are not yet connected, each with its ``block``.
 
@@ -115,8 +124,7 @@ def _open_blocks(circles: DataFrame, links: DataFrame) -> DataFrame:
     members = circles.groupBy("circle", "component", "node", "size")
     members = settle(members.agg(F.max("reach").alias("reach")))
 
-    load = F.sum(F.greatest("size", F.lit(_BLOCK_GRAMS // BLOCK_SETS))).alias("load")
-    loads = settle(members.groupBy("circle", "component").agg(load))
+    loads = settle(members.groupBy("circle", "component").agg(_load()))
     per_task = (loads.agg(F.sum("load")).first()[0] or 0) / shuffle_partitions(loads.sparkSession)
     block_load = min(max(per_task, _SMALLEST_BLOCK_SHARE * _BLOCK_GRAMS), _BLOCK_GRAMS)
     is_crowd = F.col("load") > block_load
@@ -186,22 +194,87 @@ def _compare_cell(threshold: Fraction, cell: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(links, schema)
 
 
-def _links_in_blocks(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _count_cell(threshold: Fraction, cell: pa.Table) -> pa.Table:
+    """For each set of two blocks, how many documents of the other block it links to."""
+    nodes, sizes, members = (cell[name].to_numpy() for name in ("node", "size", "members"))
+    left, right = cell["is_left"].to_numpy(), cell["is_right"].to_numpy()
+    overlaps = _overlaps(cell["grams"].combine_chunks(), left, right)
+    linked = _reaches(threshold, overlaps, sizes[left, None] + sizes[right])
+    linked &= nodes[left, None] != nodes[right]
+    counts = np.zeros(len(cell), np.int64)
+    counts[left], counts[right] = linked @ members[right], members[left] @ linked
+    return pa.table({"node": nodes, "n_links": counts}).filter(counts > 0)
+
+
+def _compare_blocks(
+    members: DataFrame, sets: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Run ``compare`` on the sets of each pair of blocks that ``_cells`` names."""
     grams = sets.where("digest IS NOT NULL").select("node", F.flatten("segments").alias("grams"))
     seats = lookup_join(members, settle(_cells(members)), ["circle", "block"], "inner")
     seats = seats.withColumns({f"is_{s}": F.col("block") == F.col(s) for s in ("left", "right")})
     cells = seats.join(grams, "node").groupBy("circle", "left", "right")
+    return settle(cells.applyInArrow(lambda cell: compare(cell), schema))
+
+
+def _links_in_blocks(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     schema = "pivot bigint, node bigint, jaccard double"
-    return settle(cells.applyInArrow(lambda cell: _compare_cell(threshold, cell), schema))
+    return _compare_blocks(members, sets, partial(_compare_cell, threshold), schema)
+
+
+def _cores(links: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each linked ``node`` with its component as ``circle``, and ``is_main`` if it is in the core.
+
+    The core is one pivot and the sets within half the allowed distance of it. Jaccard distance is
+    a metric, so all of these link to each other.
+    """
+    ends = links.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
+    components = connected_components(links.drop("jaccard")).toDF("node", "circle")
+    nodes = ends.join(components, "node", "left").withColumn("circle", F.coalesce("circle", "node"))
+    nodes = settle(nodes)
+    close = links.where(F.col("jaccard") > float(1 + threshold) / 2 + _ROUNDING_MARGIN)
+    followed = close.groupBy(F.col("pivot").alias("node")).count().join(nodes, "node")
+    hubs = followed.groupBy("circle").agg(F.max_by("node", "count").alias("pivot"))
+    hubs = settle(hubs.select("pivot"))
+    core = lookup_join(close, hubs, "pivot", "left_semi").select("node").union(hubs).distinct()
+    return nodes.join(core.withColumn("is_main", F.lit(True)), "node", "left").fillna(False)
+
+
+def _link_counts(
+    sets: DataFrame, distinct: DataFrame, links: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Per distinct ``node``, the ``n_links`` of a document that has this set.
+
+    Links never leave a component, and those inside its core need no comparison.
+    """
+    weighed = distinct.select("node", "members").join(sets.select("node", "size"), "node")
+    nodes = settle(_cores(links, threshold).join(weighed, "node"))
+    sides = nodes.groupBy("circle", "is_main").agg(_load(), F.sum("members").alias("together"))
+    block = F.struct(
+        "is_main",
+        F.when(F.col("is_main"), F.col("circle")).alias("crowd"),
+        F.pmod(F.xxhash64("node"), F.ceil(F.col("load") / _BLOCK_GRAMS)).alias("part"),
+    )
+    reach = F.expr(f"size * {threshold.denominator} DIV {threshold.numerator}")
+    seated = lookup_join(nodes, sides, ["circle", "is_main"])
+    seated = settle(seated.withColumns({"block": block, "reach": reach}))
+    count = partial(_count_cell, threshold)
+    compared = _compare_blocks(seated, sets, count, "node bigint, n_links bigint")
+    in_core = seated.where("is_main").selectExpr("node", "together - members")
+    counts = compared.union(in_core).union(distinct.selectExpr("node", "members - 1"))
+    return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
+def _settings(shingle_words: int, threshold: float, fragments: int) -> tuple[int, Fraction, int]:
+    if not 0 < threshold <= 1 or min(shingle_words, fragments) < 1:
+        raise ValueError("The threshold must lie in (0, 1], and the counts must be positive")
+    return shingle_words, Fraction(threshold).limit_denominator(1_000_000), fragments
 
 
 def _join(
-    docs: DataFrame, shingle_words: int, least: float, fragments: int
+    docs: DataFrame, shingle_words: int, threshold: Fraction, fragments: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The set of each row, the distinct ones that could link, and the links between those."""
-    if not 0 < least <= 1 or min(shingle_words, fragments) < 1:
-        raise ValueError("The threshold must lie in (0, 1], and the counts must be positive")
-    threshold = Fraction(least).limit_denominator(1_000_000)
     sets = shingle_sets(docs, shingle_words, threshold, fragments)
     distinct = sets.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("node").alias("node"),
@@ -225,23 +298,32 @@ def _links(docs: DataFrame, *settings) -> DataFrame:
     return links.select("doc_id", "other_id", "jaccard").union(copies)
 
 
-def _groups(docs: DataFrame, *settings) -> DataFrame:
-    sets, distinct, links = _join(docs, *settings)
-    clusters = label_clusters(distinct, links.drop("jaccard")).drop("node")
+def _groups(
+    docs: DataFrame, shingle_words: int, threshold: Fraction, fragments: int, count_links: bool
+) -> DataFrame:
+    sets, distinct, links = _join(docs, shingle_words, threshold, fragments)
+    clusters = label_clusters(distinct, links.drop("jaccard"))
+    if count_links:
+        clusters = clusters.join(_link_counts(sets, distinct, links, threshold), "node")
     rows = sets.select("doc_id", "text_key", "size", "digest")
-    grouped = lookup_join(rows.where("digest IS NOT NULL"), clusters, "digest")
+    grouped = lookup_join(rows.where("digest IS NOT NULL"), clusters.drop("node"), "digest")
     alone = rows.where("digest IS NULL").selectExpr("*", "doc_id cluster_id", "1 cluster_size")
-    return grouped.unionByName(alone).selectExpr(
+    return grouped.unionByName(alone, allowMissingColumns=True).selectExpr(
         "doc_id",
         "size AS n_shingles",
         "cluster_id AS component_id",
         "cluster_size AS component_size",
+        *(["zeroifnull(n_links) AS n_links"] if count_links else []),
         "text_key",
     )
 
 
 def similar_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, fragments: int = 8
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    fragments: int = 8,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size``, ``text_key``.
 
@@ -251,8 +333,13 @@ def similar_groups(
     to. Null and blank texts link to nothing. Rows with null or repeated ids take part by their own
     texts; a component without any id has a null ``component_id``. Other columns are ignored, and
     an empty table gives an empty table.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links to. Equal
+    sets and the close copies of one original are counted without comparing them; every other set
+    is compared with its whole component, block by block.
     """
-    return settle_result(docs.sparkSession, _groups, docs, shingle_words, threshold, fragments)
+    settings = _settings(shingle_words, threshold, fragments)
+    return settle_result(docs.sparkSession, _groups, docs, *settings, count_links)
 
 
 def similar_pairs(
@@ -263,7 +350,8 @@ def similar_pairs(
     They show why two documents are in one group. Equal sets are linked to the smallest id among
     them, which stands for them in all other links.
     """
-    return settle_result(docs.sparkSession, _links, docs, shingle_words, threshold, fragments)
+    settings = _settings(shingle_words, threshold, fragments)
+    return settle_result(docs.sparkSession, _links, docs, *settings)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:

@@ -20,16 +20,20 @@ from tests.llm.support import (
 from tests.support import assert_same_rows
 
 
-def brute_force(rows: list[tuple], length: int, threshold: str) -> list[dict]:
+def brute_force(
+    rows: list[tuple], length: int, threshold: str, count_links: bool = False
+) -> list[dict]:
     sets = [
         {tuple(own[n : n + length]) for n in range(max(len(own) - length + 1, bool(own)))}
         for own in (words_of(folded(text)) for _, text in rows)
     ]
     groups, (top, bottom) = list(range(len(rows))), Fraction(threshold).as_integer_ratio()
+    links = Counter()
     for (a, x), (b, y) in combinations(enumerate(sets), 2):
         shared = len(x & y)
         if shared and shared * bottom >= (len(x) + len(y) - shared) * top:
             groups = [groups[a] if group == groups[b] else group for group in groups]
+            links.update((a, b))
     sizes, first_ids = Counter(groups), {}
     for (doc_id, _), group in zip(rows, groups):
         if doc_id is not None:
@@ -40,8 +44,9 @@ def brute_force(rows: list[tuple], length: int, threshold: str) -> list[dict]:
             "n_shingles": len(own),
             "component_id": first_ids.get(group),
             "component_size": sizes[group],
+            **({"n_links": links[row]} if count_links else {}),
         }
-        for (doc_id, _), own, group in zip(rows, sets, groups)
+        for row, ((doc_id, _), own, group) in enumerate(zip(rows, sets, groups))
     ]
 
 
@@ -78,6 +83,21 @@ def test_no_link_is_lost(spark, many_chunks, monkeypatch, length, threshold, blo
     assert_same_rows(groups, brute_force(rows, length, threshold))
 
 
+def test_every_link_is_counted_once_inside_a_core_and_around_it(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
+    draw = random.Random(7)
+    original = prose(draw, 200)
+    crowd = [" ".join(edited(draw, original, n % 5)) for n in range(100)]
+    rows = families(draw) + list(enumerate(crowd, 1_000))
+    groups = jaccard_join.similar_groups(corpus(spark, rows), count_links=True)
+    assert_same_rows(groups, brute_force(rows, 5, "0.8", count_links=True))
+
+
+def test_an_empty_table_has_no_links_to_count(spark):
+    groups = jaccard_join.similar_groups(corpus(spark, []), count_links=True)
+    assert "n_links" in groups.columns and groups.isEmpty()
+
+
 def test_the_report_equals_a_comparison_of_all_pairs(spark, sample):
     rows = [tuple(row.values()) for row in query(sample, "SELECT doc_id, text FROM documents")]
     assert_same_rows(queries.near_copies(spark, sample), brute_force(rows, 4, "0.85"))
