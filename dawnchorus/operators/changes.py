@@ -30,13 +30,7 @@ def each_once(changes: DataFrame) -> DataFrame:
     return spread(changes).dropDuplicates(["seq"])
 
 
-def triage(changes: DataFrame, kind: str) -> DataFrame:
-    """The events of one kind, each once and parsed, with their ``route``.
-
-    Forms outside the survey protocols and observations without a form are ignored. Of the rest,
-    inserts and updates with ``faults`` are rejected; a delete never is.
-    """
-    events = each_once(of_kind(changes, kind))
+def _routed(events: DataFrame, kind: str) -> DataFrame:
     if kind == FORM:
         parsed, relevant = parse_forms(events), fits("protocol_name", SURVEY_PROTOCOLS)
     else:
@@ -44,3 +38,28 @@ def triage(changes: DataFrame, kind: str) -> DataFrame:
         parsed, relevant = parse_observations(keyed), F.isnotnull("form_key")
     verdict = F.when(is_delete() | is_valid(), ACCEPTED).otherwise(REJECTED)
     return parsed.withColumn("route", F.when(relevant, verdict).otherwise(IGNORED))
+
+
+def triage(changes: DataFrame, kind: str) -> DataFrame:
+    """The events of one kind, each once and parsed, with their ``route``.
+
+    Forms outside the survey protocols and observations without a form are ignored. Of the rest,
+    inserts and updates with ``faults`` are rejected; a delete never is.
+    """
+    return _routed(each_once(of_kind(changes, kind)), kind)
+
+
+def triage_both(changes: DataFrame) -> DataFrame:
+    """The events of both kinds with the ``form_key``, ``faults`` and ``route`` of ``triage``.
+
+    The feed is read once, and a stream keeps one state. Each kind's parser sees null in place of
+    the other's payloads.
+    """
+    events = each_once(changes.where(F.col("kind").isin(*KINDS)))
+    events = events.withColumnRenamed("item", "payload")
+    for kind in KINDS:
+        own = events.withColumn("item", F.when(F.col("kind") == kind, F.col("payload")))
+        verdict = F.when(F.col("kind") == kind, F.struct("form_key", "faults", "route"))
+        events = _routed(own, kind).select(*events.columns, verdict.alias(kind))
+    judged = events.withColumns({"item": F.col("payload"), "verdict": F.coalesce(*KINDS)})
+    return judged.select(*changes.columns, "verdict.*")

@@ -30,6 +30,29 @@ _EVENT = {
 _FIRST_FORMS = {"form_key": "string", "form_seq": "bigint", "form_ts": "timestamp_ntz"}
 
 
+class _LandedKeys:
+    """The form keys that have been seen in the landing table since the stream started."""
+
+    def __init__(self, spark: SparkSession, inputs: Inputs):
+        self._spark, self._inputs = spark, inputs
+        self._folder, self._files = scratch_folder(spark), None
+
+    def _known(self) -> DataFrame:
+        return self._spark.read.schema("form_key string").parquet(self._folder)
+
+    def current(self) -> DataFrame:
+        """The keys so far. Forms are parsed again only if the table has other files than before."""
+        forms = read_table(self._spark, self._inputs, "forms_json")
+        files = set(forms.inputFiles())
+        if files != self._files:
+            keys = form_values(forms, "form_key").select("form_key").dropna()
+            if self._files is not None:
+                keys = unique_join(keys.distinct(), self._known(), "form_key", "left_anti")
+            keys.write.mode("append").parquet(self._folder)
+            self._files = files
+        return self._known()
+
+
 def _of_unlanded_keys(changes: DataFrame, landed_keys: DataFrame) -> DataFrame:
     """The inserts and updates of either kind whose form key had not landed."""
     upserts = changes.where(~is_delete())
@@ -62,15 +85,18 @@ def read_early_observations(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_early_observations(
-    changes: DataFrame, landed_forms: DataFrame, output_dir: str, every: str | None = None
+    changes: DataFrame, inputs: Inputs, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Add to ``early_events`` and ``first_forms`` together after each batch."""
-    landed_keys = stage(form_values(landed_forms, "form_key").select("form_key"))
+    """Add to ``early_events`` and ``first_forms`` together after each batch.
+
+    Forms that land in ``inputs`` while the stream runs count from the next batch on.
+    """
+    landed_keys = _LandedKeys(changes.sparkSession, inputs)
 
     def publish(arrived: DataFrame, _batch: int) -> None:
         spark = arrived.sparkSession
         with scratch_scope(spark), Release(spark, output_dir) as release:
-            events = _of_unlanded_keys(arrived, landed_keys)
+            events = _of_unlanded_keys(arrived, landed_keys.current())
             forms = of_kind(events, FORM).select("form_key", "seq", "landed_ts").toDF(*_FIRST_FORMS)
             release.start(release.append, "first_forms", _first_forms(forms))
             known = read_published(spark, output_dir, "first_forms", _FIRST_FORMS)
@@ -94,6 +120,5 @@ def stream_early_observations(
     """Observation events that came before their form, and how long they waited if it followed."""
     output_dir = output_dir or scratch_folder(spark)
     changes = stream_changes(spark, input_dir, feed_dir, files_per_batch)
-    forms = read_table(spark, input_dir, "forms_json")
-    start_early_observations(changes, forms, output_dir, every).awaitTermination()
+    start_early_observations(changes, input_dir, output_dir, every).awaitTermination()
     return read_early_observations(spark, output_dir).drop("landed_ts")

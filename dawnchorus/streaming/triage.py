@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dawnchorus.operators.changes import KINDS, REJECTED, triage
+from dawnchorus.operators.changes import REJECTED, triage_both
 from dawnchorus.operators.payloads import FAULT_TYPE
 from dawnchorus.sources.schemas import CHANGES, ddl
 from dawnchorus.sources.scratch import scratch_folder
@@ -17,8 +17,7 @@ _TRIAGED = {**CHANGES, "form_key": "string", "faults": f"array<{FAULT_TYPE}>", "
 def start_triage(changes: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Append each event once to the folder of its route, rejected ones with their ``faults``."""
     reasons = F.when(F.col("route") == REJECTED, F.col("faults"))
-    forms, observations = (triage(changes, kind).select(*_TRIAGED) for kind in KINDS)
-    routed = forms.union(observations).withColumn("faults", reasons)
+    routed = triage_both(changes).select(*_TRIAGED).withColumn("faults", reasons)
     writer = routed.writeStream.format("parquet").partitionBy("route")
     writer = writer.option("path", f"{output_dir}/triaged")
     return start(changes.sparkSession, writer, output_dir, "triage", every)

@@ -13,7 +13,7 @@ from dawnchorus.streaming import activity, early, maintenance, totals, triage
 from dawnchorus.streaming.feed import stream_changes
 from tests import support
 from tests.replay import Replay
-from tests.support import assert_same_rows, observation, query, write_table
+from tests.support import assert_same_rows, form, observation, query, table, write_table
 
 MONITORS = [
     triage.stream_triage_changes,
@@ -67,6 +67,26 @@ def test_rejected_events_keep_their_payload_and_reasons_in_their_own_folder(
     events = triage.read_triaged(spark, str(tmp_path))
     assert all(bool(event.faults) == (event.route == "rejected") for event in events.collect())
     assert_same_rows(events, query(awkward, "SELECT DISTINCT * FROM landing_changes"))
+    assert [state.name for state in (tmp_path / "progress/triage/state").iterdir()] == ["0"]
+
+
+def test_a_form_that_lands_while_the_stream_runs_ends_the_wait(spark, tmp_path):
+    landing, feed, output = tmp_path / "landing", tmp_path / "feed", str(tmp_path / "out")
+    events = support.feed(*[("I", observation(n, key)) for n, key in enumerate("ababc")])
+    write_table(landing / "forms_json.parquet" / "0.parquet", "forms_json", [form(1, "a")])
+    write_table(feed / "0.parquet", "landing_changes", events[:2])
+    write_table(tmp_path / "1.parquet", "landing_changes", events[2:])
+    changes = stream_changes(spark, str(landing), str(feed))
+    running = early.start_early_observations(changes, str(landing), output, every="1 second")
+    try:
+        running.processAllAvailable()
+        write_table(landing / "forms_json.parquet" / "1.parquet", "forms_json", [form(2, "b")])
+        (tmp_path / "1.parquet").rename(feed / "1.parquet")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    found = early.read_early_observations(spark, output)
+    assert_same_rows(found, table("id form_key", (1, "b"), (4, "c")))
 
 
 def test_maintenance_resumes_after_a_crash_between_publishing_and_saving_progress(
