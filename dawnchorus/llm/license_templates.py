@@ -11,6 +11,7 @@ _NAMES = {
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0"],
@@ -27,6 +28,25 @@ _NAMES = {
     "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
 }
 
+# How the header of each GNU license names it, and its version.
+_GNU = {
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+    "AGPL-3.0": ("Affero General", "3"),
+}
+
+# The grant and the two conditions that the BSD licenses share.
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: 1. Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
+)
+
 # The standard headers that these licenses ask to be put into files.
 _HEADERS = [
     (
@@ -53,14 +73,21 @@ _HEADERS = [
         "permission notice appear in all copies.",
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSD-2-Clause", _BSD),
+    (
+        "BSD-3-Clause",
+        f"{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may "
+        "be used to endorse or promote products derived from this software without specific prior "
+        "written permission.",
+    ),
     *(
         (
-            f"GPL-{version}.0",
+            license_id,
             "This program is free software: you can redistribute it and/or modify it under the "
-            "terms of the GNU General Public License as published by the Free Software Foundation, "
+            f"terms of the GNU {name} Public License as published by the Free Software Foundation, "
             f"either version {version} of the License, or (at your option) any later version.",
         )
-        for version in (2, 3)
+        for license_id, (name, version) in _GNU.items()
     ),
 ]
 
@@ -73,4 +100,5 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         for verb in ("Licensed", "Released", "Distributed")
     ),
     *_HEADERS,
+    *((name, f"SPDX-License-Identifier: {name}") for name in _NAMES | dict(_HEADERS)),
 )

@@ -114,11 +114,15 @@ def _build_indexes(
 
 def _best_matches(matches: set[_Match]) -> list[dict]:
     """Of matches on mostly the same words, that whose found shingles lead its missing ones most."""
-    chosen: list[_Match] = []
+    chosen, covering = [], defaultdict(list)
     for match in sorted(matches, key=lambda m: (-m.lead, m.license, m.start, m.stop)):
-        overlaps = (min(match.stop, other.stop) - max(match.start, other.start) for other in chosen)
+        # Whatever covers most of a match covers its middle word.
+        rivals = covering[(match.start + match.stop) // 2]
+        overlaps = (min(match.stop, other.stop) - max(match.start, other.start) for other in rivals)
         if all(2 * overlap <= match.stop - match.start for overlap in overlaps):
             chosen.append(match)
+            for word in range(match.start, match.stop):
+                covering[word].append(match)
     return [match._asdict() for match in sorted(chosen, key=lambda match: match.start)]
 
 

@@ -60,6 +60,22 @@ def test_odd_rows_and_notices_at_the_end_of_a_long_text(spark):
     assert_own_columns_survive(scanned)
 
 
+def test_a_text_of_very_many_notices_gets_a_match_for_each(spark):
+    scanned = licenses.scan_licenses(corpus(spark, [(1, "Ours. All rights reserved.\n" * 10_000)]))
+    assert scanned.select("license_matches.start").first()[0] == list(range(1, 40_000, 4))
+
+
+def test_source_file_headers_name_their_own_license(spark):
+    lesser = (
+        "# This library is free software; you can redistribute it and/or modify it under the\n"
+        "# terms of the GNU Lesser General Public License as published by the Free Software\n"
+        "# Foundation; either version 2.1 of the License, or (at your option) any later version."
+    )
+    tagged = "// SPDX-License-Identifier: GPL-2.0-only\nint main();"
+    scanned = licenses.scan_licenses(corpus(spark, enumerate([lesser, tagged])))
+    assert dict(scanned.select("doc_id", "licenses").collect()) == {0: ["LGPL-2.1"], 1: ["GPL-2.0"]}
+
+
 def test_the_report_flags_exactly_the_documents_that_speak_of_rights(spark, larger_sample):
     flagged = queries.license_notices(spark, larger_sample).where("n_matches > 0")
     sql = "SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)license|rights reserved')"
