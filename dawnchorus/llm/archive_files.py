@@ -9,6 +9,7 @@ import io
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -21,6 +22,9 @@ from dawnchorus.sources.storage import change_suffix
 
 FILE_HEADER = "filedesc://"
 _BATCH_BYTES = 4 << 20
+_GZIP_START = b"\x1f\x8b"
+_PADDING = re.compile(rb"\0*")
+_INFLATE_BYTES = 16 << 10
 
 # ARC header lines by format version. Old crawlers left spaces in URLs, so the date anchors a line.
 _ARC_START = rb"(?P<url>\S.*?) (?P<ip>\S+) (?P<date>\d{12,17}) (?P<content_type>\S.*?) "
@@ -41,6 +45,35 @@ _WARC_SCHEMA = "file string, headers map<string, string>, http_headers binary, p
 _HTTP_HEADERS = re.compile(rb"HTTP/\d.*?\r?\n\r?\n", re.DOTALL)
 
 
+def _open(raw: bytes, start: int = 0) -> BinaryIO:
+    """The content of a plain or gzipped file, from the member at ``start`` on."""
+    stream = io.BytesIO(raw)
+    stream.seek(start)
+    return gzip.open(stream) if raw.startswith(_GZIP_START) else stream
+
+
+def _member_end(raw: bytes, start: int) -> int | None:
+    """Where the gzip member at ``start`` ends; None if there is no sound one."""
+    inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+    with suppress(zlib.error):
+        while part := raw[start : start + _INFLATE_BYTES]:
+            inflater.decompress(part)
+            start += len(part)
+            if inflater.eof:
+                return start - len(inflater.unused_data)
+    return None
+
+
+def _past_damage(raw: bytes, start: int) -> int | None:
+    """Where sound gzip members begin again after the first damage from ``start`` on."""
+    while end := _member_end(raw, start):
+        start = _PADDING.match(raw, end).end()
+    while (start := raw.find(_GZIP_START, start + 1)) >= 0:
+        if _member_end(raw, start):
+            return start
+    return None
+
+
 def _read_up_to(stream: BinaryIO, length: int) -> bytes:
     """Read in steps, since a damaged file may declare any length or break off."""
     parts = []
@@ -68,8 +101,9 @@ def _arc_header(line: bytes, version: int) -> tuple[dict, int] | None:
     return None
 
 
-def _arc_records(stream: BinaryIO) -> Iterator[dict]:
-    version, archive, offset = 1, None, 0
+def _arc_stretch(stream: BinaryIO, version: int, archive: str | None, first: int) -> Iterator[dict]:
+    """The records up to the end or the next break, with offsets that count from ``first``."""
+    offset = first
     try:
         while line := stream.readline(_LONGEST_LINE):
             if header := _arc_header(line, version):
@@ -84,12 +118,26 @@ def _arc_records(stream: BinaryIO) -> Iterator[dict]:
                 record = {"problem": "unreadable", "http_headers": b"", "payload": line}
             if line.strip():
                 yield record | {"archive": archive, "version": version, "offset": offset}
-            offset = stream.tell()
+            offset = first + stream.tell()
     except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield {"archive": archive, "offset": offset, "problem": "corrupt", **_split_http(b"")}
+        place = {"archive": archive, "version": version, "offset": offset}
+        yield {**place, "problem": "corrupt", **_split_http(b"")}
+
+
+def _arc_records(raw: bytes) -> Iterator[dict]:
+    start, context = 0, (1, None, 0)
+    while start is not None:
+        last = {}
+        for last in _arc_stretch(_open(raw, start), *context):
+            yield last
+        if last.get("problem") != "corrupt":
+            return
+        start = _past_damage(raw, start)
+        context = last["version"], last["archive"], last["offset"] + 1
 
 
-def _warc_records(stream: BinaryIO) -> Iterator[dict]:
+def _warc_records(raw: bytes) -> Iterator[dict]:
+    stream = _open(raw)
     while line := stream.readline():
         if not line.strip():
             continue
@@ -112,7 +160,7 @@ def _warc_records(stream: BinaryIO) -> Iterator[dict]:
 
 
 def _read_files(
-    spark: SparkSession, path: str, records: Callable[[BinaryIO], Iterator[dict]], schema: str
+    spark: SparkSession, path: str, records: Callable[[bytes], Iterator[dict]], schema: str
 ) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -120,9 +168,7 @@ def _read_files(
         rows, size = [], 0
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                raw = content.as_py()
-                stream = io.BytesIO(raw)
-                for record in records(gzip.open(stream) if raw[:2] == b"\x1f\x8b" else stream):
+                for record in records(content.as_py()):
                     rows.append({"file": file, **record})
                     size += len(record["payload"]) + 1_000
                     if size >= _BATCH_BYTES:
@@ -139,7 +185,8 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 
     The declared length alone ends a record, so a payload may hold anything. ``problem`` is
     ``truncated`` for a record that the file ends in, ``unreadable`` for a stray line, which is
-    kept as the payload, and ``corrupt`` for the place where the compressed stream breaks.
+    kept as the payload, and ``corrupt`` for the place where the compressed stream breaks. Reading
+    goes on at the next sound gzip member, and later offsets count on from the break.
     """
     return _read_files(spark, path, _arc_records, _ARC_SCHEMA)
 

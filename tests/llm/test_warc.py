@@ -102,6 +102,21 @@ def test_both_versions_become_standard_records(spark, tmp_path):
     assert all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in members)
 
 
+def test_reading_goes_on_behind_broken_gzip_members(spark, tmp_path):
+    records = arc(2, *(record(2, f"http://a/{n}", HTTP + TRICKY) for n in range(6)))
+    members = [gzip.compress(own) for own in records]
+    members[1] += bytes(9)
+    members[3] = members[3][:10] + b"\xff\x1f\x8b" * 20
+    members[5] = b"no" + members[5][2:]
+    (tmp_path / "broken.arc.gz").write_bytes(b"".join(members))
+    rows = read_arc(spark, str(tmp_path)).orderBy("offset").collect()[1:]
+    found = [row.problem or row.url[-1] for row in rows]
+    assert found == ["0", "1", "corrupt", "3", "corrupt", "5"]
+    assert {(row.archive, row.version) for row in rows} == {("v2.arc", 2)}
+    assert {row.payload for row in rows if not row.problem} == {TRICKY}
+    assert len({row.offset for row in rows}) == len(rows)
+
+
 def test_damage_is_kept_and_marked_and_costs_no_sound_record(spark, tmp_path):
     sound, cut = record(1, "http://a/sound", HTTP + PAGE), record(1, "http://a/cut", HTTP + PAGE)
     files = {
