@@ -1,6 +1,7 @@
 """Turn documents into token ids and cut the long ones into pieces."""
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import batched, pairwise
 from pathlib import Path
@@ -20,6 +21,37 @@ REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 256
 _PROBE = " One two,  three\n\nfour\t5 6\r\n(seven)\x0b's\x0cend. "
 _IDS = pa.list_(pa.uint32())
+# A plain word is letters of ASCII and Latin-1, and perhaps one closing mark.
+_LETTER, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]", ".,;:!?"
+_LETTERS = "".join(re.findall(_LETTER, bytes(range(256)).decode("latin-1")))
+_PLAIN_WORD = f"^{_LETTER}+[{_MARKS}]?$"
+_PLAIN_PROBES = [_LETTERS * 3, _LETTERS[::-1], *(a + b for a in _LETTERS for b in a + _MARKS)]
+
+
+class _PlainWords:
+    """Hands plain words straight to a tokenizer's model.
+
+    Normalising and splitting a word take three times as long as the model does. For plain words
+    they come down to respelling each letter, which is learnt from the tokenizer once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def spelled(text: str) -> str:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+        self._tokenize = tokenizer.model.tokenize
+        self._spelling = str.maketrans({c: spelled(c) for c in _LETTERS} | dict.fromkeys(_MARKS))
+        self._endings = {mark: self._ids(spelled(mark)) for mark in _MARKS}
+
+    def _ids(self, spelled: str) -> list[int]:
+        return [token.id for token in self._tokenize(spelled)]
+
+    def encode(self, words: list[str]) -> pa.ListArray:
+        """The ids of each plain word."""
+        spelling, ending = self._spelling, self._endings.get
+        ids = (self._ids(word.translate(spelling)) + ending(word[-1], []) for word in words)
+        return pa.array(ids, _IDS)
 
 
 class Encoder:
@@ -35,6 +67,16 @@ class Encoder:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
         by_word = self._encode_words(_PROBE.split()).flatten().to_pylist()
         self._splits_at_spaces = by_word == self._encode_text(_PROBE)
+        self._plain_words = self._shortcut() if self._splits_at_spaces else None
+
+    def _shortcut(self) -> _PlainWords | None:
+        """The shortcut, if it passes the probes and no added token can occur in a plain word."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if not self._tokenizer.pre_tokenizer or not all(t.strip(_LETTERS + _MARKS) for t in added):
+            return None
+        shortcut = _PlainWords(self._tokenizer)
+        agrees = shortcut.encode(_PLAIN_PROBES).equals(self._encode_words(_PLAIN_PROBES))
+        return shortcut if agrees else None
 
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -47,6 +89,16 @@ class Encoder:
             counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
         return pa.ListArray.from_arrays(bounds_of(np.concatenate(counts)), np.concatenate(ids))
 
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        texts = words.to_numpy(zero_copy_only=False)
+        if not self._plain_words:
+            return self._encode_words(texts.tolist())
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = self._plain_words.encode(texts[is_plain].tolist())
+        ids = pa.concat_arrays([plain, self._encode_words(texts[~is_plain].tolist())])
+        numbers = np.where(is_plain, is_plain.cumsum(), len(plain) + np.cumsum(~is_plain))
+        return ids.take(numbers - 1)
+
     def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
         """The ids of each word, from memory where possible."""
         asked_for = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
@@ -55,8 +107,7 @@ class Encoder:
         places[asked_for[known]] = known
         unknown = vocabulary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unknown))
-        fresh = self._encode_words(unknown.to_numpy(zero_copy_only=False).tolist())
-        ids = pa.concat_arrays([self._ids, fresh])
+        ids = pa.concat_arrays([self._ids, self._encode_new(unknown)])
         if len(ids) <= REMEMBERED_WORDS:
             self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
         return ids.take(places)

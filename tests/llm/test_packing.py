@@ -11,7 +11,8 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from dawnchorus.llm import queries, tokens
 from dawnchorus.llm.bin_completion import best_fit, fewest_bins, least_bins
@@ -61,6 +62,20 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name, texts):
         assert ids[start:stop].tolist() == expected
 
 
+@pytest.mark.parametrize("change", [None, "added token", "split at capitals"])
+def test_plain_words_take_the_shortcut_only_where_it_gives_the_same_ids(change):
+    own = Tokenizer.from_str(tokenizer().to_str())
+    if change == "added token":
+        own.add_tokens(["st"])
+    elif change:
+        own.normalizer, own.pre_tokenizer = None, Split(Regex(r"\S[^\sA-Z]*"), "removed", True)
+    draw, signs = random.Random(0), "abeEsStTéÉßÿÀñ" * 4 + ".,;:!?'×İΣ1\u0301\xa0"
+    text = " ".join("".join(draw.choices(signs, k=draw.randrange(1, 9))) for _ in range(20_000))
+    quick = tokens.Encoder(own.to_str())
+    assert quick.encode(pa.array([text]))[0].tolist() == own.encode(text).ids
+    assert bool(quick._plain_words) == (change is None)
+
+
 def test_words_beyond_the_encoders_memory_are_still_encoded(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 3)
     forgetful = tokens.Encoder(tokenizer().to_str())
