@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dawnchorus.sources.storage import change_suffix
+from dawnchorus.llm.corpus import use_small_batches
+from dawnchorus.sources.storage import change_suffix, input_bytes
 
 FILE_HEADER = "filedesc://"
 _BATCH_BYTES = 4 << 20
+# Starting a Python task costs as much as reading megabytes, so small files share one.
+_TASK_BYTES = 32 << 20
 _GZIP_START = b"\x1f\x8b"
+_GZIP_WINDOW = zlib.MAX_WBITS | 16
 _PADDING = re.compile(rb"\0*")
 _INFLATE_BYTES = 16 << 10
 
@@ -45,16 +49,47 @@ _WARC_SCHEMA = "file string, headers map<string, string>, http_headers binary, p
 _HTTP_HEADERS = re.compile(rb"HTTP/\d.*?\r?\n\r?\n", re.DOTALL)
 
 
+class _Members(io.RawIOBase):
+    """The content of consecutive gzip members, which the gzip module reads slowly if small."""
+
+    def __init__(self, raw: bytes, start: int):
+        self._raw, self._start, self._given = raw, start, 0
+        self._inflater = zlib.decompressobj(_GZIP_WINDOW)
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._given
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data:
+            if self._inflater.eof:
+                self._start = _PADDING.match(self._raw, self._start).end()
+                if self._start == len(self._raw):
+                    return 0
+                self._inflater = zlib.decompressobj(_GZIP_WINDOW)
+            inflater, part = self._inflater, self._raw[self._start : self._start + _INFLATE_BYTES]
+            data = inflater.decompress(part, len(buffer))
+            if not (part or data or inflater.eof):
+                raise EOFError("A gzip member breaks off")
+            self._start += len(part) - len(inflater.unused_data or inflater.unconsumed_tail)
+        buffer[: len(data)] = data
+        self._given += len(data)
+        return len(data)
+
+
 def _open(raw: bytes, start: int = 0) -> BinaryIO:
     """The content of a plain or gzipped file, from the member at ``start`` on."""
-    stream = io.BytesIO(raw)
-    stream.seek(start)
-    return gzip.open(stream) if raw.startswith(_GZIP_START) else stream
+    if raw.startswith(_GZIP_START):
+        return io.BufferedReader(_Members(raw, start), _LONGEST_LINE)
+    return io.BytesIO(raw)
 
 
 def _member_end(raw: bytes, start: int) -> int | None:
     """Where the gzip member at ``start`` ends; None if there is no sound one."""
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+    inflater = zlib.decompressobj(_GZIP_WINDOW)
     with suppress(zlib.error):
         while part := raw[start : start + _INFLATE_BYTES]:
             inflater.decompress(part)
@@ -119,7 +154,7 @@ def _arc_stretch(stream: BinaryIO, version: int, archive: str | None, first: int
             if line.strip():
                 yield record | {"archive": archive, "version": version, "offset": offset}
             offset = first + stream.tell()
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+    except (EOFError, zlib.error):
         place = {"archive": archive, "version": version, "offset": offset}
         yield {**place, "problem": "corrupt", **_split_http(b"")}
 
@@ -162,6 +197,7 @@ def _warc_records(raw: bytes) -> Iterator[dict]:
 def _read_files(
     spark: SparkSession, path: str, records: Callable[[bytes], Iterator[dict]], schema: str
 ) -> DataFrame:
+    use_small_batches(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +213,8 @@ def _read_files(
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(read, schema)
+    tasks = max(spark.sparkContext.defaultParallelism, input_bytes(files) // _TASK_BYTES)
+    return files.select("path", "content").coalesce(tasks).mapInArrow(read, schema)
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
@@ -213,6 +250,7 @@ def write_archives(
     def compress(raw: pa.Array) -> pa.Array:
         return pa.array((_gzip_member(record.as_py(), level) for record in raw), raw.type)
 
+    use_small_batches(records.sparkSession)
     members = records.select(F.arrow_udf(compress, "binary")(records[0]).cast("string"))
     writer = members.write.options(maxRecordsPerFile=records_per_file)
     writer.text(path, compression="none", lineSep="\0")
