@@ -20,6 +20,18 @@ from dawnchorus.sources.scratch import stage, stage_counted
 EDGES_PER_TASK = 500_000
 
 
+def lowest_connected(count: int, pairs: np.ndarray) -> np.ndarray:
+    """Inside a task: for each number below ``count``, the lowest that two rows of pairs lead to."""
+    leader = np.arange(count)
+    while pairs.size:
+        np.minimum.at(leader, pairs.max(axis=0), pairs.min(axis=0))
+        while not np.array_equal(leader, leader[leader]):
+            leader = leader[leader]
+        pairs = leader[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
+    return leader
+
+
 def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of a task's edges, the node with the lowest ``draw`` that they link it to."""
     received = list(batches)
@@ -30,15 +42,7 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     nodes, seen_at, index = np.unique(ends, return_index=True, return_inverse=True)
     by_draw = np.argsort(draws[seen_at], kind="stable")
     nodes, draws = nodes[by_draw], draws[seen_at][by_draw]
-    pairs = np.argsort(by_draw)[index].reshape(2, -1)
-
-    leader = np.arange(len(nodes))
-    while pairs.size:
-        np.minimum.at(leader, pairs.max(axis=0), pairs.min(axis=0))
-        while not np.array_equal(leader, leader[leader]):
-            leader = leader[leader]
-        pairs = leader[pairs]
-        pairs = pairs[:, pairs[0] != pairs[1]]
+    leader = lowest_connected(len(nodes), np.argsort(by_draw)[index].reshape(2, -1))
     yield pa.record_batch([nodes, nodes[leader], draws[leader]], ["node", "leader", "draw"])
 
 
