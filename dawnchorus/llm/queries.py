@@ -5,11 +5,13 @@ those.
 """
 
 from collections.abc import Callable
+from hashlib import sha256
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dawnchorus.llm.clustering import cluster_vectors
 from dawnchorus.llm.corpus import read_corpus, settle, word_count
 from dawnchorus.llm.exact_dedup import find_copies
 from dawnchorus.llm.jaccard_join import similar_groups
@@ -20,6 +22,10 @@ from dawnchorus.llm.quality import score_quality
 from dawnchorus.llm.substring_dedup import remove_repeats
 from dawnchorus.llm.tokens import tokenizer_file
 from dawnchorus.llm.top_k import quantise, top_k
+from dawnchorus.llm.vector_codes import fit_codebooks
+from dawnchorus.llm.vector_dedup import find_near_vectors
+from dawnchorus.llm.vectors import is_finite, long_sum
+from dawnchorus.operators.joins import lookup_join
 
 MIX = {"weigh": weights_in_turn([3, 1, 2]), "epochs": 1.5, "max_epochs": 2}
 TOKENIZER, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 1, 4096
@@ -81,6 +87,44 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's place among 16 clusters, their inertia, and a digest of its centroid."""
+    found = cluster_vectors(read_corpus(spark, folder, "embeddings"), clusters=16, dimensions=64)
+    clusters = settle(found.clusters)
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        clusters.agg(long_sum("inertia")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("digest"),
+    )
+    return lookup_join(found.members, described, "cluster", spread_by="vec_id").selectExpr(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "digest AS centroid_sha256"
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as 16 bytes, the error of it and of its label, and a digest of the codebooks."""
+    embeddings = read_corpus(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = fit_codebooks(embeddings, parts=16, entries=64)
+    # Wrapped in a struct, null labels match each other in the join.
+    coded = codebooks.encode(embeddings.where(is_finite())).withColumn("label", F.struct("label"))
+    coded = settle(coded.drop("embedding"))
+    by_label = coded.groupBy("label").agg(long_sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return lookup_join(coded, by_label, "label", spread_by="vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and its group; the smallest id stays."""
+    return find_near_vectors(read_corpus(spark, folder, "embeddings"), threshold=0.9)
+
+
 def sql_for(report: Callable) -> str:
     """The DuckDB statement that gives a report's rows, in the columns that SQL can state."""
     return files(__package__).joinpath(f"{report.__name__}.sql").read_text("utf-8")

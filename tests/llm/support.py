@@ -1,11 +1,15 @@
 """Small corpora for the tests. All texts here are made up."""
 
+import math
 import random
 import re
 import string
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from dawnchorus.llm.corpus import settle
@@ -14,6 +18,7 @@ _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 ODD_TEXTS = [None, "", " \t\n", "one", "É é \x0bİ\x0c\x1c ß\r\n😀\0", "la " * 30_000]
 # Names that the operators use for their own columns.
 CLASHING = ["text_key", "row_key", "size", "key", "content", "found", "cut", "node", "batch", "row"]
+UNUSABLE_VECTORS = [None, *([odd] + [0.5] * 63 for odd in (None, math.nan, math.inf, -math.inf))]
 
 
 def words_of(text: str | None) -> list[str]:
@@ -37,6 +42,50 @@ def corpus(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> DataFr
     return settle(docs.selectExpr("*", *(f"'own' AS {name}" for name in CLASHING)))
 
 
+def write_embeddings(folder: Path, rows: list[tuple], kind: pa.DataType = pa.float32()) -> str:
+    """A folder with rows of id, vector and label in three files, and columns of clashing names."""
+    types = {"vec_id": pa.int64(), "embedding": pa.list_(kind), "label": pa.int32()}
+    table = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
+    for name in [*CLASHING, "cluster", "distance", "code", "coded", "error", "core", "kept"]:
+        table = table.append_column(name, pa.array(["own"] * len(rows), pa.string()))
+    (folder / "embeddings.parquet").mkdir(parents=True)
+    for part in range(3):
+        places = pa.array(range(part, len(rows), 3), pa.int64())
+        pq.write_table(table.take(places), folder / "embeddings.parquet" / f"{part}.parquet")
+    return str(folder)
+
+
+def read_embeddings(folder: str) -> list[dict]:
+    """The rows of a folder's embeddings."""
+    return pq.read_table(f"{folder}/embeddings.parquet").to_pylist()
+
+
+def whole_vectors(folder: str, scale: int) -> list[dict]:
+    """The rows whose components are all finite, each with these as an integer ``vector``."""
+    return [
+        {**row, "vector": [math.floor(scale * x) for x in row["embedding"]]}
+        for row in read_embeddings(folder)
+        if row["embedding"] is not None
+        and all(x is not None and math.isfinite(x) for x in row["embedding"])
+    ]
+
+
+def plain_means(points: list[list], centres: list[list], passes: int) -> tuple[list, list[tuple]]:
+    """Lloyd's algorithm in plain integers: the centres, and each point's distance and centre."""
+
+    def nearest(point: list) -> tuple[int, int]:
+        distances = (sum((a - b) ** 2 for a, b in zip(point, centre)) for centre in centres)
+        return min((distance, number) for number, distance in enumerate(distances))
+
+    for _ in range(passes):
+        groups = [[] for _ in centres]
+        for point in points:
+            groups[nearest(point)[1]].append(point)
+        means = [[sum(axis) // len(group) for axis in zip(*group)] for group in groups]
+        centres = [mean or centre for mean, centre in zip(means, centres)]
+    return centres, [nearest(point) for point in points]
+
+
 def assert_own_columns_survive(result: DataFrame) -> None:
     """The columns with clashing names come through as they were."""
     assert {tuple(row) for row in result.select(*CLASHING).collect()} == {("own",) * len(CLASHING)}

@@ -14,6 +14,9 @@ OTHERS = [
     queries.near_copies,
     queries.quality_scores,
     queries.license_notices,
+    queries.vector_clusters,
+    queries.compressed_vectors,
+    queries.near_vectors,
 ]
 
 
