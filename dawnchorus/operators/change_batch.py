@@ -22,7 +22,7 @@ from dawnchorus.operators.changes import FORM, OBSERVATION, is_delete, of_kind
 from dawnchorus.operators.dictionaries import with_species_code
 from dawnchorus.operators.forms import FORM_COLUMNS
 from dawnchorus.operators.joins import lookup_join, unique_join
-from dawnchorus.operators.ordering import with_new_ids
+from dawnchorus.operators.ordering import walk_groups, with_new_ids
 from dawnchorus.operators.sizing import stage_if_large
 from dawnchorus.operators.surveys import (
     SURVEY_KEY,
@@ -54,7 +54,16 @@ def last_ids(surveys: DataFrame, rows: DataFrame) -> LastIds:
     return LastIds(*(value or 0 for value in ids.agg(F.max("id_releve"), F.max("id")).first()))
 
 
-def _turning_points(events: DataFrame, surveys: DataFrame, last_id: int) -> DataFrame:
+def _in_order_of_creation(keys: DataFrame, last_id: int, is_created: str) -> DataFrame:
+    keys = stage(keys)
+    ranks = walk_groups(keys.where(is_created).select("first_upsert"), [], ["first_upsert"])
+    ids = ranks.select("first_upsert", (F.col("position") + last_id).alias("id"))
+    return lookup_join(keys, ids, "first_upsert", spread_by="form_key")
+
+
+def _turning_points(
+    events: DataFrame, surveys: DataFrame, last_id: int, serial: bool
+) -> DataFrame:
     """One row per ``form_key`` that the events touch.
 
     ``deleted`` says whether its stored surveys go, and ``last_upsert`` is the form event whose
@@ -79,7 +88,11 @@ def _turning_points(events: DataFrame, surveys: DataFrame, last_id: int) -> Data
         .withColumn("stored_id", F.expr("if(deleted, NULL, id_releve)"))
     )
     is_created = "stored_id IS NULL AND first_upsert IS NOT NULL"
-    return with_new_ids(keys, ["form_key"], last_id, is_created).selectExpr(
+    if serial:
+        numbered = _in_order_of_creation(keys, last_id, is_created)
+    else:
+        numbered = with_new_ids(keys, ["form_key"], last_id, is_created)
+    return numbered.selectExpr(
         "form_key",
         "deleted",
         "last_upsert",
@@ -91,15 +104,22 @@ def _turning_points(events: DataFrame, surveys: DataFrame, last_id: int) -> Data
 class ChangeBatch:
     """Accepted and staged events by kind, held against the stored surveys.
 
-    Surveys that the events create are numbered above ``last_survey_id``.
+    Surveys that the events create are numbered above ``last_survey_id``. ``serial`` numbers follow
+    the order of creation, so they do not depend on how a feed is cut, but they take a sort.
     """
 
-    def __init__(self, events: Mapping[str, DataFrame], surveys: DataFrame, last_survey_id: int):
+    def __init__(
+        self,
+        events: Mapping[str, DataFrame],
+        surveys: DataFrame,
+        last_survey_id: int,
+        serial: bool = False,
+    ):
         outlines = [part.select("seq", "kind", "op", "form_key") for part in events.values()]
         keyed = reduce(DataFrame.union, outlines).where(F.isnotnull("form_key"))
         self._events = events
         self._surveys = surveys
-        self._keys = stage(_turning_points(keyed, surveys, last_survey_id))
+        self._keys = stage(_turning_points(keyed, surveys, last_survey_id, serial))
         self._deleted_keys = by_survey_key(self._keys.where("deleted").select("form_key"))
         self._upserted_keys = self._keys.where(F.isnotnull("last_upsert"))
 
@@ -112,19 +132,21 @@ class ChangeBatch:
         created = self._keys.where(F.isnotnull("born"))
         return created.selectExpr("id_releve AS id", f"form_key AS {SURVEY_KEY}")
 
-    def concerned(self, surveys: DataFrame) -> DataFrame:
-        """The surveys that hold a form key which some event names."""
-        keys = by_survey_key(self._keys.select("form_key"))
-        return lookup_join(surveys, keys, SURVEY_KEY, "left_semi", origin=self._surveys)
+    def upserts_forms(self) -> bool:
+        """Whether any survey is created or overwritten."""
+        return not self._upserted_keys.isEmpty()
+
+    def spared(self, surveys: DataFrame) -> DataFrame:
+        """The surveys that no event deletes."""
+        return lookup_join(surveys, self._deleted_keys, SURVEY_KEY, "anti", origin=self._surveys)
 
     def merge_forms(self, surveys: DataFrame, lookups: SurveyLookups) -> DataFrame:
-        """The stored or the ``concerned`` surveys after the form events, with their ``outcome``."""
+        """The surveys after the form events, with their ``outcome``."""
         new_id = "nvl2(born, id_releve, NULL) AS new_id"
         standing = self._upserted_keys.selectExpr("last_upsert AS seq", new_id)
         forms = self._events[FORM].selectExpr("seq", "site", "form_key", *FORM_COLUMNS)
         fresh = survey_values(unique_join(forms, standing, "seq", "inner"), lookups, "new_id")
-        spared = lookup_join(surveys, self._deleted_keys, SURVEY_KEY, "anti", origin=self._surveys)
-        return upsert_surveys(spared, stage(fresh), origin=self._surveys)
+        return upsert_surveys(self.spared(surveys), stage(fresh), origin=self._surveys)
 
     def settle_types(self, merged_surveys: DataFrame) -> DataFrame:
         """Fill the open types of the surveys from ``merge_forms``. Each form upsert reopens it."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dawnchorus.operators.joins import lookup_join
+from dawnchorus.operators.skipping import narrowed
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,14 @@ def altitude_sql(cells: str, offset: str) -> str:
 
 
 NATIONAL_RASTER = Raster()
+_TILE = ["tile_col", "tile_row"]
+
+
+def tiles_under(
+    points: DataFrame, dem_tiles: DataFrame, raster: Raster = NATIONAL_RASTER
+) -> DataFrame:
+    """The raster less most of the tiles that lie under no ``geom``, which are then never read."""
+    return narrowed(dem_tiles, points.selectExpr(*raster.tile("geom")).toDF(*_TILE))
 
 
 def with_altitude(
@@ -63,12 +72,11 @@ def with_altitude(
 
     Tiles are bulky, so the distinct cells in demand go to them and only the readings come back.
     """
-    tile = ["tile_col", "tile_row"]
-    cell = [*tile, "cell_offset"]
+    cell = [*_TILE, "cell_offset"]
     addresses = [*raster.tile("geom"), raster.offset("geom")]
     placed = rows.withColumns(dict(zip(cell, map(F.expr, addresses))))
     readings = (
-        lookup_join(dem_tiles, placed.select(*cell).distinct(), tile, "inner")
+        lookup_join(dem_tiles, placed.select(*cell).distinct(), _TILE, "inner")
         .groupBy(*cell)
         .agg(F.min_by(F.expr(altitude_sql("cells", "cell_offset")), "rid").alias("altitude"))
     )

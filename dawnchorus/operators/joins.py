@@ -48,22 +48,6 @@ def unique_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, on, how)
 
 
-def matching_none(rows: DataFrame, key_tables: Sequence[DataFrame]) -> DataFrame:
-    """The rows that are in none of the tables, each compared on all of its own columns."""
-    left = rows
-    for keys in key_tables:
-        left = lookup_join(left, keys, keys.columns, "left_anti", origin=rows)
-    return left
-
-
-def matching_any(rows: DataFrame, key_tables: Sequence[DataFrame]) -> DataFrame:
-    """The rows that ``matching_none`` leaves out. No table may hold a key twice."""
-    marked, marks = rows, [f"_in_{number}" for number in range(len(key_tables))]
-    for mark, keys in zip(marks, key_tables):
-        marked = lookup_join(marked, keys.withColumn(mark, F.lit(True)), keys.columns, origin=rows)
-    return marked.where(F.coalesce(*marks)).select(*rows.columns)
-
-
 def every_combination(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Each row with each label, such as a species, for tables that must state zeros too.
 

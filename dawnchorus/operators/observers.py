@@ -23,14 +23,18 @@ def accounts(observers: DataFrame) -> DataFrame:
     return extract_values(observers, _PATHS).select(*_PATHS)
 
 
-def with_observer_name(
-    rows: DataFrame, observers: DataFrame, origin: DataFrame | None = None
-) -> DataFrame:
-    """Add ``observateur``, the full name of ``observer_id``; the smallest if spellings differ."""
-    names = (
+def observer_names(observers: DataFrame) -> DataFrame:
+    """Each ``observer_id`` with ``observateur``, the smallest spelling of its full name."""
+    return (
         accounts(observers)
         .where("nom IS NOT NULL OR prenom IS NOT NULL")
         .groupBy(read_long("id_universal").alias("observer_id"))
         .agg(F.min(F.concat_ws(" ", "nom", "prenom")).alias("observateur"))
     )
-    return lookup_join(rows, names, "observer_id", origin=origin)
+
+
+def with_observer_name(
+    rows: DataFrame, observers: DataFrame, origin: DataFrame | None = None
+) -> DataFrame:
+    """Add ``observateur``, the full name of ``observer_id``."""
+    return lookup_join(rows, observer_names(observers), "observer_id", origin=origin)

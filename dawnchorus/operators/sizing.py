@@ -28,7 +28,7 @@ def stage_if_large(rows: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Share payloads out among the cores if their files are too small for the scan to do so."""
-    if rows.isStreaming:
+    if rows.isStreaming or not fits_broadcast(rows):
         return rows
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)

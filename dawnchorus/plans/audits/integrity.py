@@ -10,26 +10,10 @@ from dawnchorus.operators.detections import SPECIES, counted_rows
 from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.ordering import walk_groups
 from dawnchorus.operators.surveys import SURVEY_KEY
-from dawnchorus.sources.schemas import HABITAT_SLOTS
+from dawnchorus.sources.schemas import OBSERVATION_LENGTHS, SURVEY_LENGTHS
 from dawnchorus.sources.tables import Inputs, read_curated, read_table
 
 SURVEY_TYPES = [POINT, TRANSECT]
-# The most characters that each text column may hold.
-SURVEY_LENGTHS = {
-    "observateur": 100,
-    "site_name": 250,
-    **dict.fromkeys(HABITAT_SLOTS, 10),
-    "passage_mnhn": 10,
-    "source_bdd": 50,
-    "source_id_universal": 250,
-    "type_eps": 20,
-}
-OBSERVATION_LENGTHS = {
-    "codesp_euring": 10,
-    "distance": 50,
-    "source_bdd": 50,
-    "source_id_universal": 50,
-}
 
 
 def check_constraints(spark: SparkSession, input_dir: Inputs) -> DataFrame:

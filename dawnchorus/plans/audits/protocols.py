@@ -18,6 +18,7 @@ from dawnchorus.operators.observations import (
     on_forms,
     with_protocol_presence,
 )
+from dawnchorus.operators.skipping import sifted_join
 from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs, read_table, read_tables
 
@@ -66,7 +67,7 @@ def protocol_coverage(
         .agg(F.count("*").alias("forms"), F.min("day").alias("first"), F.max("day").alias("last"))
     )
     pairs = stage(
-        with_protocol_presence(lookup_join(on_forms(landed), keys, "form_key", "inner"))
+        with_protocol_presence(sifted_join(on_forms(landed), keys, "form_key"))
         .withColumn("id_prefix", portal_prefix("id_universal"))
         .selectExpr(*keys.columns, "id_prefix", "id_universal", "has_protocol", "true AS observed")
     )
@@ -95,7 +96,10 @@ def protocol_coverage(
 
 
 def missing_protocol_audit(spark: SparkSession, input_dir: Inputs) -> DataFrame:
-    """All observations of the point-count forms in which some observation lacks protocol data."""
+    """All observations of the point-count forms in which some observation lacks protocol data.
+
+    Payloads of other forms are not shuffled, however many forms are audited.
+    """
     forms, landed = read_tables(spark, input_dir, "forms_json", "observations_json")
     offenders = (
         with_protocol_presence(on_forms(landed))
@@ -109,7 +113,7 @@ def missing_protocol_audit(spark: SparkSession, input_dir: Inputs) -> DataFrame:
         .selectExpr("site AS form_site", "id AS form_id", "form_key")
     )
     audited = lookup_join(point_counts, offenders, "form_key", "inner")
-    listed = with_protocol_presence(lookup_join(on_forms(landed), audited, "form_key", "inner"))
+    listed = with_protocol_presence(sifted_join(on_forms(landed), audited, "form_key"))
     lacking = "has_protocol IS FALSE AS lacks_protocol"
     return listed.selectExpr(
         "form_site", "form_id", "site", "id", "form_key", lacking, "offenders", "item"

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnchorus.functions.protocols import SURVEY_PROTOCOLS
-from dawnchorus.operators.changes import IGNORED, KINDS, REJECTED, triage
+from dawnchorus.operators.changes import FORM, IGNORED, KINDS, OBSERVATION, is_delete, triage
 from dawnchorus.operators.forms import survey_forms
+from dawnchorus.operators.lengths import check_form_lengths, check_observation_lengths
 from dawnchorus.operators.observations import form_observations
 from dawnchorus.operators.payloads import is_valid
 from dawnchorus.operators.surveys import SurveyLookups
-from dawnchorus.sources.releases import Release
+from dawnchorus.plans.publishing import CuratedRelease
 from dawnchorus.sources.schemas import CHANGES
 from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs, read_tables
@@ -33,24 +34,38 @@ def _sift(parsed: DataFrame, is_rejected: Column, table: str) -> tuple[DataFrame
     return passed, staged.where("rejected").select(*QUARANTINE_COLUMNS[table])
 
 
+def checked(release: CuratedRelease, kind: str, parsed: DataFrame) -> DataFrame:
+    """Parsed rows, with overlong values among their ``faults`` if the release checks lengths."""
+    if not release.check_lengths:
+        return parsed
+    if kind == FORM:
+        return check_form_lengths(parsed, *release.read("code_lists", "observers_json"))
+    return check_observation_lengths(parsed, *release.read("code_lists", "species_codes"))
+
+
 def accept_forms(
-    release: Release, forms: DataFrame, protocols: str = SURVEY_PROTOCOLS
+    release: CuratedRelease, forms: DataFrame, protocols: str = SURVEY_PROTOCOLS
 ) -> DataFrame:
     """The valid landed forms of the given protocols, parsed."""
-    valid, rejected = _sift(survey_forms(forms, protocols), ~is_valid(), "rejected_forms")
+    parsed = checked(release, FORM, survey_forms(forms, protocols))
+    valid, rejected = _sift(parsed, ~is_valid(), "rejected_forms")
     release.quarantine("rejected_forms", rejected)
     return valid
 
 
-def accept_observations(release: Release, observations: DataFrame) -> DataFrame:
+def accept_observations(release: CuratedRelease, observations: DataFrame) -> DataFrame:
     """The valid landed observations that belong to a form, parsed."""
-    valid, rejected = _sift(form_observations(observations), ~is_valid(), "rejected_observations")
+    parsed = checked(release, OBSERVATION, form_observations(observations))
+    valid, rejected = _sift(parsed, ~is_valid(), "rejected_observations")
     release.quarantine("rejected_observations", rejected)
     return valid
 
 
 def accept_changes(
-    release: Release, changes: DataFrame, kinds: Sequence[str] = KINDS, unused: Sequence[str] = ()
+    release: CuratedRelease,
+    changes: DataFrame,
+    kinds: Sequence[str] = KINDS,
+    unused: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """The accepted events of each kind, each once and parsed.
 
@@ -59,8 +74,8 @@ def accept_changes(
     """
 
     def sift_kind(kind: str) -> tuple[DataFrame, DataFrame]:
-        events = triage(changes, kind).where(F.col("route") != IGNORED).drop(*unused)
-        return _sift(events, F.col("route") == REJECTED, "rejected_changes")
+        events = checked(release, kind, triage(changes, kind).where(F.col("route") != IGNORED))
+        return _sift(events.drop(*unused), ~is_delete() & ~is_valid(), "rejected_changes")
 
     started = [release.start(sift_kind, kind) for kind in kinds]
     accepted, rejected = zip(*(step.result() for step in started))

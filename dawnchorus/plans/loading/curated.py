@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dawnchorus.operators import constraints
+from dawnchorus.operators.change_batch import last_ids
+from dawnchorus.operators.changes import FORM
 from dawnchorus.operators.dictionaries import with_species_code
 from dawnchorus.operators.forms import survey_forms, valid_survey_forms, winning_forms
 from dawnchorus.operators.joins import lookup_join
@@ -21,11 +22,11 @@ from dawnchorus.operators.surveys import (
 from dawnchorus.plans import intake
 from dawnchorus.plans.listings import list_observations, list_surveys, tally_surveys
 from dawnchorus.plans.maintenance.incremental import forget_events
-from dawnchorus.plans.references import PROMISED, fit_surveys_to_rows, ids_in_use, published_keys
+from dawnchorus.plans.publishing import OBSERVATION_TABLE, SURVEY_TABLE, CuratedRelease, no_tables
 from dawnchorus.sources.releases import Release
-from dawnchorus.sources.schemas import ROW_ORDER, TABLES, conform
+from dawnchorus.sources.schemas import OBSERVATIONS
 from dawnchorus.sources.scratch import stage
-from dawnchorus.sources.tables import Inputs, read_table, read_tables
+from dawnchorus.sources.tables import Inputs, prefer, read_published, read_table, read_tables
 
 
 def _publish_faults(output_dir: str | None, table: str, parsed: DataFrame) -> DataFrame:
@@ -50,58 +51,62 @@ def quarantine_observations(
     return _publish_faults(output_dir, "rejected_observations", parsed)
 
 
-def _numbered(release: Release, forms: DataFrame) -> DataFrame:
+def _from_nothing(
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None, *options: bool
+) -> CuratedRelease:
+    """A release that starts from empty tables, whatever stored ones the input has."""
+    return CuratedRelease(spark, prefer(no_tables(spark), input_dir), output_dir, *options)
+
+
+def _numbered(release: CuratedRelease, forms: DataFrame) -> DataFrame:
     """Give distinct forms their survey ``id``: the one that the folder knows, or else a new one.
 
     New ids follow from the set of new form keys, so separate loads of the two tables agree on them.
     """
-    if not {"stored_surveys", PROMISED} & release.previous.paths.keys():
+    if not release.knows_keys():
         return stage(with_new_ids(forms, ["form_key"], after=0))
-    known = DataFrame.union(*published_keys(release))
-    last = ids_in_use(release, [{"stored_surveys": known}, release.folder])
-    numbered = with_new_survey_ids(forms, known, last.survey)
-    ids = "id_releve", "new_id"
+    known = release.known_keys()
+    rows = read_published(release.spark, release.folder, OBSERVATION_TABLE, OBSERVATIONS)
+    last_id = max(last_ids(known, rows).survey, release.last_ids().survey)
+    numbered, ids = with_new_survey_ids(forms, known, last_id), ("id_releve", "new_id")
     return stage(numbered.withColumn("id", F.coalesce(*ids)).drop(*ids))
 
 
-def _numbered_forms(release: Release, input_dir: Inputs) -> DataFrame:
-    landed = read_table(release.spark, input_dir, "forms_json")
-    return _numbered(release, winning_forms(intake.accept_forms(release, landed)))
-
+def _numbered_forms(release: CuratedRelease) -> DataFrame:
+    accepted = intake.accept_forms(release, *release.read("forms_json"))
+    return _numbered(release, winning_forms(accepted))
 
-def _surveys_of(forms: DataFrame, input_dir: Inputs) -> DataFrame:
-    return survey_values(forms, intake.read_survey_lookups(forms.sparkSession, input_dir), "id")
 
-
-def _write_in_order(release: Release, name: str, rows: DataFrame) -> DataFrame:
-    return release.write(name, conform(rows, TABLES[name]).sortWithinPartitions(*ROW_ORDER[name]))
+def _surveys_of(release: CuratedRelease, forms: DataFrame) -> DataFrame:
+    return survey_values(forms, intake.read_survey_lookups(release.spark, release.inputs), "id")
 
 
 def _write_observations(
-    release: Release, input_dir: Inputs, observations: DataFrame, forms: DataFrame, zone: str
+    release: CuratedRelease, observations: DataFrame, forms: DataFrame, zone: str
 ) -> DataFrame:
-    code_lists, species_codes = read_tables(release.spark, input_dir, "code_lists", "species_codes")
+    code_lists, species_codes = release.read("code_lists", "species_codes")
     ids = forms.selectExpr("form_key", "id AS id_releve")
     placed = with_species_code(lookup_join(observations, ids, "form_key", "inner"), species_codes)
-    # Each writing task numbers its own rows, which spares the largest table a shuffle. A retried
-    # task replaces its whole file, so the ids stay unique.
     rows = detail_rows(placed, code_lists, zone)
-    rows = rows.withColumn("id", F.monotonically_increasing_id() + 1)
-    return _write_in_order(release, "stored_observations", rows)
+    return release.observations.replace(rows, number_by=["source_bdd", "source_id", "detail_pos"])
 
 
 def load_surveys(
-    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    input_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    check_lengths: bool = False,
 ) -> DataFrame:
     """Publish the survey table: one typed and decoded row per form key of the valid forms.
 
     Invalid forms are quarantined, or stop the load if it is ``strict``. On a reload a form key
     keeps its id, and the published rows of surveys that are gone go too.
     """
-    with Release(spark, output_dir, strict) as release:
-        surveys = _surveys_of(_numbered_forms(release, input_dir), input_dir)
-        written = _write_in_order(release, "stored_surveys", surveys)
-        fit_surveys_to_rows(release, written)
+    with _from_nothing(spark, input_dir, output_dir, strict, check_lengths) as release:
+        written = release.surveys.replace(_surveys_of(release, _numbered_forms(release)))
+        release.cascade()
     return list_surveys(written).drop("old_id", "source_id")
 
 
@@ -112,19 +117,25 @@ def load_observations(
     *,
     zone: str = "UTC",
     strict: bool = False,
+    check_lengths: bool = False,
 ) -> DataFrame:
     """Publish the observation table: one row per counted detail, tied to its survey.
 
     Invalid observations are quarantined, or stop the load if it is ``strict``. Update times are
-    wall time in ``zone``.
+    wall time in ``zone``. If the folder has a survey table, that gains the surveys of new forms.
     """
-    forms, landed = read_tables(spark, input_dir, "forms_json", "observations_json")
-    with Release(spark, output_dir, strict) as release:
+    with _from_nothing(spark, input_dir, output_dir, strict, check_lengths) as release:
+        forms, landed = release.read("forms_json", "observations_json")
         observations = release.start(intake.accept_observations, release, landed)
-        keys = _numbered(release, valid_survey_forms(forms).select("form_key").distinct())
-        published, _ = published_keys(release)
-        release.start_writing(PROMISED, by_survey_key(keys).join(published, "id", "left_anti"))
-        rows = _write_observations(release, input_dir, observations.result(), keys, zone)
+        forms = intake.checked(release, FORM, survey_forms(forms)).where(is_valid())
+        keys = _numbered(release, forms.select("form_key").distinct())
+        if surveys := release.published_table(SURVEY_TABLE):
+            new_keys = keys.join(surveys.rows, "id", "left_anti")
+            new_forms = winning_forms(forms.drop("item")).drop("id").join(new_keys, "form_key")
+            surveys.edit(added=stage(_surveys_of(release, stage(new_forms))))
+        else:
+            release.promise(by_survey_key(keys))
+        rows = _write_observations(release, observations.result(), keys, zone)
     return list_observations(rows, by_survey_key(keys)).drop("old_id", "seq")
 
 
@@ -135,6 +146,7 @@ def full_rebuild(
     *,
     zone: str = "UTC",
     strict: bool = False,
+    check_lengths: bool = False,
 ) -> DataFrame:
     """Rebuild both curated tables from the landing tables, and report per survey.
 
@@ -142,18 +154,17 @@ def full_rebuild(
     published together, and only if their keys are unique and every row has its survey. They hold
     no event of the change feed, so the next scheduled run applies all that it is offered.
     """
-    with Release(spark, output_dir, strict) as release:
+    with _from_nothing(spark, input_dir, output_dir, strict, check_lengths) as release:
+        forget_events(release)
+        release.require_sound_keys()
         landed = read_table(spark, input_dir, "observations_json")
         accepting = release.start(intake.accept_observations, release, landed)
-        forms, observations = _numbered_forms(release, input_dir), accepting.result()
-        writing = release.start(_write_observations, release, input_dir, observations, forms, zone)
-        typed = fill_types(_surveys_of(forms, input_dir), in_landing_order(observations))
-        surveys, rows = _write_in_order(release, "stored_surveys", typed), writing.result()
-        constraints.require_sound_keys(surveys, rows)
-        release.drop(PROMISED)
-        forget_events(release)
+        forms, observations = _numbered_forms(release), accepting.result()
+        writing = release.start(_write_observations, release, observations, forms, zone)
+        typed = fill_types(_surveys_of(release, forms), in_landing_order(observations))
+        surveys = release.surveys.replace(typed)
     shown = [SURVEY_KEY, "source_bdd", "survey_date", "carre_numnat", "altitude", "type_eps"]
-    return tally_surveys(surveys, rows, *shown)
+    return tally_surveys(surveys, writing.result(), *shown)
 
 
 def assign_survey_ids(spark: SparkSession, input_dir: Inputs) -> DataFrame:

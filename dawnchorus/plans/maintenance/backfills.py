@@ -18,25 +18,23 @@ from dawnchorus.operators.surveys import (
 )
 from dawnchorus.plans.intake import accept_forms, accept_observations, read_survey_lookups
 from dawnchorus.plans.listings import list_observations, list_surveys
-from dawnchorus.plans.references import fit_surveys_to_rows, ids_in_use
-from dawnchorus.sources.releases import Release
+from dawnchorus.plans.maintenance.differences import exchange_rows
+from dawnchorus.plans.publishing import CuratedRelease
 from dawnchorus.sources.schemas import SURVEYS
 from dawnchorus.sources.scratch import stage
-from dawnchorus.sources.tables import Inputs, read_curated, read_table, read_tables
+from dawnchorus.sources.tables import Inputs
 
 
-def _refresh_surveys(
-    release: Release, input_dir: Inputs, protocols: str, last_id: int
-) -> DataFrame:
-    landed, stored = read_tables(release.spark, input_dir, "forms_json", "stored_surveys")
+def _refresh_surveys(release: CuratedRelease, protocols: str, last_id: int) -> DataFrame:
+    (landed,), stored = release.read("forms_json"), release.surveys.found.rows
     forms = winning_forms(accept_forms(release, landed, protocols))
-    lookups = read_survey_lookups(release.spark, input_dir)
+    lookups = read_survey_lookups(release.spark, release.inputs)
     fresh = survey_values(stage(with_new_survey_ids(forms, stored, last_id)), lookups, "new_id")
     return upsert_surveys(stored, stage(fresh)).selectExpr(*SURVEYS, "outcome")
 
 
-def _accept_observations(release: Release, input_dir: Inputs) -> DataFrame:
-    landed, crosswalk = read_tables(release.spark, input_dir, "observations_json", "species_codes")
+def _accept_observations(release: CuratedRelease) -> DataFrame:
+    landed, crosswalk = release.read("observations_json", "species_codes")
     return with_species_code(accept_observations(release, landed), crosswalk)
 
 
@@ -48,10 +46,6 @@ def _as_updates(observations: DataFrame, surveys: DataFrame, sources: str) -> Da
     return observation_rows.in_landing_order(placed)
 
 
-def _write_typed_surveys(release: Release, surveys: DataFrame, updates: DataFrame) -> None:
-    release.start_writing("stored_surveys", fill_types(surveys, updates).selectExpr(*SURVEYS))
-
-
 def backfill_surveys(
     spark: SparkSession,
     input_dir: Inputs,
@@ -59,13 +53,13 @@ def backfill_surveys(
     *,
     protocols: str = POINT_COUNT_PROTOCOL,
     strict: bool = False,
+    check_lengths: bool = False,
 ) -> DataFrame:
     """Refresh or add the survey of every landed point-count form, and list the survey table."""
-    with Release(spark, output_dir, strict) as release:
-        last_id = ids_in_use(release, input_dir).survey
-        refreshed = _refresh_surveys(release, input_dir, protocols, last_id)
-        surveys = release.write("stored_surveys", refreshed)
-        fit_surveys_to_rows(release, surveys)
+    with CuratedRelease(spark, input_dir, output_dir, strict, check_lengths) as release:
+        last_id = release.last_ids().survey
+        refreshed = _refresh_surveys(release, protocols, last_id)
+        surveys = release.surveys.replace(refreshed, extra=["outcome"])
     return list_surveys(surveys, last_id, "outcome")
 
 
@@ -77,6 +71,7 @@ def backfill_observations(
     sources: str = PORTAL_SOURCES,
     zone: str = "UTC",
     strict: bool = False,
+    check_lengths: bool = False,
 ) -> DataFrame:
     """Reprocess the landed observations of portal surveys, and list the observation table.
 
@@ -84,18 +79,15 @@ def backfill_observations(
     and species, so rows without a species code pile up with every run; ``backfill_repeatable``
     avoids that.
     """
-    surveys, stored = read_curated(spark, input_dir)
-    code_lists = read_table(spark, input_dir, "code_lists")
-    with Release(spark, output_dir, strict) as release:
-        last = release.start(ids_in_use, release, input_dir)
-        updates = _as_updates(_accept_observations(release, input_dir), surveys, sources)
-        _write_typed_surveys(release, surveys, updates)
+    with CuratedRelease(spark, input_dir, output_dir, strict, check_lengths) as release:
+        surveys, last = release.surveys, release.start(release.last_ids)
+        updates = _as_updates(_accept_observations(release), surveys.rows, sources)
+        typed = fill_types(surveys.rows, updates).where(F.isnotnull("decided_by"))
+        release.start(surveys.patch, typed, "type_eps")
         cleared, arrivals = observation_rows.replace_by_species(updates)
         last_id = last.result().observation
-        added = observation_rows.numbered_details(arrivals, code_lists, last_id, zone)
-        merged = observation_rows.changed_table(stored, [cleared], added)
-        rows = release.write("stored_observations", merged)
-    return list_observations(rows, surveys, last_id).drop("seq")
+        exchange_rows(release, [cleared], arrivals, last_id, zone)
+    return list_observations(release.observations.result.rows, surveys.rows, last_id).drop("seq")
 
 
 def backfill_repeatable(
@@ -107,20 +99,18 @@ def backfill_repeatable(
     sources: str = PORTAL_SOURCES,
     zone: str = "UTC",
     strict: bool = False,
+    check_lengths: bool = False,
 ) -> DataFrame:
     """Backfill forms, then observations, publish both tables, and list the observation table.
 
     Each observation replaces only its own rows, so running this again changes nothing but ids.
     """
-    stored, code_lists = read_tables(spark, input_dir, "stored_observations", "code_lists")
-    with Release(spark, output_dir, strict) as release:
-        observations = release.start(_accept_observations, release, input_dir)
-        last = ids_in_use(release, input_dir)
-        surveys = stage(_refresh_surveys(release, input_dir, protocols, last.survey))
+    with CuratedRelease(spark, input_dir, output_dir, strict, check_lengths) as release:
+        observations, last = release.start(_accept_observations, release), release.last_ids()
+        surveys = stage(_refresh_surveys(release, protocols, last.survey))
         updates = _as_updates(observations.result(), surveys, sources)
-        _write_typed_surveys(release, surveys, updates)
-        added = observation_rows.numbered_details(updates, code_lists, last.observation, zone)
+        release.start(release.surveys.replace, fill_types(surveys, updates))
         replaced = observation_rows.of_sources(updates)
-        merged = observation_rows.changed_table(stored, [replaced], added)
-        rows = release.write("stored_observations", merged)
+        exchange_rows(release, [replaced], updates, last.observation, zone)
+    rows = release.observations.result.rows
     return list_observations(rows, surveys, last.observation).drop("seq")

@@ -1,6 +1,7 @@
 """Clear the curated tables of broken, piled-up, doubled and outdated rows, and of small files.
 
 Each job publishes what remains, sets aside what it takes out, and changes nothing a second time.
+It finds its rows from a few narrow columns, and writes only the files that hold them again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +14,24 @@ from dawnchorus.operators.joins import lookup_join, unique_join
 from dawnchorus.operators.observations import form_observations
 from dawnchorus.operators.ordering import walk_groups
 from dawnchorus.operators.payloads import is_valid
+from dawnchorus.operators.rewrites import StoredTable
+from dawnchorus.operators.skipping import keyed_join, sifted_join
 from dawnchorus.operators.surveys import SURVEY_KEY
 from dawnchorus.plans.audits.duplicates import doubled_visits
-from dawnchorus.plans.audits.integrity import OBSERVATION_LENGTHS, SURVEY_LENGTHS, SURVEY_TYPES
-from dawnchorus.sources.releases import Release
-from dawnchorus.sources.rewrites import StoredTable
-from dawnchorus.sources.schemas import OBSERVATION_VALUES, OBSERVATIONS, ROW_ORDER, SURVEYS
+from dawnchorus.plans.audits.integrity import SURVEY_TYPES
+from dawnchorus.plans.maintenance.incremental import EVENT_HISTORY
+from dawnchorus.plans.publishing import CuratedRelease
+from dawnchorus.sources import history
+from dawnchorus.sources.schemas import OBSERVATION_LENGTHS, OBSERVATION_VALUES, SURVEY_LENGTHS
 from dawnchorus.sources.scratch import stage
-from dawnchorus.sources.tables import Inputs, read_curated, read_tables
+from dawnchorus.sources.tables import Inputs
 
+_VERDICT = ["outcome", "rule_name", "survey_id"]
 
-def _judge_surveys(surveys: DataFrame) -> DataFrame:
-    """Add each survey's ``outcome``, the ``rule_name`` that rejects it and its ``survey_id``."""
+
+def _judge_surveys(table: StoredTable) -> DataFrame:
+    """Each survey's ``outcome``, the ``rule_name`` that rejects it and its ``survey_id``."""
+    surveys = table.rows
     broken = F.when(constraints.too_long(SURVEY_LENGTHS), "length")
     broken = broken.when(~F.col("type_eps").isin(*SURVEY_TYPES), "allowed")
     sound = surveys.where(broken.isNull() & F.isnotnull(SURVEY_KEY))
@@ -32,27 +39,47 @@ def _judge_surveys(surveys: DataFrame) -> DataFrame:
     survey_id = F.coalesce("holder", F.when(broken.isNull(), F.col("id")))
     outcome = F.when(survey_id == F.col("id"), "kept").when(survey_id.isNotNull(), "merged")
     return lookup_join(surveys, holders, SURVEY_KEY).select(
-        *SURVEYS,
+        *table.locator,
         outcome.otherwise("rejected").alias("outcome"),
         F.when(survey_id.isNull(), broken).alias("rule_name"),
         survey_id.alias("survey_id"),
     )
 
 
-def _judge_rows(rows: DataFrame, judged_surveys: DataFrame) -> DataFrame:
-    """Add the same three columns to observation rows."""
+def _judge_rows(table: StoredTable, judged_surveys: DataFrame) -> DataFrame:
+    """The same three columns for each observation row."""
+    rows = table.rows.withColumn("is_long", constraints.too_long(OBSERVATION_LENGTHS))
     targets = judged_surveys.selectExpr("id AS id_releve", "survey_id AS target")
-    broken = F.when(constraints.too_long(OBSERVATION_LENGTHS), "length")
+    broken = F.when(F.col("is_long"), "length")
     broken = broken.when(F.expr("id_releve IS NOT NULL AND target IS NULL"), "reference")
     outcome = F.when(broken.isNotNull(), "rejected").when(F.expr("target != id_releve"), "moved")
     return lookup_join(rows, targets, "id_releve").select(
-        *OBSERVATIONS,
+        *table.locator,
         outcome.otherwise("kept").alias("outcome"),
         broken.alias("rule_name"),
         F.when(broken.isNull(), F.col("target")).alias("survey_id"),
     )
 
 
+def mend_constraints(release: CuratedRelease) -> DataFrame:
+    """The work of ``enforce_constraints`` within a release."""
+    release.require_sound_keys()
+    surveys = stage(_judge_surveys(release.surveys))
+    dropped = release.surveys.select(surveys.where("outcome != 'kept'"), *_VERDICT)
+    set_aside = dropped.whole_rows(*_VERDICT).fillna({"rule_name": "unique"})
+    release.quarantine("rejected_stored_surveys", set_aside)
+    release.start(release.surveys.edit, dropped)
+
+    rows = stage(_judge_rows(release.observations, surveys))
+    displaced = release.observations.select(rows.where("outcome != 'kept'"), *_VERDICT)
+    whole = stage(displaced.whole_rows(*_VERDICT))
+    release.quarantine("rejected_stored_observations", whole.where("outcome = 'rejected'"))
+    moved = whole.where("outcome = 'moved'").withColumn("id_releve", F.col("survey_id"))
+    release.observations.edit(displaced, moved)
+    listed = surveys.selectExpr("'stored_surveys' AS table_name", "id", *_VERDICT)
+    return listed.union(rows.selectExpr("'stored_observations'", "id", *_VERDICT))
+
+
 def enforce_constraints(
     spark: SparkSession, input_dir: Inputs, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -62,21 +89,24 @@ def enforce_constraints(
     kept; the others are merged into it and their rows moved. What cannot stay is rejected. Merged
     and rejected rows are quarantined whole, or stop the run if it is ``strict``.
     """
-    stored_surveys, stored_rows = read_curated(spark, input_dir)
-    surveys = stage(_judge_surveys(stored_surveys))
-    rows = stage(_judge_rows(stored_rows, surveys))
-    with Release(spark, output_dir, strict) as release:
-        set_aside = surveys.where("outcome != 'kept'").fillna({"rule_name": "unique"})
-        release.quarantine("rejected_stored_surveys", set_aside)
-        release.quarantine("rejected_stored_observations", rows.where("outcome = 'rejected'"))
-        kept = surveys.where("outcome = 'kept'").select(*SURVEYS)
-        writing = release.start_writing("stored_surveys", kept)
-        placed = rows.where("outcome != 'rejected'").withColumn("id_releve", F.col("survey_id"))
-        placed = release.write("stored_observations", placed.select(*OBSERVATIONS))
-        constraints.require_sound_keys(writing.result(), placed)
-    shown = ["id", "outcome", "rule_name", "survey_id"]
-    listed = surveys.selectExpr("'stored_surveys' AS table_name", *shown)
-    return listed.union(rows.selectExpr("'stored_observations'", *shown))
+    with CuratedRelease(spark, input_dir, output_dir, strict) as release:
+        return mend_constraints(release)
+
+
+def drop_piled_up_rows(release: CuratedRelease) -> DataFrame:
+    """The work of ``remove_piled_up_rows`` within a release."""
+    table, source = release.observations, ["source_bdd", "source_id"]
+    rows = table.rows.select(*table.locator, *source)
+    held = stage(rows.dropna(subset=source).groupBy(*source).count().where("count > 1"))
+    (landed,) = release.read("observations_json")
+    suspects = sifted_join(landed, held.toDF("site", "id", "held"), ["site", "id"])
+    surplus = F.col("held") - F.greatest(F.array_size("counts"), F.lit(1))
+    excess = form_observations(suspects).where(is_valid()).select("site", "id", surplus)
+    excess = stage(excess.toDF(*source, "surplus").where("surplus > 0"))
+    ranked = walk_groups(sifted_join(rows, excess, source), source, ["id"])
+    removed = table.select(ranked.where("position <= surplus"))
+    release.start_writing("piled_up_rows", removed.whole_rows())
+    return table.edit(removed).select("id", "id_releve", *OBSERVATION_VALUES)
 
 
 def remove_piled_up_rows(
@@ -87,33 +117,44 @@ def remove_piled_up_rows(
     A valid landed observation is due one row per detail, and at least one. If it has more, those
     with the greatest ids stay and the others go to ``piled_up_rows``.
     """
-    rows, landed = read_tables(spark, input_dir, "stored_observations", "observations_json")
-    source = ["source_bdd", "source_id"]
-    valid = form_observations(landed).where(is_valid())
-    due = valid.select("site", "id", F.greatest(F.array_size("counts"), F.lit(1)))
-    held = rows.groupBy(*source).count().where("count > 1")
-    excess = held.join(due.toDF(*source, "due"), source).where("count > due")
-    excess = stage(excess.selectExpr(*source, "count - due AS surplus"))
-    ranked = walk_groups(lookup_join(rows, excess, source, "inner"), source, ["id"])
-    with Release(spark, output_dir) as release:
-        surplus = ranked.where("position <= surplus").select(*OBSERVATIONS)
-        removed = release.write("piled_up_rows", surplus).select("id")
-        remaining = unique_join(rows, removed, "id", "left_anti")
-        remaining = release.write("stored_observations", remaining)
-    return remaining.select("id", "id_releve", *OBSERVATION_VALUES)
-
-
-def _judge_doubled_rows(rows: DataFrame, survivors: DataFrame) -> DataFrame:
+    with CuratedRelease(spark, input_dir, output_dir) as release:
+        return drop_piled_up_rows(release)
+
+
+def _judge_doubled_rows(table: StoredTable, survivors: DataFrame) -> DataFrame:
     """The rows of doubled visits with their ``survivor_id``, and whether each ``stays``."""
     portal_id = F.when(F.isnull("codesp_euring"), F.col("vn_is_species"))
-    doubled = lookup_join(rows, survivors, "id_releve", "inner")
-    doubled = stage(doubled.withColumn("species", F.struct("codesp_euring", portal_id)))
+    species = F.struct("codesp_euring", portal_id).alias("species")
+    rows = table.rows.select(*table.locator, species, "nombre")
+    doubled = stage(keyed_join(rows, survivors, "id_releve"))
     counts = doubled.groupBy("survivor_id", "species", "id_releve")
     counts = counts.agg(F.sum(F.greatest("nombre", F.lit(0))).alias("birds"))
     winner = F.min_by("id_releve", F.struct(-F.col("birds"), "id_releve")).alias("winner")
     winners = counts.groupBy("survivor_id", "species").agg(winner)
     judged = lookup_join(doubled, winners, ["survivor_id", "species"])
-    return stage(judged.selectExpr(*OBSERVATIONS, "survivor_id", "id_releve = winner AS stays"))
+    return judged.withColumn("stays", F.expr("id_releve = winner"))
+
+
+def fold_doubled_visits(release: CuratedRelease, sources: str = PORTAL_SOURCES) -> DataFrame:
+    """The work of ``retire_duplicate_surveys`` within a release."""
+    surveys, rows = release.surveys, release.observations
+    doubles = doubled_visits(surveys.rows, sources).selectExpr("id", "first_id AS survivor_id")
+    doubles = stage(doubles)
+    later_ones = keyed_join(surveys.rows, doubles.where("id != survivor_id"), "id")
+    retired = surveys.select(later_ones, "survivor_id")
+    release.start_writing("retired_surveys", retired.whole_rows("survivor_id"))
+    release.start(surveys.edit, retired)
+
+    judged = _judge_doubled_rows(rows, doubles.withColumnRenamed("id", "id_releve"))
+    fate = ["survivor_id", "stays"]
+    displaced = rows.select(judged.where("NOT stays OR id_releve != survivor_id"), *fate)
+    whole = stage(displaced.whole_rows(*fate))
+    release.start_writing("retired_observations", whole.where("NOT stays").drop("stays"))
+    moved = whole.where("stays")
+    remaining = rows.edit(displaced, moved.withColumn("id_releve", F.col("survivor_id")))
+    traced = unique_join(remaining, moved.selectExpr("id", "id_releve AS left"), "id", "left")
+    origin = F.coalesce("left", "id_releve").alias("old_releve")
+    return traced.select("id", "id_releve", origin, *OBSERVATION_VALUES)
 
 
 def retire_duplicate_surveys(
@@ -129,25 +170,8 @@ def retire_duplicate_surveys(
     birds count once and no species is lost. The rest go to ``retired_surveys`` and
     ``retired_observations``.
     """
-    surveys, rows = read_curated(spark, input_dir)
-    doubles = stage(doubled_visits(surveys, sources).selectExpr("id", "first_id AS survivor_id"))
-    survivors = doubles.withColumnRenamed("id", "id_releve")
-    retired = doubles.where("id != survivor_id")
-    judged = _judge_doubled_rows(rows, survivors)
-    single = lookup_join(rows, survivors, "id_releve", "left_anti")
-    remaining = single.unionByName(judged.where("stays"), allowMissingColumns=True).withColumns(
-        {"id_releve": F.coalesce("survivor_id", "id_releve"), "old_releve": F.col("id_releve")}
-    )
-    remaining = remaining.select(*OBSERVATIONS, "old_releve")
-    with Release(spark, output_dir) as release:
-        release.start_writing("retired_surveys", unique_join(surveys, retired, "id", "inner"))
-        release.start_writing("stored_surveys", unique_join(surveys, retired, "id", "left_anti"))
-        release.start_writing("retired_observations", judged.where("NOT stays").drop("stays"))
-        written = release.write("stored_observations", remaining)
-        stranded = lookup_join(written, retired.toDF(*survivors.columns), "id_releve", "left_semi")
-        check = constraints.report(stranded, "id_releve", "reference")
-        constraints.require({"stored_observations": [check]})
-    return written.select("id", "id_releve", "old_releve", *OBSERVATION_VALUES)
+    with CuratedRelease(spark, input_dir, output_dir) as release:
+        return fold_doubled_visits(release, sources)
 
 
 def compact_curated_tables(
@@ -155,12 +179,15 @@ def compact_curated_tables(
 ) -> DataFrame:
     """Write both curated tables anew in even, sorted files, and count their rows per source.
 
-    Each incremental run adds small files and keeps older ones, also those of its input. After this
-    job the tables are quick to scan again and depend on no earlier file.
+    Every change adds small files and keeps older ones, also those of its input. After this job the
+    tables are quick to scan again and depend on no earlier file. The folder's memory of events
+    shrinks to one row per event and one per subject.
     """
-    with Release(spark, output_dir) as release:
-        tables = {name: StoredTable(release, input_dir, name, reuse=False) for name in ROW_ORDER}
-        writes = {name: release.start(each.publish, each.rows, []) for name, each in tables.items()}
+    with CuratedRelease(spark, input_dir, output_dir) as release:
+        tables = {"stored_surveys": release.surveys, "stored_observations": release.observations}
+        writes = {name: release.start(each.replace, each.rows) for name, each in tables.items()}
+        for name, merge in EVENT_HISTORY.items():
+            release.start(history.merge_all, release, name, merge)
     surveys, rows = (
         write.result().groupBy(F.lit(name).alias("table_name"), "source_bdd").count()
         for name, write in writes.items()
@@ -168,15 +195,9 @@ def compact_curated_tables(
     return surveys.union(rows).withColumnRenamed("count", "stored_rows")
 
 
-def recode_species(
-    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
-) -> DataFrame:
-    """Give stored observation rows the species code that the crosswalk now holds, and list them.
-
-    Only the portal species id is needed, not the landed payload. A row for which the crosswalk has
-    no code keeps the one it has.
-    """
-    rows, species_codes = read_tables(spark, input_dir, "stored_observations", "species_codes")
+def refresh_species_codes(release: CuratedRelease) -> DataFrame:
+    """The work of ``recode_species`` within a release."""
+    table, (species_codes,) = release.observations, release.read("species_codes")
     outcome = (
         F.when(F.isnull("vn_is_species"), "no_portal_id")
         .when(F.isnull("codesp_euring"), "unmapped")
@@ -184,11 +205,21 @@ def recode_species(
         .when(F.expr("old_code != codesp_euring"), "changed")
         .otherwise("same")
     )
-    recoded = (
-        with_species_code(rows.withColumnRenamed("codesp_euring", "old_code"), species_codes)
-        .withColumns({"outcome": outcome, "codesp_euring": F.coalesce("codesp_euring", "old_code")})
-        .select(*OBSERVATIONS, "old_code", "outcome")
+    rows = table.rows.withColumnRenamed("codesp_euring", "old_code")
+    recoded = with_species_code(rows, species_codes).withColumns(
+        {"outcome": outcome, "codesp_euring": F.coalesce("codesp_euring", "old_code")}
     )
-    with Release(spark, output_dir) as release:
-        written = release.write("stored_observations", recoded)
-    return written.select("id", "vn_is_species", "old_code", "codesp_euring", "outcome")
+    table.patch(recoded.where("outcome IN ('filled', 'changed')"), "codesp_euring")
+    return recoded.select("id", "vn_is_species", "old_code", "codesp_euring", "outcome")
+
+
+def recode_species(
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+) -> DataFrame:
+    """Give stored observation rows the species code that the crosswalk now holds, and list them.
+
+    Only the portal species id is needed, not the landed payload. A row for which the crosswalk has
+    no code keeps the one it has.
+    """
+    with CuratedRelease(spark, input_dir, output_dir) as release:
+        return refresh_species_codes(release)

@@ -1,22 +1,25 @@
 """What a batch of events changes in the curated tables, and publishing no more than that."""
 
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dawnchorus.operators import constraints
+from dawnchorus.functions.geometry import to_lambert93
 from dawnchorus.operators.change_batch import BY_SPECIES, ChangeBatch, LastIds
-from dawnchorus.operators.joins import lookup_join, matching_any, unique_join
+from dawnchorus.operators.changes import FORM
+from dawnchorus.operators.elevation import tiles_under
+from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.observation_rows import numbered_details
-from dawnchorus.operators.surveys import SURVEY_KEY
+from dawnchorus.operators.rewrites import Selection
+from dawnchorus.operators.skipping import narrowed, with_keys
+from dawnchorus.operators.surveys import SURVEY_KEY, by_survey_key
 from dawnchorus.plans.intake import accept_changes, read_survey_lookups
-from dawnchorus.plans.references import ids_in_use
-from dawnchorus.sources.releases import Release
-from dawnchorus.sources.rewrites import StoredTable
+from dawnchorus.plans.publishing import CuratedRelease
 from dawnchorus.sources.schemas import OBSERVATIONS, SURVEYS, conform
 from dawnchorus.sources.scratch import stage
-from dawnchorus.sources.tables import Inputs, read_tables
+from dawnchorus.sources.tables import Inputs
 
 _SAME_PLACE_METRES = 0.001
 _LISTING = {
@@ -39,7 +42,7 @@ class Rules(NamedTuple):
 
 
 def _compare_surveys(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each survey as it ends, or as it was if deleted, with a ``change_kind`` if it changed."""
+    """Each survey as it ends or was deleted, as it ``was``, and its ``change_kind`` if any."""
     same = [f"old.{name} <=> new.{name}" for name in SURVEYS if name != "geom"] + [
         f"(old.{axis} <=> new.{axis} OR abs(old.{axis} - new.{axis}) <= {_SAME_PLACE_METRES})"
         for axis in ("geom.x", "geom.y")
@@ -48,63 +51,62 @@ def _compare_surveys(before: DataFrame, after: DataFrame) -> DataFrame:
         "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' "
         f"WHEN {' AND '.join(same)} THEN NULL ELSE 'update' END AS change_kind"
     )
-    old = before.select("id", "file", F.struct(*SURVEYS).alias("old"))
+    old = before.select("id", F.struct(*SURVEYS).alias("old"), F.struct("*").alias("was"))
     paired = old.join(after.select("id", F.struct(*SURVEYS).alias("new")), "id", "full")
-    compared = paired.selectExpr("coalesce(new, old) AS survey", kind, "file")
-    return compared.select("survey.*", "change_kind", "file")
+    compared = paired.selectExpr("coalesce(new, old) AS survey", kind, "was")
+    return compared.select("survey.*", "change_kind", "was")
+
+
+def exchange_rows(
+    release: CuratedRelease,
+    removals: Sequence[DataFrame],
+    arrivals: DataFrame,
+    last_id: int,
+    zone: str,
+) -> tuple[Selection, DataFrame]:
+    """Take the removals out of the observation table and put in the arrivals; return both rows."""
+    added = numbered_details(arrivals, *release.read("code_lists"), last_id, zone)
+    adding, deleted = release.start(stage, added), release.observations.select_keys(removals)
+    release.observations.edit(deleted, adding.result())
+    return deleted, adding.result()
 
 
-def change_surveys(
-    release: Release, inputs: Inputs, batch: ChangeBatch, reuse: bool = True
-) -> DataFrame:
-    """Write the batch's effect on the survey table, and list the surveys of its form keys."""
-    table = StoredTable(release, inputs, "stored_surveys", reuse)
-    before = stage(batch.concerned(table.rows))
-    merged = batch.merge_forms(before.drop("file"), read_survey_lookups(release.spark, inputs))
-    compared = stage(_compare_surveys(before, batch.settle_types(merged)))
-
-    def rewrite() -> None:
-        outdated = compared.where("change_kind IN ('update', 'delete')")
-        rows, untouched = table.split(outdated)
-        fresh = compared.where("change_kind IN ('insert', 'update')").select(*SURVEYS)
-        rows = unique_join(rows, outdated.select("id"), "id", "left_anti")
-        table.publish(rows.unionByName(fresh), untouched)
-
-    release.start(rewrite)
-    return compared.drop("file")
-
-
-def change_observations(
-    release: Release, inputs: Inputs, batch: ChangeBatch, last: LastIds, rules: Rules, reuse: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Write the batch's effect on the observation table; return the deleted and the new rows."""
-    table = StoredTable(release, inputs, "stored_observations", reuse)
-    code_lists, species_codes = read_tables(release.spark, inputs, "code_lists", "species_codes")
-    removals, arrivals = batch.observation_changes(species_codes, rules.replace_by)
-    added = numbered_details(arrivals, code_lists, last.observation, rules.zone)
-    adding = release.start(stage, added)
-    gone = stage(matching_any(table.rows, removals).select("id", "file"))
-    rows, untouched = table.split(gone)
-    kept, deleted = (unique_join(rows, gone, "id", how) for how in ("left_anti", "left_semi"))
-    release.start(table.publish, kept.unionByName(adding.result()), untouched)
-    return deleted, adding.result()
+class BatchRun:
+    """Accepted events of both kinds, on their way into the tables of a release.
 
+    Only the parts of the tables that can hold the events' keys are read, and only the files that
+    hold a changed row are written again. New rows are numbered above ``last``.
+    """
 
-def require_sound_changes(surveys: DataFrame, new_rows: DataFrame) -> None:
-    """Refuse new rows without a survey, and new surveys whose form key another one holds."""
-    standing = surveys.where("NOT change_kind <=> 'delete'")
-    holders = standing.groupBy(SURVEY_KEY).agg(
-        F.count("*").alias("holders"), F.expr("min(if(change_kind = 'insert', id, NULL)) AS id")
-    )
-    repeated = holders.where("holders > 1 AND id IS NOT NULL")
-    parents = new_rows.groupBy("id_releve").agg(F.min("id").alias("id"))
-    orphans = parents.join(standing.selectExpr("id AS id_releve"), "id_releve", "left_anti")
-    constraints.require(
-        {
-            "stored_surveys": [constraints.report(repeated, SURVEY_KEY, "unique")],
-            "stored_observations": [constraints.report(orphans, "id_releve", "reference")],
-        }
-    )
+    def __init__(self, release: CuratedRelease, events: Mapping[str, DataFrame], last: LastIds):
+        keys = DataFrame.union(*(part.select("form_key") for part in events.values())).distinct()
+        self._release, self._forms, self._last = release, events[FORM], last
+        self._concerned = stage(with_keys(release.surveys.rows, by_survey_key(keys)))
+        self.batch = ChangeBatch(events, self._concerned, last.survey, serial=True)
+
+    def _merged_surveys(self) -> DataFrame:
+        before = self._concerned.drop("file")
+        if not self.batch.upserts_forms():
+            return self.batch.spared(before)
+        lookups = read_survey_lookups(self._release.spark, self._release.inputs)
+        position = to_lambert93(F.col("longitude"), F.col("latitude"))
+        tiles = tiles_under(self._forms.select(position.alias("geom")), lookups.dem_tiles)
+        return self.batch.merge_forms(before, lookups._replace(dem_tiles=tiles))
+
+    def change_surveys(self) -> DataFrame:
+        """Change the survey table, and return what differs, with its ``change_kind``."""
+        settled = self.batch.settle_types(self._merged_surveys())
+        changed = stage(_compare_surveys(self._concerned, settled).dropna(subset="change_kind"))
+        table = self._release.surveys
+        outdated = table.select(changed.where("change_kind != 'insert'").select("was.*"))
+        table.edit(outdated, changed.where("change_kind != 'delete'"))
+        return changed.drop("was")
+
+    def change_observations(self, rules: Rules) -> tuple[Selection, DataFrame]:
+        """Change the observation table, and return the deleted and the new rows."""
+        (species_codes,) = self._release.read("species_codes")
+        removals, arrivals = self.batch.observation_changes(species_codes, rules.replace_by)
+        return exchange_rows(self._release, removals, arrivals, self._last.observation, rules.zone)
 
 
 def publish_row_changes(
@@ -115,6 +117,7 @@ def publish_row_changes(
     replace_by: str = BY_SPECIES,
     zone: str = "UTC",
     strict: bool = False,
+    check_lengths: bool = False,
 ) -> DataFrame:
     """Apply the change feed, and list its net inserts, updates and deletes in both curated tables.
 
@@ -123,22 +126,19 @@ def publish_row_changes(
     not copied: the release names them where they lie, also in the input, so keep those. A survey
     that is deleted and created again gives a delete and an insert, and so does a replaced row.
     """
-    changes, stored = read_tables(spark, input_dir, "landing_changes", "stored_surveys")
-    with Release(spark, output_dir, strict) as release:
-        last = release.start(ids_in_use, release, input_dir)
-        batch = ChangeBatch(accept_changes(release, changes), stored, last.result().survey)
-        changing = release.start(change_surveys, release, input_dir, batch)
-        deleted, inserted = change_observations(
-            release, input_dir, batch, last.result(), Rules(replace_by, zone), reuse=True
-        )
-        release.start(require_sound_changes, changing.result(), inserted)
-        surveys = changing.result().dropna(subset="change_kind")
-        surveys = release.write("survey_differences", surveys)
-        rows = deleted.selectExpr("*", "'delete' AS change_kind")
+    with CuratedRelease(spark, input_dir, output_dir, strict, check_lengths) as release:
+        changes, last = release.whole_feed(), release.start(release.last_ids)
+        run = BatchRun(release, accept_changes(release, changes), last.result())
+        changing = release.start(run.change_surveys)
+        deleted, inserted = run.change_observations(Rules(replace_by, zone))
+        surveys = release.write("survey_differences", changing.result())
+        rows = deleted.whole_rows().selectExpr("*", "'delete' AS change_kind")
         rows = rows.unionByName(inserted.selectExpr("*", "'insert' AS change_kind"))
         rows = release.write("observation_differences", rows)
 
-    keys = stored.select("id", SURVEY_KEY).union(batch.created_keys()).toDF("id_releve", "form_key")
+    stored = narrowed(release.surveys.rows, rows.selectExpr("id_releve AS id"))
+    keys = stored.select("id", SURVEY_KEY).union(run.batch.created_keys())
+    keys = keys.toDF("id_releve", "form_key")
     is_new = F.col("change_kind") == "insert"
     origin = {name: F.when(is_new, F.col(name)) for name in ("seq", "detail_pos")}
     listed = {

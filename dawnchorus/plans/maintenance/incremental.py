@@ -1,60 +1,81 @@
 """Bring the curated tables up to date from new events only, resuming where the last run stopped.
 
 Each run publishes, in one release, the tables, the ``seq`` of the events taken so far
-(``seen_events``), those it rejected, and its progress. Of the tables it rewrites only the files
-that hold a changed row. An event offered again is recognised and skipped. One that comes late,
-below the highest ``seq`` applied, is applied when it comes, unless a newer event of the same form
-key or observation already was; then it goes to ``superseded_changes``.
+(``seen_events``), those it rejected, and its progress. Of the tables it reads only the row groups
+that can hold its keys, and rewrites only the files that hold a changed row. An event offered again
+is recognised and skipped. One that comes late, below the highest ``seq`` applied, is applied when
+it comes, unless a newer event of the same form key or observation already was; then it goes to
+``superseded_changes``.
 """
 
 import sys
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dawnchorus.operators.change_batch import BY_SPECIES, ChangeBatch, LastIds
+from dawnchorus.operators.change_batch import BY_SPECIES, LastIds
 from dawnchorus.operators.changes import FORM
 from dawnchorus.operators.joins import lookup_join, unique_join
 from dawnchorus.operators.observations import DETAIL_ARRAYS
-from dawnchorus.operators.ordering import greatest_id
+from dawnchorus.operators.skipping import narrowed
 from dawnchorus.operators.surveys import SURVEY_KEY
 from dawnchorus.plans.intake import accept_changes
 from dawnchorus.plans.listings import tally_surveys, with_old_id
-from dawnchorus.plans.maintenance.differences import (
-    Rules,
-    change_observations,
-    change_surveys,
-    require_sound_changes,
-)
-from dawnchorus.plans.references import ids_in_use
+from dawnchorus.plans.maintenance.differences import BatchRun, Rules
+from dawnchorus.plans.publishing import CuratedRelease, EventsAtRisk
+from dawnchorus.sources import history
 from dawnchorus.sources.releases import Release, current_manifest
 from dawnchorus.sources.schemas import CHANGES, ddl
 from dawnchorus.sources.scratch import scratch_folder, scratch_scope, stage
 from dawnchorus.sources.tables import Inputs, prefer, read_curated, read_table
 
 
+def _each_seq(events: DataFrame) -> DataFrame:
+    return events.repartitionByRange("seq").distinct().sortWithinPartitions("seq")
+
+
+def _newest_per_subject(events: DataFrame) -> DataFrame:
+    return events.groupBy("subject").agg(F.max("seq").alias("seq")).orderBy("subject")
+
+
+# What a folder remembers of past events, and how the parts of each table are merged.
+EVENT_HISTORY = {"seen_events": _each_seq, "applied_subjects": _newest_per_subject}
+
+
+def _remember(release: Release, name: str, rows: DataFrame) -> None:
+    release.start(history.append, release, name, rows, EVENT_HISTORY[name])
+
+
 def forget_events(release: Release) -> None:
     """Let all events be applied again, as they must be once the tables are built anew."""
-    release.drop("seen_events", "applied_subjects")
-    for name in ("last_seq", "starting_ids", "surveys_only"):
+    release.drop(*EVENT_HISTORY)
+    for name in ("last_seq", "starting_ids", "surveys_only", "cycle"):
         release.progress.pop(name, None)
 
 
-def _unseen(release: Release, changes: DataFrame) -> tuple[DataFrame, int | None, int | None]:
-    """The events that no release has taken yet, with their lowest and highest ``seq``."""
+class Unseen(NamedTuple):
+    """Events that no release has taken yet, with their lowest and highest ``seq``."""
+
+    events: DataFrame
+    oldest: int
+    newest: int
+
+
+def find_unseen(release: Release, changes: DataFrame) -> Unseen | None:
+    """The unseen ones among ``changes``, if there are any."""
     span, applied = (F.min("seq"), F.max("seq")), release.progress.get("last_seq")
     oldest, newest = changes.agg(*span).first()
-    if oldest is None or applied is None or oldest > applied:
-        return changes, oldest, newest
-
-    seen = read_table(release.spark, release.folder, "seen_events").where(F.col("seq") >= oldest)
-    oldest, newest = changes.select("seq").join(seen, "seq", "left_anti").agg(*span).first()
-    recent = changes.where(F.col("seq") >= oldest)
-    if oldest is not None and oldest <= applied:
-        recent = unique_join(recent, seen.where(F.col("seq") >= oldest), "seq", "left_anti")
-    return recent, oldest, newest
+    if oldest is not None and applied is not None and oldest <= applied:
+        seen = read_table(release.spark, release.folder, "seen_events")
+        seen = seen.where(F.col("seq").between(oldest, newest))
+        oldest, newest = changes.select("seq").join(seen, "seq", "left_anti").agg(*span).first()
+        changes = changes.where(F.col("seq") >= oldest)
+        if oldest is not None and oldest <= applied:
+            changes = unique_join(changes, seen.where(F.col("seq") >= oldest), "seq", "left_anti")
+    return None if oldest is None else Unseen(changes, oldest, newest)
 
 
 def _subject() -> Column:
@@ -73,37 +94,37 @@ def _set_aside_superseded(
 ) -> dict[str, DataFrame]:
     """The events for whose subject no newer one has been applied."""
     applied = read_table(release.spark, release.folder, "applied_subjects")
-    newer = applied.where(F.col("seq") > oldest)
+    overdue = _outline(events).where(F.col("seq") < release.progress["last_seq"])
+    newer = narrowed(applied.where(F.col("seq") > oldest), overdue.select("subject"))
     newer = newer.groupBy("subject").agg(F.max("seq").alias("newest"))
-    late = lookup_join(_outline(events), newer, "subject", "inner").where("seq < newest")
+    late = lookup_join(overdue, newer, "subject", "inner").where("seq < newest")
     late = stage(late.select("seq"))
     superseded = unique_join(offered, late, "seq", "left_semi").dropDuplicates(["seq"])
     release.start_writing("superseded_changes", superseded)
     return {kind: unique_join(part, late, "seq", "left_anti") for kind, part in events.items()}
 
 
-def _last_ids(release: Release, tables: Inputs) -> LastIds:
-    """The ids given out so far. They are looked up only if another job wrote the last release."""
-    if release.progress.get("last_ids_as_of") == release.previous.number:
-        return LastIds(*release.progress["last_ids"])
-    return ids_in_use(release, tables)
+def _require_same_tables(release: Release, surveys_only: bool) -> None:
+    if release.progress.setdefault("surveys_only", surveys_only) != surveys_only:
+        raise EventsAtRisk(f"Earlier runs in {release.folder} had surveys_only={not surveys_only}")
 
 
-def _apply(release: Release, tables: Inputs, events: Mapping[str, DataFrame], rules: Rules) -> None:
-    """Change the tables and note the ids in use, which never fall, whatever is deleted."""
-    last = _last_ids(release, tables)
-    batch = ChangeBatch(events, read_table(release.spark, tables, "stored_surveys"), last.survey)
-    # The first run copies the stored tables, in the order that lets later ones touch few files.
-    reuse = "last_seq" in release.previous.progress
-    surveys = release.start(change_surveys, release, tables, batch, reuse)
-    newest_row = 0
-    if not release.progress["surveys_only"]:
-        _, added = change_observations(release, tables, batch, last, rules, reuse)
-        release.start(require_sound_changes, surveys.result(), added)
-        newest_row = greatest_id(added)
-    release.progress.setdefault("starting_ids", last)
-    release.progress["last_ids"] = list(map(max, last, (greatest_id(surveys.result()), newest_row)))
-    release.progress["last_ids_as_of"] = release.previous.number + 1
+def apply_unseen(
+    release: CuratedRelease, unseen: Unseen, rules: Rules, surveys_only: bool = False
+) -> None:
+    """Change the tables of a release by the events, and note in its progress that they were."""
+    _require_same_tables(release, surveys_only)
+    applied = release.progress.get("last_seq", unseen.oldest)
+    _remember(release, "seen_events", unseen.events.select("seq"))
+    events = accept_changes(release, unseen.events, unused=DETAIL_ARRAYS if surveys_only else ())
+    if unseen.oldest < applied:
+        events = _set_aside_superseded(release, events, unseen.events, unseen.oldest)
+    _remember(release, "applied_subjects", _outline(events))
+    run = BatchRun(release, events, release.last_ids(remember=True))
+    release.start(run.change_surveys)
+    if not surveys_only:
+        run.change_observations(rules)
+    release.progress["last_seq"] = max(unseen.newest, applied)
 
 
 def apply_new_changes(
@@ -116,29 +137,20 @@ def apply_new_changes(
     replace_by: str = BY_SPECIES,
     zone: str = "UTC",
     strict: bool = False,
+    check_lengths: bool = False,
 ) -> None:
     """Apply the unseen ones among ``changes`` to the tables in ``output_dir``.
 
-    The first run starts from the stored tables in ``input_dir``. Without unseen events nothing
-    is published.
+    The first run starts from the stored tables in ``input_dir``, and copies them into the layout
+    that lets later runs touch little. Without unseen events nothing is published.
     """
     # Opened first, so that a release which another run publishes meanwhile makes this one fail.
-    release = Release(spark, output_dir, strict)
-    if release.progress.setdefault("surveys_only", surveys_only) != surveys_only:
-        raise ValueError(f"Earlier runs in {output_dir} had surveys_only={not surveys_only}")
-    unseen, oldest, newest = _unseen(release, changes)
-    if newest is None:
-        return
-    applied = release.progress.get("last_seq", oldest)
-    with scratch_scope(spark), release:
-        release.start(release.append, "seen_events", unseen.select("seq").distinct())
-        events = accept_changes(release, unseen, unused=DETAIL_ARRAYS if surveys_only else ())
-        if oldest < applied:
-            events = _set_aside_superseded(release, events, unseen, oldest)
-        subjects = _outline(events).groupBy("subject").agg(F.max("seq").alias("seq"))
-        release.start(release.append, "applied_subjects", subjects)
-        _apply(release, prefer(output_dir, input_dir), events, Rules(replace_by, zone))
-        release.progress["last_seq"] = max(newest, applied)
+    tables = prefer(output_dir, input_dir)
+    release = CuratedRelease(spark, tables, output_dir, strict, check_lengths, borrow=False)
+    _require_same_tables(release, surveys_only)
+    if unseen := find_unseen(release, changes):
+        with scratch_scope(spark), release:
+            apply_unseen(release, unseen, Rules(replace_by, zone), surveys_only)
 
 
 def starting_ids(spark: SparkSession, output_dir: str) -> LastIds:
@@ -156,6 +168,7 @@ def apply_changes_incremental(
     replace_by: str = BY_SPECIES,
     zone: str = "UTC",
     strict: bool = False,
+    check_lengths: bool = False,
 ) -> DataFrame:
     """The scheduled run: apply new events to both curated tables, and report per survey.
 
@@ -166,9 +179,8 @@ def apply_changes_incremental(
         changes = read_table(spark, input_dir, "landing_changes")
     else:
         changes = spark.read.schema(ddl(CHANGES)).parquet(feed_dir, recursiveFileLookup=True)
-    apply_new_changes(
-        spark, changes, input_dir, output_dir, replace_by=replace_by, zone=zone, strict=strict
-    )
+    rules = {"replace_by": replace_by, "zone": zone, "check_lengths": check_lengths}
+    apply_new_changes(spark, changes, input_dir, output_dir, strict=strict, **rules)
     surveys, rows = read_curated(spark, prefer(output_dir, input_dir))
     marked = with_old_id(surveys, starting_ids(spark, output_dir).survey)
     return tally_surveys(

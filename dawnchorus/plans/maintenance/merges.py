@@ -2,7 +2,9 @@
 
 Events act as if applied one by one in ``seq`` order. Repeated deliveries count once, invalid
 events are quarantined and do nothing, or stop a run that is ``strict``, and the input tables are
-left as they are. New ``update_ts`` values are wall time in ``zone``.
+left as they are. With ``check_lengths`` an event is also invalid if one of its values is too long
+for its column. New ``update_ts`` values are wall time in ``zone``. These jobs apply the whole feed,
+so they refuse an output folder that scheduled runs keep.
 """
 
 from collections.abc import Sequence
@@ -22,115 +24,117 @@ from dawnchorus.operators.changes import (
     triage,
 )
 from dawnchorus.operators.forms import FORM_COLUMNS, form_values
-from dawnchorus.operators.joins import lookup_join, matching_none, unique_join
-from dawnchorus.operators.observation_rows import changed_table, numbered_details, of_surveys
 from dawnchorus.operators.observations import DETAIL_ARRAYS
 from dawnchorus.operators.ordering import walk_groups
+from dawnchorus.operators.skipping import keyed_join, with_keys
 from dawnchorus.operators.surveys import SURVEY_KEY, by_survey_key, fill_types
 from dawnchorus.plans.intake import accept_changes, read_survey_lookups
-from dawnchorus.plans.listings import list_observations, list_surveys, tally_surveys
-from dawnchorus.plans.references import (
-    PROMISED,
-    fit_rows_to_surveys,
-    fit_surveys_to_rows,
-    ids_in_use,
-)
+from dawnchorus.plans.listings import list_observations, list_surveys
+from dawnchorus.plans.maintenance.differences import exchange_rows
+from dawnchorus.plans.publishing import CuratedRelease
 from dawnchorus.sources.releases import Release
-from dawnchorus.sources.schemas import OBSERVATIONS, SURVEYS
 from dawnchorus.sources.scratch import stage
-from dawnchorus.sources.tables import Inputs, read_curated, read_table, read_tables
+from dawnchorus.sources.tables import Inputs, read_table
 
 
 def merge_form_changes(
-    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    input_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    check_lengths: bool = False,
 ) -> DataFrame:
     """Merge the form events into the survey table, and list it with each survey's ``outcome``."""
-    changes, stored = read_tables(spark, input_dir, "landing_changes", "stored_surveys")
-    with Release(spark, output_dir, strict) as release:
-        last = release.start(ids_in_use, release, input_dir)
+    with CuratedRelease(spark, input_dir, output_dir, strict, check_lengths) as release:
+        changes, stored = release.whole_feed(), release.surveys.found.rows
+        last = release.start(release.last_ids)
         batch = ChangeBatch(accept_changes(release, changes, [FORM]), stored, last.result().survey)
         merged = batch.merge_forms(stored, read_survey_lookups(spark, input_dir))
-        surveys = release.write("stored_surveys", merged.selectExpr(*SURVEYS, "outcome"))
-        fit_surveys_to_rows(release, surveys)
+        surveys = release.surveys.replace(merged, extra=["outcome"])
+        release.cascade()
     return list_surveys(surveys, last.result().survey, "outcome")
 
 
 def cascade_form_deletes(
     spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
-    """Remove the surveys of deleted forms with their observation rows, and report what went."""
-    surveys, rows = read_curated(spark, input_dir)
-    deletes = of_kind(read_table(spark, input_dir, "landing_changes"), FORM).where(is_delete())
-    deleted_keys = (
-        form_values(deletes, "form_key", "protocol_name")
-        .where(fits("protocol_name", SURVEY_PROTOCOLS))
-        .groupBy("form_key")
-        .agg(F.min("seq").alias("delete_seq"))
-    )
+    """Remove the surveys of deleted forms with their observation rows, and report what went.
+
+    Only the files that hold a removed row are written again.
+    """
     shown = ["id", SURVEY_KEY, "source_bdd", "delete_seq"]
-    removed = lookup_join(surveys, by_survey_key(deleted_keys), SURVEY_KEY, "inner")
-    removed = stage(removed.select(*shown).hint("rebalance"))
-    with Release(spark, output_dir) as release:
-        remaining = unique_join(surveys, removed.select("id"), "id", "left_anti")
-        release.start_writing("stored_surveys", remaining)
-        spared = matching_none(rows, [of_surveys(removed)])
-        release.write("stored_observations", spared.select(*OBSERVATIONS))
-    lost = lookup_join(rows, removed.selectExpr("id AS id_releve"), "id_releve", "left_semi")
-    return tally_surveys(removed, lost, *shown).selectExpr(
-        *shown, "observation_rows AS removed_rows", "birds AS removed_birds"
+    with CuratedRelease(spark, input_dir, output_dir) as release:
+        surveys, rows = release.surveys, release.observations
+        deletes = of_kind(release.whole_feed(), FORM).where(is_delete())
+        deleted_keys = (
+            form_values(deletes, "form_key", "protocol_name")
+            .where(fits("protocol_name", SURVEY_PROTOCOLS))
+            .groupBy("form_key")
+            .agg(F.min("seq").alias("delete_seq"))
+        )
+        holders = keyed_join(surveys.rows, by_survey_key(deleted_keys), SURVEY_KEY)
+        removed = surveys.select(holders.hint("rebalance"), *shown[1:])
+        release.start(surveys.edit, removed)
+        orphaned = with_keys(rows.rows, removed.marks.selectExpr("id AS id_releve"))
+        lost = rows.select(orphaned, "nombre")
+        rows.edit(lost)
+    losses = lost.marks.groupBy(F.col("id_releve").alias("id")).agg(
+        F.count("*").alias("removed_rows"), F.sum("nombre").alias("removed_birds")
     )
+    return removed.marks.select(*shown).join(losses, "id", "left").fillna(0, "removed_rows")
 
 
 def infer_survey_type(
     spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Type the untyped surveys as point counts or transects by their first observation event."""
-    changes, stored = read_tables(spark, input_dir, "landing_changes", "stored_surveys")
-    events = triage(changes.where(~is_delete()), OBSERVATION)
-    accepted = events.where(F.col("route") == ACCEPTED).withColumnRenamed("seq", "turn")
-    typed = fill_types(stored, accepted).selectExpr(*SURVEYS, "decided_by AS decided_seq")
-    with Release(spark, output_dir) as release:
-        surveys = release.write("stored_surveys", typed)
-        fit_surveys_to_rows(release, surveys)
+    with CuratedRelease(spark, input_dir, output_dir) as release:
+        events = triage(release.whole_feed().where(~is_delete()), OBSERVATION)
+        accepted = events.where(F.col("route") == ACCEPTED).withColumnRenamed("seq", "turn")
+        table = release.surveys
+        typed = fill_types(table.rows, accepted)
+        surveys = stage(typed.selectExpr(*table.locator, "type_eps", "decided_by AS decided_seq"))
+        table.patch(surveys.where(F.isnotnull("decided_seq")), "type_eps")
     return surveys.select("id", "type_eps", "decided_seq")
 
 
 def apply_changes_surveys(
-    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    input_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    check_lengths: bool = False,
 ) -> DataFrame:
     """Apply form and observation events to the survey table, and list it.
 
     Forms create, overwrite and delete surveys; observations settle their type.
     """
-    changes, stored = read_tables(spark, input_dir, "landing_changes", "stored_surveys")
-    with Release(spark, output_dir, strict) as release:
-        last = release.start(ids_in_use, release, input_dir)
+    with CuratedRelease(spark, input_dir, output_dir, strict, check_lengths) as release:
+        changes, stored = release.whole_feed(), release.surveys.found.rows
+        last = release.start(release.last_ids)
         events = accept_changes(release, changes, unused=DETAIL_ARRAYS)
         batch = ChangeBatch(events, stored, last.result().survey)
         merged = batch.merge_forms(stored, read_survey_lookups(spark, input_dir))
-        surveys = release.write("stored_surveys", batch.settle_types(merged).selectExpr(*SURVEYS))
-        fit_surveys_to_rows(release, surveys)
+        surveys = release.surveys.replace(batch.settle_types(merged))
+        release.cascade()
     return list_surveys(surveys, last.result().survey)
 
 
 def _merge_into_observations(
-    release: Release, input_dir: Inputs, kinds: Sequence[str], replace_by: str, zone: str
+    release: CuratedRelease, kinds: Sequence[str], replace_by: str, zone: str
 ) -> DataFrame:
-    surveys, stored = read_curated(release.spark, input_dir)
-    changes, code_lists, species_codes = read_tables(
-        release.spark, input_dir, "landing_changes", "code_lists", "species_codes"
-    )
-    in_use = release.start(ids_in_use, release, input_dir)
+    changes, surveys = release.whole_feed(), release.surveys.found.rows
+    in_use = release.start(release.last_ids)
     events, last = accept_changes(release, changes, kinds, unused=FORM_COLUMNS), in_use.result()
     batch = ChangeBatch(events, surveys, last.survey)
     if FORM in kinds:
-        release.start_writing(PROMISED, batch.created_keys())
-    removals, arrivals = batch.observation_changes(species_codes, replace_by)
-    added = numbered_details(arrivals, code_lists, last.observation, zone)
-    rows = release.write("stored_observations", changed_table(stored, removals, added))
-    fit_rows_to_surveys(release, rows, surveys, batch.created_keys())
+        release.promise(batch.created_keys())
+    removals, arrivals = batch.observation_changes(*release.read("species_codes"), replace_by)
+    exchange_rows(release, removals, arrivals, last.observation, zone)
     keys = surveys.select("id", SURVEY_KEY).union(batch.created_keys())
-    return list_observations(rows, keys, last.observation)
+    return list_observations(release.observations.result.rows, keys, last.observation)
 
 
 def merge_observation_changes(
@@ -141,10 +145,11 @@ def merge_observation_changes(
     replace_by: str = BY_SPECIES,
     zone: str = "UTC",
     strict: bool = False,
+    check_lengths: bool = False,
 ) -> DataFrame:
     """Merge the observation events into the observation table, against unchanged surveys."""
-    with Release(spark, output_dir, strict) as release:
-        return _merge_into_observations(release, input_dir, [OBSERVATION], replace_by, zone)
+    with CuratedRelease(spark, input_dir, output_dir, strict, check_lengths) as release:
+        return _merge_into_observations(release, [OBSERVATION], replace_by, zone)
 
 
 def apply_changes_observations(
@@ -154,14 +159,15 @@ def apply_changes_observations(
     *,
     zone: str = "UTC",
     strict: bool = False,
+    check_lengths: bool = False,
 ) -> DataFrame:
     """Apply form and observation events to the observation table, and list it.
 
     An update replaces all rows of its survey and species. The survey table is not written here;
     ``created_survey_keys`` tells which form each new survey id stands for.
     """
-    with Release(spark, output_dir, strict) as release:
-        return _merge_into_observations(release, input_dir, KINDS, BY_SPECIES, zone)
+    with CuratedRelease(spark, input_dir, output_dir, strict, check_lengths) as release:
+        return _merge_into_observations(release, KINDS, BY_SPECIES, zone)
 
 
 def apply_changes_by_source(
@@ -171,13 +177,14 @@ def apply_changes_by_source(
     *,
     zone: str = "UTC",
     strict: bool = False,
+    check_lengths: bool = False,
 ) -> DataFrame:
     """Apply the feed so that each observation replaces only its own rows, and list the table.
 
     Unlike replacing by species, this neither erases siblings nor piles up copies.
     """
-    with Release(spark, output_dir, strict) as release:
-        return _merge_into_observations(release, input_dir, KINDS, BY_SOURCE, zone)
+    with CuratedRelease(spark, input_dir, output_dir, strict, check_lengths) as release:
+        return _merge_into_observations(release, KINDS, BY_SOURCE, zone)
 
 
 def survey_version_history(

@@ -6,32 +6,38 @@ from pyspark.sql import functions as F
 from dawnchorus.functions.values import epoch_to_timestamp, read_epoch
 from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.observations import observation_values
+from dawnchorus.plans.publishing import CuratedRelease
 from dawnchorus.sources.releases import Release
 from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs, read_tables
 
 
+def reset_update_times(release: CuratedRelease, zone: str = "UTC") -> DataFrame:
+    """The work of ``repair_update_ts`` within a release."""
+    table, (landed,) = release.observations, release.read("observations_json")
+    source = ["source_bdd", "source_id"]
+    sources = landed.select("site", "id", "update_ts", F.lit(True)).toDF(*source, "epoch", "found")
+    matched, before = F.isnotnull("found"), F.col("update_ts")
+    after = F.when(matched, epoch_to_timestamp(F.col("epoch"), zone)).otherwise(before)
+    repaired = stage(
+        lookup_join(table.rows.select(*table.locator, *source, "update_ts"), sources, source)
+        .withColumns({"update_ts": after, "matched": matched, "changed": ~after.eqNullSafe(before)})
+        .drop("epoch", "found")
+    )
+    table.patch(repaired.where("changed"), "update_ts")
+    return repaired.select("id", *source, "update_ts", "matched", "changed")
+
+
 def repair_update_ts(
     spark: SparkSession, input_dir: Inputs, output_dir: str | None = None, *, zone: str = "UTC"
 ) -> DataFrame:
     """Reset each observation row's update time to that of its landed source, if there is one.
 
-    Times are wall time in ``zone``.
+    Times are wall time in ``zone``. Only keys and times are joined, and only the files that hold a
+    changed row are written again.
     """
-    stored, landed = read_tables(spark, input_dir, "stored_observations", "observations_json")
-    sources = landed.selectExpr(
-        "site AS source_bdd", "id AS source_id", "update_ts AS epoch", "true AS found"
-    )
-    matched, before = F.isnotnull("found"), F.col("update_ts")
-    after = F.when(matched, epoch_to_timestamp(F.col("epoch"), zone)).otherwise(before)
-    repaired = (
-        lookup_join(stored, sources, ["source_bdd", "source_id"])
-        .withColumns({"update_ts": after, "matched": matched, "changed": ~after.eqNullSafe(before)})
-        .select(*stored.columns, "matched", "changed")
-    )
-    with Release(spark, output_dir) as release:
-        written = release.write("stored_observations", repaired)
-    return written.select("id", "source_bdd", "source_id", "update_ts", "matched", "changed")
+    with CuratedRelease(spark, input_dir, output_dir) as release:
+        return reset_update_times(release, zone)
 
 
 def repair_date_place(

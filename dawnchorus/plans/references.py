@@ -1,88 +1,64 @@
-"""Keep ``id_releve`` naming the right survey, also when separate runs write the two tables.
+"""What a new version of the curated tables may not bring: orphans, doubled keys, misplaced rows.
 
-A run that writes only observation rows lists the ids that it chose for surveys yet to be written
-in ``created_survey_keys``. Runs that write only one table check it against the folder's other.
+The checks compare the files that came with those that went, so they see what a job really wrote,
+and cost no more than it did. Faults that the tables had before are left to the cleanups.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dawnchorus.operators import constraints
-from dawnchorus.operators.change_batch import LastIds, last_ids
-from dawnchorus.operators.joins import lookup_join
+from dawnchorus.operators.skipping import narrowed
 from dawnchorus.operators.surveys import SURVEY_KEY
-from dawnchorus.sources.releases import Release
-from dawnchorus.sources.rewrites import StoredTable
-from dawnchorus.sources.schemas import OBSERVATIONS, conform
-from dawnchorus.sources.scratch import stage
-from dawnchorus.sources.tables import Inputs, read_curated, read_published, with_fallback
-
-PROMISED = "created_survey_keys"
-_KEYS = {"id": "bigint", SURVEY_KEY: "string"}
-
-
-def ids_in_use(release: Release, input_dir: Inputs) -> LastIds:
-    """The ids above which every job numbers new rows, so that all agree on them.
-
-    These cover the input tables and whatever scheduled runs gave out in the output folder.
-    """
-    no_rows = {"stored_observations": conform(release.spark.range(0), OBSERVATIONS)}
-    stored = last_ids(*read_curated(release.spark, with_fallback(input_dir, no_rows)))
-    return LastIds(*map(max, stored, release.progress.get("last_ids", stored)))
-
-
-def published_keys(release: Release) -> list[DataFrame]:
-    """The id and form key of the folder's surveys, and of those that are promised."""
-    return [
-        read_published(release.spark, release.folder, name, _KEYS).select(*_KEYS)
-        for name in ("stored_surveys", PROMISED)
-    ]
-
-
-def _disagreements(ours: DataFrame, theirs: DataFrame, on: str) -> DataFrame:
-    """Our surveys that agree with one of theirs in just one of id and form key."""
-    other = SURVEY_KEY if on == "id" else "id"
-    paired = ours.join(theirs.select(on, F.col(other).alias("theirs")), on)
-    return constraints.report(paired.where(f"NOT {other} <=> theirs"), other, "as published")
-
-
-def fit_surveys_to_rows(release: Release, surveys: DataFrame) -> None:
-    """For a run that writes ``surveys`` but not the observation table that the folder holds.
-
-    It is refused if rows would then name another form's survey, or wait for theirs in vain. The
-    rows of surveys that are gone go too.
-    """
-    if "stored_observations" not in release.previous.paths:
-        return
-    before, promised = published_keys(release)
-    checks = [
-        _disagreements(surveys, before.union(promised), "id"),
-        _disagreements(surveys, promised, SURVEY_KEY),
-    ]
-    constraints.require({"stored_surveys": checks})
-    release.start_writing(PROMISED, promised.join(surveys, "id", "left_anti"))
-
-    gone = stage(before.join(surveys, "id", "left_anti").selectExpr("id AS id_releve"))
-    if not gone.isEmpty():
-        table = StoredTable(release, release.folder, "stored_observations")
-        rows, untouched = table.split(lookup_join(table.rows, gone, "id_releve", "left_semi"))
-        table.publish(lookup_join(rows, gone, "id_releve", "left_anti"), untouched)
-
-
-def fit_rows_to_surveys(
-    release: Release, rows: DataFrame, surveys: DataFrame, created: DataFrame
-) -> None:
-    """For a run that writes ``rows``, made against ``surveys`` and the ``created`` ones, alone.
-
-    It is refused if the survey table that the folder holds would orphan or misplace any of them.
-    """
-    if "stored_surveys" not in release.previous.paths:
-        return
-    published, _ = published_keys(release)
-    used = rows.selectExpr("id_releve AS id").distinct()
-    named = stage(surveys.select(*_KEYS).join(used, "id"))
-    checks = [
-        constraints.check_parent(named, "id", published),
-        _disagreements(named.union(created), published, "id"),
-    ]
-    constraints.require({"stored_surveys": checks})
+from dawnchorus.sources.tables import Snapshot
+
+
+class Change(NamedTuple):
+    """Two versions of a table."""
+
+    before: Snapshot
+    after: Snapshot
+
+    def reversed(self) -> "Change":
+        """The change that undoes this one."""
+        return Change(self.after, self.before)
+
+    def gains(self, column: str) -> DataFrame:
+        """Each ``value`` of a column that more rows hold than before, and the ``id`` of one."""
+        came, went = self.after.beyond(self.before), self.before.beyond(self.after)
+        steps = came.selectExpr(f"{column} AS value", "id", "1 AS step")
+        steps = steps.union(went.selectExpr(column, "NULL", "-1")).where(F.isnotnull("value"))
+        net = steps.groupBy("value").agg(F.sum("step").alias("net"), F.max("id").alias("id"))
+        return net.where("net > 0").drop("net")
+
+    def holders(self, column: str, values: DataFrame) -> DataFrame:
+        """How many ``holders`` each ``value`` has afterwards, and the ``holder`` with least id."""
+        rows = self.after.rows
+        if self.after.files & (self.before.files or set()):
+            rows = narrowed(rows, values.select(F.col("value").alias(column)))
+        held = rows.groupBy(F.col(column).alias("value"))
+        held = held.agg(F.count("*").alias("holders"), F.min("id").alias("holder"))
+        return values.join(held, "value", "left").fillna(0, "holders")
+
+
+def new_orphans(surveys: Change, rows: Change) -> DataFrame:
+    """Rows that were given to a survey which does not exist, or whose survey was taken away."""
+    unclaimed = surveys.holders("id", rows.gains("id_releve")).where("holders = 0")
+    abandoned = rows.holders("id_releve", surveys.reversed().gains("id")).where("holders > 0")
+    orphans = unclaimed.select("id").union(abandoned.select("holder"))
+    return constraints.report(orphans, "id_releve", "reference")
+
+
+def new_repeated_keys(surveys: Change) -> DataFrame:
+    """Surveys that were given a form key which another one holds."""
+    repeated = surveys.holders(SURVEY_KEY, surveys.gains(SURVEY_KEY)).where("holders > 1")
+    return constraints.report(repeated, SURVEY_KEY, "unique")
+
+
+def misplaced(rows: DataFrame, surveys: DataFrame, meant: DataFrame) -> DataFrame:
+    """``surveys`` that rows point to, although these ``meant`` another form or none by the id."""
+    used = surveys.join(rows.selectExpr("id_releve AS id").distinct(), "id", "left_semi")
+    strange = used.select("id", SURVEY_KEY).subtract(meant.select("id", SURVEY_KEY))
+    return constraints.report(strange, SURVEY_KEY, "as published")

@@ -20,11 +20,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from dawnchorus.sources import storage
+from dawnchorus.sources.schemas import ROW_ORDER
 from dawnchorus.sources.scratch import scratch_folder, write_parquet
 
 _log = logging.getLogger(__name__)
-# A table that runs append to is gathered into one folder when it has this many.
-_MOST_PARTS = 200
 
 
 class InvalidRows(ValueError):
@@ -106,29 +105,32 @@ class Release:
         self._steps: list[Future] = []
         self._quarantines: dict[str, Future[DataFrame]] = {}
 
-    def add(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
-        """Enter a table in the release and return the new folder that it must be written to."""
+    def _enter(
+        self, name: str, rows: DataFrame, kept_files: Sequence[str], file_format: str = "parquet"
+    ) -> str:
         self._paths[name] = f"{self._run}/{name}.{file_format}"
         self._schemas[name] = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
         self._kept.pop(name, None)
-        return f"{self.folder}/{self._paths[name]}"
-
-    def write(self, name: str, rows: DataFrame, kept_files: Sequence[str] = ()) -> DataFrame:
-        """Write rows and return them as read back. With the ``kept_files`` they are the table."""
-        path = self.add(name, rows)
         if kept_files:
             home = storage.full_name(self.spark, self.folder)
             self._kept[name] = [file.removeprefix(f"{home}/") for file in kept_files]
-        return write_parquet(rows, path)
+        return f"{self.folder}/{self._paths[name]}"
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without writing those again that it already has."""
-        before = self.previous
-        parts = [before.paths[name], *before.kept.get(name, [])] if name in before.paths else []
-        if len(parts) >= _MOST_PARTS:
-            reader = self.spark.read.schema(before.schemas[name])
-            rows, parts = rows.unionByName(reader.parquet(*before.locations(self.folder, name))), []
-        self.write(name, rows, parts)
+    def add(
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        kept_files: Sequence[str] = (),
+    ) -> str:
+        """Enter a table in the release and return the new folder that it must be written to."""
+        if name in ROW_ORDER:
+            raise TypeError(f"{name} is published through the tables of a CuratedRelease")
+        return self._enter(name, rows, kept_files, file_format)
+
+    def write(self, name: str, rows: DataFrame, kept_files: Sequence[str] = ()) -> DataFrame:
+        """Write rows and return them as read back. With the ``kept_files`` they are the table."""
+        return write_parquet(rows, self.add(name, rows, kept_files=kept_files))
 
     def drop(self, *names: str) -> None:
         """Leave tables out of this release and later ones. Their files stay."""
@@ -151,21 +153,28 @@ class Release:
         """Keep rejected input in a table of its own."""
         self._quarantines[name] = self.start_writing(name, rejected)
 
+    def _await_steps(self) -> None:
+        # A step may start further ones, which join the list while it is gone through.
+        for step in self._steps:
+            step.exception()
+
+    def _verify(self) -> None:
+        """Raise if what has been written must not be published."""
+        for name, rejected in self._quarantines.items():
+            if self._strict and not rejected.result().isEmpty():
+                raise InvalidRows(f"Invalid input, see {self.folder}/{self._paths[name]}")
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        # A step may start further ones, which join the list while it is gone through.
-        for step in self._steps:
-            step.exception()
+        self._await_steps()
         self._pool.shutdown()
         if error_type is not None:
             return
         for step in self._steps:
             step.result()
-        for name, rejected in self._quarantines.items():
-            if self._strict and not rejected.result().isEmpty():
-                raise InvalidRows(f"Invalid input, see {self.folder}/{self._paths[name]}")
+        self._verify()
         manifest = Manifest(self._number, self._paths, self._schemas, self.progress, self._kept)
         path = _manifest_path(self.folder, self._number)
         storage.create_text(self.spark, path, json.dumps(asdict(manifest), indent=2))

@@ -146,6 +146,28 @@ ROW_ORDER = {
     "stored_surveys": ["carre_numnat", "survey_date", "point_num", "id"],
     "stored_observations": ["id_releve", "id"],
 }
+# The keys that this order does not serve. Each row group has a Bloom filter of them instead.
+FILTERED_KEYS = {
+    "stored_surveys": ["id", "source_id_universal"],
+    "stored_observations": ["source_id", "source_id_universal"],
+}
+
+# The most characters that each text column may hold.
+SURVEY_LENGTHS = {
+    "observateur": 100,
+    "site_name": 250,
+    **dict.fromkeys(HABITAT_SLOTS, 10),
+    "passage_mnhn": 10,
+    "source_bdd": 50,
+    "source_id_universal": 250,
+    "type_eps": 20,
+}
+OBSERVATION_LENGTHS = {
+    "codesp_euring": 10,
+    "distance": 50,
+    "source_bdd": 50,
+    "source_id_universal": 50,
+}
 
 
 def ddl(schema: Schema) -> str:

@@ -5,7 +5,7 @@ gives later steps its true size and column pruning. A cache offers none of that.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -52,9 +52,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, options: Mapping | None = None) -> DataFrame:
     """Write rows to a new folder and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -67,3 +67,28 @@ def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``stage``, also giving the number of rows."""
     staged = stage(rows)
     return staged, staged.count()
+
+
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    """Stage a state and ``step`` to the next, until that gives None; return the last, staged.
+
+    Each state, and whatever a step stages, is freed as soon as the next state is written.
+    """
+    spark, path = state.sparkSession, scratch_folder(state.sparkSession)
+    folders: list[TemporaryFolder] = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        folders.append(TemporaryFolder(spark, _shared_folder(spark), "dawnchorus"))
+        return write_parquet(rows, f"{folders[-1].path}/state")
+
+    try:
+        state = keep(state)
+        while True:
+            with scratch_scope(spark):
+                if (following := step(state)) is None:
+                    return write_parquet(state, path)
+                state = keep(following)
+            folders.pop(0).remove()
+    finally:
+        for folder in folders:
+            folder.remove()

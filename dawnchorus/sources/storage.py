@@ -3,10 +3,15 @@
 PySpark has no public API for these; this is the only module that talks to the JVM directly.
 """
 
+import re
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# How Spark prints a list of columns that are at most renamed, one to a line.
+_PLAIN_COLUMNS = re.compile(r"(?:[^#(\n]+#\d+L?(?: AS [^#(\n]+#\d+L?)?(?:\n|\Z))*+")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -26,6 +31,12 @@ def full_name(spark: SparkSession, path: str) -> str:
     return f"{address.getScheme()}://{address.getAuthority() or ''}{address.getPath()}"
 
 
+def file_name(address: str) -> str:
+    """The ``full_name`` of a file that Spark has named, in whichever of its spellings."""
+    parts = urlsplit(address)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -80,9 +91,11 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
-    """Whether a DataFrame only selects columns from files, so that staging it would just copy."""
+    """Whether rows are only picked or renamed columns of files, which staging would just copy."""
     step = rows._jdf.queryExecution().analyzed()
     while step.nodeName() == "Project":
+        if not _PLAIN_COLUMNS.fullmatch(step.projectList().mkString("\n")):
+            return False
         step = step.child()
     return step.nodeName() == "LogicalRelation"
 

@@ -5,8 +5,8 @@ folder of another job, or a mapping of table names to DataFrames. Jobs take one
 of them; the first that holds a table provides it.
 """
 
-from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence, Set
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,30 @@ Source = str | Mapping[str, DataFrame]
 Inputs = Source | Sequence[Source]
 
 
+class Snapshot(NamedTuple):
+    """The rows of a table at one moment, and its Parquet files if each of them holds whole rows."""
+
+    rows: DataFrame
+    files: frozenset[str] | None
+
+    @classmethod
+    def of(cls, scan: DataFrame) -> Self:
+        """The snapshot that a scan of Parquet files reads."""
+        return cls(scan, frozenset(map(storage.file_name, scan.inputFiles())))
+
+    def part(self, files: Set[str]) -> "Snapshot":
+        """The rows of the given files, in the same columns."""
+        if files == self.files:
+            return self
+        reader = self.rows.sparkSession.read.schema(self.rows.schema)
+        rows = reader.parquet(*sorted(files)) if files else self.rows.limit(0)
+        return Snapshot(rows, frozenset(files))
+
+    def beyond(self, other: "Snapshot") -> DataFrame:
+        """The rows that do not lie in a file which the other snapshot has too."""
+        return self.part(self.files - other.files).rows if self.files and other.files else self.rows
+
+
 def _sources(inputs: Inputs) -> Sequence[Source]:
     return inputs if isinstance(inputs, list | tuple) else [inputs]
 
@@ -28,11 +52,6 @@ def prefer(source: Source, inputs: Inputs) -> Inputs:
     return [source, *_sources(inputs)]
 
 
-def with_fallback(inputs: Inputs, source: Source) -> Inputs:
-    """Inputs in which ``source`` provides the tables that the others lack."""
-    return [*_sources(inputs), source]
-
-
 def _find(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame | tuple[list[str], str]:
     """The table if it was given as a DataFrame, else its paths and schema."""
     for source in _sources(inputs):
@@ -58,13 +77,23 @@ def table_path(spark: SparkSession, inputs: Inputs, name: str) -> str:
     return found[0][0]
 
 
-def parquet_files(spark: SparkSession, inputs: Inputs, name: str) -> list[str] | None:
-    """The files of a table, or None unless they are Parquet files that each hold whole rows."""
+def has_table(spark: SparkSession, inputs: Inputs, name: str) -> bool:
+    """Whether one of the sources holds a table."""
+    try:
+        _find(spark, inputs, name)
+    except FileNotFoundError:
+        return False
+    return True
+
+
+def read_snapshot(spark: SparkSession, inputs: Inputs, name: str) -> Snapshot:
+    """The current rows of one table, with its files if it has such."""
     found = _find(spark, inputs, name)
     if isinstance(found, DataFrame) or found[0][0].endswith(".csv"):
-        return None
-    files = sorted(map(unquote, spark.read.schema(found[1]).parquet(*found[0]).inputFiles()))
-    return None if any("=" in file.split("/")[-2] for file in files) else files
+        return Snapshot(read_table(spark, inputs, name), None)
+    rows, files = Snapshot.of(spark.read.schema(found[1]).parquet(*found[0]))
+    # A folder named column=value holds a part of each row itself.
+    return Snapshot(rows, None if any("=" in file.split("/")[-2] for file in files) else files)
 
 
 def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dawnchorus.functions.values import epoch_to_timestamp, is_epoch, timestamp_to_epoch
 from dawnchorus.operators.changes import DELETE, INSERT, OBSERVATION, UPDATE, each_once, of_kind
 from dawnchorus.operators.ordering import keep_last
+from dawnchorus.sources import history
 from dawnchorus.sources.releases import Release
 from dawnchorus.sources.scratch import scratch_folder
 from dawnchorus.sources.tables import Inputs, read_published
@@ -22,6 +23,10 @@ _ACTIVITY = {
 }
 
 
+def _newest(days: DataFrame) -> DataFrame:
+    return keep_last(days, ["site", "edit_day"], ["batch"])
+
+
 def start_portal_activity(
     changes: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
@@ -39,7 +44,8 @@ def start_portal_activity(
 
     def publish(days: DataFrame, batch: int) -> None:
         with Release(days.sparkSession, output_dir) as release:
-            release.append("portal_activity", days.selectExpr("*", f"{batch}L AS batch"))
+            numbered = days.selectExpr("*", f"{batch}L AS batch")
+            history.append(release, "portal_activity", numbered, _newest)
 
     writer = activity.writeStream.outputMode("update").foreachBatch(publish)
     return start(changes.sparkSession, writer, output_dir, "portal_activity", every)
@@ -48,7 +54,7 @@ def start_portal_activity(
 def read_portal_activity(spark: SparkSession, output_dir: str) -> DataFrame:
     """The activity as of the last batch: the newest row of each portal and day of edit."""
     rows = read_published(spark, output_dir, "portal_activity", {**_ACTIVITY, "batch": "bigint"})
-    return keep_last(rows, ["site", "edit_day"], ["batch"]).drop("batch")
+    return _newest(rows).drop("batch")
 
 
 def stream_portal_activity(

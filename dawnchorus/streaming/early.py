@@ -15,6 +15,7 @@ from dawnchorus.operators.forms import form_values
 from dawnchorus.operators.joins import lookup_join, unique_join
 from dawnchorus.operators.observations import on_forms
 from dawnchorus.operators.ordering import keep_first
+from dawnchorus.sources import history
 from dawnchorus.sources.releases import Release
 from dawnchorus.sources.scratch import scratch_folder, scratch_scope, stage
 from dawnchorus.sources.tables import Inputs, read_published, read_table
@@ -98,11 +99,11 @@ def start_early_observations(
         with scratch_scope(spark), Release(spark, output_dir) as release:
             events = _of_unlanded_keys(arrived, landed_keys.current())
             forms = of_kind(events, FORM).select("form_key", "seq", "landed_ts").toDF(*_FIRST_FORMS)
-            release.start(release.append, "first_forms", _first_forms(forms))
+            release.start(history.append, release, "first_forms", forms, _first_forms)
             known = read_published(spark, output_dir, "first_forms", _FIRST_FORMS)
             known = unique_join(known, events.select("form_key").distinct(), "form_key", "semi")
             early = _early(of_kind(events, OBSERVATION), _first_forms(forms.union(known)))
-            release.append("early_events", early.select(*_EVENT))
+            history.append(release, "early_events", early.select(*_EVENT), lambda e: e.distinct())
 
     writer = changes.writeStream.foreachBatch(publish)
     return start(changes.sparkSession, writer, output_dir, "early_observations", every)

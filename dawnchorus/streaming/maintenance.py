@@ -1,8 +1,9 @@
 """Keep the curated tables current from the change stream.
 
 The tables themselves are the state. Each batch is one incremental run, which skips events that
-it has seen, so a batch that is replayed after a crash changes nothing. A batch rewrites only the
-files that hold a row which it changes.
+it has seen, so a batch that is replayed after a crash changes nothing. A batch reads only the row
+groups that can hold its keys, rewrites only the files that hold a row which it changes, and adds to
+the history of events without ever writing all of that again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,12 @@ def stream_maintain_surveys(
     files_per_batch: int = 0,
     every: str | None = None,
     strict: bool = False,
+    check_lengths: bool = False,
 ) -> DataFrame:
     """Stream the feed onto the survey table alone, and list that table."""
     output_dir = output_dir or scratch_folder(spark)
     changes = stream_changes(spark, input_dir, feed_dir, files_per_batch)
-    options = {"surveys_only": True, "strict": strict}
+    options = {"surveys_only": True, "strict": strict, "check_lengths": check_lengths}
     start_maintenance(changes, input_dir, output_dir, every, **options).awaitTermination()
     surveys = read_table(spark, prefer(output_dir, input_dir), "stored_surveys")
     return list_surveys(surveys, starting_ids(spark, output_dir).survey)
@@ -61,11 +63,13 @@ def stream_maintain_observations(
     replace_by: str = BY_SPECIES,
     zone: str = "UTC",
     strict: bool = False,
+    check_lengths: bool = False,
 ) -> DataFrame:
     """Stream the feed onto both curated tables, and list the observation table."""
     output_dir = output_dir or scratch_folder(spark)
     changes = stream_changes(spark, input_dir, feed_dir, files_per_batch)
-    options = {"replace_by": replace_by, "zone": zone, "strict": strict}
+    checks = {"strict": strict, "check_lengths": check_lengths}
+    options = {"replace_by": replace_by, "zone": zone, **checks}
     start_maintenance(changes, input_dir, output_dir, every, **options).awaitTermination()
     surveys, rows = read_curated(spark, prefer(output_dir, input_dir))
     return list_observations(rows, surveys, starting_ids(spark, output_dir).observation)

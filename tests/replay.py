@@ -75,8 +75,10 @@ class Replay:
         for row in self._details[event["seq"], *source]:
             self._add_row({**row, "old_id": None}, target)
 
-    def apply_feed(self, kinds=("form", "observation"), replace_by: str = "species") -> "Replay":
-        """Apply the events of the given kinds in order."""
+    def apply_feed(
+        self, kinds=("form", "observation"), replace_by: str = "species", only: set | None = None
+    ) -> "Replay":
+        """Apply the events of the given kinds in order, or ``only`` those with certain numbers."""
         decoded = {row["seq"]: row for row in self._query("FROM form_surveys")}
         events = self._query(
             """SELECT seq, kind, op, e.site, e.id, coalesce(f.form_key, o.form_key) AS form_key,
@@ -86,7 +88,8 @@ class Replay:
                LEFT JOIN all_observations o USING (seq)"""
         )
         for event in sorted(events, key=lambda event: event["seq"]):
-            if event["kind"] not in kinds or event["form_key"] is None:
+            is_wanted = event["kind"] in kinds and (only is None or event["seq"] in only)
+            if not is_wanted or event["form_key"] is None:
                 continue
             if event["kind"] == "observation":
                 if event["op"] == "D" or event["is_valid"]:

@@ -2,10 +2,12 @@
 
 import json
 import math
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from dawnchorus.sources.schemas import POINT_TYPE, TABLES
+from dawnchorus.sources.tables import read_table
 
 _POINT = pa.struct({"x": pa.float64(), "y": pa.float64()})
 _ARROW_TYPES = {
@@ -142,3 +145,34 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def published_files(spark: SparkSession, folder: str, name: str) -> set[str]:
+    """The paths of the files that make up a table."""
+    return {unquote(urlsplit(file).path) for file in read_table(spark, folder, name).inputFiles()}
+
+
+@contextmanager
+def task_totals(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Log Spark's events to a folder during a block; afterwards, what all tasks did together."""
+    context, jvm, totals = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = context.conf().clone().set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.compress", "false"),
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield totals
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "events").read_text("utf-8").split("\n"):
+        if line and (task := json.loads(line).get("Task Metrics")):
+            totals["rows read"] += task["Input Metrics"]["Records Read"]
+            totals["rows shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
