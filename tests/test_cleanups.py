@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from dawnchorus.plans.maintenance import cleanups
+from dawnchorus.plans.maintenance import cleanups, merged_copy
 from dawnchorus.sources.releases import InvalidRows
 from dawnchorus.sources.tables import read_curated, read_table
 from tests.support import assert_same_rows, observation, table, write_tables
@@ -100,3 +100,25 @@ def test_compacting_changes_no_row_and_leaves_no_tie_to_older_files(spark, awkwa
     for before, after in zip(read_curated(spark, awkward), read_curated(spark, str(tmp_path))):
         assert_same_rows(after, before)
         assert all(tmp_path.name in file for file in after.inputFiles())
+
+
+def test_a_resync_sets_strays_and_repeats_aside_and_then_changes_nothing(spark, tmp_path):
+    columns = "source_name source_id_data place"
+    ours = [("vn01", *row) for row in [(1, "b"), (1, "b"), (1, None), (9, ""), (None, "")]]
+    theirs = [("paper", 1, "c"), ("paper", 1, "c"), (None, 2, "d")]
+    folder, output = f"{tmp_path}/in", f"{tmp_path}/out"
+    write_tables(
+        tmp_path / "in",
+        observations_json=[observation(1, "k"), observation(2, None, count="many")],
+        merged_observations=table(columns, *ours, *theirs),
+    )
+    final = [(*ours[0], "kept"), ("vn01", 2, None, "added")]
+    final += [(*row, "other_source") for row in theirs]
+    once = merged_copy.resync_merged_copy(spark, folder, output)
+    assert_same_rows(once, table(f"{columns} outcome", *final))
+    removed = [(*row, "repeated" if row[1] == 1 else "stray") for row in ours[1:]]
+    set_aside = read_table(spark, output, "removed_merged_rows")
+    assert_same_rows(set_aside, table(f"{columns} reason", *removed))
+    again = merged_copy.resync_merged_copy(spark, [output, folder], output)
+    assert_same_rows(again, once.replace("added", "kept", "outcome"))
+    assert read_table(spark, output, "removed_merged_rows").isEmpty()
