@@ -7,6 +7,7 @@ keys stay spread over the cluster, and each iteration joins them to a table of p
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dawnchorus.operators.joins import lookup_join, unique_join
 from dawnchorus.operators.sizing import shuffle_partitions
-from dawnchorus.sources.scratch import stage
+from dawnchorus.sources.scratch import iterate, stage
 
 ROWS_PER_TASK = 200_000
 
@@ -26,10 +27,11 @@ Arrays = Mapping[str, np.ndarray]
 class Model(ABC):
     """An iterative estimator with a flat parameter vector.
 
-    It stops after ``iterations`` updates, or once no parameter moves by more than ``tolerance``.
+    It stops once no parameter moves by more than ``tolerance``. A model that also limits its
+    ``iterations`` is defined by that number, or reports whether it settled.
     """
 
-    iterations: int
+    iterations: int | None = None
     tolerance: float = 0.0
 
     @abstractmethod
@@ -46,8 +48,14 @@ class Model(ABC):
 
     def settled(self, before: np.ndarray, after: np.ndarray) -> bool:
         """Whether an update was small enough to stop."""
+        if np.isnan(after).any():
+            raise ArithmeticError(f"The fit of {type(self).__name__} broke down")
         return bool(np.abs(after - before).max(initial=0) <= self.tolerance)
 
+    def turns(self) -> Iterator[int]:
+        """The numbers of the updates that are allowed, from 1."""
+        return islice(count(1), self.iterations)
+
 
 def _arrays(table: pa.Table) -> Arrays:
     """Columns as NumPy arrays; one of equally long lists becomes a matrix."""
@@ -62,7 +70,7 @@ def _arrays(table: pa.Table) -> Arrays:
 def _fit_in_tasks(rows: DataFrame, key: str, model: Model) -> DataFrame:
     def fit(table: pa.Table) -> pa.Table:
         arrays, parameters = _arrays(table.drop_columns(key)), model.start()
-        for _ in range(model.iterations):
+        for _ in model.turns():
             before = parameters
             parameters = model.update(before, model.sums(arrays, before))
             if model.settled(before, parameters):
@@ -110,17 +118,17 @@ def _fit_over_cluster(rows: DataFrame, key: str, model: Model) -> DataFrame:
         settled = [model.settled(before, after)]
         return pa.table({key: state[key], "parameters": [after], "settled": settled})
 
-    blocks, unset = _as_blocks(rows, key), "CAST(NULL AS array<double>) AS parameters"
-    state = stage(blocks.select(key).distinct().selectExpr(key, unset, "false AS settled"))
-    for _ in range(model.iterations):
+    def step(state: DataFrame) -> DataFrame | None:
         moving = state.where("NOT settled")
-        if moving.isEmpty():
-            break
+        if not next(turns, None) or moving.isEmpty():
+            return None
         joined = unique_join(blocks, moving, key, "inner")
         partial = joined.mapInArrow(sum_blocks, f"{key} string, sums array<double>")
-        grouped = state.groupBy(key).cogroup(partial.groupBy(key))
-        state = stage(grouped.applyInArrow(advance, state.schema))
-    return state.drop("settled")
+        return state.groupBy(key).cogroup(partial.groupBy(key)).applyInArrow(advance, state.schema)
+
+    blocks, turns = _as_blocks(rows, key), model.turns()
+    unset = "CAST(NULL AS array<double>) AS parameters", "false AS settled"
+    return iterate(blocks.select(key).distinct().selectExpr(key, *unset), step).drop("settled")
 
 
 def fit_by_key(rows: DataFrame, key: str, model: Model) -> DataFrame:

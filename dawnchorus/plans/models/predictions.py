@@ -19,6 +19,22 @@ from dawnchorus.sources.tables import Inputs, read_curated
 _LARGEST_LOG_ODDS = 20.0
 # Imagined surveys of every habitat class in which each species is as frequent as overall.
 _SMOOTHING_SURVEYS = 10.0
+_REMEMBERED_MOVES = 30
+
+
+def _quasi_newton_step(slope: np.ndarray, scales: np.ndarray, pairs: list[tuple]) -> np.ndarray:
+    """The slope over the curvature that pairs of a move and its turn, newest first, suggest."""
+    pairs, shares = [(move, turn) for move, turn in pairs if move @ turn > 0], []
+    if not pairs:
+        return scales * slope / max(1.0, np.abs(scales * slope).sum())
+    for move, turn in pairs:
+        shares.append(move @ slope / (move @ turn))
+        slope = slope - shares[-1] * turn
+    move, turn = pairs[0]
+    step = scales * slope * (move @ turn) / (scales @ turn**2)
+    for (move, turn), share in reversed(list(zip(pairs, shares))):
+        step = step + move * (share - turn @ step / (move @ turn))
+    return step
 
 
 @dataclass
@@ -26,38 +42,41 @@ class RidgeLogistic(Model):
     """Logistic regression with a normal prior on all weights but the first, the intercept's.
 
     Rows are settings: the numbers of their ``traits``, their ``surveys`` and in how many of those
-    the species was ``present``. It climbs by accelerated gradient steps that restart when they
-    overshoot (O'Donoghue and Candès 2015), so time and memory are linear in the number of traits.
-    The parameters are the weights, then those without momentum, then the steps since a restart.
+    the species was ``present``. Limited-memory BFGS (Nocedal 1980) finds the optimum in tens of
+    passes, with time and memory linear in the number of traits. The parameters are the weights to
+    try, the best so far, their slope, the last moves, how each turned the slope, and the best loss.
     """
 
     traits: int
     penalty: float
-    iterations: int = 100_000
-    tolerance: float = 1e-5
+    tolerance: float = 1e-6
 
     def start(self) -> np.ndarray:
-        return np.zeros(2 * self.traits + 1)
+        return np.append(np.zeros((3 + 2 * _REMEMBERED_MOVES) * self.traits), np.inf)
 
     def sums(self, rows: Arrays, parameters: np.ndarray) -> np.ndarray:
-        """The gradient of the log-likelihood, then a bound on its curvature along each weight."""
+        """The slope of the log loss along each weight, its curvature there, and the loss."""
         traits, width = rows["traits"].ravel(), rows["traits"].shape[1]
-        chance = 1 / (1 + np.exp(-parameters[rows["traits"]].sum(axis=1)))
-        terms = rows["present"] - rows["surveys"] * chance, rows["surveys"] * width / 4
-        return np.concatenate([np.bincount(traits, t.repeat(width), self.traits) for t in terms])
+        odds, surveys = parameters[rows["traits"]].sum(axis=1), rows["surveys"]
+        chance = 0.5 + 0.5 * np.tanh(odds / 2)
+        terms = surveys * chance - rows["present"], surveys * chance * (1 - chance)
+        loss = surveys @ np.logaddexp(0, odds) - rows["present"] @ odds
+        return np.append([np.bincount(traits, t.repeat(width), self.traits) for t in terms], loss)
 
     def update(self, parameters: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        weights, before = parameters[:-1].reshape(2, -1)
-        gradient, curvature = sums.reshape(2, -1)
+        state = parameters[:-1].reshape(-1, self.traits)
+        (tried, best, best_slope), (moves, turns) = state[:3], np.split(state[3:], 2)
         prior = np.append(0.01, np.full(self.traits - 1, self.penalty))
-        slope = gradient - prior * weights
-        climbed = weights + slope / (curvature + prior)
-        steps = parameters[-1] + 1 if slope @ (climbed - before) > 0 else 0
-        ahead = climbed + steps / (steps + 3) * (climbed - before)
-        return np.concatenate([ahead, climbed, [steps]])
+        slope, curvature = sums[:-1].reshape(2, -1) + [prior * tried, prior]
+        loss, move = sums[-1] + prior @ tried**2 / 2, tried - best
+        if loss > parameters[-1] + 1e-4 * best_slope @ move:
+            return np.append(best + move / 2, parameters[self.traits :])
+        moves, turns = [move, *moves[:-1]], [slope - best_slope, *turns[:-1]]
+        ahead = tried - _quasi_newton_step(slope, 1 / curvature, list(zip(moves, turns)))
+        return np.concatenate([ahead, tried, slope, *moves, *turns, [loss]])
 
     def settled(self, before: np.ndarray, after: np.ndarray) -> bool:
-        return super().settled(before[: self.traits], after[self.traits : -1])
+        return super().settled(before[: self.traits], after[: self.traits])
 
 
 def _traits() -> Column:

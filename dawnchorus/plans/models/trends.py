@@ -106,7 +106,6 @@ class LogLinearTrend(Model):
     """
 
     years: list[int]
-    iterations: int = 1_000
     tolerance: float = 1e-12
 
     def start(self) -> np.ndarray:

@@ -142,6 +142,27 @@ def test_the_sums_of_a_model_add_up_over_any_split_of_its_rows(model):
     assert head + tail == pytest.approx(model.sums(rows, parameters))
 
 
+@pytest.mark.parametrize("surveys", [1, 1_000])
+def test_the_presence_model_reaches_its_optimum_in_tens_of_passes(surveys):
+    draw, model = np.random.default_rng(7), predictions.RidgeLogistic(41, penalty=10)
+    traits = np.insert(draw.integers(1, 6, (3_000, 8)) + range(0, 40, 5), 0, 0, axis=1)
+    chances = 1 / (1 + np.exp(2 - draw.normal(0, 0.4, 41)[traits].sum(axis=1)))
+    rows = {"traits": traits, "surveys": np.full(3_000, surveys)}
+    rows["present"], parameters = draw.binomial(surveys, chances), model.start()
+    for passes in model.turns():
+        before, parameters = parameters, model.update(parameters, model.sums(rows, parameters))
+        if model.settled(before, parameters):
+            break
+
+    design, exact = np.eye(41)[traits].sum(axis=1), np.zeros(41)
+    prior = np.diag([0.01] + [10] * 40)
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-design @ exact))
+        slope = design.T @ (surveys * chance - rows["present"]) + prior @ exact
+        exact -= np.linalg.solve(design.T * surveys * chance * (1 - chance) @ design + prior, slope)
+    assert design @ parameters[:41] == pytest.approx(design @ exact, abs=1e-4) and passes < 100
+
+
 def test_an_index_of_occupied_points_is_not_swayed_by_a_mistyped_count(spark, tmp_path):
     place = {"carre_numnat": 1, "point_num": 1}
     surveys = [{"id": n, "survey_date": date(2020 + n, 5, 1), **place} for n in (0, 1)]
