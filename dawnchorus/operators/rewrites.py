@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dawnchorus.operators.joins import unique_join
-from dawnchorus.operators.sizing import fits_broadcast
+from dawnchorus.operators.sizing import fits_broadcast, stage_if_large
 from dawnchorus.operators.skipping import sifted_join, with_keys
 from dawnchorus.sources.schemas import FILTERED_KEYS, ROW_ORDER, TABLES, conform
 from dawnchorus.sources.scratch import stage, write_parquet
@@ -88,7 +88,7 @@ class StoredTable:
     def select(self, marks: DataFrame, *extra: str) -> Selection:
         """The rows that ``marks`` name, each once, by their ``locator``."""
         marks = marks.select(*self.locator, *extra)
-        marks = marks if is_plain_scan(marks) else stage(marks)
+        marks = stage_if_large(marks) if is_plain_scan(marks, filtered=True) else stage(marks)
         if self.found.files is None:
             return Selection(marks, self.found)
         touched = {file_name(file) for file in marks.agg(F.collect_set("file")).first()[0]}

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dawnchorus.sources.storage import TemporaryFolder
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+# Nothing reads a folder before its writer has returned, or a manifest names it.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -54,7 +56,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def write_parquet(rows: DataFrame, path: str, options: Mapping | None = None) -> DataFrame:
     """Write rows to a new folder and return them as read from there."""
-    rows.write.options(**options or {}).parquet(path)
+    rows.write.options(**_NO_MARKER, **options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

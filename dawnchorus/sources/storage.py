@@ -90,14 +90,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
 
 
-def is_plain_scan(rows: DataFrame) -> bool:
-    """Whether rows are only picked or renamed columns of files, which staging would just copy."""
+def is_plain_scan(rows: DataFrame, filtered: bool = False) -> bool:
+    """Whether rows are just picked, renamed or, if allowed, ``filtered`` columns of files."""
     step = rows._jdf.queryExecution().analyzed()
-    while step.nodeName() == "Project":
-        if not _PLAIN_COLUMNS.fullmatch(step.projectList().mkString("\n")):
+    while (kind := step.nodeName()) == "Project" or (filtered and kind == "Filter"):
+        if kind == "Project" and not _PLAIN_COLUMNS.fullmatch(step.projectList().mkString("\n")):
             return False
         step = step.child()
-    return step.nodeName() == "LogicalRelation"
+    return kind == "LogicalRelation"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
