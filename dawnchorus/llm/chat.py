@@ -8,19 +8,30 @@ merely look like one.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dawnchorus.llm.transcript_lines import FEATURE_SIZES, ROLES, Line, observe, read_lines
+from dawnchorus.llm.transcript_lines import (
+    FEATURE_SIZES,
+    ROLES,
+    Line,
+    customary_symbols,
+    observe,
+    read_lines,
+)
 
 # State 2r opens a turn of role r, and state 2r + 1 continues it.
 _STATES = 2 * len(ROLES)
 _START = _STATES
 _SMOOTHING = 0.1
+# What is assumed before any example: so many lines with each customary marker, so many of each
+# customary step between states, and at least this chance that a turn of any other role comes next.
+_IMAGINED_MARKERS, _IMAGINED_STEPS = 10.0, 1.0
+_LEAST_OPENING_CHANCE = 0.005
+_ANSWERED_BY = {"system": "user", "user": "assistant", "assistant": "user", "tool": "assistant"}
 _TURNS = "array<struct<role: string, text: string>>"
 # The tokens that frame a turn in the ChatML format.
 _TURN_START, _TURN_END = "<|im_start|>", "<|im_end|>"
@@ -61,13 +72,14 @@ class TranscriptModel:
 
 
 def _true_states(lines: list[Line], labels: list[dict]) -> list[int] | None:
-    """The states that labelled turns give the lines; None unless all have one of the roles."""
+    """The states that labelled turns give the lines; None if the first line opens no turn."""
     roles = {label["line"]: label["role"] for label in labels if label}
     states = []
     for line in lines:
-        if roles.get(line.number) in ROLES:
-            states.append(2 * ROLES.index(roles[line.number]))
-        elif line.number in roles or not states:
+        if line.number in roles:
+            role = roles[line.number]
+            states.append(2 * ROLES.index(role if role in ROLES else ROLES[-1]))
+        elif not states:
             return None
         else:
             states.append(states[-1] | 1)
@@ -92,23 +104,49 @@ def _log_shares(counts: np.ndarray) -> np.ndarray:
         return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
+def _transitions(counts: np.ndarray) -> np.ndarray:
+    counts = counts + _SMOOTHING
+    for number, role in enumerate(ROLES):
+        following = [2 * number + 1, 2 * ROLES.index(_ANSWERED_BY.get(role, "user"))]
+        counts[2 * number : 2 * number + 2, following] += _IMAGINED_STEPS
+    counts[_START, 2 * ROLES.index("user")] += _IMAGINED_STEPS
+    before, after = np.indices(counts.shape)
+    opens, same_role = after % 2 == 0, after // 2 == before // 2
+    counts += (opens & ~same_role) * _LEAST_OPENING_CHANCE * counts.sum(axis=1, keepdims=True)
+    return _log_shares(counts * (opens | same_role))
+
+
+def _emissions(counts: np.ndarray) -> np.ndarray:
+    """Each state is given as much evidence as the commonest of its kind, opening or continuing.
+
+    Otherwise a rare role would be the least surprised by any odd line, and claim it. What a state
+    lacks comes from the lines of all roles, but for the speaker who opens a turn.
+    """
+    speakers, *looks = np.split(counts.copy(), np.cumsum(FEATURE_SIZES[:-1]), axis=1)
+    for number, role in enumerate(ROLES):
+        speakers[2 * number, customary_symbols(role)] += _IMAGINED_MARKERS
+    speakers[1::2, customary_symbols(None)] += _IMAGINED_MARKERS
+    lines = speakers[::2].sum(axis=1, keepdims=True)
+    speakers[::2] *= lines.max() / lines
+    for alike in [speakers[1::2], *(feature[kind::2] for feature in looks for kind in (0, 1))]:
+        lines = alike.sum(axis=1, keepdims=True)
+        alike += (lines.max() - lines) * alike.sum(axis=0) / max(lines.sum(), 1)
+    return np.hstack([_log_shares(feature + _SMOOTHING) for feature in (speakers, *looks)])
+
+
 def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
     """Count transitions and emissions over all rows of ``transcript`` and ``labels``.
 
     ``labels`` lists the ``role`` of each turn and the ``line`` on which it opens, counted from 0.
-    Rows with nulls, or with roles other than system, user and assistant, teach nothing.
+    A null or unknown role counts as ``other``. Rows without a transcript or labels teach nothing,
+    and a role without examples is still known by its customary markers.
     """
     rows = labelled.select(F.make_valid_utf8("transcript").alias("transcript"), "labels")
     events = rows.mapInArrow(_count_events, "state bigint, event bigint, count bigint")
-    counts = np.full((_STATES + 1, _STATES + sum(FEATURE_SIZES)), _SMOOTHING)
+    counts = np.zeros((_STATES + 1, _STATES + sum(FEATURE_SIZES)))
     for state, event, count in events.groupBy("state", "event").sum("count").collect():
-        counts[state, event] += count
-
-    before, after = np.indices((_STATES + 1, _STATES))
-    possible = (after % 2 == 0) | (after // 2 == before // 2)
-    features = pairwise(np.cumsum((_STATES, *FEATURE_SIZES)))
-    emissions = [_log_shares(counts[:_START, start:stop]) for start, stop in features]
-    return TranscriptModel(_log_shares(counts[:, :_STATES] * possible), np.hstack(emissions))
+        counts[state, event] = count
+    return TranscriptModel(_transitions(counts[:, :_STATES]), _emissions(counts[:_START, _STATES:]))
 
 
 def render_chat(turns: Column) -> Column:

@@ -7,12 +7,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-ROLES = ("system", "user", "assistant")
+# The last role stands for any other, and for none.
+ROLES = ("system", "user", "assistant", "tool", "other")
 # Speaker names that are customary for each of these roles.
 _ROLE_WORDS = (
     {"system", "sys", "instructions", "context"},
     {"user", "human", "customer", "me", "you", "q", "question", "prompt"},
     {"assistant", "ai", "bot", "agent", "model", "a", "answer", "response"},
+    {"tool", "function", "observation"},
+    {"other", "unknown"},
 )
 _NAME = r"([^\W\d_][\w.'-]{0,23}(?: [\w.'-]{1,23}){0,2})"
 _MARKER_STYLES = (
@@ -25,10 +28,13 @@ _MARKER_STYLES = (
 )
 _MARKER = re.compile(rf"(?:\[[\d:]+\] )?(?:{'|'.join(_MARKER_STYLES)})(?: |\r?$)")
 _LENGTH_STEPS = (1, 20, 80, 320)
+# A speaker is nobody, a role word, one of the two main personal names, or another name.
+_SPEAKERS = len(ROLES) + 4
+_UNNAMED, _BY_ROLE, _BY_NAME = range(3)
 
 # How many values each feature has: speaker within naming, marker style within fencing, the gap
 # before the line within naming, length, and ending.
-FEATURE_SIZES = (3 * 7, 2 * 3, 3 * 3, len(_LENGTH_STEPS) + 1, 3)
+FEATURE_SIZES = (3 * _SPEAKERS, 2 * 3, 3 * 3, len(_LENGTH_STEPS) + 1, 3)
 _FEATURE_STARTS = np.cumsum((0, *FEATURE_SIZES[:-1]))
 
 
@@ -58,11 +64,19 @@ def read_lines(lines: list[str]) -> list[Line]:
 
 
 def _speaker(name: str, personal_names: list[str]) -> int:
-    """0 without a name, 1 to 3 for role words, 4 and 5 for the two main names, 6 for others."""
+    """0 without a name, then a number for each role, each main name, and all other names."""
     kinds = ({""}, *_ROLE_WORDS, personal_names[:1], personal_names[1:])
     return next((kind for kind, names in enumerate(kinds) if name in names), len(kinds))
 
 
+def customary_symbols(role: str | None) -> list[int]:
+    """The speaker symbols of a role's word and personal name, or for None those of no name."""
+    speaker = (None, *ROLES).index(role)
+    word = [naming * _SPEAKERS + speaker for naming in (_UNNAMED, _BY_ROLE, _BY_NAME)]
+    places = [n for n, own in enumerate(("user", "assistant"), len(ROLES) + 1) if own == role]
+    return word + [_BY_NAME * _SPEAKERS + place for place in places]
+
+
 def observe(lines: list[Line]) -> np.ndarray:
     """A row of symbols per line, one for each feature.
 
@@ -78,7 +92,8 @@ def observe(lines: list[Line]) -> np.ndarray:
     main = dict(others.most_common(2))
     personal_names = [name for name in others if name in main]
     has_role_words = not names.keys().isdisjoint(_ROLE_WORDS[1] | _ROLE_WORDS[2])
-    naming = 1 if has_role_words else 2 if names.total() > 2 or marked[:1] == lines[:1] else 0
+    has_names = names.total() > 2 or marked[:1] == lines[:1]
+    naming = _BY_ROLE if has_role_words else _BY_NAME if has_names else _UNNAMED
 
     symbols = []
     for before, line in zip([None, *lines], lines):
@@ -87,7 +102,7 @@ def observe(lines: list[Line]) -> np.ndarray:
         ending = line.content.rstrip()[-1:]
         symbols.append(
             (
-                naming * 7 + _speaker(line.name, personal_names),
+                naming * _SPEAKERS + _speaker(line.name, personal_names),
                 line.fenced * 3 + style,
                 naming * 3 + gap,
                 bisect(_LENGTH_STEPS, len(line.content)),

@@ -45,8 +45,10 @@ def test_held_out_conversations_are_restored(model):
     assert np.mean([model.turns(text) == turns for text, _, turns in held_out]) > 0.95
 
 
-def test_viterbi_finds_the_best_of_all_paths(model):
-    symbols = observe(read_lines(["Kim: hello", "more", "", "no marker?", "Note: this"]))
+@pytest.mark.parametrize("seed", range(6))
+def test_viterbi_finds_the_best_of_all_paths(model, seed):
+    lines = read_lines(conversation(random.Random(seed))[0].split("\n"))[:4] if seed else None
+    symbols = observe(lines or read_lines(["Kim: hello", "more", "", "no marker?", "Note: this"]))
 
     def chance(states) -> float:
         steps = model.transitions[[-1, *states[:-1]], states].sum()
@@ -76,3 +78,10 @@ def test_unseen_markers_missing_markers_and_odd_rows(spark, model):
 def test_a_model_without_examples_still_loses_no_text(spark):
     untrained = fit_transcript_model(spark.createDataFrame([], LABELLED))
     assert "\n".join(turn["text"] for turn in untrained.turns("one\ntwo")) == "one\ntwo"
+
+
+def test_roles_that_no_example_showed_are_told_by_their_markers(spark, model):
+    said = [("user", "Add these"), ("assistant", "One moment."), ("tool", "12"), ("other", "hm")]
+    transcript = "\n\n".join(f"{role.title()}: {text}" for role, text in said)
+    for own in (model, fit_transcript_model(spark.createDataFrame([], LABELLED))):
+        assert [tuple(turn.values()) for turn in own.turns(transcript)] == said
