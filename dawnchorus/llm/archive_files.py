@@ -1,7 +1,7 @@
 """Read ARC and WARC files into rows, and write rows as record-compressed archive files.
 
 Spark lists, reads and commits the files, so they may lie in any store that it reaches. A task
-holds one file at a time, in its compressed form.
+holds one file at a time, in its compressed form, so written files are kept small.
 """
 
 import gzip
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dawnchorus.llm.corpus import use_small_batches
+from dawnchorus.sources.schemas import conform
 from dawnchorus.sources.storage import change_suffix, input_bytes
 
 FILE_HEADER = "filedesc://"
@@ -29,6 +30,7 @@ _GZIP_START = b"\x1f\x8b"
 _GZIP_WINDOW = zlib.MAX_WBITS | 16
 _PADDING = re.compile(rb"\0*")
 _INFLATE_BYTES = 16 << 10
+_BUFFER_BYTES = 64 << 10
 
 # ARC header lines by format version. Old crawlers left spaces in URLs, so the date anchors a line.
 _ARC_START = rb"(?P<url>\S.*?) (?P<ip>\S+) (?P<date>\d{12,17}) (?P<content_type>\S.*?) "
@@ -39,7 +41,6 @@ _ARC_LINES = {
         rb"(?P<length>\d{1,18})\r?\n"
     ),
 }
-_LONGEST_LINE = 1 << 16
 _ARC_SCHEMA = (
     "file string, archive string, version int, offset bigint, url string, ip string, date string, "
     "content_type string, status string, checksum string, location string, problem string, "
@@ -83,7 +84,7 @@ class _Members(io.RawIOBase):
 def _open(raw: bytes, start: int = 0) -> BinaryIO:
     """The content of a plain or gzipped file, from the member at ``start`` on."""
     if raw.startswith(_GZIP_START):
-        return io.BufferedReader(_Members(raw, start), _LONGEST_LINE)
+        return io.BufferedReader(_Members(raw, start), _BUFFER_BYTES)
     return io.BytesIO(raw)
 
 
@@ -140,7 +141,7 @@ def _arc_stretch(stream: BinaryIO, version: int, archive: str | None, first: int
     """The records up to the end or the next break, with offsets that count from ``first``."""
     offset = first
     try:
-        while line := stream.readline(_LONGEST_LINE):
+        while line := stream.readline():
             if header := _arc_header(line, version):
                 record, version = header
                 declared = int(record.pop("length"))
@@ -220,10 +221,11 @@ def _read_files(
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of ARC files of version 1 or 2, plain or gzipped, file headers included.
 
-    The declared length alone ends a record, so a payload may hold anything. ``problem`` is
-    ``truncated`` for a record that the file ends in, ``unreadable`` for a stray line, which is
-    kept as the payload, and ``corrupt`` for the place where the compressed stream breaks. Reading
-    goes on at the next sound gzip member, and later offsets count on from the break.
+    Header lines may have any length. The declared length alone ends a record, so a payload may
+    hold anything. ``problem`` is ``truncated`` for a record that the file ends in, ``unreadable``
+    for a stray line, which is kept as the payload, and ``corrupt`` for the place where the
+    compressed stream breaks. Reading goes on at the next sound gzip member, and later offsets count
+    on from the break.
     """
     return _read_files(spark, path, _arc_records, _ARC_SCHEMA)
 
@@ -233,25 +235,41 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return _read_files(spark, path, _warc_records, _WARC_SCHEMA)
 
 
-def _gzip_member(record: bytes, level: int) -> bytes:
-    """A record as gzip, less its last byte, a zero that Spark's writer adds as a line end.
+def _as_line(members: list[bytes]) -> pa.RecordBatch:
+    """A file of gzip members less its last byte, a zero that Spark's writer adds as a line end.
 
-    That byte is the top one of the record's length. From 16 MiB on, an empty member supplies it.
+    That byte is the top one of the last record's length. From 16 MiB on, an empty member gives it.
     """
-    member = gzip.compress(record, level, mtime=0)
-    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+    if members[-1][-1]:
+        members = [*members, gzip.compress(b"", mtime=0)]
+    return pa.record_batch({"content": [b"".join([*members[:-1], members[-1][:-1]])]})
 
 
 def write_archives(
-    records: DataFrame, path: str, suffix: str, records_per_file: int = 5_000, level: int = 3
+    records: DataFrame, path: str, suffix: str, file_bytes: int = 32 << 20, level: int = 3
 ) -> None:
-    """Write a binary column to a new folder of archives, each record a gzip member of its own."""
+    """Write each binary ``record`` as a gzip member of its own, to a new folder of archives.
 
-    def compress(raw: pa.Array) -> pa.Array:
-        return pa.array((_gzip_member(record.as_py(), level) for record in raw), raw.type)
+    A file ends with the record that brings it to ``file_bytes``. A record marked ``is_header``
+    opens a file, and is repeated at the top of the files that go on from that one.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        header, members, size = [], [], 0
+        for batch in batches:
+            for record, is_header in zip(batch["record"], batch["is_header"].to_pylist()):
+                member = gzip.compress(record.as_buffer(), level, mtime=0)
+                if members and (is_header or size >= file_bytes):
+                    yield _as_line(members)
+                    members, size = [] if is_header else list(header), 0
+                header = [member] if is_header else header
+                members.append(member)
+                size += len(member)
+        if members:
+            yield _as_line(members)
 
     use_small_batches(records.sparkSession)
-    members = records.select(F.arrow_udf(compress, "binary")(records[0]).cast("string"))
-    writer = members.write.options(maxRecordsPerFile=records_per_file)
-    writer.text(path, compression="none", lineSep="\0")
+    listed = conform(records, {"record": "binary", "is_header": "boolean"})
+    files = listed.mapInArrow(pack, "content binary").select(F.col("content").cast("string"))
+    files.write.options(maxRecordsPerFile=1).text(path, compression="none", lineSep="\0")
     change_suffix(records.sparkSession, path, ".txt", suffix)

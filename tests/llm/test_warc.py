@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import uuid
 import zlib
 from pathlib import Path
@@ -9,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from dawnchorus.llm.archive_files import _gzip_member, read_arc, read_warc
+from dawnchorus.llm.archive_files import _as_line, read_arc, read_warc, write_archives
 from dawnchorus.llm.warc import convert_arc, list_captures
 from tests.support import assert_same_rows
 
@@ -147,4 +148,24 @@ def test_an_empty_folder_gives_no_records(spark, tmp_path):
 
 @pytest.mark.parametrize("size", [0, 5, 17 << 20])
 def test_a_member_and_its_line_end_are_whole_gzip(size):
-    assert gzip.decompress(_gzip_member(bytes(size), level=1) + b"\0") == bytes(size)
+    line = _as_line([gzip.compress(bytes(size), 1)] * 2)["content"][0].as_py()
+    assert gzip.decompress(line + b"\0") == bytes(2 * size)
+
+
+def test_a_header_line_of_any_length_is_one_record(spark, tmp_path):
+    url = "http://a/" + "long/" * 20_000
+    records = converted(spark, tmp_path, {"a.arc": b"".join(arc(1, record(1, url, HTTP + PAGE)))})
+    found = [(row.headers.get("warc-target-uri"), row.payload) for row in records.collect()]
+    assert found[1:] == [(url, PAGE)]
+
+
+def test_archives_roll_by_size_and_each_opens_with_its_header(spark, tmp_path):
+    payloads = [random.Random(n).randbytes(30_000 if n == 9 else 900) for n in range(40)]
+    header, *captures = arc(2, *(record(2, "http://a/", own) for own in payloads))
+    rows = [(own, own is header) for own in (header, *captures)]
+    records = spark.createDataFrame(rows, "record binary, is_header boolean").coalesce(1)
+    write_archives(records, f"{tmp_path}/arc", ".arc.gz", file_bytes=5_000)
+    sizes = sorted(path.stat().st_size for path in (tmp_path / "arc").glob("*.arc.gz"))
+    assert sizes[-2] < 6_500 and sizes[-1] < 36_000
+    found = read_arc(spark, f"{tmp_path}/arc").where("offset > 0")
+    assert_same_rows(found, [{"payload": own, "version": 2, "problem": None} for own in payloads])
