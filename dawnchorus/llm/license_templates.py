@@ -1,42 +1,58 @@
-"""The notices that the license scan knows by default, with their SPDX identifiers."""
+"""The notices that the license scan knows by default, with their SPDX identifiers.
 
-ALL_RIGHTS_RESERVED = "LicenseRef-all-rights-reserved"
+Double braces mark the words that tell a license from its relatives, which must all be there.
+"""
 
-# Full names and short forms by which a one-line notice refers to a license.
-_NAMES = {
-    "MIT": ["the MIT License"],
-    "Apache-2.0": ["the Apache License, Version 2.0"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "CC0-1.0": ["CC0 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": [
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
-    "CC-BY-NC-4.0": [
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
-}
+ALL_RIGHTS_RESERVED = "LicenseRef-all-rights-reserved"
 
-# How the header of each GNU license names it, and its version.
+# How each GNU license is named, and its version.
 _GNU = {
+    "GPL-1.0": ("General", "1"),
     "GPL-2.0": ("General", "2"),
     "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Lesser General", "2"),
     "LGPL-2.1": ("Lesser General", "2.1"),
     "LGPL-3.0": ("Lesser General", "3"),
+    "AGPL-1.0": ("Affero General", "1"),
     "AGPL-3.0": ("Affero General", "3"),
 }
 
+# The terms of the Creative Commons licenses, short and written out.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_COMMONS = {
+    f"CC-{short}-{version}": (f"CC {short} {version}", f"Creative Commons {terms} {version}")
+    for short, written in _COMMONS_TERMS.items()
+    for version, terms in [("3.0", written.replace("Derivatives", "Derivs")), ("4.0", written)]
+}
+
+# The names by which a one-line notice refers to a license.
+_NAMES = {
+    "MIT": "the MIT License",
+    "MIT-0": "the MIT No Attribution License",
+    "Apache-2.0": "the Apache License, Version 2.0",
+    "BSD-2-Clause": "the BSD 2-Clause License",
+    "BSD-3-Clause": "the BSD 3-Clause License",
+    "MPL-2.0": "the Mozilla Public License, version 2.0",
+    **{
+        license_id: f"the GNU {name} Public License, version {version}"
+        for license_id, (name, version) in _GNU.items()
+    },
+    "CC0-1.0": "CC0 1.0",
+    **{license_id: short for license_id, (short, _) in _COMMONS.items()},
+}
+
+
+def _required(words: str) -> str:
+    return "{{" + words + "}}"
+
+
 # The grant and the two conditions that the BSD licenses share.
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are "
@@ -58,18 +74,18 @@ _HEADERS = [
     ),
     (
         "Apache-2.0",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
-        "except in compliance with the License. You may obtain a copy of the License at",
+        'Licensed under the {{Apache License, Version 2.0}} (the "License"); you may not use this '
+        "file except in compliance with the License. You may obtain a copy of the License at",
     ),
     (
         "MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
-        "copy of the MPL was not distributed with this file, You can obtain one at",
+        "This Source Code Form is subject to the terms of the {{Mozilla Public License, v. 2.0}}. "
+        "If a copy of the MPL was not distributed with this file, You can obtain one at",
     ),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this "
+        "without fee is hereby granted, {{provided that the}} above copyright notice and this "
         "permission notice appear in all copies.",
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
@@ -77,15 +93,16 @@ _HEADERS = [
     (
         "BSD-3-Clause",
         f"{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may "
-        "be used to endorse or promote products derived from this software without specific prior "
-        "written permission.",
+        "be used to {{endorse or promote}} products derived from this software without specific "
+        "prior written permission.",
     ),
     *(
         (
             license_id,
             "This program is free software: you can redistribute it and/or modify it under the "
-            f"terms of the GNU {name} Public License as published by the Free Software Foundation, "
-            f"either version {version} of the License, or (at your option) any later version.",
+            f"terms of the {_required(f'GNU {name} Public License')} as published by the Free "
+            f"Software Foundation, either {_required(f'version {version} of')} the License, or (at "
+            "your option) any later version.",
         )
         for license_id, (name, version) in _GNU.items()
     ),
@@ -94,11 +111,11 @@ _HEADERS = [
 TEMPLATES: tuple[tuple[str, str], ...] = (
     (ALL_RIGHTS_RESERVED, "All rights reserved."),
     *(
-        (license_id, f"{verb} under {name}.")
-        for license_id, names in _NAMES.items()
-        for name in names
+        (license_id, f"{verb} under {_required(name)}.")
+        for license_id, name in _NAMES.items()
         for verb in ("Licensed", "Released", "Distributed")
     ),
+    *((license_id, _required(written)) for license_id, (_, written) in _COMMONS.items()),
     *_HEADERS,
-    *((name, f"SPDX-License-Identifier: {name}") for name in _NAMES | dict(_HEADERS)),
+    *((name, _required(f"SPDX-License-Identifier: {name}")) for name in _NAMES | dict(_HEADERS)),
 )

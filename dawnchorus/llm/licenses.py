@@ -7,27 +7,47 @@ missing one is bounded. The templates travel with the tasks and nothing is shuff
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dawnchorus.llm.corpus import settle
 from dawnchorus.llm.license_templates import TEMPLATES
 from dawnchorus.llm.words import bounds_of, chunks, split_words
 
 SHINGLE_WORDS = 3
 ROWS_PER_BAND = 2
-_MOST_TEMPLATES = 10_000
+# A larger catalogue is scanned in several passes, so that tasks never hold more than this.
+TEMPLATES_PER_PASS = 10_000
 _SIEVE_BITS = 22
-_MATCHES = "array<struct<license: string, containment: double, start: bigint, stop: bigint>>"
+_MATCHES = "array<struct<lead: int, license: string, containment: double, start: long, stop: long>>"
 _MATCH = pa.struct(
-    {"license": pa.string(), "containment": pa.float64(), "start": pa.int64(), "stop": pa.int64()}
+    {
+        "lead": pa.int32(),
+        "license": pa.string(),
+        "containment": pa.float64(),
+        "start": pa.int64(),
+        "stop": pa.int64(),
+    }
 )
+_REQUIRED = re.compile(r"\{\{(.*?)\}\}", re.DOTALL)
+# An SPDX tag and what ends it. Its last word gains a rare letter, so "MIT" is not found in "MIT-0".
+_TAG = r"(spdx-license-identifier:\W*\w[\w.-]*?)(-only|-or-later|[.-]*(?:[^\w.-]|$))"
+_CLOSED_TAG = r"\1ǂ\2"
+
+
+class _Template(NamedTuple):
+    license: str
+    shingles: np.ndarray
+    required: frozenset[int]
 
 
 class _Match(NamedTuple):
@@ -45,7 +65,8 @@ def bands_for(similarity: float, miss_chance: float) -> int:
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of all texts, ignoring case and punctuation, and the bounds between texts."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN \n]+", " ")
+    tagged = pc.replace_substring_regex(pc.utf8_lower(texts), _TAG, _CLOSED_TAG)
+    plain = pc.replace_substring_regex(tagged, r"[^\pL\pN \n]+", " ")
     rows, hashes = split_words(plain).shingles(SHINGLE_WORDS)
     return hashes.view(np.uint64), bounds_of(np.bincount(rows, minlength=len(texts)))
 
@@ -53,11 +74,9 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class _BandIndex:
     """The templates of up to ``stride`` shingles, for windows twice as long and that far apart."""
 
-    def __init__(
-        self, templates: list[tuple[str, np.ndarray]], stride: int, least: float, miss_chance: float
-    ):
+    def __init__(self, templates: list[_Template], stride: int, least: float, miss_chance: float):
         self.templates, self.stride, self.least = templates, stride, least
-        smallest = min(len(shingles) for _, shingles in templates)
+        smallest = min(len(template.shingles) for template in templates)
         self.fewest_shared = math.ceil(least * smallest - 1e-9)
         # The most that a matching template can differ from a window that contains it.
         similarity = least * smallest / (2 * stride + (1 - least) * smallest)
@@ -65,7 +84,7 @@ class _BandIndex:
         self.masks, self.factors = np.random.default_rng(0).integers(0, 1 << 64, (2, size, 1), "u8")
         self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self.buckets = defaultdict(list)
-        for number, (_, shingles) in enumerate(templates):
+        for number, (_, shingles, _) in enumerate(templates):
             self.sieve[shingles >> 64 - _SIEVE_BITS] = True
             for key in self._band_keys(shingles):
                 self.buckets[key].append(number)
@@ -90,12 +109,13 @@ class _BandIndex:
             window = shingles[start : min(start + 2 * self.stride, bounds[row + 1])]
             colliding = self.buckets.keys() & self._band_keys(window)
             for number in {number for key in colliding for number in self.buckets[key]}:
-                license_id, template = self.templates[number]
+                license_id, template, required = self.templates[number]
                 inside = np.isin(window, template)
-                shared = len(set(window[inside].tolist()))
-                if (containment := shared / len(template)) >= self.least:
+                shared = set(window[inside].tolist())
+                containment = len(shared) / len(template)
+                if containment >= self.least and required <= shared:
                     first, last = np.flatnonzero(inside)[[0, -1]] + start - bounds[row]
-                    lead = 2 * shared - len(template)
+                    lead = 2 * len(shared) - len(template)
                     yield row, _Match(lead, license_id, containment, first, last + SHINGLE_WORDS)
 
 
@@ -104,11 +124,13 @@ def _build_indexes(
 ) -> list[_BandIndex]:
     shingles, bounds = _shingles(pa.array([text for _, text in templates], pa.string()))
     by_stride = defaultdict(list)
-    for (license_id, _), own in zip(templates, np.split(shingles, bounds[1:])):
+    for (license_id, text), own in zip(templates, np.split(shingles, bounds[1:])):
         if len(own):
             # The stride leaves room for a quarter more words, such as names put into a notice.
             stride = 1 << math.ceil(math.log2(1.25 * len(own)))
-            by_stride[stride].append((license_id, np.unique(own)))
+            required, _ = _shingles(pa.array(_REQUIRED.findall(text), pa.string()))
+            template = _Template(license_id, np.unique(own), frozenset(required.tolist()))
+            by_stride[stride].append(template)
     return [_BandIndex(alike, stride, least, miss_chance) for stride, alike in by_stride.items()]
 
 
@@ -126,6 +148,27 @@ def _best_matches(matches: set[_Match]) -> list[dict]:
     return [match._asdict() for match in sorted(chosen, key=lambda match: match.start)]
 
 
+def _scan(
+    templates: Sequence[tuple[str, str]], least: float, miss_chance: float, is_last: bool
+) -> Column:
+    """The ``license_matches`` so far and those of these templates; in the end only the best."""
+
+    def listed(matches: set[_Match]) -> list[dict]:
+        return _best_matches(matches) if is_last else [match._asdict() for match in matches]
+
+    def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        indexes = _build_indexes(templates, least, miss_chance)
+        for chunk in chunks(pa.record_batch(list(own), ["text", "earlier"]) for own in batches):
+            shingles, bounds = _shingles(chunk["text"])
+            found = [{_Match(**m) for m in own or ()} for own in chunk["earlier"].to_pylist()]
+            for index in indexes:
+                for row, match in index.matches(shingles, bounds):
+                    found[row].add(match)
+            yield pa.array(map(listed, found), pa.list_(_MATCH))
+
+    return F.arrow_udf(scan, _MATCHES)(F.make_valid_utf8("text"), "license_matches")
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
@@ -134,29 +177,24 @@ def scan_licenses(
 ) -> DataFrame:
     """Every row with its ``license_matches`` in text order, and its sorted distinct ``licenses``.
 
-    ``templates`` are up to 10,000 pairs of a license and a notice. One matches where a window holds
-    at least the share ``containment`` of its three-word shingles; the bands miss such a window
-    with at most ``miss_chance``. A match spans the words ``start`` to before ``stop``, words being
-    runs of letters and digits. Where templates compete for the same words the closest wins, and
-    of equals the first license by name.
+    ``templates`` are any number of pairs of a license and a notice. One matches where a window
+    holds at least the share ``containment`` of its three-word shingles, and all of each passage of
+    three words or more that the notice puts in double braces. The bands miss such a window with at
+    most ``miss_chance``. A match spans the words ``start`` to before ``stop``, words being runs of
+    letters and digits. Where templates compete for the same words the closest wins, and of equals
+    the first license by name.
 
     Texts of any length are scanned whole, and null and empty ones match nothing. Rows are
     independent, so null ids and repeated rows do not matter. Columns with the two names are
     replaced and all others kept. An empty table gives an empty table.
     """
-    if len(templates) > _MOST_TEMPLATES or not 0 < containment <= 1:
-        raise ValueError(f"Give at most {_MOST_TEMPLATES} templates and a containment in (0, 1]")
-
-    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        indexes = _build_indexes(templates, containment, miss_chance)
-        for chunk in chunks(pa.record_batch({"text": texts}) for texts in batches):
-            shingles, bounds = _shingles(chunk["text"])
-            found = [set() for _ in range(len(chunk))]
-            for index in indexes:
-                for row, match in index.matches(shingles, bounds):
-                    found[row].add(match)
-            yield pa.array(map(_best_matches, found), pa.list_(_MATCH))
-
-    matches = F.arrow_udf(scan, _MATCHES)(F.make_valid_utf8("text"))
+    if not 0 < containment <= 1:
+        raise ValueError("Give a containment in (0, 1]")
+    *earlier, last = list(batched(templates, TEMPLATES_PER_PASS)) or [()]
+    docs = docs.withColumn("license_matches", F.lit(None).cast(_MATCHES))
+    for own in earlier:
+        so_far = _scan(own, containment, miss_chance, is_last=False)
+        docs = settle(docs.withColumn("license_matches", so_far))
+    best = F.transform(_scan(last, containment, miss_chance, True), lambda m: m.dropFields("lead"))
     licenses = F.array_sort(F.array_distinct("license_matches.license"))
-    return docs.withColumn("license_matches", matches).withColumn("licenses", licenses)
+    return docs.withColumn("license_matches", best).withColumn("licenses", licenses)

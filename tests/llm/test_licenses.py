@@ -1,6 +1,7 @@
 """License notices planted in made-up texts."""
 
 import random
+import re
 import textwrap
 
 import pytest
@@ -11,13 +12,17 @@ from tests.llm.support import ODD_TEXTS, assert_own_columns_survive, corpus, pro
 from tests.support import assert_same_rows
 
 
+def unmarked(notice: str) -> str:
+    return notice.replace("{{", "").replace("}}", "")
+
+
 def test_every_template_is_told_from_its_relatives_at_any_place_and_in_any_wrapping(
     spark, many_chunks
 ):
     draw, rows, expected = random.Random(0), [], []
     for license_id, notice in TEMPLATES:
         for lead in draw.sample(range(140), 12):
-            comment = textwrap.indent(textwrap.fill(notice.upper(), 40), " * ")
+            comment = textwrap.indent(textwrap.fill(unmarked(notice).upper(), 40), " * ")
             words = [*prose(draw, lead), comment, *prose(draw, lead % 3)]
             rows.append((len(rows), " ".join(words)))
             expected.append({"doc_id": rows[-1][0], "licenses": [license_id]})
@@ -80,3 +85,52 @@ def test_the_report_flags_exactly_the_documents_that_speak_of_rights(spark, larg
     flagged = queries.license_notices(spark, larger_sample).where("n_matches > 0")
     sql = "SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)license|rights reserved')"
     assert_same_rows(flagged, query(larger_sample, sql))
+
+
+NEAR_RELATIVES = {
+    "Licensed under the GNU General Public License, version 1": ["GPL-1.0"],
+    "Licensed under the GNU Lesser General Public License, version 2": ["LGPL-2.0"],
+    "Licensed under the GNU Affero General Public License, version 1": ["AGPL-1.0"],
+    "Licensed under the GNU General Public License, version 4": [],
+    "Licensed under the Apache License, Version 1.1": [],
+    "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+    "<!-- SPDX-License-Identifier: MIT--> 0": ["MIT"],
+    "SPDX-License-Identifier: MIT-CMU": [],
+    "SPDX-License-Identifier: BSD-3-Clause-Clear.": [],
+    "SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+    "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": ["CC-BY-NC-SA-4.0"],
+    "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License": ["CC-BY-NC-ND-4.0"],
+    "under the Creative Commons Attribution-NoDerivatives 4.0 License": ["CC-BY-ND-4.0"],
+}
+
+
+@pytest.mark.parametrize("per_pass", [50, 10_000])
+def test_name_and_version_must_match_in_a_catalogue_of_any_size(spark, monkeypatch, per_pass):
+    monkeypatch.setattr(licenses, "TEMPLATES_PER_PASS", per_pass)
+    scanned = licenses.scan_licenses(corpus(spark, enumerate(NEAR_RELATIVES)))
+    assert dict(scanned.select("text", "licenses").collect()) == NEAR_RELATIVES
+
+
+def triples(text: str) -> list[tuple]:
+    words = re.findall(r"[^\W_]+", text.lower())
+    return list(zip(words, words[1:], words[2:]))
+
+
+def test_the_report_names_the_best_of_all_templates_in_all_windows(spark, tmp_path):
+    draw, rows, expected = random.Random(2), [], []
+    catalogue = [
+        (name, triples(notice), {t for own in re.findall("{{.*?}}", notice) for t in triples(own)})
+        for name, notice in TEMPLATES
+    ]
+    for _, notice in [template for template in TEMPLATES if "SPDX" not in template[1]] * 2:
+        edited = ["edit" if draw.random() < 0.05 else word for word in unmarked(notice).split()]
+        rows.append((len(rows), " ".join(prose(draw, draw.randrange(30)) + edited + ["end"])))
+        found, matches = triples(rows[-1][1]), []
+        for name, wanted, required in catalogue:
+            windows = (found[start : start + 2 * len(wanted)] for start in range(len(found)))
+            for shared in map(set(wanted).intersection, windows):
+                if required <= shared and len(shared) / len(set(wanted)) >= 0.8:
+                    matches.append((len(set(wanted)) - 2 * len(shared), name))
+        expected.append({"doc_id": rows[-1][0], "licenses": min(matches, default=(0, None))[1]})
+    corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(queries.license_notices(spark, str(tmp_path)), expected)
