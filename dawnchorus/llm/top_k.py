@@ -1,25 +1,29 @@
 """Exact top-k search by inner product, accumulated term at a time.
 
-Candidates are cut into shards and queries into blocks, both of bounded size, and each block meets
-each shard in one task. There the shard is inverted into postings. Every term of a query scatters
-its weighted postings into a dense array of scores, from which partition selection takes the best.
-A last step merges the shards' lists.
+Candidates stay in their files, and the queries are streamed past them in blocks of bounded size.
+A task inverts its candidates into postings, a shard at a time. Every term of a query scatters its
+weighted postings into a dense array of scores, from which partition selection takes the best. The
+task keeps a running list for each query, and a last step merges the tasks' lists.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dawnchorus.llm.corpus import settle
-from dawnchorus.llm.words import run_bounds
+from dawnchorus.llm.words import places_in, run_bounds
+from dawnchorus.sources.scratch import scratch_folder
 
 # Entries of all vectors together in one shard of candidates, and in one block of queries.
 SHARD_ENTRIES = 200_000
-BLOCK_ENTRIES = 200_000
+BLOCK_ENTRIES = 2_000_000
 _LONG = np.iinfo(np.int64)
 
 
@@ -70,7 +74,8 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.append(above, np.flatnonzero(scores == bar)[: k - len(above)])
 
 
-def _search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_own: bool) -> pa.Table:
+def _search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_own: bool) -> np.ndarray:
+    """Three rows: the query, the candidate and the score of each query's best in a shard."""
     shard, found = shard.sort_by("vec_id"), [np.empty((3, 0), np.int64)]
     ids, postings = shard["vec_id"].to_numpy(), _Postings(shard)
     query_ids = queries["vec_id"].to_pylist()
@@ -79,20 +84,38 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_own: bool) ->
         allowed = np.flatnonzero((ids != own) | (not skip_own))
         best = allowed[_best(scores[allowed], k)]
         found.append(np.stack([np.full(len(best), own), ids[best], scores[best]]))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+    return np.hstack(found)
 
 
-def _dealt(vectors: DataFrame, part: str, entries_per_part: int) -> tuple[DataFrame, int]:
-    """The sound vectors, one per id, each with the number of its part; and how many parts."""
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for batch in batches:
+        ends = np.cumsum(pc.list_value_length(batch["terms"]).to_numpy() + 1)
+        for start, stop in pairwise(run_bounds(ends // SHARD_ENTRIES)):
+            yield pa.Table.from_batches([batch.slice(start, stop - start)])
+
+
+def _search_block(queries: Broadcast, candidates: DataFrame, k: int, skip_own: bool) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.empty((3, 0), np.int64)
+        for shard in _shards(batches):
+            best = np.hstack([best, _search_shard(queries.value, shard, k, skip_own)])
+            best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
+            best = best[:, places_in(np.diff(run_bounds(best[0]))) < k]
+        yield pa.record_batch(list(best), ["query_id", "vec_id", "score"])
+
+    found = candidates.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    """The sound vectors, one per id, as files."""
     terms, weights = (F.col(name).cast("array<bigint>") for name in ("terms", "weights"))
     filled = F.forall(F.concat(terms, weights), lambda x: x.isNotNull())
     sound = vectors.where(F.col("vec_id").isNotNull() & filled & (F.size(terms) == F.size(weights)))
     vector = F.min(F.struct(terms.alias("terms"), weights.alias("weights"))).alias("vector")
     by_id = sound.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(vector)
-    vectors = settle(by_id.select("vec_id", "vector.*"))
-    entries = vectors.agg(F.sum(F.size("terms") + 1)).first()[0] or 1
-    parts = math.ceil(entries / entries_per_part)
-    return vectors.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), parts
+    return settle(by_id.select("vec_id", "vector.*"))
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int, skip_own: bool = True) -> DataFrame:
@@ -106,15 +129,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, skip_own: bool = Tr
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, blocks = _dealt(queries, "block", BLOCK_ENTRIES)
-    candidates, shards = _dealt(candidates, "shard", SHARD_ENTRIES)
-    queries = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    candidates = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, k, skip_own)
-
-    cells = queries.groupBy("block", "shard").cogroup(candidates.groupBy("block", "shard"))
-    found = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    spark, queries, candidates = queries.sparkSession, _one_per_id(queries), _one_per_id(candidates)
+    blocks = math.ceil((queries.agg(F.sum(F.size("terms") + 1)).first()[0] or 1) / BLOCK_ENTRIES)
+    folder, block = scratch_folder(spark), F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    for number in range(blocks):
+        held = spark.sparkContext.broadcast(queries.where(block == number).toArrow())
+        found = settle(_search_block(held, candidates, k, skip_own), f"{folder}/{number}")
+        held.destroy()
+    return spark.read.schema(found.schema).parquet(folder, recursiveFileLookup=True)

@@ -4,7 +4,7 @@ import math
 import random
 
 from dawnchorus.llm import top_k
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, task_totals
 
 SPARSE = "vec_id bigint, terms array<bigint>, weights array<bigint>"
 
@@ -37,3 +37,12 @@ def test_far_apart_terms_fewer_candidates_than_k_and_an_empty_side(spark):
     found = top_k.top_k(vectors.where("vec_id = 1"), vectors, 10, skip_own=False)
     assert sorted(found.collect()) == [(1, 1, 1, 13), (1, 2, 3, 0), (1, 3, 2, -3)]
     assert top_k.top_k(vectors, vectors.limit(0), 10).collect() == []
+
+
+def test_candidates_are_shuffled_once_however_many_blocks_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(top_k, "BLOCK_ENTRIES", 4)
+    vectors = spark.range(20_000).selectExpr("id AS vec_id", "array(0) terms", "array(id) weights")
+    with task_totals(spark, tmp_path) as totals:
+        found = top_k.top_k(vectors.where("vec_id BETWEEN 1 AND 10"), vectors, 1).collect()
+    assert sorted(found) == [(n, 1, 19_999, n * 19_999) for n in range(1, 11)]
+    assert totals["rows shuffled"] < 20_500
