@@ -19,7 +19,10 @@ _TOLERANCE = 1e-10
 
 @dataclass(frozen=True)
 class Labeller:
-    """Calls a text junk at or beyond one level of a measure, and good at or beyond another."""
+    """Calls a text junk at or beyond one level of a measure, and good at or beyond another.
+
+    It needs ``least_words``, towards which long runs without spaces count by their bytes.
+    """
 
     measure: str
     junk: float
@@ -44,6 +47,8 @@ LABELLERS = (
     Labeller("repeated_words", junk=0.85, good=0.6),
     Labeller("repeated_triples", junk=0.5, good=0.25),
     Labeller("repeated_lines", junk=0.5, good=0.25),
+    Labeller("unspeakable", junk=0.4, good=0.1),
+    Labeller("blobs", junk=0.5, good=0.1),
 )
 
 

@@ -2,9 +2,12 @@
 
 Overlapping heuristics vote on every document, and a label model learns from their agreement how
 far to trust each. Its posteriors then train a logistic scorer on hashed features, which gives a
-graded score and also judges the documents on which the heuristics abstain.
+graded score and also judges the documents on which the heuristics abstain. A few generated texts
+join its examples, so that it also learns what the heuristics say of junk that the sample lacks.
 """
 
+import random
+import string
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,7 +25,12 @@ from dawnchorus.llm.words import bounds_of, chunks
 # Features are shares of the words plus this many, so a very short text stays near the prior.
 _DAMPING_WORDS = 5
 _RIDGE = 0.02
-_OPTIMISER_STEPS = 60
+# The generated examples: so many each of words of these characters and lengths.
+_PROBES_PER_KIND = 8
+_PROBE_KINDS = {
+    "bcdfghjklmnpqrstvwxz": range(3, 10),
+    string.ascii_letters + string.digits + "+/": range(70, 3_000),
+}
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -44,7 +52,7 @@ class QualityModel:
         for chunk in chunks([pa.record_batch({"text": texts})]):
             signals = Signals(chunk["text"])
             (rows, features), counts = signals.features(), signals.word_counts
-            sums = np.bincount(rows, self.weights[features].sum(axis=0), minlength=len(chunk))
+            sums = np.bincount(rows, self.weights[features].sum(axis=0) * signals.sizes, len(chunk))
             margins = sums / (counts + _DAMPING_WORDS) + self.label_model.prior_log_odds
             yield _sigmoid(margins) * (counts > 0)
 
@@ -80,7 +88,8 @@ def _examples(sample: DataFrame, labellers: Sequence[Labeller], model: LabelMode
         for chunk in chunks(batches):
             signals = Signals(chunk["text"])
             (rows, features), counts = signals.features(), signals.word_counts
-            entries, times = np.unique(rows << FEATURE_BITS | features, return_counts=True)
+            entries, entry_of = np.unique(rows << FEATURE_BITS | features, return_inverse=True)
+            times = np.bincount(entry_of.ravel(), np.tile(signals.sizes, len(features)))
             rows, features = np.divmod(entries, 1 << FEATURE_BITS)
             bounds = bounds_of(np.bincount(rows, minlength=len(chunk)))
             shares = (times / (counts[rows] + _DAMPING_WORDS)).astype(np.float32)
@@ -95,11 +104,21 @@ def _examples(sample: DataFrame, labellers: Sequence[Labeller], model: LabelMode
     return _valid_text(sample).mapInArrow(describe, schema)
 
 
+def _probes() -> pa.Table:
+    draw, texts = random.Random(0), []
+    for characters, lengths in list(_PROBE_KINDS.items()) * _PROBES_PER_KIND:
+        text = ""
+        while len(text) < 1_500:
+            text += "".join(draw.choices(characters, k=draw.choice(lengths))) + " "
+        texts.append(text)
+    return pa.table({"text": texts})
+
+
 def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int) -> np.ndarray:
-    """Limited-memory BFGS from zero, for a strictly convex function that also gives its slope."""
+    """Limited-memory BFGS from zero until it settles, for a convex function and its slope."""
     point, history = np.zeros(size), []
     value, slope = objective(point)
-    for _ in range(_OPTIMISER_STEPS):
+    while True:
         step, shares = -slope, []
         for moved, turned in reversed(history):
             shares.insert(0, moved @ step / (moved @ turned))
@@ -111,10 +130,9 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
         while (trial := objective(point + step))[0] > value + 1e-4 * slope @ step:
             step /= 2
         if value - trial[0] <= 1e-6 * value:
-            break
+            return point
         history = [*history[-7:], (step, trial[1] - slope)]
         point, (value, slope) = point + step, trial
-    return point
 
 
 def _fit_scorer(examples: pa.Table, bias: float) -> np.ndarray:
@@ -146,7 +164,7 @@ def fit_quality_model(
 
     The sample is whole documents with about ``sample_words`` words in all, drawn by a seeded hash
     of id and text. A repeated row votes each time but is sampled once. Null and blank texts take
-    no part, ids may be null, and a model of an empty table keeps every text that has words.
+    no part, ids may be null, and a model of an empty table keeps every text of ordinary words.
     """
     use_small_batches(docs.sparkSession)
     docs = as_files(docs.select("doc_id", "text"))
@@ -154,6 +172,7 @@ def fit_quality_model(
     label_model = fit_label_model(votes, documents)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 53)) / (1 << 53)
     sample = docs.where(draw < sample_words / max(int(words.sum()), 1)).distinct()
+    sample = sample.select("text").union(docs.sparkSession.createDataFrame(_probes()).coalesce(1))
     examples = _examples(sample, labellers, label_model)
     examples = examples.withColumn("order", F.xxhash64(*examples.columns)).toArrow()
     weights = _fit_scorer(examples.sort_by("order"), label_model.prior_log_odds)

@@ -15,6 +15,10 @@ _PROSE_MARKS = ".,;:!?'\"()-–—…‘’“”«»¿¡"
 _SYMBOLS = "".join(mark for mark in string.punctuation if mark not in _PROSE_MARKS)
 _SENTENCE_ENDS = ".!?。！？\"”»"
 _MIXER = 0x2545F4914F6CDD1D
+# A blob is a longer run than this that is ASCII, as encoded data is, or has only a few different
+# characters. Scripts without spaces are neither. It counts as one word for every so many bytes.
+_LONGEST_WORD, _FEW_CHARACTERS, _BLOB_BYTES_PER_WORD = 60, 8, 32
+_WITHOUT_VOWELS = "^(?i)[b-df-hj-np-tv-xz]{3,}$"
 
 
 def _values(array: pa.Array) -> np.ndarray:
@@ -30,28 +34,42 @@ def _seen_before(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return seen
 
 
+def _are_blobs(words: pa.Array, lengths: np.ndarray) -> np.ndarray:
+    blobs, places = np.zeros(len(words), bool), np.flatnonzero(lengths > _LONGEST_WORD)
+    runs = words.take(places).to_pylist()
+    blobs[places] = [run.isascii() or len(set(run)) <= _FEW_CHARACTERS for run in runs]
+    return blobs
+
+
 class Signals:
-    """The words and lines of a chunk of texts. Each distinct word is examined once."""
+    """The words and lines of a chunk of texts. Each distinct word is examined once.
+
+    ``sizes`` tells for how many words each one counts, and ``word_counts`` sums that per text.
+    """
 
     def __init__(self, texts: pa.Array):
         self._texts, self._words = texts, split_words(texts)
-        self._rows, self.word_counts = self._words.rows, self._words.counts
-        vocabulary = self._words.vocabulary
+        self._rows, vocabulary = self._words.rows, self._words.vocabulary
         self._cores = pc.utf8_trim(vocabulary, _PROSE_MARKS + _SYMBOLS)
         self._lengths = _values(pc.utf8_length(vocabulary))
         self._core_lengths = _values(pc.utf8_length(self._cores))
         self._hashes = string_hashes(pc.utf8_lower(self._cores))[0][self._words.codes]
+        self._blobs = _are_blobs(vocabulary, self._lengths)
+        by_bytes = _values(pc.binary_length(vocabulary)) // _BLOB_BYTES_PER_WORD
+        self.sizes = np.where(self._blobs, by_bytes, 1)[self._words.codes]
+        self.word_counts = self._sums(self._rows, self.sizes).astype(np.int64)
 
     def _trimmed(self, trim, marks: str) -> np.ndarray:
         return self._lengths - _values(pc.utf8_length(trim(self._words.vocabulary, marks)))
 
     @cached_property
     def _traits(self) -> dict[str, np.ndarray]:
-        """What is true of each distinct word."""
+        """What is true of each distinct word. Of a blob, nothing else is."""
         letters, marks = _values(pc.utf8_is_alpha(self._cores)), self._lengths - self._core_lengths
         capitals = _values(pc.utf8_is_upper(self._cores)) & (self._core_lengths > 1)
-        return {
-            "plain": letters & ~capitals & (marks == 0),
+        unspeakable = _values(pc.match_substring_regex(self._cores, _WITHOUT_VOWELS)) & ~capitals
+        traits = {
+            "plain": letters & ~capitals & ~unspeakable & (marks == 0),
             "capitals": capitals,
             "titled": _values(pc.utf8_is_title(self._cores)),
             "digits": _values(pc.utf8_is_digit(self._cores)),
@@ -60,7 +78,9 @@ class Signals:
             "symbols": self._trimmed(pc.utf8_trim, _SYMBOLS) > 0,
             "exclaimed": self._trimmed(pc.utf8_rtrim, "!") > 0,
             "sentence_ends": self._trimmed(pc.utf8_rtrim, _SENTENCE_ENDS) > 0,
+            "unspeakable": unspeakable,
         }
+        return {name: own & ~self._blobs for name, own in traits.items()} | {"blobs": self._blobs}
 
     @cached_property
     def _repeats(self) -> dict[str, np.ndarray]:
@@ -86,7 +106,7 @@ class Signals:
         """Per text, the share of its words with each trait, and of its bytes in repeated lines."""
         by_word = {name: trait[self._words.codes] for name, trait in self._traits.items()}
         shares = {
-            name: self._sums(self._rows, values) / np.maximum(self.word_counts, 1)
+            name: self._sums(self._rows, values * self.sizes) / np.maximum(self.word_counts, 1)
             for name, values in (by_word | self._repeats).items()
         }
         rows, lengths, repeated = self._lines

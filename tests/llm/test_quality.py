@@ -1,13 +1,20 @@
 """The label model on simulated votes, and the classifier against labels that it never saw."""
 
+import base64
+import math
+import random
+import re
+import string
+
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from dawnchorus.llm import quality
+from dawnchorus.llm import quality, queries
 from dawnchorus.llm.corpus import read_corpus
-from dawnchorus.llm.label_model import ABSTAIN, fit_label_model
-from tests.llm.support import ODD_TEXTS, assert_own_columns_survive, corpus
+from dawnchorus.llm.label_model import ABSTAIN, GOOD, JUNK, LABELLERS, fit_label_model
+from tests.llm.support import ODD_TEXTS, assert_own_columns_survive, corpus, query, words_of
 
 PROSE = (
     "The count began at dawn, when the valley was still cold. We stood at each point for five "
@@ -63,3 +70,104 @@ def test_odd_rows_get_their_defined_scores(spark, many_chunks, model):
     kept = quality.drop_low_quality(docs)
     assert kept.columns == docs.columns and kept.where(F.col("text") == PROSE).count() == 3
     assert_own_columns_survive(kept)
+
+
+def test_junk_of_few_words_or_unspeakable_ones_is_rejected(spark, model):
+    # All of these texts are made up.
+    draw = random.Random(5)
+    junk = [
+        "x" * 50_000,
+        "é" * 50_000,
+        "!@#$%^&*" * 5_000,
+        base64.b64encode(draw.randbytes(60_000)).decode(),
+        base64.encodebytes(draw.randbytes(6_000)).decode(),
+        " ".join("".join(draw.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(500)),
+    ]
+    sound = [f"{PROSE} See https://example.org/{'page/' * 30}", "今朝は谷で鳥の声を数えました。" * 9]
+    scored = quality.score_quality(corpus(spark, enumerate(junk + sound)), model)
+    kept = dict(scored.select("doc_id", "kept").collect())
+    assert [kept[n] for n in sorted(kept)] == [False] * len(junk) + [True] * len(sound)
+
+
+PROSE_MARKS = ".,;:!?'\"()-–—…‘’“”«»¿¡"
+SYMBOLS = "".join(mark for mark in string.punctuation if mark not in PROSE_MARKS)
+
+
+def plain_words(text: str) -> list[dict]:
+    """What the classifier should see of each word."""
+    words = words_of(text)
+    cores = [word.strip(PROSE_MARKS + SYMBOLS).lower() for word in words]
+    seen, described = set(), []
+    for place, word in enumerate(words):
+        core, triple = word.strip(PROSE_MARKS + SYMBOLS), tuple(cores[place : place + 3])
+        capitals = core.isupper() and len(core) > 1
+        unspeakable = bool(re.fullmatch("[b-df-hj-np-tv-xz]{3,}", cores[place])) and not capitals
+        blob = len(word) > 60 and (word.isascii() or len(set(word)) <= 8)
+        traits = {
+            "plain": word.isalpha() and not capitals and not unspeakable,
+            "capitals": capitals,
+            "titled": core.istitle(),
+            "digits": core.isdigit(),
+            "bare_marks": not core,
+            "piled_marks": len(word) - len(core) > 1,
+            "symbols": word != word.strip(SYMBOLS),
+            "exclaimed": word.endswith("!"),
+            "sentence_ends": word[-1] in ".!?。！？\"”»",
+            "unspeakable": unspeakable,
+        }
+        traits = {name: own and not blob for name, own in traits.items()} | {"blobs": blob}
+        shape = sum(own << bit for bit, own in enumerate(traits.values()))
+        repeats = {"repeated_words": cores[place] in seen, "repeated_triples": triple in seen}
+        size = len(word.encode()) // 32 if blob else 1
+        described.append({**traits, **repeats, "core": cores[place], "shape": shape, "size": size})
+        seen |= {cores[place], triple}
+    return described
+
+
+def plain_votes(text: str) -> dict[int, int]:
+    """The vote of each labeller that does not abstain."""
+    words, lines = plain_words(text), [line.encode() for line in text.split("\n")]
+    size, votes = sum(word["size"] for word in words), {}
+    for number, labeller in enumerate(LABELLERS):
+        if labeller.measure == "repeated_lines":
+            total = sum(map(len, lines))
+            share = (total - sum(map(len, set(lines)))) / total
+        else:
+            share = sum(word["size"] for word in words if word[labeller.measure]) / size
+        leaning = (share - labeller.good) / (labeller.junk - labeller.good)
+        if size >= labeller.least_words and not 0 < leaning < 1:
+            votes[number] = JUNK if leaning >= 1 else GOOD
+    return votes
+
+
+def plain_score(text: str, model: quality.QualityModel) -> float:
+    total, size, before = 0.0, 0, -1
+    for word in plain_words(text):
+        repeats = word["repeated_words"] + 2 * word["repeated_triples"]
+        own = int.from_bytes(xxhash.xxh3_128_digest(word["core"].encode())[:8], "little")
+        values = [own, word["shape"], before << 16 | word["shape"], word["shape"] << 2 | repeats]
+        mixed = ((4 * value + kind) * 0x2545F4914F6CDD1D for kind, value in enumerate(values, 1))
+        total += word["size"] * sum(float(model.weights[own % 2**64 >> 46]) for own in mixed)
+        size, before = size + word["size"], word["shape"]
+    margin = total / (size + 5) + model.label_model.prior_log_odds
+    return 1 / (1 + math.exp(-margin)) if size else 0.0
+
+
+def test_votes_label_model_and_scores_equal_plain_python(spark, sample, model):
+    docs = query(sample, "SELECT doc_id, text FROM documents")
+    ballots = [plain_votes(doc["text"]) for doc in docs if words_of(doc["text"])]
+    members = [(0.0, 0.0)] * len(ballots)
+    for _ in range(40):
+        sizes = np.sum(members, axis=0) + [1, 2]
+        tallies = np.array([[[4, 6], [0.01, 10]]] * len(LABELLERS))
+        for votes, own in zip(ballots, members):
+            for labeller, vote in votes.items():
+                tallies[labeller, :, vote] += own
+        confusion = tallies / tallies.sum(axis=2, keepdims=True)
+        joint = [sizes * math.prod(confusion[n, :, v] for n, v in own.items()) for own in ballots]
+        members = [own / own.sum() for own in joint]
+    assert model.label_model.confusion == pytest.approx(confusion, abs=1e-3)
+
+    scores = dict(queries.quality_scores(spark, sample).select("doc_id", "quality_score").collect())
+    expected = {doc["doc_id"]: plain_score(doc["text"], model) for doc in docs}
+    assert scores == pytest.approx(expected, abs=1e-5)
