@@ -5,9 +5,11 @@ time around the largest item left, trying only undominated fillings, and gives u
 as it has wasted so much room that it cannot save a bin. Sets of lengths are bit masks.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -41,7 +43,7 @@ def least_bins(lengths: list[int], capacity: int) -> int:
 class _Search:
     """The items not yet packed, and the steps that may still be spent on them."""
 
-    def __init__(self, lengths: list[int], capacity: int, steps: int):
+    def __init__(self, lengths: list[int], capacity: int, steps: float):
         self.capacity, self.steps = capacity, steps
         self.stock = Counter(lengths)
         self.present = sum(1 << length for length in self.stock)
@@ -120,7 +122,14 @@ class _Search:
         return None if self.steps > 0 else max(furthest, bins, key=len)
 
 
-def fewest_bins(lengths: list[int], capacity: int, steps: int) -> list[Bin]:
+class Packing(NamedTuple):
+    """Filled ``bins``, and a proven ``bound`` on how few there could be. Equal means optimal."""
+
+    bins: list[Bin]
+    bound: int
+
+
+def fewest_bins(lengths: list[int], capacity: int, steps: float = math.inf) -> Packing:
     """Pack lengths from 1 to ``capacity``, never into more bins than best-fit decreasing does.
 
     The result is optimal unless the search needs more than ``steps``; best fit then packs what its
@@ -131,8 +140,8 @@ def fewest_bins(lengths: list[int], capacity: int, steps: int) -> list[Bin]:
         search = _Search(lengths, capacity, steps)
         bins = search.run(spare=(len(incumbent) - 1) * capacity - sum(lengths))
         if bins is None:
-            break
+            return Packing(incumbent, len(incumbent))
         left = Counter(lengths) - Counter(length for filled in bins for length in filled)
         incumbent = min(incumbent, bins + best_fit(left.elements(), capacity), key=len)
         steps = search.steps
-    return incumbent
+    return Packing(incumbent, floor)

@@ -10,24 +10,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dawnchorus.llm.bin_completion import fewest_bins
-from dawnchorus.llm.corpus import as_files
+from dawnchorus.llm.corpus import as_files, settle
 from dawnchorus.llm.tokens import token_pieces
 from dawnchorus.llm.words import bounds_of
+from dawnchorus.operators.joins import unique_join
 
 # A rough figure, used only to choose the number of batches.
 _BYTES_PER_TOKEN = 4
+_PLACEMENT = (
+    "sequence_id long, offset long, batch long, batch_bound long, optimal boolean, is_tail boolean"
+)
 
 
-def _place(pieces: pa.Table, capacity: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bin and the offset in it for each piece."""
-    bins = fewest_bins(pieces["length"].to_pylist(), capacity, steps)
+def _place(items: pa.Table, order: list[str], capacity: int, steps: float) -> dict[str, np.ndarray]:
+    """The ``bin`` of each item of some ``length``, its ``offset`` there, and the ``bound``."""
+    bins, bound = fewest_bins(items["length"].to_pylist(), capacity, steps * len(items))
     slots, counts = np.concatenate(bins), np.array([len(filled) for filled in bins])
     numbers, before = np.repeat(np.arange(len(bins)), counts), bounds_of(slots)
     offsets = before[:-1] - before[bounds_of(counts)[numbers]]
-    order = [(name, "ascending") for name in ("length", "doc_id", "piece")]
-    slot_of = np.empty(len(pieces), np.int64)
-    slot_of[pc.sort_indices(pieces, order).to_numpy()] = np.argsort(slots, kind="stable")
-    return numbers[slot_of], offsets[slot_of]
+    by_length = pc.sort_indices(items, [(name, "ascending") for name in ("length", *order)])
+    slot_of = np.empty(len(items), np.int64)
+    slot_of[by_length.to_numpy()] = np.argsort(slots, kind="stable")
+    bounds = np.full(len(items), bound)
+    return {"bin": numbers[slot_of], "offset": offsets[slot_of], "bound": bounds}
+
+
+def _merge_tails(packed: DataFrame, capacity: int, batches: int, steps: float) -> DataFrame:
+    """Pack the emptiest sequences of all batches into each other, each as one item."""
+
+    def pack(tails: pa.Table) -> pa.Table:
+        placed, ids = _place(tails, ["sequence_id"], capacity, steps), tails["sequence_id"]
+        hosts = np.sort(ids.to_numpy())[placed["bin"]]
+        return pa.table({"sequence_id": ids, "host": hosts, "shift": placed["offset"]})
+
+    tails = packed.where("is_tail").groupBy("sequence_id").agg(F.sum("length").alias("length"))
+    dealt = tails.withColumn("batch", F.pmod(F.xxhash64("sequence_id"), F.lit(batches)))
+    moves = dealt.groupBy("batch").applyInArrow(pack, "sequence_id long, host long, shift long")
+    moved = {
+        "sequence_id": F.coalesce("host", "sequence_id"),
+        "offset": F.col("offset") + F.zeroifnull("shift"),
+    }
+    merged = unique_join(packed, settle(moves), "sequence_id", "left").withColumns(moved)
+    return merged.select(*packed.columns)
 
 
 def pack_documents(
@@ -37,14 +61,19 @@ def pack_documents(
     capacity: int,
     content: Column | str = "ids",
     batch_pieces: int = 8_000,
-    steps_per_piece: int = 40,
+    steps_per_piece: float = 40,
 ) -> DataFrame:
     """The ``token_pieces`` of all rows, each with its ``sequence_id`` and its ``offset`` there.
 
     The pieces are dealt into batches of about ``batch_pieces``, each a fair sample of the lengths,
     and every batch is packed by bin completion (see ``fewest_bins``). Offsets run from 0 without
     gaps, and pieces of equal length take their places in the order of their ids. A piece carries
-    its ``ids``, or instead the ``content`` derived from them, through the one shuffle.
+    its ``ids``, or instead the ``content`` derived from them, through the one shuffle. Last, the
+    emptiest sequences of all batches are packed into each other.
+
+    Each piece also names its ``batch``, the ``batch_bound`` of sequences that this is proven to
+    need, and whether it was packed into that many, which is ``optimal``. It always is if
+    ``steps_per_piece`` is infinite, but the search may then take exponential time.
 
     Every row is placed once and whole, also repeated rows, rows without an id, and null and empty
     texts, which are one id long. Other columns are ignored, and an empty table gives an empty one.
@@ -54,16 +83,29 @@ def pack_documents(
     batches = max(1, math.ceil((rows + size / _BYTES_PER_TOKEN / capacity) / batch_pieces))
     pieces = token_pieces(docs, tokenizer_path, end_id, capacity)
     pieces = pieces.select("doc_id", "piece", "start", "length", content)
+    columns = pieces.columns
 
     def pack(key: tuple, batch: pa.Table) -> pa.Table:
-        bins, offsets = _place(batch, capacity, steps_per_piece * len(batch))
-        batch = batch.append_column("sequence_id", pa.array(bins * batches + key[0].as_py()))
-        return batch.append_column("offset", pa.array(offsets)).drop_columns("batch")
+        placed = _place(batch, ["doc_id", "piece"], capacity, steps_per_piece)
+        fills = np.bincount(placed["bin"], batch["length"])
+        added = {
+            "sequence_id": placed["bin"] * batches + key[0].as_py(),
+            "offset": placed["offset"],
+            "batch": batch["batch"],
+            "batch_bound": placed["bound"],
+            "optimal": placed["bound"] == len(fills),
+            "is_tail": placed["bin"] == fills.argmin(),
+        }
+        return pa.table({name: batch[name] for name in columns} | added)
 
     # Rows may be copies, which no hash can part, so they are dealt by their place in the files.
     number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(batches))
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return pieces.withColumn("batch", number).groupBy("batch").applyInArrow(pack, schema)
+    schema = StructType([*pieces.schema, *StructType.fromDDL(_PLACEMENT)])
+    packed = pieces.withColumn("batch", number).groupBy("batch").applyInArrow(pack, schema)
+    if batches > 1:
+        tail_batches = math.ceil(batches / batch_pieces)
+        packed = _merge_tails(settle(packed), capacity, tail_batches, steps_per_piece)
+    return packed.drop("is_tail")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

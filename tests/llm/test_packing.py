@@ -103,10 +103,10 @@ def test_bin_completion_is_optimal_where_best_fit_is_not():
         capacity = draw.choice([12, 31, 100])
         low, high = draw.choice([(1, capacity), (capacity // 5, capacity // 2)])
         lengths = [draw.randint(low, high) for _ in range(9)]
-        bins = fewest_bins(lengths, capacity, steps=10**6)
+        bins, bound = fewest_bins(lengths, capacity)
         assert sorted(length for filled in bins for length in filled) == sorted(lengths)
         assert max(map(sum, bins)) <= capacity
-        assert least_bins(lengths, capacity) <= len(bins) == optimum(lengths, capacity)
+        assert least_bins(lengths, capacity) <= bound == len(bins) == optimum(lengths, capacity)
         improved += len(bins) < len(best_fit(lengths, capacity))
     assert improved >= 10
 
@@ -114,7 +114,8 @@ def test_bin_completion_is_optimal_where_best_fit_is_not():
 @pytest.mark.parametrize("steps", [0, 1, 50, 2_000, 50_000])
 def test_a_search_that_runs_out_of_steps_still_packs_everything(steps):
     lengths = np.random.default_rng(1).integers(500, 700, 400).tolist()
-    bins = fewest_bins(lengths, 4096, steps)
+    bins, bound = fewest_bins(lengths, 4096, steps)
+    assert bound == least_bins(lengths, 4096) and (steps > 50 or bound < len(bins))
     assert sorted(length for filled in bins for length in filled) == sorted(lengths)
     assert max(map(sum, bins)) <= 4096 and len(bins) <= len(best_fit(lengths, 4096))
 
@@ -142,3 +143,10 @@ def test_the_report_holds_every_piece_in_the_fewest_sequences(spark, sample):
     assert_same_rows(placed, expected)
     lengths = [piece["length"] for piece in expected]
     assert len(sequences_of(placed, 4096)) == least_bins(lengths, 4096)
+    assert {(p["batch_bound"], p["optimal"]) for p in placed} == {(least_bins(lengths, 4096), True)}
+
+
+def test_the_part_filled_sequences_of_different_batches_are_merged(spark):
+    docs, path = corpus(spark, enumerate([""] * 60)), tokens.tokenizer_file(queries.TOKENIZER)
+    placed = rows_of(pack_documents(docs, path, end_id=1, capacity=64, batch_pieces=10))
+    assert len({piece["batch"] for piece in placed}) == 6 and len(sequences_of(placed, 64)) == 1
