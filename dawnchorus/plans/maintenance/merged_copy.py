@@ -31,10 +31,10 @@ def _gaps(copies: DataFrame, landed: DataFrame) -> DataFrame:
     return counted.where("NOT landed OR copies != 1").drop("copies")
 
 
-def _missing_rows(landed: DataFrame, gaps: DataFrame, zone: str) -> DataFrame:
+def _missing_rows(landed: DataFrame, gaps: DataFrame) -> DataFrame:
     missing = gaps.where(F.isnull("best")).select(*_KEY).toDF("site", "id")
     payloads = sifted_join(landed, missing, ["site", "id"], "left_semi")
-    seen, edited = read_epoch("seen_epoch", zone), epoch_to_timestamp(F.col("update_ts"), zone)
+    seen, edited = read_epoch("seen_epoch"), epoch_to_timestamp(F.col("update_ts"))
     values = observation_values(payloads, "seen_epoch", "place_name")
     return values.select("site", "id", seen, F.year(seen), "place_name", edited).toDF(*_COLUMNS)
 
@@ -46,13 +46,14 @@ def _require_equal_counts(table: DataFrame, sources: DataFrame) -> None:
 
 
 def resync_merged_copy(
-    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None, *, zone: str = "UTC"
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Publish and list the merged copy with exactly one row for each landed observation.
 
-    Missing rows are added from their payloads, with times as wall time in ``zone``. Of repeated
-    ones the last updated stays. The others, and rows of a landed portal that match no observation,
-    go to ``removed_merged_rows`` with the ``reason``. Rows of other sources stay as they are.
+    Missing rows are added from their payloads. Of repeated ones the last updated stays. The others,
+    and rows of a landed portal that match no observation, go to ``removed_merged_rows`` with the
+    ``reason``. Rows of other sources stay as they are.
+
     Only keys are compared, and only the payloads of missing rows are parsed.
     """
     merged, landed = read_tables(spark, input_dir, "merged_observations", "observations_json")
@@ -68,7 +69,7 @@ def resync_merged_copy(
     table = (
         judged.where(F.isnull("reason"))
         .select(*_COLUMNS, F.lit("kept").alias("outcome"))
-        .union(_missing_rows(landed, gaps, zone).select("*", F.lit("added")))
+        .union(_missing_rows(landed, gaps).select("*", F.lit("added")))
         .union(others.select(*_COLUMNS, F.lit("other_source")))
     )
     with Release(spark, output_dir) as release:

@@ -235,4 +235,4 @@ class CuratedRelease(Release):
         if "highest_ids" in self.progress:
             came = {name: change.after.beyond(change.before) for name, change in changes.items()}
             newest = last_ids(*(no_tables(self.spark) | came).values())
-            self.progress["highest_ids"] = list(map(max, self.progress["highest_ids"], newest))
+            self.progress["highest_ids"] = LastIds(*map(max, self.progress["highest_ids"], newest))
