@@ -106,10 +106,16 @@ def plan_mix(
     within a source, rows with equal or null ids are drawn together. Columns with the three names
     are replaced and all others kept. An empty table gives an empty table.
     """
+    size = word_count(F.col("text")) if size is None else F.greatest(size, F.lit(0))
+    return _planned(as_files(docs), weigh, epochs, max_epochs, seed, size)
+
+
+def _planned(
+    docs: DataFrame, weigh: Weigher, epochs: float, max_epochs: float, seed: int, size: Column
+) -> DataFrame:
+    """``plan_mix`` for rows that are cheap to read again."""
     if min(epochs, max_epochs) < 0:
         raise ValueError("Epochs cannot be negative")
-    docs = as_files(docs)
-    size = word_count(F.col("text")) if size is None else F.greatest(size, F.lit(0))
     draw = F.xxhash64(F.lit(seed), "doc_id")
     sizes = docs.groupBy("source", _source_key().alias("key"), draw.alias("draw"))
     sizes = settle(sizes.agg(F.sum(size).alias("size")))
@@ -134,6 +140,6 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: each row, with its columns as they are, as often as ``plan_mix`` says."""
     wrapped = as_files(docs).select("doc_id", "source", F.struct("*").alias("row"))
-    planned = plan_mix(wrapped, weigh, epochs, max_epochs, seed, word_count(F.col("row.text")))
+    planned = _planned(wrapped, weigh, epochs, max_epochs, seed, word_count(F.col("row.text")))
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return planned.select("row", repeats).select("row.*")
