@@ -25,9 +25,9 @@ from dawnchorus.operators.surveys import SURVEY_KEY
 from dawnchorus.plans.intake import accept_changes
 from dawnchorus.plans.listings import tally_surveys, with_old_id
 from dawnchorus.plans.maintenance.differences import BatchRun, Rules
-from dawnchorus.plans.publishing import CuratedRelease, EventsAtRisk
+from dawnchorus.plans.publishing import OBSERVATION_TABLE, CuratedRelease, EventsAtRisk
 from dawnchorus.sources import history
-from dawnchorus.sources.releases import Release, current_manifest
+from dawnchorus.sources.releases import Manifest, Release, current_manifest
 from dawnchorus.sources.schemas import CHANGES, ddl
 from dawnchorus.sources.scratch import scratch_folder, scratch_scope, stage
 from dawnchorus.sources.tables import Inputs, prefer, read_curated, read_table
@@ -104,16 +104,19 @@ def _set_aside_superseded(
     return {kind: unique_join(part, late, "seq", "left_anti") for kind, part in events.items()}
 
 
-def _require_same_tables(release: Release, surveys_only: bool) -> None:
-    if release.progress.setdefault("surveys_only", surveys_only) != surveys_only:
-        raise EventsAtRisk(f"Earlier runs in {release.folder} had surveys_only={not surveys_only}")
+def require_same_tables(published: Manifest, surveys_only: bool) -> None:
+    """Refuse a run that would keep other tables up to date than its folder holds."""
+    has_rows = OBSERVATION_TABLE in published.paths
+    if published.progress.get("surveys_only", surveys_only and not has_rows) != surveys_only:
+        raise EventsAtRisk(f"The tables of this folder need surveys_only={not surveys_only}")
 
 
 def apply_unseen(
     release: CuratedRelease, unseen: Unseen, rules: Rules, surveys_only: bool = False
 ) -> None:
     """Change the tables of a release by the events, and note in its progress that they were."""
-    _require_same_tables(release, surveys_only)
+    require_same_tables(release.previous, surveys_only)
+    release.progress["surveys_only"] = surveys_only
     applied = release.progress.get("last_seq", unseen.oldest)
     _remember(release, "seen_events", unseen.events.select("seq"))
     events = accept_changes(release, unseen.events, unused=DETAIL_ARRAYS if surveys_only else ())
@@ -147,7 +150,7 @@ def apply_new_changes(
     # Opened first, so that a release which another run publishes meanwhile makes this one fail.
     tables = prefer(output_dir, input_dir)
     release = CuratedRelease(spark, tables, output_dir, strict, check_lengths, borrow=False)
-    _require_same_tables(release, surveys_only)
+    require_same_tables(release.previous, surveys_only)
     if unseen := find_unseen(release, changes):
         with scratch_scope(spark), release:
             apply_unseen(release, unseen, Rules(replace_by, zone), surveys_only)

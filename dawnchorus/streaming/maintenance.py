@@ -11,7 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dawnchorus.operators.change_batch import BY_SPECIES
 from dawnchorus.plans.listings import list_observations, list_surveys
-from dawnchorus.plans.maintenance.incremental import apply_new_changes, starting_ids
+from dawnchorus.plans.maintenance.incremental import (
+    apply_new_changes,
+    require_same_tables,
+    starting_ids,
+)
+from dawnchorus.sources.releases import current_manifest
 from dawnchorus.sources.scratch import scratch_folder
 from dawnchorus.sources.tables import Inputs, prefer, read_curated, read_table
 from dawnchorus.streaming.feed import start, stream_changes
@@ -24,6 +29,8 @@ def start_maintenance(
 
     The options are those of ``apply_new_changes``.
     """
+    published = current_manifest(changes.sparkSession, output_dir)
+    require_same_tables(published, options.get("surveys_only", False))
 
     def apply_batch(batch: DataFrame, _number: int) -> None:
         apply_new_changes(batch.sparkSession, batch, input_dir, output_dir, **options)
