@@ -26,7 +26,7 @@ from dawnchorus.sources.schemas import OBSERVATION_LENGTHS, OBSERVATION_VALUES,
 from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs
 
-_VERDICT = ["outcome", "rule_name", "survey_id"]
+_FINDING = ["outcome", "rule_name", "survey_id"]
 
 
 def _judge_surveys(table: StoredTable) -> DataFrame:
@@ -65,19 +65,19 @@ def mend_constraints(release: CuratedRelease) -> DataFrame:
     """The work of ``enforce_constraints`` within a release."""
     release.require_sound_keys()
     surveys = stage(_judge_surveys(release.surveys))
-    dropped = release.surveys.select(surveys.where("outcome != 'kept'"), *_VERDICT)
-    set_aside = dropped.whole_rows(*_VERDICT).fillna({"rule_name": "unique"})
+    dropped = release.surveys.select(surveys.where("outcome != 'kept'"), *_FINDING)
+    set_aside = dropped.whole_rows(*_FINDING).fillna({"rule_name": "unique"})
     release.quarantine("rejected_stored_surveys", set_aside)
     release.start(release.surveys.edit, dropped)
 
     rows = stage(_judge_rows(release.observations, surveys))
-    displaced = release.observations.select(rows.where("outcome != 'kept'"), *_VERDICT)
-    whole = stage(displaced.whole_rows(*_VERDICT))
+    displaced = release.observations.select(rows.where("outcome != 'kept'"), *_FINDING)
+    whole = stage(displaced.whole_rows(*_FINDING))
     release.quarantine("rejected_stored_observations", whole.where("outcome = 'rejected'"))
     moved = whole.where("outcome = 'moved'").withColumn("id_releve", F.col("survey_id"))
     release.observations.edit(displaced, moved)
-    listed = surveys.selectExpr("'stored_surveys' AS table_name", "id", *_VERDICT)
-    return listed.union(rows.selectExpr("'stored_observations'", "id", *_VERDICT))
+    listed = surveys.selectExpr("'stored_surveys' AS table_name", "id", *_FINDING)
+    return listed.union(rows.selectExpr("'stored_observations'", "id", *_FINDING))
 
 
 def enforce_constraints(
