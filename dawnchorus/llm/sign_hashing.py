@@ -6,12 +6,20 @@ in which table a pair meets first, and whether it is close enough to be worth a
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dawnchorus.functions.values import constant
 
 SIGNATURE_WORDS = 4
+# The columns that hold a signature.
+SIGNS = [f"signs_{word}" for word in range(SIGNATURE_WORDS)]
+SIGNS_SCHEMA = ", ".join(f"{name} bigint" for name in SIGNS)
 _PLANES = 64 * SIGNATURE_WORDS
 _COMPONENTS_PER_STEP = 4_096
 
@@ -53,6 +61,17 @@ class SignTables:
         return pairs
 
 
+def in_buckets(
+    rows: DataFrame, tables: SignTables, numbers: Iterable[int], *kept: str
+) -> DataFrame:
+    """Signatures and ``kept`` columns, once per numbered ``table`` with their ``bucket`` there."""
+    listed = [{"table": number, "mask": tables.masks[number].tolist()} for number in numbers]
+    each = F.inline(constant(listed, "array<struct<table: int, mask: array<bigint>>>"))
+    key = [F.col(name).bitwiseAND(F.col("mask")[word]) for word, name in enumerate(SIGNS)]
+    entries = rows.select(*kept, "length", *SIGNS, each)
+    return entries.withColumn("bucket", F.xxhash64("table", "length", *key)).drop("length", "mask")
+
+
 def design_tables(bits: int, threshold: float, miss_chance: float, seed: int) -> SignTables:
     """The fewest tables of ``bits`` signs that miss a pair at the threshold that rarely.
 

@@ -5,10 +5,9 @@ Equal vectors become one node. Nodes meet in the buckets of several sign tables
 candidate there, and the exact cosine decides. A task reports link counts and a spanning forest,
 never pairs, and connected components join the forests.
 
-A crowd of near copies would make its buckets quadratic. So a sample names the centres of crowds,
-and the vectors within half the allowed angle of one form its *core*. They all link with each other,
-which is counted without comparing them. A large bucket is cut into blocks that meet in pairs, as
-*cells*, and blocks of one core never meet.
+A crowd of near copies would make its buckets quadratic. The vectors of its core (see
+``vector_crowds``) all link with each other, which is counted without comparing them. A large bucket
+is cut into blocks that meet in pairs, as *cells*, and blocks of one core never meet.
 """
 
 import math
@@ -18,15 +17,26 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dawnchorus.functions.values import constant
 from dawnchorus.llm.corpus import as_files, settle, settle_result
-from dawnchorus.llm.sign_hashing import SIGNATURE_WORDS, SignTables, design_tables, signatures
-from dawnchorus.llm.vectors import as_matrix, is_finite
+from dawnchorus.llm.sign_hashing import (
+    SIGNS,
+    SIGNS_SCHEMA,
+    SignTables,
+    design_tables,
+    in_buckets,
+    signatures,
+)
+from dawnchorus.llm.vector_crowds import (
+    NO_CORE,
+    find_large_crowds,
+    sampled_nodes,
+    with_small_crowds,
+)
+from dawnchorus.llm.vectors import by_length, cosines, is_finite, rescaled
 from dawnchorus.operators.components import label_clusters, lowest_connected
 from dawnchorus.operators.joins import lookup_join, unique_join
 from dawnchorus.operators.sizing import shuffle_partitions
@@ -34,51 +44,15 @@ from dawnchorus.operators.sizing import shuffle_partitions
 # Tables get as many bits as bring their buckets down to this size, and never fewer than the least.
 BUCKET_ROWS = 512
 _LEAST_BITS = 8
-# Larger buckets are cut into blocks of this size, as told by so many sampled rows per block.
+# Larger buckets are cut into blocks of this size.
 BLOCK_ROWS = 1_024
-_SAMPLED_PER_BLOCK = 32
-# Crowds are sought among at most this many vectors, of which a crowd must hold a few.
-_MOST_SAMPLED = 2_048
-_LEAST_SAMPLED_CROWD = 4
 # Tables whose shuffle files lie on disk at one time, and about how much a task holds at once.
 TABLES_PER_PASS = 12
 _LOT_BYTES = 16 << 20
 
-_SIGNS = [f"signs_{word}" for word in range(SIGNATURE_WORDS)]
 _CELL = ["table", "bucket", "low", "high"]
 _SEAT = [*_CELL, "is_high", "node"]
 _SEAT_BYTES = 100
-_NO_CORE = -1
-
-
-def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the places of the vectors that have it, and their ``_scaled`` matrix."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    for length in np.unique(lengths):
-        places = np.flatnonzero(lengths == length)
-        yield places, _scaled(vectors.take(places))
-
-
-def _scaled(vectors: pa.Array) -> np.ndarray:
-    """Vectors times a power of two, which changes no digit but keeps their squares in range."""
-    matrix = as_matrix(vectors).astype(float)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left @ right.T / np.sqrt(np.outer((left**2).sum(axis=1), (right**2).sum(axis=1)))
-
-
-def _crowd_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
-    """The mean directions of the sample's crowds, the largest first."""
-    near, centres = _cosines(sample, sample) >= threshold, []
-    units, sizes = sample / np.linalg.norm(sample, axis=1, keepdims=True), near.sum(axis=1)
-    while sizes.max() >= _LEAST_SAMPLED_CROWD:
-        crowd = np.flatnonzero(near[sizes.argmax()])
-        centres.append(units[crowd].mean(axis=0))
-        sizes -= near[:, crowd].sum(axis=1)
-        near[:, crowd] = False
-    return np.reshape(centres, (-1, sample.shape[1]))
 
 
 def _digest() -> Column:
@@ -89,47 +63,30 @@ def _digest() -> Column:
 
 def _nodes(usable: DataFrame, rows: int, threshold: float, seed: int) -> DataFrame:
     """A ``node`` per distinct vector, with its ``copies``, its ``core`` and its signature."""
-    sampled = min(_MOST_SAMPLED, 2 * _LEAST_SAMPLED_CROWD * rows // BLOCK_ROWS)
-    drawn = usable.withColumn("draw", F.xxhash64("vec_id", "embedding")).orderBy("draw")
-    sample = drawn.limit(sampled).toArrow()["embedding"].combine_chunks()
-    centres = {own.shape[1]: _crowd_centres(own, threshold) for _, own in _by_length(sample)}
-    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+    crowds = find_large_crowds(usable, rows / BLOCK_ROWS, threshold)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for places, vectors in _by_length(batch["embedding"]):
-                own_centres = centres.get(vectors.shape[1], vectors[:0])
-                inside = _cosines(vectors, own_centres) >= half_angle_cosine
-                first = np.column_stack([~inside.any(axis=1), inside]).argmax(axis=1)
-                added = [(first + _NO_CORE).astype(np.int32), *signatures(vectors, seed).T]
-                names = [*batch.column_names, "core", *_SIGNS]
+            for places, vectors in by_length(batch["embedding"]):
+                added = [crowds.cores(vectors), *signatures(vectors, seed).T]
+                names = [*batch.column_names, "core", *SIGNS]
                 yield pa.record_batch([*batch.take(places).columns, *added], names)
 
     distinct = usable.groupBy("embedding").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
     )
-    added = StructType.fromDDL(", ".join(["core int", *(f"{name} bigint" for name in _SIGNS)]))
+    added = StructType.fromDDL(f"core bigint, {SIGNS_SCHEMA}")
     signed = distinct.mapInArrow(sign, StructType([*distinct.schema, *added]))
     numbered = signed.withColumn("node", F.monotonically_increasing_id())
     return settle(numbered.select("*", _digest(), F.size("embedding").alias("length")))
 
 
-def _in_buckets(nodes: DataFrame, tables: SignTables, numbers: tuple[int, ...]) -> DataFrame:
-    """Each node once for each of the numbered tables, with its ``bucket`` there."""
-    listed = [{"table": number, "mask": tables.masks[number].tolist()} for number in numbers]
-    each = F.inline(constant(listed, "array<struct<table: int, mask: array<bigint>>>"))
-    key = [F.col(name).bitwiseAND(F.col("mask")[word]) for word, name in enumerate(_SIGNS)]
-    entries = nodes.select("node", "core", "length", *_SIGNS, each)
-    return entries.withColumn("bucket", F.xxhash64("table", "length", *key)).drop("length", "mask")
-
-
 def _in_cells(nodes: DataFrame, tables: SignTables, numbers: tuple[int, ...]) -> DataFrame:
     """Each node's seats: in the cell of a small bucket, or in all that its block is part of."""
-    stride = max(1, BLOCK_ROWS // _SAMPLED_PER_BLOCK)
-    sample = nodes.where(F.pmod(F.xxhash64(F.lit("sample"), "node"), F.lit(stride)) == 0)
-    by_core = _in_buckets(sample, tables, numbers).groupBy("bucket", "core")
+    sample, stride = sampled_nodes(nodes, BLOCK_ROWS)
+    by_core = in_buckets(sample, tables, numbers, "core").groupBy("bucket", "core")
     by_core = by_core.agg((F.count("*") * stride / BLOCK_ROWS).alias("blocks"))
-    main = F.max(F.when(F.col("core") != _NO_CORE, F.struct("blocks", "core")))
+    main = F.max(F.when(F.col("core") != NO_CORE, F.struct("blocks", "core")))
     outside = F.sum("blocks") - F.zeroifnull(main["blocks"])
     large = by_core.groupBy("bucket").agg(
         main["core"].alias("main_core"),
@@ -137,7 +94,7 @@ def _in_cells(nodes: DataFrame, tables: SignTables, numbers: tuple[int, ...]) ->
         F.greatest(F.ceil(outside), F.lit(1)).alias("other_blocks"),
         (F.sum("blocks") > 1).alias("is_large"),
     )
-    entries = _in_buckets(nodes, tables, numbers)
+    entries = in_buckets(nodes, tables, numbers, "node", "core")
     sized = lookup_join(entries, large.where("is_large"), "bucket", spread_by="node")
     others, of_core = F.coalesce("other_blocks", F.lit(1)), F.zeroifnull("core_blocks")
     in_main, draw = F.col("core") == F.col("main_core"), F.xxhash64("node")
@@ -151,7 +108,7 @@ def _in_cells(nodes: DataFrame, tables: SignTables, numbers: tuple[int, ...]) ->
         "block > partner AS is_high",
         "node",
         "core",
-        *_SIGNS,
+        *SIGNS,
     )
 
 
@@ -160,12 +117,12 @@ def _candidates(lot: pa.Table, tables: SignTables) -> Iterator[tuple[np.ndarray,
     keys = np.stack([lot[name].to_numpy() for name in (*_CELL, "is_high")])
     order = np.lexsort(keys[::-1])
     changes = np.flatnonzero((keys[:-1, order[1:]] != keys[:-1, order[:-1]]).any(axis=0)) + 1
-    signs, cores = np.stack([lot[name] for name in _SIGNS], axis=1), lot["core"].to_numpy()
+    signs, cores = np.stack([lot[name] for name in SIGNS], axis=1), lot["core"].to_numpy()
     for start, stop in pairwise([0, *changes, len(lot)]):
         rows = order[start:stop]
         (table, _, low, high, _), is_high = keys[:, rows[0]], keys[-1, rows] > 0
         left, right = (rows, rows) if low == high else (rows[~is_high], rows[is_high])
-        allowed = (cores[left, None] != cores[right]) | (cores[right] == _NO_CORE)
+        allowed = (cores[left, None] != cores[right]) | (cores[right] == NO_CORE)
         if low == high:
             allowed &= left[:, None] < right
         if (pairs := tables.candidates(table, signs[left], signs[right], allowed)).size:
@@ -202,8 +159,8 @@ def _verify(nodes: DataFrame, seats: DataFrame, tables: SignTables, threshold: f
         vectors, found = lot["embedding"].combine_chunks(), [np.empty((3, 0), np.int64)]
         ids, copies = lot["node"].to_numpy(), lot["copies"].to_numpy()
         for left, right, pairs in _candidates(lot, tables):
-            cosines = _cosines(_scaled(vectors.take(left)), _scaled(vectors.take(right)))
-            pairs, rows = pairs[:, cosines[*pairs] >= threshold], np.union1d(left, right)
+            exact = cosines(rescaled(vectors.take(left)), rescaled(vectors.take(right)))
+            pairs, rows = pairs[:, exact[*pairs] >= threshold], np.union1d(left, right)
             ends = np.stack([rows.searchsorted(left)[pairs[0]], rows.searchsorted(right)[pairs[1]]])
             links = np.zeros(len(rows), np.int64)
             np.add.at(links, ends.ravel(), copies[rows][ends[::-1]].ravel())
@@ -213,14 +170,14 @@ def _verify(nodes: DataFrame, seats: DataFrame, tables: SignTables, threshold: f
 
     sizes = unique_join(nodes.select("node", "length"), seats, "node", "inner")
     size = sizes.agg(F.sum(8 * F.col("length").cast("bigint") + _SEAT_BYTES)).first()[0] or 0
-    vectors = nodes.select("node", "embedding", "copies", "core", *_SIGNS)
+    vectors = nodes.select("node", "embedding", "copies", "core", *SIGNS)
     seated = unique_join(vectors, seats, "node", "inner")
     return _by_lot(seated, size, verify, "node bigint, leader bigint, links bigint")
 
 
 def _groups(nodes: DataFrame, verified: DataFrame) -> DataFrame:
     """Each ``digest`` that has links, with its ``n_links`` and its ``cluster_id``."""
-    cores = nodes.where(F.col("core") != _NO_CORE).groupBy("core")
+    cores = nodes.where(F.col("core") != NO_CORE).groupBy("core")
     cores = cores.agg(F.min("node").alias("leader"), F.sum("copies").alias("core_size"))
     counted = verified.groupBy("node").agg(F.sum("links").alias("links"))
     in_cores = lookup_join(nodes, cores, "core", spread_by="node")
@@ -238,6 +195,7 @@ def _near_vectors(rows: DataFrame, threshold: float, miss_chance: float, seed: i
     count = nodes.count()
     bits = max(_LEAST_BITS, (count // BUCKET_ROWS).bit_length())
     tables = design_tables(bits, threshold, miss_chance, seed)
+    nodes = with_small_crowds(nodes, tables, BLOCK_ROWS, threshold, seed)
     groups = _groups(nodes, _verify(nodes, _screen(nodes, count, tables), tables, threshold))
     keyed = rows.select("vec_id", F.when(has_direction, _digest()).alias("digest"))
     return lookup_join(keyed, groups, "digest", spread_by="vec_id").selectExpr(

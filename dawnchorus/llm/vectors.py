@@ -1,4 +1,4 @@
-"""What the operators on dense vectors share: exact integers, and sums over all tasks."""
+"""What the operators on dense vectors share: cosines, exact integers, and sums over all tasks."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator
@@ -23,6 +23,25 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def rescaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors times a power of two, which changes no digit but keeps their squares in range."""
+    matrix = as_matrix(vectors).astype(float)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
+def by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the places of the vectors that have it, and their ``rescaled`` matrix."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    for length in np.unique(lengths):
+        places = np.flatnonzero(lengths == length)
+        yield places, rescaled(vectors.take(places))
+
+
+def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosine of each left row with each right row."""
+    return left @ right.T / np.sqrt(np.outer((left**2).sum(axis=1), (right**2).sum(axis=1)))
+
+
 def as_integers(vectors: pa.Array | pa.ChunkedArray, scale: int) -> np.ndarray:
     """floor(scale * x) of every component, in double precision. It stops at the ends of a long."""
     reach = 2.0**63 / scale

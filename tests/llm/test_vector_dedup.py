@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from dawnchorus.llm import queries, vector_dedup
+from dawnchorus.llm import queries, vector_crowds, vector_dedup
 from dawnchorus.llm.sign_hashing import design_tables, signatures
 from tests.llm.support import UNUSABLE_VECTORS, read_embeddings, write_embeddings
 from tests.support import assert_same_rows, table
@@ -115,3 +116,31 @@ def test_pairs_at_the_threshold_are_missed_no_more_often_than_asked(bits):
     meet = np.any([~(differences & mask).any(axis=1) for mask in tables.masks], axis=0)
     close = np.bitwise_count(differences.view(np.uint64)).sum(axis=1) <= tables.most_differing
     assert 0.005 < 1 - (meet & close).mean() < 0.025
+
+
+def test_crowds_of_different_lengths_stay_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 16)
+    draw = np.random.default_rng(3)
+    vectors = [own for length in (8, 9) for own in turned(draw, np.ones((50, length)), 0.999)]
+    folder = write_embeddings(tmp_path, [(n, own.tolist(), 0) for n, own in enumerate(vectors)])
+    expected = table("vec_id n_links component_id", *[(n, 49, n - n % 50) for n in range(100)])
+    assert_same_rows(queries.near_vectors(spark, folder), expected)
+
+
+def test_crowds_that_the_sample_misses_are_found_in_their_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 32)
+    monkeypatch.setattr(vector_crowds, "_MOST_SAMPLED", 3)
+    draw, seats, screen = np.random.default_rng(4), {}, vector_dedup._screen
+
+    def count_seats(nodes, count, tables):
+        unfound = nodes.withColumn("core", F.lit(vector_crowds.NO_CORE))
+        for name, own in {"found": nodes, "unfound": unfound}.items():
+            seats[name] = vector_dedup._in_cells(own, tables, range(len(tables.masks))).count()
+        return screen(nodes, count, tables)
+
+    monkeypatch.setattr(vector_dedup, "_screen", count_seats)
+    others = draw.normal(size=(100, 64))
+    crowds, fringe = turned(draw, others[:10].repeat(300, 0), 0.995), turned(draw, others[:10], 0.9)
+    folder = written(tmp_path, draw, others, crowds, fringe)
+    assert_same_rows(queries.near_vectors(spark, folder), brute_force(folder))
+    assert seats["found"] < seats["unfound"] / 3
