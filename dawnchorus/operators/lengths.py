@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dawnchorus.functions.values import constant
 from dawnchorus.operators.dictionaries import code_entries, with_species_code
 from dawnchorus.operators.joins import lookup_join
-from dawnchorus.operators.observers import observer_names
 from dawnchorus.operators.payloads import fault
 from dawnchorus.operators.sizing import collect_bounded
 from dawnchorus.operators.surveys import decode_forms
@@ -25,11 +24,11 @@ def _faults(values: Mapping[str, str], limits: Mapping[str, int]) -> Column:
     return F.array(*(_overlong(column, value, limits[column]) for column, value in values.items()))
 
 
-def check_form_lengths(forms: DataFrame, code_lists: DataFrame, observers: DataFrame) -> DataFrame:
+def check_form_lengths(forms: DataFrame, code_lists: DataFrame, names: DataFrame) -> DataFrame:
     """Add to the ``faults`` of parsed forms each survey column that they would overfill."""
     too_long = F.length("observateur") > SURVEY_LENGTHS["observateur"]
     whole = forms.withColumn("form", F.struct(*forms.columns))
-    named = lookup_join(whole, observer_names(observers).where(too_long), "observer_id")
+    named = lookup_join(whole, names.where(too_long), "observer_id")
     found = F.array_compact(_faults({name: name for name in SURVEY_LENGTHS}, SURVEY_LENGTHS))
     surveys = decode_forms(named, code_lists, "observateur", "form")
     checked = surveys.select("form.*", found.alias("overlong"))

@@ -33,8 +33,6 @@ def observer_names(observers: DataFrame) -> DataFrame:
     )
 
 
-def with_observer_name(
-    rows: DataFrame, observers: DataFrame, origin: DataFrame | None = None
-) -> DataFrame:
+def with_observer_name(rows: DataFrame, observers: DataFrame) -> DataFrame:
     """Add ``observateur``, the full name of ``observer_id``."""
-    return lookup_join(rows, observer_names(observers), "observer_id", origin=origin)
+    return lookup_join(rows, observer_names(observers), "observer_id")

@@ -16,7 +16,7 @@ from dawnchorus.operators.sizing import fits_broadcast, stage_if_large
 from dawnchorus.operators.skipping import sifted_join, with_keys
 from dawnchorus.sources.schemas import FILTERED_KEYS, ROW_ORDER, TABLES, conform
 from dawnchorus.sources.scratch import stage, write_parquet
-from dawnchorus.sources.storage import file_name, is_plain_scan
+from dawnchorus.sources.storage import is_plain_scan
 from dawnchorus.sources.tables import Snapshot
 
 ROWS_PER_GROUP = 100_000
@@ -76,9 +76,7 @@ class StoredTable:
     @cached_property
     def rows(self) -> DataFrame:
         """The rows as found, each with its ``file``."""
-        unknown = self.found.files is None
-        file = F.lit(None).cast("string") if unknown else F.col("_metadata.file_path")
-        return self.found.rows.withColumn("file", file)
+        return self.found.located()
 
     @property
     def locator(self) -> list[str]:
@@ -91,10 +89,7 @@ class StoredTable:
         marks = stage_if_large(marks) if is_plain_scan(marks, filtered=True) else stage(marks)
         if self.found.files is None:
             return Selection(marks, self.found)
-        touched = {file_name(file) for file in marks.agg(F.collect_set("file")).first()[0]}
-        if not touched <= self.found.files:
-            raise FileNotFoundError(f"The files of {self._name} changed during the run")
-        return Selection(marks, self.found.part(touched | self._unkeepable))
+        return Selection(marks, self.found.part(self.found.files_of(marks) | self._unkeepable))
 
     def select_keys(self, key_tables: Sequence[DataFrame]) -> Selection:
         """The rows that hold a key of one of the tables, each compared on its own columns."""

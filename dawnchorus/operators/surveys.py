@@ -14,7 +14,6 @@ from dawnchorus.functions.values import read_int
 from dawnchorus.operators.dictionaries import translate
 from dawnchorus.operators.elevation import with_altitude
 from dawnchorus.operators.joins import lookup_join
-from dawnchorus.operators.observers import with_observer_name
 from dawnchorus.operators.ordering import with_new_ids
 from dawnchorus.operators.sizing import stage_if_large
 from dawnchorus.sources.schemas import HABITAT_SLOTS, WEATHER_SLOTS
@@ -24,10 +23,10 @@ SURVEY_KEY = "source_id_universal"
 
 
 class SurveyLookups(NamedTuple):
-    """The tables that complete a form, each under its table name."""
+    """The tables that complete a form."""
 
     code_lists: DataFrame
-    observers_json: DataFrame
+    observer_names: DataFrame
     dem_tiles: DataFrame
 
 
@@ -63,7 +62,7 @@ def survey_values(forms: DataFrame, lookups: SurveyLookups, *keep: str) -> DataF
     position = to_lambert93(F.col("longitude"), F.col("latitude"))
     placed = stage_if_large(forms).withColumn("geom", position)
     raised = with_altitude(placed, lookups.dem_tiles)
-    complete = with_observer_name(raised, lookups.observers_json, origin=placed)
+    complete = lookup_join(raised, lookups.observer_names, "observer_id", origin=placed)
     return decode_forms(complete, lookups.code_lists, "observateur", "altitude", "geom", *keep)
 
 

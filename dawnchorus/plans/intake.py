@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dawnchorus.functions.protocols import SURVEY_PROTOCOLS
@@ -16,7 +16,6 @@ from dawnchorus.operators.surveys import SurveyLookups
 from dawnchorus.plans.publishing import CuratedRelease
 from dawnchorus.sources.schemas import CHANGES
 from dawnchorus.sources.scratch import stage
-from dawnchorus.sources.tables import Inputs, read_tables
 
 # The quarantine tables: enough of each row to send it again, and the reasons.
 QUARANTINE_COLUMNS = {
@@ -39,7 +38,7 @@ def checked(release: CuratedRelease, kind: str, parsed: DataFrame) -> DataFrame:
     if not release.check_lengths:
         return parsed
     if kind == FORM:
-        return check_form_lengths(parsed, *release.read("code_lists", "observers_json"))
+        return check_form_lengths(parsed, *release.read("code_lists"), release.observer_names)
     return check_observation_lengths(parsed, *release.read("code_lists", "species_codes"))
 
 
@@ -83,6 +82,7 @@ def accept_changes(
     return dict(zip(kinds, accepted))
 
 
-def read_survey_lookups(spark: SparkSession, input_dir: Inputs) -> SurveyLookups:
-    """The dictionary, observer accounts and elevation tiles."""
-    return SurveyLookups(*read_tables(spark, input_dir, *SurveyLookups._fields))
+def read_survey_lookups(release: CuratedRelease) -> SurveyLookups:
+    """The dictionary, observer names and elevation tiles."""
+    code_lists, dem_tiles = release.read("code_lists", "dem_tiles")
+    return SurveyLookups(code_lists, release.observer_names, dem_tiles)

@@ -78,7 +78,7 @@ def _numbered_forms(release: CuratedRelease) -> DataFrame:
 
 
 def _surveys_of(release: CuratedRelease, forms: DataFrame) -> DataFrame:
-    return survey_values(forms, intake.read_survey_lookups(release.spark, release.inputs), "id")
+    return survey_values(forms, intake.read_survey_lookups(release), "id")
 
 
 def _write_observations(

@@ -1,4 +1,8 @@
-"""Keep the raw landing tables. Payloads pass through whole and unread."""
+"""Keep the raw landing tables. Payloads pass through whole and unread.
+
+Files are sorted by portal and id. A run on a folder's own tables seeks its keys by that order, and
+writes again only the files that hold a row which it replaces or removes.
+"""
 
 from functools import reduce
 
@@ -8,12 +12,13 @@ from pyspark.sql import functions as F
 from dawnchorus.operators.changes import FORM, OBSERVATION, is_delete, of_kind
 from dawnchorus.operators.joins import unique_join
 from dawnchorus.operators.ordering import keep_last
-from dawnchorus.operators.sizing import stage_if_large
+from dawnchorus.operators.skipping import with_keys
 from dawnchorus.sources import storage
 from dawnchorus.sources.releases import Release
+from dawnchorus.sources.reuse import PartialRewrite
 from dawnchorus.sources.schemas import LANDED_OBSERVATIONS, TABLES, conform
 from dawnchorus.sources.scratch import stage
-from dawnchorus.sources.tables import Inputs, read_table
+from dawnchorus.sources.tables import Inputs, Snapshot, read_snapshot, read_table
 from dawnchorus.sources.text_files import read_json_lines
 
 LANDING_TABLES = {FORM: "forms_json", OBSERVATION: "observations_json"}
@@ -45,17 +50,38 @@ def _read_downloads(release: Release, folder: str, table: str) -> DataFrame:
     return keep_last(sound, _ROW_KEY, newest).select(*TABLES[table])
 
 
-def _replace_landed(landed: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The landed rows with the delivered ones, except where the landed edit is the later."""
-    delivered = stage(delivered)
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange(*_ROW_KEY).sortWithinPartitions(*_ROW_KEY)
+
+
+def _exchange(
+    release: Release, table: str, landed: Snapshot, keys: DataFrame, added: DataFrame
+) -> DataFrame:
+    """Take the rows with the ``keys`` out of a table, put others in, and return all of it."""
+    rewrite = PartialRewrite(release, table, landed, lambda rows: with_keys(rows, keys))
+    remaining = unique_join(rewrite.touched.rows, keys, _ROW_KEY, "left_anti")
+    remaining = remaining.sortWithinPartitions(*_ROW_KEY)
+    written = rewrite.write(_in_ranges(added).unionByName(remaining, allowMissingColumns=True))
+    return written.unionByName(rewrite.kept.rows, allowMissingColumns=True)
+
+
+def _news(landed: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered rows that are neither landed already, nor older than the landed edit."""
+    values = F.struct(*(name for name in landed.columns if name not in _ROW_KEY))
+    held = with_keys(landed, delivered.select(*_ROW_KEY)).select(*_ROW_KEY, values.alias("held"))
+    news = unique_join(delivered, held, _ROW_KEY, "left").where(~values.eqNullSafe(F.col("held")))
     if "update_ts" in landed.columns:
-        edits = landed.selectExpr(*_ROW_KEY, "update_ts AS landed_edit")
-        edits = unique_join(edits, delivered.select(*_ROW_KEY), _ROW_KEY, "left_semi")
-        compared = unique_join(delivered, edits, _ROW_KEY, "left")
-        current = compared.where("landed_edit IS NULL OR update_ts >= landed_edit")
-        delivered = stage(current.select(*landed.columns))
-    kept = unique_join(landed, delivered.select(*_ROW_KEY), _ROW_KEY, "left_anti")
-    return delivered.unionByName(kept)
+        news = news.where("held.update_ts IS NULL OR update_ts >= held.update_ts")
+    return news.select(*landed.columns)
+
+
+def _land(release: Release, folder: str, table: str) -> DataFrame:
+    delivered = _read_downloads(release, folder, table)
+    if table not in release.previous.paths:
+        return release.write(table, _in_ranges(delivered))
+    landed = read_snapshot(release.spark, release.folder, table)
+    news = stage(_news(landed.rows, stage(delivered)))
+    return _exchange(release, table, landed, news.select(*_ROW_KEY), news)
 
 
 def land_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,20 +89,26 @@ def land_files(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 
     Files lie anywhere under ``forms_json`` and ``observations_json`` in ``input_dir``, with one
     object per row. A row replaces the landed one with its (site, id), so a file that arrives
-    again, or a job that starts again, adds nothing. An observation never replaces a later edit.
+    again, or a job that starts again, writes no row. An observation never replaces a later edit.
     """
     if not storage.exists(spark, input_dir):
         raise FileNotFoundError(f"No download folder {input_dir}")
     with Release(spark, output_dir) as release:
-        writes = {}
-        for kind, table in LANDING_TABLES.items():
-            rows = _read_downloads(release, f"{input_dir}/{table}", table)
-            if table in release.previous.paths:
-                rows = _replace_landed(read_table(spark, release.folder, table), rows)
-            writes[kind] = release.start_writing(table, rows)
+        writes = {
+            kind: release.start(_land, release, f"{input_dir}/{table}", table)
+            for kind, table in LANDING_TABLES.items()
+        }
     return _list_landed({kind: write.result() for kind, write in writes.items()})
 
 
+def _merge_events(release: Release, inputs: Inputs, events: DataFrame, table: str) -> DataFrame:
+    events = events.selectExpr(*TABLES[table], "op", "seq AS last_seq")
+    deciding = stage(keep_last(events, _ROW_KEY, ["last_seq"]))
+    changed = deciding.where(~is_delete()).select(*TABLES[table], "last_seq")
+    landed = read_snapshot(release.spark, inputs, table)
+    return _exchange(release, table, landed, deciding.select(*_ROW_KEY), changed)
+
+
 def merge_landing_changes(
     spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
@@ -86,13 +118,8 @@ def merge_landing_changes(
     """
     changes = read_table(spark, input_dir, "landing_changes")
     with Release(spark, output_dir) as release:
-        writes = {}
-        for kind, table in LANDING_TABLES.items():
-            events = of_kind(changes, kind).selectExpr(*TABLES[table], "op", "seq AS last_seq")
-            deciding = stage_if_large(keep_last(events, _ROW_KEY, ["last_seq"]))
-            landed = read_table(spark, input_dir, table)
-            kept = unique_join(landed, deciding.select(*_ROW_KEY), _ROW_KEY, "left_anti")
-            changed = deciding.where(~is_delete()).select(*TABLES[table], "last_seq")
-            merged = changed.unionByName(kept, allowMissingColumns=True)
-            writes[kind] = release.start_writing(table, merged)
+        writes = {
+            kind: release.start(_merge_events, release, input_dir, of_kind(changes, kind), table)
+            for kind, table in LANDING_TABLES.items()
+        }
     return _list_landed({kind: write.result() for kind, write in writes.items()}, last_seq="bigint")

@@ -28,7 +28,7 @@ from dawnchorus.sources.tables import Inputs
 def _refresh_surveys(release: CuratedRelease, protocols: str, last_id: int) -> DataFrame:
     (landed,), stored = release.read("forms_json"), release.surveys.found.rows
     forms = winning_forms(accept_forms(release, landed, protocols))
-    lookups = read_survey_lookups(release.spark, release.inputs)
+    lookups = read_survey_lookups(release)
     fresh = survey_values(stage(with_new_survey_ids(forms, stored, last_id)), lookups, "new_id")
     return upsert_surveys(stored, stage(fresh)).selectExpr(*SURVEYS, "outcome")
 

@@ -14,11 +14,12 @@ from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.observation_rows import numbered_details
 from dawnchorus.operators.rewrites import Selection
 from dawnchorus.operators.skipping import narrowed, with_keys
-from dawnchorus.operators.surveys import SURVEY_KEY, by_survey_key
+from dawnchorus.operators.surveys import SURVEY_KEY, SurveyLookups, by_survey_key
 from dawnchorus.plans.intake import accept_changes, read_survey_lookups
 from dawnchorus.plans.publishing import CuratedRelease
 from dawnchorus.sources.schemas import OBSERVATIONS, SURVEYS, conform
 from dawnchorus.sources.scratch import stage
+from dawnchorus.sources.storage import is_plain_scan
 from dawnchorus.sources.tables import Inputs
 
 _SAME_PLACE_METRES = 0.001
@@ -88,10 +89,13 @@ class BatchRun:
         before = self._concerned.drop("file")
         if not self.batch.upserts_forms():
             return self.batch.spared(before)
-        lookups = read_survey_lookups(self._release.spark, self._release.inputs)
+        lookups = read_survey_lookups(self._release)
         position = to_lambert93(F.col("longitude"), F.col("latitude"))
         tiles = tiles_under(self._forms.select(position.alias("geom")), lookups.dem_tiles)
-        return self.batch.merge_forms(before, lookups._replace(dem_tiles=tiles))
+        names = lookups.observer_names
+        if is_plain_scan(names):
+            names = narrowed(names, self._forms.select("observer_id"))
+        return self.batch.merge_forms(before, SurveyLookups(lookups.code_lists, names, tiles))
 
     def change_surveys(self) -> DataFrame:
         """Change the survey table, and return what differs, with its ``change_kind``."""

@@ -5,7 +5,8 @@ Each run publishes, in one release, the tables, the ``seq`` of the events taken
 that can hold its keys, and rewrites only the files that hold a changed row. An event offered again
 is recognised and skipped. One that comes late, below the highest ``seq`` applied, is applied when
 it comes, unless a newer event of the same form key or observation already was; then it goes to
-``superseded_changes``.
+``superseded_changes``. A merge of a whole feed keeps no such list, so after one a run is refused
+if it is offered an event that the merge may have applied.
 """
 
 import sys
@@ -52,7 +53,7 @@ def _remember(release: Release, name: str, rows: DataFrame) -> None:
 def forget_events(release: Release) -> None:
     """Let all events be applied again, as they must be once the tables are built anew."""
     release.drop(*EVENT_HISTORY)
-    for name in ("last_seq", "starting_ids", "surveys_only", "cycle"):
+    for name in ("last_seq", "merged_seq", "starting_ids", "surveys_only", "cycle"):
         release.progress.pop(name, None)
 
 
@@ -68,6 +69,12 @@ def find_unseen(release: Release, changes: DataFrame) -> Unseen | None:
     """The unseen ones among ``changes``, if there are any."""
     span, applied = (F.min("seq"), F.max("seq")), release.progress.get("last_seq")
     oldest, newest = changes.agg(*span).first()
+    merged = release.progress.get("merged_seq")
+    if oldest is not None and merged is not None and oldest <= merged:
+        raise EventsAtRisk(
+            f"The feed up to seq {merged} was merged into {release.folder} as a whole; "
+            "offer only later events, or rebuild it"
+        )
     if oldest is not None and applied is not None and oldest <= applied:
         seen = read_table(release.spark, release.folder, "seen_events")
         seen = seen.where(F.col("seq").between(oldest, newest))

@@ -4,7 +4,8 @@ Events act as if applied one by one in ``seq`` order. Repeated deliveries count
 events are quarantined and do nothing, or stop a run that is ``strict``, and the input tables are
 left as they are. With ``check_lengths`` an event is also invalid if one of its values is too long
 for its column. New ``update_ts`` values are wall time in ``zone``. These jobs apply the whole feed,
-so they refuse an output folder that scheduled runs keep.
+so they refuse an output folder that scheduled runs keep, and such runs take only later events after
+them.
 """
 
 from collections.abc import Sequence
@@ -50,7 +51,7 @@ def merge_form_changes(
         changes, stored = release.whole_feed(), release.surveys.found.rows
         last = release.start(release.last_ids)
         batch = ChangeBatch(accept_changes(release, changes, [FORM]), stored, last.result().survey)
-        merged = batch.merge_forms(stored, read_survey_lookups(spark, input_dir))
+        merged = batch.merge_forms(stored, read_survey_lookups(release))
         surveys = release.surveys.replace(merged, extra=["outcome"])
         release.cascade()
     return list_surveys(surveys, last.result().survey, "outcome")
@@ -116,7 +117,7 @@ def apply_changes_surveys(
         last = release.start(release.last_ids)
         events = accept_changes(release, changes, unused=DETAIL_ARRAYS)
         batch = ChangeBatch(events, stored, last.result().survey)
-        merged = batch.merge_forms(stored, read_survey_lookups(spark, input_dir))
+        merged = batch.merge_forms(stored, read_survey_lookups(release))
         surveys = release.surveys.replace(batch.settle_types(merged))
         release.cascade()
     return list_surveys(surveys, last.result().survey)

@@ -8,8 +8,11 @@ from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.observations import observation_values
 from dawnchorus.plans.publishing import CuratedRelease
 from dawnchorus.sources.releases import Release
+from dawnchorus.sources.reuse import PartialRewrite
 from dawnchorus.sources.scratch import stage
-from dawnchorus.sources.tables import Inputs, read_tables
+from dawnchorus.sources.tables import Inputs, read_snapshot, read_table
+
+_MERGED_KEY = ["source_name", "source_id_data"]
 
 
 def reset_update_times(release: CuratedRelease, zone: str = "UTC") -> DataFrame:
@@ -51,26 +54,39 @@ def repair_date_place(
     """Reset date, year and place of one portal's merged observations from the landed payloads.
 
     Dates are wall time in ``zone``. A row whose payload has an unreadable timestamp stays as it
-    is and is quarantined.
+    is and is quarantined. Of the output folder's own files, only those that hold a changed row are
+    written again.
     """
-    merged, landed = read_tables(spark, input_dir, "merged_observations", "observations_json")
-    key = ["source_name", "source_id_data"]
+    merged = read_snapshot(spark, input_dir, "merged_observations")
+    landed = read_table(spark, input_dir, "observations_json")
     payloads = stage(
         observation_values(landed.where(F.col("site") == portal), "seen_epoch", "place_name")
         .select("site", "id", "seen_epoch", "place_name", read_epoch("seen_epoch", zone))
-        .toDF(*key, "raw_value", "place_name", "seen")
+        .toDF(*_MERGED_KEY, "raw_value", "place_name", "seen")
         .withColumn("readable", F.isnull("raw_value") | F.isnotnull("seen"))
     )
-    repaired = F.coalesce("readable", F.lit(False))
+    is_of_portal, repaired = F.col("source_name") == portal, F.coalesce("readable", F.lit(False))
     values = {"obs_date": F.col("seen"), "date_an": F.year("seen"), "place": F.col("place_name")}
     columns = {
         name: F.when(repaired, value).otherwise(F.col(name)) for name, value in values.items()
     }
-    of_portal = merged.where(F.col("source_name") == portal)
-    others = merged.where(~F.col("source_name").eqNullSafe(portal)).selectExpr("*", "false")
-    table = lookup_join(of_portal, payloads, key).withColumns({**columns, "repaired": repaired})
-    table = table.select(*merged.columns, "repaired").union(others)
-    unreadable = payloads.where("NOT readable").select(*key, "raw_value")
+
+    def with_payload(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows.where(is_of_portal), payloads, _MERGED_KEY)
+
+    def outdated(rows: DataFrame) -> DataFrame:
+        due = F.struct(*(value.alias(name) for name, value in columns.items()))
+        return with_payload(rows).where(due != F.struct(*columns))
+
+    def repair(rows: DataFrame) -> DataFrame:
+        own = with_payload(rows).withColumns({**columns, "repaired": repaired})
+        others = rows.where(~F.col("source_name").eqNullSafe(portal)).selectExpr("*", "false")
+        return own.select(*rows.columns, "repaired").union(others)
+
+    unreadable = payloads.where("NOT readable").select(*_MERGED_KEY, "raw_value")
+    rejected = lookup_join(merged.rows.where(is_of_portal), unreadable, _MERGED_KEY, "inner")
     with Release(spark, output_dir) as release:
-        release.quarantine("rejected_timestamps", lookup_join(of_portal, unreadable, key, "inner"))
-        return release.write("merged_observations", table)
+        release.quarantine("rejected_timestamps", rejected)
+        rewrite = PartialRewrite(release, "merged_observations", merged, outdated)
+        written = rewrite.write(repair(rewrite.touched.rows))
+    return written.union(repair(rewrite.kept.rows)) if rewrite.kept.files else written

@@ -10,17 +10,21 @@ Faults count as added if the folder's tables did not have them, or, until it has
 """
 
 from collections.abc import Sequence
+from concurrent.futures import Future
 from functools import cache, cached_property, partial
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from dawnchorus.operators import constraints
+from dawnchorus.operators import constraints, observers
 from dawnchorus.operators.change_batch import LastIds, last_ids
 from dawnchorus.operators.rewrites import StoredTable
+from dawnchorus.operators.sizing import fits_broadcast
 from dawnchorus.operators.surveys import SURVEY_KEY
 from dawnchorus.plans import references
 from dawnchorus.sources.releases import InvalidRows, Release
+from dawnchorus.sources.reuse import derived_table
 from dawnchorus.sources.schemas import ROW_ORDER, TABLES, conform
 from dawnchorus.sources.storage import full_name
 from dawnchorus.sources.tables import (
@@ -47,6 +51,10 @@ def no_tables(spark: SparkSession) -> dict[str, DataFrame]:
     return {name: conform(spark.range(0).limit(0), TABLES[name]) for name in ROW_ORDER}
 
 
+def _names_in_order(accounts: DataFrame) -> DataFrame:
+    return observers.observer_names(accounts).orderBy("observer_id")
+
+
 class CuratedRelease(Release):
     """A release that may change ``surveys`` and ``observations``, which it takes from ``inputs``.
 
@@ -69,6 +77,7 @@ class CuratedRelease(Release):
         self._tables: dict[str, StoredTable] = {}
         self._given, self._opening = cache(partial(read_snapshot, spark, inputs)), Lock()
         self._promised: DataFrame | None = None
+        self._feed_end: Future[Row] | None = None
 
     @property
     def surveys(self) -> StoredTable:
@@ -84,6 +93,14 @@ class CuratedRelease(Release):
         """Further tables of the inputs."""
         return [read_table(self.spark, self.inputs, name) for name in names]
 
+    @cached_property
+    def observer_names(self) -> DataFrame:
+        """Each observer's name. Many accounts are parsed once for all runs, until they change."""
+        accounts = self._given("observers_json")
+        if fits_broadcast(accounts.rows):
+            return observers.observer_names(accounts.rows)
+        return derived_table(self, "observer_names", accounts, _names_in_order)
+
     def published_table(self, name: str) -> StoredTable | None:
         """Work on the folder's own table instead of the input's, if it has one."""
         if name in self._published:
@@ -92,10 +109,15 @@ class CuratedRelease(Release):
         return None
 
     def whole_feed(self) -> DataFrame:
-        """All events, for a job that applies them without asking which were applied before."""
+        """All events, for a job that applies them without asking which were applied before.
+
+        The folder notes the highest of them as ``merged_seq``, and scheduled runs go on above it.
+        """
         if "last_seq" in self.progress:
             raise EventsAtRisk(f"Scheduled runs keep {self.folder}; offer them the events instead")
-        return read_table(self.spark, self.inputs, "landing_changes")
+        changes = read_table(self.spark, self.inputs, "landing_changes")
+        self._feed_end = self.start(changes.agg(F.max("seq")).first)
+        return changes
 
     def last_ids(self, remember: bool = False) -> LastIds:
         """The ids above which every job numbers new rows, so that all agree on them.
@@ -219,6 +241,15 @@ class CuratedRelease(Release):
             return keys if self._promised is None else keys.union(self._promised)
         return self._change(SURVEY_TABLE).before.rows.select(*_KEYS).union(self.known_keys())
 
+    def _note_merged_events(self) -> None:
+        """Keep ``merged_seq`` for as long as one of the tables stems from the merged ones."""
+        replaced = {name for name in self._results() if not self._tables[name].is_current}
+        earlier = self.progress.pop("merged_seq", None)
+        ends = [earlier] if self._published.keys() - replaced else []
+        ends += self._feed_end.result() if self._feed_end else []
+        if known := [end for end in ends if end is not None]:
+            self.progress["merged_seq"] = max(known)
+
     def _verify(self) -> None:
         super()._verify()
         if not (results := self._results()):
@@ -232,6 +263,7 @@ class CuratedRelease(Release):
             constraints.require(self._faults(changes))
         if SURVEY_TABLE in changes:
             self.drop(_PROMISED)
+        self._note_merged_events()
         if "highest_ids" in self.progress:
             came = {name: change.after.beyond(change.before) for name, change in changes.items()}
             newest = last_ids(*(no_tables(self.spark) | came).values())

@@ -3,7 +3,9 @@
 PySpark has no public API for these; this is the only module that talks to the JVM directly.
 """
 
+import hashlib
 import re
+from collections.abc import Iterable
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
@@ -37,6 +39,16 @@ def file_name(address: str) -> str:
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
 
 
+def stamp(spark: SparkSession, files: Iterable[str]) -> str:
+    """A digest of the names, sizes and modification times of files, none of which is opened."""
+    digest = hashlib.sha256()
+    for file in sorted(files):
+        system, location = _locate(spark, file)
+        status = system.getFileStatus(location)
+        digest.update(f"{file} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence, Set
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dawnchorus.sources import storage
 from dawnchorus.sources.releases import current_manifest
@@ -30,6 +31,18 @@ class Snapshot(NamedTuple):
         """The snapshot that a scan of Parquet files reads."""
         return cls(scan, frozenset(map(storage.file_name, scan.inputFiles())))
 
+    def located(self) -> DataFrame:
+        """The rows, each with its ``file``."""
+        file = F.lit(None).cast("string") if self.files is None else F.col("_metadata.file_path")
+        return self.rows.withColumn("file", file)
+
+    def files_of(self, located: DataFrame) -> set[str]:
+        """The files in which some of the ``located`` rows lie."""
+        named = {storage.file_name(file) for file in located.agg(F.collect_set("file")).first()[0]}
+        if strange := named - self.files:
+            raise FileNotFoundError(f"{min(strange)} joined its table during the run")
+        return named
+
     def part(self, files: Set[str]) -> "Snapshot":
         """The rows of the given files, in the same columns."""
         if files == self.files:

@@ -18,7 +18,7 @@ from dawnchorus.operators.ordering import keep_first
 from dawnchorus.sources import history
 from dawnchorus.sources.releases import Release
 from dawnchorus.sources.scratch import scratch_folder, scratch_scope, stage
-from dawnchorus.sources.tables import Inputs, read_published, read_table
+from dawnchorus.sources.tables import Inputs, read_published, read_snapshot
 from dawnchorus.streaming.feed import start, stream_changes
 
 _EVENT = {
@@ -42,11 +42,12 @@ class _LandedKeys:
         return self._spark.read.schema("form_key string").parquet(self._folder)
 
     def current(self) -> DataFrame:
-        """The keys so far. Forms are parsed again only if the table has other files than before."""
-        forms = read_table(self._spark, self._inputs, "forms_json")
-        files = set(forms.inputFiles())
+        """The keys so far. Only forms in files that are new to the table are parsed."""
+        landed = read_snapshot(self._spark, self._inputs, "forms_json")
+        files = landed.files or set(landed.rows.inputFiles())
         if files != self._files:
-            keys = form_values(forms, "form_key").select("form_key").dropna()
+            new = landed.part(files - self._files) if landed.files and self._files else landed
+            keys = form_values(new.rows, "form_key").select("form_key").dropna()
             if self._files is not None:
                 keys = unique_join(keys.distinct(), self._known(), "form_key", "left_anti")
             keys.write.mode("append").parquet(self._folder)
