@@ -123,3 +123,19 @@ def merge_landing_changes(
             for kind, table in LANDING_TABLES.items()
         }
     return _list_landed({kind: write.result() for kind, write in writes.items()}, last_seq="bigint")
+
+
+def compact_landing_tables(
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the files of both landing tables into even, disjoint ranges, and count rows per portal.
+
+    Every delivery and merge adds small files whose ranges overlap the others. No row changes here.
+    """
+    with Release(spark, output_dir) as release:
+        writes = {
+            kind: release.start_writing(table, _in_ranges(read_table(spark, input_dir, table)))
+            for kind, table in LANDING_TABLES.items()
+        }
+    listed = _list_landed({kind: write.result() for kind, write in writes.items()})
+    return listed.groupBy("kind", "site").agg(F.count("*").alias("landed_rows"))

@@ -4,10 +4,15 @@ import json
 import shutil
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from dawnchorus.operators import observers
-from dawnchorus.plans.loading.landing import land_files, merge_landing_changes
+from dawnchorus.plans.loading.landing import (
+    compact_landing_tables,
+    land_files,
+    merge_landing_changes,
+)
 from dawnchorus.plans.maintenance.incremental import apply_new_changes
 from dawnchorus.plans.maintenance.merges import merge_observation_changes
 from dawnchorus.plans.maintenance.repairs import repair_date_place
@@ -70,6 +75,14 @@ def test_without_broadcasts_a_merge_rewrites_only_the_files_of_its_events(
     assert len(before - published_files(spark, output, "observations_json")) == 2
 
 
+def test_compaction_makes_one_sorted_file_of_small_ones(spark, landed, tmp_path):
+    output = str(shutil.copytree(landed, tmp_path / "out"))
+    counts = table("kind site landed_rows", ("observation", "vn01", len(LANDED)))
+    assert_same_rows(compact_landing_tables(spark, output, output), counts)
+    (file,) = published_files(spark, output, "observations_json")
+    assert pq.read_table(file).to_pylist() == LANDED
+
+
 def test_repairing_one_place_rewrites_one_file_and_then_none(spark, tmp_path):
     item = json.dumps({"date": {"@timestamp": 0}, "place": {"name": "Moor"}})
     right = {"source_name": "vn07", "obs_date": datetime(1970, 1, 1), "date_an": 1970}
