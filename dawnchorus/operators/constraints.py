@@ -78,6 +78,8 @@ def violations(checks: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
 
 def require(checks: Mapping[str, Sequence[DataFrame]]) -> None:
     """Raise ``InvalidRows`` if any of the checks finds something."""
+    if not any(checks.values()):
+        return
     rule = F.format_string("%s.%s: %s", "table_name", "column_name", "rule_name").alias("rule")
     broken = violations(checks).groupBy(rule).agg(F.min("id").alias("id")).collect()
     if broken:

@@ -55,7 +55,8 @@ class StoredTable:
 
     ``enter`` is given the rows to write and the files to keep, and answers with a new folder. Files
     outside ``home`` are kept only if the table may ``borrow`` them. ``published`` is the table as
-    the output folder has it so far, if it does.
+    the output folder has it so far, if it does. ``only_removed`` says that no row of the result is
+    new or changed.
     """
 
     def __init__(
@@ -67,7 +68,7 @@ class StoredTable:
         home: str,
         borrow: bool,
     ):
-        self.found, self.result = found, None
+        self.found, self.result, self.only_removed = found, None, False
         self.is_current = published is not None and found.files == published.files
         self._name, self._order, self._enter = name, ROW_ORDER[name], enter
         self._foreign = {file for file in found.files or () if not file.startswith(f"{home}/")}
@@ -116,7 +117,9 @@ class StoredTable:
         removed = removed or self._nothing()
         has_added = added is not None and (not self.is_current or not added.isEmpty())
         remaining = self._marked(removed, F.lit(True)).where(F.isnull("mark"))
-        return self._rewrite(removed.part, remaining, added if has_added else None)
+        table = self._rewrite(removed.part, remaining, added if has_added else None)
+        self.only_removed = not has_added
+        return table
 
     def patch(self, changes: DataFrame, *columns: str) -> DataFrame:
         """Give located rows new values in columns outside the order, and return the whole table."""
@@ -161,4 +164,5 @@ class StoredTable:
         written = write_parquet(rows, self._enter(rows, sorted(kept)), _layout_options(self._name))
         fresh = Snapshot.of(written.select(*TABLES[self._name]))
         self.result = fresh.part(fresh.files | kept) if kept else fresh
+        self.only_removed = False
         return written

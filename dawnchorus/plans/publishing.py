@@ -215,16 +215,24 @@ class CuratedRelease(Release):
             before = self._found(name)
         else:
             before = self._empty(name)
-        return references.Change(before, (self._published | self._results())[name])
+        table = self._tables.get(name)
+        is_source = table is not None and (
+            before is table.found or (table.is_current and before is self._published[name])
+        )
+        after = (self._published | self._results())[name]
+        return references.Change(before, after, only_removes=is_source and table.only_removed)
 
     def _faults(self, changes: dict[str, references.Change]) -> dict[str, list[DataFrame]]:
         written, surveys = list(self._results()), changes.get(SURVEY_TABLE)
         faults = {SURVEY_TABLE: [], OBSERVATION_TABLE: []}
-        if SURVEY_TABLE in written:
+        if SURVEY_TABLE in written and surveys.can_gain():
             faults[SURVEY_TABLE].append(references.new_repeated_keys(surveys))
         if len(changes) == len(ROW_ORDER):
             rows = changes[OBSERVATION_TABLE]
-            faults[OBSERVATION_TABLE].append(references.new_orphans(surveys, rows))
+            if rows.can_gain():
+                faults[OBSERVATION_TABLE].append(references.unclaimed_rows(surveys, rows))
+            if surveys.reversed().can_gain():
+                faults[OBSERVATION_TABLE].append(references.abandoned_rows(surveys, rows))
             foreign = [name for name in written if not self._tables[name].is_current]
             if len(foreign) == 1:
                 meant = self._meant_by_rows(rows_are_new=foreign == [OBSERVATION_TABLE])

@@ -16,15 +16,22 @@ from dawnchorus.sources.tables import Snapshot
 
 
 class Change(NamedTuple):
-    """Two versions of a table."""
+    """Two versions of a table. If it ``only_removes``, all later rows are known to be old ones."""
 
     before: Snapshot
     after: Snapshot
+    only_removes: bool = False
 
     def reversed(self) -> "Change":
         """The change that undoes this one."""
         return Change(self.after, self.before)
 
+    def can_gain(self) -> bool:
+        """Whether any row can be new, as far as that is known without reading one."""
+        if self.before.files is None or self.after.files is None:
+            return not self.only_removes
+        return not (self.only_removes or self.after.files <= self.before.files)
+
     def gains(self, column: str) -> DataFrame:
         """Each ``value`` of a column that more rows hold than before, and the ``id`` of one."""
         came, went = self.after.beyond(self.before), self.before.beyond(self.after)
@@ -43,12 +50,16 @@ class Change(NamedTuple):
         return values.join(held, "value", "left").fillna(0, "holders")
 
 
-def new_orphans(surveys: Change, rows: Change) -> DataFrame:
-    """Rows that were given to a survey which does not exist, or whose survey was taken away."""
+def unclaimed_rows(surveys: Change, rows: Change) -> DataFrame:
+    """Rows that were given to a survey which does not exist."""
     unclaimed = surveys.holders("id", rows.gains("id_releve")).where("holders = 0")
+    return constraints.report(unclaimed, "id_releve", "reference")
+
+
+def abandoned_rows(surveys: Change, rows: Change) -> DataFrame:
+    """Rows whose survey was taken away."""
     abandoned = rows.holders("id_releve", surveys.reversed().gains("id")).where("holders > 0")
-    orphans = unclaimed.select("id").union(abandoned.select("holder"))
-    return constraints.report(orphans, "id_releve", "reference")
+    return constraints.report(abandoned.selectExpr("holder AS id"), "id_releve", "reference")
 
 
 def new_repeated_keys(surveys: Change) -> DataFrame:

@@ -141,6 +141,14 @@ def test_a_new_job_that_checks_nothing_itself_is_checked(spark, folders, tmp_pat
     assert current_manifest(spark, output).number == 1
 
 
+def test_a_table_from_elsewhere_is_checked_even_if_no_row_is_added(spark, folders, tmp_path):
+    output = str(shutil.copytree(folders["rebuilt"], tmp_path / "out"))
+    other = write_tables(tmp_path / "in", stored_observations=[{"id": 1, "id_releve": -1}])
+    with pytest.raises(InvalidRows, match="reference"):
+        with CuratedRelease(spark, other, output) as release:
+            release.observations.edit()
+
+
 @pytest.fixture(scope="module")
 def laid_out(spark, tmp_path_factory) -> tuple[str, Path]:
     """Tables of eight files each, in which every job below has one spot to mend."""
