@@ -2,26 +2,34 @@
 
 The layout is even ranges of the table's ``ROW_ORDER``, one to a file, in small row groups that
 carry Bloom filters of its ``FILTERED_KEYS``. Every file that is written here has it.
+
+New rows go to new files, which are small if runs are frequent. A run may merge those of earlier
+runs into its own, by the tiers of ``history``, so that later runs have few files to open.
 """
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence, Set
 from functools import cached_property, reduce
+from posixpath import dirname
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dawnchorus.operators.joins import unique_join
 from dawnchorus.operators.sizing import fits_broadcast, stage_if_large
 from dawnchorus.operators.skipping import sifted_join, with_keys
+from dawnchorus.sources import history
 from dawnchorus.sources.schemas import FILTERED_KEYS, ROW_ORDER, TABLES, conform
 from dawnchorus.sources.scratch import stage, write_parquet
-from dawnchorus.sources.storage import is_plain_scan
+from dawnchorus.sources.storage import file_name, is_plain_scan
 from dawnchorus.sources.tables import Snapshot
 
 ROWS_PER_GROUP = 100_000
 _FALSE_ALARMS = "0.0001"
 _MOST_FILTER_BYTES = 256 << 10
+# Spark reckons that opening a file costs as much as reading this many bytes.
+SMALL_FILE_BYTES = 4 << 20
 
 
 def _layout_options(name: str) -> dict[str, object]:
@@ -39,6 +47,20 @@ def _layout_options(name: str) -> dict[str, object]:
     return options
 
 
+def _due_for_merging(spark: SparkSession, files: Set[str]) -> set[str]:
+    """The small files of the runs that overfill a tier. Each run has written to its own folder."""
+    if len(set(map(dirname, files))) <= history.FAN_IN:
+        return set()
+    listed = spark.read.format("binaryFile").load(sorted(files))
+    sizes = listed.select("_metadata.file_path", "length")
+    small = dict(sizes.where(F.col("length") < SMALL_FILE_BYTES).collect())
+    runs = Counter()
+    for file in sorted(small, reverse=True):
+        runs[dirname(file)] += small[file]
+    due = history.parts_to_merge(runs)
+    return {file_name(file) for file in small if dirname(file) in due}
+
+
 class Selection(NamedTuple):
     """Some rows of a table: staged ``marks`` that name them, and the ``part`` that holds them."""
 
@@ -54,9 +76,9 @@ class StoredTable:
     """A curated table as a run ``found`` it, and the ``result`` once the run has changed it.
 
     ``enter`` is given the rows to write and the files to keep, and answers with a new folder. Files
-    outside ``home`` are kept only if the table may ``borrow`` them. ``published`` is the table as
-    the output folder has it so far, if it does. ``only_removed`` says that no row of the result is
-    new or changed.
+    outside ``home`` are kept only if the table may ``borrow`` them, and small ones that have piled
+    up only if it need not be ``tidy``. ``published`` is the table as the output folder has it so
+    far, if it does. ``only_removed`` says that no row of the result is new or changed.
     """
 
     def __init__(
@@ -67,12 +89,13 @@ class StoredTable:
         enter: Callable[[DataFrame, Sequence[str]], str],
         home: str,
         borrow: bool,
+        tidy: bool,
     ):
         self.found, self.result, self.only_removed = found, None, False
         self.is_current = published is not None and found.files == published.files
         self._name, self._order, self._enter = name, ROW_ORDER[name], enter
         self._foreign = {file for file in found.files or () if not file.startswith(f"{home}/")}
-        self._unkeepable = set() if borrow else self._foreign
+        self._unkeepable, self._tidy = set() if borrow else self._foreign, tidy
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -153,10 +176,13 @@ class StoredTable:
             self.result = self.found
             return self.found.rows
         ranges = [conform(rows, TABLES[self._name])]
+        kept = frozenset() if part.files is None else self.found.files - part.files
         if added is not None:
-            ranges.append(conform(added, TABLES[self._name]).repartitionByRange(*self._order))
+            added = conform(added, TABLES[self._name])
+            if self._tidy and (due := _due_for_merging(rows.sparkSession, kept)):
+                added, kept = added.unionByName(self.found.part(due).rows), kept - due
+            ranges.append(added.repartitionByRange(*self._order))
         ordered = (own.sortWithinPartitions(*self._order) for own in ranges)
-        kept = frozenset() if part.files is None else self.found.files - part.files
         self._write(reduce(DataFrame.union, ordered), kept)
         return self.result.rows
 

@@ -16,21 +16,19 @@ from dawnchorus.operators.surveys import (
     upsert_surveys,
     with_new_survey_ids,
 )
-from dawnchorus.plans.intake import accept_forms, accept_observations, read_survey_lookups
+from dawnchorus.plans.intake import accept_forms, accept_observations
 from dawnchorus.plans.listings import list_observations, list_surveys
-from dawnchorus.plans.maintenance.differences import exchange_rows
+from dawnchorus.plans.maintenance.differences import SurveyEdit, exchange_rows
 from dawnchorus.plans.publishing import CuratedRelease
 from dawnchorus.sources.schemas import SURVEYS
 from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs
 
 
-def _refresh_surveys(release: CuratedRelease, protocols: str, last_id: int) -> DataFrame:
-    (landed,), stored = release.read("forms_json"), release.surveys.found.rows
-    forms = winning_forms(accept_forms(release, landed, protocols))
-    lookups = read_survey_lookups(release)
-    fresh = survey_values(stage(with_new_survey_ids(forms, stored, last_id)), lookups, "new_id")
-    return upsert_surveys(stored, stage(fresh)).selectExpr(*SURVEYS, "outcome")
+def _refresh_surveys(edit: SurveyEdit, forms: DataFrame, last_id: int) -> DataFrame:
+    numbered = stage(with_new_survey_ids(winning_forms(forms), edit.rows, last_id))
+    fresh = survey_values(numbered, edit.lookups, "new_id")
+    return upsert_surveys(edit.rows, stage(fresh)).selectExpr(*SURVEYS, "outcome")
 
 
 def _accept_observations(release: CuratedRelease) -> DataFrame:
@@ -57,9 +55,10 @@ def backfill_surveys(
 ) -> DataFrame:
     """Refresh or add the survey of every landed point-count form, and list the survey table."""
     with CuratedRelease(spark, input_dir, output_dir, strict, check_lengths) as release:
-        last_id = release.last_ids().survey
-        refreshed = _refresh_surveys(release, protocols, last_id)
-        surveys = release.surveys.replace(refreshed, extra=["outcome"])
+        last = release.start(release.last_ids)
+        forms = accept_forms(release, *release.read("forms_json"), protocols)
+        edit, last_id = SurveyEdit(release, forms), last.result().survey
+        surveys = edit.save(_refresh_surveys(edit, forms, last_id), outcome="kept")
     return list_surveys(surveys, last_id, "outcome")
 
 
@@ -107,10 +106,12 @@ def backfill_repeatable(
     """
     with CuratedRelease(spark, input_dir, output_dir, strict, check_lengths) as release:
         observations, last = release.start(_accept_observations, release), release.last_ids()
-        surveys = stage(_refresh_surveys(release, protocols, last.survey))
-        updates = _as_updates(observations.result(), surveys, sources)
-        release.start(release.surveys.replace, fill_types(surveys, updates))
+        forms = accept_forms(release, *release.read("forms_json"), protocols)
+        edit = SurveyEdit(release, forms, observations.result())
+        refreshed = stage(_refresh_surveys(edit, forms, last.survey))
+        updates = _as_updates(observations.result(), refreshed, sources)
+        surveys = release.start(edit.save, fill_types(refreshed, updates))
         replaced = observation_rows.of_sources(updates)
         exchange_rows(release, [replaced], updates, last.observation, zone)
     rows = release.observations.result.rows
-    return list_observations(rows, surveys, last.observation).drop("seq")
+    return list_observations(rows, surveys.result(), last.observation).drop("seq")

@@ -1,38 +1,28 @@
-"""What a batch of events changes in the curated tables, and publishing no more than that."""
+"""What a batch of events changes in the curated tables, and writing no more than that."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dawnchorus.functions.geometry import to_lambert93
 from dawnchorus.operators.change_batch import BY_SPECIES, ChangeBatch, LastIds
 from dawnchorus.operators.changes import FORM
 from dawnchorus.operators.elevation import tiles_under
-from dawnchorus.operators.joins import lookup_join
+from dawnchorus.operators.joins import unique_join
 from dawnchorus.operators.observation_rows import numbered_details
-from dawnchorus.operators.rewrites import Selection
+from dawnchorus.operators.rewrites import Selection, StoredTable
 from dawnchorus.operators.skipping import narrowed, with_keys
 from dawnchorus.operators.surveys import SURVEY_KEY, SurveyLookups, by_survey_key
-from dawnchorus.plans.intake import accept_changes, read_survey_lookups
+from dawnchorus.plans.intake import read_survey_lookups
 from dawnchorus.plans.publishing import CuratedRelease
-from dawnchorus.sources.schemas import OBSERVATIONS, SURVEYS, conform
+from dawnchorus.sources.schemas import SURVEYS, conform
 from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.storage import is_plain_scan
-from dawnchorus.sources.tables import Inputs
 
 _SAME_PLACE_METRES = 0.001
-_LISTING = {
-    "table_name": "string",
-    "change_kind": "string",
-    "id": "bigint",
-    "old_id": "bigint",
-    "seq": "bigint",
-    "detail_pos": "int",
-    "form_key": "string",
-    **{name: OBSERVATIONS[name] for name in ("id_releve", "codesp_euring", "nombre", "update_ts")},
-}
 
 
 class Rules(NamedTuple):
@@ -58,6 +48,60 @@ def _compare_surveys(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.select("survey.*", "change_kind", "was")
 
 
+def _holders(table: StoredTable, keyed: Iterable[DataFrame]) -> DataFrame:
+    """The located surveys that hold the ``form_key`` of one of the rows."""
+    keys = reduce(DataFrame.union, (rows.select("form_key") for rows in keyed)).distinct()
+    return stage(with_keys(table.rows, by_survey_key(keys)))
+
+
+def _lookups_for(release: CuratedRelease, forms: DataFrame) -> SurveyLookups:
+    """The lookups, read only where they can hold the forms' observers and positions."""
+    code_lists, names, tiles = read_survey_lookups(release)
+    position = to_lambert93(F.col("longitude"), F.col("latitude"))
+    tiles = tiles_under(forms.select(position.alias("geom")), tiles)
+    if is_plain_scan(names):
+        names = narrowed(names, forms.select("observer_id"))
+    return SurveyLookups(code_lists, names, tiles)
+
+
+def _exchange_surveys(table: StoredTable, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Turn located surveys into others, and return what differs, with its ``change_kind``."""
+    changed = stage(_compare_surveys(before, after).dropna(subset="change_kind"))
+    outdated = table.select(changed.where("change_kind != 'insert'").select("was.*"))
+    table.edit(outdated, changed.where("change_kind != 'delete'"))
+    return changed.drop("was")
+
+
+class SurveyEdit:
+    """The survey ``rows`` that staged forms and observations can change, and the forms' lookups.
+
+    If the output folder holds the table, they are the holders of those form keys, and only files
+    with a real difference are written again. A table from elsewhere is copied into the folder in
+    any case, so then they are all of its rows and nothing is compared.
+    """
+
+    def __init__(self, release: CuratedRelease, forms: DataFrame, *observations: DataFrame):
+        self._table = release.surveys
+        if self._table.is_current:
+            self._located = _holders(self._table, [forms, *observations])
+            self.rows, self.lookups = self._located.drop("file"), _lookups_for(release, forms)
+        else:
+            self.rows, self.lookups = self._table.found.rows, read_survey_lookups(release)
+
+    def save(self, changed: DataFrame, **extra: str) -> DataFrame:
+        """Put ``changed`` in the place of ``rows``, and return the whole table.
+
+        ``extra`` names further columns to return, with their values for all other surveys.
+        """
+        if not self._table.is_current:
+            return self._table.replace(changed, list(extra))
+        changed = stage(conform(changed, SURVEYS | dict.fromkeys(extra, "string")))
+        _exchange_surveys(self._table, self._located, changed)
+        others = unique_join(self._table.found.rows, self.rows.select("id"), "id", "left_anti")
+        filled = (F.lit(value).alias(name) for name, value in extra.items())
+        return changed.unionByName(others.select("*", *filled))
+
+
 def exchange_rows(
     release: CuratedRelease,
     removals: Sequence[DataFrame],
@@ -80,78 +124,23 @@ class BatchRun:
     """
 
     def __init__(self, release: CuratedRelease, events: Mapping[str, DataFrame], last: LastIds):
-        keys = DataFrame.union(*(part.select("form_key") for part in events.values())).distinct()
         self._release, self._forms, self._last = release, events[FORM], last
-        self._concerned = stage(with_keys(release.surveys.rows, by_survey_key(keys)))
+        self._concerned = _holders(release.surveys, events.values())
         self.batch = ChangeBatch(events, self._concerned, last.survey, serial=True)
 
     def _merged_surveys(self) -> DataFrame:
         before = self._concerned.drop("file")
         if not self.batch.upserts_forms():
             return self.batch.spared(before)
-        lookups = read_survey_lookups(self._release)
-        position = to_lambert93(F.col("longitude"), F.col("latitude"))
-        tiles = tiles_under(self._forms.select(position.alias("geom")), lookups.dem_tiles)
-        names = lookups.observer_names
-        if is_plain_scan(names):
-            names = narrowed(names, self._forms.select("observer_id"))
-        return self.batch.merge_forms(before, SurveyLookups(lookups.code_lists, names, tiles))
+        return self.batch.merge_forms(before, _lookups_for(self._release, self._forms))
 
     def change_surveys(self) -> DataFrame:
         """Change the survey table, and return what differs, with its ``change_kind``."""
         settled = self.batch.settle_types(self._merged_surveys())
-        changed = stage(_compare_surveys(self._concerned, settled).dropna(subset="change_kind"))
-        table = self._release.surveys
-        outdated = table.select(changed.where("change_kind != 'insert'").select("was.*"))
-        table.edit(outdated, changed.where("change_kind != 'delete'"))
-        return changed.drop("was")
+        return _exchange_surveys(self._release.surveys, self._concerned, settled)
 
     def change_observations(self, rules: Rules) -> tuple[Selection, DataFrame]:
         """Change the observation table, and return the deleted and the new rows."""
         (species_codes,) = self._release.read("species_codes")
         removals, arrivals = self.batch.observation_changes(species_codes, rules.replace_by)
         return exchange_rows(self._release, removals, arrivals, self._last.observation, rules.zone)
-
-
-def publish_row_changes(
-    spark: SparkSession,
-    input_dir: Inputs,
-    output_dir: str | None = None,
-    *,
-    replace_by: str = BY_SPECIES,
-    zone: str = "UTC",
-    strict: bool = False,
-    check_lengths: bool = False,
-) -> DataFrame:
-    """Apply the change feed, and list its net inserts, updates and deletes in both curated tables.
-
-    The tables are published together with ``survey_differences`` and ``observation_differences``,
-    whose whole rows turn the stored tables into the final ones. Files without a changed row are
-    not copied: the release names them where they lie, also in the input, so keep those. A survey
-    that is deleted and created again gives a delete and an insert, and so does a replaced row.
-    """
-    with CuratedRelease(spark, input_dir, output_dir, strict, check_lengths) as release:
-        changes, last = release.whole_feed(), release.start(release.last_ids)
-        run = BatchRun(release, accept_changes(release, changes), last.result())
-        changing = release.start(run.change_surveys)
-        deleted, inserted = run.change_observations(Rules(replace_by, zone))
-        surveys = release.write("survey_differences", changing.result())
-        rows = deleted.whole_rows().selectExpr("*", "'delete' AS change_kind")
-        rows = rows.unionByName(inserted.selectExpr("*", "'insert' AS change_kind"))
-        rows = release.write("observation_differences", rows)
-
-    stored = narrowed(release.surveys.rows, rows.selectExpr("id_releve AS id"))
-    keys = stored.select("id", SURVEY_KEY).union(run.batch.created_keys())
-    keys = keys.toDF("id_releve", "form_key")
-    is_new = F.col("change_kind") == "insert"
-    origin = {name: F.when(is_new, F.col(name)) for name in ("seq", "detail_pos")}
-    listed = {
-        "stored_surveys": surveys.withColumnRenamed(SURVEY_KEY, "form_key"),
-        "stored_observations": lookup_join(rows, keys, "id_releve").withColumns(origin),
-    }
-    old_id = F.when(~is_new, F.col("id"))
-    surveys, rows = (
-        conform(table.withColumns({"table_name": F.lit(name), "old_id": old_id}), _LISTING)
-        for name, table in listed.items()
-    )
-    return surveys.union(rows)

@@ -2,11 +2,13 @@
 
 Each run publishes, in one release, the tables, the ``seq`` of the events taken so far
 (``seen_events``), those it rejected, and its progress. Of the tables it reads only the row groups
-that can hold its keys, and rewrites only the files that hold a changed row. An event offered again
-is recognised and skipped. One that comes late, below the highest ``seq`` applied, is applied when
-it comes, unless a newer event of the same form key or observation already was; then it goes to
-``superseded_changes``. A merge of a whole feed keeps no such list, so after one a run is refused
-if it is offered an event that the merge may have applied.
+that can hold its keys. It rewrites only the files that hold a changed row, and now and then the
+small files that earlier runs added, so that their number stays low however many runs there are.
+
+An event offered again is recognised and skipped. One that comes late, below the highest ``seq``
+applied, is applied when it comes, unless a newer event of the same form key or observation already
+was; then it goes to ``superseded_changes``. A merge of a whole feed keeps no such list, so after
+one a run is refused if it is offered an event that the merge may have applied.
 """
 
 import sys
@@ -50,11 +52,30 @@ def _remember(release: Release, name: str, rows: DataFrame) -> None:
     release.start(history.append, release, name, rows, EVENT_HISTORY[name])
 
 
-def forget_events(release: Release) -> None:
+def forget_events(release: CuratedRelease) -> None:
     """Let all events be applied again, as they must be once the tables are built anew."""
-    release.drop(*EVENT_HISTORY)
-    for name in ("last_seq", "merged_seq", "starting_ids", "surveys_only", "cycle"):
-        release.progress.pop(name, None)
+    release.forget_progress()
+    for name in EVENT_HISTORY:
+        history.forget(release, name)
+
+
+def start_over(release: CuratedRelease, changes: DataFrame) -> None:
+    """Forget the folder's events, provided that ``changes`` bring every one of them again."""
+    if "last_seq" in release.progress:
+        seen = read_table(release.spark, release.folder, "seen_events")
+        if lacking := seen.join(changes.select("seq").distinct(), "seq", "left_anti").first():
+            raise EventsAtRisk(
+                f"{release.folder} holds event {lacking.seq}, which this feed lacks; "
+                "name that folder first among the inputs, or rebuild it"
+            )
+    forget_events(release)
+
+
+def read_feed(spark: SparkSession, inputs: Inputs, feed_dir: str | None) -> DataFrame:
+    """The events in the Parquet files of ``feed_dir``, by default those of ``landing_changes``."""
+    if feed_dir is None:
+        return read_table(spark, inputs, "landing_changes")
+    return spark.read.schema(ddl(CHANGES)).parquet(feed_dir, recursiveFileLookup=True)
 
 
 class Unseen(NamedTuple):
@@ -118,10 +139,10 @@ def require_same_tables(published: Manifest, surveys_only: bool) -> None:
         raise EventsAtRisk(f"The tables of this folder need surveys_only={not surveys_only}")
 
 
-def apply_unseen(
-    release: CuratedRelease, unseen: Unseen, rules: Rules, surveys_only: bool = False
-) -> None:
-    """Change the tables of a release by the events, and note in its progress that they were."""
+def admit_unseen(
+    release: CuratedRelease, unseen: Unseen, surveys_only: bool = False
+) -> dict[str, DataFrame]:
+    """Note the events as taken by a release, and return by kind those that it must now apply."""
     require_same_tables(release.previous, surveys_only)
     release.progress["surveys_only"] = surveys_only
     applied = release.progress.get("last_seq", unseen.oldest)
@@ -130,11 +151,19 @@ def apply_unseen(
     if unseen.oldest < applied:
         events = _set_aside_superseded(release, events, unseen.events, unseen.oldest)
     _remember(release, "applied_subjects", _outline(events))
+    release.progress["last_seq"] = max(unseen.newest, applied)
+    return events
+
+
+def apply_unseen(
+    release: CuratedRelease, unseen: Unseen, rules: Rules, surveys_only: bool = False
+) -> None:
+    """Change the tables of a release by the events, and note in its progress that they were."""
+    events = admit_unseen(release, unseen, surveys_only)
     run = BatchRun(release, events, release.last_ids(remember=True))
     release.start(run.change_surveys)
     if not surveys_only:
         run.change_observations(rules)
-    release.progress["last_seq"] = max(unseen.newest, applied)
 
 
 def apply_new_changes(
@@ -155,8 +184,8 @@ def apply_new_changes(
     that lets later runs touch little. Without unseen events nothing is published.
     """
     # Opened first, so that a release which another run publishes meanwhile makes this one fail.
-    tables = prefer(output_dir, input_dir)
-    release = CuratedRelease(spark, tables, output_dir, strict, check_lengths, borrow=False)
+    tables, layout = prefer(output_dir, input_dir), {"borrow": False, "tidy": True}
+    release = CuratedRelease(spark, tables, output_dir, strict, check_lengths, **layout)
     require_same_tables(release.previous, surveys_only)
     if unseen := find_unseen(release, changes):
         with scratch_scope(spark), release:
@@ -185,10 +214,7 @@ def apply_changes_incremental(
     Events come from the Parquet files in ``feed_dir``, by default from ``landing_changes``.
     """
     output_dir = output_dir or scratch_folder(spark)
-    if feed_dir is None:
-        changes = read_table(spark, input_dir, "landing_changes")
-    else:
-        changes = spark.read.schema(ddl(CHANGES)).parquet(feed_dir, recursiveFileLookup=True)
+    changes = read_feed(spark, input_dir, feed_dir)
     rules = {"replace_by": replace_by, "zone": zone, "check_lengths": check_lengths}
     apply_new_changes(spark, changes, input_dir, output_dir, strict=strict, **rules)
     surveys, rows = read_curated(spark, prefer(output_dir, input_dir))

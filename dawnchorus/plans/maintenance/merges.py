@@ -3,9 +3,11 @@
 Events act as if applied one by one in ``seq`` order. Repeated deliveries count once, invalid
 events are quarantined and do nothing, or stop a run that is ``strict``, and the input tables are
 left as they are. With ``check_lengths`` an event is also invalid if one of its values is too long
-for its column. New ``update_ts`` values are wall time in ``zone``. These jobs apply the whole feed,
-so they refuse an output folder that scheduled runs keep, and such runs take only later events after
-them.
+for its column. New ``update_ts`` values are wall time in ``zone``. Of a table that the output
+folder holds, only the files with a changed row are written again.
+
+These jobs apply the whole feed. So they refuse an output folder that scheduled runs keep, and a
+feed whose events were merged into the same table before; after them, offer only later events.
 """
 
 from collections.abc import Sequence
@@ -29,10 +31,10 @@ from dawnchorus.operators.observations import DETAIL_ARRAYS
 from dawnchorus.operators.ordering import walk_groups
 from dawnchorus.operators.skipping import keyed_join, with_keys
 from dawnchorus.operators.surveys import SURVEY_KEY, by_survey_key, fill_types
-from dawnchorus.plans.intake import accept_changes, read_survey_lookups
+from dawnchorus.plans.intake import accept_changes
 from dawnchorus.plans.listings import list_observations, list_surveys
-from dawnchorus.plans.maintenance.differences import exchange_rows
-from dawnchorus.plans.publishing import CuratedRelease
+from dawnchorus.plans.maintenance.differences import SurveyEdit, exchange_rows
+from dawnchorus.plans.publishing import OBSERVATION_TABLE, SURVEY_TABLE, CuratedRelease
 from dawnchorus.sources.releases import Release
 from dawnchorus.sources.scratch import stage
 from dawnchorus.sources.tables import Inputs, read_table
@@ -48,11 +50,11 @@ def merge_form_changes(
 ) -> DataFrame:
     """Merge the form events into the survey table, and list it with each survey's ``outcome``."""
     with CuratedRelease(spark, input_dir, output_dir, strict, check_lengths) as release:
-        changes, stored = release.whole_feed(), release.surveys.found.rows
         last = release.start(release.last_ids)
-        batch = ChangeBatch(accept_changes(release, changes, [FORM]), stored, last.result().survey)
-        merged = batch.merge_forms(stored, read_survey_lookups(release))
-        surveys = release.surveys.replace(merged, extra=["outcome"])
+        events = accept_changes(release, release.whole_feed([SURVEY_TABLE], [FORM]), [FORM])
+        edit = SurveyEdit(release, events[FORM])
+        batch = ChangeBatch(events, edit.rows, last.result().survey)
+        surveys = edit.save(batch.merge_forms(edit.rows, edit.lookups), outcome="kept")
         release.cascade()
     return list_surveys(surveys, last.result().survey, "outcome")
 
@@ -67,7 +69,8 @@ def cascade_form_deletes(
     shown = ["id", SURVEY_KEY, "source_bdd", "delete_seq"]
     with CuratedRelease(spark, input_dir, output_dir) as release:
         surveys, rows = release.surveys, release.observations
-        deletes = of_kind(release.whole_feed(), FORM).where(is_delete())
+        changes = release.whole_feed(kinds=[FORM], repeatable=True)
+        deletes = of_kind(changes, FORM).where(is_delete())
         deleted_keys = (
             form_values(deletes, "form_key", "protocol_name")
             .where(fits("protocol_name", SURVEY_PROTOCOLS))
@@ -91,7 +94,8 @@ def infer_survey_type(
 ) -> DataFrame:
     """Type the untyped surveys as point counts or transects by their first observation event."""
     with CuratedRelease(spark, input_dir, output_dir) as release:
-        events = triage(release.whole_feed().where(~is_delete()), OBSERVATION)
+        changes = release.whole_feed([SURVEY_TABLE], [OBSERVATION], repeatable=True)
+        events = triage(changes.where(~is_delete()), OBSERVATION)
         accepted = events.where(F.col("route") == ACCEPTED).withColumnRenamed("seq", "turn")
         table = release.surveys
         typed = fill_types(table.rows, accepted)
@@ -113,12 +117,11 @@ def apply_changes_surveys(
     Forms create, overwrite and delete surveys; observations settle their type.
     """
     with CuratedRelease(spark, input_dir, output_dir, strict, check_lengths) as release:
-        changes, stored = release.whole_feed(), release.surveys.found.rows
-        last = release.start(release.last_ids)
+        changes, last = release.whole_feed([SURVEY_TABLE]), release.start(release.last_ids)
         events = accept_changes(release, changes, unused=DETAIL_ARRAYS)
-        batch = ChangeBatch(events, stored, last.result().survey)
-        merged = batch.merge_forms(stored, read_survey_lookups(release))
-        surveys = release.surveys.replace(batch.settle_types(merged))
+        edit = SurveyEdit(release, events[FORM], events[OBSERVATION])
+        batch = ChangeBatch(events, edit.rows, last.result().survey)
+        surveys = edit.save(batch.settle_types(batch.merge_forms(edit.rows, edit.lookups)))
         release.cascade()
     return list_surveys(surveys, last.result().survey)
 
@@ -126,7 +129,7 @@ def apply_changes_surveys(
 def _merge_into_observations(
     release: CuratedRelease, kinds: Sequence[str], replace_by: str, zone: str
 ) -> DataFrame:
-    changes, surveys = release.whole_feed(), release.surveys.found.rows
+    changes, surveys = release.whole_feed([OBSERVATION_TABLE], kinds), release.surveys.found.rows
     in_use = release.start(release.last_ids)
     events, last = accept_changes(release, changes, kinds, unused=FORM_COLUMNS), in_use.result()
     batch = ChangeBatch(events, surveys, last.survey)

@@ -13,12 +13,14 @@ from collections.abc import Sequence
 from concurrent.futures import Future
 from functools import cache, cached_property, partial
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dawnchorus.operators import constraints, observers
 from dawnchorus.operators.change_batch import LastIds, last_ids
+from dawnchorus.operators.changes import KINDS, of_kind
 from dawnchorus.operators.rewrites import StoredTable
 from dawnchorus.operators.sizing import fits_broadcast
 from dawnchorus.operators.surveys import SURVEY_KEY
@@ -40,12 +42,22 @@ SURVEY_TABLE, OBSERVATION_TABLE = ROW_ORDER
 # The ids that a run which wrote only observation rows chose for surveys yet to be written.
 _PROMISED = "created_survey_keys"
 _KEYS = {"id": "bigint", SURVEY_KEY: "string"}
+# The progress values that tell which events the tables hold.
+_EVENT_PROGRESS = ("last_seq", "merged_seq", "merged_ends", "starting_ids", "surveys_only", "cycle")
 
 
 class EventsAtRisk(InvalidRows):
     """The tables would not hold just the events that the folder counts as applied."""
 
 
+class _Merge(NamedTuple):
+    """Which ``kinds`` of events a run applies to which ``tables``, up to the feed's ``end``."""
+
+    tables: Sequence[str]
+    kinds: Sequence[str]
+    end: Future[Row]
+
+
 def no_tables(spark: SparkSession) -> dict[str, DataFrame]:
     """Empty curated tables, from which a load starts."""
     return {name: conform(spark.range(0).limit(0), TABLES[name]) for name in ROW_ORDER}
@@ -59,6 +71,7 @@ class CuratedRelease(Release):
     """A release that may change ``surveys`` and ``observations``, which it takes from ``inputs``.
 
     If it may ``borrow``, untouched files stay where they lie, also outside the output folder.
+    If it is ``tidy``, it merges the small files that earlier runs have piled up, touched or not.
     With ``check_lengths``, input whose values would be too long for their columns is invalid.
     """
 
@@ -70,14 +83,16 @@ class CuratedRelease(Release):
         strict: bool = False,
         check_lengths: bool = False,
         borrow: bool = True,
+        tidy: bool = False,
     ):
         super().__init__(spark, output_dir, strict)
         self.inputs, self.check_lengths = inputs, check_lengths
-        self._borrow, self._wholly_sound = borrow, False
+        self._borrow, self._tidy, self._wholly_sound = borrow, tidy, False
         self._tables: dict[str, StoredTable] = {}
         self._given, self._opening = cache(partial(read_snapshot, spark, inputs)), Lock()
         self._promised: DataFrame | None = None
-        self._feed_end: Future[Row] | None = None
+        self._merge: _Merge | None = None
+        self._inherits_events = "last_seq" in self.progress
 
     @property
     def surveys(self) -> StoredTable:
@@ -108,17 +123,32 @@ class CuratedRelease(Release):
             return self._tables[name]
         return None
 
-    def whole_feed(self) -> DataFrame:
-        """All events, for a job that applies them without asking which were applied before.
-
-        The folder notes the highest of them as ``merged_seq``, and scheduled runs go on above it.
+    def whole_feed(
+        self,
+        tables: Sequence[str] = (SURVEY_TABLE, OBSERVATION_TABLE),
+        kinds: Sequence[str] = KINDS,
+        repeatable: bool = False,
+    ) -> DataFrame:
+        """All events, for a job that applies those of some ``kinds`` and keeps no list of them.
+
+        The folder notes the highest ``seq`` per table and kind. Scheduled runs must go on above
+        it, and so must further merges into that table, unless this one's work is ``repeatable``.
         """
         if "last_seq" in self.progress:
             raise EventsAtRisk(f"Scheduled runs keep {self.folder}; offer them the events instead")
         changes = read_table(self.spark, self.inputs, "landing_changes")
-        self._feed_end = self.start(changes.agg(F.max("seq")).first)
+        for name in tables:
+            self._require_unmerged(name, changes, kinds)
+        end = self.start(changes.agg(F.max("seq")).first)
+        self._merge = _Merge(tables, ["repeatable"] if repeatable else kinds, end)
         return changes
 
+    def forget_progress(self) -> None:
+        """Count no event as applied any more, so that tables from elsewhere may be published."""
+        self._inherits_events = False
+        for name in _EVENT_PROGRESS:
+            self.progress.pop(name, None)
+
     def last_ids(self, remember: bool = False) -> LastIds:
         """The ids above which every job numbers new rows, so that all agree on them.
 
@@ -183,11 +213,20 @@ class CuratedRelease(Release):
 
     def _open(self, name: str, found: Snapshot) -> StoredTable:
         enter, home = partial(self._enter_curated, name), full_name(self.spark, self.folder)
-        return StoredTable(name, found, self._published.get(name), enter, home, self._borrow)
+        published = self._published.get(name)
+        return StoredTable(name, found, published, enter, home, self._borrow, self._tidy)
+
+    def _require_unmerged(self, name: str, changes: DataFrame, kinds: Sequence[str]) -> None:
+        for kind, end in self.progress.get("merged_ends", {}).get(name, {}).items():
+            again = of_kind(changes, kind).where(F.col("seq") <= end)
+            if kind in kinds and self._table(name).is_current and not again.isEmpty():
+                raise EventsAtRisk(
+                    f"{name} in {self.folder} holds the {kind} events up to seq {end}; "
+                    "offer only later ones"
+                )
 
     def _enter_curated(self, name: str, rows: DataFrame, kept_files: Sequence[str]) -> str:
-        holds_events = "last_seq" in self.previous.progress and name in self._published
-        if holds_events and "last_seq" in self.progress and not self._table(name).is_current:
+        if self._inherits_events and name in self._published and not self._table(name).is_current:
             raise EventsAtRisk(
                 f"{name} in {self.folder} holds applied events that this input lacks; "
                 "name that folder first among the inputs, or rebuild it"
@@ -250,13 +289,18 @@ class CuratedRelease(Release):
         return self._change(SURVEY_TABLE).before.rows.select(*_KEYS).union(self.known_keys())
 
     def _note_merged_events(self) -> None:
-        """Keep ``merged_seq`` for as long as one of the tables stems from the merged ones."""
+        """Keep a table's ``merged_ends`` until it is replaced. ``merged_seq`` is the highest."""
         replaced = {name for name in self._results() if not self._tables[name].is_current}
-        earlier = self.progress.pop("merged_seq", None)
-        ends = [earlier] if self._published.keys() - replaced else []
-        ends += self._feed_end.result() if self._feed_end else []
-        if known := [end for end in ends if end is not None]:
-            self.progress["merged_seq"] = max(known)
+        earlier = self.progress.pop("merged_ends", {})
+        ends = {name: dict(own) for name, own in earlier.items() if name not in replaced}
+        if self._merge and (end := self._merge.end.result()[0]) is not None:
+            for name in self._results().keys() & self._merge.tables:
+                own = ends.setdefault(name, {})
+                own |= {kind: max(own.get(kind, end), end) for kind in self._merge.kinds}
+        self.progress.pop("merged_seq", None)
+        if ends:
+            highest = max(max(own.values()) for own in ends.values())
+            self.progress |= {"merged_ends": ends, "merged_seq": highest}
 
     def _verify(self) -> None:
         super()._verify()

@@ -21,10 +21,10 @@ Merge = Callable[[DataFrame], DataFrame]
 
 
 def parts_to_merge(parts: dict[str, int]) -> list[str]:
-    """Given the rows of each part, newest first, the oldest parts of the lowest overfull tier."""
+    """Given the size of each part, newest first, the oldest parts of the lowest overfull tier."""
     tiers = defaultdict(list)
-    for place, rows in parts.items():
-        tiers[int(math.log(rows + 0.5, FAN_IN))].append(place)
+    for place, size in parts.items():
+        tiers[int(math.log(size + 0.5, FAN_IN))].append(place)
     return next((tier[-FAN_IN:] for _, tier in sorted(tiers.items()) if len(tier) > FAN_IN), [])
 
 
@@ -32,7 +32,7 @@ def _parts(release: Release, name: str) -> dict[str, int]:
     """The rows in each part that has any, newest first."""
     before = release.previous
     places = [before.paths[name], *before.kept.get(name, [])] if name in before.paths else []
-    sizes = before.progress.get(f"{name}_rows", [1] * len(places))
+    sizes = release.progress.get(f"{name}_rows", [1] * len(places))
     return {place: rows for place, rows in zip(places, sizes) if rows}
 
 
@@ -58,3 +58,9 @@ def merge_all(release: Release, name: str, merge: Merge) -> None:
     """Make one part of a table, if the folder has it."""
     if len(parts := _parts(release, name)) > 1:
         _write(release, name, merge(_read(release, name, list(parts))), {})
+
+
+def forget(release: Release, name: str) -> None:
+    """Leave all parts of a table out, also if the same release goes on to add new rows."""
+    release.drop(name)
+    release.progress[f"{name}_rows"] = []

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from dawnchorus.operators.change_batch import ChangeBatch
 from dawnchorus.plans.listings import list_observations, list_surveys
 from dawnchorus.plans.loading.curated import full_rebuild
-from dawnchorus.plans.maintenance.differences import publish_row_changes
 from dawnchorus.plans.maintenance.incremental import apply_changes_incremental
+from dawnchorus.plans.maintenance.row_changes import publish_row_changes
 from dawnchorus.sources.releases import InvalidRows, current_manifest
 from dawnchorus.sources.tables import read_curated, read_table, read_tables
 from tests.replay import Replay
