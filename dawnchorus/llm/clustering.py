@@ -31,6 +31,7 @@ from dawnchorus.sources.scratch import scratch_folder, scratch_scope
 
 # How many differences of components a task may have to hold at once.
 STEP_VALUES = 4 << 20
+_MEMBERS = "vec_id bigint, cluster int, distance bigint, compared int"
 
 
 @dataclass(frozen=True)
@@ -40,10 +41,12 @@ class Clustering:
     ``members`` has each vector's ``vec_id``, ``cluster`` and squared ``distance``, and with how
     many centroids it had to be ``compared``. ``clusters`` has each ``cluster`` with its
     ``centroid``, its ``size`` and its ``inertia``, the sum of its members' distances.
+    ``converged`` says that a pass moved no centroid, so that further ones would change nothing.
     """
 
     members: DataFrame
     clusters: DataFrame
+    converged: bool
 
 
 class _Centroids:
@@ -98,6 +101,20 @@ def _as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+def _usable(rows: DataFrame, dimensions: int) -> DataFrame:
+    kept = rows.where((F.size("embedding") == dimensions) & is_finite())
+    return kept.select(F.col("vec_id").cast("bigint"), "embedding")
+
+
+def _simplex_around(centroids: np.ndarray, pivots: int) -> Simplex:
+    """A base near the centroids, which makes the bounds tight.
+
+    Means lie towards the origin and floors shift them along the diagonal, so it spans that too.
+    """
+    diagonal = np.outer([0, np.abs(centroids).max()], np.ones(centroids.shape[1], np.int64))
+    return Simplex(np.vstack([diagonal, centroids]), pivots)
+
+
 def _projected(kept: DataFrame, scale: int, simplex: Simplex) -> DataFrame:
     """Each row's integer ``vector`` and its ``apex``."""
 
@@ -143,25 +160,43 @@ def cluster_vectors(
     """
     if min(clusters, dimensions, scale, pivots) < 1:
         raise ValueError("clusters, dimensions, scale and pivots must be positive")
-    spark, rows = embeddings.sparkSession, as_files(embeddings.select("vec_id", "embedding"))
-    kept = rows.where((F.size("embedding") == dimensions) & is_finite())
-    kept = kept.withColumn("vec_id", F.col("vec_id").cast("bigint"))
+    spark = embeddings.sparkSession
+    kept = _usable(as_files(embeddings.select("vec_id", "embedding")), dimensions)
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), "vec_id"), 256)
     first = kept.withColumn("draw", draw).orderBy(F.asc_nulls_last("draw"), "embedding")
     centroids = as_integers(first.limit(clusters).toArrow()["embedding"], scale)
-    schema = "vec_id bigint, cluster int, distance bigint, compared int"
     if not len(centroids):
-        members = spark.createDataFrame([], schema)
-        return Clustering(members, _summary(members, centroids))
-
-    # Means lie towards the origin, and floors shift them along the diagonal. The nearer the base
-    # comes to the centroids, the tighter are the bounds.
-    diagonal = np.outer([0, np.abs(centroids).max()], np.ones(dimensions, np.int64))
-    simplex = Simplex(np.vstack([diagonal, centroids]), pivots)
-    path = scratch_folder(spark)
+        members = spark.createDataFrame([], _MEMBERS)
+        return Clustering(members, _summary(members, centroids), converged=True)
+
+    simplex, path, converged = _simplex_around(centroids, pivots), scratch_folder(spark), False
     with scratch_scope(spark):
         projected = settle(_projected(kept, scale, simplex))
         for _ in range(passes):
-            centroids = moved_to_means(centroids, projected, _Centroids(centroids, simplex).tallies)
-        members = settle(projected.mapInArrow(_Centroids(centroids, simplex).members, schema), path)
-    return Clustering(members, _summary(members, centroids))
+            moved = moved_to_means(centroids, projected, _Centroids(centroids, simplex).tallies)
+            if converged := np.array_equal(moved, centroids):
+                break
+            centroids = moved
+        assigned = projected.mapInArrow(_Centroids(centroids, simplex).members, _MEMBERS)
+        members = settle(assigned, path)
+    return Clustering(members, _summary(members, centroids), converged)
+
+
+def assign_clusters(
+    embeddings: DataFrame, clusters: DataFrame, scale: int = 64, pivots: int = 24
+) -> DataFrame:
+    """Place further vectors in the ``clusters`` of a ``Clustering``, which may have been saved.
+
+    The result is like its ``members``, given the same ``scale``. It takes one scan and no shuffle,
+    so ``embeddings`` may also be a stream. Odd vectors, ties, repeated rows and other columns are
+    treated as by ``cluster_vectors``. Without vectors or without clusters the result is empty.
+    """
+    listed = clusters.select("cluster", "centroid").toArrow().sort_by("cluster")
+    if listed["cluster"].to_pylist() != list(range(len(listed))):
+        raise ValueError("The clusters must be numbered 0, 1, ... without gaps or repeats")
+    if not len(listed):
+        return embeddings.sparkSession.createDataFrame([], _MEMBERS)
+    centroids = as_matrix(listed["centroid"])
+    simplex = _simplex_around(centroids, pivots)
+    projected = _projected(_usable(embeddings, centroids.shape[1]), scale, simplex)
+    return projected.mapInArrow(_Centroids(centroids, simplex).members, _MEMBERS)

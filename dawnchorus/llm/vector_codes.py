@@ -9,10 +9,11 @@ add to its sum as often as they occur. Vectors are never shuffled; tasks exchang
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnchorus.llm.corpus import as_files, spare_name
@@ -21,6 +22,7 @@ from dawnchorus.llm.vectors import (
     LARGEST_LONG,
     as_integers,
     as_longs,
+    as_matrix,
     is_finite,
     moved_to_means,
     tally,
@@ -30,12 +32,17 @@ from dawnchorus.llm.vectors import (
 # Components in one block. The more vectors share a trie, the more prefixes they have in common.
 BLOCK_VALUES = 2 << 20
 _MOST_ENTRIES = 256
+_TABLE = "part int, entries array<array<bigint>>, dimensions int, scale bigint"
+
+
+def _part_width(dimensions: int, parts: int) -> int:
+    return max(1, math.ceil(dimensions / parts))
 
 
 def _cut(vectors: pa.Array, scale: int, parts: int) -> np.ndarray:
     """Integers by part position, vector and place in the part. Zeros fill up the last parts."""
     whole = as_integers(vectors, scale)
-    width = max(1, math.ceil(whole.shape[1] / parts))
+    width = _part_width(whole.shape[1], parts)
     padded = np.pad(whole, ((0, 0), (0, parts * width - whole.shape[1])))
     return padded.reshape(len(whole), parts, width).swapaxes(0, 1)
 
@@ -48,6 +55,22 @@ class Codebooks:
     dimensions: int
     scale: int
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """A row per ``part`` position, to be saved beside the codes, which mean nothing alone."""
+        books = enumerate(self.entries.tolist())
+        return spark.createDataFrame([(*own, self.dimensions, self.scale) for own in books], _TABLE)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        """The codebooks that ``to_table`` gave, to decode old codes or to encode new vectors."""
+        rows = table.select("part", "entries", "dimensions", "scale").toArrow().sort_by("part")
+        if not len(rows) or rows["part"].to_pylist() != list(range(len(rows))):
+            raise ValueError("The parts must be numbered 0, 1, ... without gaps or repeats")
+        dimensions, scale = (rows[name][0].as_py() for name in ("dimensions", "scale"))
+        entries = as_matrix(rows["entries"].combine_chunks().flatten())
+        shape = len(rows), len(entries) // len(rows), _part_width(dimensions, len(rows))
+        return cls(entries.reshape(shape), dimensions, scale)
+
     def _blocks(self, arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         held, rows = [], 0
         for vectors in arrays:
@@ -72,7 +95,7 @@ class Codebooks:
                 ]
             )
 
-    def refined(self, vectors: DataFrame) -> "Codebooks":
+    def refined(self, vectors: DataFrame) -> Self:
         """Each entry moved to the floor of the mean of the parts nearest to it, if it has any."""
         return replace(self, entries=moved_to_means(self.entries, vectors, self._tallies))
 

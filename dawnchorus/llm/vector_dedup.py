@@ -190,6 +190,9 @@ def _groups(nodes: DataFrame, verified: DataFrame) -> DataFrame:
 
 
 def _near_vectors(rows: DataFrame, threshold: float, miss_chance: float, seed: int) -> DataFrame:
+    """The result of ``find_near_vectors``, and then any further columns of the rows."""
+    if not (0 < threshold <= 1 and 0 < miss_chance < 1):
+        raise ValueError("Give a threshold in (0, 1] and a miss_chance in (0, 1)")
     has_direction = is_finite() & F.exists("embedding", lambda x: x != 0)
     nodes = _nodes(rows.where(has_direction), rows.count(), threshold, seed)
     count = nodes.count()
@@ -197,12 +200,14 @@ def _near_vectors(rows: DataFrame, threshold: float, miss_chance: float, seed: i
     tables = design_tables(bits, threshold, miss_chance, seed)
     nodes = with_small_crowds(nodes, tables, BLOCK_ROWS, threshold, seed)
     groups = _groups(nodes, _verify(nodes, _screen(nodes, count, tables), tables, threshold))
-    keyed = rows.select("vec_id", F.when(has_direction, _digest()).alias("digest"))
+    further = rows.drop("vec_id", "embedding").columns
+    keyed = rows.select("vec_id", *further, F.when(has_direction, _digest()).alias("digest"))
     return lookup_join(keyed, groups, "digest", spread_by="vec_id").selectExpr(
         "vec_id",
         "zeroifnull(n_links) AS n_links",
         "coalesce(cluster_id, vec_id) AS component_id",
         "vec_id <=> coalesce(cluster_id, vec_id) AS kept",
+        *further,
     )
 
 
@@ -221,7 +226,21 @@ def find_near_vectors(
     their fate. A row without an id links like any other, and is kept only if its component has no
     id. Other columns are ignored, and an empty table gives an empty table.
     """
-    if not (0 < threshold <= 1 and 0 < miss_chance < 1):
-        raise ValueError("Give a threshold in (0, 1] and a miss_chance in (0, 1)")
     rows = as_files(embeddings.select("vec_id", "embedding"))
     return settle_result(rows.sparkSession, _near_vectors, rows, threshold, miss_chance, seed)
+
+
+def drop_near_vectors(
+    embeddings: DataFrame, threshold: float = 0.9, miss_chance: float = 1e-4, seed: int = 0
+) -> DataFrame:
+    """The rows that ``find_near_vectors`` keeps, with all their columns as they are.
+
+    A row is known by its id and its vector together, so null and reused ids drop no other row.
+    Rows that link with nothing stay, and so do all repeats of a kept row.
+    """
+    rows = as_files(embeddings).select("vec_id", "embedding", F.struct("*").alias("whole"))
+
+    def kept_rows() -> DataFrame:
+        return _near_vectors(rows, threshold, miss_chance, seed).where("kept").select("whole.*")
+
+    return settle_result(rows.sparkSession, kept_rows)

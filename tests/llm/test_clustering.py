@@ -89,6 +89,41 @@ def test_pivots_spare_most_comparisons_near_a_subspace_and_change_no_result(spar
     assert compared[0] == 16 and compared[1] < 1.5
 
 
+def test_passes_stop_once_no_centroid_moves_and_say_so(spark, tmp_path):
+    vectors = np.random.default_rng(2).normal(size=(30, 2)).tolist()
+    folder = write_embeddings(tmp_path, [(n, own, 0) for n, own in enumerate(vectors)])
+    embeddings = read_corpus(spark, folder, "embeddings")
+    early, late = (clustering.cluster_vectors(embeddings, 3, 2, passes=n) for n in (1, 10**9))
+    assert late.converged and not early.converged
+    rows = sorted(whole_vectors(folder, 64), key=lambda row: digest(f"1:{row['vec_id']}"))
+    points = [row["vector"] for row in rows]
+    centroids, _ = plain_means(points, points[:3], passes=100)
+    assert [row.centroid for row in late.clusters.orderBy("cluster").collect()] == centroids
+
+
+@pytest.mark.parametrize("make", [lattice, far_apart])
+def test_a_stream_of_new_vectors_joins_the_nearest_saved_centroids(spark, tmp_path, make):
+    vectors = [*make(np.random.default_rng(3)), *UNUSABLE_VECTORS, [1.0] * 63]
+    folder = write_embeddings(tmp_path, [(n % 80 or None, own, 0) for n, own in enumerate(vectors)])
+    rows = [row for row in whole_vectors(folder, 64) if len(row["vector"]) == 64]
+    points = [row["vector"] for row in rows]
+    centroids, nearest = plain_means(points, points[:12], passes=0)
+    clusters = spark.createDataFrame([*enumerate(centroids)][::-1], ["cluster", "centroid"])
+    embeddings = read_corpus(spark, folder, "embeddings")
+    arriving = spark.readStream.schema(embeddings.schema).parquet(f"{folder}/embeddings.parquet")
+    writer = clustering.assign_clusters(arriving, clusters).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/members", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    expected = [
+        {"vec_id": row["vec_id"], "cluster": cluster, "distance": min(distance, LARGEST_LONG)}
+        for row, (distance, cluster) in zip(rows, nearest)
+    ]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/members"), expected)
+    assert clustering.assign_clusters(embeddings.limit(0), clusters).isEmpty()
+    assert clustering.assign_clusters(embeddings, clusters.limit(0)).isEmpty()
+    with pytest.raises(ValueError, match="gaps"):
+        clustering.assign_clusters(embeddings, clusters.where("cluster != 3"))
+
+
 @settings(deadline=None, database=None)
 @given(st.integers(0, 10_000), st.integers(1, 9), st.sampled_from([2, 100, 10**6, 10**17]))
 def test_the_bounds_enclose_every_distance(seed, dimensions, reach):

@@ -102,3 +102,18 @@ def test_the_trie_finds_the_nearest_entries_in_steps_of_any_size(monkeypatch, st
     distances = ((parts[:, None] - codebook) ** 2).sum(axis=2)
     assert np.array_equal(entries[trie.leaf_of], distances.argmin(axis=1))
     assert np.array_equal(errors[trie.leaf_of], distances.min(axis=1))
+
+
+@pytest.mark.parametrize("count", [0, 40])
+def test_saved_codebooks_give_the_same_codes(spark, tmp_path, count):
+    vectors = np.random.default_rng(5).normal(size=(60, 10)).tolist()
+    folder = write_embeddings(tmp_path, [(n, own, 0) for n, own in enumerate(vectors)])
+    embeddings = read_corpus(spark, folder, "embeddings")
+    fitted = vector_codes.fit_codebooks(embeddings.where(F.col("vec_id") < count), 4, 8, scale=100)
+    fitted.to_table(spark).write.parquet(f"{tmp_path}/codebooks")
+    saved = spark.read.parquet(f"{tmp_path}/codebooks")
+    loaded = vector_codes.Codebooks.from_table(saved)
+    assert np.array_equal(loaded.entries, fitted.entries)
+    assert_same_rows(loaded.encode(embeddings), fitted.encode(embeddings))
+    with pytest.raises(ValueError, match="gaps"):
+        vector_codes.Codebooks.from_table(saved.union(saved))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dawnchorus.llm import queries, vector_crowds, vector_dedup
+from dawnchorus.llm.corpus import read_corpus
 from dawnchorus.llm.sign_hashing import design_tables, signatures
 from tests.llm.support import UNUSABLE_VECTORS, read_embeddings, write_embeddings
 from tests.support import assert_same_rows, table
@@ -108,6 +109,18 @@ def test_odd_rows_get_their_defined_results(spark, tmp_path, as_if_huge):
     assert_same_rows(queries.near_vectors(spark, folder), expected)
 
 
+def test_dropping_keeps_whole_rows_and_tells_reused_ids_apart(spark, tmp_path):
+    staying = [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 1), (None, [-1.0, 0.0], 2), (3, None, 3)]
+    going = [(2, [9.0, 1.0], 4), (None, [1.0, 9.0], 5), (4, [1.0, 0.0], 6)]
+    folder = write_embeddings(tmp_path, [*staying, *going])
+    clashing = {name: F.lit("own") for name in ("whole", "kept", "digest")}
+    embeddings = read_corpus(spark, folder, "embeddings").withColumns(clashing)
+    kept = vector_dedup.drop_near_vectors(embeddings)
+    assert kept.columns == embeddings.columns
+    assert_same_rows(kept, embeddings.where(F.col("label") < len(staying)))
+    assert vector_dedup.drop_near_vectors(embeddings.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("bits", [8, 20])
 def test_pairs_at_the_threshold_are_missed_no_more_often_than_asked(bits):
     draw, tables = np.random.default_rng(2), design_tables(bits, 0.9, miss_chance=0.02, seed=0)
