@@ -1,18 +1,23 @@
 """Read ARC and WARC files into rows, and write rows as record-compressed archive files.
 
-Spark lists, reads and commits the files, so they may lie in any store that it reaches. A task
-holds one file at a time, in its compressed form, so written files are kept small.
+Spark lists and commits the files, so they may lie in any store that it reaches. It hands a task one
+whole file at a time, so written files are kept small. Large ones, such as a crawler's, are streamed
+through Arrow instead, wherever that can open them too.
 """
 
 import gzip
 import io
 import re
+import string
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import suppress
+from itertools import chain
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +31,8 @@ FILE_HEADER = "filedesc://"
 _BATCH_BYTES = 4 << 20
 # Starting a Python task costs as much as reading megabytes, so small files share one.
 _TASK_BYTES = 32 << 20
+# Larger files are streamed. Spark would hold each several times over, and cannot from 2 GB on.
+WHOLE_FILE_BYTES = 64 << 20
 _GZIP_START = b"\x1f\x8b"
 _GZIP_WINDOW = zlib.MAX_WBITS | 16
 _PADDING = re.compile(rb"\0*")
@@ -50,11 +57,23 @@ _WARC_SCHEMA = "file string, headers map<string, string>, http_headers binary, p
 _HTTP_HEADERS = re.compile(rb"HTTP/\d.*?\r?\n\r?\n", re.DOTALL)
 
 
+def _part(file: io.BufferedReader, start: int) -> bytes:
+    """Some bytes from ``start`` on; none only at the end of the file."""
+    file.seek(start)
+    return file.read1(_INFLATE_BYTES)
+
+
+def _past_padding(file: io.BufferedReader, start: int) -> int:
+    while zeros := _PADDING.match(_part(file, start)).end():
+        start += zeros
+    return start
+
+
 class _Members(io.RawIOBase):
     """The content of consecutive gzip members, which the gzip module reads slowly if small."""
 
-    def __init__(self, raw: bytes, start: int):
-        self._raw, self._start, self._given = raw, start, 0
+    def __init__(self, file: io.BufferedReader, start: int):
+        self._file, self._start, self._given = file, start, 0
         self._inflater = zlib.decompressobj(_GZIP_WINDOW)
 
     def readable(self) -> bool:
@@ -67,11 +86,11 @@ class _Members(io.RawIOBase):
         data = b""
         while not data:
             if self._inflater.eof:
-                self._start = _PADDING.match(self._raw, self._start).end()
-                if self._start == len(self._raw):
+                self._start = _past_padding(self._file, self._start)
+                if not _part(self._file, self._start):
                     return 0
                 self._inflater = zlib.decompressobj(_GZIP_WINDOW)
-            inflater, part = self._inflater, self._raw[self._start : self._start + _INFLATE_BYTES]
+            inflater, part = self._inflater, _part(self._file, self._start)
             data = inflater.decompress(part, len(buffer))
             if not (part or data or inflater.eof):
                 raise EOFError("A gzip member breaks off")
@@ -81,18 +100,20 @@ class _Members(io.RawIOBase):
         return len(data)
 
 
-def _open(raw: bytes, start: int = 0) -> BinaryIO:
+def _open(file: io.BufferedReader, start: int = 0) -> BinaryIO:
     """The content of a plain or gzipped file, from the member at ``start`` on."""
-    if raw.startswith(_GZIP_START):
-        return io.BufferedReader(_Members(raw, start), _BUFFER_BYTES)
-    return io.BytesIO(raw)
+    file.seek(start)
+    if file.read(len(_GZIP_START)) == _GZIP_START:
+        return io.BufferedReader(_Members(file, start), _BUFFER_BYTES)
+    file.seek(start)
+    return file
 
 
-def _member_end(raw: bytes, start: int) -> int | None:
+def _member_end(file: io.BufferedReader, start: int) -> int | None:
     """Where the gzip member at ``start`` ends; None if there is no sound one."""
     inflater = zlib.decompressobj(_GZIP_WINDOW)
     with suppress(zlib.error):
-        while part := raw[start : start + _INFLATE_BYTES]:
+        while part := _part(file, start):
             inflater.decompress(part)
             start += len(part)
             if inflater.eof:
@@ -100,12 +121,14 @@ def _member_end(raw: bytes, start: int) -> int | None:
     return None
 
 
-def _past_damage(raw: bytes, start: int) -> int | None:
+def _past_damage(file: io.BufferedReader, start: int) -> int | None:
     """Where sound gzip members begin again after the first damage from ``start`` on."""
-    while end := _member_end(raw, start):
-        start = _PADDING.match(raw, end).end()
-    while (start := raw.find(_GZIP_START, start + 1)) >= 0:
-        if _member_end(raw, start):
+    while end := _member_end(file, start):
+        start = _past_padding(file, end)
+    while part := _part(file, start + 1):
+        skipped, marker, _ = part.partition(_GZIP_START[:1])
+        start += len(skipped) + len(marker)
+        if marker and _member_end(file, start):
             return start
     return None
 
@@ -160,20 +183,20 @@ def _arc_stretch(stream: BinaryIO, version: int, archive: str | None, first: int
         yield {**place, "problem": "corrupt", **_split_http(b"")}
 
 
-def _arc_records(raw: bytes) -> Iterator[dict]:
+def _arc_records(file: io.BufferedReader) -> Iterator[dict]:
     start, context = 0, (1, None, 0)
     while start is not None:
         last = {}
-        for last in _arc_stretch(_open(raw, start), *context):
+        for last in _arc_stretch(_open(file, start), *context):
             yield last
         if last.get("problem") != "corrupt":
             return
-        start = _past_damage(raw, start)
+        start = _past_damage(file, start)
         context = last["version"], last["archive"], last["offset"] + 1
 
 
-def _warc_records(raw: bytes) -> Iterator[dict]:
-    stream = _open(raw)
+def _warc_records(file: io.BufferedReader) -> Iterator[dict]:
+    stream = _open(file)
     while line := stream.readline():
         if not line.strip():
             continue
@@ -195,27 +218,57 @@ def _warc_records(raw: bytes) -> Iterator[dict]:
         yield {"headers": list(headers.items()), **parts}
 
 
+def _open_in_store(address: str) -> pa.NativeFile:
+    """Open a file with Arrow, which wants addresses in ASCII and has its own name for S3."""
+    system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", address), string.punctuation))
+    return system.open_input_file(path)
+
+
+def _can_stream(address: str) -> bool:
+    with suppress(OSError, pa.ArrowException), _open_in_store(address):
+        return True
+    return False
+
+
+def _deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's ``path`` and ``address``, and its ``content`` unless it is to be streamed."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = found.select("path", "length", F.col("_metadata.file_path").alias("address"), "content")
+    tasks = max(spark.sparkContext.defaultParallelism, input_bytes(files) // _TASK_BYTES)
+    large = files.where(F.col("length") > WHOLE_FILE_BYTES).drop("content")
+    if (example := large.agg(F.min("address")).first()[0]) and _can_stream(example):
+        small = files.where(F.col("length") <= WHOLE_FILE_BYTES).coalesce(tasks)
+        return large.unionByName(small, allowMissingColumns=True)
+    return files.coalesce(tasks)
+
+
 def _read_files(
-    spark: SparkSession, path: str, records: Callable[[bytes], Iterator[dict]], schema: str
+    spark: SparkSession,
+    path: str,
+    records: Callable[[io.BufferedReader], Iterator[dict]],
+    schema: str,
 ) -> DataFrame:
     use_small_batches(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
+    def records_of(batch: pa.RecordBatch) -> Iterator[dict]:
+        names, addresses = batch["path"].to_pylist(), batch["address"].to_pylist()
+        for name, address, held in zip(names, addresses, batch["content"]):
+            raw = pa.BufferReader(held.as_buffer()) if held.is_valid else _open_in_store(address)
+            with io.BufferedReader(raw, _BATCH_BYTES) as file:
+                yield from ({"file": name, **record} for record in records(file))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for batch in batches:
-            for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for record in records(content.as_py()):
-                    rows.append({"file": file, **record})
-                    size += len(record["payload"]) + 1_000
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, size = [], 0
+        for record in chain.from_iterable(map(records_of, batches)):
+            rows.append(record)
+            size += len(record["payload"]) + 1_000
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    tasks = max(spark.sparkContext.defaultParallelism, input_bytes(files) // _TASK_BYTES)
-    return files.select("path", "content").coalesce(tasks).mapInArrow(read, schema)
+    return _deliveries(spark, path).mapInArrow(read, schema)
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:

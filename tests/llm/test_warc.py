@@ -10,9 +10,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from dawnchorus.llm import archive_files
 from dawnchorus.llm.archive_files import _as_line, read_arc, read_warc, write_archives
 from dawnchorus.llm.warc import convert_arc, list_captures
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of, settings
 
 HTTP = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 PAGE = "<p>é</p>".encode() * 20
@@ -169,3 +170,20 @@ def test_archives_roll_by_size_and_each_opens_with_its_header(spark, tmp_path):
     assert sizes[-2] < 6_500 and sizes[-1] < 36_000
     found = read_arc(spark, f"{tmp_path}/arc").where("offset > 0")
     assert_same_rows(found, [{"payload": own, "version": 2, "problem": None} for own in payloads])
+
+
+def test_files_too_large_for_spark_are_streamed_with_the_same_result(spark, tmp_path, monkeypatch):
+    payloads = [random.Random(n).randbytes(3_000) for n in range(20)]
+    records = arc(2, *(record(2, "http://a/", own) for own in payloads))
+    members = [gzip.compress(own) + bytes(40) for own in records]
+    members[5] = b"no" + members[5][2:]
+    for name, parts in {"100% é.arc.gz": members, "a.arc": records, "b.arc": records[:2]}.items():
+        (tmp_path / name).write_bytes(b"".join(parts))
+    whole = rows_of(read_arc(spark, str(tmp_path)))
+    assert len(whole) == 2 * len(records) + 2
+
+    monkeypatch.setattr(archive_files, "WHOLE_FILE_BYTES", 10_000)
+    monkeypatch.setattr(archive_files, "_BATCH_BYTES", 17)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "10000"}):
+        assert_same_rows(read_arc(spark, str(tmp_path)), whole)
+    assert not archive_files._can_stream("unknown://store/a.arc")
