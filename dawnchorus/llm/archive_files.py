@@ -8,7 +8,6 @@ through Arrow instead, wherever that can open them too.
 import gzip
 import io
 import re
-import string
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import suppress
@@ -218,25 +217,25 @@ def _warc_records(file: io.BufferedReader) -> Iterator[dict]:
         yield {"headers": list(headers.items()), **parts}
 
 
-def _open_in_store(address: str) -> pa.NativeFile:
-    """Open a file with Arrow, which wants addresses in ASCII and has its own name for S3."""
-    system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", address), string.punctuation))
+def _open_in_store(name: str) -> pa.NativeFile:
+    """Open a file that Spark has named with Arrow, which wants escapes and calls S3 otherwise."""
+    system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", name), safe="/:@"))
     return system.open_input_file(path)
 
 
-def _can_stream(address: str) -> bool:
-    with suppress(OSError, pa.ArrowException), _open_in_store(address):
+def _can_stream(name: str) -> bool:
+    with suppress(OSError, pa.ArrowException), _open_in_store(name):
         return True
     return False
 
 
 def _deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's ``path`` and ``address``, and its ``content`` unless it is to be streamed."""
+    """Each file's ``path``, and its ``content`` unless it is to be streamed."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    files = found.select("path", "length", F.col("_metadata.file_path").alias("address"), "content")
+    files = found.select("path", "content")
     tasks = max(spark.sparkContext.defaultParallelism, input_bytes(files) // _TASK_BYTES)
     large = files.where(F.col("length") > WHOLE_FILE_BYTES).drop("content")
-    if (example := large.agg(F.min("address")).first()[0]) and _can_stream(example):
+    if (example := large.agg(F.min("path")).first()[0]) and _can_stream(example):
         small = files.where(F.col("length") <= WHOLE_FILE_BYTES).coalesce(tasks)
         return large.unionByName(small, allowMissingColumns=True)
     return files.coalesce(tasks)
@@ -252,9 +251,8 @@ def _read_files(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def records_of(batch: pa.RecordBatch) -> Iterator[dict]:
-        names, addresses = batch["path"].to_pylist(), batch["address"].to_pylist()
-        for name, address, held in zip(names, addresses, batch["content"]):
-            raw = pa.BufferReader(held.as_buffer()) if held.is_valid else _open_in_store(address)
+        for name, held in zip(batch["path"].to_pylist(), batch["content"]):
+            raw = pa.BufferReader(held.as_buffer()) if held.is_valid else _open_in_store(name)
             with io.BufferedReader(raw, _BATCH_BYTES) as file:
                 yield from ({"file": name, **record} for record in records(file))
 
