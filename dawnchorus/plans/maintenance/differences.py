@@ -15,7 +15,7 @@ from dawnchorus.operators.joins import unique_join
 from dawnchorus.operators.observation_rows import numbered_details
 from dawnchorus.operators.rewrites import Selection, StoredTable
 from dawnchorus.operators.skipping import narrowed, with_keys
-from dawnchorus.operators.surveys import SURVEY_KEY, SurveyLookups, by_survey_key
+from dawnchorus.operators.surveys import SurveyLookups, by_survey_key
 from dawnchorus.plans.intake import read_survey_lookups
 from dawnchorus.plans.publishing import CuratedRelease
 from dawnchorus.sources.schemas import SURVEYS, conform
