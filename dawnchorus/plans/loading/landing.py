@@ -36,7 +36,11 @@ def _list_landed(tables: dict[str, DataFrame], **extra: str) -> DataFrame:
 
 
 def _read_downloads(release: Release, folder: str, table: str) -> DataFrame:
-    """The last edit, or else delivery, of each row; lines that give no row are quarantined."""
+    """The last edit, or else delivery, of each row; lines that give no row are quarantined.
+
+    The rows come in ranges of their key. The shuffle that cuts these also brings the deliveries of
+    a row together, so no payload is shuffled twice.
+    """
     if not storage.exists(release.spark, folder):
         return conform(release.spark.range(0), TABLES[table])
     keyless = F.isnull("site") | F.isnull("id")
@@ -47,7 +51,7 @@ def _read_downloads(release: Release, folder: str, table: str) -> DataFrame:
     release.quarantine(f"rejected_{table}_lines", rejected)
     sound = lines.where(F.isnull("reason")).select(*TABLES[table], "delivered")
     newest = [name for name in ("update_ts", "delivered", "item") if name in sound.columns]
-    return keep_last(sound, _ROW_KEY, newest).select(*TABLES[table])
+    return keep_last(sound.repartitionByRange(*_ROW_KEY), _ROW_KEY, newest).select(*TABLES[table])
 
 
 def _in_ranges(rows: DataFrame) -> DataFrame:
@@ -78,7 +82,7 @@ def _news(landed: DataFrame, delivered: DataFrame) -> DataFrame:
 def _land(release: Release, folder: str, table: str) -> DataFrame:
     delivered = _read_downloads(release, folder, table)
     if table not in release.previous.paths:
-        return release.write(table, _in_ranges(delivered))
+        return release.write(table, delivered.sortWithinPartitions(*_ROW_KEY))
     landed = read_snapshot(release.spark, release.folder, table)
     news = stage(_news(landed.rows, stage(delivered)))
     return _exchange(release, table, landed, news.select(*_ROW_KEY), news)
@@ -88,8 +92,9 @@ def land_files(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     """Add downloaded JSON-lines files to the landing tables, and list both tables.
 
     Files lie anywhere under ``forms_json`` and ``observations_json`` in ``input_dir``, with one
-    object per row. A row replaces the landed one with its (site, id), so a file that arrives
-    again, or a job that starts again, writes no row. An observation never replaces a later edit.
+    object per row, plain or gzipped. A row replaces the landed one with its (site, id), so a file
+    that arrives again, or a job that starts again, writes no row. An observation never replaces a
+    later edit.
     """
     if not storage.exists(spark, input_dir):
         raise FileNotFoundError(f"No download folder {input_dir}")

@@ -176,3 +176,5 @@ def task_totals(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         if line and (task := json.loads(line).get("Task Metrics")):
             totals["rows read"] += task["Input Metrics"]["Records Read"]
             totals["rows shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            totals["rows written"] += task["Output Metrics"]["Records Written"]
+            totals["bytes written"] += task["Output Metrics"]["Bytes Written"]
