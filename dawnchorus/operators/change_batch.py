@@ -61,31 +61,28 @@ def _in_order_of_creation(keys: DataFrame, last_id: int, is_created: str) -> Dat
     return lookup_join(keys, ids, "first_upsert", spread_by="form_key")
 
 
-def _turning_points(
-    events: DataFrame, surveys: DataFrame, last_id: int, serial: bool
-) -> DataFrame:
-    """One row per ``form_key`` that the events touch.
+def _turning_points(forms: DataFrame, holders: DataFrame, last_id: int, serial: bool) -> DataFrame:
+    """One row per ``form_key`` of the form events or of the surveys in ``holders``.
 
     ``deleted`` says whether its stored surveys go, and ``last_upsert`` is the form event whose
     values stand. ``id_releve`` is the survey that takes its observations in the end, and ``born``
     the event that created that survey, null for a stored one.
     """
-    deletes = of_kind(events, FORM).where(is_delete())
+    deletes = forms.where(is_delete())
     last_deletes = deletes.groupBy("form_key").agg(F.max("seq").alias("last_delete"))
-    stands = (F.col("kind") == FORM) & F.expr("last_delete IS NULL OR seq > last_delete")
-    upsert = F.when(stands, F.col("seq"))
-    touched = by_survey_key(events.select("form_key").distinct())
-    stored = survey_ids(lookup_join(surveys, touched, SURVEY_KEY, "left_semi"))
+    upsert = F.when(F.expr("last_delete IS NULL OR seq > last_delete"), F.col("seq"))
     keys = (
-        lookup_join(events, last_deletes, "form_key")
+        lookup_join(forms, last_deletes, "form_key")
         .groupBy("form_key")
         .agg(
-            F.isnotnull(F.max("last_delete")).alias("deleted"),
+            F.max("last_delete").alias("last_delete"),
             F.min(upsert).alias("first_upsert"),
             F.max(upsert).alias("last_upsert"),
         )
-        .join(stored, "form_key", "left")
+        .join(survey_ids(holders), "form_key", "full")
+        .withColumn("deleted", F.isnotnull("last_delete"))
         .withColumn("stored_id", F.expr("if(deleted, NULL, id_releve)"))
+        .drop("last_delete", "id_releve")
     )
     is_created = "stored_id IS NULL AND first_upsert IS NOT NULL"
     if serial:
@@ -106,6 +103,7 @@ class ChangeBatch:
 
     Surveys that the events create are numbered above ``last_survey_id``. ``serial`` numbers follow
     the order of creation, so they do not depend on how a feed is cut, but they take a sort.
+    ``only_holders`` says that ``surveys`` are already just those that hold a key of the events.
     """
 
     def __init__(
@@ -114,12 +112,18 @@ class ChangeBatch:
         surveys: DataFrame,
         last_survey_id: int,
         serial: bool = False,
+        only_holders: bool = False,
     ):
         outlines = [part.select("seq", "kind", "op", "form_key") for part in events.values()]
         keyed = reduce(DataFrame.union, outlines).where(F.isnotnull("form_key"))
+        holders = surveys
+        if not only_holders:
+            touched = by_survey_key(keyed.select("form_key").distinct())
+            holders = lookup_join(surveys, touched, SURVEY_KEY, "left_semi")
+        forms = of_kind(events.get(FORM, keyed), FORM).where(F.isnotnull("form_key"))
         self._events = events
         self._surveys = surveys
-        self._keys = stage(_turning_points(keyed, surveys, last_survey_id, serial))
+        self._keys = stage(_turning_points(forms, holders, last_survey_id, serial))
         self._deleted_keys = by_survey_key(self._keys.where("deleted").select("form_key"))
         self._upserted_keys = self._keys.where(F.isnotnull("last_upsert"))
 

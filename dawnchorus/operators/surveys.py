@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dawnchorus.functions.geometry import to_lambert93
-from dawnchorus.functions.protocols import SITE_PROTOCOL, TRANSECT, fits, survey_type
+from dawnchorus.functions.protocols import POINT, SITE_PROTOCOL, TRANSECT, fits, survey_type
 from dawnchorus.functions.values import read_int
 from dawnchorus.operators.dictionaries import translate
 from dawnchorus.operators.elevation import with_altitude
@@ -81,17 +81,17 @@ def upsert_surveys(
     Rows with a ``new_id`` become surveys. The others overwrite every survey that holds their key,
     nulls included. ``outcome`` says whether a survey was kept, updated or created.
     """
-    overwrites = stage_if_large(fresh.where(F.isnull("new_id")).drop("new_id"))
-    keys = overwrites.select(SURVEY_KEY)
-    kept = lookup_join(surveys, keys, SURVEY_KEY, "left_anti", origin=origin)
-    identities = surveys.select("id", "source_id", SURVEY_KEY)
-    updated = lookup_join(identities, overwrites, SURVEY_KEY, "inner", origin=origin)
-    created = fresh.where(F.isnotnull("new_id")).withColumnRenamed("new_id", "id")
-    return (
-        kept.withColumn("outcome", F.lit("kept"))
-        .unionByName(updated.withColumn("outcome", F.lit("updated")))
-        .unionByName(created.withColumn("outcome", F.lit("created")), allowMissingColumns=True)
+    offered = fresh.selectExpr(SURVEY_KEY, *(f"{name} AS _fresh_{name}" for name in fresh.columns))
+    is_updated = f"_fresh_{SURVEY_KEY} IS NOT NULL AND _fresh_new_id IS NULL"
+    values = (
+        f"if({is_updated}, _fresh_{name}, {name}) AS {name}" if name in fresh.columns else name
+        for name in surveys.drop(SURVEY_KEY).columns
     )
+    stored = lookup_join(surveys, offered, SURVEY_KEY, origin=origin).selectExpr(
+        SURVEY_KEY, *values, f"if({is_updated}, 'updated', 'kept') AS outcome"
+    )
+    created = fresh.where(F.isnotnull("new_id")).withColumn("outcome", F.lit("created"))
+    return stored.unionByName(created.withColumnRenamed("new_id", "id"), allowMissingColumns=True)
 
 
 def fill_types(
@@ -101,9 +101,11 @@ def fill_types(
 
     ``decided_by`` is that observation's turn, and null where nothing was decided.
     """
+    # To aggregate a text, Spark would sort all observations before the shuffle and again after it.
+    is_transect = F.min_by(survey_type("precision") == TRANSECT, "turn")
     first = observations.groupBy("form_key").agg(
         F.min("turn").alias("decided_by"),
-        F.min_by(survey_type("precision"), "turn").alias("_implied"),
+        F.when(is_transect, TRANSECT).when(~is_transect, POINT).alias("_implied"),
     )
     columns = {
         "type_eps": F.coalesce("type_eps", "_implied"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dawnchorus.functions.geometry import to_lambert93
 from dawnchorus.operators.change_batch import BY_SPECIES, ChangeBatch, LastIds
-from dawnchorus.operators.changes import FORM
+from dawnchorus.operators.changes import DELETE, FORM
 from dawnchorus.operators.elevation import tiles_under
 from dawnchorus.operators.joins import unique_join
 from dawnchorus.operators.observation_rows import numbered_details
@@ -125,14 +125,22 @@ class BatchRun:
 
     def __init__(self, release: CuratedRelease, events: Mapping[str, DataFrame], last: LastIds):
         self._release, self._forms, self._last = release, events[FORM], last
+        self._lookups = release.start(self._lookups_if_needed)
         self._concerned = _holders(release.surveys, events.values())
-        self.batch = ChangeBatch(events, self._concerned, last.survey, serial=True)
+        self.batch = ChangeBatch(
+            events, self._concerned, last.survey, serial=True, only_holders=True
+        )
+
+    def _lookups_if_needed(self) -> SurveyLookups | None:
+        """The lookups depend on the forms alone, so they need not wait for the stored surveys."""
+        upserts = self._forms.where(~F.col("op").eqNullSafe(DELETE))
+        return None if upserts.isEmpty() else _lookups_for(self._release, upserts)
 
     def _merged_surveys(self) -> DataFrame:
         before = self._concerned.drop("file")
         if not self.batch.upserts_forms():
             return self.batch.spared(before)
-        return self.batch.merge_forms(before, _lookups_for(self._release, self._forms))
+        return self.batch.merge_forms(before, self._lookups.result())
 
     def change_surveys(self) -> DataFrame:
         """Change the survey table, and return what differs, with its ``change_kind``."""

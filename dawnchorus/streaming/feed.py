@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dawnchorus.session import STATE_ON_DISK
+from dawnchorus.session import STREAM_SETTINGS
 from dawnchorus.sources.schemas import CHANGES, ddl
 from dawnchorus.sources.tables import Inputs, table_path
 
@@ -36,13 +36,14 @@ def start(
 ) -> StreamingQuery:
     """Start a query that runs at the interval ``every``, or without one until it has caught up.
 
-    Its state is kept on disk unless the session says otherwise. The session is left as it was.
+    It gets the ``STREAM_SETTINGS``, such as state on disk, unless the session says otherwise. The
+    session is left as it was.
     """
     paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = [setting for setting in STATE_ON_DISK if spark.conf.get(setting, None) is None]
+    unset = [setting for setting in STREAM_SETTINGS if spark.conf.get(setting, None) is None]
     try:
         for setting in unset:
-            spark.conf.set(setting, STATE_ON_DISK[setting])
+            spark.conf.set(setting, STREAM_SETTINGS[setting])
         return paced.option("checkpointLocation", f"{output_dir}/progress/{name}").start()
     finally:
         for setting in unset:
