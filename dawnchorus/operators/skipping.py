@@ -11,12 +11,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dawnchorus.operators.joins import lookup_join
 from dawnchorus.operators.sizing import collect_if_few, fits_broadcast, stage_if_large
-from dawnchorus.sources.storage import input_bytes
+from dawnchorus.sources.storage import input_bytes, is_plain_scan
 
 # With more keys than this, false alarms would have many row groups read anyway.
 MOST_PUSHED_KEYS = 1_000
@@ -50,6 +50,18 @@ def _within_ranges(keys: DataFrame, name: str, kind: str) -> str:
     return " OR ".join(f"{name} BETWEEN {lows[a]}L AND {highs[b - 1]}L" for a, b in runs)
 
 
+def _literals_if_few(keys: DataFrame) -> list[Row] | None:
+    """The distinct keys as SQL literals, or None if they are too many to push one by one.
+
+    The first rows of a large table of keys mostly show that already, which saves shuffling it.
+    """
+    literals = [_as_sql(name, kind) for name, kind in keys.dtypes]
+    if not fits_broadcast(keys) and is_plain_scan(keys, filtered=True):
+        if len(set(keys.select(*literals).take(2 * MOST_PUSHED_KEYS))) > MOST_PUSHED_KEYS:
+            return None
+    return collect_if_few(keys.distinct().select(*literals), MOST_PUSHED_KEYS)
+
+
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """``rows`` under a filter for the scan, which keeps all that hold one of the ``keys``.
 
@@ -58,8 +70,7 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     if input_bytes(rows) < _WORTH_SKIPPING_BYTES and len(rows.inputFiles()) <= 1:
         return rows
     keys = keys.dropna()
-    literals = keys.distinct().select(*(_as_sql(name, kind) for name, kind in keys.dtypes))
-    listed = collect_if_few(literals, MOST_PUSHED_KEYS)
+    listed = _literals_if_few(keys)
     if listed is None:
         tests = [_within_ranges(keys, name, kind) for name, kind in keys.dtypes]
     else:
@@ -68,8 +79,8 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.where(" AND ".join(f"({test})" for test in tests) or "false")
 
 
-def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All ``rows`` that hold one of the ``keys``, and about one in 200 of the others."""
+def may_hold(rows: DataFrame, keys: DataFrame) -> Column:
+    """True for all ``rows`` that hold one of the ``keys``, and about one in 200 of the others."""
     kinds = dict(rows.dtypes)
     digest = f"xxhash64({', '.join(f'try_cast({name} AS {kinds[name]})' for name in keys.columns)})"
     words = np.zeros(min(keys.count() // _KEYS_PER_WORD + 1, _MOST_WORDS), np.int64)
@@ -80,7 +91,12 @@ def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
     words[places.to_numpy()] = masks.to_numpy()
     held = pa.table({"words": pa.ListArray.from_arrays([0, len(words)], words)})
     bloom_filter = rows.sparkSession.createDataFrame(held).scalar()
-    return rows.where(F.get(bloom_filter, word).bitwiseAND(mask) == mask)
+    return F.get(bloom_filter, word).bitwiseAND(mask) == mask
+
+
+def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that ``may_hold`` one of the ``keys``."""
+    return rows.where(may_hold(rows, keys))
 
 
 def sifted_join(

@@ -12,6 +12,8 @@ from dawnchorus.operators.forms import survey_forms
 from dawnchorus.operators.lengths import check_form_lengths, check_observation_lengths
 from dawnchorus.operators.observations import form_observations
 from dawnchorus.operators.payloads import is_valid
+from dawnchorus.operators.sizing import fits_broadcast
+from dawnchorus.operators.skipping import may_hold
 from dawnchorus.operators.surveys import SurveyLookups
 from dawnchorus.plans.publishing import CuratedRelease
 from dawnchorus.sources.schemas import CHANGES
@@ -52,9 +54,18 @@ def accept_forms(
     return valid
 
 
-def accept_observations(release: CuratedRelease, observations: DataFrame) -> DataFrame:
-    """The valid landed observations that belong to a form, parsed."""
+def accept_observations(
+    release: CuratedRelease, observations: DataFrame, needed: DataFrame | None = None
+) -> DataFrame:
+    """The valid landed observations that belong to a form, parsed.
+
+    A job that uses only some of them saves time by naming each ``form_key`` that is ``needed``.
+    All are still validated, and the invalid quarantined. But valid ones of other forms may be left
+    out, before their details are read and before they are staged.
+    """
     parsed = checked(release, OBSERVATION, form_observations(observations))
+    if needed is not None and not fits_broadcast(observations):
+        parsed = parsed.where(~is_valid() | may_hold(parsed, needed.select("form_key")))
     valid, rejected = _sift(parsed, ~is_valid(), "rejected_observations")
     release.quarantine("rejected_observations", rejected)
     return valid

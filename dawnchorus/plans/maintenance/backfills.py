@@ -8,8 +8,11 @@ from dawnchorus.operators import observation_rows
 from dawnchorus.operators.dictionaries import with_species_code
 from dawnchorus.operators.forms import winning_forms
 from dawnchorus.operators.joins import lookup_join
-from dawnchorus.operators.sizing import stage_if_large
+from dawnchorus.operators.rewrites import StoredTable
+from dawnchorus.operators.sizing import fits_broadcast, stage_if_large
+from dawnchorus.operators.skipping import sifted
 from dawnchorus.operators.surveys import (
+    SURVEY_KEY,
     fill_types,
     survey_ids,
     survey_values,
@@ -31,19 +34,31 @@ def _refresh_surveys(edit: SurveyEdit, forms: DataFrame, last_id: int) -> DataFr
     return upsert_surveys(edit.rows, stage(fresh)).selectExpr(*SURVEYS, "outcome")
 
 
-def _accept_observations(release: CuratedRelease) -> DataFrame:
+def _accept_observations(release: CuratedRelease, needed: DataFrame | None = None) -> DataFrame:
     landed, crosswalk = release.read("observations_json", "species_codes")
-    return with_species_code(accept_observations(release, landed), crosswalk)
+    return with_species_code(accept_observations(release, landed, needed), crosswalk)
 
 
-def _as_updates(observations: DataFrame, surveys: DataFrame, sources: str) -> DataFrame:
-    """The observations whose form key is held by a survey of a matching source, in turn."""
+def _destinations(surveys: DataFrame, sources: str) -> DataFrame:
+    """Each ``form_key`` that a survey of a matching source holds, with its ``id_releve``."""
     wanted = F.bool_or(fits("source_bdd", sources)).alias("wanted")
-    destinations = survey_ids(surveys, wanted).where("wanted").drop("wanted")
+    return stage_if_large(survey_ids(surveys, wanted).where("wanted").drop("wanted"))
+
+
+def _as_updates(observations: DataFrame, destinations: DataFrame) -> DataFrame:
+    """The observations that have one of the destinations, in turn."""
     placed = stage_if_large(lookup_join(observations, destinations, "form_key", "inner"))
     return observation_rows.in_landing_order(placed)
 
 
+def _fill_open_types(surveys: StoredTable, updates: DataFrame) -> None:
+    """Write the surveys with their null types filled. Only their observations are shuffled."""
+    untyped = surveys.rows.where(F.isnull("type_eps"))
+    if not fits_broadcast(updates):
+        updates = sifted(updates, untyped.select(F.col(SURVEY_KEY).alias("form_key")))
+    surveys.patch(fill_types(untyped, updates).where(F.isnotnull("decided_by")), "type_eps")
+
+
 def backfill_surveys(
     spark: SparkSession,
     input_dir: Inputs,
@@ -80,9 +95,9 @@ def backfill_observations(
     """
     with CuratedRelease(spark, input_dir, output_dir, strict, check_lengths) as release:
         surveys, last = release.surveys, release.start(release.last_ids)
-        updates = _as_updates(_accept_observations(release), surveys.rows, sources)
-        typed = fill_types(surveys.rows, updates).where(F.isnotnull("decided_by"))
-        release.start(surveys.patch, typed, "type_eps")
+        destinations = _destinations(surveys.rows, sources)
+        updates = _as_updates(_accept_observations(release, destinations), destinations)
+        release.start(_fill_open_types, surveys, updates)
         cleared, arrivals = observation_rows.replace_by_species(updates)
         last_id = last.result().observation
         exchange_rows(release, [cleared], arrivals, last_id, zone)
@@ -109,7 +124,7 @@ def backfill_repeatable(
         forms = accept_forms(release, *release.read("forms_json"), protocols)
         edit = SurveyEdit(release, forms, observations.result())
         refreshed = stage(_refresh_surveys(edit, forms, last.survey))
-        updates = _as_updates(observations.result(), refreshed, sources)
+        updates = _as_updates(observations.result(), _destinations(refreshed, sources))
         surveys = release.start(edit.save, fill_types(refreshed, updates))
         replaced = observation_rows.of_sources(updates)
         exchange_rows(release, [replaced], updates, last.observation, zone)
